@@ -146,15 +146,16 @@ def classification_report(predictions: DataFrame, truth: str, prediction: str) -
 
     A ratio with a zero divisor is 0.
     """
-    hits = f"if({truth} = {prediction}, weight, 0L)"
+    as_truth = f"string({truth}), weight, 0L, if({truth} = {prediction}, weight, 0L)"
+    as_prediction = f"string({prediction}), 0L, weight, 0L"
     scores = ("precision_score", "recall_score", "f1_score")
     per_cluster = materialise(
         count_copies(predictions, [truth, prediction])
-        .selectExpr(f"stack(2, {truth}, weight, 0L, {hits}, {prediction}, 0L, weight, 0L) AS (label, support, predicted, hits)")
+        .selectExpr(f"stack(2, {as_truth}, {as_prediction}) AS (label, support, predicted, hits)")
         .groupBy("label")
         .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("support", "predicted", "hits")))
     ).selectExpr(
-        "string(label) AS label",
+        "label",
         "coalesce(try_divide(hits, predicted), 0D) AS precision_score",
         "coalesce(try_divide(hits, support), 0D) AS recall_score",
         "2 * hits / (predicted + support) AS f1_score",

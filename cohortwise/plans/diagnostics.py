@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from cohortwise.columns import CATEGORIES, CUSTOMER_ID, FEATURES, VALUE
 from cohortwise.functions.sql import is_in, literal, lookup, percent
-from cohortwise.operators import confidence
+from cohortwise.operators import confidence, tsne
+from cohortwise.operators.joins import join_skewed
 from cohortwise.operators.linear import Projection, principal_components
+from cohortwise.operators.points import distinct_points
 from cohortwise.operators.profiles import name_clusters
 from cohortwise.operators.quantiles import quantiles
 from cohortwise.operators.review import marginal_ranking
 from cohortwise.operators.rows import missing_as_null, present_columns
 from cohortwise.operators.scoring import with_center_distances
 from cohortwise.operators.silhouette import SilhouetteEstimator, fit_estimators, with_silhouette
-from cohortwise.runtime import broadcast_if_small, concurrently, local_table, spread, stage
+from cohortwise.runtime import broadcast_if_small, checkpoint, concurrently, local_table, spread, stage
 from cohortwise.sources.models import IncompleteModelError
 from cohortwise.sources.output import OutputFolder, in_one_file
 from cohortwise.sources.runs import SavedRun
@@ -117,6 +119,15 @@ class Diagnostics:
         self.prepare("radii", "thresholds", "estimators")
         return confidence.with_marginal_flag(self.with_silhouette(self.confident()), self.centres, self.thresholds)
 
+    def neighbourhood_map(self) -> DataFrame:
+        """Give each member's position on a t-SNE map and its cluster's mean position. Equal vectors coincide."""
+        members = stage(self.members.select(CUSTOMER_ID, "cluster", *self.dims))
+        points = distinct_points(members, self.dims)
+        placed = join_skewed(members, tsne.embed(points, self.dims), self.dims, sizes=points)
+        placed = checkpoint(placed.select(CUSTOMER_ID, "cluster", *tsne.AXES))
+        means = placed.groupBy("cluster").agg(*(F.expr(f"avg({axis}) AS center_{axis}") for axis in tsne.AXES))
+        return placed.join(F.broadcast(means), "cluster").select(*placed.columns, *means.columns[1:])
+
     def centres_table(self) -> DataFrame:
         """Give each centre's members' mean position on the map, their count and their mean raw features."""
         figures = (

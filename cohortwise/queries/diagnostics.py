@@ -53,6 +53,11 @@ def pca_map(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def tsne_map(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place every member on a t-SNE map with perplexity 30, beside its cluster's mean position."""
+    return _diagnostics(spark, sf_dir).neighbourhood_map()
+
+
 def marginal_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the borderline members for review, worst fit first, and write the list."""
     marginal = _diagnostics(spark, sf_dir, "client_name", VALUE).flagged().where("is_marginal")
