@@ -7,7 +7,7 @@ import pyarrow as pa
 
 # Tasks hold at most this many rows, and this many cells of a distance matrix, at a time.
 CHUNK_ROWS = 200_000
-MATRIX_CELLS = 1 << 17
+MATRIX_CELLS = 1 << 16
 
 # Up to this many centres, plain differences are as fast as a matrix product and break ties exactly.
 _FEW_CENTRES = 32
@@ -43,7 +43,7 @@ def chunks(batches: Iterable[pa.RecordBatch], rows: int = CHUNK_ROWS) -> Iterato
 
 def row_slices(rows: int, width: int, cells: int = MATRIX_CELLS) -> Iterator[slice]:
     """Cut the rows of a ``rows`` by ``width`` matrix into slices that stay in the processor's cache."""
-    step = max(1, cells // max(width, 1))
+    step = max(4, cells // max(width, 1))
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
@@ -70,11 +70,13 @@ def pairwise_squares(left: np.ndarray, right: np.ndarray, origin: np.ndarray) ->
 
     The product loses precision far from ``origin``, so that should lie amid the points of interest.
     """
-    left, right = left - origin, right - origin
-    left = np.column_stack([left, np.square(left).sum(axis=1), np.ones(len(left))])
-    right = np.vstack([-2 * right.T, np.ones(len(right)), np.square(right).sum(axis=1)])
-    for rows in row_slices(len(left), right.shape[1]):
-        squares = left[rows] @ right
+    first, second = np.ones((len(origin) + 2, len(left))), np.ones((len(origin) + 2, len(right)))
+    for factor, points, slot in ((first, left, 0), (second, right, 1)):
+        np.subtract(points.T, origin[:, None], out=factor[2:])
+        np.einsum("ij,ij->j", factor[2:], factor[2:], out=factor[slot])
+    first[2:] *= -2
+    for rows in row_slices(len(left), len(right)):
+        squares = first.T[rows] @ second
         yield rows, np.abs(squares, out=squares)
 
 
@@ -86,7 +88,7 @@ def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nda
             labels[rows] = squares.argmin(axis=1)
         return labels, np.square(points - centres[labels]).sum(axis=1)
     least = np.full(len(points), np.inf)
-    for rows in row_slices(*points.shape, cells=MATRIX_CELLS // 4):
+    for rows in row_slices(*points.shape, cells=MATRIX_CELLS // 2):
         coordinates = np.ascontiguousarray(points[rows].T)
         for label, centre in enumerate(centres):
             offsets = coordinates - centre[:, None]

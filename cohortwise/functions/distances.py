@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from cohortwise.functions.sql import literal
+from cohortwise.functions.sql import literal, unfused
 
-# Beyond this many terms the generated method is too long for the JIT compiler, and a loop is faster.
-_UNROLLED_TERMS = 80
+# Up to this many terms are spelled out and compiled. Larger models get an interpreted loop and a small plan.
+_UNROLLED_TERMS = 600
 
 
 def squared_distances(dims: Sequence[str], centres: np.ndarray, variances: np.ndarray | None = None) -> str:
@@ -28,7 +28,7 @@ def squared_distances(dims: Sequence[str], centres: np.ndarray, variances: np.nd
             total(list(map(literal, centre)), list(map(literal, 1 / variances[row])) if weighted else None)
             for row, centre in enumerate(centres)
         ]
-        return f"array({', '.join(totals)})"
+        return unfused(f"array({', '.join(totals)})")
     rows = np.hstack([centres, 1 / variances]) if weighted else centres
     slots = [f"c[{position}]" for position in range(rows.shape[1])]
     return f"transform({literal(rows)}, c -> {total(slots[: len(dims)], slots[len(dims) :] or None)})"

@@ -1,6 +1,6 @@
 """Geometry inside one task: bounding boxes, tiles of nearby points and nearest neighbours."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -8,6 +8,7 @@ import numpy as np
 from cohortwise.functions.arrays import pairwise_squares, row_slices
 
 _TILE_POINTS = 96
+WIDEST_WAVE = 256
 
 
 class Boxes(NamedTuple):
@@ -74,14 +75,13 @@ def choose_cut(points: np.ndarray, least: int) -> tuple[int, float] | None:
     return None
 
 
-def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Return the distances between matching points, always summed in one order so that ties stay ties."""
-    squares = np.square(left - right)
-    return np.sqrt(sum(squares[..., axis] for axis in range(squares.shape[-1])))
+def distances(left: Iterable[np.ndarray], right: Iterable[np.ndarray]) -> np.ndarray:
+    """Measure between matching points, given axis by axis and always summed in that order so that ties stay ties."""
+    return np.sqrt(sum(np.square(a - b) for a, b in zip(left, right, strict=True)))
 
 
-def boxes_within(points: np.ndarray, reach: np.ndarray, boxes: Boxes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield matching arrays of points and of the boxes that lie nearer to them than their ``reach``."""
+def boxes_within(points: np.ndarray, reach: np.ndarray, boxes: Boxes) -> Iterator[np.ndarray]:
+    """Yield arrays of two lines: points, and the boxes that lie nearer to them than their ``reach``."""
     if len(points) == 0:
         return
     possible = np.flatnonzero(boxes.gaps_to_hull(points) < reach.max())
@@ -89,7 +89,7 @@ def boxes_within(points: np.ndarray, reach: np.ndarray, boxes: Boxes) -> Iterato
     for rows in Tiles(points).members:
         near = np.flatnonzero(boxes.gaps_to_hull(points[rows]) < reach[rows].max())
         point, box = np.nonzero(boxes.take(near).gaps_to_each(points[rows]) < reach[rows, None])
-        yield rows[point], possible[near[box]]
+        yield np.array([rows[point], possible[near[box]]])
 
 
 def nearest_neighbours(
@@ -97,38 +97,38 @@ def nearest_neighbours(
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Yield groups of queries with the positions of and distances to their ``count`` nearest points, nearest first.
 
-    Points at or beyond a query's ``reach`` may be missed.
+    Points at or beyond a query's ``reach`` may be missed; their places then have an infinite distance.
     """
-    tiles = Tiles(points)
-    for rows in (tiles if queries is points else Tiles(queries)).members:
-        asking = queries[rows]
-        gaps = tiles.boxes.gaps_to_hull(asking)
-        limit = _first_bound(asking, points, tiles, count) if reach is None else reach[rows]
-        near = np.flatnonzero(gaps < limit.max())
-        near = near[(tiles.boxes.take(near).gaps_to_each(asking) < limit[:, None]).any(axis=0)]
-        if len(near):
-            candidates = tiles.gather(near)
-            for part in row_slices(len(rows), len(candidates), cells=1 << 21):
-                yield rows[part], *_closest(asking[part], points, candidates, count)
-
-
-def _first_bound(asking: np.ndarray, points: np.ndarray, tiles: Tiles, count: int) -> np.ndarray:
-    """Bound the distance to the last neighbour by looking only at the tiles next to the queries."""
-    if len(points) <= count:
-        return np.full(len(asking), np.inf)
-    middle = np.median(asking, axis=0)
-    order = np.argsort(tiles.boxes.gaps_to_hull(middle[None]))
-    enough = np.searchsorted(np.cumsum(tiles.sizes[order]), 3 * count + 2 * _TILE_POINTS) + 1
-    found = pairwise_squares(asking, points[tiles.gather(order[:enough])], middle)
-    last = np.concatenate([np.partition(squares, count - 1, axis=1)[:, count - 1] for _, squares in found])
-    return np.sqrt(last + 1e-12 * (last + np.square(asking - middle).sum(axis=1))) + np.finfo(float).tiny
-
-
-def _closest(asking: np.ndarray, points: np.ndarray, candidates: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Select by a fast matrix product, then measure the selected exactly."""
-    count = min(count, len(candidates))
-    found = pairwise_squares(asking, points[candidates], np.median(asking, axis=0))
-    chosen = candidates[np.vstack([np.argpartition(squares, count - 1, axis=1)[:, :count] for _, squares in found])]
-    lengths = distances(asking[:, None], points[chosen])
-    order = np.argsort(lengths, axis=1)
-    return np.take_along_axis(chosen, order, axis=1), np.take_along_axis(lengths, order, axis=1)
+    tiles, count = Tiles(points), min(count, len(points))
+    query_tiles = tiles if queries is points else Tiles(queries)
+    points, axes = np.ascontiguousarray(points), np.ascontiguousarray(points.T)
+    for rows in query_tiles.members:
+        asking, limit = queries[rows], np.full(len(rows), np.inf) if reach is None else reach[rows]
+        found, squares = _search_in_waves(asking, limit, points, tiles, count)
+
+        # The search compares by a fast matrix product; the neighbours found are measured exactly.
+        lengths = np.where(squares < np.inf, distances(asking.T[:, :, None], (x.take(found) for x in axes)), np.inf)
+        order = np.argsort(lengths, axis=1)
+        yield rows, np.take_along_axis(found, order, axis=1), np.take_along_axis(lengths, order, axis=1)
+
+
+def _search_in_waves(
+    asking: np.ndarray, limit: np.ndarray, points: np.ndarray, tiles: Tiles, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Search the tiles in growing waves, nearest first; each wave lowers the limits and rules out more tiles."""
+    middle, floor = np.median(asking, axis=0), tiles.boxes.gaps_to_hull(asking)
+    found, squares = np.zeros((len(asking), count), dtype=np.int64), np.full((len(asking), count), np.inf)
+    waiting, wave = np.argsort(floor + tiles.boxes.gaps_to_hull(middle[None])), 6 + 6 * count // _TILE_POINTS
+    while len(waiting := waiting[floor[waiting] < limit.max()]):
+        near, waiting, wave = waiting[:wave], waiting[wave:], min(4 * wave, WIDEST_WAVE)
+        hopeful = tiles.boxes.take(near).gaps_to_each(asking) < limit[:, None]
+        searching, candidates = np.flatnonzero(hopeful.any(axis=1)), tiles.gather(near[hopeful.any(axis=0)])
+        for part, offered in pairwise_squares(asking[searching], points.take(candidates, axis=0), middle):
+            rows = searching[part]
+            offered = np.hstack([squares[rows], offered])
+            kept = np.argpartition(offered, count - 1, axis=1)[:, :count]
+            earlier = np.take_along_axis(found[rows], np.minimum(kept, count - 1), axis=1)
+            found[rows] = np.where(kept < count, earlier, candidates.take(kept - count, mode="clip"))
+            squares[rows] = np.take_along_axis(offered, kept, axis=1)
+        limit = np.minimum(limit, np.sqrt(squares[:, -1]))
+    return found, squares

@@ -75,6 +75,15 @@ def lookup(key: str, table: Mapping) -> str:
     return f"try_element_at(map_from_arrays({literal(table.keys())}, {literal(table.values())}), {key})"
 
 
+def unfused(expression: str) -> str:
+    """Keep the projection that holds a long expression out of whole-stage code generation.
+
+    A fused stage is one method, and the JVM never compiles a method above 8,000 bytes, which makes it
+    ten times slower. A projection with a lambda is generated on its own, in methods of a safe size.
+    """
+    return f"if(forall(array(0), unused -> true), {expression}, NULL)"
+
+
 def random_key(seed: int, *columns: str) -> str:
     """Hash a row's key to a uniform 64-bit integer: the same on every layout and after every retry."""
     return f"xxhash64({literal(seed)}, {', '.join(map(quoted, columns))})"

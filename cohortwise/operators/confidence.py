@@ -51,10 +51,9 @@ def cluster_dispersion(members: DataFrame, centres: Centres) -> Dispersion:
 
 def cluster_radii(measured: DataFrame, centres: Centres) -> np.ndarray:
     """Compute each centre's median ``dist_assigned``; one without members takes the median of all."""
-    radii, overall = _quantile_per_cluster(measured, "dist_assigned", 0.5), None
-    if len(radii) < len(centres.clusters):
-        overall = quantiles(measured, {"radius": ("dist_assigned", 0.5)}).first().radius or 0.0
-    return np.array([radii.get(cluster, overall) for cluster in centres.clusters])
+    also_overall = measured.selectExpr("explode(array(cluster, NULL)) AS cluster", "dist_assigned")
+    radii = _quantile_per_cluster(also_overall, "dist_assigned", 0.5)
+    return np.array([radii.get(cluster, radii.get(None, 0.0)) for cluster in centres.clusters])
 
 
 def confidence_thresholds(assigned: DataFrame, centres: Centres, percentile: float = CONFIDENCE_PERCENTILE) -> np.ndarray:

@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.arrays import chunks, column, matrix, row_slices
-from cohortwise.functions.sql import literal
 from cohortwise.operators.points import count_copies
-from cohortwise.runtime import TooLargeError, checkpoint, cores
+from cohortwise.operators.profiles import cluster_sizes
+from cohortwise.runtime import TooLargeError, checkpoint, concurrently, cores
 
 BINS = 32
 
@@ -137,12 +137,13 @@ def fit_forest(training: DataFrame, dims: Sequence[str], trees: int = 300, depth
 
 def _describe(training: DataFrame, dims: Sequence[str]) -> tuple[Binning, np.ndarray]:
     """Find the clusters and the bins. Bins are narrower in the tails, where small clusters tend to lie."""
-    shares = literal((1 - np.cos(np.linspace(0, np.pi, BINS + 1)[1:-1])) / 2)
-    sketches = (f"percentile_approx({dim}, {shares}, 2000)" for dim in dims)
-    clusters, *bounds = training.selectExpr("array_sort(collect_set(cluster))", *sketches).first()
-    if not clusters:
+    shares = ((1 - np.cos(np.linspace(0, np.pi, BINS + 1)[1:-1])) / 2).tolist()
+    bounds, sizes = concurrently(
+        training.sparkSession, lambda: training.approxQuantile(dims, shares, 0.0005), lambda: cluster_sizes(training)
+    )
+    if not sizes:
         raise ValueError("There are no clustered customers to train on")
-    return Binning(dims, [sorted(set(values)) for values in bounds]), np.array(clusters)
+    return Binning(dims, [sorted(set(values)) for values in bounds]), np.array(sorted(sizes))
 
 
 def _grow_level(
@@ -165,24 +166,25 @@ def _grow_level(
         # The same generator on the same checkpointed rows repeats the bootstrap at every level and on retries.
         random = np.random.default_rng([seed, TaskContext.get().partitionId()])
         for table in chunks(batches):
-            bins, weight = matrix(table, binning.columns).astype(np.int64), column(table, "weight")
-            label, rows = np.searchsorted(clusters, column(table, "cluster")), np.arange(len(bins))
+            bins, weight = matrix(table, binning.columns).astype(np.int32), column(table, "weight")
+            label = np.searchsorted(clusters, column(table, "cluster")).astype(np.int32)
+            first_places = ((bins * len(clusters) + label[:, None]) * nodes * tried).ravel()
+            row_starts = np.arange(len(bins)) * bins.shape[1]
             for part in row_slices(trees, len(bins)):
-                grown, places, counts = np.arange(trees)[part], [], []
-                for tree, node in zip(grown, splits.nodes(bins, grown)):
-                    drawn = random.poisson(weight)
-                    place = (bins[rows, options[tree, node].T] * len(clusters) + label) * nodes + node
-                    place, copy_of = np.unique(place * tried + np.arange(tried)[:, None], return_inverse=True)
-                    places.append(place.astype(np.int32))
-                    counts.append(np.bincount(copy_of.ravel(), np.tile(drawn, tried)))
-                packed = {"places": [part.tobytes() for part in places], "counts": [part.tobytes() for part in counts]}
-                yield pa.record_batch({"tree": grown.astype(np.int32)} | packed)
+                grown = np.arange(trees, dtype=np.int32)[part]
+                node = splits.nodes(bins, grown)
+                drawn = random.poisson(weight, node.shape).astype(np.float32)
+                first_option = (grown[:, None] * nodes + node) * tried
+                features = (options.take(first_option + option) for option in range(tried))
+                places = [first_places.take(row_starts + f) + node * tried + option for option, f in enumerate(features)]
+                packed = [_pack(*one, math.prod(shape)) for one in zip(np.hstack(places), np.tile(drawn, tried))]
+                yield pa.record_batch([grown, *map(list, zip(*packed))], ["tree", "places", "counts"])
 
     def choose(table: pa.Table) -> pa.Table:
         tree = table["tree"][0].as_py()
         places, counts = (b"".join(table[name].to_pylist()) for name in ("places", "counts"))
-        histogram = np.bincount(np.frombuffer(places, np.int32), np.frombuffer(counts), math.prod(shape)).reshape(shape)
-        option, cut, children = _best_splits(histogram, None if balance is None else balance[tree])
+        histogram = np.bincount(np.frombuffer(places, np.int32), np.frombuffer(counts, np.float32), math.prod(shape))
+        option, cut, children = _best_splits(histogram.reshape(shape), None if balance is None else balance[tree])
         feature = options[tree, np.arange(nodes), option]
         return pa.table({"tree": [tree], "feature": [feature], "cut": [cut.astype(np.int8)], "children": [children.ravel()]})
 
@@ -198,6 +200,14 @@ def _grow_level(
     return feature, cut, children.reshape(trees, 2 * nodes, len(clusters))
 
 
+def _pack(places: np.ndarray, counts: np.ndarray, size: int) -> tuple[bytes, bytes]:
+    """Encode a sparse histogram, adding up its entries first once they would outnumber its cells."""
+    if len(places) > size // 4:
+        places, counts = np.arange(size), np.bincount(places, counts, size)
+    filled = np.flatnonzero(counts > 0)
+    return places.take(filled).astype(np.int32).tobytes(), counts.take(filled).astype(np.float32).tobytes()
+
+
 def _best_splits(histogram: np.ndarray, balance: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pick each node's option and cut by Gini decrease, from counts by bin, class, node and option."""
     left = np.cumsum(histogram, axis=0)

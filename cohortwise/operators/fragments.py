@@ -1,0 +1,152 @@
+"""Shrinking the density hierarchy from a node per point to about a node per density peak.
+
+A group of points that is still below the minimum cluster size when it first joins another can never
+be a cluster. So it can be folded into the other for good, as long as each point remembers the
+``level`` at which it joined. The groups that remain are called fragments. Most folding happens
+inside the blocks, without any shuffle.
+"""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortwise.functions.arrays import column, matrix
+from cohortwise.functions.reachability import Vertices, connected, lightest_edges
+from cohortwise.functions.spatial import Boxes, boxes_within
+from cohortwise.operators.joins import join_skewed
+from cohortwise.operators.neighbours import Blocks, block_core_distances, halos
+from cohortwise.runtime import checkpoint
+
+
+def fold_within_blocks(blocks: Blocks, min_size: int, min_samples: int) -> Blocks:
+    """Add each point's ``core`` distance, its ``fragment`` and joining ``level``, and ``abroad``.
+
+    No edge from the point into another block is lighter than ``abroad``.
+    """
+    dims, boxes = blocks.dims, blocks.boxes
+
+    def fold(table: pa.Table, halo: pa.Table) -> pa.Table:
+        home = table["block"][0].as_py()
+        vertices = Vertices(matrix(table, dims), *block_core_distances(table, halo, dims, [min_samples]))
+        abroad = np.maximum(vertices.core, _clearance(vertices, boxes.take(np.arange(len(boxes.low)) != home)))
+        group, level = _fold(vertices, column(table, "weight"), abroad, min_size)
+        added = {"core": vertices.core, "abroad": abroad, "fragment": (home << 32) + group, "level": level}
+        return pa.table({name: table[name] for name in ("block", "weight", *dims)} | added)
+
+    schema = f"block int, weight bigint, {blocks.coordinates}, core double, abroad double, fragment bigint, level double"
+    return blocks.holding(blocks.meet(halos(blocks, min_samples), fold, schema))
+
+
+def fold_across_blocks(blocks: Blocks, inner_edges: DataFrame, min_size: int) -> Blocks | None:
+    """Fold small fragments along their lightest edges, wherever these lead; None if there is nothing to fold.
+
+    ``inner_edges`` must hold each fragment's lightest edge within each block. Nothing is collected,
+    so this works for any number of fragments.
+    """
+    dims, boxes = blocks.dims, blocks.boxes
+
+    def visit(table: pa.Table) -> pa.Table:
+        trips = boxes_within(matrix(table, dims), column(table, "bound"), boxes)
+        return as_visitors(table, dims, [trip[:, trip[1] != table["block"][0].as_py()] for trip in trips])
+
+    inner_edges = inner_edges.union(inner_edges.select("target", "source", "level"))
+    bounds = inner_edges.groupBy(F.expr("source AS fragment")).agg(F.expr("min(level) AS bound"))
+    keen = blocks.narrowed(join_skewed(blocks.points, bounds, ["fragment"]).where("abroad < bound"))
+    exits = (
+        inner_edges.union(edges_across_blocks(blocks, keen, visit, lambda fragment: fragment))
+        .groupBy(F.expr("source AS fragment"))
+        .agg(F.expr("min(level) AS exit"), F.expr("min(struct(level, target)).target AS target"))
+    )
+    small = checkpoint(
+        join_skewed(blocks.points, exits, ["fragment"])
+        .groupBy("fragment", "exit", "target")
+        .agg(F.expr("sum(if(level < exit, weight, 0)) AS size"))
+        .where(f"size < {min_size}")
+        .drop("size")
+    )
+    if small.isEmpty():
+        return None
+    folded = join_skewed(blocks.points, _followed_to_the_end(small), ["fragment"], how="left")
+    moved = {"fragment": F.coalesce("target", "fragment"), "level": F.greatest("level", "exit")}
+    return blocks.holding(folded.withColumns(moved).select(*blocks.points.columns))
+
+
+def edges_across_blocks(
+    blocks: Blocks, keen: Blocks, visit: Callable[[pa.Table], pa.Table], group_of: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Find, per visited block, each group's lightest edge below its bound, as ``source``, ``target`` and ``level``.
+
+    ``visit`` picks the visitors among the ``keen`` points of a block; ``group_of`` maps fragments to groups.
+    """
+    dims = blocks.dims
+
+    def reply(table: pa.Table, visitors: pa.Table) -> pa.Table:
+        table = table.filter(column(table, "abroad") < column(visitors, "bound").max(initial=0.0))
+        guest, host = column(visitors, "fragment"), column(table, "fragment")
+        names, group = np.unique(group_of(np.concatenate([guest, host])), return_inverse=True)
+        bound = np.zeros(len(names))
+        bound[group[: len(guest)]] = column(visitors, "bound")
+        asking, hosts = (Vertices(matrix(side, dims), column(side, "core")) for side in (visitors, table))
+        found = lightest_edges(asking, group[: len(guest)], hosts, group[len(guest) :], bound)
+        return pa.table({"source": guest[found.source], "target": host[found.target], "level": found.level})
+
+    visitors = keen.each(visit, f"block int, fragment bigint, core double, bound double, {blocks.coordinates}")
+    return blocks.meet(visitors, reply, "source bigint, target bigint, level double")
+
+
+def as_visitors(table: pa.Table, dims: Sequence[str], trips: list[np.ndarray]) -> pa.Table:
+    """Address rows to blocks, given arrays with the rows in their first line and the blocks in their second."""
+    rows, targets = np.hstack([np.empty((2, 0), dtype=np.int64), *trips])
+    visitors = table.select(["fragment", "core", "bound", *dims]).take(rows)
+    return visitors.add_column(0, "block", [targets.astype(np.int32)])
+
+
+def _fold(vertices: Vertices, weight: np.ndarray, abroad: np.ndarray, min_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return each point's group and level once every group is large enough or might leave the block."""
+    count = len(weight)
+    group, level, growing = np.arange(count), vertices.core, np.ones(count, dtype=bool)
+    while growing[group].any():
+        # An edge inside the block is a group's lightest only if no edge to another block can beat it.
+        limit = np.full(count, np.inf)
+        np.minimum.at(limit, group, np.nextafter(abroad, np.inf))
+        found = lightest_edges(vertices, group, vertices, group, np.where(growing, limit, 0.0))
+        exit_level = np.full(count, np.inf)
+        exit_level[group[found.source]] = found.level
+        folds = np.isfinite(exit_level) & (np.bincount(group, weight * (level < exit_level[group]), count) < min_size)
+        level = np.where(folds[group], np.maximum(level, exit_level[group]), level)
+        found = found.take(folds[group[found.source]])
+        root = connected(count, group[found.source], group[found.target])
+        growing[root[group[~folds[group]]]] = False
+        group = root[group]
+    return group, level
+
+
+def _clearance(vertices: Vertices, others: Boxes) -> np.ndarray:
+    """Return each point's distance to the nearest of the other blocks' boxes."""
+    clearance = np.full(len(vertices.core), np.inf)
+    for rows in vertices.tiles.members if len(others.low) else ():
+        position = vertices.position[rows]
+        gaps = others.gaps_to_hull(position)
+        enough = others.take([gaps.argmin()]).gaps_to_each(position).max()
+        clearance[rows] = others.take(gaps <= max(enough, gaps.min())).gaps_to_each(position).min(axis=1)
+    return clearance
+
+
+def _followed_to_the_end(folds: DataFrame) -> DataFrame:
+    """Point each folding fragment at the one where its chain of folds ends, by doubling the steps.
+
+    Chains must descend by exit level and id. That breaks the cycles which equal levels allow.
+    """
+
+    def with_next(chains: DataFrame) -> DataFrame:
+        following = chains.selectExpr("fragment AS target", "exit AS next_exit", "target AS next_target")
+        return checkpoint(join_skewed(chains, following, ["target"], how="left"))
+
+    descending = with_next(folds).where("next_exit IS NULL OR (next_exit, target) < (exit, fragment)")
+    chains = with_next(descending.select("fragment", "exit", "target"))
+    while not chains.where("next_target IS NOT NULL").isEmpty():
+        chains = with_next(chains.selectExpr("fragment", "exit", "coalesce(next_target, target) AS target"))
+    return chains.select("fragment", "exit", "target")

@@ -44,9 +44,13 @@ class Blocks:
         return ", ".join(f"{dim} double" for dim in self.dims)
 
     def holding(self, points: DataFrame) -> "Blocks":
-        """Return the same blocks with other columns."""
+        """Return the same blocks with a checkpoint of their points in a new state."""
         return replace(self, points=checkpoint(points))
 
+    def narrowed(self, points: DataFrame) -> "Blocks":
+        """Return the same blocks with some of their points, for one use."""
+        return replace(self, points=points)
+
     def each(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Run a function on every block."""
         return self._grouped(self.points).applyInArrow(function, schema)
@@ -90,7 +94,10 @@ class _Cuts:
                 upper = held[:, cut[0]] > cut[1]
                 nodes += [held[~upper], held[upper]]
         self._axis, self._value, self._lower_child = map(np.array, zip(*cuts))
-        self._block = np.cumsum(np.isinf(self._value), dtype=np.int32) - 1
+
+        # The fullest blocks get the lowest numbers, so their tasks start first.
+        fullness = np.where(np.isinf(self._value), list(map(len, nodes)), -1)
+        self._block = np.argsort(np.argsort(-fullness, kind="stable")).astype(np.int32)
 
     def block_of(self, points: np.ndarray) -> np.ndarray:
         node, rows = np.zeros(len(points), dtype=np.int64), np.arange(len(points))

@@ -34,7 +34,7 @@ def count_copies(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def checkpoint_spread(frame: DataFrame) -> DataFrame:
-    """Checkpoint a table in at least one partition per core."""
+    """Checkpoint a table in enough partitions to keep the cores busy."""
     stored = checkpoint(frame)
     wide = spread(stored)
     return stored if wide is stored else checkpoint(wide)
@@ -45,7 +45,7 @@ def sum_over(points: DataFrame, size: int, partial: Callable[[Iterable[pa.Table]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(partial(chunks(batches)), np.zeros(size))
-        yield pa.record_batch({"slot": np.arange(size), "value": total})
+        yield pa.record_batch({"slot": np.flatnonzero(total), "value": total[total != 0]})
 
     sums = points.mapInArrow(run, "slot bigint, value double")
     if partition_count(points) * size > DIRECT_SUM_VALUES:

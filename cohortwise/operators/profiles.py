@@ -5,6 +5,7 @@ described like any cluster. Windows here run over one row per cluster, never ove
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from cohortwise.columns import CATEGORIES, EXPLANATORY, FEATURES, PRODUCT_COUNT,
 from cohortwise.functions.sql import finite, is_in, is_yes, literal, quoted
 from cohortwise.operators.points import count_copies
 from cohortwise.operators.quantiles import quantiles
-from cohortwise.runtime import broadcast_if_small, collect_bounded
+from cohortwise.runtime import broadcast_if_small, collect_bounded, concurrently, materialise
 
 
 def cluster_sizes(assignments: DataFrame) -> dict[int, int]:
@@ -65,11 +66,14 @@ def cluster_profiles(
     keys = [*by, "cluster"]
     explanatory = [name for name in explanatory if name not in features]
     counted = [name for name in explanatory if name in categories]
-    profile = cluster_means(members, [*features, *(name for name in explanatory if name not in counted)], by)
-    medians = quantiles(members, {f"median_{name}": (name, 0.5) for name in features}, keys)
-    profile = profile.join(broadcast_if_small(medians), keys)
+    averaged = [*features, *(name for name in explanatory if name not in counted)]
+    parts = [
+        lambda: quantiles(members, {f"median_{name}": (name, 0.5) for name in features}, keys),
+        lambda: materialise(cluster_means(members, averaged, by)),
+    ]
     if counted:
-        profile = profile.join(modes(members, counted, keys), keys)
+        parts.append(lambda: materialise(modes(members, counted, keys)))
+    profile = reduce(lambda left, right: left.join(right, keys), concurrently(members.sparkSession, *parts))
     ordered = [
         *keys,
         "n_customers",

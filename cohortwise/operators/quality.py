@@ -97,10 +97,11 @@ def score_centres(points: DataFrame, dims: Sequence[str], models: Sequence[np.nd
     return [scores[str(i)] for i in range(len(models))]
 
 
-def sampled_silhouette(members: DataFrame, dims: Sequence[str], keys: Sequence[str], size: int, seed: int) -> float | None:
-    """Compute the exact mean silhouette within a random sample of the members, without noise."""
+def sampled_silhouette(members: DataFrame, dims: Sequence[str], keys: Sequence[str], size: int, seed: int) -> DataFrame:
+    """Give, in one row, ``n_sampled`` and the exact mean ``silhouette`` within a random sample without noise."""
     sample = checkpoint(sample_exact(drop_noise(members).select(*keys, "cluster", *dims), size, keys, seed))
-    return exact_silhouettes(sample, dims, keys).agg(F.avg("silhouette_score")).first()[0]
+    scores = exact_silhouettes(sample, dims, keys)
+    return scores.selectExpr("count(*) AS n_sampled", "avg(silhouette_score) AS silhouette")
 
 
 def search_k(points: DataFrame, dims: Sequence[str], trials: Sequence[Trial], starts: int = 10) -> list[Candidate]:

@@ -20,8 +20,8 @@ from cohortwise.runtime import broadcast_if_small, materialise
 VALUE_BY_VALUE_ROWS = 200_000
 _PARTS = 4096
 
-# 32 cells per doubling. The offset keeps the cell of the smallest positive double above that of 0.
-_LOG_CELL = "signum(value) * (floor(log2(greatest(abs(value), 4.9E-324D)) * 32) + 40000)"
+# Each cell is about 2% wide. The offset keeps the cell of the smallest positive double above that of 0.
+_LOG_CELL = "signum(value) * (floor(ln(greatest(abs(value), 4.9E-324D)) * 48) + 40000)"
 
 
 def order_statistics(values: DataFrame, by: Sequence[str], ranks: str, weight: str = "1") -> DataFrame:

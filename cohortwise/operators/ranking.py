@@ -23,7 +23,8 @@ def with_row_number(
 
     ``order`` must break all ties. The sorted table is checkpointed, so the numbers cannot change
     when a task is retried. Each partition numbers its own rows; a count per partition and group
-    then supplies the offsets.
+    then supplies the offsets. Without ``by`` there is one offset per partition, so they are always
+    broadcast and the result stays sorted.
     """
     ordered = checkpoint(
         frame.orderBy(*by, *order).selectExpr(
@@ -37,7 +38,7 @@ def with_row_number(
         .agg(F.expr("count(*) AS size"), F.expr("min(_serial) AS first"))
         .selectExpr("_piece", f"sum(size) OVER (PARTITION BY {group} ORDER BY _piece.part) - size - first AS _offset")
     )
-    numbered = ordered.join(broadcast_if_small(offsets), "_piece")
+    numbered = ordered.join(broadcast_if_small(offsets) if by else F.broadcast(offsets), "_piece")
     return numbered.selectExpr(*map(quoted, frame.columns), f"_serial + _offset + 1 AS {quoted(name)}")
 
 

@@ -12,17 +12,19 @@ from itertools import count, pairwise
 from pyspark.sql import DataFrame
 
 from cohortwise.columns import FEATURES, dimensions
-from cohortwise.functions.sql import finite, literal, quoted
+from cohortwise.functions.sql import finite, literal, quoted, unfused
 from cohortwise.operators.linear import Projection, truncated_svd, whitening
 from cohortwise.operators.points import checkpoint_spread, count_copies, distinct_points, unit_points
 from cohortwise.operators.quantiles import order_statistics, ranks_around, stack_values
-from cohortwise.runtime import local_table
+from cohortwise.runtime import concurrently, local_table
 from cohortwise.settings import check_choices
 
 # Bin edges closer than the first are merged; a value within the second below an edge counts as on it.
 _EDGE_GAP = 1e-8
 _EDGE_SLACK = 1e-9
 
+_QUARTILES = (0.25, 0.5, 0.75)
+
 
 def _logged(expression: str) -> str:
     return f"log1p(greatest({expression}, 0D))"
@@ -146,7 +148,7 @@ class BinnedRecipe:
                 for number in numbers
                 if number is not None
             ]
-        return _with_columns(sparse, self.dims, values, drop=hot)
+        return _with_columns(sparse, self.dims, [*map(unfused, values[:1]), *values[1:]], drop=hot)
 
 
 Recipe = ContinuousRecipe | BinnedRecipe
@@ -165,7 +167,7 @@ def fit_continuous(
     and 'none' not at all. ``whiten`` is the share of variance, or number of components, to keep.
     """
     check_choices("scaler", scaler)
-    prepared, quartiles = _fit_prepared(frame, features, log_columns, (0.25, 0.5, 0.75) if scaler == "robust" else ())
+    prepared, quartiles = _fit_prepared(frame, features, log_columns, _QUARTILES if scaler == "robust" else ())
     if scaler == "robust":
         scales = [(median, upper - lower) for lower, median, upper in quartiles]
     elif scaler == "standard":
@@ -214,24 +216,26 @@ def fit_binned(
 
 
 def approximate_robust_statistics(
-    frame: DataFrame, features: Sequence[str] = FEATURES, log_columns: Sequence[str] = (), accuracy: int = 4000
+    frame: DataFrame, features: Sequence[str] = FEATURES, log_columns: Sequence[str] = (), rank_error: float = 0.00025
 ) -> DataFrame:
-    """Estimate the robust recipe from mergeable sketches, to a rank error of about 1 / ``accuracy``.
+    """Estimate the robust recipe from quantile sketches.
 
     The result has one row per feature, with the columns of a saved feature table and the quartiles.
     """
-    raw = [finite(quoted(name)) for name in features]
-    medians = frame.selectExpr(*(f"struct(count({x}), percentile_approx({x}, 0.5, {accuracy}))" for x in raw)).first()
-    prepared = [Feature(name, median or 0.0, name in log_columns) for name, (_, median) in zip(features, medians)]
-    quartiles = frame.selectExpr(
-        *(f"percentile_approx({feature.prepared}, array(0.25, 0.5, 0.75), {accuracy})" for feature in prepared)
-    ).first()
+    names = dimensions(len(features))
+    raw = _with_columns(frame, names, [finite(quoted(name)) for name in features])
+    medians, counts = concurrently(
+        frame.sparkSession,
+        lambda: [median or [0.0] for median in raw.approxQuantile(names, [0.5], rank_error)],
+        lambda: raw.selectExpr(*(f"count({name})" for name in names)).first(),
+    )
+    prepared = [Feature(name, median, name in log_columns) for name, [median] in zip(features, medians)]
+    filled = _with_columns(frame, names, [feature.prepared for feature in prepared])
     rows = []
-    for feature, (present, _), estimates in zip(prepared, medians, quartiles):
+    for feature, present, estimates in zip(prepared, counts, filled.approxQuantile(names, _QUARTILES, rank_error)):
         lower, median, upper = estimates or (0.0, 0.0, 0.0)
-        rows.append(
-            (feature.name, present, feature.take_log, feature.fill_value, lower, median, upper, upper - lower or 1.0)
-        )
+        scale = upper - lower or 1.0
+        rows.append((feature.name, present, feature.take_log, feature.fill_value, lower, median, upper, scale))
     return local_table(
         frame.sparkSession,
         rows,

@@ -162,7 +162,9 @@ def exact_silhouettes(members: DataFrame, dims: Sequence[str], keys: Sequence[st
     def sum_tile(asking: pa.Table, target: pa.Table) -> pa.Table:
         points, others, sizes = matrix(asking, dims), matrix(target, dims), column(target, "size")
         met = list(groups(column(target, "cluster")))
-        sums = [distance_sums(points, others[found], np.ones(len(found))) for _, found in met]
+        distinct, copy_of = np.unique(points, axis=0, return_inverse=True)
+        counted = (np.unique(others[found], axis=0, return_counts=True) for _, found in met)
+        sums = [distance_sums(distinct, vectors, copies.astype(float))[copy_of] for vectors, copies in counted]
         table = asking.select(carried).take(np.tile(np.arange(len(points)), len(met)))
         table = table.append_column("other", [np.repeat([cluster for cluster, _ in met], len(points)).astype(np.int64)])
         table = table.append_column("size", [np.repeat([sizes[found[0]] for _, found in met], len(points)).astype(np.int64)])

@@ -1,11 +1,7 @@
-"""The exact minimum spanning tree under mutual reachability, the backbone of density clustering.
-
-Two points are as far apart as the largest of their distance and their two core distances. The tree
-has an edge per point, far too many to collect. But a group that is still below the minimum cluster
-size when it first joins another can never be a cluster, so each block folds such groups into
-*fragments*, noting only the level at which each point joins. What remains is a tree over the
-fragments, of which there are about as many as density peaks. It is completed by Boruvka's method,
-with one Spark job per step searching across the borders of the blocks.
+"""The exact minimum spanning tree over the fragments, the backbone of density clustering.
+
+Each block spans its own fragments; no other edge inside a block can be in the tree. Boruvka's method
+then completes it, with one Spark job per step that searches across the borders of the blocks.
 """
 
 from collections.abc import Sequence
@@ -15,69 +11,58 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cohortwise.functions.arrays import column, groups, matrix, named, pairwise_squares, smallest_per_group
-from cohortwise.functions.spatial import Boxes, Tiles, boxes_within, distances
+from cohortwise.functions.arrays import column, groups, matrix, named, smallest_per_group
+from cohortwise.functions.reachability import Edges, Vertices, connected, lightest_edges
+from cohortwise.functions.spatial import Boxes, boxes_within
 from cohortwise.functions.sql import literal
-from cohortwise.operators.neighbours import Blocks, block_core_distances, halos, into_blocks
-from cohortwise.runtime import MODEL_ROWS, collect_bounded
-
-
-class Edges(NamedTuple):
-    """Weighted edges between numbered ends."""
-
-    source: np.ndarray
-    target: np.ndarray
-    level: np.ndarray
+from cohortwise.operators.fragments import as_visitors, edges_across_blocks, fold_across_blocks, fold_within_blocks
+from cohortwise.operators.neighbours import Blocks, into_blocks
+from cohortwise.runtime import MODEL_ROWS, checkpoint, collect_bounded
 
-    def take(self, rows: np.ndarray) -> "Edges":
-        return Edges(*(part[rows] for part in self))
+# With more fragments than this, they are folded further on the cluster before any is collected.
+COLLECTED_FRAGMENTS = 200_000
 
-    def joined(self, other: "Edges") -> "Edges":
-        return Edges(*(np.concatenate(parts) for parts in zip(self, other)))
 
-    def both_ways(self) -> "Edges":
-        return self.joined(Edges(self.target, self.source, self.level))
-
-
-class _Vertices(NamedTuple):
-    """Points with their core distances and the groups that they belong to so far."""
+@dataclass(frozen=True)
+class FragmentTree:
+    """The points with ``fragment`` and ``level``, the sorted fragments, and edges between their positions."""
 
-    position: np.ndarray
-    core: np.ndarray
-    group: np.ndarray
+    points: DataFrame
+    fragments: np.ndarray
+    edges: Edges
 
 
 class _Regions(NamedTuple):
-    """Sets of points within one block, outlined by a bounding box and their smallest core distance."""
+    """The points of one owner in one block, outlined by a bounding box and their smallest core distance."""
 
     block: np.ndarray
+    owner: np.ndarray
     boxes: Boxes
     core: np.ndarray
 
-    def merged(self, labels: np.ndarray) -> "_Regions":
-        """Unite the regions of equal label, in label order."""
-        order = np.argsort(labels, kind="stable")
-        starts = np.unique(labels[order], return_index=True)[1]
-        boxes = Boxes(np.minimum.reduceat(self.boxes.low[order], starts), np.maximum.reduceat(self.boxes.high[order], starts))
-        return _Regions(self.block[order[starts]], boxes, np.minimum.reduceat(self.core[order], starts))
-
-
-@dataclass(frozen=True)
-class FragmentTree:
-    """The points, each with its ``fragment`` and the ``level`` from which it is part of it, and edges between fragments."""
-
-    points: DataFrame
-    fragments: int
-    edges: Edges
+    def merged(self) -> "_Regions":
+        """Unite the regions of equal block and owner, in that order."""
+        order = np.lexsort((self.owner, self.block))
+        block, owner = self.block[order], self.owner[order]
+        starts = np.flatnonzero(np.append(True, (np.diff(block) != 0) | (np.diff(owner) != 0)))
+        low, high = self.boxes.take(order)
+        boxes = Boxes(np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts))
+        return _Regions(block[starts], owner[starts], boxes, np.minimum.reduceat(self.core[order], starts))
 
 
 def fragment_tree(points: DataFrame, dims: Sequence[str], min_size: int, min_samples: int) -> FragmentTree:
     """Span stored distinct points, which must stand for more than ``min_samples`` customers."""
-    blocks = _fold_into_fragments(into_blocks(points, dims, min_samples), min_size, min_samples)
-    regions, edges, first = _span_within_blocks(blocks)
-    component = np.arange(len(regions.block))
+    blocks = fold_within_blocks(into_blocks(points, dims, min_samples), min_size, min_samples)
+    outlines = checkpoint(_span_within_blocks(blocks))
+    while outlines.count() > COLLECTED_FRAGMENTS:
+        folded = fold_across_blocks(blocks, outlines.selectExpr("fragment AS source", "inline(links)"), min_size)
+        if folded is None:
+            break
+        blocks, outlines = folded, checkpoint(_span_within_blocks(folded))
+    fragments, regions, edges = _collect_outlines(outlines, dims)
+
+    component = np.arange(len(fragments))
     while component.any():
         lightest = _lightest_exits(edges, component)
         bound = np.full(len(component), np.inf)
@@ -85,195 +70,90 @@ def fragment_tree(points: DataFrame, dims: Sequence[str], min_size: int, min_sam
 
         # The largest component need not search: it is enough that all the others find their way out.
         bound[np.bincount(component).argmax()] = 0.0
-        if len(first) > 1:
-            edges = edges.joined(_search_across_blocks(blocks, regions, first, component, bound).both_ways())
+        if regions.block.any():
+            edges = edges.joined(_search_across_blocks(blocks, fragments, regions, component, bound).both_ways())
         lightest = _lightest_exits(edges, component)
         searched = bound[component[lightest.source]]
         certain = lightest.take(np.isfinite(searched) & (lightest.level <= searched))
-        component = _connected(len(component), component[certain.source], component[certain.target])[component]
-    fragment = F.expr(f"fragment + {literal(first)}[block]")
-    return FragmentTree(blocks.points.withColumn("fragment", fragment).drop("block", "core"), len(component), edges)
-
-
-def _fold_into_fragments(blocks: Blocks, min_size: int, min_samples: int) -> Blocks:
-    """Add each point's ``core`` distance, its ``fragment`` within its block and its joining ``level``."""
-    dims, boxes = blocks.dims, blocks.boxes
-
-    def fold(table: pa.Table, halo: pa.Table) -> pa.Table:
-        position, weight, count = matrix(table, dims), column(table, "weight"), table.num_rows
-        [core] = block_core_distances(table, halo, dims, [min_samples])
-        tiles = Tiles(position)
-        abroad = np.maximum(core, _clearance(position, tiles, boxes, table["block"][0].as_py()))
-        group, level, growing = np.arange(count), core, np.ones(count, dtype=bool)
-        while growing[group].any():
-            # An edge inside the block is a group's lightest only if no edge to another block can beat it.
-            limit = np.full(count, np.inf)
-            np.minimum.at(limit, group, np.nextafter(abroad, np.inf))
-            vertices = _Vertices(position, core, group)
-            found = _lightest_edges(vertices, tiles, vertices, tiles, np.where(growing, limit, 0.0))
-            exit_level = np.full(count, np.inf)
-            exit_level[group[found.source]] = found.level
-            folds = np.isfinite(exit_level) & (np.bincount(group, weight * (level < exit_level[group]), count) < min_size)
-            level = np.where(folds[group], np.maximum(level, exit_level[group]), level)
-            found = found.take(folds[group[found.source]])
-            root = _connected(count, group[found.source], group[found.target])
-            growing[root[group[~folds[group]]]] = False
-            group = root[group]
-        added = {"core": core, "fragment": np.unique(group, return_inverse=True)[1], "level": level}
-        return pa.table({name: table[name] for name in ("block", "weight", *dims)} | added)
-
-    schema = f"block int, weight bigint, {blocks.coordinates}, core double, fragment bigint, level double"
-    return blocks.holding(blocks.meet(halos(blocks, min_samples), fold, schema))
-
-
-def _span_within_blocks(blocks: Blocks) -> tuple[_Regions, Edges, np.ndarray]:
-    """Outline the fragments and span those of each block; no other edge inside a block can be in the tree.
-
-    Also returns each block's first fragment in the numbering across all blocks.
-    """
-    dims = blocks.dims
-    lows, highs = ([f"{end}_{dim}" for dim in dims] for end in ("low", "high"))
+        component = connected(len(component), component[certain.source], component[certain.target])[component]
+    return FragmentTree(blocks.points.select(*dims, "weight", "fragment", "level"), fragments, edges)
+
+
+def _corners(dims: Sequence[str]) -> tuple[list[str], list[str]]:
+    return [f"low_{dim}" for dim in dims], [f"high_{dim}" for dim in dims]
+
+
+def _span_within_blocks(blocks: Blocks) -> DataFrame:
+    """Give a row per block and fragment, with its outline and its ``links`` in the block's own spanning tree."""
+    dims, (lows, highs) = blocks.dims, _corners(blocks.dims)
 
     def span(table: pa.Table) -> pa.Table:
-        position, core, fragment = matrix(table, dims), column(table, "core"), column(table, "fragment")
-        regions = _Regions(column(table, "block"), Boxes(position, position), core).merged(fragment)
-        tiles, count, group = Tiles(position), len(regions.block), fragment
-        links: list[list[dict]] = [[] for _ in range(count)]
+        vertices = Vertices(matrix(table, dims), column(table, "core"))
+        names, fragment = np.unique(column(table, "fragment"), return_inverse=True)
+        links, group = [[] for _ in names], fragment
         while group.any():
-            bound = np.full(count, np.inf)
+            bound = np.full(len(names), np.inf)
             bound[np.bincount(group).argmax()] = 0.0
-            vertices = _Vertices(position, core, group)
-            found = _lightest_edges(vertices, tiles, vertices, tiles, bound)
-            for source, target, level in zip(fragment[found.source], fragment[found.target], found.level):
+            found = lightest_edges(vertices, group, vertices, group, bound)
+            for source, target, level in zip(fragment[found.source], names[fragment[found.target]], found.level):
                 links[source].append({"target": target, "level": level})
-            group = _connected(count, group[found.source], group[found.target])[group]
-        link = pa.struct([("target", pa.int64()), ("level", pa.float64())])
-        outline = {"block": regions.block, "fragment": np.arange(count), "core": regions.core}
-        corners = named(lows, regions.boxes.low) | named(highs, regions.boxes.high)
-        return pa.table(outline | {"links": pa.array(links, pa.list_(link))} | corners)
+            group = connected(len(names), group[found.source], group[found.target])[group]
+        single = Boxes(vertices.position, vertices.position)
+        regions = _Regions(column(table, "block"), fragment, single, vertices.core).merged()
+        links = pa.array(links, pa.list_(pa.struct([("target", pa.int64()), ("level", pa.float64())])))
+        outline = {"block": regions.block, "fragment": names, "core": regions.core, "links": links}
+        return pa.table(outline | named(lows, regions.boxes.low) | named(highs, regions.boxes.high))
 
     schema = "block int, fragment bigint, core double, links array<struct<target: bigint, level: double>>, "
-    spans = blocks.each(span, schema + ", ".join(f"{name} double" for name in lows + highs))
-    table = collect_bounded(spans, "density peaks; raise the minimum cluster size")
-    table = table.sort_by([("block", "ascending"), ("fragment", "ascending")])
-    block, links = column(table, "block"), table["links"].combine_chunks()
-    first = np.unique(block, return_index=True)[1]
-    source, (target, level) = links.value_parent_indices().to_numpy(), links.flatten().flatten()
-    edges = Edges(source, first[block[source]] + target.to_numpy(), level.to_numpy())
-    return _Regions(block, Boxes(matrix(table, lows), matrix(table, highs)), column(table, "core")), edges.both_ways(), first
+    return blocks.each(span, schema + ", ".join(f"{name} double" for name in lows + highs))
+
+
+def _collect_outlines(outlines: DataFrame, dims: Sequence[str]) -> tuple[np.ndarray, _Regions, Edges]:
+    table = collect_bounded(outlines, "density peaks; raise the minimum cluster size")
+    fragments, owner = np.unique(column(table, "fragment"), return_inverse=True)
+    boxes = Boxes(*(matrix(table, corner) for corner in _corners(dims)))
+    links = table["links"].combine_chunks()
+    source, (target, level) = owner[links.value_parent_indices()], links.flatten().flatten()
+    edges = Edges(source, np.searchsorted(fragments, target), level.to_numpy())
+    return fragments, _Regions(column(table, "block"), owner, boxes, column(table, "core")), edges.both_ways()
 
 
 def _search_across_blocks(
-    blocks: Blocks, fragments: _Regions, first: np.ndarray, component: np.ndarray, bound: np.ndarray
+    blocks: Blocks, fragments: np.ndarray, regions: _Regions, component: np.ndarray, bound: np.ndarray
 ) -> Edges:
     """Find each component's lightest edges into other blocks, where these are lighter than its ``bound``.
 
     A point visits a block only if another component has a piece there within the bound. A component
     with no bound yet sends a single scout from each of its blocks, which gives it one.
     """
-    dims = blocks.dims
-    keys, piece_of = np.unique(fragments.block.astype(np.int64) * len(component) + component, return_inverse=True)
-    pieces, piece_component = fragments.merged(piece_of), keys % len(component)
+    dims, block_count = blocks.dims, len(blocks.boxes.low)
+    pieces = regions._replace(owner=component[regions.owner]).merged()
 
-    def fragments_of(table: pa.Table) -> np.ndarray:
-        return first[table["block"][0].as_py()] + column(table, "fragment")
+    def component_of(fragment: np.ndarray) -> np.ndarray:
+        return component[np.searchsorted(fragments, fragment)]
 
     def visit(table: pa.Table) -> pa.Table:
-        position, core, fragment = matrix(table, dims), column(table, "core"), fragments_of(table)
-        own, elsewhere = component[fragment], pieces.block != table["block"][0].as_py()
-        reach, trips = bound[own], [np.empty((2, 0), dtype=np.int64)]
-        keen = np.flatnonzero(np.isfinite(reach) & (core < reach))
+        position, abroad, own = matrix(table, dims), column(table, "abroad"), component_of(column(table, "fragment"))
+        reach, elsewhere, trips = bound[own], pieces.block != table["block"][0].as_py(), []
+        keen = np.flatnonzero(np.isfinite(reach) & (abroad < reach))
         for rows, piece in boxes_within(position[keen], reach[keen], pieces.boxes):
             rows = keen[rows]
-            useful = elsewhere[piece] & (piece_component[piece] != own[rows]) & (pieces.core[piece] < reach[rows])
-            trips.append(np.divmod(np.unique(rows[useful] * len(first) + pieces.block[piece[useful]]), len(first)))
+            useful = elsewhere[piece] & (pieces.owner[piece] != own[rows]) & (pieces.core[piece] < reach[rows])
+            trips.append(np.divmod(np.unique(rows[useful] * block_count + pieces.block[piece[useful]]), block_count))
         for lost, rows in groups(own):
             if np.isinf(bound[lost]):
-                piece = np.where(piece_component != lost, pieces.boxes.gaps_to_hull(position[rows]), np.inf).argmin()
-                effort = np.maximum(core[rows], pieces.boxes.take([piece]).gaps_to_each(position[rows])[:, 0])
+                piece = np.where(pieces.owner != lost, pieces.boxes.gaps_to_hull(position[rows]), np.inf).argmin()
+                effort = np.maximum(abroad[rows], pieces.boxes.take([piece]).gaps_to_each(position[rows])[:, 0])
                 trips.append([[rows[effort.argmin()]], [pieces.block[piece]]])
-        visitor, target = np.hstack(trips)
-        address = {"block": target.astype(np.int32), "fragment": fragment[visitor], "core": core[visitor]}
-        return pa.table(address | named(dims, position[visitor]))
-
-    def reply(table: pa.Table, visitors: pa.Table) -> pa.Table:
-        guest, host = column(visitors, "fragment"), fragments_of(table)
-        asking = _Vertices(matrix(visitors, dims), column(visitors, "core"), component[guest])
-        hosting = _Vertices(matrix(table, dims), column(table, "core"), component[host])
-        found = _lightest_edges(asking, Tiles(asking.position), hosting, Tiles(hosting.position), bound)
-        return pa.table({"source": guest[found.source], "target": host[found.target], "level": found.level})
-
-    visitors = blocks.each(visit, f"block int, fragment bigint, core double, {blocks.coordinates}")
-    replies = blocks.meet(visitors, reply, "source bigint, target bigint, level double")
-    table = collect_bounded(replies, "links between density peaks; raise the minimum cluster size", 16 * MODEL_ROWS)
-    return Edges(*(column(table, name) for name in Edges._fields))
-
-
-def _lightest_edges(asking: _Vertices, asking_tiles: Tiles, hosts: _Vertices, tiles: Tiles, bound: np.ndarray) -> Edges:
-    """Find each asking group's lightest edge to a host of another group, if it is below the group's bound.
+        return as_visitors(table.append_column("bound", [reach]), dims, trips)
 
-    Tiles are searched in growing waves, nearest first. Every edge found lowers its group's bound,
-    which rules out more points and tiles.
-    """
-    bound = bound.copy()
-    level, partner = np.full(len(asking.core), np.inf), np.zeros(len(asking.core), dtype=np.int64)
-    least_core, some_group = tiles.reduce(np.minimum, hosts.core), tiles.reduce(np.minimum, hosts.group)
-    only_group = np.where(some_group == tiles.reduce(np.maximum, hosts.group), some_group, -1)
-
-    def search(rows: np.ndarray, candidates: np.ndarray) -> None:
-        position, group = asking.position[rows], asking.group[rows]
-        best = np.empty(len(rows), dtype=np.int64)
-        for part, squares in pairwise_squares(position, hosts.position[candidates], position[asking.core[rows].argmin()]):
-            np.maximum(squares, np.square(hosts.core[candidates]), out=squares)
-            np.putmask(squares, group[part, None] == hosts.group[candidates], np.inf)
-            best[part] = candidates[squares.argmin(axis=1)]
-        levels = np.maximum(distances(position, hosts.position[best]), np.maximum(asking.core[rows], hosts.core[best]))
-        better = (hosts.group[best] != group) & (levels < bound[group])
-        level[rows[better]], partner[rows[better]] = levels[better], best[better]
-        np.minimum.at(bound, group[better], levels[better])
-
-    for rows in asking_tiles.members:
-        waiting, wave = None, 4
-        while len(rows := rows[asking.core[rows] < bound[asking.group[rows]]]):
-            position, group = asking.position[rows], asking.group[rows]
-            if waiting is None:
-                floor = np.maximum(tiles.boxes.gaps_to_hull(position), least_core)
-                if group.min() == group.max():
-                    floor[only_group == group[0]] = np.inf
-                waiting = np.argsort(floor)
-            waiting = waiting[floor[waiting] < bound[group].max()]
-            if len(waiting) == 0:
-                break
-            near, waiting, wave = waiting[:wave], waiting[wave:], min(8 * wave, 256)
-            hopeful = np.maximum(tiles.boxes.take(near).gaps_to_each(position), least_core[near]) < bound[group, None]
-            hopeful &= only_group[near] != group[:, None]
-            if hopeful.any():
-                search(rows[hopeful.any(axis=1)], tiles.gather(near[hopeful.any(axis=0)]))
-    found = np.flatnonzero(np.isfinite(level))
-    found = found[smallest_per_group(asking.group[found], level[found])]
-    return Edges(found, partner[found], level[found])
-
-
-def _clearance(position: np.ndarray, tiles: Tiles, boxes: Boxes, home: int) -> np.ndarray:
-    """Return each point's distance to the nearest other block's box."""
-    others, clearance = boxes.take(np.arange(len(boxes.low)) != home), np.full(len(position), np.inf)
-    for rows in tiles.members if len(others.low) else ():
-        gaps = others.gaps_to_hull(position[rows])
-        enough = others.take([gaps.argmin()]).gaps_to_each(position[rows]).max()
-        clearance[rows] = others.take(gaps <= max(enough, gaps.min())).gaps_to_each(position[rows]).min(axis=1)
-    return clearance
+    near_a_border = blocks.narrowed(blocks.points.where(f"abroad < {literal(bound.max())}").drop("weight", "level"))
+    replies = edges_across_blocks(near_a_border, near_a_border, visit, component_of)
+    table = collect_bounded(replies, "links between density peaks; raise the minimum cluster size", 16 * MODEL_ROWS)
+    source, target = (np.searchsorted(fragments, column(table, end)) for end in ("source", "target"))
+    return Edges(source, target, column(table, "level"))
 
 
 def _lightest_exits(edges: Edges, component: np.ndarray) -> Edges:
     leaving = edges.take(component[edges.source] != component[edges.target])
     return leaving.take(smallest_per_group(component[leaving.source], leaving.level))
-
-
-def _connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Label the numbers below ``count`` with the smallest number that the given links connect them to."""
-    root = np.arange(count)
-    while not np.array_equal(root[left], root[right]):
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-    return root

@@ -204,12 +204,7 @@ def run_diagnostics(export: DataFrame, run: SavedRun, output: OutputFolder) -> D
         lambda: output.write_csv("customer_diagnostics.csv", rows),
         lambda: output.write_csv("cluster_centers.csv", in_one_file(diagnostics.centres_table(), "cluster")),
         lambda: output.write_csv("cluster_metadata.csv", in_one_file(diagnostics.metadata(rows), "cluster")),
-        lambda: write_marginal_customers(marginal_ranking(rows), output),
+        lambda: output.write_csv("marginal_customers.csv", marginal_ranking(rows)),
         lambda: output.write_json("summary.json", diagnostics.summary(rows).first().asDict()),
     )
     return rows
-
-
-def write_marginal_customers(ranked: DataFrame, output: OutputFolder) -> None:
-    """Write the review list in rank order."""
-    output.write_csv("marginal_customers.csv", ranked.orderBy("review_rank"))

@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortwise.columns import CUSTOMER_ID, FEATURES, MONEY_FEATURES, PREMIUM_SEGMENTS, PRODUCT_COUNT, SEGMENT, VALUE
 from cohortwise.operators import comparison, distributions, profiles
@@ -71,7 +72,8 @@ def compare_segments(export: DataFrame, run: SavedRun, output: OutputFolder) ->
 
 def profile_runs(export: DataFrame, assignments: DataFrame, output: OutputFolder) -> DataFrame:
     """Profile the clusters of every ``run_name``, and write one CSV folder per run, largest cluster first."""
-    members = stage(export.drop("client_name").join(assignments, CUSTOMER_ID).drop(CUSTOMER_ID))
+    labels = assignments.groupBy(CUSTOMER_ID).agg(F.expr("collect_list(struct(run_name, cluster)) AS one_per_run"))
+    members = stage(export.drop("client_name").join(labels, CUSTOMER_ID)).selectExpr("*", "inline(one_per_run)")
     table = materialise(profiles.cluster_profiles(members, by=["run_name"]))
     output.write_csv("profiles.csv", in_one_file(table, "run_name", "-share", "cluster"), partition_by="run_name")
     return table

@@ -117,8 +117,8 @@ def segment(customers: DataFrame, settings: Settings, row_keys: Sequence[str] =
     clustering = ClusterFitter(rows, keys, recipe, settings).fit(settings.algorithm)
     members = stage(clustering.label(recipe.apply(rows)).select(*rows.columns, "cluster"))
     if size := settings.silhouette_sample_size:
-        score = sampled_silhouette(recipe.apply(members), recipe.dims, keys, size, settings.random_state)
-        clustering = replace(clustering, quality=replace(clustering.quality, silhouette=score))
+        sampled = sampled_silhouette(recipe.apply(members), recipe.dims, keys, size, settings.random_state).first()
+        clustering = replace(clustering, quality=replace(clustering.quality, silhouette=sampled.silhouette))
     return Segmentation(members, keys, Model(recipe, clustering.centres), clustering, settings)
 
 

@@ -7,7 +7,7 @@ from cohortwise.functions.sql import literal
 from cohortwise.operators import review
 from cohortwise.operators.distributions import histograms
 from cohortwise.operators.scoring import with_center_distances
-from cohortwise.plans.diagnostics import Diagnostics, run_diagnostics, write_marginal_customers
+from cohortwise.plans.diagnostics import Diagnostics, run_diagnostics
 from cohortwise.runtime import checkpoint, local_table
 from cohortwise.sources.book import Book
 from cohortwise.sources.output import OutputFolder
@@ -64,7 +64,7 @@ def marginal_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     measures = ["nearest_other_cluster", "confidence_prob", "margin_r", "silhouette_score"]
     listed = checkpoint(marginal.select(CUSTOMER_ID, "client_name", "cluster", *measures, VALUE, "is_marginal"))
     ranked = review.marginal_ranking(listed).drop("is_marginal")
-    write_marginal_customers(ranked, OutputFolder.scratch(spark, "review"))
+    OutputFolder.scratch(spark, "review").write_csv("marginal_customers.csv", ranked)
     return ranked
 
 

@@ -23,6 +23,15 @@ class TooLargeError(ValueError):
     """A table whose size should depend on the model, not on the customers, exceeded its bound."""
 
 
+def session_builder() -> SparkSession.Builder:
+    """Prepare a session for jobs of many short steps. The library gives the same results in any session."""
+    return (
+        SparkSession.builder.appName("cohortwise")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -70,9 +79,9 @@ def partition_count(frame: DataFrame) -> int:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Spread a stored table over all cores if it has fewer partitions; larger ones are not shuffled."""
+    """Spread a stored table over all cores if it would leave half of them idle; larger ones are not shuffled."""
     wanted = cores(frame.sparkSession)
-    return frame.repartition(wanted) if partition_count(frame) < wanted else frame
+    return frame.repartition(wanted) if 2 * partition_count(frame) <= wanted else frame
 
 
 def collect_bounded(frame: DataFrame, what: str, limit: int = MODEL_ROWS) -> pa.Table:

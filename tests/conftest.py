@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
+from cohortwise.runtime import session_builder
 from cohortwise.sources.book import Book
 from cohortwise.sources.output import OutputFolder
 from tests.odd_book import write_odd_book
@@ -18,12 +19,11 @@ from tests.tables import sql_runner
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in which a failed task is tried once more, as on a cluster."""
     session = (
-        SparkSession.builder.master("local[4,2]")
+        session_builder()
+        .master("local[4,2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .getOrCreate()
     )

@@ -1,5 +1,7 @@
 """Neighbours, density clustering and the t-SNE map, with blocks so small that most links cross a border."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -7,7 +9,7 @@ from hypothesis import strategies as st
 
 from cohortwise.columns import LIFETIME_VALUES, dimensions
 from cohortwise.functions.spatial import nearest_neighbours
-from cohortwise.operators import neighbours, tsne
+from cohortwise.operators import neighbours, spanning, tsne
 from cohortwise.operators.density import fit_density
 from cohortwise.operators.points import distinct_points
 from cohortwise.queries import clustering, diagnostics
@@ -50,10 +52,22 @@ def test_the_search_within_a_block_is_exact(size, width, count, seed):
 
 
 @pytest.mark.parametrize(
-    ("shape", "min_size", "min_samples"), [(_rings_with_noise, 40, 5), (_lattice_with_copies, 5, 12), (_islands, 200, 3)]
+    ("shape", "min_size", "min_samples"),
+    [(_rings_with_noise, 40, 5), (_lattice_with_copies, 5, 12), (_islands, 200, 3)],
 )
 def test_density_clusters_are_exact_across_blocks(spark, small_blocks, shape, min_size, min_samples):
-    vectors = shape()
+    _assert_exact_clusters(spark, shape(), min_size, min_samples)
+
+
+def test_too_many_fragments_are_folded_on_the_cluster_first(spark, small_blocks, monkeypatch):
+    fold = Mock(wraps=spanning.fold_across_blocks)
+    monkeypatch.setattr(spanning, "fold_across_blocks", fold)
+    monkeypatch.setattr(spanning, "COLLECTED_FRAGMENTS", 1)
+    _assert_exact_clusters(spark, _rings_with_noise().round(1), 12, 4)
+    assert fold.call_count > 1
+
+
+def _assert_exact_clusters(spark, vectors: np.ndarray, min_size: int, min_samples: int) -> None:
     table, dims = vector_table(spark, vectors), list(dimensions(vectors.shape[1]))
     fit = fit_density(distinct_points(table, dims), dims, min_size, min_samples)
     labels = to_pandas(table.join(fit.points, dims), "customer_id")["cluster"].to_numpy()

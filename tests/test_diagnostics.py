@@ -142,8 +142,8 @@ def test_one_occupied_cluster_has_no_silhouette_and_flags_nobody_by_it(book):
 
 def test_a_large_model_is_measured_in_a_loop_with_the_same_results(spark):
     random = np.random.default_rng(0)
-    points, positions = random.normal(size=(50, 6)) * np.geomspace(1, 1e6, 50)[:, None], random.normal(size=(40, 6))
-    variances, centres = random.uniform(0.5, 2, (40, 6)), Centres(list(range(100, 140)), positions)
+    points, positions = random.normal(size=(50, 6)) * np.geomspace(1, 1e6, 50)[:, None], random.normal(size=(120, 6))
+    variances, centres = random.uniform(0.5, 2, (120, 6)), Centres(list(range(100, 220)), positions)
     scored = with_nearest_centre(vector_table(spark, points), centres)
     result = to_pandas(confidence.with_soft_assignment(scored, centres, variances))
     assert (result["cluster"] - 100).tolist() == brute_force.nearest_centre(points, positions).tolist()

@@ -42,7 +42,7 @@ def test_scores_of_a_worked_example_leave_out_noise(spark):
     table = vector_table(spark, np.array([[1], [2], [3], [10], [99]]), cluster=[0, 0, 1, 1, -1], weight=1)
     scores = quality.score_clusters(table, ["x1"], 2)
     assert list(vars(scores).values()) == pytest.approx([4, 2, 0.246679, 2.0, 0.8], abs=1e-6)
-    assert quality.sampled_silhouette(table, ["x1"], ["customer_id"], 10, 42) == pytest.approx(scores.silhouette)
+    assert quality.sampled_silhouette(table, ["x1"], ["customer_id"], 10, 42).first() == (4, pytest.approx(scores.silhouette))
 
 
 def test_tiles_add_up_to_the_exact_silhouette(spark, book_dir, sql, monkeypatch):
