@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cohortwise.functions.arrays import pairwise_squares, row_slices
+from cohortwise.functions.arrays import pairwise_squares
 
 _TILE_POINTS = 96
 WIDEST_WAVE = 256

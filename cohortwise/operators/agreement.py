@@ -18,7 +18,8 @@ MAX_RUNS = 64
 
 def side_by_side(assignments: DataFrame, key: str, by: str, runs: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Give each customer one row, with its cluster in each of the ``runs`` under ``names``; null if absent."""
-    labels = (F.expr(f"max(if({quoted(by)} = {literal(run)}, cluster, NULL)) AS {name}") for run, name in zip(runs, names))
+    label = "max(if({by} = {run}, cluster, NULL)) AS {name}"
+    labels = (F.expr(label.format(by=quoted(by), run=literal(run), name=name)) for run, name in zip(runs, names))
     return assignments.where(F.col(by).isin(list(runs))).groupBy(key).agg(*labels)
 
 
@@ -111,7 +112,8 @@ def _expected_term(a: int, b: int, total: int) -> float:
     reach = int(10 * (mean * (1 - a / total) * (1 - b / total)) ** 0.5) + 40
     overlap = np.arange(max(0, a + b - total, int(mean) - reach), min(a, b, int(mean) + reach) + 1, dtype=float)
     before = overlap[:-1]
-    odds = np.cumsum(np.log(np.append(1.0, (a - before) * (b - before) / ((before + 1) * (total - a - b + before + 1)))))
+    step_ratios = (a - before) * (b - before) / ((before + 1) * (total - a - b + before + 1))
+    odds = np.cumsum(np.log(np.append(1.0, step_ratios)))
     chance = np.exp(odds - odds.max())
     return float(chance @ (overlap * np.log(np.maximum(overlap, 1) / mean)) / chance.sum() / total)
 
@@ -122,7 +124,8 @@ def transitions(moves: DataFrame, source: str, target: str) -> DataFrame:
     ``pct_of_from`` is the pair's percentage of its origin, and ``from_share`` and ``to_share`` are
     the two clusters' fractions of their own runs.
     """
-    counts = count_copies(moves.selectExpr(f"{source} AS from_cluster", f"{target} AS to_cluster"), ["from_cluster", "to_cluster"])
+    sides = moves.select(source, target).toDF("from_cluster", "to_cluster")
+    counts = count_copies(sides, sides.columns)
 
     def size(side: str) -> str:
         return f"sum(weight) OVER (PARTITION BY {side}_cluster)"
@@ -168,7 +171,7 @@ def classification_report(predictions: DataFrame, truth: str, prediction: str) -
         "weighted avg": [f"sum({score} * support) / sum(support)" for score in scores],
     }
     rows = (
-        f"struct({literal(label)}, {', '.join(f'coalesce({figure}, 0D)' for figure in figures)}, coalesce(sum(support), 0))"
+        f"struct({literal(label)}, {', '.join(f'coalesce({sql}, 0D)' for sql in figures)}, coalesce(sum(support), 0))"
         for label, figures in overall.items()
     )
     return per_cluster.drop("hits").union(per_cluster.coalesce(1).selectExpr(f"inline(array({', '.join(rows)}))"))

@@ -61,7 +61,8 @@ def occurring_segments(counts: DataFrame) -> list[str]:
 def wide_crosstab(counts: DataFrame, segments: Sequence[str]) -> DataFrame:
     """Give a row per cluster and a column of counts per segment; members without a segment are left out."""
     by_segment = F.expr(f"map_from_entries(collect_list(struct({SEGMENT}, n))) AS sizes")
-    rows = counts.where(is_in(SEGMENT, segments)).groupBy("cluster").agg(by_segment).coalesce(1).sortWithinPartitions("cluster")
+    rows = counts.where(is_in(SEGMENT, segments)).groupBy("cluster").agg(by_segment)
+    rows = rows.coalesce(1).sortWithinPartitions("cluster")
     wide = rows.selectExpr("cluster", *(f"coalesce(sizes[{literal(segment)}], 0)" for segment in segments))
     return wide.toDF(*_distinct_headers(["cluster", *segments]))
 
@@ -79,7 +80,10 @@ def _distinct_headers(names: Sequence[str]) -> list[str]:
 def cluster_composition(counts: DataFrame, segments: Sequence[str]) -> DataFrame:
     """Give every cluster's members by segment, zeros included, in percent of those that have a segment."""
     return _zero_filled(counts.where(f"{SEGMENT} IS NOT NULL"), segments).selectExpr(
-        "cluster", SEGMENT, "n AS n_customers", f"{percent('n', 'sum(n) OVER (PARTITION BY cluster)')} AS pct_of_cluster"
+        "cluster",
+        SEGMENT,
+        "n AS n_customers",
+        f"{percent('n', 'sum(n) OVER (PARTITION BY cluster)')} AS pct_of_cluster",
     )
 
 
@@ -208,7 +212,11 @@ def group_homogeneity(members: DataFrame, features: Sequence[str], segments: Seq
         stack_values(in_groups(members, segments), features, keys)
         .union(absent.coalesce(1))
         .groupBy(*keys, "slot")
-        .agg(F.expr("count(value) AS n_values"), F.expr("avg(value) AS mean_value"), F.expr("stddev_samp(value) AS deviation"))
+        .agg(
+            F.expr("count(value) AS n_values"),
+            F.expr("avg(value) AS mean_value"),
+            F.expr("stddev_samp(value) AS deviation"),
+        )
         .selectExpr(
             *keys,
             f"{literal(features)}[slot] AS feature",
@@ -221,7 +229,8 @@ def group_homogeneity(members: DataFrame, features: Sequence[str], segments: Seq
 
 def _zero_filled(counts: DataFrame, segments: Sequence[str]) -> DataFrame:
     """Add a count of 0 for every cluster that occurs and every given segment that it lacks."""
-    zeros = counts.select("cluster").distinct().selectExpr("cluster", f"explode({literal(segments)}) AS {SEGMENT}", "0L AS n")
+    clusters = counts.select("cluster").distinct()
+    zeros = clusters.selectExpr("cluster", f"explode({literal(segments)}) AS {SEGMENT}", "0L AS n")
     return counts.select("cluster", SEGMENT, "n").union(zeros).groupBy("cluster", SEGMENT).agg(F.expr("sum(n) AS n"))
 
 

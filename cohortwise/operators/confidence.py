@@ -56,7 +56,9 @@ def cluster_radii(measured: DataFrame, centres: Centres) -> np.ndarray:
     return np.array([radii.get(cluster, radii.get(None, 0.0)) for cluster in centres.clusters])
 
 
-def confidence_thresholds(assigned: DataFrame, centres: Centres, percentile: float = CONFIDENCE_PERCENTILE) -> np.ndarray:
+def confidence_thresholds(
+    assigned: DataFrame, centres: Centres, percentile: float = CONFIDENCE_PERCENTILE
+) -> np.ndarray:
     """Compute the confidence below which a member is in doubt, as a percentile within each cluster."""
     thresholds = _quantile_per_cluster(assigned, "confidence_prob", percentile)
     return np.array([thresholds.get(cluster, _THRESHOLD_WITHOUT_MEMBERS) for cluster in centres.clusters])
@@ -73,7 +75,9 @@ def with_radius_margins(measured: DataFrame, centres: Centres, radii: np.ndarray
     )
 
 
-def with_soft_assignment(measured: DataFrame, centres: Centres, variances: np.ndarray, temperature: float = 1.0) -> DataFrame:
+def with_soft_assignment(
+    measured: DataFrame, centres: Centres, variances: np.ndarray, temperature: float = 1.0
+) -> DataFrame:
     """Add variance-weighted distances m, and the largest of the probabilities exp(-m^2 / 2T) over all centres.
 
     Adds ``mahalanobis_first`` (own centre), ``mahalanobis_second`` (nearest other centre),

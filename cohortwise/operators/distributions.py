@@ -47,7 +47,8 @@ def histograms(frame: DataFrame, measures: Sequence[str], bins: int = 50) -> Dat
     values = stack_values(frame, measures).where("value IS NOT NULL")
     described = _describe(values, ["slot"])
     position = f"coalesce(floor(try_divide({bins} * (value - low), high - low) + {literal(_SLACK)}), 0)"
-    binned = values.join(broadcast_if_small(described), "slot").selectExpr("slot", f"int(least({position}, {bins - 1})) AS bin")
+    ranged = values.join(broadcast_if_small(described), "slot")
+    binned = ranged.selectExpr("slot", f"int(least({position}, {bins - 1})) AS bin")
     return (
         described.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin")
         .join(count_copies(binned, ["slot", "bin"]), ["slot", "bin"], "left")
@@ -72,7 +73,9 @@ def density_curves(frame: DataFrame, features: Sequence[str], by: Sequence[str],
     values = stack_values(frame, features, by).where("value IS NOT NULL")
     curves = materialise(
         _describe(values, keys).selectExpr(
-            "*", "monotonically_increasing_id() AS curve", "if(low < high, deviation * pow(n_values, -0.2D), NULL) AS bandwidth"
+            "*",
+            "monotonically_increasing_id() AS curve",
+            "if(low < high, deviation * pow(n_values, -0.2D), NULL) AS bandwidth",
         )
     )
     every_point, x = f"explode(sequence(0, {points - 1})) AS point", f"(low + point * (high - low) / {points - 1})"
@@ -117,7 +120,8 @@ def feature_correlations(members: DataFrame, features: Sequence[str]) -> DataFra
         )
         .selectExpr(
             "cluster",
-            f"inline(array_distinct(array(struct({first}, {second}), struct({second}, {first})))) AS (feature_a, feature_b)",
+            f"""inline(array_distinct(array(struct({first}, {second}), struct({second}, {first}))))
+                AS (feature_a, feature_b)""",
             "n_pairs",
             f"if({first} = {second} AND r IS NOT NULL, 1D, {clamp('r', -1.0, 1.0)}) AS correlation",
         )
@@ -139,6 +143,8 @@ def _describe(values: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.expr("stddev_samp(value) AS deviation"),
     )
     moments, medians = concurrently(
-        values.sparkSession, lambda: broadcast_if_small(moments), lambda: _quantiles_of_values(values, keys, median_value=0.5)
+        values.sparkSession,
+        lambda: broadcast_if_small(moments),
+        lambda: _quantiles_of_values(values, keys, median_value=0.5),
     )
     return materialise(medians.join(moments, list(keys)))

@@ -123,8 +123,9 @@ def fit_forest(training: DataFrame, dims: Sequence[str], trees: int = 300, depth
 
     random, splits, balance = np.random.default_rng(seed), Splits(), None
     for level in range(depth):
-        options = random.random((trees, 2**level, len(dims))).argsort(axis=2)[:, :, : math.ceil(math.sqrt(len(dims)))]
-        feature, cut, children = _grow_level(counted, binning, clusters, splits, options.astype(np.int8), balance, seed)
+        shuffled = random.random((trees, 2**level, len(dims))).argsort(axis=2)
+        options = shuffled[:, :, : math.ceil(math.sqrt(len(dims)))].astype(np.int8)
+        feature, cut, children = _Level(binning, clusters, splits, options, balance, seed).grow(counted)
         splits = Splits((*splits.features, feature), (*splits.cuts, cut))
         balance = _balance(children.sum(axis=1))
     leaves = children * balance[:, None, :]
@@ -146,58 +147,63 @@ def _describe(training: DataFrame, dims: Sequence[str]) -> tuple[Binning, np.nda
     return Binning(dims, [sorted(set(values)) for values in bounds]), np.array(sorted(sizes))
 
 
-def _grow_level(
-    counted: DataFrame,
-    binning: Binning,
-    clusters: np.ndarray,
-    splits: Splits,
-    options: np.ndarray,
-    balance: np.ndarray | None,
-    seed: int,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Split every node of the next level on the best of its ``options``.
+@dataclass(frozen=True)
+class _Level:
+    """The next level of all trees. ``options`` holds, by tree and node, the features that it may split on."""
 
-    Returns, by tree, the nodes' features and cuts and their children's bootstrap counts per class.
-    """
-    trees, nodes, tried = options.shape
-    shape = (BINS, len(clusters), nodes, tried)
+    binning: Binning
+    clusters: np.ndarray
+    above: Splits
+    options: np.ndarray
+    balance: np.ndarray | None
+    seed: int
 
-    def histograms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The same generator on the same checkpointed rows repeats the bootstrap at every level and on retries.
-        random = np.random.default_rng([seed, TaskContext.get().partitionId()])
+    @property
+    def shape(self) -> tuple[int, ...]:
+        """The shape of one tree's histogram: bin, class, node and option."""
+        return BINS, len(self.clusters), *self.options.shape[1:]
+
+    def grow(self, counted: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return, by tree, the nodes' best features and cuts, and their children's bootstrap counts per class."""
+        trees = len(self.options)
+        schema = "tree bigint, feature array<tinyint>, cut array<tinyint>, children array<double>"
+        chosen = (
+            counted.mapInArrow(lambda batches: self._histograms(batches), "tree int, places binary, counts binary")
+            .repartitionById(min(trees, cores(counted.sparkSession)), "tree")
+            .groupBy("tree")
+            .applyInArrow(lambda table: self._choose(table), schema)
+        )
+        table = chosen.toArrow().sort_by("tree")
+        feature, cut, children = (np.stack(column(table, name)) for name in ("feature", "cut", "children"))
+        return feature, cut, children.reshape(trees, -1, len(self.clusters))
+
+    def _histograms(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The same generator on the same checkpointed rows repeats the bootstrap at every level and on retries."""
+        random = np.random.default_rng([self.seed, TaskContext.get().partitionId()])
+        trees, nodes, tried = self.options.shape
         for table in chunks(batches):
-            bins, weight = matrix(table, binning.columns).astype(np.int32), column(table, "weight")
-            label = np.searchsorted(clusters, column(table, "cluster")).astype(np.int32)
-            first_places = ((bins * len(clusters) + label[:, None]) * nodes * tried).ravel()
+            bins = matrix(table, self.binning.columns).astype(np.int32)
+            label = np.searchsorted(self.clusters, column(table, "cluster")).astype(np.int32)
+            bin_and_class = ((bins * len(self.clusters) + label[:, None]) * nodes * tried).ravel()
             row_starts = np.arange(len(bins)) * bins.shape[1]
             for part in row_slices(trees, len(bins)):
                 grown = np.arange(trees, dtype=np.int32)[part]
-                node = splits.nodes(bins, grown)
-                drawn = random.poisson(weight, node.shape).astype(np.float32)
-                first_option = (grown[:, None] * nodes + node) * tried
-                features = (options.take(first_option + option) for option in range(tried))
-                places = [first_places.take(row_starts + f) + node * tried + option for option, f in enumerate(features)]
-                packed = [_pack(*one, math.prod(shape)) for one in zip(np.hstack(places), np.tile(drawn, tried))]
+                node, places = self.above.nodes(bins, grown), []
+                for option in range(tried):
+                    feature = self.options.take((grown[:, None] * nodes + node) * tried + option)
+                    places.append(bin_and_class.take(row_starts + feature) + node * tried + option)
+                drawn = random.poisson(column(table, "weight"), node.shape).astype(np.float32)
+                packed = [_pack(*tree, math.prod(self.shape)) for tree in zip(np.hstack(places), np.tile(drawn, tried))]
                 yield pa.record_batch([grown, *map(list, zip(*packed))], ["tree", "places", "counts"])
 
-    def choose(table: pa.Table) -> pa.Table:
+    def _choose(self, table: pa.Table) -> pa.Table:
         tree = table["tree"][0].as_py()
-        places, counts = (b"".join(table[name].to_pylist()) for name in ("places", "counts"))
-        histogram = np.bincount(np.frombuffer(places, np.int32), np.frombuffer(counts, np.float32), math.prod(shape))
-        option, cut, children = _best_splits(histogram.reshape(shape), None if balance is None else balance[tree])
-        feature = options[tree, np.arange(nodes), option]
-        return pa.table({"tree": [tree], "feature": [feature], "cut": [cut.astype(np.int8)], "children": [children.ravel()]})
-
-    chosen = (
-        counted.mapInArrow(histograms, "tree int, places binary, counts binary")
-        .repartitionById(min(trees, cores(counted.sparkSession)), "tree")
-        .groupBy("tree")
-        .applyInArrow(choose, "tree bigint, feature array<tinyint>, cut array<tinyint>, children array<double>")
-        .toArrow()
-        .sort_by("tree")
-    )
-    feature, cut, children = (np.stack(column(chosen, name)) for name in ("feature", "cut", "children"))
-    return feature, cut, children.reshape(trees, 2 * nodes, len(clusters))
+        places = np.frombuffer(b"".join(table["places"].to_pylist()), np.int32)
+        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.float32)
+        histogram = np.bincount(places, counts, math.prod(self.shape)).reshape(self.shape)
+        option, cut, children = _best_splits(histogram, None if self.balance is None else self.balance[tree])
+        feature, cut = self.options[tree, np.arange(len(option)), option], cut.astype(np.int8)
+        return pa.table({"tree": [tree], "feature": [feature], "cut": [cut], "children": [children.ravel()]})
 
 
 def _pack(places: np.ndarray, counts: np.ndarray, size: int) -> tuple[bytes, bytes]:

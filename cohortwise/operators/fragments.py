@@ -36,7 +36,8 @@ def fold_within_blocks(blocks: Blocks, min_size: int, min_samples: int) -> Block
         added = {"core": vertices.core, "abroad": abroad, "fragment": (home << 32) + group, "level": level}
         return pa.table({name: table[name] for name in ("block", "weight", *dims)} | added)
 
-    schema = f"block int, weight bigint, {blocks.coordinates}, core double, abroad double, fragment bigint, level double"
+    schema = f"block int, weight bigint, {blocks.coordinates}, "
+    schema += "core double, abroad double, fragment bigint, level double"
     return blocks.holding(blocks.meet(halos(blocks, min_samples), fold, schema))
 
 

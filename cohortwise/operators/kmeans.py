@@ -108,7 +108,12 @@ def warm_start(points: DataFrame, dims: Sequence[str], centres: np.ndarray, max_
 
 
 def fit_minibatch(
-    points: DataFrame, dims: Sequence[str], trial: Trial, batch_size: int = 8192, max_passes: int = 100, starts: int = 20
+    points: DataFrame,
+    dims: Sequence[str],
+    trial: Trial,
+    batch_size: int = 8192,
+    max_passes: int = 100,
+    starts: int = 20,
 ) -> KMeansFit:
     """Fit mini-batch k-means, in which each centre is the running mean of all points ever given to it.
 
@@ -156,7 +161,9 @@ def lloyd_step(
     return [(_as_fit(centres, total[:-1]), total[-1]) for (centres, _, _), total in zip(steps, totals)]
 
 
-def _tally(vectors: np.ndarray, weight: np.ndarray, centres: np.ndarray, labels: np.ndarray, squares: np.ndarray) -> np.ndarray:
+def _tally(
+    vectors: np.ndarray, weight: np.ndarray, centres: np.ndarray, labels: np.ndarray, squares: np.ndarray
+) -> np.ndarray:
     """Sum, per cluster, the weights, the squared distances and the offsets from the centre."""
     terms = np.vstack([np.ones(len(labels)), squares, vectors.T - centres.T[:, labels]]) * weight
     return sums_by(labels, terms.T, len(centres))
@@ -168,7 +175,13 @@ def _as_fit(centres: np.ndarray, tally: np.ndarray) -> KMeansFit:
 
 
 def _minibatch_pass(
-    points: DataFrame, dims: Sequence[str], trial: Trial, centres: np.ndarray, seen: np.ndarray, batch_size: int, number: int
+    points: DataFrame,
+    dims: Sequence[str],
+    trial: Trial,
+    centres: np.ndarray,
+    seen: np.ndarray,
+    batch_size: int,
+    number: int,
 ) -> KMeansFit:
     def run(tables: Iterable[pa.Table]) -> Iterator[np.ndarray]:
         random = np.random.default_rng([trial.seed, number, TaskContext.get().partitionId()])

@@ -55,7 +55,8 @@ def whitening(points: DataFrame, dims: Sequence[str], keep: float) -> Projection
     count = min(count, np.count_nonzero(variances))
     if count == 0:
         return Projection(mean.tolist(), [[0.0] * len(dims)], [0.0])
-    return Projection(mean.tolist(), (axes[:count] / np.sqrt(variances[:count, None])).tolist(), shares[:count].tolist())
+    scaled_axes = axes[:count] / np.sqrt(variances[:count, None])
+    return Projection(mean.tolist(), scaled_axes.tolist(), shares[:count].tolist())
 
 
 def truncated_svd(points: DataFrame, dims: Sequence[str], count: int) -> Projection:

@@ -85,7 +85,9 @@ def cluster_profiles(
     return profile.selectExpr(*map(quoted, ordered))
 
 
-def normalise_profiles(profile: DataFrame, metrics: Mapping[str, str], clusters: Sequence[int] | None = None) -> DataFrame:
+def normalise_profiles(
+    profile: DataFrame, metrics: Mapping[str, str], clusters: Sequence[int] | None = None
+) -> DataFrame:
     """Rescale each metric (a name and its column) to between 0 and 1 across the chosen clusters.
 
     A metric that is the same in all of them has no ``scaled_value``.
@@ -101,11 +103,10 @@ def normalise_profiles(profile: DataFrame, metrics: Mapping[str, str], clusters:
 def rank_clusters(means: DataFrame) -> DataFrame:
     """Rank and band the clusters of :func:`cluster_means` by size, value, cross-selling and tenure."""
     ranks = {"size": "n_customers", "value": "mean_cltv", "index": "product_index", "tenure": "mean_tenure"}
-    return means.selectExpr(
-        "cluster", "n_customers", "share", f"mean_{VALUE} AS mean_cltv", "product_index", f"mean_{TENURE} AS mean_tenure"
-    ).selectExpr(
+    figures = [f"mean_{VALUE} AS mean_cltv", "product_index", f"mean_{TENURE} AS mean_tenure"]
+    return means.selectExpr("cluster", "n_customers", "share", *figures).selectExpr(
         "*",
-        *(f"row_number() OVER (ORDER BY {figure} DESC NULLS LAST, cluster) AS {name}_rank" for name, figure in ranks.items()),
+        *(f"row_number() OVER (ORDER BY {by} DESC NULLS LAST, cluster) AS {name}_rank" for name, by in ranks.items()),
         """CASE WHEN mean_cltv > 50000 THEN 'high' WHEN mean_cltv > 10000 THEN 'mid'
                 WHEN mean_cltv < 0 THEN 'negative' ELSE 'base' END AS value_band""",
         "CASE WHEN product_index > 2 THEN 'high' WHEN product_index > 1 THEN 'mid' ELSE 'base' END AS index_band",
@@ -143,5 +144,7 @@ def name_clusters(table: DataFrame, names: DataFrame | None) -> DataFrame:
         labels = names.selectExpr("cluster", "nullif(cluster_label, '') AS cluster_label")
         labelled = table.join(broadcast_if_small(labels), "cluster", "left")
     return labelled.selectExpr(
-        *map(quoted, table.columns), "cluster_label", "concat_ws(' - ', concat('C', cluster), cluster_label) AS cluster_display"
+        *map(quoted, table.columns),
+        "cluster_label",
+        "concat_ws(' - ', concat('C', cluster), cluster_label) AS cluster_display",
     )

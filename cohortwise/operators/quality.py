@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from cohortwise.columns import NOISE
 from cohortwise.functions.arrays import column, matrix, nearest, row_slices
+from cohortwise.operators.exact_silhouette import exact_silhouettes
 from cohortwise.operators.kmeans import KMeansFit, Trial, fit_kmeans
 from cohortwise.operators.points import count_copies, sum_over
 from cohortwise.operators.rows import drop_noise
 from cohortwise.operators.sampling import sample_exact
-from cohortwise.operators.silhouette import SilhouetteEstimator, cells_per_cluster, exact_silhouettes, stored_labels
+from cohortwise.operators.silhouette import SilhouetteEstimator, cells_per_cluster, stored_labels
 from cohortwise.operators.summary import Cells, Labeller, summarise
 from cohortwise.runtime import checkpoint
 

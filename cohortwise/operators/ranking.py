@@ -26,12 +26,8 @@ def with_row_number(
     then supplies the offsets. Without ``by`` there is one offset per partition, so they are always
     broadcast and the result stays sorted.
     """
-    ordered = checkpoint(
-        frame.orderBy(*by, *order).selectExpr(
-            "*", f"struct({', '.join(['spark_partition_id() AS part', *map(quoted, by)])}) AS _piece",
-            "monotonically_increasing_id() AS _serial",
-        )
-    )
+    piece = f"struct({', '.join(['spark_partition_id() AS part', *map(quoted, by)])}) AS _piece"
+    ordered = checkpoint(frame.orderBy(*by, *order).selectExpr("*", piece, "monotonically_increasing_id() AS _serial"))
     group = ", ".join(["0", *(f"_piece.{quoted(key)}" for key in by)])
     offsets = (
         ordered.groupBy("_piece")
@@ -42,7 +38,9 @@ def with_row_number(
     return numbered.selectExpr(*map(quoted, frame.columns), f"_serial + _offset + 1 AS {quoted(name)}")
 
 
-def with_changes(frame: DataFrame, value: str, order: Sequence[str], by: Sequence[str], earlier: str = "0") -> DataFrame:
+def with_changes(
+    frame: DataFrame, value: str, order: Sequence[str], by: Sequence[str], earlier: str = "0"
+) -> DataFrame:
     """Add ``previous``, the ``value`` of the group's row before, and ``changes``, how often it has changed so far.
 
     ``earlier`` is a SQL expression for changes that a row brings along from before the table.
@@ -61,7 +59,9 @@ def with_changes(frame: DataFrame, value: str, order: Sequence[str], by: Sequenc
         .selectExpr("*", f"sum({step}) OVER ({window} ROWS UNBOUNDED PRECEDING) AS _local")
     )
     carried = counted.where(f"_stretch < {following}").selectExpr(
-        *map(quoted, by), f"{following} AS _stretch", f"sum(_local) OVER (PARTITION BY {keys} ORDER BY _row) AS _carried"
+        *map(quoted, by),
+        f"{following} AS _stretch",
+        f"sum(_local) OVER (PARTITION BY {keys} ORDER BY _row) AS _carried",
     )
     return counted.join(broadcast_if_small(carried), [*by, "_stretch"], "left").selectExpr(
         *map(quoted, frame.columns), "previous", "_local + coalesce(_carried, 0) AS changes"

@@ -140,7 +140,8 @@ class BinnedRecipe:
     def _densify(self, sparse: DataFrame) -> DataFrame:
         hot = self.hot_columns
         if self.projection:
-            values = [" + ".join(f"coalesce({literal(axis)}[{name}], 0D)" for name in hot) for axis in self.projection.axes]
+            axes = map(literal, self.projection.axes)
+            values = [" + ".join(f"coalesce({axis}[{name}], 0D)" for name in hot) for axis in axes]
         else:
             values = [
                 f"if({name} = {number}, 1D, 0D)"
@@ -199,7 +200,7 @@ def fit_binned(
     """
     prepared, candidates = _fit_prepared(frame, features, log_columns, [step / bins for step in range(bins + 1)])
     uncounted = BinnedRecipe(
-        [BinnedFeature(**vars(feature), edges=_edges(cuts), bin_sizes=[]) for feature, cuts in zip(prepared, candidates)]
+        [BinnedFeature(**vars(plain), edges=_edges(cuts), bin_sizes=[]) for plain, cuts in zip(prepared, candidates)]
     )
     names = uncounted.hot_columns
     cells = uncounted.with_bins(frame, names).selectExpr(f"posexplode(array({', '.join(names)})) AS (slot, bin)")
@@ -295,7 +296,8 @@ def _means_and_deviations(frame: DataFrame, features: Sequence[Feature]) -> list
     """A constant feature is centred on its value rather than on a mean that carries rounding error."""
     names = dimensions(len(features))
     prepared = _with_columns(frame, names, [feature.prepared for feature in features])
-    return list(prepared.selectExpr(*(f"array(if(var_pop({x}) = 0, min({x}), avg({x})), stddev_pop({x}))" for x in names)).first())
+    figures = (f"array(if(var_pop({x}) = 0, min({x}), avg({x})), stddev_pop({x}))" for x in names)
+    return list(prepared.selectExpr(*figures).first())
 
 
 def _edges(candidates: Sequence[float]) -> list[float]:

@@ -21,7 +21,8 @@ SLICE_DIMENSIONS = {"c": "cluster", "s": "customer_segment", "p": "customer_port
 
 def marginal_ranking(diagnosed: DataFrame, high_value: float = 500_000) -> DataFrame:
     """Sort the marginal members, worst silhouette first, and add ``is_high_value`` and a ``review_rank`` from 1."""
-    marginal = diagnosed.where("is_marginal").selectExpr("*", f"coalesce({VALUE} > {high_value}, false) AS is_high_value")
+    is_high_value = f"coalesce({VALUE} > {literal(high_value)}, false) AS is_high_value"
+    marginal = diagnosed.where("is_marginal").selectExpr("*", is_high_value)
     return with_row_number(marginal, "review_rank", order=["silhouette_score", CUSTOMER_ID])
 
 

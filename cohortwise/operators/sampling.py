@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.functions.sql import literal, lookup, quoted, random_fraction, random_key
+from cohortwise.functions.sql import literal, lookup, quoted, random_fraction, random_key, unfused
 from cohortwise.operators.rows import first_rows
 from cohortwise.runtime import broadcast_if_small, checkpoint, collect_bounded
 
@@ -76,6 +76,6 @@ def with_bootstrap_weights(frame: DataFrame, names: Sequence[str], keys: Sequenc
 
     def times_drawn(name: str) -> str:
         cases = " ".join(f"WHEN {name} < {literal(bound)} THEN {times}" for times, bound in enumerate(cumulative))
-        return f"CASE {cases} ELSE {len(cumulative)} END AS {name}"
+        return unfused(f"CASE {cases} ELSE {len(cumulative)} END") + f" AS {name}"
 
     return fractions.selectExpr(*kept, *map(times_drawn, names))

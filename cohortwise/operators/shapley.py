@@ -11,7 +11,6 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortwise.functions.arrays import chunks, column, matrix, row_slices
 from cohortwise.functions.sql import literal, quoted
@@ -36,11 +35,12 @@ def shapley_values(forest: Forest, vectors: DataFrame, keys: Sequence[str]) -> D
         for table, phi in _attributions(forest, chunks(batches)):
             figures = np.concatenate([forest.probabilities(matrix(table, names))[:, :, None], phi], axis=2)
             offsets = np.arange(table.num_rows + 1, dtype=np.int32) * figures[0].size
-            yield from table.select(names).append_column("figures", pa.ListArray.from_arrays(offsets, figures.ravel())).to_batches()
+            per_row = pa.ListArray.from_arrays(offsets, figures.ravel())
+            yield from table.select(names).append_column("figures", per_row).to_batches()
 
     schema = ", ".join([*(f"{name} double" for name in names), "figures array<double>"])
     explained = join_skewed(binned, distinct.mapInArrow(explain, schema), names, sizes=distinct)
-    return explained.select("*", F.posexplode(F.expr(literal(forest.clusters))).alias("slot", "target_cluster")).selectExpr(
+    return explained.selectExpr("*", f"posexplode({literal(forest.clusters)}) AS (slot, target_cluster)").selectExpr(
         *map(quoted, keys),
         "target_cluster",
         f"figures[slot * {width + 1}] AS probability",
@@ -90,7 +90,8 @@ def _add_tree(phi: np.ndarray, forest: Forest, tree: int, bins: np.ndarray) -> N
     bit = np.where(tested, 1 << np.maximum(np.cumsum(tested, axis=1) - 1, 0), 0)
     patterns = np.arange(max(2 * bit.max(), 1))
     table = _product_game((patterns[:, None] & bit[:, None, :]) == bit[:, None, :], share).reshape(-1, bins.shape[1])
-    codes, starts = (accepts * bit[:, :, None]).astype(np.uint16).transpose(1, 2, 0).copy(), np.arange(len(bit)) * len(patterns)
+    codes = (accepts * bit[:, :, None]).astype(np.uint16).transpose(1, 2, 0).copy()
+    starts = np.arange(len(bit)) * len(patterns)
     for rows in row_slices(len(bins), share.size):
         pattern = sum(code.take(row_bins, axis=0) for code, row_bins in zip(codes, bins[rows].T))
         credit = table.take((pattern + starts).T, axis=0)
@@ -121,6 +122,7 @@ def _product_game(satisfied: np.ndarray, share: np.ndarray) -> np.ndarray:
     t, weights = (nodes + 1) / 2, weights / 2
     failing = (1 - t) * share[:, :, None]
     passing = failing + t
-    product = weights * np.exp(satisfied.astype(float) @ np.log(passing / failing) + np.log(failing).sum(axis=1)[:, None])
+    logarithm = satisfied.astype(float) @ np.log(passing / failing) + np.log(failing).sum(axis=1)[:, None]
+    product = weights * np.exp(logarithm)
     gained = product @ ((1 - share[:, :, None]) / passing).transpose(0, 2, 1)
     return np.where(satisfied, gained, -(product @ (1 / (1 - t)))[:, :, None])

@@ -1,30 +1,24 @@
 """Euclidean silhouettes: how much closer a customer is to its own cluster than to the next best.
 
 MLlib's evaluator uses squared distances and gives other numbers. The true score needs a mean
-distance from every customer to every cluster. The estimate takes these from a fixed-size summary of
-each cluster, in linear time, and is what all jobs use. The exact form is quadratic, for audits.
+distance from every customer to every cluster. These are estimated from a fixed-size summary of each
+cluster that all its members went into, so the work is linear in the number of customers.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cohortwise.functions.arrays import column, groups, matrix, pairwise_squares, row_slices
-from cohortwise.functions.sql import quoted, random_key
-from cohortwise.operators.points import count_copies
+from cohortwise.functions.sql import quoted
 from cohortwise.operators.summary import Cells, Labeller, reduce_cells, summarise
-from cohortwise.runtime import MODEL_ROWS, collect_bounded, cores, local_table
+from cohortwise.runtime import MODEL_ROWS
 
 CELLS_PER_CLUSTER = 256
 
-# One task of the exact form compares at most about this many customers with as many others.
-EXACT_BLOCK_ROWS = 50_000
-
 
 def cells_per_cluster(clusters: int) -> int:
     """Give each cluster as many summary cells as the bound on collected rows allows."""
@@ -108,7 +102,7 @@ def fit_estimators(
 
     ``clusters`` is an upper bound on their total number, and is counted if not given.
     """
-    points = members.selectExpr(f"{_labelling(by)} AS labelling", "cluster", "1L AS weight", *dims)
+    points = members.selectExpr(f"{labelling_of(by)} AS labelling", "cluster", "1L AS weight", *dims)
     if clusters is None:
         clusters = points.select("labelling", "cluster").distinct().count()
     summaries = summarise(points, dims, stored_labels(dims), cells_per_cluster(clusters))
@@ -129,82 +123,10 @@ def with_silhouette(
         return pa.array(scores, from_pandas=True)
 
     # Declared non-deterministic only so that a filter on the score does not compute it a second time.
-    return members.withColumn("silhouette_score", silhouette.asNondeterministic()(F.expr(_labelling(by)), "cluster", *dims))
+    score = silhouette.asNondeterministic()(F.expr(labelling_of(by)), "cluster", *dims)
+    return members.withColumn("silhouette_score", score)
 
 
-def _labelling(by: str | None) -> str:
+def labelling_of(by: str | None) -> str:
+    """Give, as SQL, the name of the labelling that a row belongs to."""
     return f"string({quoted(by)})" if by else "''"
-
-
-def exact_silhouettes(members: DataFrame, dims: Sequence[str], keys: Sequence[str], by: str | None = None) -> DataFrame:
-    """Give each member's exact ``mean_own``, ``mean_other`` and ``silhouette_score``, within each ``by``.
-
-    The distance matrix is cut into a grid of equal tiles by hashing the keys, so neither a huge
-    cluster nor a mass of equal vectors unbalances it. A tile returns one sum per member and
-    cluster; the distances themselves never leave the task.
-    """
-    carried = [*([by] if by else []), *keys, "cluster"]
-    rows = members.selectExpr(
-        f"{_labelling(by)} AS _labelling", f"{random_key(0, *keys)} AS _hash", *map(quoted, carried), *dims
-    )
-    grids, tiles = _tile_grids(rows)
-    placed = rows.join(F.broadcast(grids), ["_labelling", "cluster"])
-
-    # Columns of the grid follow the clusters, so that a tile meets few of them and returns few sums.
-    grid_row, grid_column = "pmod(_hash, side)", "(start + pmod(_hash, size)) * side DIV total"
-    copies = placed.selectExpr("*", "explode(sequence(0, side - 1)) AS _copy")
-    askers = copies.selectExpr(f"int(first_tile + {grid_row} * side + _copy) AS tile", *map(quoted, carried), *dims)
-    targets = copies.selectExpr(
-        f"int(first_tile + _copy * side + {grid_column}) AS tile",
-        *(f"{name} AS {name}" for name in ("cluster", "size", *dims)),
-    )
-
-    def sum_tile(asking: pa.Table, target: pa.Table) -> pa.Table:
-        points, others, sizes = matrix(asking, dims), matrix(target, dims), column(target, "size")
-        met = list(groups(column(target, "cluster")))
-        distinct, copy_of = np.unique(points, axis=0, return_inverse=True)
-        counted = (np.unique(others[found], axis=0, return_counts=True) for _, found in met)
-        sums = [distance_sums(distinct, vectors, copies.astype(float))[copy_of] for vectors, copies in counted]
-        table = asking.select(carried).take(np.tile(np.arange(len(points)), len(met)))
-        table = table.append_column("other", [np.repeat([cluster for cluster, _ in met], len(points)).astype(np.int64)])
-        table = table.append_column("size", [np.repeat([sizes[found[0]] for _, found in met], len(points)).astype(np.int64)])
-        return table.append_column("distance", [np.concatenate([np.empty(0), *sums])])
-
-    schema = StructType(members.select(*carried).schema.fields + StructType.fromDDL("other bigint, size bigint, distance double").fields)
-    sums = (
-        askers.repartitionById(tiles, "tile")
-        .groupBy("tile")
-        .cogroup(targets.repartitionById(tiles, "tile").groupBy("tile"))
-        .applyInArrow(sum_tile, schema.toNullable())
-    )
-    return (
-        sums.groupBy(*carried, "other", "size")
-        .agg(F.expr("sum(distance) AS distance"))
-        .groupBy(*carried)
-        .agg(
-            F.expr("max(try_divide(distance, size - 1)) FILTER (WHERE other = cluster) AS own"),
-            F.expr("min(distance / size) FILTER (WHERE other != cluster) AS mean_other"),
-        )
-        .selectExpr(
-            *map(quoted, carried),
-            "coalesce(own, 0D) AS mean_own",
-            "mean_other",
-            "nvl2(mean_other, coalesce(try_divide(mean_other - own, greatest(own, mean_other)), 0D), NULL) AS silhouette_score",
-        )
-    )
-
-
-def _tile_grids(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Lay each labelling's clusters end to end and choose its grid; return that table and the tile count."""
-    spark = rows.sparkSession
-    sizes = collect_bounded(count_copies(rows, ["_labelling", "cluster"]), "clusters").sort_by("cluster")
-    layout, tiles = [], 0
-    for name, found in groups(column(sizes, "_labelling")):
-        clusters, weights = column(sizes, "cluster")[found], column(sizes, "weight")[found]
-        total = weights.sum()
-        side = max(math.ceil(total / EXACT_BLOCK_ROWS), min(math.isqrt(2 * cores(spark)), math.ceil(total / 2000)))
-        for cluster, size, end in zip(clusters, weights, np.cumsum(weights)):
-            layout.append((name, cluster, size, end - size, total, side, tiles))
-        tiles += side * side
-    schema = "_labelling string, cluster int, size bigint, start bigint, total bigint, side int, first_tile int"
-    return local_table(spark, layout, schema), max(tiles, 1)

@@ -79,7 +79,8 @@ def summarise(points: DataFrame, dims: Sequence[str], labeller: Labeller, limit:
         shards = math.ceil(shards / FAN_IN)
         keys = ["labelling", "shard", "batch"]
         batched = summary.selectExpr("*", f"cluster DIV {_CLUSTERS_PER_TASK} AS batch")
-        summary = batched.repartition(max(shards, cores(points.sparkSession)), *keys).groupBy(*keys).applyInArrow(merge, schema)
+        tasks = max(shards, cores(points.sparkSession))
+        summary = batched.repartition(tasks, *keys).groupBy(*keys).applyInArrow(merge, schema)
     table = collect_bounded(summary, "summary cells")
     cells = as_cells(table)
     return {name: cells.take(rows) for name, rows in groups(column(table, "labelling"))}

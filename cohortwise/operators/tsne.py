@@ -13,7 +13,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortwise.functions.arrays import matrix, named
 from cohortwise.functions.spatial import nearest_neighbours
@@ -33,14 +32,18 @@ _LANDMARKS = 1000
 _MOMENTUM = 0.85
 
 
-def embed(points: DataFrame, dims: Sequence[str], perplexity: float = 30, epochs: int = 4, steps: int = 40) -> DataFrame:
+def embed(
+    points: DataFrame, dims: Sequence[str], perplexity: float = 30, epochs: int = 4, steps: int = 40
+) -> DataFrame:
     """Give each of the stored distinct points its ``tsne_x`` and ``tsne_y``."""
     neighbours = int(3 * perplexity)
     blocks = into_blocks(points.selectExpr(*dims, "1L AS weight"), dims, neighbours)
     landmarks = matrix(sample_exact(points.select(*dims), _LANDMARKS, dims, seed=0).toArrow(), dims)
     if len(landmarks) < 2:
         return points.selectExpr(*dims, *(f"0D AS {axis}" for axis in AXES))
-    halo, outline = concurrently(points.sparkSession, lambda: checkpoint(halos(blocks, neighbours)), lambda: _outline(landmarks))
+    halo, outline = concurrently(
+        points.sparkSession, lambda: checkpoint(halos(blocks, neighbours)), lambda: _outline(landmarks)
+    )
 
     def located(table: pa.Table, positions: np.ndarray) -> pa.Table:
         return pa.table({name: table[name] for name in ("block", *dims)} | named(AXES, positions.astype(float)))
@@ -97,7 +100,9 @@ def _affinities(own: np.ndarray, everyone: np.ndarray, perplexity: float) -> tup
     return links, weights
 
 
-def _descend(positions: np.ndarray, links: np.ndarray, affinity: np.ndarray, others: np.ndarray, steps: int) -> np.ndarray:
+def _descend(
+    positions: np.ndarray, links: np.ndarray, affinity: np.ndarray, others: np.ndarray, steps: int
+) -> np.ndarray:
     """Move the points that have links; the remaining positions and the density of all ``others`` stay fixed.
 
     A link pulls both its ends with half its weight. A link to a fixed point counts in full, for the
@@ -125,7 +130,8 @@ def _repulsion(positions: np.ndarray, others: np.ndarray, kernel: np.ndarray) ->
     potential = np.fft.irfft2(np.fft.rfft2(density, (2 * _NODES, 2 * _NODES)) * kernel)[:_NODES, :_NODES]
     similarity = max((density * potential).sum() / density.sum() - 1, 1.0)
     nodes, shares = _nearby_nodes(positions)
-    return np.array([(slope.take(nodes) * shares).sum(axis=0) for slope in np.gradient(potential, _SPACING)]) / (-2 * similarity)
+    slopes = np.array([(slope.take(nodes) * shares).sum(axis=0) for slope in np.gradient(potential, _SPACING)])
+    return slopes / (-2 * similarity)
 
 
 def _density(positions: np.ndarray) -> np.ndarray:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 
 from cohortwise.columns import CUSTOMER_ID
 from cohortwise.functions.sql import is_in
+from cohortwise.operators.exact_silhouette import exact_silhouettes
 from cohortwise.operators.quality import Quality, score_labellings
 from cohortwise.operators.recipes import Recipe
 from cohortwise.operators.rows import drop_noise
-from cohortwise.operators.silhouette import exact_silhouettes, stored_labels
+from cohortwise.operators.silhouette import stored_labels
 from cohortwise.runtime import collect_bounded, concurrently, local_table, spread, stage
 from cohortwise.sources.output import OutputFolder
 

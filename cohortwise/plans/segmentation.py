@@ -131,7 +131,8 @@ def write_run(segmentation: Segmentation, output: OutputFolder, *further: Callab
         output.write_csv("profiles.csv", in_one_file(profiles, "-share", "cluster"))
 
     def write_crosstab() -> None:
-        counts = segment_counts(members.selectExpr("cluster", SEGMENT if SEGMENT in members.columns else f"NULL AS {SEGMENT}"))
+        older_segment = SEGMENT if SEGMENT in members.columns else f"NULL AS {SEGMENT}"
+        counts = segment_counts(members.selectExpr("cluster", older_segment))
         output.write_csv("segment_crosstab.csv", wide_crosstab(counts, occurring_segments(counts)))
 
     runs.mark_started(output)

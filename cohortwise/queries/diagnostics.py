@@ -121,7 +121,8 @@ def confidence_quadrants(spark: SparkSession, sf_dir: str) -> DataFrame:
 def top_customers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the ten most valuable members of each cluster and portfolio, with how firmly they belong."""
     group = ["cluster", "customer_portfolio"]
-    top = review.top_customers(_diagnostics(spark, sf_dir, "customer_portfolio", "client_name", VALUE).confident(), group)
+    members = _diagnostics(spark, sf_dir, "customer_portfolio", "client_name", VALUE).confident()
+    top = review.top_customers(members, group)
     return top.select(CUSTOMER_ID, *group, "value_rank", "client_name", VALUE, *_FIRMNESS)
 
 

@@ -6,7 +6,8 @@ from cohortwise.queries.shared_sql import each, feature_values
 
 def _prepare(source: str, logged: tuple[str, ...]) -> str:
     return f"""
-    SELECT r.*, CASE WHEN feature IN {logged} THEN ln(1 + greatest(coalesce(v, fill), 0)) ELSE coalesce(v, fill) END AS x
+    SELECT r.*, coalesce(v, fill) AS filled,
+           CASE WHEN feature IN {logged} THEN ln(1 + greatest(filled, 0)) ELSE filled END AS x
     FROM {source} r JOIN fills USING (feature)"""
 
 
@@ -52,7 +53,9 @@ bins AS (
     QUALIFY step = 0 OR lead(edge) OVER rising IS NOT NULL
 ),
 sized AS (SELECT b.*, count(p.x) AS n_customers FROM bins b LEFT JOIN prepared p ON {_IN_BIN} GROUP BY ALL),
-indicators AS (SELECT *, (row_number() OVER (ORDER BY feature_no, bin) - 1)::INT AS hot FROM sized WHERE n_customers > 0)"""
+indicators AS (
+    SELECT *, (row_number() OVER (ORDER BY feature_no, bin) - 1)::INT AS hot FROM sized WHERE n_customers > 0
+)"""
 
 _HOT_COLUMNS = each("max(hot) FILTER (p.feature_no = {i}) AS hot{i}")
 

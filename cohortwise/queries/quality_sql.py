@@ -21,7 +21,8 @@ RUN_TRANSITIONS = """
 WITH earlier AS (SELECT customer_id, cluster AS from_cluster FROM saved_assignments WHERE run_name = 'previous'),
 later AS (SELECT customer_id, cluster AS to_cluster FROM saved_assignments WHERE run_name = 'main'),
 pairs AS (
-    SELECT from_cluster, to_cluster, count(*) AS n_customers FROM earlier FULL JOIN later USING (customer_id) GROUP BY ALL
+    SELECT from_cluster, to_cluster, count(*) AS n_customers
+    FROM earlier FULL JOIN later USING (customer_id) GROUP BY ALL
 ),
 origins AS (SELECT from_cluster, count(*) / sum(count(*)) OVER () AS from_share FROM earlier GROUP BY from_cluster),
 targets AS (SELECT to_cluster, count(*) / sum(count(*)) OVER () AS to_share FROM later GROUP BY to_cluster)

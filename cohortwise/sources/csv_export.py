@@ -7,7 +7,7 @@ for numbers. Here such lines are set aside and such numbers are missing.
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.columns import CUSTOMER_ID, EXPORT_COLUMNS, FEATURES, FIGURES
-from cohortwise.functions.sql import DECIMAL_PATTERN, finite, is_in, literal
+from cohortwise.functions.sql import DECIMAL_PATTERN, finite, is_in, literal, unfused
 from cohortwise.operators.ranking import with_row_number
 from cohortwise.sources.tables import NULL_MARKERS
 
@@ -68,8 +68,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         f"if(status = '{ACCEPTED}', {_typed(f'get(fields, {position})', kind)}, NULL) AS {name}"
         for position, (name, kind) in enumerate(RECORD_TYPES.items())
     )
-    raw_text = f"if(status = '{ACCEPTED}', NULL, line_text) AS line_text"
-    return judged.selectExpr("file_name", "line_no", "status", *record, raw_text)
+    raw_text = unfused(f"if(status = '{ACCEPTED}', NULL, line_text)")
+    return judged.selectExpr("file_name", "line_no", "status", *record, f"{raw_text} AS line_text")
 
 
 def _typed(field: str, kind: str) -> str:

@@ -23,7 +23,8 @@ def numbered_children(spark: SparkSession, folder: str, prefix: str) -> list[int
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(int(name[len(prefix) :]) for name in names if name.startswith(prefix) and name[len(prefix) :].isdigit())
+    suffixes = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
+    return sorted(int(suffix) for suffix in suffixes if suffix.isdigit())
 
 
 def read_text(spark: SparkSession, path: str) -> str:

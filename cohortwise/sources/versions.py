@@ -75,8 +75,9 @@ class VersionedTable:
 
         def committed(prefix: str, after: int) -> Iterator[tuple[int, str]]:
             for version in reversed(files.numbered_children(self.folder.spark, self.folder.path, prefix)):
-                if after < version and (before is None or version < before) and self._is_committed(f"{prefix}{version}"):
-                    yield version, f"{prefix}{version}"
+                name = f"{prefix}{version}"
+                if after < version and (before is None or version < before) and self._is_committed(name):
+                    yield version, name
 
         snapshot = next(committed(_SNAPSHOT, -1), None)
         changes = sorted(committed(_CHANGES, snapshot[0] if snapshot else -1))

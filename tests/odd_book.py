@@ -1,6 +1,7 @@
 """Adds awkward rows to a customer book. All names and figures here are made up for the tests."""
 
 from datetime import datetime, timedelta
+from itertools import cycle
 from math import inf, nan
 from pathlib import Path
 
@@ -44,7 +45,7 @@ def _customers() -> list[dict]:
     ]
     copy = _features(750.0, 0.0, 0.0, 1.0, 2, 0) | {"customer_portfolio": "MID", "active_customer": "y"}
     rows = odd + [copy] * (len(IDS) - len(odd))
-    return [row | {"customer_id": key, "client_name": NAMES[i % len(NAMES)]} for i, (key, row) in enumerate(zip(IDS, rows))]
+    return [row | {"customer_id": key, "client_name": name} for row, key, name in zip(rows, IDS, cycle(NAMES))]
 
 
 def _assignments() -> list[dict]:

@@ -26,7 +26,8 @@ def small_blocks(monkeypatch):
 def _rings_with_noise() -> np.ndarray:
     random = np.random.default_rng(0)
     angle, radius = random.uniform(0, 2 * np.pi, 900), np.repeat([1, 3], [300, 600]) + random.normal(0, 0.08, 900)
-    return np.vstack([radius[:, None] * np.column_stack([np.cos(angle), np.sin(angle)]), random.uniform(-4, 4, (50, 2))])
+    rings = radius[:, None] * np.column_stack([np.cos(angle), np.sin(angle)])
+    return np.vstack([rings, random.uniform(-4, 4, (50, 2))])
 
 
 def _lattice_with_copies() -> np.ndarray:
@@ -80,7 +81,8 @@ def _assert_exact_clusters(spark, vectors: np.ndarray, min_size: int, min_sample
 def test_core_distances_are_exact_across_blocks(spark, small_blocks):
     vectors, dims = _lattice_with_copies(), list(dimensions(3))
     table = vector_table(spark, vectors)
-    found = to_pandas(table.join(neighbours.core_distances(distinct_points(table, dims), dims, [1, 9]), dims), "customer_id")
+    cores = neighbours.core_distances(distinct_points(table, dims), dims, [1, 9])
+    found = to_pandas(table.join(cores, dims), "customer_id")
     for rank in (1, 9):
         np.testing.assert_allclose(found[f"core_{rank}"], brute_force.core_distances(vectors, rank))
 
@@ -108,7 +110,8 @@ def test_the_export_gets_exact_core_distances_and_clusters(spark, book_dir, sql)
 def test_the_map_keeps_neighbours_better_than_principal_components(spark, small_blocks):
     vectors, labels = blobs([600, 500, 400], width=4)
     table, dims = vector_table(spark, vectors), list(dimensions(4))
-    layout = to_pandas(table.join(tsne.embed(distinct_points(table, dims), dims), dims), "customer_id")[list(tsne.AXES)].to_numpy()
+    placed = table.join(tsne.embed(distinct_points(table, dims), dims), dims)
+    layout = to_pandas(placed, "customer_id")[list(tsne.AXES)].to_numpy()
     scores, singular, _ = np.linalg.svd(vectors - vectors.mean(axis=0), full_matrices=False)
     flat = brute_force.neighbour_recall(vectors, (scores * singular)[:, :2], 15)
     assert brute_force.neighbour_recall(vectors, layout, 15) > max(0.5, 2 * flat)

@@ -60,7 +60,8 @@ def test_the_principal_plane(spark, book_dir, expected):
 
 def test_the_centres_table_keeps_centres_without_members(spark, book, book_dir, expected):
     result = diagnostics.cluster_centers_table(spark, book_dir)
-    table = expected.groupby("cluster").agg({"pca_x": "mean", "pca_y": "mean", "x1": "size"} | dict.fromkeys(FEATURES, "mean"))
+    figures = {"pca_x": "mean", "pca_y": "mean", "x1": "size"} | dict.fromkeys(FEATURES, "mean")
+    table = expected.groupby("cluster").agg(figures)
     table = table.reindex(book.model().centres.clusters).reset_index().set_axis(result.columns, axis=1)
     assert table["customer_count"].isna().any()
     assert_same_rows(result, table)
@@ -87,7 +88,8 @@ def test_cluster_metadata(spark, book_dir, expected):
     )
     result = to_pandas(diagnostics.cluster_metadata(spark, book_dir))
     assert_same_rows(result[table.columns], table, TOLERANCE)
-    assert result.set_index("cluster")["cluster_display"][[5, 6, 7, 11]].tolist() == ["C5 - Débutants", "C6", "C7", "C11"]
+    displayed = result.set_index("cluster")["cluster_display"]
+    assert displayed[[5, 6, 7, 11]].tolist() == ["C5 - Débutants", "C6", "C7", "C11"]
 
 
 def test_the_summary(spark, book_dir, expected):
@@ -130,7 +132,8 @@ def test_every_slice_tells_null_from_not_sliced(spark, book_dir, expected):
             avg_silhouette=("silhouette_score", "mean"),
             marginal_pct=("is_marginal", lambda flags: 100 * flags.mean()),
         )
-        table["quality"] = np.array(["Poor", "Fair", "Good", "Excellent"])[np.digitize(table["avg_silhouette"], [0.1, 0.3, 0.5])]
+        rating = np.digitize(table["avg_silhouette"], [0.1, 0.3, 0.5])
+        table["quality"] = np.array(["Poor", "Fair", "Good", "Excellent"])[rating]
         assert_same_rows(found[table.columns].fillna("null"), table.fillna("null"), TOLERANCE)
 
 
@@ -161,7 +164,8 @@ def test_a_member_on_its_centre_has_no_ratio_and_is_confident(spark):
 def test_the_detail_text_has_two_decimals_and_no_negative_zero(spark):
     schema = "client_name string, cluster int, dist_assigned double, confidence_prob double, margin_r double"
     found = review.find_customers(local_table(spark, [("LE CAFÉ 100%", 3, 1234.5, 0.125, -0.004)], schema), "é 100%")
-    assert found.first().detail == "Customer: LE CAFÉ 100%\nCluster: 3\nDistance: 1234.50\nConfidence: 0.13\nMargin: 0.00"
+    lines = ["Customer: LE CAFÉ 100%", "Cluster: 3", "Distance: 1234.50", "Confidence: 0.13", "Margin: 0.00"]
+    assert found.first().detail == "\n".join(lines)
 
 
 def test_a_constant_measure_fills_only_the_first_bin(spark):

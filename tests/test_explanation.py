@@ -71,7 +71,8 @@ def test_the_deciding_feature_ranks_first_under_its_own_name(surrogate):
 
 def test_shapley_values_match_the_enumeration(surrogate):
     forest = surrogate.forest
-    result = to_pandas(shapley.shapley_values(forest, surrogate.held_out, ["customer_id"]), "customer_id", "target_cluster")
+    values = shapley.shapley_values(forest, surrogate.held_out, ["customer_id"])
+    result = to_pandas(values, "customer_id", "target_cluster")
     binned = to_pandas(forest.binning.apply(surrogate.held_out)).set_index("customer_id")[forest.binning.columns]
     for key, bins in zip(binned.index[:12], binned.to_numpy()):
         value = {c: _coalition_value(forest, bins, set(c)) for size in range(5) for c in combinations(range(4), size)}
@@ -100,6 +101,7 @@ def test_the_forest_predicts_held_out_members_about_as_well_as_cluster_means(spa
     vectors = robust_vectors(export, MONEY_FEATURES)[export["customer_id"].isin(result["customer_id"])]
     training, clusters = (result["split"] == "train").to_numpy(), result["cluster"].to_numpy()
     seen = np.unique(clusters[training])
-    nearest = seen[brute_force.nearest_centre(vectors, brute_force.cluster_means(vectors[training], clusters[training]))]
+    means = brute_force.cluster_means(vectors[training], clusters[training])
+    nearest = seen[brute_force.nearest_centre(vectors, means)]
     assert set(result["predicted_cluster"]) <= set(seen)
     assert (result["predicted_cluster"] == clusters)[~training].mean() >= (nearest == clusters)[~training].mean() - 0.1

@@ -53,7 +53,8 @@ def model(book):
 @pytest.mark.parametrize("repeats_within", [None, "30 days"])
 def test_scoring_resumes_without_doubling_a_row(arrivals, model, output, sql, repeats_within):
     score_stream(arrivals.stream(1), model, output, repeats_within)
-    assert_same_rows(score_stream(arrivals.stream(2), model, output, repeats_within), sql(monitoring_sql.STREAM_SCORING))
+    scored = score_stream(arrivals.stream(2), model, output, repeats_within)
+    assert_same_rows(scored, sql(monitoring_sql.STREAM_SCORING))
 
 
 @pytest.mark.parametrize(
@@ -65,7 +66,9 @@ def test_scoring_resumes_without_doubling_a_row(arrivals, model, output, sql, re
     ],
     ids=["assignments", "drift", "moves"],
 )
-def test_a_batch_that_comes_again_after_a_stop_counts_once(arrivals, book, model, output, sql, monkeypatch, job, definition):
+def test_a_batch_that_comes_again_after_a_stop_counts_once(
+    arrivals, book, model, output, sql, monkeypatch, job, definition
+):
     monkeypatch.setattr(versions, "COMPACT_AFTER", 2)
     monkeypatch.setattr(ranking, "STRETCH_ROWS", 50)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 30)
@@ -111,9 +114,11 @@ def test_centres_follow_the_feed_and_resume_after_a_stop(book, model, output, sq
 
 
 def test_fit_quality_is_measured_within_each_quarter(spark, book_dir, sql):
-    members = sql(f"WITH {SCORED_UPDATES} SELECT *, scored_cluster AS cluster FROM {latest('customer_id, quarter_start')}")
+    standing = latest("customer_id, quarter_start")
+    members = sql(f"WITH {SCORED_UPDATES} SELECT *, scored_cluster AS cluster FROM {standing}")
     for _, quarter in members.groupby("quarter_start"):
-        members.loc[quarter.index, "score"] = brute_force.silhouettes(quarter[DIMS].to_numpy(), quarter["cluster"])[:, 2]
+        scores = brute_force.silhouettes(quarter[DIMS].to_numpy(), quarter["cluster"])
+        members.loc[quarter.index, "score"] = scores[:, 2]
     members["near"] = members["dist_nearest_other"] < 1.5 * members["dist_assigned"]
     expected = members.groupby(["quarter_start", "cluster"], as_index=False).agg(
         n_customers=("x1", "size"),

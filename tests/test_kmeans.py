@@ -27,7 +27,8 @@ def test_the_fit_is_as_good_as_ten_direct_starts(spark, book_dir, vectors):
     labels = brute_force.nearest_centre(vectors, centres)
     assert fit["n_customers"].tolist() == np.bincount(labels).tolist()
     assert fit["n_customers"].is_monotonic_decreasing and len(set(labels)) == 9
-    np.testing.assert_allclose(fit["inertia"], np.bincount(labels, np.square(vectors - centres[labels]).sum(axis=1)), atol=1e-9)
+    squares = np.square(vectors - centres[labels]).sum(axis=1)
+    np.testing.assert_allclose(fit["inertia"], np.bincount(labels, squares), atol=1e-9)
     np.testing.assert_allclose(centres, brute_force.cluster_means(vectors, labels), atol=0.02)
     assert fit["inertia"].sum() <= 1.05 * brute_force.within_squares(vectors, brute_force.kmeans(vectors, 9))
 
@@ -53,7 +54,8 @@ def test_the_search_scores_every_k_on_all_customers(spark, book_dir, vectors):
         assert scores.silhouette == pytest.approx(brute_force.silhouettes(vectors, labels)[:, 2].mean(), abs=0.005)
         assert scores.calinski_harabasz == pytest.approx(brute_force.calinski_harabasz(vectors, labels))
         assert scores.davies_bouldin == pytest.approx(brute_force.davies_bouldin(vectors, labels))
-        assert scores.composite == pytest.approx(scores.silhouette + scores.calinski_harabasz / 1e4 - scores.davies_bouldin)
+        composite = scores.silhouette + scores.calinski_harabasz / 1e4 - scores.davies_bouldin
+        assert scores.composite == pytest.approx(composite)
     for criterion in ("silhouette", "composite"):
         assert set(result["k"][result[f"best_by_{criterion}"]]) == {result["k"][result[criterion].idxmax()]}
 

@@ -5,7 +5,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from cohortwise.operators import agreement, quality, silhouette
+from cohortwise.operators import agreement, exact_silhouette, quality, silhouette
 from cohortwise.queries import quality as queries
 from cohortwise.queries.shared_sql import model_vectors
 from cohortwise.runtime import local_table
@@ -42,11 +42,12 @@ def test_scores_of_a_worked_example_leave_out_noise(spark):
     table = vector_table(spark, np.array([[1], [2], [3], [10], [99]]), cluster=[0, 0, 1, 1, -1], weight=1)
     scores = quality.score_clusters(table, ["x1"], 2)
     assert list(vars(scores).values()) == pytest.approx([4, 2, 0.246679, 2.0, 0.8], abs=1e-6)
-    assert quality.sampled_silhouette(table, ["x1"], ["customer_id"], 10, 42).first() == (4, pytest.approx(scores.silhouette))
+    sampled = quality.sampled_silhouette(table, ["x1"], ["customer_id"], 10, 42)
+    assert sampled.first() == (4, pytest.approx(scores.silhouette))
 
 
 def test_tiles_add_up_to_the_exact_silhouette(spark, book_dir, sql, monkeypatch):
-    monkeypatch.setattr(silhouette, "EXACT_BLOCK_ROWS", 160)
+    monkeypatch.setattr(exact_silhouette, "TILE_ROWS", 160)
     result = queries.silhouette_scores(spark, book_dir)
     expected = brute_force.silhouettes(*member_vectors(sql))
     np.testing.assert_allclose(to_pandas(result).iloc[:, 2:], expected, atol=1e-8)
@@ -57,13 +58,15 @@ def test_the_estimate_holds_for_overlap_heavy_tails_and_a_mass_of_copies(spark):
     random = np.random.default_rng(3)
     vectors = np.vstack([random.normal(size=(3000, 6)), random.standard_t(1.5, (3000, 6)) + 1, np.zeros((3000, 6))])
     clusters = np.where(random.random(9000) < 0.2, random.integers(0, 3, 9000), np.repeat([0, 1, 2], 3000))
-    errors = _estimates(vector_table(spark, vectors, cluster=clusters), DIMS) - brute_force.silhouettes(vectors, clusters)[:, 2]
+    estimates = _estimates(vector_table(spark, vectors, cluster=clusters), DIMS)
+    errors = estimates - brute_force.silhouettes(vectors, clusters)[:, 2]
     assert np.abs(errors).max() < 0.03 and np.abs(errors).mean() < 0.01
 
 
 def test_the_profile_orders_each_cluster(spark, book_dir, sql):
     result = to_pandas(queries.silhouette_profile(spark, book_dir))
-    np.testing.assert_allclose(result["silhouette_score"], brute_force.silhouettes(*member_vectors(sql))[:, 2], atol=0.01)
+    exact = brute_force.silhouettes(*member_vectors(sql))[:, 2]
+    np.testing.assert_allclose(result["silhouette_score"], exact, atol=0.01)
     for _, members in result.sort_values(["silhouette_score", "customer_id"]).groupby("cluster"):
         assert members["position_in_cluster"].tolist() == list(range(1, len(members) + 1))
         assert set(members["cluster_size"]) == {len(members)}
@@ -95,7 +98,8 @@ def test_agreement_of_the_saved_runs(spark, book_dir, sql):
 
 
 def test_agreement_survives_counts_whose_squares_overflow(spark):
-    cells = [(0, a, b, 10**10 * (3 if a == b else 1)) for a in (0, 1) for b in (0, 1)] + [(1, 0, 5, 10**11), (1, 1, 4, 7)]
-    partial, renumbered = sorted(agreement.agreement(local_table(spark, cells, "pair int, a int, b int, n bigint")).collect())
+    cells = [(0, a, b, 10**10 * (3 if a == b else 1)) for a in (0, 1) for b in (0, 1)]
+    counts = local_table(spark, [*cells, (1, 0, 5, 10**11), (1, 1, 4, 7)], "pair int, a int, b int, n bigint")
+    partial, renumbered = sorted(agreement.agreement(counts).collect())
     assert partial[2:] == pytest.approx((0.25, 1 + 0.75 * np.log2(0.75) + 0.25 * np.log2(0.25)))
     assert renumbered[2:] == (1, 1)

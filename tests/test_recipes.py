@@ -16,7 +16,12 @@ from tests.tables import robust_vectors, to_pandas
 
 @pytest.fixture(scope="module")
 def table(spark):
-    rows = [(0, 1.0, 0.1, None, -5.0), (1, 2.0, 0.1, math.nan, 0.0), (2, 3.0, 0.1, math.inf, math.e - 1), (3, 10.0, 0.1, None, None)]
+    rows = [
+        (0, 1.0, 0.1, None, -5.0),
+        (1, 2.0, 0.1, math.nan, 0.0),
+        (2, 3.0, 0.1, math.inf, math.e - 1),
+        (3, 10.0, 0.1, None, None),
+    ]
     return local_table(spark, rows, "id int, plain double, constant double, empty double, losses double")
 
 

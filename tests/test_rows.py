@@ -11,7 +11,12 @@ from tests.tables import to_pandas
 
 @pytest.fixture(scope="module")
 def table(spark):
-    values = [(1, "Y", "2", 2, 0.1), (2, "y", "2.0", 2**53 + 1, 2.0), (3, "N", "x", 2**53, None), (4, None, "a='b'", None, 2.5)]
+    values = [
+        (1, "Y", "2", 2, 0.1),
+        (2, "y", "2.0", 2**53 + 1, 2.0),
+        (3, "N", "x", 2**53, None),
+        (4, None, "a='b'", None, 2.5),
+    ]
     return spark.createDataFrame(values, "id int, insp_flag string, text string, whole bigint, single float")
 
 
@@ -105,6 +110,7 @@ def test_a_sample_has_its_exact_size_and_ignores_the_layout(spark):
 
 def test_a_scatter_sample_is_capped_by_its_own_percentile(book, sql):
     sample = to_pandas(reports.scatter_sample(book.members(), size=200)).set_index("customer_id")
-    raw = sql("FROM customer_export WHERE isfinite(actual_cltv)").set_index("customer_id")["actual_cltv"].reindex(sample.index)
+    valued = sql("FROM customer_export WHERE isfinite(actual_cltv)").set_index("customer_id")
+    raw = valued["actual_cltv"].reindex(sample.index)
     assert len(sample) == 200
     assert sample["cltv_capped"].tolist() == pytest.approx(raw.clip(upper=raw.quantile(0.99)).tolist(), nan_ok=True)

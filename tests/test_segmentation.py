@@ -47,7 +47,8 @@ def finished(spark, book, tmp_path_factory) -> OutputFolder:
 
 
 def test_all_outputs_describe_the_written_assignments(finished, sql):
-    members = sql("FROM customer_export").merge(written_csv(finished, "assignments.csv"), how="outer").sort_values("customer_id")
+    assignments = written_csv(finished, "assignments.csv")
+    members = sql("FROM customer_export").merge(assignments, how="outer").sort_values("customer_id")
     vectors, labels = robust_vectors(members, MONEY_FEATURES), members["cluster"].to_numpy()
     _assert_good_kmeans(vectors, labels, range(6, 11))
 
@@ -57,7 +58,8 @@ def test_all_outputs_describe_the_written_assignments(finished, sql):
     assert metrics["davies_bouldin"] == pytest.approx(brute_force.davies_bouldin(vectors, labels))
 
     profiles = written_csv(finished, "profiles.csv")
-    assert profiles["n_customers"].tolist() == np.bincount(labels).tolist() and profiles["share"].is_monotonic_decreasing
+    assert profiles["n_customers"].tolist() == np.bincount(labels).tolist()
+    assert profiles["share"].is_monotonic_decreasing
     crosstab = written_csv(finished, "segment_crosstab.csv").set_index("cluster")
     assert np.array_equal(crosstab, pd.crosstab(members["cluster"], members["customer_segment"]))
     assert {row["feature"] for row in finished.read_json("explanation.json")["attribution_summary"]} == set(FEATURES)
@@ -66,14 +68,19 @@ def test_all_outputs_describe_the_written_assignments(finished, sql):
 
 def test_the_saved_model_reproduces_the_assignments(finished, book):
     run = runs.SavedRun.load(finished)
-    assert sorted(run.model.score(book.export).select("customer_id", "cluster").collect()) == sorted(run.assignments.collect())
+    scored = run.model.score(book.export).select("customer_id", "cluster")
+    assert sorted(scored.collect()) == sorted(run.assignments.collect())
 
 
 @pytest.mark.parametrize(
     ("command", "results"),
     [
         ("describe", "box_stats normalised_profiles segment_crosstab feature_correlations cluster_ranking"),
-        ("compare", "group_homogeneity migration_matrix scatter_sample tier_penetration tier_composition density_curves major_flows"),
+        (
+            "compare",
+            "group_homogeneity migration_matrix scatter_sample tier_penetration tier_composition "
+            "density_curves major_flows",
+        ),
     ],
 )
 def test_reports_read_a_run_from_its_folder(finished, book, output, command, results):
@@ -91,14 +98,16 @@ def test_an_unfinished_run_is_not_read(output):
 def test_the_other_setups_fit_their_own_vectors(book, preset):
     result = segmentation.segment(book.export, Settings.preset(preset))
     members = to_pandas(result.model.recipe.apply(result.members))
-    _assert_good_kmeans(members[list(result.model.recipe.dims)].to_numpy(), members["cluster"].to_numpy(), result.settings.k_values)
+    vectors = members[list(result.model.recipe.dims)].to_numpy()
+    _assert_good_kmeans(vectors, members["cluster"].to_numpy(), result.settings.k_values)
 
 
 def test_ward_and_optional_samples(spark):
     planted, truth = blobs([200, 120, 60], width=2)
     settings = Settings(features=("a", "b"), explanatory=(), algorithm="agglomerative", k_min=2, k_max=4, scaler="none")
-    settings = replace(settings, k_select="silhouette", kselect_sample_size=150, silhouette_sample_size=100, cast_float32=True)
-    result = segmentation.segment(vector_table(spark, planted + 100 * truth[:, None]).toDF("customer_id", "a", "b"), settings)
+    settings = replace(settings, k_select="silhouette", kselect_sample_size=150, silhouette_sample_size=100)
+    table = vector_table(spark, planted + 100 * truth[:, None]).toDF("customer_id", "a", "b")
+    result = segmentation.segment(table, replace(settings, cast_float32=True))
     assert to_pandas(result.assignments)["cluster"].tolist() == truth.tolist()
     assert {candidate.quality.n_customers for candidate in result.clustering.search} == {150}
     assert result.clustering.quality.n_customers == 380 and result.clustering.quality.silhouette > 0.9
@@ -131,7 +140,8 @@ def test_a_sparse_csv_falls_back_to_kmeans_and_survives_a_failed_explanation(spa
     monkeypatch.setattr(segmentation, "train_surrogate", fail)
     (tmp_path / "export.csv").write_text("ACTUAL_CLTV\n" + "\n".join(["1", "2", "NA", "3", "100", "101", "5000"]))
     with pytest.warns(SkippedSettingWarning):
-        segmentation.run_segmentation(spark, str(tmp_path / "export.csv"), output.path, Settings(k_min=2, k_max=2, rows_limit=6))
+        settings = Settings(k_min=2, k_max=2, rows_limit=6)
+        segmentation.run_segmentation(spark, str(tmp_path / "export.csv"), output.path, settings)
     assignments = written_csv(output, "assignments.csv").sort_values("customer_id")
     assert assignments.to_numpy().tolist() == [[0, 0], [1, 0], [2, 0], [3, 0], [4, 1], [5, 1]]
     assert output.read_json("explanation.json") == {"error": "RuntimeError: no forest today"}
@@ -142,17 +152,20 @@ def test_portfolios_are_run_and_archived_apart(book, output, sql):
     files = {"MID": preset_file("portfolio_mid"), "DIGITAL": preset_file("portfolio_digital")}
     assert segmentation.run_portfolios(book.export, output, files, **UNEXPLAINED) == ["MID", "DIGITAL"]
     chosen = "upper(active_customer) = 'Y' AND upper(insp_flag) IS DISTINCT FROM 'Y'"
-    for portfolio, logged, k_values in (("MID", MONEY_FEATURES, range(6, 11)), ("DIGITAL", LIFETIME_VALUES, range(5, 10))):
-        customers = sql(f"FROM customer_export WHERE customer_portfolio = '{portfolio}' AND {chosen} ORDER BY customer_id")
+    setups = (("MID", MONEY_FEATURES, range(6, 11)), ("DIGITAL", LIFETIME_VALUES, range(5, 10)))
+    for portfolio, logged, k_values in setups:
+        customers = sql(f"FROM customer_export WHERE customer_portfolio = '{portfolio}' AND {chosen} ORDER BY 1")
         assignments = written_csv(output / portfolio, "assignments.csv").sort_values("customer_id")
         assert assignments["customer_id"].tolist() == customers["customer_id"].tolist()
         _assert_good_kmeans(robust_vectors(customers, logged), assignments["cluster"].to_numpy(), k_values)
         report = Path(output.path_of(f"{portfolio}/report.md")).read_text()
-        assert f"Filters: customer_portfolio={portfolio}, active_customer=Y" in report and "customers: excluded" in report
+        assert f"- Filters: customer_portfolio={portfolio}, active_customer=Y" in report
+        assert "- Inspection-only customers: excluded" in report
 
     before = _contents(output.path_of("DIGITAL"))
     with pytest.warns(UserWarning, match="no customers"):
-        segmentation.run_portfolios(book.export, output, dict.fromkeys(["MID", "MARINE"], files["MID"]), k_max=6, **UNEXPLAINED)
+        again = dict.fromkeys(["MID", "MARINE"], files["MID"])
+        segmentation.run_portfolios(book.export, output, again, k_max=6, **UNEXPLAINED)
     assert output.read_json("MID/metrics.json")["n_clusters"] == 6
     assert _contents(output.path_of("DIGITAL")) == before
 
@@ -162,8 +175,10 @@ def test_resegmenting_replaces_only_an_unfinished_run(book, output):
     output.write_text("run-2/run.json", '{"fini')
     before = _contents(output.path_of("run-1"))
     customers = refresh.refresh_export(book.export, book.updates, output)
-    result = to_pandas(refresh.resegment(customers, book.assignments(), output, Settings.preset("preferred", **UNEXPLAINED)))
-    _assert_good_kmeans(robust_vectors(to_pandas(customers), MONEY_FEATURES), result["new_cluster"].to_numpy(), range(6, 11))
+    settings = Settings.preset("preferred", **UNEXPLAINED)
+    result = to_pandas(refresh.resegment(customers, book.assignments(), output, settings))
+    vectors = robust_vectors(to_pandas(customers), MONEY_FEATURES)
+    _assert_good_kmeans(vectors, result["new_cluster"].to_numpy(), range(6, 11))
     counts = written_csv(output, "run-2/transitions.csv")
     assert sorted(counts["n_customers"]) == sorted(result.value_counts(["old_cluster", "new_cluster"], dropna=False))
     assert _contents(output.path_of("run-1")) == before and not output.has("run-3")
