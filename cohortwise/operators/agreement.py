@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.sql import literal, percent, quoted
 from cohortwise.operators.points import count_copies
-from cohortwise.runtime import collect_bounded, materialise
+from cohortwise.runtime import collect_bounded, local_table, materialise
 
 # Runs are compared side by side as columns, so there must not be many.
-MAX_RUNS = 64
+MAX_RUNS = 256
 
 
 def side_by_side(assignments: DataFrame, key: str, by: str, runs: Sequence[str], names: Sequence[str]) -> DataFrame:
@@ -30,7 +30,7 @@ def run_agreement(assignments: DataFrame, key: str, by: str) -> DataFrame:
     pairs = list(combinations(range(len(runs)), 2))
     if not pairs:
         schema = "run_a string, run_b string, n_common bigint, adjusted_rand double, adjusted_mutual_info double"
-        return assignments.sparkSession.createDataFrame([], schema)
+        return local_table(assignments.sparkSession, [], schema)
     counts = contingency(side_by_side(assignments, key, by, runs, names), [(names[a], names[b]) for a, b in pairs])
     return agreement(counts).selectExpr(
         f"{literal([runs[a] for a, _ in pairs])}[pair] AS run_a",
@@ -44,12 +44,14 @@ def run_agreement(assignments: DataFrame, key: str, by: str) -> DataFrame:
 def contingency(labels: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Count, for each ``pair`` of label columns (numbered from 0), the ``n`` customers labelled ``a`` and ``b``."""
     columns = list(dict.fromkeys(name for pair in pairs for name in pair))
-    cells = ", ".join(f"struct({quoted(a)} AS a, {quoted(b)} AS b)" for a, b in pairs)
+    positions = literal([[columns.index(name) for name in pair] for pair in pairs])
     return materialise(
         count_copies(labels, columns)
-        .selectExpr("weight", f"posexplode(array({cells})) AS (pair, cell)")
-        .where("cell.a IS NOT NULL AND cell.b IS NOT NULL")
-        .groupBy("pair", "cell.a", "cell.b")
+        .selectExpr("weight", f"array({', '.join(map(quoted, columns))}) AS labels")
+        .selectExpr("*", f"posexplode({positions}) AS (pair, sides)")
+        .selectExpr("weight", "pair", "labels[sides[0]] AS a", "labels[sides[1]] AS b")
+        .where("a IS NOT NULL AND b IS NOT NULL")
+        .groupBy("pair", "a", "b")
         .agg(F.expr("sum(weight) AS n"))
     )
 

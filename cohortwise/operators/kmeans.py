@@ -52,6 +52,11 @@ class KMeansFit:
     def means(self) -> np.ndarray:
         return self.centres + self.offsets
 
+    @property
+    def within_squares(self) -> float:
+        """The summed squared distances to the clusters' own means, which depends on the grouping alone."""
+        return float(self.moved_to_means().inertias.sum())
+
     @property
     def is_steady(self) -> bool:
         return bool(np.all(self.sizes * np.square(self.offsets).sum(axis=1) <= _SETTLED_SHIFT**2 * self.inertias))

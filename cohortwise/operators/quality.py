@@ -24,6 +24,9 @@ from cohortwise.runtime import checkpoint
 _COMPOSITE_CUSTOMERS = 30_000
 _COMPOSITE_DIVISOR = 10_000
 
+# Means closer than this fraction of their clusters' widths differ only by rounding; Davies-Bouldin skips the pair.
+_COINCIDENT = 1e-12
+
 
 @dataclass(frozen=True)
 class Quality:
@@ -134,7 +137,8 @@ def _quality(clusters: Cells, silhouette_sums: np.ndarray, distance_sums: np.nda
     scatter, worst = distance_sums / clusters.weight, np.empty(k)
     for rows in row_slices(k, clusters.mean.size):
         gaps = np.linalg.norm(clusters.mean[rows, None] - clusters.mean, axis=2)
-        worst[rows] = ((scatter[rows, None] + scatter) / np.where(gaps > 0, gaps, np.inf)).max(axis=1)
+        widths = scatter[rows, None] + scatter
+        worst[rows] = (widths / np.where(gaps > _COINCIDENT * widths, gaps, np.inf)).max(axis=1)
     return Quality(n, k, float(silhouette_sums.sum() / n), float(separation), float(worst.mean()))
 
 

@@ -62,8 +62,13 @@ def order_statistics(values: DataFrame, by: Sequence[str], ranks: str, weight: s
 
 
 def _subdivide(values: DataFrame, keys: Sequence[str], ranges: DataFrame, tally: list) -> DataFrame:
-    """Count the values inside each range in finer cells."""
-    inside = " AND ".join([*(f"v.{key} <=> r.{key}" for key in keys), "value BETWEEN low AND high"])
+    """Count the values inside each range in finer cells.
+
+    Every value probes the join, so it runs on one integer, the keys' hash; the keys only confirm a match.
+    """
+    hashes = " = ".join(f"xxhash64({', '.join(f'{side}.{key}' for key in keys)})" for side in "vr")
+    same_group = " AND ".join(f"v.{key} <=> r.{key}" for key in keys)
+    inside = f"{hashes} AND value >= low AND value <= if({same_group}, high, NULL)"
     cell = f"if(size <= {VALUE_BY_VALUE_ROWS}, value, floor((value - low) / (high - low) * {_PARTS})) AS cell"
     window = f"PARTITION BY {', '.join(keys)}, start ORDER BY cell ROWS UNBOUNDED PRECEDING"
     return (

@@ -72,7 +72,8 @@ def compare_segments(export: DataFrame, run: SavedRun, output: OutputFolder) ->
 
 def profile_runs(export: DataFrame, assignments: DataFrame, output: OutputFolder) -> DataFrame:
     """Profile the clusters of every ``run_name``, and write one CSV folder per run, largest cluster first."""
-    labels = assignments.groupBy(CUSTOMER_ID).agg(F.expr("collect_list(struct(run_name, cluster)) AS one_per_run"))
+    one_per_run = F.expr("collect_list(struct(run_name, cluster)) AS one_per_run")
+    labels = assignments.repartition(CUSTOMER_ID).groupBy(CUSTOMER_ID).agg(one_per_run)
     members = stage(export.drop("client_name").join(labels, CUSTOMER_ID)).selectExpr("*", "inline(one_per_run)")
     table = materialise(profiles.cluster_profiles(members, by=["run_name"]))
     output.write_csv("profiles.csv", in_one_file(table, "run_name", "-share", "cluster"), partition_by="run_name")

@@ -64,7 +64,8 @@ def stage(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, so that later passes read only the parts they need."""
     spark = frame.sparkSession
     path = new_folder(spark, "staged")
-    frame.write.parquet(path, partitionBy=partition_by)
+    plain_doubles = {f"parquet.enable.dictionary#{name}": False for name, kind in frame.dtypes if kind == "double"}
+    frame.write.options(**plain_doubles).parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 

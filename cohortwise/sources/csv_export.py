@@ -7,8 +7,9 @@ for numbers. Here such lines are set aside and such numbers are missing.
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.columns import CUSTOMER_ID, EXPORT_COLUMNS, FEATURES, FIGURES
-from cohortwise.functions.sql import DECIMAL_PATTERN, finite, is_in, literal, unfused
+from cohortwise.functions.sql import DECIMAL_PATTERN, is_in, literal, unfused
 from cohortwise.operators.ranking import with_row_number
+from cohortwise.operators.rows import missing_as_null
 from cohortwise.sources.tables import NULL_MARKERS
 
 ACCEPTED = "ok"
@@ -48,33 +49,34 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     if its first field is no 64-bit integer. Only such lines keep their ``line_text``, and they have
     null in every record column. An unusable number is null and does not reject its line.
     """
-    fields = f"regexp_extract_all(concat(',', line_text), {literal(f',({_FIELD})')})"
+    matched = f"regexp_extract_all(concat(',', line_text), {literal(f',({_FIELD})')})"
     unquoted = (
         f"""if(startswith(f, '"') AND f RLIKE {literal("^" + _ENCLOSED)}, """
         """replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
     )
+    fields = f"""CASE WHEN NOT contains(line_text, '"') THEN split(line_text, ',')
+                      WHEN line_text RLIKE {literal(_UNCLOSED_QUOTE)} THEN array()
+                      ELSE transform({matched}, f -> {unquoted}) END"""
+    status = f"""CASE WHEN size(fields) != {len(RECORD_TYPES)} THEN '{BAD_SHAPE}'
+                      WHEN {_typed("get(fields, 0)", "bigint")} IS NULL THEN '{BAD_ID}' ELSE '{ACCEPTED}' END"""
+
+    # Filters do not pass a generator, so choosing lines by status does not split them a second time.
     judged = (
         lines.where("line_no != 1 AND line_text != ''")
-        .selectExpr("file_name", "line_no", "line_text", f"transform({fields}, f -> {unquoted}) AS fields")
-        .selectExpr(
-            "*",
-            f"""CASE WHEN size(fields) != {len(RECORD_TYPES)}
-                       OR (contains(line_text, '"') AND line_text RLIKE {literal(_UNCLOSED_QUOTE)}) THEN '{BAD_SHAPE}'
-                     WHEN {_typed("get(fields, 0)", "bigint")} IS NULL THEN '{BAD_ID}'
-                     ELSE '{ACCEPTED}' END AS status""",
-        )
+        .selectExpr("file_name", "line_no", "line_text", f"explode(array({fields})) AS fields")
+        .selectExpr("*", f"{status} AS status")
     )
     record = (
-        f"if(status = '{ACCEPTED}', {_typed(f'get(fields, {position})', kind)}, NULL) AS {name}"
+        f"if(status = '{ACCEPTED}', {unfused(_typed(f'get(fields, {position})', kind))}, NULL) AS {name}"
         for position, (name, kind) in enumerate(RECORD_TYPES.items())
     )
-    raw_text = unfused(f"if(status = '{ACCEPTED}', NULL, line_text)")
-    return judged.selectExpr("file_name", "line_no", "status", *record, f"{raw_text} AS line_text")
+    raw_text = f"if(status = '{ACCEPTED}', NULL, line_text) AS line_text"
+    return missing_as_null(judged.selectExpr("file_name", "line_no", "status", *record, raw_text))
 
 
 def _typed(field: str, kind: str) -> str:
     if kind == "bigint":
         return f"if({field} RLIKE {literal(_INTEGER)}, try_cast({field} AS bigint), NULL)"
     if kind == "double":
-        return f"if({field} RLIKE {literal(_NUMBER)}, {finite(field)}, NULL)"
+        return f"if({field} RLIKE {literal(_NUMBER)}, try_cast({field} AS double), NULL)"
     return f"if({is_in(field, NULL_MARKERS)}, NULL, {field})"

@@ -10,15 +10,13 @@ from pyspark.sql.types import StructType
 from cohortwise.functions.sql import quoted
 from cohortwise.runtime import new_folder
 from cohortwise.sources import files
+from cohortwise.sources.tables import CSV_QUOTING
 
-# RFC 4180 quoting, with no trimming, so that any text survives the file unchanged.
-_CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# Nothing is trimmed or converted, so that any text survives the file unchanged.
+_CSV_DIALECT = CSV_QUOTING | {"lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# An empty field is always read as null. Naming other text as the null marker keeps a quoted "" as it is.
+_NEVER_WRITTEN = "\ufffe\uffff"
 
 
 def in_one_file(table: DataFrame, *order: str) -> DataFrame:
@@ -60,7 +58,7 @@ class OutputFolder:
     def read_csv(self, name: str, schema: StructType | str, line_breaks: bool = False) -> DataFrame:
         """Read back a table written as CSV. Allowing ``line_breaks`` in text makes each file one task."""
         reader = self.spark.read.schema(schema).options(**_CSV_DIALECT, multiLine=line_breaks)
-        return reader.csv(self.path_of(name))
+        return reader.csv(self.path_of(name), nullValue=_NEVER_WRITTEN)
 
     def write_parquet(self, name: str, table: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a table as Parquet and return what was stored."""

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from cohortwise.columns import CUSTOMER_ID
 from cohortwise.operators.scoring import Model
@@ -61,4 +61,5 @@ def read_assignments(folder: OutputFolder) -> DataFrame:
     """Read the assignments of a finished run."""
     if not is_finished(folder):
         raise UnfinishedRunError(f"No finished run in {folder.path}")
-    return folder.read_csv(ASSIGNMENTS, folder.read_json(MANIFEST)["assignments"])
+    schema = StructType.fromDDL(folder.read_json(MANIFEST)["assignments"])
+    return folder.read_csv(ASSIGNMENTS, schema, line_breaks=any(field.dataType == StringType() for field in schema))

@@ -8,6 +8,9 @@ from cohortwise.functions.sql import is_in, quoted
 # The ways in which exports spell a missing value.
 NULL_MARKERS = ("", "NULL", "NA", "N/A", "NaN")
 
+# CSV with a header and RFC 4180 quoting: a quote inside a field is doubled, and no other character escapes.
+CSV_QUOTING = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 def is_parquet(path: str) -> bool:
     """Tell the format of a file or folder by its suffix."""
@@ -25,7 +28,7 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None, line_b
         if is_parquet(path):
             table = reader.parquet(path)
         else:
-            table = reader.csv(path, header=True, escape='"', inferSchema=schema is None, multiLine=line_breaks)
+            table = reader.csv(path, **CSV_QUOTING, inferSchema=schema is None, multiLine=line_breaks)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(path) from error

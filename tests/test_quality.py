@@ -19,7 +19,7 @@ def _estimates(table, dims) -> np.ndarray:
 
 
 def _exact(table, dims) -> np.ndarray:
-    scored = to_pandas(silhouette.exact_silhouettes(table, dims, ["customer_id"]))
+    scored = to_pandas(exact_silhouette.exact_silhouettes(table, dims, ["customer_id"]))
     return scored[["mean_own", "mean_other", "silhouette_score"]].to_numpy(float)
 
 

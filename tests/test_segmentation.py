@@ -205,7 +205,7 @@ def test_seeds_are_compared_by_their_written_assignments(book, output, sql):
     for pair in pairs:
         first, second = labels[f"seed_{pair.seed_a}"].to_numpy(), labels[f"seed_{pair.seed_b}"].to_numpy()
         assert (pair.k_a, pair.k_b) == (len(set(first)), len(set(second)))
-        assert pair.inertia_b == pytest.approx(brute_force.within_squares(vectors, second), rel=1e-3)
+        assert pair.inertia_b == pytest.approx(brute_force.within_squares(vectors, second))
         assert pair.adjusted_rand == pytest.approx(brute_force.adjusted_rand(first, second))
 
 

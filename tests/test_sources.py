@@ -3,6 +3,7 @@
 import csv
 import math
 from pathlib import Path
+from random import Random
 
 import pandas as pd
 import pytest
@@ -93,6 +94,15 @@ def test_the_suffix_picks_the_format(spark, tmp_path):
         read_table(spark, str(tmp_path / "absent.csv"))
 
 
+def test_any_text_survives_a_csv_file(spark, output):
+    random = Random(0)
+    pieces = [*'",\\#\' \t\n\r\x00\x85\ufeff\u2028aé', "NULL", "\U0001f600"]
+    rows = list(enumerate([None, *("".join(random.choices(pieces, k=random.randrange(5))) for _ in range(3000))]))
+    table = spark.createDataFrame([(key, text, text) for key, text in rows], "id int, middle string, last string")
+    output.write_csv("texts.csv", table)
+    assert sorted(output.read_csv("texts.csv", table.schema, line_breaks=True).collect()) == table.collect()
+
+
 def test_json_keeps_nulls_and_leaves_other_files_alone(output):
     output.write_text("notes.txt", "kept")
     output.write_json("scores.json", {"none": None, "nan": math.nan, "name": "Débutants"})
