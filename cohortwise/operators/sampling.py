@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.sql import literal, lookup, quoted, random_fraction, random_key, unfused
+from cohortwise.operators.profiles import cluster_sizes
 from cohortwise.operators.rows import first_rows
-from cohortwise.runtime import broadcast_if_small, checkpoint, collect_bounded
+from cohortwise.runtime import broadcast_if_small
 
 # The leading bits of a row's random key name its bucket; only one bucket per cluster is ever sorted.
 _BUCKET_BITS = 14
@@ -45,9 +46,8 @@ def stratified_split(labelled: DataFrame, keys: Sequence[str], test_share: float
         f"struct({draw} AS _key, {', '.join(map(quoted, keys))}) AS _draw",
         f"shiftright({draw}, {64 - _BUCKET_BITS}) AS _bucket",
     )
-    buckets = checkpoint(drawn.groupBy("cluster", "_bucket").agg(F.expr("count(*) AS size")))
-    sizes = collect_bounded(buckets.groupBy("cluster").agg(F.expr("sum(size) AS size")), "clusters").to_pydict()
-    quota = lookup("cluster", held_out_quotas(dict(zip(sizes["cluster"], sizes["size"])), test_share))
+    buckets = drawn.groupBy("cluster", "_bucket").agg(F.expr("count(*) AS size"))
+    quota = lookup("cluster", held_out_quotas(cluster_sizes(labelled), test_share))
     last_buckets = buckets.selectExpr(
         "*", f"{quota} - (sum(size) OVER (PARTITION BY cluster ORDER BY _bucket) - size) AS _places"
     ).where("_places BETWEEN 1 AND size")

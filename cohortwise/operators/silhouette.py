@@ -68,8 +68,8 @@ class SilhouetteEstimator:
         inside, outside = np.zeros(len(points)), np.full(len(points), np.inf)
         for index, (cells, weight) in enumerate(self._cells):
             members, others = np.flatnonzero(own == index), np.flatnonzero(rivals[index])
-            inside[members] = distance_sums(lifted[members], cells, weight) / max(sizes[index] - 1, 1)
-            outside[others] = np.minimum(outside[others], distance_sums(lifted[others], cells, weight) / sizes[index])
+            inside[members] = _distance_sums(lifted[members], cells, weight) / max(sizes[index] - 1, 1)
+            outside[others] = np.minimum(outside[others], _distance_sums(lifted[others], cells, weight) / sizes[index])
         larger = np.maximum(inside, outside)
         return np.divide(outside - inside, larger, out=np.zeros(len(points)), where=(larger > 0) & (sizes[own] > 1))
 
@@ -86,7 +86,7 @@ class SilhouetteEstimator:
         return rivals
 
 
-def distance_sums(points: np.ndarray, targets: np.ndarray, weight: np.ndarray) -> np.ndarray:
+def _distance_sums(points: np.ndarray, targets: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """Sum each point's Euclidean distances to weighted targets."""
     sums = np.empty(len(points))
     if len(points):

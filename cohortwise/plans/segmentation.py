@@ -30,7 +30,7 @@ from cohortwise.settings import Settings
 from cohortwise.sources import runs
 from cohortwise.sources.models import save_model
 from cohortwise.sources.output import OutputFolder, in_one_file
-from cohortwise.sources.tables import is_parquet, read_table
+from cohortwise.sources.tables import read_export
 
 _log = logging.getLogger(__name__)
 
@@ -78,12 +78,6 @@ def run_portfolios(
     return [portfolio for portfolio, was_run in zip(settings_files, done) if was_run]
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export that will be scanned several times; CSV is parsed once and staged."""
-    export = read_table(spark, path)
-    return export if is_parquet(path) else stage(export)
-
-
 def select_rows(customers: DataFrame, settings: Settings) -> tuple[DataFrame, Settings]:
     """Apply the row settings, and narrow the settings' columns to those that the table has.
 

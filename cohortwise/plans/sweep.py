@@ -8,10 +8,11 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.plans.clustering import ClusterFitter, fit_recipe
-from cohortwise.plans.segmentation import read_export, select_rows
+from cohortwise.plans.segmentation import select_rows
 from cohortwise.runtime import concurrently, local_table
 from cohortwise.settings import Settings, check_choices
 from cohortwise.sources.output import OutputFolder, in_one_file
+from cohortwise.sources.tables import read_export
 
 RECIPES = ("continuous", "discretised")
 ALGORITHMS = ("auto", "kmeans", "hdbscan")

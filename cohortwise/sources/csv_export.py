@@ -7,7 +7,7 @@ for numbers. Here such lines are set aside and such numbers are missing.
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.columns import CUSTOMER_ID, EXPORT_COLUMNS, FEATURES, FIGURES
-from cohortwise.functions.sql import DECIMAL_PATTERN, is_in, literal, unfused
+from cohortwise.functions.sql import DECIMAL_PATTERN, INTEGER_PATTERN, is_in, literal, unfused
 from cohortwise.operators.ranking import with_row_number
 from cohortwise.operators.rows import missing_as_null
 from cohortwise.sources.tables import NULL_MARKERS
@@ -26,7 +26,7 @@ _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 _ENCLOSED = _QUOTED_TEXT + r'"(?=,|\z)'
 _FIELD = rf"(?>{_ENCLOSED}|[^,]*+)"
 _UNCLOSED_QUOTE = rf"^(?:(?!{_QUOTED_TEXT}\z){_FIELD},)*+{_QUOTED_TEXT}\z"
-_INTEGER = r"^[+-]?[0-9]+\z"
+_INTEGER = rf"^{INTEGER_PATTERN}\z"
 _NUMBER = rf"^ *{DECIMAL_PATTERN} *\z"
 
 

@@ -2,8 +2,11 @@
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortwise.functions.sql import is_in, quoted
+from cohortwise.columns import FEATURES, FIGURES
+from cohortwise.functions.sql import DECIMAL_PATTERN, INTEGER_PATTERN, finite, is_in, literal, quoted
+from cohortwise.runtime import stage
 
 # The ways in which exports spell a missing value.
 NULL_MARKERS = ("", "NULL", "NA", "N/A", "NaN")
@@ -11,6 +14,9 @@ NULL_MARKERS = ("", "NULL", "NA", "N/A", "NaN")
 # CSV with a header and RFC 4180 quoting: a quote inside a field is doubled, and no other character escapes.
 CSV_QUOTING = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+# A CSV column gets the first of these types whose pattern all its values match.
+_TYPE_PATTERNS = {"bigint": INTEGER_PATTERN, "double": rf"{DECIMAL_PATTERN}|[+-]?(?i:inf|infinity)", "string": "(?s).*"}
+
 
 def is_parquet(path: str) -> bool:
     """Tell the format of a file or folder by its suffix."""
@@ -25,24 +31,37 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None, line_b
     """
     reader = spark.read.schema(schema) if schema else spark.read
     try:
-        if is_parquet(path):
-            table = reader.parquet(path)
-        else:
-            table = reader.csv(path, **CSV_QUOTING, inferSchema=schema is None, multiLine=line_breaks)
+        table = reader.parquet(path) if is_parquet(path) else reader.csv(path, **CSV_QUOTING, multiLine=line_breaks)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(path) from error
         raise
     if any(name != name.lower() for name in table.columns):
         table = table.toDF(*(name.lower() for name in table.columns))
-    return table if is_parquet(path) else _without_null_markers(table)
+    return table if is_parquet(path) or schema else _with_inferred_types(table)
+
+
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read an export that will be scanned several times.
+
+    CSV is parsed once and staged. A known numeric column stays numeric even if some cells hold stray text.
+    """
+    export = read_table(spark, path)
+    if is_parquet(path):
+        return export
+    textual = [name for name, kind in export.dtypes if kind == "string" and name in FEATURES + FIGURES]
+    return stage(export.withColumns({name: F.expr(finite(name)) for name in textual}))
 
 
-def _without_null_markers(table: DataFrame) -> DataFrame:
-    columns = ((quoted(name), kind) for name, kind in table.dtypes)
-    return table.selectExpr(
-        *(
-            f"if({is_in(name, NULL_MARKERS)}, NULL, {name}) AS {name}" if kind == "string" else name
-            for name, kind in columns
-        )
+def _with_inferred_types(texts: DataFrame) -> DataFrame:
+    """Spark's own inference knows a single spelling of null, and takes a column with any other for text."""
+    names, kinds = list(map(quoted, texts.columns)), list(_TYPE_PATTERNS)
+    texts = texts.selectExpr(*(f"if({is_in(name, NULL_MARKERS)}, NULL, {name}) AS {name}" for name in names))
+    tests = [f"text RLIKE {literal(rf'^ *(?:{pattern}) *\z')}" for pattern in _TYPE_PATTERNS.values()]
+    fits = " ".join(
+        f"WHEN {test} AND try_cast(text AS {kind}) IS NOT NULL THEN {position}"
+        for position, (kind, test) in enumerate(zip(kinds, tests))
     )
+    cells = texts.selectExpr(f"posexplode(array({', '.join(names)})) AS (slot, text)").where("text IS NOT NULL")
+    widest = dict(cells.groupBy("slot").agg(F.expr(f"max(CASE {fits} END)")).collect())
+    return texts.selectExpr(*(f"{kinds[widest.get(slot, -1)]}({name}) AS {name}" for slot, name in enumerate(names)))

@@ -88,6 +88,16 @@ def test_reports_read_a_run_from_its_folder(finished, book, output, command, res
     assert all(len(written_csv(output, f"{name}.csv")) > 0 for name in results.split())
 
 
+def test_a_saved_run_is_deployed_on_the_export_and_the_feed(finished, book, output):
+    paths = ["--run", finished.path, "--output", output.path]
+    cli.main(["score", "--input", book.path("customer_export"), *paths])
+    cli.main(["follow-assignments", "--feed", book.path("customer_updates"), *paths])
+    saved = written_csv(finished, "assignments.csv").set_index("customer_id")["cluster"].to_dict()
+    scored = pd.read_parquet(output.path_of("assignments.parquet")).set_index("customer_id")
+    current = pd.read_parquet(output.path_of("assignments/snapshot-1")).set_index("customer_id")
+    assert scored["cluster"].to_dict() == current["saved_cluster"].dropna().to_dict() == saved
+
+
 def test_an_unfinished_run_is_not_read(output):
     runs.mark_started(output)
     with pytest.raises(runs.UnfinishedRunError):

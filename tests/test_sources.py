@@ -84,10 +84,10 @@ def test_files_are_ingested_and_bad_lines_quarantined(spark, tmp_path, output):
 
 
 def test_the_suffix_picks_the_format(spark, tmp_path):
-    (tmp_path / "export.txt").write_text('ID,Name,VALUE\n1,"a, ""b""",2.5\n2,NULL,\n')
+    (tmp_path / "export.txt").write_text('ID,Name,VALUE\n1,"a, ""b""",2.5\n2,NULL,N/A\n3,4d,-inf\n')
     table = read_table(spark, str(tmp_path / "export.txt"))
-    assert table.dtypes == [("id", "int"), ("name", "string"), ("value", "double")]
-    assert table.collect() == [(1, 'a, "b"', 2.5), (2, None, None)]
+    assert table.dtypes == [("id", "bigint"), ("name", "string"), ("value", "double")]
+    assert table.collect() == [(1, 'a, "b"', 2.5), (2, None, None), (3, "4d", -math.inf)]
     table.write.parquet(str(tmp_path / "export.PARQUET"))
     assert read_table(spark, str(tmp_path / "export.PARQUET")).collect() == table.collect()
     with pytest.raises(FileNotFoundError):
