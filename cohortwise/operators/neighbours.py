@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cohortwise.functions.arrays import column, matrix, named
 from cohortwise.functions.spatial import Boxes, boxes_within, choose_cut, nearest_neighbours
 from cohortwise.functions.sql import literal, random_fraction
-from cohortwise.runtime import checkpoint, collect_bounded, cores
+from cohortwise.runtime import checkpoint, collect_bounded, cores, stage
 
 # Blocks hold between these numbers of points, until there are so many blocks that they must grow.
 MIN_BLOCK_POINTS = 1_000
@@ -31,7 +31,7 @@ _PROBES_PER_BLOCK = 96
 
 @dataclass(frozen=True)
 class Blocks:
-    """Checkpointed points with a ``block`` column, and the bounding box of every block."""
+    """Stored points with a ``block`` column, and the bounding box of every block."""
 
     points: DataFrame
     dims: Sequence[str]
@@ -44,11 +44,11 @@ class Blocks:
         return ", ".join(f"{dim} double" for dim in self.dims)
 
     def holding(self, points: DataFrame) -> "Blocks":
-        """Return the same blocks with a checkpoint of their points in a new state."""
-        return replace(self, points=checkpoint(points))
+        """Return the same blocks with their points stored in a new state."""
+        return replace(self, points=stage(points))
 
     def narrowed(self, points: DataFrame) -> "Blocks":
-        """Return the same blocks with some of their points, for one use."""
+        """Return the same blocks with a view of their points that is not stored."""
         return replace(self, points=points)
 
     def each(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

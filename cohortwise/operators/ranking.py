@@ -1,10 +1,10 @@
-"""Row numbers and neighbours in an order, for groups too large for one task.
+"""Row numbers and running figures, for groups too large for one task.
 
 A window function sends a whole group to one task. These operators sort by range instead, so a
 group that holds most of the table is simply spread over most of the partitions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,34 +38,47 @@ def with_row_number(
     return numbered.selectExpr(*map(quoted, frame.columns), f"_serial + _offset + 1 AS {quoted(name)}")
 
 
+def with_running_sums(frame: DataFrame, sums: Mapping[str, str], order: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Add, for each name and SQL expression in ``sums``, its sum over the group's rows up to and including this one."""
+    stretched = with_row_number(frame, "_row", [*by, *order]).selectExpr("*", f"{_stretch_of('_row')} AS _stretch")
+    return _summed_across_stretches(stretched, sums, by).select(*frame.columns, *sums)
+
+
 def with_changes(
     frame: DataFrame, value: str, order: Sequence[str], by: Sequence[str], earlier: str = "0"
 ) -> DataFrame:
     """Add ``previous``, the ``value`` of the group's row before, and ``changes``, how often it has changed so far.
 
-    ``earlier`` is a SQL expression for changes that a row brings along from before the table.
-    Windows run over bounded stretches of the sorted table. The last row of each stretch is lent to
-    the next as its predecessor, and its count is carried over.
+    ``earlier`` is a SQL expression for changes that a row brings along from before the table. The
+    last row of each stretch is lent to the next as its predecessor.
     """
-    keys = ", ".join(map(quoted, by))
-    own, following = f"(_row - 1) DIV {STRETCH_ROWS}", f"_row DIV {STRETCH_ROWS}"
-    window = f"PARTITION BY _stretch, {keys} ORDER BY _row"
-    step = f"{earlier} + if(previous != {value}, 1, 0)"
-    counted = checkpoint(
+    window = f"PARTITION BY _stretch, {', '.join(map(quoted, by))} ORDER BY _row"
+    stretched = (
         with_row_number(frame, "_row", [*by, *order])
-        .selectExpr("*", f"explode(sequence({own}, {following})) AS _stretch")
+        .selectExpr("*", f"explode(sequence({_stretch_of('_row')}, {_stretch_of('_row + 1')})) AS _stretch")
         .selectExpr("*", f"lag({value}) OVER ({window}) AS previous")
-        .where(f"_stretch = {own}")
-        .selectExpr("*", f"sum({step}) OVER ({window} ROWS UNBOUNDED PRECEDING) AS _local")
+        .where(f"_stretch = {_stretch_of('_row')}")
     )
-    carried = counted.where(f"_stretch < {following}").selectExpr(
+    changes = {"changes": f"{earlier} + if(previous != {value}, 1, 0)"}
+    return _summed_across_stretches(stretched, changes, by).select(*frame.columns, "previous", "changes")
+
+
+def _stretch_of(row: str) -> str:
+    return f"({row} - 1) DIV {STRETCH_ROWS}"
+
+
+def _summed_across_stretches(stretched: DataFrame, sums: Mapping[str, str], by: Sequence[str]) -> DataFrame:
+    """Sum within bounded stretches of the sorted table, then carry each stretch's last sums over to the next."""
+    keys, frame = ", ".join(map(quoted, by)), "ORDER BY _row ROWS UNBOUNDED PRECEDING"
+    local = (f"sum({sql}) OVER (PARTITION BY _stretch, {keys} {frame}) AS _local_{name}" for name, sql in sums.items())
+    summed = checkpoint(stretched.selectExpr("*", *local))
+    carried = summed.where(f"_stretch < {_stretch_of('_row + 1')}").selectExpr(
         *map(quoted, by),
-        f"{following} AS _stretch",
-        f"sum(_local) OVER (PARTITION BY {keys} ORDER BY _row) AS _carried",
-    )
-    return counted.join(broadcast_if_small(carried), [*by, "_stretch"], "left").selectExpr(
-        *map(quoted, frame.columns), "previous", "_local + coalesce(_carried, 0) AS changes"
+        "_stretch + 1 AS _stretch",
+        *(f"sum(_local_{name}) OVER (PARTITION BY {keys} {frame}) AS _carried_{name}" for name in sums),
     )
+    joined = summed.join(broadcast_if_small(carried), [*by, "_stretch"], "left")
+    return joined.selectExpr("*", *(f"_local_{name} + coalesce(_carried_{name}, 0) AS {name}" for name in sums))
 
 
 def top_per_group(frame: DataFrame, count: int, name: str, order: Sequence[Column], by: Sequence[str]) -> DataFrame:

@@ -61,7 +61,10 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, so that later passes read only the parts they need."""
+    """Like :func:`checkpoint`, but as Parquet, so that later passes read only the parts they need.
+
+    Loops of joins must use this form: a checkpoint keeps its plan's size estimate, and the estimates multiply.
+    """
     spark = frame.sparkSession
     path = new_folder(spark, "staged")
     plain_doubles = {f"parquet.enable.dictionary#{name}": False for name, kind in frame.dtypes if kind == "double"}

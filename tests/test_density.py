@@ -1,7 +1,5 @@
 """Neighbours, density clustering and the t-SNE map, with blocks so small that most links cross a border."""
 
-from unittest.mock import Mock
-
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -9,8 +7,8 @@ from hypothesis import strategies as st
 
 from cohortwise.columns import LIFETIME_VALUES, dimensions
 from cohortwise.functions.spatial import nearest_neighbours
-from cohortwise.operators import neighbours, spanning, tsne
-from cohortwise.operators.density import fit_density
+from cohortwise.operators import neighbours, ranking, tsne
+from cohortwise.operators.density import collected, edges, fit_density
 from cohortwise.operators.points import distinct_points
 from cohortwise.queries import clustering, diagnostics
 from tests import brute_force
@@ -60,12 +58,12 @@ def test_density_clusters_are_exact_across_blocks(spark, small_blocks, shape, mi
     _assert_exact_clusters(spark, shape(), min_size, min_samples)
 
 
-def test_too_many_fragments_are_folded_on_the_cluster_first(spark, small_blocks, monkeypatch):
-    fold = Mock(wraps=spanning.fold_across_blocks)
-    monkeypatch.setattr(spanning, "fold_across_blocks", fold)
-    monkeypatch.setattr(spanning, "COLLECTED_FRAGMENTS", 1)
-    _assert_exact_clusters(spark, _rings_with_noise().round(1), 12, 4)
-    assert fold.call_count > 1
+def test_too_many_fragments_get_the_same_clusters_by_shuffles_alone(spark, small_blocks, monkeypatch):
+    monkeypatch.setattr(edges, "COLLECTED_OUTLINES", 25)
+    monkeypatch.setattr(ranking, "STRETCH_ROWS", 40)
+    monkeypatch.delattr(collected, "label_points")
+    vectors = np.vstack([_lattice_with_copies(), np.pad(_rings_with_noise(), ((0, 0), (0, 1))) - 1e3])
+    _assert_exact_clusters(spark, vectors, 6, 4)
 
 
 def _assert_exact_clusters(spark, vectors: np.ndarray, min_size: int, min_samples: int) -> None:
