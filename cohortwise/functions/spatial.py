@@ -18,6 +18,7 @@ class Boxes(NamedTuple):
     high: np.ndarray
 
     def take(self, rows: np.ndarray) -> "Boxes":
+        """Keep some boxes."""
         return Boxes(self.low[rows], self.high[rows])
 
     def gaps_to_hull(self, points: np.ndarray) -> np.ndarray:

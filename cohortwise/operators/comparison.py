@@ -29,10 +29,12 @@ class Tiers:
 
     @property
     def is_high(self) -> str:
+        """Whether a row's ``cluster`` is in the high tier, as SQL."""
         return is_in("cluster", self.high)
 
     @property
     def is_low(self) -> str:
+        """Whether a row's ``cluster`` is in the low tier, as SQL."""
         return is_in("cluster", self.low)
 
 

@@ -38,6 +38,7 @@ class Binning:
 
     @property
     def columns(self) -> list[str]:
+        """The names of the bin columns."""
         return [f"_bin_{dim}" for dim in self.dims]
 
     def apply(self, vectors: DataFrame) -> DataFrame:
@@ -77,6 +78,7 @@ class Forest:
     leaves: np.ndarray
 
     def leaf_probabilities(self, tree: int) -> np.ndarray:
+        """Return one tree's class shares by leaf; all 0 for a leaf that no row reaches."""
         weights = self.leaves[tree]
         return weights / np.maximum(weights.sum(axis=1, keepdims=True), np.finfo(float).tiny)
 

@@ -50,6 +50,7 @@ class KMeansFit:
 
     @property
     def means(self) -> np.ndarray:
+        """The clusters' own means; an empty cluster keeps its centre."""
         return self.centres + self.offsets
 
     @property
@@ -59,9 +60,11 @@ class KMeansFit:
 
     @property
     def is_steady(self) -> bool:
+        """Whether every centre's offset is small compared with its cluster's radius."""
         return bool(np.all(self.sizes * np.square(self.offsets).sum(axis=1) <= _SETTLED_SHIFT**2 * self.inertias))
 
     def take(self, clusters: np.ndarray) -> "KMeansFit":
+        """Keep some clusters, in the given order."""
         return KMeansFit(self.centres[clusters], self.sizes[clusters], self.inertias[clusters], self.offsets[clusters])
 
     def largest_first(self) -> "KMeansFit":

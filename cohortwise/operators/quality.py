@@ -40,6 +40,7 @@ class Quality:
 
     @property
     def composite(self) -> float | None:
+        """Silhouette plus scaled Calinski-Harabasz minus Davies-Bouldin."""
         if self.silhouette is None:
             return None
         separation = self.calinski_harabasz * min(1, _COMPOSITE_CUSTOMERS / self.n_customers) / _COMPOSITE_DIVISOR

@@ -40,6 +40,7 @@ class Feature:
 
     @property
     def prepared(self) -> str:
+        """The filled and logged value, as SQL."""
         filled = f"coalesce({finite(quoted(self.name))}, {literal(self.fill_value)})"
         return _logged(filled) if self.take_log else filled
 
@@ -53,6 +54,7 @@ class ScaledFeature(Feature):
 
     @property
     def scaled(self) -> str:
+        """The final coordinate, as SQL."""
         return f"({self.prepared} - {literal(self.center_value)}) / {literal(self.scale_value or 1.0)}"
 
 
@@ -77,6 +79,7 @@ class ContinuousRecipe:
 
     @property
     def dims(self) -> tuple[str, ...]:
+        """The names of the model vector's coordinates."""
         return dimensions(len(self.projection.axes if self.projection else self.features))
 
     def apply(self, frame: DataFrame) -> DataFrame:
@@ -108,14 +111,17 @@ class BinnedRecipe:
 
     @property
     def width(self) -> int:
+        """The number of indicators."""
         return sum(size > 0 for feature in self.features for size in feature.bin_sizes)
 
     @property
     def hot_columns(self) -> list[str]:
+        """The names of the sparse vector's columns, one per feature."""
         return [f"hot{position}" for position in range(1, len(self.features) + 1)]
 
     @property
     def dims(self) -> tuple[str, ...]:
+        """The names of the model vector's coordinates."""
         return dimensions(len(self.projection.axes) if self.projection else self.width)
 
     def with_bins(self, frame: DataFrame, names: Sequence[str]) -> DataFrame:

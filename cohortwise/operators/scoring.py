@@ -29,6 +29,7 @@ class Centres:
 
     @property
     def dims(self) -> tuple[str, ...]:
+        """The names of the coordinates."""
         return dimensions(self.positions.shape[1])
 
     def cluster_at(self, position: str) -> str:
@@ -49,6 +50,7 @@ class Model:
 
     @property
     def feature_names(self) -> list[str]:
+        """The raw columns that the model reads."""
         return [feature.name for feature in self.recipe.features]
 
     def score(self, customers: DataFrame) -> DataFrame:

@@ -38,9 +38,11 @@ class Cells(NamedTuple):
         return cells if weight.all() else cells.take(weight > 0)
 
     def take(self, rows: np.ndarray | slice) -> "Cells":
+        """Keep some cells."""
         return Cells(*(part[rows] for part in self))
 
     def joined(self, other: "Cells") -> "Cells":
+        """Append other cells."""
         return Cells(*(np.concatenate(parts) for parts in zip(self, other)))
 
 

@@ -71,14 +71,17 @@ class Diagnostics:
 
     @cached_property
     def dispersion(self) -> confidence.Dispersion:
+        """Each centre's member count and variances."""
         return confidence.cluster_dispersion(self.measured, self.centres)
 
     @cached_property
     def radii(self) -> np.ndarray:
+        """Each centre's median member distance."""
         return confidence.cluster_radii(self.measured, self.centres)
 
     @cached_property
     def thresholds(self) -> np.ndarray:
+        """Each centre's confidence threshold."""
         return confidence.confidence_thresholds(self.assigned, self.centres)
 
     @cached_property
@@ -93,6 +96,7 @@ class Diagnostics:
 
     @cached_property
     def estimators(self) -> dict[str, SilhouetteEstimator]:
+        """The summary of the clusters from which silhouettes are estimated."""
         return fit_estimators(self.measured, self.dims, clusters=len(self.centres.clusters))
 
     def prepare(self, *figures: str) -> "Diagnostics":
@@ -101,12 +105,15 @@ class Diagnostics:
         return self
 
     def with_margins(self, measured: DataFrame) -> DataFrame:
+        """Add the distances in cluster radii, and ``margin_r``."""
         return confidence.with_radius_margins(measured, self.centres, self.radii)
 
     def with_silhouette(self, measured: DataFrame) -> DataFrame:
+        """Add the estimated ``silhouette_score``."""
         return with_silhouette(spread(measured), self.dims, self.estimators)
 
     def with_map(self, measured: DataFrame) -> DataFrame:
+        """Add ``pca_x`` and ``pca_y``, the position on the principal plane."""
         first, second = self.plane.expressions(self.dims)
         return measured.selectExpr("*", f"{first} AS pca_x", f"{second} AS pca_y")
 

@@ -29,6 +29,7 @@ class Surrogate:
 
     @property
     def held_out(self) -> DataFrame:
+        """The members that the forest has never seen."""
         return self.members.where("split = 'test'")
 
     def report(self) -> list[dict]:

@@ -47,6 +47,7 @@ class Segmentation:
 
     @property
     def assignments(self) -> DataFrame:
+        """Each member's keys and ``cluster``."""
         return self.members.select(*self.keys, "cluster")
 
 

@@ -86,6 +86,7 @@ class Settings:
 
     @property
     def k_values(self) -> range:
+        """The numbers of clusters to try."""
         return range(self.k_min, self.k_max + 1)
 
     @classmethod

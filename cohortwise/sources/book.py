@@ -43,9 +43,11 @@ class Book:
     folder: str
 
     def path(self, table: str) -> str:
+        """Return the path of a table."""
         return f"{self.folder.rstrip('/')}/{table}.parquet"
 
     def table(self, name: str) -> DataFrame:
+        """Read a table, with its declared schema if it has one."""
         return read_table(self.spark, self.path(name), SCHEMAS.get(name))
 
     @cached_property
@@ -64,9 +66,11 @@ class Book:
         return self.table("saved_assignments")
 
     def assignments(self, run: str = RUN_IN_USE) -> DataFrame:
+        """Return a run's ``customer_id`` and ``cluster``."""
         return self._of_run("saved_assignments", run)
 
     def names(self, run: str = RUN_IN_USE) -> DataFrame:
+        """Return a run's ``cluster`` and ``cluster_label``."""
         return self._of_run("cluster_names", run)
 
     def members(self, run: str = RUN_IN_USE) -> DataFrame:
@@ -74,6 +78,7 @@ class Book:
         return SavedRun(self.assignments(run)).members(self.export)
 
     def recipe(self, run: str = RUN_IN_USE) -> ContinuousRecipe:
+        """Load a run's recipe."""
         return recipe_from_table(self._of_run("model_features", run))
 
     def model(self, run: str = RUN_IN_USE) -> Model:

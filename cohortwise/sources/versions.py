@@ -33,6 +33,7 @@ class VersionedTable:
     partition_by: str | None = None
 
     def latest_version(self) -> int | None:
+        """Return the newest committed version; None if there is none."""
         parts = self._parts()
         return parts[-1][0] if parts else None
 

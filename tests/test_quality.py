@@ -50,7 +50,7 @@ def test_tiles_add_up_to_the_exact_silhouette(spark, book_dir, sql, monkeypatch)
     monkeypatch.setattr(exact_silhouette, "TILE_ROWS", 160)
     result = queries.silhouette_scores(spark, book_dir)
     expected = brute_force.silhouettes(*member_vectors(sql))
-    np.testing.assert_allclose(to_pandas(result).iloc[:, 2:], expected, atol=1e-8)
+    np.testing.assert_allclose(to_pandas(result).iloc[:, 2:], expected, atol=1e-11, rtol=0)
     assert_scalable(result)
 
 
