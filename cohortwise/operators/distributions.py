@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortwise.functions.sql import clamp, finite, literal, quoted
 from cohortwise.operators.points import count_copies
 from cohortwise.operators.quantiles import quantiles, stack_values
-from cohortwise.runtime import broadcast_if_small, concurrently, materialise
+from cohortwise.runtime import broadcast_if_small, concurrently, cores, materialise
 
 # A value this close to a fence or a bin edge counts as on it, whatever the rounding of either.
 _SLACK = 1e-9
@@ -81,6 +81,7 @@ def density_curves(frame: DataFrame, features: Sequence[str], by: Sequence[str],
     every_point, x = f"explode(sequence(0, {points - 1})) AS point", f"(low + point * (high - low) / {points - 1})"
     kernels = (
         count_copies(values, [*keys, "value"])
+        .repartition(cores(frame.sparkSession))
         .join(broadcast_if_small(curves), keys)
         .selectExpr("curve", "value", "weight", "low", "high", "bandwidth", every_point)
         .groupBy("curve", "point")

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.runtime import materialise
+from cohortwise.runtime import checkpoint, materialise
 
-# A key with more rows than this would make its task a straggler.
-HOT_KEY_ROWS = 250_000
+# A key with more rows than this counts as hot.
+HOT_KEY_ROWS = 10_000
 
 # At most this many of the hottest keys are broadcast; any other holds under 1/10,000 of the rows.
 _HOT_KEYS = 10_000
@@ -29,6 +29,6 @@ def join_skewed(
     hot = materialise(hottest.select(*on))
     if hot.isEmpty():
         return rows.join(lookup, on, how)
-    hot = F.broadcast(hot)
+    hot, lookup = F.broadcast(hot), checkpoint(lookup)
     in_place = rows.join(hot, on, "left_semi").join(F.broadcast(lookup.join(hot, on, "left_semi")), on, how)
     return in_place.unionByName(rows.join(hot, on, "left_anti").join(lookup, on, how))

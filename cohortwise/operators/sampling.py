@@ -13,9 +13,6 @@ from cohortwise.operators.profiles import cluster_sizes
 from cohortwise.operators.rows import first_rows
 from cohortwise.runtime import broadcast_if_small
 
-# The leading bits of a row's random key name its bucket; only one bucket per cluster is ever sorted.
-_BUCKET_BITS = 14
-
 
 def sample_exact(frame: DataFrame, count: int, keys: Sequence[str], seed: int) -> DataFrame:
     """Draw exactly ``count`` rows uniformly without replacement, or all if there are fewer."""
@@ -37,17 +34,18 @@ def held_out_quotas(sizes: Mapping[int, int], share: float) -> dict[int, int]:
 def stratified_split(labelled: DataFrame, keys: Sequence[str], test_share: float = 0.25, seed: int = 42) -> DataFrame:
     """Add ``split``, 'train' or 'test', so that every cluster has exactly its share of the test rows.
 
-    A cluster's test rows are those with its smallest random keys. Counts per bucket of keys locate
-    the last of them, so the rows themselves are neither shuffled nor sorted.
+    A cluster's test rows are those with its smallest random keys. Counts in about sqrt(n) buckets of
+    keys locate the last of them, so only one such bucket per cluster is ever shuffled and sorted.
     """
-    draw = random_key(seed, *keys)
+    sizes, draw = cluster_sizes(labelled), random_key(seed, *keys)
+    bucket_bits = max(sizes.values(), default=0).bit_length() // 2 + 1
     drawn = labelled.selectExpr(
         "*",
         f"struct({draw} AS _key, {', '.join(map(quoted, keys))}) AS _draw",
-        f"shiftright({draw}, {64 - _BUCKET_BITS}) AS _bucket",
+        f"shiftright({draw}, {64 - bucket_bits}) AS _bucket",
     )
     buckets = drawn.groupBy("cluster", "_bucket").agg(F.expr("count(*) AS size"))
-    quota = lookup("cluster", held_out_quotas(cluster_sizes(labelled), test_share))
+    quota = lookup("cluster", held_out_quotas(sizes, test_share))
     last_buckets = buckets.selectExpr(
         "*", f"{quota} - (sum(size) OVER (PARTITION BY cluster ORDER BY _bucket) - size) AS _places"
     ).where("_places BETWEEN 1 AND size")

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def numbered_children(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """Return, in rising order, the numbers N of a folder's children named ``<prefix>N``."""
     system, location = _locate(spark, folder)

@@ -47,6 +47,10 @@ class OutputFolder:
         """Return the path of a result."""
         return f"{self.path.rstrip('/')}/{name}"
 
+    def create(self) -> None:
+        """Create the folder, so that it can be read before anything is written."""
+        files.make_folder(self.spark, self.path)
+
     def has(self, name: str) -> bool:
         """Tell whether a result exists."""
         return files.exists(self.spark, self.path_of(name))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.columns import CUSTOMER_ID
-from cohortwise.functions.sql import is_in, literal, lookup
-from cohortwise.operators.feed import UPDATE_ORDER, months_of, scored_periods
+from cohortwise.functions.sql import literal, lookup
+from cohortwise.operators.feed import UPDATE_ORDER, in_months_of, scored_periods
 from cohortwise.operators.profiles import cluster_sizes
 from cohortwise.operators.ranking import latest_per_key
 from cohortwise.operators.scoring import Model
@@ -47,7 +47,7 @@ def _latest(rows: DataFrame) -> DataFrame:
 
 def _newer(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """Keep the arrivals that beat the standing update, with the cluster ``replaced``. Only their months are read."""
-    touched = stored.where(is_in("string(month_start)", months_of(arrived))).join(arrived, _KEYS, "left_semi")
+    touched = in_months_of(stored, arrived).join(arrived, _KEYS, "left_semi")
     rivals = _latest(touched).selectExpr(*_KEYS, "struct(as_of, update_id) AS rival", "cluster AS replaced")
     return arrived.join(rivals, _KEYS, "left").where("rival IS NULL OR struct(as_of, update_id) > rival").drop("rival")
 

@@ -1,51 +1,42 @@
 """Scoring updates as they arrive."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from cohortwise.columns import CUSTOMER_ID
+from cohortwise.operators.feed import in_months_of, period_start
 from cohortwise.operators.scoring import Model, near_boundary
 from cohortwise.sources.output import OutputFolder
-from cohortwise.streaming.source import until_caught_up
-
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
+from cohortwise.streaming.source import apply_batches
 
-def score_updates(updates: DataFrame, model: Model) -> DataFrame:
-    """Give each row of a table or stream of updates its cluster, both distances and a boundary flag."""
-    measures = ["cluster", "dist_assigned", "dist_nearest_other", f"{near_boundary()} AS near_boundary"]
-    return model.score(updates).selectExpr("update_id", CUSTOMER_ID, "as_of", *measures)
+_TABLE = "scored.parquet"
+_SCHEMA = """
+    update_id bigint, customer_id bigint, as_of timestamp_ntz, cluster int, dist_assigned double,
+    dist_nearest_other double, near_boundary boolean, batch bigint, month_start date
+"""
 
 
-def score_stream(feed: DataFrame, model: Model, output: OutputFolder, repeats_within: str | None = None) -> DataFrame:
-    """Append each distinct update, scored, to a table exactly once, and return that table.
+def score_stream(feed: DataFrame, model: Model, output: OutputFolder) -> DataFrame:
+    """Append each distinct update once, with its cluster, distances and boundary flag, and return the table.
 
-    Ids are remembered for ever, on disk. If repeats are known to arrive within some time of the
-    original, ``repeats_within`` (such as "90 days") lets older ids be forgotten.
+    A repeat may come at any time, so streaming state would have to keep every id for ever. The table
+    itself is that memory instead. Copies share their export time, so only the ids of a micro-batch's
+    export months are read. Each micro-batch has its own folder, which a replay replaces.
     """
-    scored = score_updates(feed, model)
-    if repeats_within is None:
-        distinct = scored.dropDuplicates(["update_id"])
-    else:
-        timed = scored.selectExpr("*", "current_timestamp() AS arrived_at").withWatermark("arrived_at", repeats_within)
-        distinct = timed.dropDuplicatesWithinWatermark(["update_id"]).drop("arrived_at")
-    with _state_on_disk(feed.sparkSession):
-        query = until_caught_up(distinct, output).format("parquet").start(output.path_of("scored.parquet"))
-    query.awaitTermination()
-    return output.read_parquet("scored.parquet", scored.schema)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with RocksDB state, which need not fit in memory, unless the session chose a store."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    table = output / _TABLE
+    table.create()
+
+    def append(batch: DataFrame, number: int) -> None:
+        scored = model.score(batch).selectExpr(
+            *("update_id", CUSTOMER_ID, "as_of", "cluster", "dist_assigned", "dist_nearest_other"),
+            f"{near_boundary()} AS near_boundary",
+            period_start("exported_at", "month"),
+        )
+        earlier = in_months_of(output.read_parquet(_TABLE, _SCHEMA).where(f"batch < {number}"), scored)
+        known = earlier.selectExpr("update_id", "true AS is_known")
+
+        # Catalyst would move an anti-join below the aggregate, where a mass of copies meets in one task.
+        new = scored.dropDuplicates(["update_id"]).join(known, "update_id", "left").where("is_known IS NULL")
+        table.write_parquet(f"batch={number}", new.drop("is_known"), partition_by="month_start")
+
+    apply_batches(feed, output, append)
+    return output.read_parquet(_TABLE, _SCHEMA).drop("batch", "month_start")

@@ -8,7 +8,6 @@ event time: an update counts however late it is.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from cohortwise.sources.book import UPDATE_SCHEMA
 from cohortwise.sources.output import OutputFolder
@@ -26,12 +25,12 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
     return spark.readStream.schema(UPDATE_SCHEMA).option(*limit).parquet(f"{parent}{separator}{{{name}}}")
 
 
-def until_caught_up(stream: DataFrame, output: OutputFolder) -> DataStreamWriter:
-    """Prepare a writer that resumes from the job's checkpoint and stops when nothing more has arrived."""
-    return stream.writeStream.option("checkpointLocation", output.path_of("checkpoint")).trigger(availableNow=True)
-
-
 def apply_batches(stream: DataFrame, output: OutputFolder, apply: Callable[[DataFrame, int], object]) -> None:
-    """Call ``apply`` with each micro-batch and its version, from 1; after a stop, the last may come again."""
-    writer = until_caught_up(stream, output).foreachBatch(lambda batch, number: apply(batch, number + 1))
-    writer.start().awaitTermination()
+    """Call ``apply`` with each new micro-batch and its number, from 1; after a stop, the last may come again."""
+    query = (
+        stream.writeStream.foreachBatch(lambda batch, number: apply(batch, number + 1))
+        .option("checkpointLocation", output.path_of("checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()

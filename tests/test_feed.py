@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from cohortwise.columns import MONEY_FEATURES
 from cohortwise.operators import joins, ranking
@@ -50,21 +51,15 @@ def model(book):
     return book.model()
 
 
-@pytest.mark.parametrize("repeats_within", [None, "30 days"])
-def test_scoring_resumes_without_doubling_a_row(arrivals, model, output, sql, repeats_within):
-    score_stream(arrivals.stream(1), model, output, repeats_within)
-    scored = score_stream(arrivals.stream(2), model, output, repeats_within)
-    assert_same_rows(scored, sql(monitoring_sql.STREAM_SCORING))
-
-
 @pytest.mark.parametrize(
     ("job", "definition"),
     [
+        (lambda feed, model, _, output: score_stream(feed, model, output), monitoring_sql.STREAM_SCORING),
         (upsert_assignments, monitoring_sql.CRM_ASSIGNMENT_UPSERT),
         (track_drift, monitoring_sql.STREAM_CLUSTER_DRIFT),
         (lambda feed, model, _, output: track_moves(feed, model, output), monitoring_sql.STREAM_CLUSTER_MOVES),
     ],
-    ids=["assignments", "drift", "moves"],
+    ids=["scores", "assignments", "drift", "moves"],
 )
 def test_a_batch_that_comes_again_after_a_stop_counts_once(
     arrivals, book, model, output, sql, monkeypatch, job, definition
@@ -72,20 +67,34 @@ def test_a_batch_that_comes_again_after_a_stop_counts_once(
     monkeypatch.setattr(versions, "COMPACT_AFTER", 2)
     monkeypatch.setattr(ranking, "STRETCH_ROWS", 50)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 30)
-    upsert = versions.VersionedTable.upsert
+    for_each_batch = DataStreamWriter.foreachBatch
+
+    def stopping_after_the_second(writer, apply):
+        def apply_then_stop(batch, number):
+            apply(batch, number)
+            if number == 1:
+                raise RuntimeError("stopped after the write")
 
-    def upsert_then_stop(table, version, rows):
-        stored = upsert(table, version, rows)
-        if version == 2:
-            raise RuntimeError("stopped after the write")
-        return stored
+        return for_each_batch(writer, apply_then_stop)
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after the write"):
-        patch.setattr(versions.VersionedTable, "upsert", upsert_then_stop)
+        patch.setattr(DataStreamWriter, "foreachBatch", stopping_after_the_second)
         job(arrivals.stream(2), model, book.assignments(), output)
     assert_same_rows(job(arrivals.stream(1), model, book.assignments(), output), sql(definition))
 
 
+def test_drift_recovers_from_a_stop_between_its_two_tables(arrivals, book, model, output, sql, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped halfway")
+
+    track_drift(arrivals.stream(2), model, book.assignments(), output)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped halfway"):
+        patch.setattr(versions.VersionedTable, "replace", stop)
+        track_drift(arrivals.stream(1), model, book.assignments(), output)
+    resumed = track_drift(arrivals.stream(0), model, book.assignments(), output)
+    assert_same_rows(resumed, sql(monitoring_sql.STREAM_CLUSTER_DRIFT))
+
+
 def test_merging_in_overlapping_pieces_equals_merging_once(book, output, sql):
     for piece in ("pmod(update_id, 3) != 0", "pmod(update_id, 3) != 1"):
         merged = refresh_export(book.export, book.updates.where(piece), output)

@@ -80,6 +80,18 @@ def test_hot_keys_join_like_any_others(spark, monkeypatch, skewed, how):
     assert_same_rows(joined.select("id", "key", "state", "label"), skewed.merge(lookup, how=how))
 
 
+def test_running_sums_carry_over_stretches(spark, monkeypatch, skewed):
+    monkeypatch.setattr(ranking, "STRETCH_ROWS", 37)
+    ordered = skewed.dropna().sort_values("id")
+    result = ranking.with_running_sums(spark.createDataFrame(skewed.dropna()), {"total": "state"}, ["id"], ["key"])
+    assert_same_rows(result, ordered.assign(total=ordered.groupby("key")["state"].cumsum()))
+
+
+def test_the_top_of_a_group_is_cut_before_the_shuffle(spark, skewed, capsys):
+    ranking.top_per_group(spark.createDataFrame(skewed), 3, "place", [F.asc("id")], ["key"]).explain()
+    assert "row_number(), 3, Partial" in capsys.readouterr().out
+
+
 def test_a_large_row_limit_gives_the_same_rows(spark, monkeypatch, skewed):
     monkeypatch.setattr(rows, "TOP_K_ROWS", 10)
     first = to_pandas(rows.first_rows(spark.createDataFrame(skewed), 25, ["id"]))
