@@ -12,6 +12,9 @@ MATRIX_CELLS = 1 << 16
 # Up to this many centres, plain differences are as fast as a matrix product and break ties exactly.
 _FEW_CENTRES = 32
 
+# A squared distance below this fraction of that to the origin has under nine reliable digits in a matrix product.
+_RESOLUTION = 1e-7
+
 
 def column(table: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
     """Return one column as an array."""
@@ -80,14 +83,26 @@ def pairwise_squares(left: np.ndarray, right: np.ndarray, origin: np.ndarray) ->
         yield rows, np.abs(squares, out=squares)
 
 
+def is_blurred(squares: np.ndarray, points: np.ndarray, origin: np.ndarray) -> np.ndarray:
+    """Mark the points so far from the origin that :func:`pairwise_squares` cannot resolve their given squares."""
+    return (squares > 0) & (squares < _RESOLUTION * np.square(points - origin).sum(axis=1))
+
+
 def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return each point's nearest centre, the first on ties, and its squared distance to it."""
-    labels = np.zeros(len(points), dtype=np.int64)
-    if len(centres) > _FEW_CENTRES:
-        for rows, squares in pairwise_squares(points, centres, np.median(centres, axis=0)):
-            labels[rows] = squares.argmin(axis=1)
-        return labels, np.square(points - centres[labels]).sum(axis=1)
-    least = np.full(len(points), np.inf)
+    if len(centres) <= _FEW_CENTRES:
+        return _nearest_by_differences(points, centres)
+    labels, origin = np.zeros(len(points), dtype=np.int64), np.median(centres, axis=0)
+    for rows, squares in pairwise_squares(points, centres, origin):
+        labels[rows] = squares.argmin(axis=1)
+    least = np.square(points - centres[labels]).sum(axis=1)
+    blurred = is_blurred(least, points, origin)
+    labels[blurred], least[blurred] = _nearest_by_differences(points[blurred], centres)
+    return labels, least
+
+
+def _nearest_by_differences(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    labels, least = np.zeros(len(points), dtype=np.int64), np.full(len(points), np.inf)
     for rows in row_slices(*points.shape, cells=MATRIX_CELLS // 2):
         coordinates = np.ascontiguousarray(points[rows].T)
         for label, centre in enumerate(centres):

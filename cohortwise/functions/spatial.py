@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cohortwise.functions.arrays import pairwise_squares
+from cohortwise.functions.arrays import is_blurred, pairwise_squares
 
 _TILE_POINTS = 96
 WIDEST_WAVE = 256
@@ -103,21 +103,29 @@ def nearest_neighbours(
     tiles, count = Tiles(points), min(count, len(points))
     query_tiles = tiles if queries is points else Tiles(queries)
     points, axes = np.ascontiguousarray(points), np.ascontiguousarray(points.T)
-    for rows in query_tiles.members:
+    pending = list(query_tiles.members)
+    while pending:
+        rows = pending.pop()
         asking, limit = queries[rows], np.full(len(rows), np.inf) if reach is None else reach[rows]
-        found, squares = _search_in_waves(asking, limit, points, tiles, count)
+        middle = asking[distances(asking.T, np.median(asking, axis=0)).argmin()]
+        found, squares = _search_in_waves(asking, middle, limit, points, tiles, count)
 
-        # The search compares by a fast matrix product; the neighbours found are measured exactly.
+        # The search compares by a fast matrix product. The neighbours found are measured exactly, and
+        # queries too far from the middle for that product search again among themselves.
         lengths = np.where(squares < np.inf, distances(asking.T[:, :, None], (x.take(found) for x in axes)), np.inf)
+        again = is_blurred(np.square(np.minimum(lengths.max(axis=1), limit)), asking, middle)
+        if again.any():
+            pending.append(rows[again])
+            rows, found, lengths = rows[~again], found[~again], lengths[~again]
         order = np.argsort(lengths, axis=1)
         yield rows, np.take_along_axis(found, order, axis=1), np.take_along_axis(lengths, order, axis=1)
 
 
 def _search_in_waves(
-    asking: np.ndarray, limit: np.ndarray, points: np.ndarray, tiles: Tiles, count: int
+    asking: np.ndarray, middle: np.ndarray, limit: np.ndarray, points: np.ndarray, tiles: Tiles, count: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Search the tiles in growing waves, nearest first; each wave lowers the limits and rules out more tiles."""
-    middle, floor = np.median(asking, axis=0), tiles.boxes.gaps_to_hull(asking)
+    floor = tiles.boxes.gaps_to_hull(asking)
     found, squares = np.zeros((len(asking), count), dtype=np.int64), np.full((len(asking), count), np.inf)
     waiting, wave = np.argsort(floor + tiles.boxes.gaps_to_hull(middle[None])), 6 + 6 * count // _TILE_POINTS
     while len(waiting := waiting[floor[waiting] < limit.max()]):

@@ -259,13 +259,10 @@ def _seed_centres(cells: Cells, k: int, random: np.random.Generator) -> np.ndarr
 
 def _settle(cells: Cells, centres: np.ndarray) -> tuple[np.ndarray, float]:
     """Run Lloyd steps on the cells until none moves; return the centres and their cost."""
-    origin = np.median(cells.mean, axis=0)
-    shifted, centres, before = cells.mean - origin, centres - origin, None
+    vectors, before = np.asfortranarray(cells.mean), None
     for _ in range(MAX_STEPS):
-        labels = (np.square(centres).sum(axis=1) - 2 * shifted @ centres.T).argmin(axis=1)
+        labels, squares = nearest(vectors, centres)
         if np.array_equal(labels, before):
             break
-        members = (labels == np.arange(len(centres))[:, None]) * cells.weight
-        sizes = members.sum(axis=1, keepdims=True)
-        before, centres = labels, np.where(sizes > 0, members @ shifted / np.maximum(sizes, 1), centres)
-    return centres + origin, float(np.square(shifted - centres[labels]).sum(axis=1) @ cells.weight)
+        before, centres = labels, _as_fit(centres, _tally(vectors, cells.weight, centres, labels, squares)).means
+    return centres, float(squares @ cells.weight)

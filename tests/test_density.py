@@ -33,6 +33,13 @@ def _lattice_with_copies() -> np.ndarray:
     return np.vstack([np.random.default_rng(1).geometric(0.25, (1000, 3)), np.ones((500, 3)), [[1e9, 0, 0]]])
 
 
+def _sentinels() -> np.ndarray:
+    """Small groups that share a huge stand-in value, so that their own distances vanish beside their position."""
+    points = blobs([300, 200], width=3)[0]
+    points[::25, 0], points[1::25, 1] = 999_999_999_999, -1e15
+    return points
+
+
 def _islands() -> np.ndarray:
     """Groups so far apart that some blocks have no neighbour outside themselves."""
     return blobs([256] * 4, width=4)[0] + np.repeat(np.arange(4), 256)[:, None] * 1e4
@@ -52,7 +59,7 @@ def test_the_search_within_a_block_is_exact(size, width, count, seed):
 
 @pytest.mark.parametrize(
     ("shape", "min_size", "min_samples"),
-    [(_rings_with_noise, 40, 5), (_lattice_with_copies, 5, 12), (_islands, 200, 3)],
+    [(_rings_with_noise, 40, 5), (_lattice_with_copies, 5, 12), (_sentinels, 4, 3), (_islands, 200, 3)],
 )
 def test_density_clusters_are_exact_across_blocks(spark, small_blocks, shape, min_size, min_samples):
     _assert_exact_clusters(spark, shape(), min_size, min_samples)
@@ -77,7 +84,7 @@ def _assert_exact_clusters(spark, vectors: np.ndarray, min_size: int, min_sample
 
 
 def test_core_distances_are_exact_across_blocks(spark, small_blocks):
-    vectors, dims = _lattice_with_copies(), list(dimensions(3))
+    vectors, dims = np.vstack([_lattice_with_copies(), _sentinels()]), list(dimensions(3))
     table = vector_table(spark, vectors)
     cores = neighbours.core_distances(distinct_points(table, dims), dims, [1, 9])
     found = to_pandas(table.join(cores, dims), "customer_id")

@@ -86,6 +86,16 @@ def test_a_centre_that_nobody_is_near_moves_to_the_farthest_point(spark, monkeyp
     assert fit.sizes.tolist() == [50, 30]
 
 
+def test_groups_far_from_the_origin_keep_their_own_structure(spark):
+    planted, truth = blobs([200, 100, 30, 20])
+    planted[truth >= 2, 0] = 1e15
+    table = vector_table(spark, planted)
+    points = unit_points(table, DIMS)
+    [fit] = kmeans.fit_kmeans(points, DIMS, [Trial(4)])
+    assert fit.sizes.tolist() == [200, 100, 30, 20]
+    assert to_pandas(ward.fit_ward(points, DIMS).with_cuts(table, {"cut": 4}))["cut"].tolist() == truth.tolist()
+
+
 def test_ward_is_exact_while_every_vector_has_its_own_micro_cluster(spark, book_dir, vectors):
     result = to_pandas(clustering.ward_clustering(spark, book_dir))
     for k, labels in brute_force.ward_cuts(vectors, range(3, 13)).items():

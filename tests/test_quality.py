@@ -54,6 +54,12 @@ def test_tiles_add_up_to_the_exact_silhouette(spark, book_dir, sql, monkeypatch)
     assert_scalable(result)
 
 
+def test_a_stray_member_beside_a_remote_cluster_is_measured_exactly(spark):
+    vectors, clusters = np.array([[1e12, 0], [1e12, 1], [0, 0], [0, 2], [1e12, 5]]), np.array([0, 0, 1, 1, 1])
+    result = _exact(vector_table(spark, vectors, cluster=clusters), ["x1", "x2"])
+    np.testing.assert_allclose(result, brute_force.silhouettes(vectors, clusters))
+
+
 def test_the_estimate_holds_for_overlap_heavy_tails_and_a_mass_of_copies(spark):
     random = np.random.default_rng(3)
     vectors = np.vstack([random.normal(size=(3000, 6)), random.standard_t(1.5, (3000, 6)) + 1, np.zeros((3000, 6))])
