@@ -92,7 +92,8 @@ class Settings:
     @classmethod
     def from_file(cls, path: str | Path, **overrides: object) -> "Settings":
         """Read a TOML, JSON or YAML file whose keys are the field names; arguments override it."""
-        values = _parse(Path(path) if isinstance(path, str) else path) | overrides
+        stored = _parse(Path(path) if isinstance(path, str) else path)
+        values = {name: value for name, value in stored.items() if value is not None} | overrides
         if unknown := sorted(values.keys() - {field.name for field in fields(cls)}):
             raise ValueError(f"Unknown settings: {', '.join(unknown)}")
         return cls(**values)

@@ -23,15 +23,17 @@ def is_parquet(path: str) -> bool:
     return path.rstrip("/").lower().endswith(".parquet")
 
 
-def read_table(spark: SparkSession, path: str, schema: str | None = None, line_breaks: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a file or folder: Parquet if its name ends in ``.parquet``, otherwise CSV with a header.
 
-    Column names are put in lower case. Without a ``schema``, CSV types are inferred in an extra
-    pass. Set ``line_breaks`` if quoted CSV fields span lines; each file is then read by one task.
+    Column names are put in lower case. Without a ``schema``, CSV types are inferred in an extra pass.
     """
     reader = spark.read.schema(schema) if schema else spark.read
     try:
-        table = reader.parquet(path) if is_parquet(path) else reader.csv(path, **CSV_QUOTING, multiLine=line_breaks)
+        if is_parquet(path):
+            table = reader.parquet(path)
+        else:
+            table = reader.csv(path, **CSV_QUOTING, multiLine=_may_have_line_breaks(spark, path))
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(path) from error
@@ -53,6 +55,12 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return stage(export.withColumns({name: F.expr(finite(name)) for name in textual}))
 
 
+def _may_have_line_breaks(spark: SparkSession, path: str) -> bool:
+    """A field can only span lines if some line has an odd number of quotes. Other files can be split among tasks."""
+    quotes = """length(value) - length(replace(value, '"', ''))"""
+    return not spark.read.text(path).where(f"({quotes}) & 1 = 1").isEmpty()
+
+
 def _with_inferred_types(texts: DataFrame) -> DataFrame:
     """Spark's own inference knows a single spelling of null, and takes a column with any other for text."""
     names, kinds = list(map(quoted, texts.columns)), list(_TYPE_PATTERNS)

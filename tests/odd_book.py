@@ -21,7 +21,7 @@ NAMES = (
     "back\\slash\\",
     "#hash",
     "CAFÉ ROYAL",
-    "café decomposed",
+    "cafe\u0301 decomposed",
     '""',
     "long " * 5000 + "café",
 )

@@ -102,10 +102,13 @@ def test_merging_in_overlapping_pieces_equals_merging_once(book, output, sql):
 
 
 def test_centres_follow_the_feed_and_resume_after_a_stop(book, model, output, sql):
+    """The cut-off state file is made up for the test."""
     sizes = cluster_sizes(book.assignments())
-    follow_feed(book.updates.where("exported_at < '2025-05-01'"), model, sizes, output)
-    output.write_text("batch-5.json", '{"month": "2025-0')
-    result = to_pandas(follow_feed(book.updates, model, sizes, output), "month_start", "cluster")
+    follow_feed(book.updates.where("exported_at < '2025-04-01'"), model, sizes, output)
+    output.write_text("batch-3.json", '{"month": "2025-0')
+    follow_feed(book.updates.where("exported_at < '2025-05-15'"), model, sizes, output)
+    after_closed_months = book.updates.where("exported_at >= '2025-05-01'")
+    result = to_pandas(follow_feed(after_closed_months, model, sizes, output), "month_start", "cluster")
 
     updates = sql(f"WITH {SCORED_UPDATES} SELECT *, date_trunc('month', exported_at)::DATE AS batch FROM updates")
     centres, weights = model.centres.positions.copy(), np.array([sizes.get(c, 0) for c in model.centres.clusters])

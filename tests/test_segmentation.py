@@ -181,6 +181,7 @@ def test_portfolios_are_run_and_archived_apart(book, output, sql):
 
 
 def test_resegmenting_replaces_only_an_unfinished_run(book, output):
+    """The cut-off manifest is made up for the test."""
     output.write_json("run-1/run.json", {"finished": True})
     output.write_text("run-2/run.json", '{"fini')
     before = _contents(output.path_of("run-1"))
@@ -241,5 +242,5 @@ def test_arguments_override_a_settings_file(tmp_path):
 
 def test_yaml_settings(tmp_path):
     pytest.importorskip("yaml")
-    (tmp_path / "run.yaml").write_text("id_col: CUSTOMER_ID\nscaler: standard\nhdbscan_min_samples: null\n")
+    (tmp_path / "run.yaml").write_text("id_col: CUSTOMER_ID\nscaler: standard\nhdbscan_min_samples: null\nfeatures:\n")
     assert Settings.from_file(str(tmp_path / "run.yaml")) == Settings(scaler="standard")

@@ -13,7 +13,7 @@ from cohortwise.plans import exchange
 from cohortwise.queries import exports
 from cohortwise.sources.csv_export import RECORD_TYPES, parse_lines, read_lines
 from cohortwise.sources.models import IncompleteModelError, centres_from_table, recipe_from_table
-from cohortwise.sources.tables import read_table
+from cohortwise.sources.tables import read_export, read_table
 from cohortwise.sources.versions import VersionedTable
 from tests.tables import assert_same_rows, to_pandas
 
@@ -75,7 +75,7 @@ def test_the_raw_export_parses_as_with_the_csv_module(spark, data_dir):
 
 def test_files_are_ingested_and_bad_lines_quarantined(spark, tmp_path, output):
     (tmp_path / "raw").mkdir()
-    (tmp_path / "raw/a.csv").write_text("\r\n".join(["﻿header", _line("1"), "", "too,short", _line("2")]), "utf-8")
+    (tmp_path / "raw/a.csv").write_text("\r\n".join(["\ufeffheader", _line("1"), "", "too,short", _line("2")]), "utf-8")
     (tmp_path / "raw/b.csv").write_text("\n".join(["header", _line("TBC"), _line("3")]) + "\n", "utf-8")
     for _ in range(2):
         accepted, rejected = exchange.ingest_csv(read_lines(spark, str(tmp_path / "raw")), output)
@@ -94,6 +94,14 @@ def test_the_suffix_picks_the_format(spark, tmp_path):
         read_table(spark, str(tmp_path / "absent.csv"))
 
 
+def test_line_breaks_inside_fields_are_noticed(spark, tmp_path):
+    text = '\ufeffCUSTOMER_ID,CLIENT_NAME,ACTUAL_CLTV\n1,"two\nlines",£5\n2,plain,7\n'
+    (tmp_path / "export.csv").write_text(text, "utf-8")
+    export = read_export(spark, str(tmp_path / "export.csv"))
+    assert export.columns == list(EXPORT_COLUMNS[:3])
+    assert sorted(export.collect()) == [(1, "two\nlines", None), (2, "plain", 7.0)]
+
+
 def test_any_text_survives_a_csv_file(spark, output):
     random = Random(0)
     pieces = [*'",\\#\' \t\n\r\x00\x85\ufeff\u2028aé', "NULL", "\U0001f600"]
