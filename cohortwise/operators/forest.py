@@ -118,7 +118,7 @@ def fit_forest(training: DataFrame, dims: Sequence[str], trees: int = 300, depth
     spark = training.sparkSession
     binning, clusters = _describe(training, dims)
     if trees * 2**depth * len(clusters) > _MAX_LEAF_VALUES:
-        raise TooLargeError(f"{len(clusters)} clusters are too many for {trees} trees of depth {depth}")
+        raise TooLargeError(f"{len(clusters)} clusters are too many for {trees} trees of depth {depth}; use fewer")
     keys = [*binning.columns, "cluster"]
     counted = count_copies(binning.apply(training), keys)
     counted = checkpoint(counted.repartition(cores(spark), *keys).sortWithinPartitions(*keys))

@@ -22,6 +22,8 @@ RECORD_TYPES = {
     for name in EXPORT_COLUMNS
 }
 
+# Quotes enclose a field only if they open and close it; elsewhere they are text. The possessive
+# quantifiers keep matching linear, and the stack flat, on very long fields.
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 _ENCLOSED = _QUOTED_TEXT + r'"(?=,|\z)'
 _FIELD = rf"(?>{_ENCLOSED}|[^,]*+)"

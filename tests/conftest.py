@@ -58,3 +58,10 @@ def sql(book_dir: str) -> Callable[[str], pd.DataFrame]:
 @pytest.fixture
 def output(spark: SparkSession, tmp_path: Path) -> OutputFolder:
     return OutputFolder(spark, str(tmp_path / "output"))
+
+
+@pytest.fixture
+def query_output(output: OutputFolder, monkeypatch: pytest.MonkeyPatch) -> OutputFolder:
+    """The folder into which a ready-made query writes during the test."""
+    monkeypatch.setattr(OutputFolder, "scratch", lambda *_: output)
+    return output

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -95,6 +96,28 @@ def test_a_single_cluster_needs_no_feature(customers, recipe):
     assert [(row["n_test"], row["mean_abs_attribution"]) for row in lone.attribution_summary()] == [(10, 0)] * 4
 
 
+@pytest.fixture(scope="module")
+def one_forest_for_the_book():
+    """Let the ready-made queries share the forest that each would otherwise train for itself."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(explanation, "_surrogate", cache(explanation._surrogate))
+        yield
+
+
+@pytest.mark.usefixtures("one_forest_for_the_book")
+def test_the_attributions_of_the_book_add_up(spark, book_dir):
+    values, phi = to_pandas(explanation.shapley_values(spark, book_dir)), [f"phi{i}" for i in range(1, 7)]
+    np.testing.assert_allclose(values["base_value"] + values[phi].sum(axis=1), values["probability"], atol=1e-12)
+    totals = values.groupby("customer_id")[["probability", "base_value", *phi]].sum()
+    np.testing.assert_allclose(totals - [1, 1, 0, 0, 0, 0, 0, 0], 0, atol=1e-12)
+
+    summary = to_pandas(explanation.shapley_summary(spark, book_dir), "attribution_rank")
+    np.testing.assert_allclose(summary["mean_abs_attribution"], sorted(values[phi].abs().mean(), reverse=True))
+    importances = to_pandas(explanation.feature_importances(spark, book_dir), "importance_rank")["importance"]
+    assert importances.is_monotonic_decreasing and importances.sum() == pytest.approx(1)
+
+
+@pytest.mark.usefixtures("one_forest_for_the_book")
 def test_the_forest_predicts_held_out_members_about_as_well_as_cluster_means(spark, book_dir, sql):
     export = sql("FROM customer_export ORDER BY customer_id")
     result = to_pandas(explanation.surrogate_forest(spark, book_dir))

@@ -109,6 +109,7 @@ def test_centres_follow_the_feed_and_resume_after_a_stop(book, model, output, sq
     follow_feed(book.updates.where("exported_at < '2025-05-15'"), model, sizes, output)
     after_closed_months = book.updates.where("exported_at >= '2025-05-01'")
     result = to_pandas(follow_feed(after_closed_months, model, sizes, output), "month_start", "cluster")
+    assert_same_rows(monitoring.minibatch_center_updates(book.spark, book.folder), result)
 
     updates = sql(f"WITH {SCORED_UPDATES} SELECT *, date_trunc('month', exported_at)::DATE AS batch FROM updates")
     centres, weights = model.centres.positions.copy(), np.array([sizes.get(c, 0) for c in model.centres.clusters])

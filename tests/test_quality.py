@@ -10,7 +10,7 @@ from cohortwise.queries import quality as queries
 from cohortwise.queries.shared_sql import model_vectors
 from cohortwise.runtime import local_table
 from tests import brute_force
-from tests.tables import DIMS, assert_scalable, member_vectors, to_pandas, vector_table
+from tests.tables import DIMS, assert_scalable, member_vectors, to_pandas, vector_table, written_csv
 
 
 def _estimates(table, dims) -> np.ndarray:
@@ -69,13 +69,20 @@ def test_the_estimate_holds_for_overlap_heavy_tails_and_a_mass_of_copies(spark):
     assert np.abs(errors).max() < 0.03 and np.abs(errors).mean() < 0.01
 
 
-def test_the_profile_orders_each_cluster(spark, book_dir, sql):
+def test_the_profile_orders_each_cluster(spark, book_dir, sql, query_output):
     result = to_pandas(queries.silhouette_profile(spark, book_dir))
     exact = brute_force.silhouettes(*member_vectors(sql))[:, 2]
     np.testing.assert_allclose(result["silhouette_score"], exact, atol=0.01)
     for _, members in result.sort_values(["silhouette_score", "customer_id"]).groupby("cluster"):
         assert members["position_in_cluster"].tolist() == list(range(1, len(members) + 1))
         assert set(members["cluster_size"]) == {len(members)}
+    histogram = written_csv(query_output, "histogram.csv")
+    assert histogram["n_customers"].tolist() == np.histogram(result["silhouette_score"], 50)[0].tolist()
+
+
+def test_a_sample_larger_than_the_book_gives_its_exact_silhouette(spark, book_dir, sql):
+    scores = brute_force.silhouettes(*member_vectors(sql))[:, 2]
+    assert queries.silhouette_sampled(spark, book_dir).first() == (len(scores), pytest.approx(scores.mean()))
 
 
 def test_every_saved_run_is_scored(spark, book_dir, sql):

@@ -113,4 +113,5 @@ def test_a_scatter_sample_is_capped_by_its_own_percentile(book, sql):
     valued = sql("FROM customer_export WHERE isfinite(actual_cltv)").set_index("customer_id")
     raw = valued["actual_cltv"].reindex(sample.index)
     assert len(sample) == 200
+    assert exports.scatter_sample(book.spark, book.folder).count() == book.members().count()
     assert sample["cltv_capped"].tolist() == pytest.approx(raw.clip(upper=raw.quantile(0.99)).tolist(), nan_ok=True)

@@ -11,17 +11,17 @@ import pytest
 from cohortwise import cli
 from cohortwise.columns import FEATURES, LIFETIME_VALUES, MONEY_FEATURES
 from cohortwise.operators.rows import SkippedSettingWarning
-from cohortwise.plans import refresh, segmentation, stability
+from cohortwise.plans import segmentation, stability
 from cohortwise.plans.sweep import run_sweep
 from cohortwise.queries import runs as queries
+from cohortwise.queries.monitoring_sql import EXPORT_REFRESH_MERGE
 from cohortwise.settings import Settings, preset_file
 from cohortwise.sources import runs
 from cohortwise.sources.output import OutputFolder
 from tests import brute_force
-from tests.tables import blobs, robust_vectors, to_pandas, vector_table, written_csv
+from tests.tables import assert_same_rows, blobs, robust_vectors, to_pandas, vector_table, written_csv
 
 QUICK = {"forest_trees": 10, "forest_depth": 3}
-UNEXPLAINED = {"disable_explanation": True}
 
 
 def _assert_good_kmeans(vectors: np.ndarray, labels: np.ndarray, k_values: range, allowance: float = 1.15) -> None:
@@ -46,6 +46,12 @@ def finished(spark, book, tmp_path_factory) -> OutputFolder:
     return folder
 
 
+@pytest.fixture
+def unexplained(monkeypatch) -> None:
+    """Spare a test the forest, which other tests cover."""
+    monkeypatch.setattr(segmentation, "_explanation", lambda _: {})
+
+
 def test_all_outputs_describe_the_written_assignments(finished, sql):
     assignments = written_csv(finished, "assignments.csv")
     members = sql("FROM customer_export").merge(assignments, how="outer").sort_values("customer_id")
@@ -66,6 +72,10 @@ def test_all_outputs_describe_the_written_assignments(finished, sql):
     assert f"- Clusters: {metrics['n_clusters']}" in Path(finished.path_of("report.md")).read_text()
 
 
+def test_the_same_settings_give_the_same_clusters(spark, book_dir, finished, unexplained):
+    assert_same_rows(queries.segmentation_run(spark, book_dir), written_csv(finished, "assignments.csv"))
+
+
 def test_the_saved_model_reproduces_the_assignments(finished, book):
     run = runs.SavedRun.load(finished)
     scored = run.model.score(book.export).select("customer_id", "cluster")
@@ -104,12 +114,31 @@ def test_an_unfinished_run_is_not_read(output):
         runs.SavedRun.load(output)
 
 
-@pytest.mark.parametrize("preset", ["minibatch", "svd", "whitened"])
-def test_the_other_setups_fit_their_own_vectors(book, preset):
-    result = segmentation.segment(book.export, Settings.preset(preset))
-    members = to_pandas(result.model.recipe.apply(result.members))
-    vectors = members[list(result.model.recipe.dims)].to_numpy()
-    _assert_good_kmeans(vectors, members["cluster"].to_numpy(), result.settings.k_values)
+@pytest.mark.parametrize(
+    ("query", "k_values"),
+    [
+        (queries.segmentation_run_minibatch, range(6, 11)),
+        (queries.segmentation_run_svd, range(6, 11)),
+        (queries.segmentation_run_whitened, range(9, 10)),
+    ],
+)
+def test_the_other_setups_fit_their_own_vectors(spark, book, query_output, unexplained, query, k_values):
+    labels = to_pandas(query(spark, book.folder))["cluster"].to_numpy()
+    recipe = runs.SavedRun.load(query_output).model.recipe
+    _assert_good_kmeans(to_pandas(recipe.apply(book.export))[list(recipe.dims)].to_numpy(), labels, k_values)
+
+
+def test_the_ward_setup_cuts_the_exact_hierarchy(spark, book_dir, sql, unexplained):
+    labels = to_pandas(queries.segmentation_run_ward(spark, book_dir))["cluster"]
+    cuts = brute_force.ward_cuts(robust_vectors(sql("FROM customer_export"), MONEY_FEATURES), range(6, 11))
+    assert brute_force.adjusted_rand(labels, cuts[labels.nunique()]) == 1
+
+
+def test_the_default_setup_falls_back_when_the_book_is_too_small_for_density(spark, book_dir, sql, unexplained):
+    vectors = robust_vectors(sql("FROM customer_export"), LIFETIME_VALUES)
+    result = to_pandas(queries.segmentation_run_auto(spark, book_dir))
+    assert brute_force.hdbscan(vectors, 100, 100).max() < 1 and set(result["algorithm_used"]) == {"kmeans"}
+    _assert_good_kmeans(vectors, result["cluster"].to_numpy(), range(3, 13))
 
 
 def test_ward_and_optional_samples(spark):
@@ -158,14 +187,13 @@ def test_a_sparse_csv_falls_back_to_kmeans_and_survives_a_failed_explanation(spa
     assert "- Algorithm used: kmeans" in Path(output.path_of("report.md")).read_text()
 
 
-def test_portfolios_are_run_and_archived_apart(book, output, sql):
-    files = {"MID": preset_file("portfolio_mid"), "DIGITAL": preset_file("portfolio_digital")}
-    assert segmentation.run_portfolios(book.export, output, files, **UNEXPLAINED) == ["MID", "DIGITAL"]
+def test_portfolios_are_run_and_archived_apart(spark, book, query_output, sql, unexplained):
+    result, output = to_pandas(queries.portfolio_segmentation_runs(spark, book.folder)), query_output
     chosen = "upper(active_customer) = 'Y' AND upper(insp_flag) IS DISTINCT FROM 'Y'"
     setups = (("MID", MONEY_FEATURES, range(6, 11)), ("DIGITAL", LIFETIME_VALUES, range(5, 10)))
     for portfolio, logged, k_values in setups:
         customers = sql(f"FROM customer_export WHERE customer_portfolio = '{portfolio}' AND {chosen} ORDER BY 1")
-        assignments = written_csv(output / portfolio, "assignments.csv").sort_values("customer_id")
+        assignments = result[result["customer_portfolio"] == portfolio]
         assert assignments["customer_id"].tolist() == customers["customer_id"].tolist()
         _assert_good_kmeans(robust_vectors(customers, logged), assignments["cluster"].to_numpy(), k_values)
         report = Path(output.path_of(f"{portfolio}/report.md")).read_text()
@@ -174,21 +202,20 @@ def test_portfolios_are_run_and_archived_apart(book, output, sql):
 
     before = _contents(output.path_of("DIGITAL"))
     with pytest.warns(UserWarning, match="no customers"):
-        again = dict.fromkeys(["MID", "MARINE"], files["MID"])
-        segmentation.run_portfolios(book.export, output, again, k_max=6, **UNEXPLAINED)
+        again = dict.fromkeys(["MID", "MARINE"], preset_file("portfolio_mid"))
+        segmentation.run_portfolios(book.export, output, again, k_max=6)
     assert output.read_json("MID/metrics.json")["n_clusters"] == 6
     assert _contents(output.path_of("DIGITAL")) == before
 
 
-def test_resegmenting_replaces_only_an_unfinished_run(book, output):
+@pytest.mark.usefixtures("query_output", "unexplained")
+def test_resegmenting_replaces_only_an_unfinished_run(spark, book_dir, output, sql):
     """The cut-off manifest is made up for the test."""
     output.write_json("run-1/run.json", {"finished": True})
     output.write_text("run-2/run.json", '{"fini')
     before = _contents(output.path_of("run-1"))
-    customers = refresh.refresh_export(book.export, book.updates, output)
-    settings = Settings.preset("preferred", **UNEXPLAINED)
-    result = to_pandas(refresh.resegment(customers, book.assignments(), output, settings))
-    vectors = robust_vectors(to_pandas(customers), MONEY_FEATURES)
+    result = to_pandas(queries.quarterly_resegmentation(spark, book_dir))
+    vectors = robust_vectors(sql(EXPORT_REFRESH_MERGE), MONEY_FEATURES)
     _assert_good_kmeans(vectors, result["new_cluster"].to_numpy(), range(6, 11))
     counts = written_csv(output, "run-2/transitions.csv")
     assert sorted(counts["n_customers"]) == sorted(result.value_counts(["old_cluster", "new_cluster"], dropna=False))
@@ -208,6 +235,21 @@ def test_the_sweep_ranks_every_combination(spark, book, output):
         run_sweep(spark, "unread.csv", output.path, settings, algorithms=["kmeans", "spectral"])
 
 
+def test_a_sweep_without_density_clusters_reports_kmeans_throughout(spark, book_dir):
+    ranked = to_pandas(queries.settings_sweep(spark, book_dir))
+    assert set(ranked["algorithm_used"]) == {"kmeans"} and ranked["n_clusters"].between(3, 12).all()
+    assert ranked.groupby("recipe")["silhouette"].nunique().tolist() == [1, 1]
+
+
+def test_the_preferred_clusters_are_fairly_stable(spark, book_dir, finished):
+    k = finished.read_json("metrics.json")["n_clusters"]
+    seeds = to_pandas(queries.seed_stability(spark, book_dir))
+    resamples = to_pandas(queries.bootstrap_stability(spark, book_dir))
+    assert set(seeds["k_a"][seeds["seed_a"] == 42]) == set(resamples["k"]) == {k}
+    for table in (seeds, resamples):
+        assert len(table) == 10 and table["adjusted_rand"].between(0.5, 1).all()
+
+
 def test_seeds_are_compared_by_their_written_assignments(book, output, sql):
     pairs = stability.seed_stability(book.export, output, Settings.preset("preferred", kmeans_n_init=1)).collect()
     labels = pd.read_parquet(output.path_of("assignments.parquet")).sort_values("customer_id")
