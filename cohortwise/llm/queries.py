@@ -7,11 +7,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwise.llm.embeddings import embedding_duplicates
+from cohortwise.llm.jaccard import JaccardJoin
 from cohortwise.llm.language import identify_languages, train_language_model
 from cohortwise.llm.packing import pack_documents
 from cohortwise.llm.pieces import encode_pieces
 from cohortwise.llm.quality import COUNTS, judge_quality
 from cohortwise.llm.sharding import assign_shards
+from cohortwise.llm.templates import drop_recurring_lines
 from cohortwise.llm.token_counts import length_histogram, token_lengths
 from cohortwise.llm.token_files import read_token_files, write_token_files
 from cohortwise.llm.vocabularies import PIECE_MODEL, WORD_MODEL, tokenizer_file
@@ -37,6 +40,12 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", F.col("cutoffs").isNotNull().alias("certified"))
 
 
+def line_templates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Return every text without the lines whose template occurs in five or more different texts."""
+    cleaned = drop_recurring_lines(_table(spark, sf_dir, "documents"))
+    return cleaned.select("document.doc_id", "text", "n_lines", "n_dropped")
+
+
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count documents by encoded length, with the quantile and the truncated total at every length."""
     return length_histogram(token_lengths(_table(spark, sf_dir, "documents"), tokenizer_file(PIECE_MODEL)))
@@ -53,6 +62,11 @@ def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def embedding_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the embeddings of each label that are linked by a cosine of 0.93 or more, and keep one of each group."""
+    return embedding_duplicates(_table(spark, sf_dir, "embeddings"), threshold=0.93, within="label")
+
+
 def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all token ids as grammar-compressed shards, and return each document's place and checksum from them."""
     folder = new_folder(spark, "tokens")
@@ -67,5 +81,11 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def jaccard_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of 0.9 or more between their three-word shingles."""
+    join = JaccardJoin(_table(spark, sf_dir, "documents"), n_words=3, threshold=0.9)
+    return join.classes().select("doc_id", "n_shingles", "component_id", "class_size", "kept")
+
+
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
