@@ -50,6 +50,11 @@ def row_slices(rows: int, width: int, cells: int = MATRIX_CELLS) -> Iterator[sli
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """Concatenate the integer ranges with the given starts and lengths."""
+    return np.arange(lengths.sum()) + np.repeat(starts + lengths - np.cumsum(lengths), lengths)
+
+
 def groups(keys: np.ndarray) -> Iterator[tuple[object, np.ndarray]]:
     """Yield each distinct key with the positions at which it occurs."""
     order = np.argsort(keys, kind="stable")

@@ -53,6 +53,11 @@ def percent(part: str, whole: str) -> str:
     return f"try_divide(100D * {part}, {whole})"
 
 
+def unless_constant(spread: str, expression: str) -> str:
+    """Aggregate a variance or deviation, with exactly 0 for equal values; merging partitions leaves a residue."""
+    return f"{spread}({expression}) * int(min({expression}) < max({expression}))"
+
+
 def clamp(expression: str, low: float | None = None, high: float | None = None) -> str:
     """Limit a value to a range that may be open at either end. Unlike ``least``, this keeps nulls."""
     cases = [

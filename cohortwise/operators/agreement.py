@@ -1,19 +1,16 @@
 """How two labellings of the same customers relate. Everything derives from their table of counts."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortwise.columns import NOISE
 from cohortwise.functions.sql import literal, percent, quoted
 from cohortwise.operators.points import count_copies
-from cohortwise.runtime import collect_bounded, local_table, materialise
-
-# Runs are compared side by side as columns, so there must not be many.
-MAX_RUNS = 256
+from cohortwise.runtime import broadcast_if_small, materialise
 
 
 def side_by_side(assignments: DataFrame, key: str, by: str, runs: Sequence[str], names: Sequence[str]) -> DataFrame:
@@ -24,20 +21,49 @@ def side_by_side(assignments: DataFrame, key: str, by: str, runs: Sequence[str],
 
 
 def run_agreement(assignments: DataFrame, key: str, by: str) -> DataFrame:
-    """Compare every two runs that share customers; see :func:`agreement`. They are named ``run_a`` and ``run_b``."""
-    runs = sorted(collect_bounded(assignments.select(by).distinct(), "runs to compare", MAX_RUNS)[by].to_pylist())
-    names = [f"run{number}" for number in range(len(runs))]
-    pairs = list(combinations(range(len(runs)), 2))
-    if not pairs:
-        schema = "run_a string, run_b string, n_common bigint, adjusted_rand double, adjusted_mutual_info double"
-        return local_table(assignments.sparkSession, [], schema)
-    counts = contingency(side_by_side(assignments, key, by, runs, names), [(names[a], names[b]) for a, b in pairs])
-    return agreement(counts).selectExpr(
-        f"{literal([runs[a] for a, _ in pairs])}[pair] AS run_a",
-        f"{literal([runs[b] for _, b in pairs])}[pair] AS run_b",
-        "n_common",
-        "adjusted_rand",
-        "adjusted_mutual_info",
+    """Compare every two runs that share customers; see :func:`agreement`. They are named ``run_a`` and ``run_b``.
+
+    Pairs are formed from each customer's own runs, once for all customers with the same labels.
+    """
+    labels = F.expr(f"sort_array(collect_list(struct({quoted(by)} AS run, cluster))) AS labels")
+    counts = (
+        count_copies(assignments.groupBy(key).agg(labels), ["labels"])
+        .selectExpr("*", "posexplode(labels) AS (place, second)")
+        .selectExpr("weight", "second", "explode(slice(labels, 1, place)) AS first")
+        .groupBy(*map(F.expr, ("struct(first.run AS run_a, second.run AS run_b) pair", "first.cluster a", "second.cluster b")))
+        .agg(F.expr("sum(weight) AS n"))
+    )
+    return agreement(materialise(counts)).select("pair.*", "n_common", "adjusted_rand", "adjusted_mutual_info")
+
+
+def match_clusters(assignments: DataFrame, key: str, by: str, base: str) -> DataFrame:
+    """Find for each cluster of every other run the ``base_cluster``, of run ``base``, that overlaps it most.
+
+    The overlap is the ``jaccard`` index over the customers assigned in both runs, and ties go to the lowest cluster.
+    ``is_match`` says that the two are each other's best. Noise counts towards the sizes but is no cluster.
+    """
+    others = assignments.where(F.col(by) != base).select(key, F.col(by).alias("pair"), F.col("cluster").alias("a"))
+    based = assignments.where(F.col(by) == base).select(key, F.col("cluster").alias("b"))
+    counts = materialise(others.join(based, key, "left").groupBy("pair", "a", "b").agg(F.expr("count(*) AS n")))
+    best = (
+        with_margins(counts.where("b IS NOT NULL"))
+        .where(f"a != {NOISE} AND b != {NOISE}")
+        .selectExpr("*", "n / (n_a + n_b - n) AS jaccard")
+        .selectExpr(
+            "*",
+            "row_number() OVER (PARTITION BY pair, a ORDER BY jaccard DESC, b) = 1 AS is_best",
+            "row_number() OVER (PARTITION BY pair, b ORDER BY jaccard DESC, a) = 1 AS is_match",
+        )
+        .where("is_best")
+    )
+    clusters = counts.where(f"a != {NOISE}").select("pair", "a").distinct()
+    return clusters.join(best, ["pair", "a"], "left").selectExpr(
+        f"pair AS {quoted(by)}",
+        "a AS cluster",
+        "b AS base_cluster",
+        "coalesce(n, 0) AS n_shared",
+        "coalesce(jaccard, 0D) AS jaccard",
+        "coalesce(is_match, false) AS is_match",
     )
 
 
@@ -58,12 +84,9 @@ def contingency(labels: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
 
 def with_margins(counts: DataFrame) -> DataFrame:
     """Add to a table of counts the sizes of both clusters, ``n_a`` and ``n_b``, and the pair's ``total``."""
-    return counts.repartition("pair").selectExpr(
-        "*",
-        "sum(n) OVER (PARTITION BY pair, a) AS n_a",
-        "sum(n) OVER (PARTITION BY pair, b) AS n_b",
-        "sum(n) OVER (PARTITION BY pair) AS total",
-    )
+    totals = counts.groupBy("pair").agg(F.expr("sum(n) AS total"))
+    margins = (f"sum(n) OVER (PARTITION BY pair, {side}) AS n_{side}" for side in "ab")
+    return counts.join(broadcast_if_small(totals), "pair").selectExpr("*", *margins)
 
 
 def agreement(counts: DataFrame) -> DataFrame:
@@ -127,16 +150,16 @@ def transitions(moves: DataFrame, source: str, target: str) -> DataFrame:
     the two clusters' fractions of their own runs.
     """
     sides = moves.select(source, target).toDF("from_cluster", "to_cluster")
-    counts = count_copies(sides, sides.columns)
+    counts = materialise(count_copies(sides, sides.columns))
+    runs = counts.selectExpr(*(f"sum(nvl2({side}_cluster, weight, 0)) AS `{side}`" for side in ("from", "to"))).first()
 
     def size(side: str) -> str:
         return f"sum(weight) OVER (PARTITION BY {side}_cluster)"
 
     def share(side: str) -> str:
-        run = f"sum(nvl2({side}_cluster, weight, 0)) OVER ()"
-        return f"nvl2({side}_cluster, try_divide({size(side)}, {run}), NULL) AS {side}_share"
+        return f"nvl2({side}_cluster, try_divide({size(side)}, {runs[side] or 0}L), NULL) AS {side}_share"
 
-    return counts.coalesce(1).selectExpr(
+    return counts.selectExpr(
         "from_cluster",
         "to_cluster",
         "weight AS n_customers",

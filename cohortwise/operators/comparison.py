@@ -10,14 +10,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.columns import LOW_SEGMENTS, PREMIUM_SEGMENTS, SEGMENT, SEGMENTS, VALUE
-from cohortwise.functions.sql import finite, is_in, literal, percent
+from cohortwise.columns import LOW_SEGMENTS, NOISE, PREMIUM_SEGMENTS, SEGMENT, SEGMENTS, VALUE
+from cohortwise.functions.sql import finite, is_in, literal, percent, unless_constant
 from cohortwise.operators.quantiles import stack_values
-from cohortwise.runtime import collect_bounded, local_table, materialise
+from cohortwise.runtime import collect_bounded, collect_if_small, local_table, materialise
 
-# A cross-tab has a column per segment, so a column of free text cannot serve as one.
+# A cross-tab gets a column for each of at most this many segments.
 MAX_SEGMENTS = 10_000
 
+# A mean this small beside the values themselves is what rounding leaves of a sum of 0.
+_CANCELLED = 1e-14
+
 
 @dataclass(frozen=True)
 class Tiers:
@@ -54,14 +57,26 @@ def value_tiers(counts: DataFrame, size: int = 3) -> Tiers:
     return Tiers(ordered[:size], ordered[-size:], mean_values)
 
 
-def occurring_segments(counts: DataFrame) -> list[str]:
-    """List the segments that members have, in text order."""
-    segments = counts.select(SEGMENT).where(f"{SEGMENT} IS NOT NULL").distinct()
-    return sorted(collect_bounded(segments, "distinct segments", MAX_SEGMENTS)[SEGMENT].to_pylist())
+def occurring_segments(counts: DataFrame) -> list[str] | None:
+    """List the segments that members have, in text order; None if there are more than ``MAX_SEGMENTS``."""
+    segments = collect_if_small(counts.select(SEGMENT).where(f"{SEGMENT} IS NOT NULL").distinct(), MAX_SEGMENTS)
+    return None if segments is None else sorted(segments[SEGMENT].to_pylist())
+
+
+def largest_share(counts: DataFrame) -> float | None:
+    """Return the largest cluster's share of all members, noise included; None if all are noise."""
+    sizes = counts.groupBy("cluster").agg(F.expr("sum(n) AS size"))
+    return sizes.selectExpr(f"max(size) FILTER (WHERE cluster != {NOISE}) / sum(size)").first()[0]
+
 
+def crosstab(counts: DataFrame, segments: Sequence[str] | None) -> DataFrame:
+    """Give a row per cluster and a column of counts per segment; members without a segment are left out.
 
-def wide_crosstab(counts: DataFrame, segments: Sequence[str]) -> DataFrame:
-    """Give a row per cluster and a column of counts per segment; members without a segment are left out."""
+    Without a list of segments, there is a row for each cluster and segment that occur together instead.
+    """
+    if segments is None:
+        listed = counts.where(f"{SEGMENT} IS NOT NULL").selectExpr("cluster", SEGMENT, "n AS n_customers")
+        return listed.orderBy("cluster", SEGMENT)
     by_segment = F.expr(f"map_from_entries(collect_list(struct({SEGMENT}, n))) AS sizes")
     rows = counts.where(is_in(SEGMENT, segments)).groupBy("cluster").agg(by_segment)
     rows = rows.coalesce(1).sortWithinPartitions("cluster")
@@ -79,9 +94,9 @@ def _distinct_headers(names: Sequence[str]) -> list[str]:
     return list(headers.values())
 
 
-def cluster_composition(counts: DataFrame, segments: Sequence[str]) -> DataFrame:
-    """Give every cluster's members by segment, zeros included, in percent of those that have a segment."""
-    return _zero_filled(counts.where(f"{SEGMENT} IS NOT NULL"), segments).selectExpr(
+def cluster_composition(counts: DataFrame, segments: Sequence[str] | None) -> DataFrame:
+    """Give every cluster's members by segment, in percent of those that have one; listed segments get zeros too."""
+    return _zero_filled(counts.where(f"{SEGMENT} IS NOT NULL"), segments or []).selectExpr(
         "cluster",
         SEGMENT,
         "n AS n_customers",
@@ -216,8 +231,8 @@ def group_homogeneity(members: DataFrame, features: Sequence[str], segments: Seq
         .groupBy(*keys, "slot")
         .agg(
             F.expr("count(value) AS n_values"),
-            F.expr("avg(value) AS mean_value"),
-            F.expr("stddev_samp(value) AS deviation"),
+            F.expr(f"if(abs(avg(value)) <= {_CANCELLED}D * avg(abs(value)), 0D, avg(value)) AS mean_value"),
+            F.expr(f"{unless_constant('stddev_samp', 'value')} AS deviation"),
         )
         .selectExpr(
             *keys,

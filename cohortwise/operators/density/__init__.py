@@ -8,6 +8,7 @@ result does not depend on the order or layout of the rows.
 """
 
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,12 +18,13 @@ from cohortwise.columns import NOISE
 from cohortwise.operators.density import collected, distributed
 from cohortwise.operators.density.edges import can_collect, outline_fragments
 from cohortwise.operators.density.fragments import fold_within_blocks
-from cohortwise.operators.neighbours import into_blocks
+from cohortwise.operators.neighbours import Blocks, into_blocks
+from cohortwise.runtime import TooLargeError
 
 
 @dataclass(frozen=True)
 class DensityFit:
-    """The distinct points with their ``cluster``, numbered from 0 by size or -1 for noise."""
+    """The distinct points with their ``core`` distance and ``cluster``, numbered from 0 by size or -1 for noise."""
 
     points: DataFrame
     n_clusters: int
@@ -38,9 +40,16 @@ def fit_density(
     """
     min_samples = min_samples or min_cluster_size
     if (points.agg(F.sum("weight")).first()[0] or 0) < max(min_samples + 1, 2 * min_cluster_size):
-        return DensityFit(points.withColumn("cluster", F.lit(NOISE)), 0)
+        return DensityFit(points.selectExpr("*", "double('inf') AS core", f"{NOISE} AS cluster"), 0)
     blocks = fold_within_blocks(into_blocks(points, dims, min_samples), min_cluster_size, min_samples)
     outlines = outline_fragments(blocks)
-    method = collected if can_collect(outlines) else distributed
-    labelled, n_clusters = method.label_points(blocks, outlines, min_cluster_size)
-    return DensityFit(labelled.select(*dims, "weight", "cluster"), n_clusters)
+    labelled, n_clusters = _label_points(blocks, outlines, min_cluster_size)
+    return DensityFit(labelled.select(*dims, "weight", "core", "cluster"), n_clusters)
+
+
+def _label_points(blocks: Blocks, outlines: DataFrame, min_size: int) -> tuple[DataFrame, int]:
+    """Work in memory if the fragments fit, and hand over to the shuffles if their edges turn out not to."""
+    if can_collect(outlines):
+        with suppress(TooLargeError):
+            return collected.label_points(blocks, outlines, min_size)
+    return distributed.label_points(blocks, outlines, min_size)

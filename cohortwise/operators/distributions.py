@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from cohortwise.functions.sql import clamp, finite, literal, quoted
 from cohortwise.operators.points import count_copies
 from cohortwise.operators.quantiles import quantiles, stack_values
-from cohortwise.runtime import broadcast_if_small, concurrently, cores, materialise
+from cohortwise.runtime import broadcast_if_small, concurrently, materialise, partitions_for
 
 # A value this close to a fence or a bin edge counts as on it, whatever the rounding of either.
 _SLACK = 1e-9
 
+# Every value meets every point of its curve, so a task takes far fewer values than a shuffle would give it.
+_VALUES_PER_TASK = 500_000
+
 
 def box_stats(members: DataFrame, features: Sequence[str], whisker: float = 1.5) -> DataFrame:
     """Give each cluster's and feature's quartiles, whiskers and counts of outliers beyond the fences."""
@@ -78,10 +81,11 @@ def density_curves(frame: DataFrame, features: Sequence[str], by: Sequence[str],
             "if(low < high, deviation * pow(n_values, -0.2D), NULL) AS bandwidth",
         )
     )
+    n_values = curves.coalesce(1).selectExpr("coalesce(sum(n_values), 0)").first()[0]
     every_point, x = f"explode(sequence(0, {points - 1})) AS point", f"(low + point * (high - low) / {points - 1})"
     kernels = (
         count_copies(values, [*keys, "value"])
-        .repartition(cores(frame.sparkSession))
+        .repartition(partitions_for(frame.sparkSession, n_values, _VALUES_PER_TASK))
         .join(broadcast_if_small(curves), keys)
         .selectExpr("curve", "value", "weight", "low", "high", "bandwidth", every_point)
         .groupBy("curve", "point")
@@ -111,13 +115,14 @@ def feature_correlations(members: DataFrame, features: Sequence[str]) -> DataFra
     pairs = list(combinations_with_replacement(features, 2))
     cleaned = members.selectExpr("cluster", *(f"{finite(quoted(name))} AS {quoted(name)}" for name in features))
     stacked = ", ".join(f"{number}, {quoted(a)}, {quoted(b)}" for number, (a, b) in enumerate(pairs))
+    both_vary = " AND ".join(f"min({x}) < max({x})" for x in ("nvl2(b, a, NULL)", "nvl2(a, b, NULL)"))
     first, second = (f"{literal(names)}[pair]" for names in zip(*pairs))
     return (
         cleaned.selectExpr("cluster", f"stack({len(pairs)}, {stacked}) AS (pair, a, b)")
         .groupBy("cluster", "pair")
         .agg(
             F.expr("regr_count(a, b) AS n_pairs"),
-            F.expr("try_divide(regr_sxy(a, b), sqrt(regr_sxx(a, b)) * sqrt(regr_syy(a, b))) AS r"),
+            F.expr(f"try_divide(if({both_vary}, regr_sxy(a, b), NULL), sqrt(regr_sxx(a, b)) * sqrt(regr_syy(a, b))) r"),
         )
         .selectExpr(
             "cluster",

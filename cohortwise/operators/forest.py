@@ -3,35 +3,43 @@
 MLlib's forest keeps a bootstrap count per row and tree, many times the size of the data, and
 cannot balance classes within each bootstrap. Here rows are first binned and counted, which leaves
 a table that hardly grows with the input, and a Poisson draw on each count bootstraps all the rows
-behind it. For each level, tasks emit histograms per tree, and a shuffle by tree adds them up and
-picks the splits.
+behind it. For each level, tasks emit sparse histograms per tree, and a shuffle by tree adds them up
+and picks the splits.
+
+More clusters get deeper trees and finer bins. Trees are grown and applied in groups of bounded size,
+so no process holds more than one group, however many clusters there are.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.functions.arrays import chunks, column, matrix, row_slices
-from cohortwise.operators.points import count_copies
-from cohortwise.operators.profiles import cluster_sizes
-from cohortwise.runtime import TooLargeError, checkpoint, concurrently, cores
+from cohortwise.functions.arrays import CHUNK_ROWS, chunks, column, matrix, named, row_slices
+from cohortwise.functions.trees import NO_CUT, Trees, best_splits
+from cohortwise.operators.joins import join_skewed
+from cohortwise.operators.points import count_copies, distinct_points
+from cohortwise.runtime import checkpoint, cores, partition_count, partitions_for
+
+FEWEST_BINS = 32
+LEAST_DEPTH = 7
 
-BINS = 32
+# A group has as many trees as hold about this many class shares in their leaves.
+GROUP_VALUES = 2_000_000
 
-# The class weights at all leaves of all trees travel to every task, so their number is bounded.
-_MAX_LEAF_VALUES = 25_000_000
+_VOTES_AT_ONCE = 1 << 22
 
 
 @dataclass(frozen=True)
 class Binning:
-    """Upper bounds that cut each feature into at most ``BINS`` bins."""
+    """Upper bounds that cut each feature into bins."""
 
     dims: Sequence[str]
     thresholds: list[list[float]]
@@ -41,6 +49,11 @@ class Binning:
         """The names of the bin columns."""
         return [f"_bin_{dim}" for dim in self.dims]
 
+    @property
+    def size(self) -> int:
+        """The most bins that any feature has."""
+        return 1 + max(map(len, self.thresholds))
+
     def apply(self, vectors: DataFrame) -> DataFrame:
         """Add the bin columns."""
         splits = [[-math.inf, *np.nextafter(bounds, np.inf).tolist(), math.inf] for bounds in self.thresholds]
@@ -48,193 +61,253 @@ class Binning:
 
 
 @dataclass(frozen=True)
-class Splits:
-    """Complete binary trees, as one array per level with a row per tree and a column per node.
+class Forest:
+    """A fitted forest. Each of its ``groups`` holds the fields of :class:`Trees`.
 
-    A row goes right if its bin of the node's ``feature`` is above the node's ``cut``. A node that
-    found nothing to split sends every row left.
+    ``base_values`` are the clusters' mean shares at the roots, and ``importances`` each feature's share of a tree's
+    Gini decrease, averaged over the trees that split.
     """
 
-    features: tuple[np.ndarray, ...] = ()
-    cuts: tuple[np.ndarray, ...] = ()
-
-    def nodes(self, bins: np.ndarray, trees: np.ndarray) -> np.ndarray:
-        """Return the node below the last level that each row (columns) reaches in each given tree (rows)."""
-        node = np.zeros((len(trees), len(bins)), dtype=np.int64)
-        flat, row_starts = np.ascontiguousarray(bins, dtype=np.int8).ravel(), np.arange(len(bins)) * bins.shape[1]
-        for feature, cut in zip(self.features, self.cuts):
-            place = node + trees[:, None] * feature.shape[1]
-            node = 2 * node + (flat.take(row_starts + feature.take(place)) > cut.take(place))
-        return node
-
-
-@dataclass(frozen=True)
-class Forest:
-    """A fitted forest. ``leaves`` holds the balanced training weight by tree, leaf and class."""
-
     binning: Binning
     clusters: np.ndarray
-    splits: Splits
-    leaves: np.ndarray
-
-    def leaf_probabilities(self, tree: int) -> np.ndarray:
-        """Return one tree's class shares by leaf; all 0 for a leaf that no row reaches."""
-        weights = self.leaves[tree]
-        return weights / np.maximum(weights.sum(axis=1, keepdims=True), np.finfo(float).tiny)
-
-    def probabilities(self, bins: np.ndarray) -> np.ndarray:
-        """Average the class shares of the leaves that binned rows reach."""
-        total, everyone = np.zeros((len(bins), len(self.clusters))), np.arange(len(self.leaves))
-        for part in row_slices(len(everyone), len(bins)):
-            for tree, leaves in zip(everyone[part], self.splits.nodes(bins, everyone[part])):
-                total += self.leaf_probabilities(tree).take(leaves, axis=0)
-        return total / len(everyone)
+    groups: list[Broadcast]
+    n_trees: int
+    base_values: np.ndarray
+    importances: np.ndarray
 
     def with_prediction(self, vectors: DataFrame) -> DataFrame:
-        """Add ``predicted_cluster``, the most probable cluster."""
+        """Add ``predicted_cluster``, the most probable cluster. The votes of several groups meet in a shuffle."""
+        binned, names, clusters = self.binning.apply(vectors), self.binning.columns, self.clusters
+        if len(self.groups) > 1:
+            distinct = distinct_points(binned, names)
+            votes = self.averaged(distinct, ["vote"], lambda trees, bins: trees.votes(bins, len(clusters))[..., None])
+            winner = F.expr("min_by(target_cluster, struct(-vote, target_cluster)) AS predicted_cluster")
+            return join_skewed(binned, votes.groupBy(*names).agg(winner), names, sizes=distinct).drop(*names)
+        [group] = self.groups
 
         @F.arrow_udf("int")
         def predict(*bins: pa.Array) -> pa.Array:
-            distinct, copy_of = np.unique(np.column_stack(bins).astype(np.int8), axis=0, return_inverse=True)
-            return pa.array(self.clusters[self.probabilities(distinct).argmax(axis=1)][copy_of], pa.int32())
-
-        binned = self.binning.apply(vectors)
-        return binned.withColumn("predicted_cluster", predict(*self.binning.columns)).drop(*self.binning.columns)
-
-    def importances(self) -> np.ndarray:
-        """Return each feature's share of a tree's Gini decrease, averaged over the trees that split."""
-        decrease, children = np.zeros((len(self.leaves), len(self.binning.dims))), self.leaves
-        for feature in reversed(self.splits.features):
-            left, right = children[:, 0::2], children[:, 1::2]
-            children = left + right
-            gain = np.maximum(_purity(left, 2) + _purity(right, 2) - _purity(children, 2), 0.0)
-            np.add.at(decrease, (np.arange(len(feature))[:, None], feature), gain)
-        splitting = decrease[decrease.any(axis=1)]
-        return (splitting / splitting.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(splitting), 1)
-
-
-def fit_forest(training: DataFrame, dims: Sequence[str], trees: int = 300, depth: int = 7, seed: int = 42) -> Forest:
-    """Fit a forest that predicts ``cluster`` from the vectors of all rows."""
-    spark = training.sparkSession
-    binning, clusters = _describe(training, dims)
-    if trees * 2**depth * len(clusters) > _MAX_LEAF_VALUES:
-        raise TooLargeError(f"{len(clusters)} clusters are too many for {trees} trees of depth {depth}; use fewer")
-    keys = [*binning.columns, "cluster"]
-    counted = count_copies(binning.apply(training), keys)
-    counted = checkpoint(counted.repartition(cores(spark), *keys).sortWithinPartitions(*keys))
-
-    random, splits, balance = np.random.default_rng(seed), Splits(), None
-    for level in range(depth):
-        shuffled = random.random((trees, 2**level, len(dims))).argsort(axis=2)
-        options = shuffled[:, :, : math.ceil(math.sqrt(len(dims)))].astype(np.int8)
-        feature, cut, children = _Level(binning, clusters, splits, options, balance, seed).grow(counted)
-        splits = Splits((*splits.features, feature), (*splits.cuts, cut))
-        balance = _balance(children.sum(axis=1))
-    leaves = children * balance[:, None, :]
-
-    # A bootstrap of very few rows can come out empty; such a tree has no opinion and is left out.
-    used = leaves.any(axis=(1, 2))
-    splits = Splits(tuple(feature[used] for feature in splits.features), tuple(cut[used] for cut in splits.cuts))
-    return Forest(binning, clusters, splits, leaves[used])
-
-
-def _describe(training: DataFrame, dims: Sequence[str]) -> tuple[Binning, np.ndarray]:
-    """Find the clusters and the bins. Bins are narrower in the tails, where small clusters tend to lie."""
-    shares = ((1 - np.cos(np.linspace(0, np.pi, BINS + 1)[1:-1])) / 2).tolist()
-    bounds, sizes = concurrently(
-        training.sparkSession, lambda: training.approxQuantile(dims, shares, 0.0005), lambda: cluster_sizes(training)
-    )
+            distinct, copy_of = np.unique(np.column_stack(bins).astype(np.int32), axis=0, return_inverse=True)
+            parts = row_slices(len(distinct), len(clusters), _VOTES_AT_ONCE)
+            winners = [Trees(*group.value).votes(distinct[part], len(clusters)).argmax(axis=1) for part in parts]
+            return pa.array(clusters[np.concatenate(winners)][copy_of], pa.int32())
+
+        return binned.withColumn("predicted_cluster", predict(*names)).drop(*names)
+
+    def averaged(
+        self,
+        binned: DataFrame,
+        figures: Sequence[str],
+        measure: Callable[[Trees, np.ndarray], np.ndarray],
+        with_zeros: bool = False,
+    ) -> DataFrame:
+        """Give stored, distinct rows a row per ``target_cluster`` with some figures, averaged over all trees.
+
+        ``measure`` sums the figures over the trees of one group, by row of bins, cluster and figure.
+        """
+        names, clusters, n_trees = self.binning.columns, self.clusters, self.n_trees
+        schema = ", ".join([binned.schema.toDDL(), "target_cluster int", *(f"{name} double" for name in figures)])
+
+        def under(group: Broadcast) -> DataFrame:
+            def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for table in chunks(batches):
+                    for part in row_slices(table.num_rows, len(clusters) * len(figures), _VOTES_AT_ONCE):
+                        bins, copy_of = np.unique(matrix(table[part], names).astype(int), axis=0, return_inverse=True)
+                        values = measure(Trees(*group.value), bins)[copy_of] / n_trees
+                        rows, classes = np.nonzero(values.any(axis=2) | with_zeros)
+                        added = {"target_cluster": clusters[classes]} | named(figures, values[rows, classes])
+                        own = table[part].take(rows)
+                        yield from pa.table([*own.columns, *added.values()], [*own.column_names, *added]).to_batches()
+
+            return binned.mapInArrow(run, schema)
+
+        parts = reduce(DataFrame.union, map(under, self.groups))
+        if len(self.groups) == 1:
+            return parts
+        return parts.groupBy(*binned.columns, "target_cluster").agg(*(F.sum(name).alias(name) for name in figures))
+
+
+def fit_forest(
+    training: DataFrame, dims: Sequence[str], trees: int = 300, depth: int | None = None, seed: int = 42
+) -> Forest:
+    """Fit a forest that predicts ``cluster`` from the vectors of all rows.
+
+    By default trees may be half as deep again as a balanced tree with a leaf per cluster.
+    """
+    spark, sizes = training.sparkSession, count_copies(training, ["cluster"]).toArrow()
     if not sizes:
         raise ValueError("There are no clustered customers to train on")
-    return Binning(dims, [sorted(set(values)) for values in bounds]), np.array(sorted(sizes))
+    clusters, rows = np.sort(column(sizes, "cluster")).astype(np.int32), int(column(sizes, "weight").sum())
+    depth = depth or max(LEAST_DEPTH, math.ceil(1.5 * math.log2(len(clusters))))
+    binning = _fit_binning(training, dims, len(clusters))
+    keys = [*binning.columns, "cluster"]
+    tasks = partitions_for(spark, min(rows, binning.size ** len(dims)), CHUNK_ROWS)
+    counted = checkpoint(count_copies(binning.apply(training), keys).repartition(tasks, *keys).sortWithinPartitions(*keys))
+
+    groups, decreases, base_values, n_trees = [], [], np.zeros(len(clusters)), 0
+    per_tree = min(rows, 2**depth * len(clusters))
+    while lacking := trees - len(decreases):
+        count = min(lacking, max(GROUP_VALUES // per_tree, 1))
+        growth = _Growth(binning, clusters, count, (seed, len(groups)))
+        growth.run(counted, depth)
+        grown = growth.finished()
+        groups.append(spark.sparkContext.broadcast(tuple(grown)))
+        decreases.extend(growth.decrease)
+        present = growth.class_counts[grown.roots] > 0
+        base_values += (present / present.sum(axis=1, keepdims=True)).sum(axis=0)
+        n_trees, per_tree = n_trees + len(grown.roots), max(len(grown.shares) // count, len(clusters))
+    shares = [decrease / decrease.sum() for decrease in decreases if decrease.any()] or [np.zeros(len(dims))]
+    return Forest(binning, clusters, groups, max(n_trees, 1), base_values / max(n_trees, 1), np.mean(shares, axis=0))
+
+
+def _fit_binning(training: DataFrame, dims: Sequence[str], clusters: int) -> Binning:
+    """Take bins enough for two features to tell all clusters apart, narrower in the tails where small ones lie."""
+    bins = max(FEWEST_BINS, math.ceil(4 * clusters ** (1 / min(len(dims), 2))))
+    shares = ((1 - np.cos(np.linspace(0, np.pi, bins + 1)[1:-1])) / 2).tolist()
+    return Binning(dims, [sorted(set(values)) for values in training.approxQuantile(dims, shares, 0.016 / bins)])
+
+
+class _Growth:
+    """One group of trees while it grows. A node is open while it is a leaf with several classes."""
+
+    def __init__(self, binning: Binning, clusters: np.ndarray, count: int, seed: tuple[int, int]) -> None:
+        self._binning, self._clusters, self._seed = binning, clusters, seed
+        self._tree_of = self._open = np.arange(count)
+        self._trees = Trees(np.arange(count), 0, np.zeros(count, int), np.full(count, NO_CUT, np.int32), np.arange(count))
+        self._weight = np.zeros(count)
+        self._leaf, self._class, self._held = np.empty(0, int), np.empty(0, int), np.empty(0)
+        self.class_counts: np.ndarray | None = None
+        self.decrease = np.zeros((count, len(binning.dims)))
+
+    def run(self, counted: DataFrame, depth: int) -> None:
+        random, width = np.random.default_rng(self._seed), len(self._binning.dims)
+        while len(self._open) and self._trees.depth < depth:
+            options = random.random((len(self._open), width)).argsort(axis=1)[:, : math.ceil(math.sqrt(width))]
+            starts = np.searchsorted(self._tree_of[self._open], np.arange(len(self.decrease) + 1))
+            level = _Level(self._binning, self._clusters, self._trees, self._open, starts, options, self.class_counts)
+            self._extend(*level.choose(counted, self._seed))
+
+    def finished(self) -> Trees:
+        """A bootstrap of very few rows can come out empty; such a tree has no opinion and is left out."""
+        order = np.argsort(self._leaf, kind="stable")
+        return self._trees._replace(
+            roots=np.flatnonzero(self.class_counts.any(axis=1)),
+            weight=self._weight,
+            first=np.searchsorted(self._leaf[order], np.arange(len(self._weight) + 1)),
+            classes=self._class[order],
+            shares=(self._held / self._weight[self._leaf])[order],
+        )
+
+    def _extend(self, feature, cut, gain, side, label, count) -> None:
+        """Split the open nodes. ``side`` is twice a node's position among them, plus 1 on the right of its cut."""
+        trees, splits = self._trees, cut != NO_CUT
+        parents, children = self._open[splits], len(trees.left) + np.arange(2 * splits.sum())
+        trees.feature[parents], trees.cut[parents], trees.left[parents] = feature[splits], cut[splits], children[::2]
+        self._trees = trees._replace(
+            depth=trees.depth + 1,
+            feature=np.pad(trees.feature, (0, len(children))),
+            cut=np.pad(trees.cut, (0, len(children)), constant_values=NO_CUT),
+            left=np.append(trees.left, children),
+        )
+        np.add.at(self.decrease, (self._tree_of[self._open], feature), gain)
+        self._tree_of = np.append(self._tree_of, np.repeat(self._tree_of[parents], 2))
+
+        leaf = self._trees.left[self._open[side // 2]] + side % 2
+        if self.class_counts is None:
+            self.class_counts = np.zeros((len(self.decrease), len(self._clusters)))
+            np.add.at(self.class_counts, (self._tree_of[leaf], label), count)
+        held = count / self.class_counts[self._tree_of[leaf], label]
+        self._weight = np.pad(self._weight, (0, len(children)))
+        for nodes in (self._open[side // 2], leaf):
+            self._weight[nodes] = np.bincount(nodes, held)[nodes]
+        closed = ~np.isin(self._leaf, self._open)
+        self._leaf, self._class, self._held = (
+            np.append(old[closed], new) for old, new in ((self._leaf, leaf), (self._class, label), (self._held, held))
+        )
+        mixed = np.flatnonzero(np.bincount(leaf) > 1)
+        self._open = mixed[np.argsort(self._tree_of[mixed], kind="stable")]
 
 
 @dataclass(frozen=True)
 class _Level:
-    """The next level of all trees. ``options`` holds, by tree and node, the features that it may split on."""
+    """The open ``nodes`` of a group, each tree's from its place in ``starts``, with the features they may split on."""
 
     binning: Binning
     clusters: np.ndarray
-    above: Splits
+    above: Trees
+    nodes: np.ndarray
+    starts: np.ndarray
     options: np.ndarray
-    balance: np.ndarray | None
-    seed: int
-
-    @property
-    def shape(self) -> tuple[int, ...]:
-        """The shape of one tree's histogram: bin, class, node and option."""
-        return BINS, len(self.clusters), *self.options.shape[1:]
-
-    def grow(self, counted: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Return, by tree, the nodes' best features and cuts, and their children's bootstrap counts per class."""
-        trees = len(self.options)
-        schema = "tree bigint, feature array<tinyint>, cut array<tinyint>, children array<double>"
-        chosen = (
-            counted.mapInArrow(lambda batches: self._histograms(batches), "tree int, places binary, counts binary")
-            .repartitionById(min(trees, cores(counted.sparkSession)), "tree")
-            .groupBy("tree")
-            .applyInArrow(lambda table: self._choose(table), schema)
-        )
+    class_counts: np.ndarray | None
+
+    def choose(self, counted: DataFrame, seed: tuple[int, int]) -> list[np.ndarray]:
+        """Return each node's feature, cut and gain, and the bootstrap counts by side and class."""
+        kinds = dict(feature="bigint", cut="bigint", gain="double", side="bigint", label="bigint", count="double")
+        schema = ", ".join(["tree bigint", *(f"{name} array<{kind}>" for name, kind in kinds.items())])
+        tasks = min(len(self.above.roots), max(cores(counted.sparkSession), partition_count(counted)))
+        histograms = counted.mapInArrow(lambda rows: self._histograms(rows, seed), "tree int, cells binary, counts binary")
+        chosen = histograms.repartitionById(tasks, "tree").groupBy("tree").applyInArrow(lambda t: self._split(t), schema)
         table = chosen.toArrow().sort_by("tree")
-        feature, cut, children = (np.stack(column(table, name)) for name in ("feature", "cut", "children"))
-        return feature, cut, children.reshape(trees, -1, len(self.clusters))
+        return [table[name].combine_chunks().flatten().to_numpy() for name in kinds]
+
+    def _shape(self, tree: int) -> tuple[int, ...]:
+        """The shape of one tree's histogram: node, option, class and bin."""
+        return int(self.starts[tree + 1] - self.starts[tree]), self.options.shape[1], len(self.clusters), self.binning.size
 
-    def _histograms(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _histograms(self, batches: Iterable[pa.RecordBatch], seed: tuple[int, int]) -> Iterator[pa.RecordBatch]:
         """The same generator on the same checkpointed rows repeats the bootstrap at every level and on retries."""
-        random = np.random.default_rng([self.seed, TaskContext.get().partitionId()])
-        trees, nodes, tried = self.options.shape
+        random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
+        _, tried, classes, size = self._shape(0)
+        position = np.full(len(self.above.left), -1)
+        position[self.nodes] = np.arange(len(self.nodes))
+        options = np.ascontiguousarray(self.options.T)
         for table in chunks(batches):
-            bins = matrix(table, self.binning.columns).astype(np.int32)
-            label = np.searchsorted(self.clusters, column(table, "cluster")).astype(np.int32)
-            bin_and_class = ((bins * len(self.clusters) + label[:, None]) * nodes * tried).ravel()
-            row_starts = np.arange(len(bins)) * bins.shape[1]
-            for part in row_slices(trees, len(bins)):
-                grown = np.arange(trees, dtype=np.int32)[part]
-                node, places = self.above.nodes(bins, grown), []
-                for option in range(tried):
-                    feature = self.options.take((grown[:, None] * nodes + node) * tried + option)
-                    places.append(bin_and_class.take(row_starts + feature) + node * tried + option)
-                drawn = random.poisson(column(table, "weight"), node.shape).astype(np.float32)
-                packed = [_pack(*tree, math.prod(self.shape)) for tree in zip(np.hstack(places), np.tile(drawn, tried))]
-                yield pa.record_batch([grown, *map(list, zip(*packed))], ["tree", "places", "counts"])
-
-    def _choose(self, table: pa.Table) -> pa.Table:
+            bins = matrix(table, self.binning.columns).astype(int)
+            class_and_bin = (np.searchsorted(self.clusters, column(table, "cluster"))[:, None] * size + bins).ravel()
+            for part in row_slices(len(self.above.roots), len(bins)):
+                trees = self.above.roots[part]
+                drawn = random.poisson(column(table, "weight"), (len(trees), len(bins))).ravel()
+                node = position.take(self.above.reached(bins, trees)).ravel()
+                used = np.flatnonzero((node >= 0) & (drawn > 0))
+                ends = np.searchsorted(used, len(bins) * np.arange(len(trees) + 1))
+                owner = np.repeat(np.arange(len(trees)), np.diff(ends))
+                node, row_starts = node.take(used), (used - owner * len(bins)) * bins.shape[1]
+                cells = class_and_bin.take(row_starts + options.take(node, axis=1))
+                cells += ((node - self.starts[trees][owner]) * tried + np.arange(tried)[:, None]) * (classes * size)
+                counts = np.broadcast_to(drawn.take(used).astype(float), cells.shape)
+                packed = [
+                    _added_up(cells[:, start:stop].ravel(), counts[:, start:stop].ravel(), math.prod(self._shape(tree)))
+                    for tree, start, stop in zip(trees, ends, ends[1:])
+                ]
+                columns = ([values.tobytes() for values in side] for side in zip(*packed))
+                yield pa.record_batch([trees.astype(np.int32), *columns], ["tree", "cells", "counts"])
+
+    def _split(self, table: pa.Table) -> pa.Table:
+        """Choose one tree's splits, with rows weighted so that every class of its bootstrap weighs 1 in all."""
         tree = table["tree"][0].as_py()
-        places = np.frombuffer(b"".join(table["places"].to_pylist()), np.int32)
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.float32)
-        histogram = np.bincount(places, counts, math.prod(self.shape)).reshape(self.shape)
-        option, cut, children = _best_splits(histogram, None if self.balance is None else self.balance[tree])
-        feature, cut = self.options[tree, np.arange(len(option)), option], cut.astype(np.int8)
-        return pa.table({"tree": [tree], "feature": [feature], "cut": [cut], "children": [children.ravel()]})
-
-
-def _pack(places: np.ndarray, counts: np.ndarray, size: int) -> tuple[bytes, bytes]:
-    """Encode a sparse histogram, adding up its entries first once they would outnumber its cells."""
-    if len(places) > size // 4:
-        places, counts = np.arange(size), np.bincount(places, counts, size)
-    filled = np.flatnonzero(counts > 0)
-    return places.take(filled).astype(np.int32).tobytes(), counts.take(filled).astype(np.float32).tobytes()
-
-
-def _best_splits(histogram: np.ndarray, balance: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pick each node's option and cut by Gini decrease, from counts by bin, class, node and option."""
-    left = np.cumsum(histogram, axis=0)
-    right = left[-1] - left
-    weights = (_balance(left[-1, :, 0, 0]) if balance is None else balance)[:, None, None]
-    purity = _purity(left * weights, 1) + _purity(right * weights, 1)
-
-    # The last cut sends everything left. It wins unless another is better by more than rounding noise.
-    purity[-1] += 1e-12
-    node = np.arange(histogram.shape[2])
-    cut, option = np.divmod(purity.transpose(1, 0, 2).reshape(len(node), -1).argmax(axis=1), histogram.shape[3])
-    return option, cut, np.stack([left[cut, :, node, option], right[cut, :, node, option]], axis=1)
-
-
-def _balance(class_counts: np.ndarray) -> np.ndarray:
-    """Weigh rows so that every class in a bootstrap weighs 1 in all."""
-    return 1 / np.maximum(class_counts, 1)
-
-
-def _purity(weights: np.ndarray, class_axis: int) -> np.ndarray:
-    """Return a node's weight minus its weighted Gini impurity."""
-    return np.square(weights).sum(axis=class_axis) / np.maximum(weights.sum(axis=class_axis), np.finfo(float).tiny)
+        cells = np.frombuffer(b"".join(table["cells"].to_pylist()), np.int64)
+        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), float)
+        _, tried, classes, size = shape = self._shape(tree)
+        cells, counts = _added_up(cells, counts, math.prod(shape))
+        (node, option), label = np.divmod(cells // (classes * size), tried), cells // size % classes
+        totals = np.bincount(label, counts) / tried if self.class_counts is None else self.class_counts[tree]
+        best, cut, gain = best_splits(cells, counts / totals[label], shape)
+
+        taken = option == best[node]
+        sides = (2 * node + (cells % size > cut[node])) * classes + label
+        sides, counts = _added_up(sides[taken], counts[taken], 2 * len(cut) * classes)
+        found = {"feature": self.options[self.starts[tree] + np.arange(len(best)), best], "cut": cut, "gain": gain}
+        found |= {"side": sides // classes + 2 * self.starts[tree], "label": sides % classes, "count": counts}
+        return pa.table({"tree": [tree]} | {name: [values] for name, values in found.items()})
+
+
+def _added_up(cells: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the distinct cells of a histogram in order, with their sums; a dense array serves if it is small."""
+    if len(cells) == 0:
+        return cells, counts
+    if size < 16 * len(cells):
+        sums = np.bincount(cells, counts)
+        filled = np.flatnonzero(sums > 0)
+        return filled, sums.take(filled)
+    filled, place = np.unique(cells, return_inverse=True)
+    return filled, np.bincount(place, counts)

@@ -1,9 +1,9 @@
 """K-means for many candidate models at once, in a handful of passes over the data.
 
 A search over ten values of k with ten starts each would be a hundred separate MLlib fits of up to
-300 passes. Here one pass summarises all points, the starts compete on that summary as parallel
-tasks, and the winners are refined together by Lloyd steps over all points: one scan per step,
-however many candidates there are.
+300 passes. Here one pass summarises all points and the starts settle on that summary as parallel
+tasks. They then compete by their inertia over all points, and the winners are refined together by
+Lloyd steps: one scan per step, however many candidates there are.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -25,9 +25,10 @@ MAX_STEPS = 300
 SUMMARY_CELLS = 2048
 
 # A fit has settled when its next step would move at most this share of the customers to another
-# cluster, and no centre by more than this fraction of its cluster's radius.
+# cluster, and no centre by more than this fraction of its cluster's radius or by more than this distance.
 _SETTLED_SHARE = 0.002
 _SETTLED_SHIFT = 0.01
+_SETTLED_DISTANCE = 0.02
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,12 @@ class KMeansFit:
         """Whether every centre's offset is small compared with its cluster's radius."""
         return bool(np.all(self.sizes * np.square(self.offsets).sum(axis=1) <= _SETTLED_SHIFT**2 * self.inertias))
 
+    @property
+    def is_centred(self) -> bool:
+        """Whether every centre is steady and, however wide its cluster, as near to its mean as doubles allow."""
+        slack = np.maximum(np.abs(self.offsets) - 2 * np.spacing(np.abs(self.centres)), 0)
+        return self.is_steady and bool(np.linalg.norm(slack, axis=1).max() <= _SETTLED_DISTANCE)
+
     def take(self, clusters: np.ndarray) -> "KMeansFit":
         """Keep some clusters, in the given order."""
         return KMeansFit(self.centres[clusters], self.sizes[clusters], self.inertias[clusters], self.offsets[clusters])
@@ -83,22 +90,18 @@ class KMeansFit:
 
 def fit_kmeans(points: DataFrame, dims: Sequence[str], trials: Sequence[Trial], starts: int = 10) -> list[KMeansFit]:
     """Fit each trial from the best of ``starts`` k-means++ starts. Clusters are numbered largest first."""
-    centres = dict(enumerate(_best_starts(points, dims, trials, starts)))
-    fits: dict[int, KMeansFit] = {}
+    fits = _best_starts(points, dims, trials, starts)
+    moving = range(len(trials))
     for _ in range(MAX_STEPS):
-        steps = [(now, fits[i].centres if i in fits else None, trials[i].weight) for i, now in centres.items()]
-        for i, (fit, moved) in zip(list(centres), lloyd_step(points, dims, steps)):
-            if i in fits and fits[i].sizes.all() and fits[i].is_steady and moved <= _SETTLED_SHARE * fit.sizes.sum():
-                del centres[i]
-                continue
-            fits[i], centres[i] = fit, fit.means
-            if not fit.inertias.any():
-                del centres[i]
-            elif not fit.sizes.all():
-                centres[i][fit.sizes.argmin()] = _farthest_point(points, dims, fit.means, trials[i].weight)
-        if not centres:
+        if not (moving := [i for i in moving if fits[i].inertias.any()]):
             break
-    return [fits[i].largest_first() for i in range(len(trials))]
+        steps = [(_next_centres(points, dims, fits[i], trials[i]), fits[i].centres, trials[i].weight) for i in moving]
+        for i, (fit, moved) in zip(list(moving), lloyd_step(points, dims, steps)):
+            if fits[i].sizes.all() and fits[i].is_centred and moved <= _SETTLED_SHARE * fit.sizes.sum():
+                moving.remove(i)
+            else:
+                fits[i] = fit
+    return [fit.largest_first() for fit in fits]
 
 
 def warm_start(points: DataFrame, dims: Sequence[str], centres: np.ndarray, max_steps: int = MAX_STEPS) -> KMeansFit:
@@ -129,8 +132,8 @@ def fit_minibatch(
     through them batch by batch from the shared centres; since running means add up, the tasks'
     sums are merged after each pass. Passes stop early once the centres are steady.
     """
-    [centres] = _best_starts(points, dims, [trial], starts)
-    seen = np.zeros(trial.k)
+    [start] = _best_starts(points, dims, [trial], starts)
+    centres, seen = start.means, np.zeros(trial.k)
     for number in range(max_passes):
         fit = _minibatch_pass(points, dims, trial, centres, seen, batch_size, number)
         centres, seen = running_means(centres, seen, fit), seen + fit.sizes
@@ -204,13 +207,28 @@ def _minibatch_pass(
     return _as_fit(centres, sum_over(points, trial.k * (len(dims) + 2), run))
 
 
-def _farthest_point(points: DataFrame, dims: Sequence[str], centres: np.ndarray, weight: str) -> np.ndarray:
-    distance = F.expr(f"array_min({squared_distances(dims, centres)})")
-    return np.array(points.where(f"{weight} > 0").select(*dims).orderBy(distance.desc(), *dims).first())
+def _next_centres(points: DataFrame, dims: Sequence[str], fit: KMeansFit, trial: Trial) -> np.ndarray:
+    """Move the centres to their means, and one that has no points to the point farthest from all."""
+    centres = fit.means
+    if not fit.sizes.all():
+        distance = F.expr(f"array_min({squared_distances(dims, centres)})")
+        farthest = points.where(f"{trial.weight} > 0").select(*dims).orderBy(distance.desc(), *dims).first()
+        centres[fit.sizes.argmin()] = farthest
+    return centres
+
+
+def _best_starts(points: DataFrame, dims: Sequence[str], trials: Sequence[Trial], starts: int) -> list[KMeansFit]:
+    """Measure all different starts over all points in one scan, and return each trial's best."""
+    owners, centres = _settled_starts(points, dims, trials, starts)
+    steps = [(own, None, trials[owner].weight) for owner, own in zip(owners, centres)]
+    fits = [fit for fit, _ in lloyd_step(points, dims, steps)]
+    return [fits[best] for best in smallest_per_group(owners, np.array([fit.within_squares for fit in fits]))]
 
 
-def _best_starts(points: DataFrame, dims: Sequence[str], trials: Sequence[Trial], starts: int) -> list[np.ndarray]:
-    """Run all starts of all trials on a summary of the points and return each trial's best centres."""
+def _settled_starts(
+    points: DataFrame, dims: Sequence[str], trials: Sequence[Trial], starts: int
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Run all starts on a summary of the points; return the trial and the centres of each different outcome."""
     weights = sorted({trial.weight for trial in trials})
 
     def weighted(table: pa.Table) -> Iterator[tuple[str, Cells]]:
@@ -240,8 +258,9 @@ def _best_starts(points: DataFrame, dims: Sequence[str], trials: Sequence[Trial]
     spark, count = points.sparkSession, len(trials) * starts
     tasks = spark.range(0, count, numPartitions=min(count, cores(spark)))
     results = tasks.mapInArrow(run, "trial bigint, inertia double, centres array<double>").toArrow()
-    best = smallest_per_group(column(results, "trial"), column(results, "inertia"))
-    return [centres.reshape(-1, len(dims)) for centres in column(results, "centres")[best]]
+    _, different = np.unique(matrix(results, ["trial", "inertia"]), axis=0, return_index=True)
+    centres = [flat.reshape(-1, len(dims)) for flat in column(results, "centres")[different]]
+    return column(results, "trial")[different], centres
 
 
 def _seed_centres(cells: Cells, k: int, random: np.random.Generator) -> np.ndarray:

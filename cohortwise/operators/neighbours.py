@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.arrays import column, matrix, named
@@ -31,12 +31,13 @@ _PROBES_PER_BLOCK = 96
 
 @dataclass(frozen=True)
 class Blocks:
-    """Stored points with a ``block`` column, and the bounding box of every block."""
+    """Stored points with a ``block`` column, the bounding box of every block, and the block of any ``location``."""
 
     points: DataFrame
     dims: Sequence[str]
     boxes: Boxes
     tasks: int
+    location: Column
 
     @property
     def coordinates(self) -> str:
@@ -63,10 +64,10 @@ class Blocks:
         return frame.toDF(*frame.columns).repartitionById(self.tasks, "block").groupBy("block")
 
 
-def into_blocks(points: DataFrame, dims: Sequence[str], neighbours: int) -> Blocks:
-    """Divide stored distinct points into blocks that are large compared with a neighbourhood."""
+def into_blocks(points: DataFrame, dims: Sequence[str], neighbours: int, size: int | None = None) -> Blocks:
+    """Divide stored distinct points into blocks, of a given ``size`` or large compared with a neighbourhood."""
     total, workers = points.count(), cores(points.sparkSession)
-    size = max(min(total / workers, BLOCK_POINTS), MIN_BLOCK_POINTS, 8 * neighbours, total / MAX_BLOCKS)
+    size = max(size or max(min(total / workers, BLOCK_POINTS), MIN_BLOCK_POINTS), 8 * neighbours, total / MAX_BLOCKS)
     share = min(1.0, _PROBES_PER_BLOCK / size)
     probes = points.where(f"{random_fraction(0, *dims)} < {literal(share)}").select(*dims)
     cuts = _Cuts(matrix(collect_bounded(probes, "probes", 2 * _PROBES_PER_BLOCK * MAX_BLOCKS), dims), share * size)
@@ -77,9 +78,10 @@ def into_blocks(points: DataFrame, dims: Sequence[str], neighbours: int) -> Bloc
 
     placed = checkpoint(points.withColumn("block", block(*dims)))
     extents = placed.groupBy("block").agg(*(F.expr(f"{end}({x}) AS {end}_{x}") for end in ("min", "max") for x in dims))
-    extents = collect_bounded(extents, "blocks").sort_by("block")
+    extents = collect_bounded(extents, "blocks", 8 * MAX_BLOCKS).sort_by("block")
     boxes = Boxes(*(matrix(extents, [f"{end}_{x}" for x in dims]) for end in ("min", "max")))
-    return Blocks(placed, dims, boxes, max(min(workers, extents.num_rows), math.ceil(2 * total / BLOCK_POINTS), 1))
+    tasks = max(min(workers, extents.num_rows), math.ceil(2 * total / BLOCK_POINTS), 1)
+    return Blocks(placed, dims, boxes, tasks, block(*dims))
 
 
 class _Cuts:

@@ -9,15 +9,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.columns import NOISE
-from cohortwise.functions.arrays import column, matrix, nearest, row_slices
+from cohortwise.functions.arrays import chunks, column, matrix, named, nearest, row_slices
+from cohortwise.functions.sql import literal
 from cohortwise.operators.exact_silhouette import exact_silhouettes
 from cohortwise.operators.kmeans import KMeansFit, Trial, fit_kmeans
 from cohortwise.operators.points import count_copies, sum_over
 from cohortwise.operators.rows import drop_noise
 from cohortwise.operators.sampling import sample_exact
-from cohortwise.operators.silhouette import SilhouetteEstimator, cells_per_cluster, stored_labels
+from cohortwise.operators.search import best_answers
+from cohortwise.operators.silhouette import (
+    CELLS_PER_CLUSTER,
+    SilhouetteEstimator,
+    StoredEstimator,
+    can_collect,
+    each_labelling,
+    stored_labels,
+)
 from cohortwise.operators.summary import Cells, Labeller, summarise
-from cohortwise.runtime import checkpoint
+from cohortwise.runtime import checkpoint, stage
 
 # Calinski-Harabasz grows with the table. The composite score counts it as for at most this many
 # customers, and divides it by the second figure to bring it to the scale of the other two scores.
@@ -47,6 +56,28 @@ class Quality:
         return self.silhouette + separation - self.davies_bouldin
 
 
+@dataclass(frozen=True)
+class Targets:
+    """What a run should achieve. The ranges include their ends; the largest cluster must stay below its share."""
+
+    clusters: tuple[int, int] = (6, 10)
+    silhouette: tuple[float, float] = (0.35, 0.45)
+    largest_share: float = 0.9
+
+    def checks(self, n_clusters: int, silhouette: float | None, largest_share: float | None) -> dict[str, dict]:
+        """Return each check's ``figure``, ``target`` and whether it is ``met``; a missing figure meets nothing."""
+
+        def within(figure: float | None, low: float, high: float) -> dict:
+            return {"figure": figure, "target": f"{low} to {high}", "met": figure is not None and low <= figure <= high}
+
+        is_balanced = largest_share is not None and largest_share < self.largest_share
+        return {
+            "cluster_count": within(n_clusters, *self.clusters),
+            "silhouette": within(silhouette, *self.silhouette),
+            "largest_share": {"figure": largest_share, "target": f"below {self.largest_share}", "met": is_balanced},
+        }
+
+
 @dataclass(frozen=True)
 class Candidate:
     """A k-means trial with its fit and its scores."""
@@ -63,7 +94,10 @@ def score_labellings(points: DataFrame, dims: Sequence[str], labeller: Labeller,
     point against the summaries, for the mean silhouette and for Davies-Bouldin. Only the silhouette
     is an estimate.
     """
-    summaries = summarise(points, dims, labeller, cells_per_cluster(clusters))
+    if not can_collect(clusters):
+        labellings = each_labelling(_labelled(points, dims, labeller))
+        return {name: _quality_by_joins(labelled, dims) for name, labelled in labellings.items()}
+    summaries = summarise(points, dims, labeller, CELLS_PER_CLUSTER)
     estimators = {name: SilhouetteEstimator(summary) for name, summary in summaries.items()}
     counts = [len(estimator.clusters.weight) for estimator in estimators.values()]
     slots = {name: slice(end - count, end) for name, count, end in zip(estimators, counts, np.cumsum(counts))}
@@ -132,15 +166,65 @@ def _quality(clusters: Cells, silhouette_sums: np.ndarray, distance_sums: np.nda
         return Quality(n, k)
     overall = np.average(clusters.mean, axis=0, weights=clusters.weight)
     between = clusters.weight @ np.square(clusters.mean - overall).sum(axis=1)
-    within = clusters.weight @ clusters.spread
-    separation = (between / (k - 1)) / (within / (n - k)) if within > 0 else 1.0
+    separation = _calinski_harabasz(n, k, between, clusters.weight @ clusters.spread)
+    scatter = distance_sums / clusters.weight
+    overlap = _worst_overlaps(clusters.mean, scatter, clusters.mean, scatter).mean()
+    return Quality(n, k, float(silhouette_sums.sum() / n), separation, float(overlap))
+
+
+def _calinski_harabasz(n: int, k: int, between: float, within: float) -> float:
+    return float((between / (k - 1)) / (within / (n - k))) if within > 0 and n > k else 1.0
 
-    scatter, worst = distance_sums / clusters.weight, np.empty(k)
-    for rows in row_slices(k, clusters.mean.size):
-        gaps = np.linalg.norm(clusters.mean[rows, None] - clusters.mean, axis=2)
-        widths = scatter[rows, None] + scatter
+
+def _worst_overlaps(means: np.ndarray, scatter: np.ndarray, others: np.ndarray, their_scatter: np.ndarray) -> np.ndarray:
+    """Return each cluster's largest Davies-Bouldin ratio with any of some others."""
+    worst = np.empty(len(means))
+    for rows in row_slices(len(means), others.size):
+        gaps = np.linalg.norm(means[rows, None] - others, axis=2)
+        widths = scatter[rows, None] + their_scatter
         worst[rows] = (widths / np.where(gaps > _COINCIDENT * widths, gaps, np.inf)).max(axis=1)
-    return Quality(n, k, float(silhouette_sums.sum() / n), float(separation), float(worst.mean()))
+    return worst
+
+
+def _labelled(points: DataFrame, dims: Sequence[str], labeller: Labeller) -> DataFrame:
+    """Store each point once per labelling, with its cluster there."""
+
+    def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in chunks(batches):
+            for name, cells in labeller(table):
+                keys = {"labelling": pa.repeat(name, len(cells.weight)), "cluster": cells.cluster}
+                yield pa.record_batch(keys | {"weight": cells.weight} | named(dims, cells.mean))
+
+    schema = ", ".join(["labelling string, cluster bigint, weight double", *(f"{dim} double" for dim in dims)])
+    return stage(points.mapInArrow(label, schema))
+
+
+def _quality_by_joins(points: DataFrame, dims: Sequence[str]) -> Quality:
+    """Score one labelling without collecting anything per cluster."""
+    estimator = StoredEstimator.fit(points, dims)
+    sums = estimator.with_scores(points).groupBy("cluster").agg(
+        F.expr("sum(weight * silhouette_score) AS silhouettes"),
+        F.expr("sum(weight * dist_mean) / sum(weight) AS scatter"),
+        F.expr("sum(weight * dist_mean * dist_mean) AS squares"),
+    )
+    clusters = stage(estimator.blocks.points.drop("cells").join(sums, "cluster"))
+    totals = ["bigint(sum(weight))", "count(*)", "sum(silhouettes)", "sum(squares)", "max(scatter)"]
+    totals += [f"sum(weight * {dim}) / sum(weight)" for dim in dims]
+    n, k, silhouettes, within, widest, *overall = clusters.selectExpr(*totals).first()
+    if k < 2:
+        return Quality(n, k)
+
+    def answer(block: pa.Table, guests: pa.Table) -> dict[str, np.ndarray]:
+        """Beyond the distance, not even the widest cluster could overlap more."""
+        scatter = column(guests, "scatter")
+        worst = _worst_overlaps(matrix(guests, dims), scatter, matrix(block, dims), column(block, "scatter"))
+        reach = np.divide(scatter + widest, worst, out=np.full(len(worst), np.inf if widest else 0.0), where=worst > 0)
+        return {"distance": reach, "overlap": worst}
+
+    rivals = best_answers(estimator.blocks.narrowed(clusters), clusters, answer, "distance double, overlap double")
+    apart = " + ".join(f"pow({dim} - {literal(mean)}, 2)" for dim, mean in zip(dims, overall))
+    between, overlap = rivals.selectExpr(f"sum(weight * ({apart}))", "avg(best.overlap)").first()
+    return Quality(n, k, silhouettes / n, _calinski_harabasz(n, k, between, within), overlap)
 
 
 def size_balance(assignments: DataFrame, by: str, dominant_percent: int = 90) -> DataFrame:

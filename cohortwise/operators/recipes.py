@@ -302,7 +302,7 @@ def _means_and_deviations(frame: DataFrame, features: Sequence[Feature]) -> list
     """A constant feature is centred on its value rather than on a mean that carries rounding error."""
     names = dimensions(len(features))
     prepared = _with_columns(frame, names, [feature.prepared for feature in features])
-    figures = (f"array(if(var_pop({x}) = 0, min({x}), avg({x})), stddev_pop({x}))" for x in names)
+    figures = (f"if(min({x}) = max({x}), array(min({x}), 1D), array(avg({x}), stddev_pop({x})))" for x in names)
     return list(prepared.selectExpr(*figures).first())
 
 

@@ -1,18 +1,20 @@
 """Random draws that depend only on a seed and the row keys, never on the table's layout."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.functions.sql import literal, lookup, quoted, random_fraction, random_key, unfused
-from cohortwise.operators.profiles import cluster_sizes
+from cohortwise.functions.sql import literal, quoted, random_fraction, random_key, unfused
 from cohortwise.operators.rows import first_rows
 from cohortwise.runtime import broadcast_if_small
 
+# A cluster's random keys are counted in 2^14 buckets.
+_BUCKET_BITS = 14
+
 
 def sample_exact(frame: DataFrame, count: int, keys: Sequence[str], seed: int) -> DataFrame:
     """Draw exactly ``count`` rows uniformly without replacement, or all if there are fewer."""
@@ -20,35 +22,38 @@ def sample_exact(frame: DataFrame, count: int, keys: Sequence[str], seed: int) -
     return first_rows(drawn, count, ["_draw", *keys]).drop("_draw", "row_no")
 
 
-def held_out_quotas(sizes: Mapping[int, int], share: float) -> dict[int, int]:
-    """Divide a test set of ceil(share x all rows) among the clusters by largest remainder."""
-    total = sum(sizes.values())
-    places = math.ceil(Fraction(str(share)) * total)
-    quotas = {cluster: places * size // total for cluster, size in sizes.items()}
-    by_remainder = sorted(sizes, key=lambda cluster: (-(places * sizes[cluster] % total), cluster))
-    for cluster in by_remainder[: places - sum(quotas.values())]:
-        quotas[cluster] += 1
-    return quotas
+def held_out_quotas(sizes: DataFrame, share: float) -> DataFrame:
+    """Divide a test set of ceil(share x all rows) by largest remainder: a ``quota`` for each ``cluster`` of a ``size``."""
+    numerator, denominator = Fraction(str(share)).as_integer_ratio()
+    exact = "cast({} AS decimal(19, 0))".format
+    by_remainder = "row_number() OVER (PARTITION BY 0 ORDER BY claim % total DESC, cluster)"
+    return (
+        sizes.selectExpr("*", "sum(size) OVER (PARTITION BY 0) AS total")
+        .selectExpr("*", f"({exact('total')} * {numerator} + {denominator - 1}) DIV {denominator} AS places")
+        .selectExpr("*", f"{exact('places')} * size AS claim", f"{exact('places')} * size DIV total AS sure")
+        .selectExpr("cluster", f"sure + int({by_remainder} <= places - sum(sure) OVER (PARTITION BY 0)) AS quota")
+    )
 
 
 def stratified_split(labelled: DataFrame, keys: Sequence[str], test_share: float = 0.25, seed: int = 42) -> DataFrame:
     """Add ``split``, 'train' or 'test', so that every cluster has exactly its share of the test rows.
 
-    A cluster's test rows are those with its smallest random keys. Counts in about sqrt(n) buckets of
-    keys locate the last of them, so only one such bucket per cluster is ever shuffled and sorted.
+    A cluster's test rows are those with its smallest random keys. Counts in buckets of keys locate the last
+    of them, so only one bucket per cluster is ever sorted, and the result is a filter on stored thresholds.
     """
-    sizes, draw = cluster_sizes(labelled), random_key(seed, *keys)
-    bucket_bits = max(sizes.values(), default=0).bit_length() // 2 + 1
+    draw = random_key(seed, *keys)
     drawn = labelled.selectExpr(
         "*",
         f"struct({draw} AS _key, {', '.join(map(quoted, keys))}) AS _draw",
-        f"shiftright({draw}, {64 - bucket_bits}) AS _bucket",
+        f"shiftright({draw}, {64 - _BUCKET_BITS}) AS _bucket",
+    )
+    buckets = drawn.groupBy("cluster", "_bucket").agg(F.expr("count(*) AS size")).repartition("cluster")
+    quotas = held_out_quotas(buckets.groupBy("cluster").agg(F.expr("sum(size) AS size")), test_share)
+    last_buckets = (
+        buckets.join(quotas, "cluster")
+        .selectExpr("*", "quota - (sum(size) OVER (PARTITION BY cluster ORDER BY _bucket) - size) AS _places")
+        .where("_places BETWEEN 1 AND size")
     )
-    buckets = drawn.groupBy("cluster", "_bucket").agg(F.expr("count(*) AS size"))
-    quota = lookup("cluster", held_out_quotas(sizes, test_share))
-    last_buckets = buckets.selectExpr(
-        "*", f"{quota} - (sum(size) OVER (PARTITION BY cluster ORDER BY _bucket) - size) AS _places"
-    ).where("_places BETWEEN 1 AND size")
     last_draws = (
         drawn.select("cluster", "_bucket", "_draw")
         .join(broadcast_if_small(last_buckets), ["cluster", "_bucket"])

@@ -12,6 +12,7 @@ from cohortwise.columns import dimensions
 from cohortwise.functions.arrays import nearest
 from cohortwise.functions.distances import position_of_smallest, squared_distances
 from cohortwise.functions.sql import literal
+from cohortwise.operators.density.model import DensityModel
 from cohortwise.operators.recipes import Recipe
 
 
@@ -37,25 +38,56 @@ class Centres:
         return f"element_at({literal(self.clusters)}, {position})"
 
     def position_of(self, cluster: str) -> str:
-        """Give the position from 1 of a cluster number, as SQL."""
-        return f"int(array_position({literal(self.clusters)}, {cluster}))"
+        """Give the position from 1 of a cluster number, as SQL; null if it has no centre."""
+        return f"nullif(int(array_position({literal(self.clusters)}, {cluster})), 0)"
+
+
+@dataclass(frozen=True)
+class Landmarks:
+    """Many positions, each with a cluster. A row belongs to the cluster of the nearest."""
+
+    positions: np.ndarray
+    clusters: np.ndarray
+
+    def label(self, vectors: DataFrame) -> DataFrame:
+        """Set ``cluster`` in a table or a stream."""
+
+        @F.arrow_udf("int")
+        def cluster(*coordinates: pa.Array) -> pa.Array:
+            return pa.array(self.clusters[nearest(np.column_stack(coordinates), self.positions)[0]], pa.int32())
+
+        return vectors.withColumn("cluster", cluster(*dimensions(self.positions.shape[1])))
 
 
 @dataclass(frozen=True)
 class Model:
-    """Everything needed to give any customer a cluster: the recipe and the centres."""
+    """Everything needed to give any customer the cluster that the run would have given it.
+
+    K-means needs only its centres. Ward and density clusters follow a ``rule`` of their own, and their centres are
+    the clusters' means, kept for measuring distances unless there are too many to collect.
+    """
 
     recipe: Recipe
-    centres: Centres
+    centres: Centres | None
+    rule: Landmarks | DensityModel | None = None
 
     @property
     def feature_names(self) -> list[str]:
         """The raw columns that the model reads."""
         return [feature.name for feature in self.recipe.features]
 
+    def label(self, customers: DataFrame) -> DataFrame:
+        """Add the model vector and ``cluster``. Only a density model needs a table; others take streams too."""
+        vectors = self.recipe.apply(customers)
+        return self.rule.label(vectors) if self.rule else with_nearest_centre(vectors, self.centres)
+
     def score(self, customers: DataFrame) -> DataFrame:
-        """Add the model vector and the nearest centre to a table or a stream; see :func:`with_nearest_centre`."""
-        return with_nearest_centre(self.recipe.apply(customers), self.centres)
+        """Like :meth:`label`, with the columns of :func:`with_center_distances`; null where there is no centre."""
+        labelled = self.label(customers)
+        if self.centres is None:
+            distances = (f"double(NULL) AS {name}" for name in ("dist_assigned", "dist_nearest_other", "gap_euclid"))
+            return labelled.selectExpr("*", "int(NULL) AS nearest_other_cluster", *distances)
+        return with_center_distances(labelled, self.centres) if self.rule else labelled
 
 
 def with_nearest_centre(vectors: DataFrame, centres: Centres) -> DataFrame:

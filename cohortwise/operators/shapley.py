@@ -6,110 +6,79 @@ through which features of the leaf's path the row satisfies. So each leaf gets a
 those patterns, and explaining rows is a lookup and a matrix product.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortwise.functions.arrays import chunks, column, matrix, row_slices
-from cohortwise.functions.sql import literal, quoted
-from cohortwise.operators.forest import BINS, Forest
-from cohortwise.operators.joins import join_skewed
-from cohortwise.operators.points import distinct_points, sum_over
-
-# A task explains as many rows at a time as give this many attributions.
-_ATTRIBUTIONS_AT_ONCE = 1 << 22
+from cohortwise.functions.arrays import row_slices
+from cohortwise.functions.trees import NO_CUT, Leaves, Trees
+from cohortwise.operators.forest import Forest
+from cohortwise.operators.points import distinct_points
 
 
 def shapley_values(forest: Forest, vectors: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each row and ``target_cluster`` its ``probability``, the ``base_value`` and ``phi1`` to ``phid``.
+    """Give each key and ``target_cluster`` its ``probability``, the ``base_value`` and ``phi1`` to ``phid``."""
+    classes, size, base_values = len(forest.clusters), forest.binning.size, forest.base_values
+    figures = ["probability", "base_value", *_phi_columns(forest)]
 
-    Rows in the same bins have the same values, so each combination of bins is explained once.
-    """
-    names, width = forest.binning.columns, len(forest.binning.dims)
-    binned = forest.binning.apply(vectors).select(*keys, *names)
-    distinct = distinct_points(binned, names)
-
-    def explain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, phi in _attributions(forest, chunks(batches)):
-            figures = np.concatenate([forest.probabilities(matrix(table, names))[:, :, None], phi], axis=2)
-            offsets = np.arange(table.num_rows + 1, dtype=np.int32) * figures[0].size
-            per_row = pa.ListArray.from_arrays(offsets, figures.ravel())
-            yield from table.select(names).append_column("figures", per_row).to_batches()
-
-    schema = ", ".join([*(f"{name} double" for name in names), "figures array<double>"])
-    explained = join_skewed(binned, distinct.mapInArrow(explain, schema), names, sizes=distinct)
-    return explained.selectExpr("*", f"posexplode({literal(forest.clusters)}) AS (slot, target_cluster)").selectExpr(
-        *map(quoted, keys),
-        "target_cluster",
-        f"figures[slot * {width + 1}] AS probability",
-        f"{literal(base_values(forest))}[slot] AS base_value",
-        *(f"figures[slot * {width + 1} + {number}] AS phi{number}" for number in range(1, width + 1)),
-    )
+    def explain(trees: Trees, bins: np.ndarray) -> np.ndarray:
+        bases = np.broadcast_to(base_values * len(trees.roots), (len(bins), classes))
+        return np.dstack([trees.votes(bins, classes), bases, _attributions(trees, bins, classes, size)])
 
+    binned = distinct_points(forest.binning.apply(vectors), [*keys, *forest.binning.columns])
+    return forest.averaged(binned, figures, explain, with_zeros=True).select(*keys, "target_cluster", *figures)
 
-def mean_absolute_attributions(forest: Forest, vectors: DataFrame) -> tuple[int, np.ndarray]:
-    """Return the number of rows and each feature's absolute Shapley value, averaged over rows and clusters."""
 
-    def partial(tables: Iterable[pa.Table]) -> Iterator[np.ndarray]:
-        for table, phi in _attributions(forest, tables):
-            weight = column(table, "weight")
-            yield np.append(weight.sum(), weight @ np.abs(phi).mean(axis=1))
+def mean_absolute_attributions(forest: Forest, vectors: DataFrame) -> tuple[int, np.ndarray]:
+    """Return the number of rows and each feature's absolute Shapley value, averaged over rows and clusters.
 
+    Rows in the same bins have the same values, so each combination of bins is explained once.
+    """
+    classes, size, names = len(forest.clusters), forest.binning.size, _phi_columns(forest)
     distinct = distinct_points(forest.binning.apply(vectors), forest.binning.columns)
-    totals = sum_over(distinct, 1 + len(forest.binning.dims), partial)
-    return int(totals[0]), totals[1:] / max(totals[0], 1)
+    phi = forest.averaged(distinct, names, lambda *given: _attributions(*given, classes, size), with_zeros=True)
+    total, *sums = phi.selectExpr("sum(weight)", *(f"sum(weight * abs({name}))" for name in names)).first()
+    return (total // classes, np.array(sums) / total) if total else (0, np.zeros(len(names)))
 
 
-def base_values(forest: Forest) -> np.ndarray:
-    """Return each cluster's probability when all features are absent."""
-    at_root = forest.leaves.sum(axis=1)
-    return (at_root / at_root.sum(axis=1, keepdims=True)).mean(axis=0)
+def _phi_columns(forest: Forest) -> list[str]:
+    return [f"phi{number}" for number in range(1, len(forest.binning.dims) + 1)]
 
 
-def _attributions(forest: Forest, tables: Iterable[pa.Table]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Yield slices of binned rows with their Shapley values by row, cluster and feature."""
-    classes, width = len(forest.clusters), len(forest.binning.dims)
-    for whole in tables:
-        for part in row_slices(whole.num_rows, classes * width, _ATTRIBUTIONS_AT_ONCE):
-            table = whole[part]
-            bins = matrix(table, forest.binning.columns).astype(np.int64)
-            phi = np.zeros((classes, len(bins), width))
-            for tree in range(len(forest.leaves)):
-                _add_tree(phi, forest, tree, bins)
-            yield table, phi.transpose(1, 0, 2) / len(forest.leaves)
+def _attributions(trees: Trees, bins: np.ndarray, classes: int, size: int) -> np.ndarray:
+    """Sum the trees' Shapley values by row, class and feature, given ``size`` bins per feature.
+
+    With many classes, few leaves are taken at a time, so that their matrix of shares has few columns.
+    """
+    phi = np.zeros((classes, *bins.shape))
+    for root in trees.roots:
+        leaves = trees.leaves(root, bins.shape[1])
+        for part in row_slices(len(leaves.node), min(classes, 128), cells=4096):
+            _add_leaves(phi, trees, Leaves(*(figure[part] for figure in leaves)), bins, size)
+    return phi.transpose(1, 0, 2)
 
 
-def _add_tree(phi: np.ndarray, forest: Forest, tree: int, bins: np.ndarray) -> None:
-    reached = forest.leaves[tree].any(axis=1)
-    accepts, share = (figure[reached] for figure in _leaf_paths(forest, tree))
-    values, tested = forest.leaf_probabilities(tree)[reached], ~accepts.all(axis=2)
+def _add_leaves(phi: np.ndarray, trees: Trees, leaves: Leaves, bins: np.ndarray, size: int) -> None:
+    leaf, classes, shares = trees.contents(leaves.node)
+    present, place = np.unique(classes, return_inverse=True)
+    values = np.zeros((len(present), len(leaves.node)))
+    values[place, leaf] = shares
 
     # Each tested feature of a leaf has one bit in the leaf's pattern, set if the row satisfies it.
+    tested = (leaves.low > 0) | (leaves.high < NO_CUT)
     bit = np.where(tested, 1 << np.maximum(np.cumsum(tested, axis=1) - 1, 0), 0)
     patterns = np.arange(max(2 * bit.max(), 1))
-    table = _product_game((patterns[:, None] & bit[:, None, :]) == bit[:, None, :], share).reshape(-1, bins.shape[1])
-    codes = (accepts * bit[:, :, None]).astype(np.uint16).transpose(1, 2, 0).copy()
-    starts = np.arange(len(bit)) * len(patterns)
-    for rows in row_slices(len(bins), share.size):
+    table = _product_game((patterns[:, None] & bit[:, None]) == bit[:, None], leaves.share).reshape(-1, bins.shape[1])
+    every_bin = np.arange(size)[:, None]
+    accepts = (leaves.low.T[:, None] <= every_bin) & (every_bin <= leaves.high.T[:, None])
+    codes = np.ascontiguousarray(accepts * bit.T[:, None].astype(np.min_scalar_type(len(patterns))))
+    starts, sums = np.arange(len(bit)) * len(patterns), np.empty((len(present), *bins.shape))
+    for rows in row_slices(len(bins), leaves.share.size):
         pattern = sum(code.take(row_bins, axis=0) for code, row_bins in zip(codes, bins[rows].T))
         credit = table.take((pattern + starts).T, axis=0)
-        phi[:, rows] += (values.T @ credit.reshape(len(bit), -1)).reshape(len(phi), *credit.shape[1:])
-
-
-def _leaf_paths(forest: Forest, tree: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return, by leaf and feature, the bins that lead to the leaf and the share of training weight that does."""
-    weight = forest.leaves[tree].sum(axis=1)
-    leaf, width, depth = np.arange(len(weight)), len(forest.binning.dims), len(forest.splits.cuts)
-    accepts, share = np.ones((len(leaf), width, BINS), dtype=bool), np.ones((len(leaf), width))
-    for level, (features, cuts) in enumerate(zip(forest.splits.features, forest.splits.cuts)):
-        child = leaf >> (depth - level - 1)
-        feature, cut = features[tree, child // 2], cuts[tree, child // 2]
-        weights = weight.reshape(2 << level, -1).sum(axis=1)
-        share[leaf, feature] *= weights[child] / np.maximum(weights[child] + weights[child ^ 1], np.finfo(float).tiny)
-        accepts[leaf, feature] &= (np.arange(BINS) > cut[:, None]) == (child[:, None] % 2 == 1)
-    return accepts, share
+        sums[:, rows] = (values @ credit.reshape(len(bit), -1)).reshape(len(present), *credit.shape[1:])
+    phi[present] += sums
 
 
 def _product_game(satisfied: np.ndarray, share: np.ndarray) -> np.ndarray:

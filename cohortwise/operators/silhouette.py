@@ -3,26 +3,36 @@
 MLlib's evaluator uses squared distances and gives other numbers. The true score needs a mean
 distance from every customer to every cluster. These are estimated from a fixed-size summary of each
 cluster that all its members went into, so the work is linear in the number of customers.
+
+The summaries travel to every task while they are few. Beyond that they stay in a table, cut into
+spatial blocks, and each customer visits the blocks that may hold its next best cluster. The scores are the same.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortwise import runtime
 from cohortwise.functions.arrays import column, groups, matrix, pairwise_squares, row_slices
-from cohortwise.functions.sql import quoted
-from cohortwise.operators.summary import Cells, Labeller, reduce_cells, summarise
-from cohortwise.runtime import MODEL_ROWS
+from cohortwise.functions.sql import literal, quoted
+from cohortwise.operators.neighbours import Blocks, into_blocks
+from cohortwise.operators.search import best_answers
+from cohortwise.operators.summary import Cells, Labeller, reduce_cells, summarise, summary_table
 
 CELLS_PER_CLUSTER = 256
 
+# A block of stored summaries has about this many clusters.
+BLOCK_CLUSTERS = 500
+
 
-def cells_per_cluster(clusters: int) -> int:
-    """Give each cluster as many summary cells as the bound on collected rows allows."""
-    return max(1, min(CELLS_PER_CLUSTER, MODEL_ROWS // max(clusters, 1)))
+def can_collect(clusters: int) -> bool:
+    """Tell whether the summaries of so many clusters are small enough to send to every task."""
+    return clusters * CELLS_PER_CLUSTER <= runtime.MODEL_ROWS
 
 
 def stored_labels(dims: Sequence[str]) -> Labeller:
@@ -55,35 +65,76 @@ class SilhouetteEstimator:
 
     def scores(self, points: np.ndarray, clusters: np.ndarray) -> np.ndarray:
         """Return the silhouettes of summarised points: 0 for a lone member, NaN if there is one cluster."""
-        scores = np.full(len(points), np.nan)
-        if len(self._cells) > 1:
-            own = np.searchsorted(self.clusters.cluster, clusters)
-            for rows in row_slices(len(points), len(self._cells), cells=1 << 24):
-                scores[rows] = self._score(points[rows], own[rows])
-        return scores
-
-    def _score(self, points: np.ndarray, own: np.ndarray) -> np.ndarray:
-        lifted = np.column_stack([points, np.zeros(len(points))])
-        sizes, rivals = self.clusters.weight, self._rivals(points, own)
-        inside, outside = np.zeros(len(points)), np.full(len(points), np.inf)
-        for index, (cells, weight) in enumerate(self._cells):
-            members, others = np.flatnonzero(own == index), np.flatnonzero(rivals[index])
-            inside[members] = distance_sums(lifted[members], cells, weight) / max(sizes[index] - 1, 1)
-            outside[others] = np.minimum(outside[others], distance_sums(lifted[others], cells, weight) / sizes[index])
+        if len(self._cells) < 2:
+            return np.full(len(points), np.nan)
+        inside, outside = self.mean_distances(points, clusters)
         larger = np.maximum(inside, outside)
-        return np.divide(outside - inside, larger, out=np.zeros(len(points)), where=(larger > 0) & (sizes[own] > 1))
-
-    def _rivals(self, points: np.ndarray, own: np.ndarray) -> np.ndarray:
+        return np.divide(outside - inside, larger, out=np.zeros(len(points)), where=larger > 0)
+
+    def mean_distances(self, points: np.ndarray, clusters: np.ndarray) -> np.ndarray:
+        """Return the points' mean distances to the rest of their cluster, else NaN, and to the best other, else inf."""
+        found = np.tile([[np.nan], [np.inf]], len(points))
+        for rows in row_slices(len(points), len(self._cells), cells=1 << 24):
+            lifted, (inside, outside) = np.pad(points[rows], ((0, 0), (0, 1))), found[:, rows]
+            is_own = self.clusters.cluster[:, None] == clusters[rows]
+            marks = zip(is_own, self._rivals(points[rows], is_own), self.clusters.weight, self._cells)
+            for members, rivals, size, (cells, weight) in marks:
+                members, others = np.flatnonzero(members & (size > 1)), np.flatnonzero(rivals)
+                inside[members] = distance_sums(lifted[members], cells, weight) / (size - 1)
+                outside[others] = np.minimum(outside[others], distance_sums(lifted[others], cells, weight) / size)
+        return found
+
+    def _rivals(self, points: np.ndarray, is_own: np.ndarray) -> np.ndarray:
         """Mark, per cluster, the points for which it may be the next best.
 
         The mean distance to a cluster lies between r and sqrt(r^2 + s), which rules out most of them.
         """
-        means = self.clusters.mean
-        rivals = np.empty((len(means), len(points)), dtype=bool)
+        means, rivals = self.clusters.mean, np.empty_like(is_own)
         for rows, squares in pairwise_squares(points, means, np.median(means, axis=0)):
-            squares[np.arange(len(squares)), own[rows]] = np.inf
+            squares[is_own[:, rows].T] = np.inf
             rivals[:, rows] = (squares <= (squares + self.clusters.spread).min(axis=1, keepdims=True)).T
-        return rivals
+        return rivals & ~is_own
+
+
+@dataclass(frozen=True)
+class StoredEstimator:
+    """The summary of one labelling in blocks, with each cluster's ``weight``, mean and ``cells`` in a row."""
+
+    blocks: Blocks
+
+    @classmethod
+    def fit(cls, points: DataFrame, dims: Sequence[str]) -> "StoredEstimator":
+        """Summarise stored points with the columns that :func:`stored_labels` reads."""
+        cells = summary_table(points, dims, stored_labels(dims), CELLS_PER_CLUSTER)
+        clusters = cells.groupBy("cluster").agg(
+            F.sum("weight").alias("weight"),
+            *(F.expr(f"sum(weight * {dim}) / sum(weight) AS {dim}") for dim in dims),
+            F.collect_list(F.struct("cluster", "weight", "spread", *dims)).alias("cells"),
+        )
+        return cls(into_blocks(runtime.stage(clusters), dims, neighbours=1, size=BLOCK_CLUSTERS))
+
+    def with_scores(self, members: DataFrame) -> DataFrame:
+        """Add each member's ``silhouette_score`` and ``dist_mean``, its distance to its cluster's mean."""
+        dims = self.blocks.dims
+
+        def answer(block: pa.Table, guests: pa.Table) -> dict[str, np.ndarray]:
+            cells = pa.Table.from_struct_array(block["cells"].combine_chunks().flatten())
+            estimator, points = SilhouetteEstimator(Cells.read(cells, dims)), matrix(guests, dims)
+            inside, outside = estimator.mean_distances(points, column(guests, "cluster"))
+            own = np.searchsorted(estimator.clusters.cluster, column(guests, "cluster"))
+            offsets = points - estimator.clusters.mean.take(own, axis=0, mode="clip")
+            return {"distance": outside, "inside": inside, "to_mean": np.linalg.norm(offsets, axis=1)}
+
+        homes = runtime.broadcast_if_small(self.blocks.points.select("cluster", "block"))
+        schema = "distance double, inside double, to_mean double"
+        score = """CASE WHEN best.distance = double('inf') THEN NULL WHEN isnan(home.inside) THEN 0D
+            ELSE coalesce(try_divide(best.distance - home.inside, greatest(best.distance, home.inside)), 0D) END"""
+        return best_answers(self.blocks, members.join(homes, "cluster"), answer, schema).selectExpr(
+            *map(quoted, members.columns), f"{score} AS silhouette_score", "home.to_mean AS dist_mean"
+        )
+
+
+Estimators = dict[str, SilhouetteEstimator] | dict[str, StoredEstimator]
 
 
 def distance_sums(points: np.ndarray, targets: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -97,7 +148,7 @@ def distance_sums(points: np.ndarray, targets: np.ndarray, weight: np.ndarray) -
 
 def fit_estimators(
     members: DataFrame, dims: Sequence[str], by: str | None = None, clusters: int | None = None
-) -> dict[str, SilhouetteEstimator]:
+) -> Estimators:
     """Summarise the clusters of a stored table, separately for each value of ``by``.
 
     ``clusters`` is an upper bound on their total number, and is counted if not given.
@@ -105,14 +156,19 @@ def fit_estimators(
     points = members.selectExpr(f"{labelling_of(by)} AS labelling", "cluster", "1L AS weight", *dims)
     if clusters is None:
         clusters = points.select("labelling", "cluster").distinct().count()
-    summaries = summarise(points, dims, stored_labels(dims), cells_per_cluster(clusters))
+    if not can_collect(clusters):
+        return {name: StoredEstimator.fit(own, dims) for name, own in each_labelling(points).items()}
+    summaries = summarise(points, dims, stored_labels(dims), CELLS_PER_CLUSTER)
     return {name: SilhouetteEstimator(summary) for name, summary in summaries.items()}
 
 
 def with_silhouette(
-    members: DataFrame, dims: Sequence[str], estimators: dict[str, SilhouetteEstimator], by: str | None = None
+    members: DataFrame, dims: Sequence[str], estimators: Estimators, by: str | None = None
 ) -> DataFrame:
     """Add every member's estimated ``silhouette_score``; null where only one cluster is occupied."""
+    if any(isinstance(estimator, StoredEstimator) for estimator in estimators.values()):
+        parts = (own.with_scores(members.where(f"{labelling_of(by)} = {literal(name)}")) for name, own in estimators.items())
+        return reduce(DataFrame.union, parts).drop("dist_mean")
 
     @F.arrow_udf("double")
     def silhouette(labelling: pa.Array, cluster: pa.Array, *coordinates: pa.Array) -> pa.Array:
@@ -127,6 +183,12 @@ def with_silhouette(
     return members.withColumn("silhouette_score", score)
 
 
+def each_labelling(points: DataFrame) -> dict[str, DataFrame]:
+    """Split a stored table by its column ``labelling``."""
+    names = runtime.collect_bounded(points.select("labelling").distinct(), "labellings")["labelling"].to_pylist()
+    return {name: points.where(F.col("labelling") == name) for name in names}
+
+
 def labelling_of(by: str | None) -> str:
     """Give, as SQL, the name of the labelling that a row belongs to."""
     return f"string({quoted(by)})" if by else "''"

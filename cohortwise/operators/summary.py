@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from cohortwise.functions.arrays import chunks, column, groups, matrix, named
-from cohortwise.runtime import collect_bounded, cores, partition_count
+from cohortwise.runtime import cores, partition_count
 
 # One task merges the cells of at most this many partitions and this many clusters.
 FAN_IN = 64
@@ -37,6 +37,11 @@ class Cells(NamedTuple):
         cells = cls(cluster, weight.astype(float), points, np.zeros(len(points)))
         return cells if weight.all() else cells.take(weight > 0)
 
+    @classmethod
+    def read(cls, table: pa.Table, dims: Sequence[str]) -> "Cells":
+        """Read cells from the rows of a summary table."""
+        return cls(column(table, "cluster"), column(table, "weight"), matrix(table, dims), column(table, "spread"))
+
     def take(self, rows: np.ndarray | slice) -> "Cells":
         """Keep some cells."""
         return Cells(*(part[rows] for part in self))
@@ -51,7 +56,14 @@ Labeller = Callable[[pa.Table], Iterable[tuple[str, Cells]]]
 
 
 def summarise(points: DataFrame, dims: Sequence[str], labeller: Labeller, limit: int) -> dict[str, Cells]:
-    """Reduce every cluster of every labelling of a stored table to at most ``limit`` cells."""
+    """Collect :func:`summary_table` by labelling. The caller bounds the number of clusters."""
+    table = summary_table(points, dims, labeller, limit).toArrow()
+    cells = Cells.read(table, dims)
+    return {name: cells.take(rows) for name, rows in groups(column(table, "labelling"))}
+
+
+def summary_table(points: DataFrame, dims: Sequence[str], labeller: Labeller, limit: int) -> DataFrame:
+    """Reduce every cluster of every labelling of a stored table to at most ``limit`` cells, one per row."""
     schema = ", ".join(
         ["labelling string, shard int, cluster bigint, weight double, spread double", *(f"{x} double" for x in dims)]
     )
@@ -62,9 +74,6 @@ def summarise(points: DataFrame, dims: Sequence[str], labeller: Labeller, limit:
         figures = {"cluster": cells.cluster, "weight": cells.weight, "spread": cells.spread}
         return pa.table(keys | figures | named(dims, cells.mean))
 
-    def as_cells(table: pa.Table) -> Cells:
-        return Cells(column(table, "cluster"), column(table, "weight"), matrix(table, dims), column(table, "spread"))
-
     def reduce_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, Cells] = {}
         for table in chunks(batches):
@@ -74,7 +83,7 @@ def summarise(points: DataFrame, dims: Sequence[str], labeller: Labeller, limit:
             yield from as_table(name, TaskContext.get().partitionId(), cells).to_batches()
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
-        return as_table(key[0].as_py(), key[1].as_py(), reduce_cells(as_cells(table), limit))
+        return as_table(key[0].as_py(), key[1].as_py(), reduce_cells(Cells.read(table, dims), limit))
 
     summary, shards = points.mapInArrow(reduce_partition, schema), partition_count(points)
     while shards > 1:
@@ -83,9 +92,7 @@ def summarise(points: DataFrame, dims: Sequence[str], labeller: Labeller, limit:
         batched = summary.selectExpr("*", f"cluster DIV {_CLUSTERS_PER_TASK} AS batch")
         tasks = max(shards, cores(points.sparkSession))
         summary = batched.repartition(tasks, *keys).groupBy(*keys).applyInArrow(merge, schema)
-    table = collect_bounded(summary, "summary cells")
-    cells = as_cells(table)
-    return {name: cells.take(rows) for name, rows in groups(column(table, "labelling"))}
+    return summary
 
 
 def reduce_cells(cells: Cells, limit: int) -> Cells:

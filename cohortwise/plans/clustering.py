@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.arrays import matrix
 from cohortwise.operators.density import fit_density
+from cohortwise.operators.density.model import DensityModel
 from cohortwise.operators.joins import join_skewed
 from cohortwise.operators.kmeans import KMeansFit, Trial, fit_minibatch
 from cohortwise.operators.quality import Candidate, Quality, best_candidate, score_centres, score_clusters, search_k
 from cohortwise.operators.recipes import Recipe, fit_binned, fit_continuous
 from cohortwise.operators.rows import drop_noise
 from cohortwise.operators.sampling import sample_exact
-from cohortwise.operators.scoring import Centres, with_nearest_centre
+from cohortwise.operators.scoring import Centres, Landmarks, with_nearest_centre
 from cohortwise.operators.ward import fit_ward
-from cohortwise.runtime import checkpoint, collect_bounded, concurrently
+from cohortwise.runtime import checkpoint, collect_if_small, concurrently
 from cohortwise.settings import Settings
 
 DENSITY_ALGORITHMS = ("auto", "hdbscan")
@@ -27,14 +28,15 @@ DENSITY_ALGORITHMS = ("auto", "hdbscan")
 class Clustering:
     """Fitted clusters. ``label`` adds ``cluster`` to the vectors of the rows that were fitted.
 
-    Density and Ward clusters have no centres of their own, so their members' means stand in.
+    Density and Ward clusters have a ``rule`` for other rows, and their members' means as centres.
     """
 
     algorithm: str
-    centres: Centres
+    centres: Centres | None
     quality: Quality
     label: Callable[[DataFrame], DataFrame]
     search: Sequence[Candidate] = ()
+    rule: Landmarks | DensityModel | None = None
 
 
 def fit_recipe(rows: DataFrame, settings: Settings) -> Recipe:
@@ -102,9 +104,10 @@ class ClusterFitter:
         return self._around_centres("mbkmeans", fit, *score_centres(self._points, dims, [fit.centres]))
 
     def _ward(self) -> Clustering:
-        label = partial(fit_ward(self._points, self.recipe.dims).with_cuts, cuts={"cluster": self._k})
-        clustering = self._around_means("agglomerative", checkpoint(label(self._points)), self._k, label)
-        return replace(clustering, search=self._candidates)
+        tree = fit_ward(self._points, self.recipe.dims, self.settings.ward_resolution)
+        rule = Landmarks(tree.landmarks, tree.cut(self._k))
+        clustering = self._around_means("agglomerative", checkpoint(rule.label(self._points)), self._k, rule.label)
+        return replace(clustering, search=self._candidates, rule=rule)
 
     @cached_property
     def _density(self) -> Clustering | None:
@@ -113,8 +116,9 @@ class ClusterFitter:
         fit = fit_density(points, dims, settings.hdbscan_min_cluster_size, settings.hdbscan_min_samples)
         if fit.n_clusters < 2:
             return None
-        label = partial(join_skewed, lookup=fit.points.drop("weight"), on=dims, sizes=points)
-        return self._around_means("hdbscan", fit.points, fit.n_clusters, label)
+        label = partial(join_skewed, lookup=fit.points.drop("weight", "core"), on=dims, sizes=points)
+        clustering = self._around_means("hdbscan", fit.points, fit.n_clusters, label)
+        return replace(clustering, rule=DensityModel(fit.points.drop("weight"), dims))
 
     def _around_centres(self, algorithm: str, fit: KMeansFit, quality: Quality) -> Clustering:
         centres = Centres.numbered(fit.occupied().centres)
@@ -125,7 +129,10 @@ class ClusterFitter:
         means = (F.expr(f"sum({dim} * weight) / sum(weight) AS {dim}") for dim in dims)
         table, quality = concurrently(
             labelled.sparkSession,
-            lambda: collect_bounded(drop_noise(labelled).groupBy("cluster").agg(*means), "clusters").sort_by("cluster"),
+            lambda: collect_if_small(drop_noise(labelled).groupBy("cluster").agg(*means)),
             lambda: score_clusters(labelled, dims, clusters),
         )
+        if table is None:
+            return Clustering(algorithm, None, quality, label)
+        table = table.sort_by("cluster")
         return Clustering(algorithm, Centres(table["cluster"].to_pylist(), matrix(table, dims)), quality, label)

@@ -18,7 +18,7 @@ from cohortwise.operators.quantiles import quantiles
 from cohortwise.operators.review import marginal_ranking
 from cohortwise.operators.rows import missing_as_null, present_columns
 from cohortwise.operators.scoring import with_center_distances
-from cohortwise.operators.silhouette import SilhouetteEstimator, fit_estimators, with_silhouette
+from cohortwise.operators.silhouette import Estimators, fit_estimators, with_silhouette
 from cohortwise.runtime import broadcast_if_small, checkpoint, concurrently, local_table, spread, stage
 from cohortwise.sources.models import IncompleteModelError
 from cohortwise.sources.output import OutputFolder, in_one_file
@@ -57,7 +57,7 @@ class Diagnostics:
     """
 
     def __init__(self, export: DataFrame, run: SavedRun, columns: Sequence[str] = ()) -> None:
-        if run.model is None or len(run.model.centres.clusters) < 2:
+        if not (run.model and run.model.centres) or len(run.model.centres.clusters) < 2:
             raise IncompleteModelError("Diagnostics need a saved model with at least two centres")
         present_columns(export, [run.id_col, *run.model.feature_names, *columns], strict=True)
         self.centres, self.dims, self._names = run.model.centres, run.model.recipe.dims, run.names
@@ -95,7 +95,7 @@ class Diagnostics:
         return principal_components(self.measured.selectExpr(*self.dims, "1L AS weight"), self.dims, 2)
 
     @cached_property
-    def estimators(self) -> dict[str, SilhouetteEstimator]:
+    def estimators(self) -> Estimators:
         """The summary of the clusters from which silhouettes are estimated."""
         return fit_estimators(self.measured, self.dims, clusters=len(self.centres.clusters))
 
@@ -133,7 +133,7 @@ class Diagnostics:
         placed = join_skewed(members, tsne.embed(points, self.dims), self.dims, sizes=points)
         placed = checkpoint(placed.select(CUSTOMER_ID, "cluster", *tsne.AXES))
         means = placed.groupBy("cluster").agg(*(F.expr(f"avg({axis}) AS center_{axis}") for axis in tsne.AXES))
-        return placed.join(F.broadcast(means), "cluster").select(*placed.columns, *means.columns[1:])
+        return placed.join(broadcast_if_small(means), "cluster").select(*placed.columns, *means.columns[1:])
 
     def centres_table(self) -> DataFrame:
         """Give each centre's members' mean position on the map, their count and their mean raw features."""
@@ -148,7 +148,7 @@ class Diagnostics:
             )
         )
         centres = local_table(figures.sparkSession, zip(self.centres.clusters), "cluster int")
-        return centres.join(F.broadcast(figures), "cluster", "left")
+        return centres.join(broadcast_if_small(figures), "cluster", "left")
 
     def metadata(self, flagged: DataFrame) -> DataFrame:
         """Give each occupied cluster's value, fit and share of marginal members, under its business name."""
@@ -201,15 +201,24 @@ class Diagnostics:
         )
 
 
-def run_diagnostics(export: DataFrame, run: SavedRun, output: OutputFolder) -> DataFrame:
-    """Write the dashboard's four data sets and a summary, and return the row per member."""
+def run_diagnostics(export: DataFrame, run: SavedRun, output: OutputFolder, with_tsne: bool = False) -> DataFrame:
+    """Write the dashboard's four data sets and a summary, and return the row per member.
+
+    ``with_tsne`` adds each member's and each centre's position on a t-SNE map, which takes much longer.
+    """
     diagnostics = Diagnostics(export, run, ["client_name", *BUSINESS_COLUMNS])
     mapped = diagnostics.with_map(diagnostics.prepare("radii", "thresholds", "estimators", "plane").flagged())
-    rows = stage(mapped.select(CUSTOMER_ID, "client_name", "cluster", *MEASURES, *BUSINESS_COLUMNS))
+    rows = mapped.select(CUSTOMER_ID, "client_name", "cluster", *MEASURES, *BUSINESS_COLUMNS)
+    centres = diagnostics.centres_table()
+    if with_tsne:
+        layout = diagnostics.neighbourhood_map()
+        rows = rows.join(layout.select(CUSTOMER_ID, *tsne.AXES), CUSTOMER_ID)
+        centres = centres.join(layout.drop(CUSTOMER_ID, *tsne.AXES).distinct(), "cluster", "left")
+    rows = stage(rows)
     concurrently(
         export.sparkSession,
         lambda: output.write_csv("customer_diagnostics.csv", rows),
-        lambda: output.write_csv("cluster_centers.csv", in_one_file(diagnostics.centres_table(), "cluster")),
+        lambda: output.write_csv("cluster_centers.csv", in_one_file(centres, "cluster")),
         lambda: output.write_csv("cluster_metadata.csv", in_one_file(diagnostics.metadata(rows), "cluster")),
         lambda: output.write_csv("marginal_customers.csv", marginal_ranking(rows)),
         lambda: output.write_json("summary.json", diagnostics.summary(rows).first().asDict()),

@@ -1,4 +1,4 @@
-"""Scoring saved runs against each other in one common space."""
+"""Saved runs side by side: their scores in one common space, their targets and their business names."""
 
 from dataclasses import asdict, replace
 
@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from cohortwise.columns import CUSTOMER_ID
 from cohortwise.functions.sql import is_in
+from cohortwise.operators.agreement import match_clusters
 from cohortwise.operators.exact_silhouette import exact_silhouettes
-from cohortwise.operators.quality import Quality, score_labellings
+from cohortwise.operators.quality import Quality, Targets, score_labellings, size_balance
 from cohortwise.operators.recipes import Recipe
 from cohortwise.operators.rows import drop_noise
 from cohortwise.operators.silhouette import stored_labels
@@ -44,3 +45,41 @@ def score_runs(
 
     output.write_json("metrics.json", {run: asdict(score) for run, score in scores.items()})
     return local_table(spark, [{"run_name": run, **asdict(score)} for run, score in scores.items()], _SCHEMA)
+
+
+def check_runs(
+    export: DataFrame, assignments: DataFrame, recipe: Recipe, output: OutputFolder, targets: Targets = Targets()
+) -> DataFrame:
+    """Hold each ``run_name`` against the targets, and write each one's figures, targets and outcomes as JSON.
+
+    Cluster count and balance are those of all its assignments, the silhouette that of :func:`score_runs`.
+    A missed target is reported and is no error.
+    """
+    balances, silhouettes = concurrently(
+        export.sparkSession,
+        lambda: collect_bounded(size_balance(assignments, "run_name"), "runs").sort_by("run_name").to_pylist(),
+        lambda: dict(score_runs(export, assignments, recipe, output).select("run_name", "silhouette").collect()),
+    )
+    rows, reports = [], {}
+    for run in balances:
+        name, share = run["run_name"], run["largest_size"] and run["largest_size"] / run["n_customers"]
+        reports[name] = targets.checks(run["n_clusters"], silhouettes[name], share)
+        met = [check["met"] for check in reports[name].values()]
+        rows.append((name, run["n_customers"], run["n_clusters"], share, silhouettes[name], *met, all(met)))
+    output.write_json("acceptance.json", reports)
+    schema = """run_name string, n_customers bigint, n_clusters int, largest_share double, silhouette double,
+        count_ok boolean, silhouette_ok boolean, balance_ok boolean, meets_targets boolean"""
+    return local_table(export.sparkSession, rows, schema)
+
+
+def transfer_names(assignments: DataFrame, base: str, names: DataFrame, output: OutputFolder) -> DataFrame:
+    """Give the ``names`` of run ``base`` to the matching clusters of all other runs, and write them as a new table.
+
+    Cluster numbers change from run to run, so clusters are matched by their customers; see :func:`match_clusters`.
+    """
+    labels = names.selectExpr("cluster AS base_cluster", "true AS is_match", "cluster_label")
+    matches = match_clusters(assignments, CUSTOMER_ID, "run_name", base)
+    named = stage(matches.join(labels, ["base_cluster", "is_match"], "left").select(*matches.columns, "cluster_label"))
+    carried = named.where("cluster_label IS NOT NULL").select("run_name", "cluster", "cluster_label")
+    output.write_parquet("cluster_names.parquet", carried)
+    return named

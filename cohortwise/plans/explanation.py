@@ -15,13 +15,14 @@ from cohortwise.operators.recipes import ContinuousRecipe
 from cohortwise.operators.rows import drop_noise
 from cohortwise.operators.sampling import sample_exact, stratified_split
 from cohortwise.operators.shapley import mean_absolute_attributions
-from cohortwise.runtime import collect_bounded, concurrently, spread, stage
+from cohortwise.runtime import collect_if_small, concurrently, spread, stage
 from cohortwise.settings import Settings
+from cohortwise.sources.output import OutputFolder
 
 
 @dataclass(frozen=True)
 class Surrogate:
-    """A forest, the names of its features, and the stored members with their vectors and ``split``."""
+    """A forest, the names of its features, and the members with their vectors and ``split``."""
 
     forest: Forest
     features: Sequence[str]
@@ -32,28 +33,31 @@ class Surrogate:
         """The members that the forest has never seen."""
         return self.members.where("split = 'test'")
 
-    def report(self) -> list[dict]:
-        """Score the predictions for the held-out members, per cluster and overall."""
-        predicted = self.forest.with_prediction(spread(self.held_out))
-        report = collect_bounded(classification_report(predicted, "cluster", "predicted_cluster"), "clusters")
-        return sorted(report.to_pylist(), key=lambda row: (len(row["label"]), row["label"]))
-
     def importances(self) -> list[dict]:
         """Rank the features by their share of the forest's impurity decrease."""
-        return self._ranked(self.forest.importances(), "importance", "importance_rank")
+        return self._ranked(self.forest.importances, "importance", "importance_rank")
 
     def attribution_summary(self) -> list[dict]:
         """Rank the features by their mean absolute Shapley value over the held-out members."""
         count, means = mean_absolute_attributions(self.forest, self.held_out)
         return [row | {"n_test": count} for row in self._ranked(means, "mean_abs_attribution", "attribution_rank")]
 
-    def document(self, attributions: bool = True) -> dict:
-        """Gather the explanation as a JSON document."""
-        parts = {"classification_report": self.report, "feature_importances": self.importances}
+    def document(self, output: OutputFolder, attributions: bool = True) -> dict:
+        """Gather the explanation as a JSON document; a report too long for one goes to ``output`` as a table."""
+        parts = {"classification_report": lambda: self._report(output), "feature_importances": self.importances}
         if attributions:
             parts["attribution_summary"] = self.attribution_summary
         return dict(zip(parts, concurrently(self.members.sparkSession, *parts.values())))
 
+    def _report(self, output: OutputFolder) -> list[dict]:
+        """Score the predictions for the held-out members, per cluster and overall."""
+        predicted = self.forest.with_prediction(spread(self.held_out))
+        report = classification_report(predicted, "cluster", "predicted_cluster")
+        if (rows := collect_if_small(report)) is None:
+            output.write_csv("classification_report.csv", report)
+            rows = report.where("try_cast(label AS int) IS NULL").toArrow()
+        return sorted(rows.to_pylist(), key=lambda row: (len(row["label"]), row["label"]))
+
     def _ranked(self, values: Sequence[float], figure: str, rank: str) -> list[dict]:
         ordered = sorted(zip(self.features, map(float, values)), key=lambda pair: (-pair[1], pair[0]))
         return [{"feature": name, figure: value, rank: place} for place, (name, value) in enumerate(ordered, 1)]
@@ -61,11 +65,10 @@ class Surrogate:
 
 def train_surrogate(members: DataFrame, keys: Sequence[str], recipe: ContinuousRecipe, settings: Settings) -> Surrogate:
     """Split stored members, without noise, by cluster and train the forest on the training part."""
-    members = drop_noise(members)
-    if settings.explain_sample_size:
-        members = stage(sample_exact(members, settings.explain_sample_size, keys, settings.random_state))
-    vectors = recipe.apply(members).select(*keys, "cluster", *recipe.dims)
-    split = stage(stratified_split(vectors, keys, settings.test_size, settings.random_state))
+    vectors = recipe.apply(drop_noise(members)).select(*keys, "cluster", *recipe.dims)
+    split = stratified_split(vectors, keys, settings.test_size, settings.random_state)
     training = split.where("split = 'train'")
+    if settings.explain_sample_size:
+        training = stage(sample_exact(training, settings.explain_sample_size, keys, settings.random_state + 1))
     forest = fit_forest(training, recipe.dims, settings.forest_trees, settings.forest_depth, settings.random_state)
     return Surrogate(forest, [feature.name for feature in recipe.features], split)

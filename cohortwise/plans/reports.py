@@ -97,7 +97,7 @@ def crosstab(members: DataFrame, output: OutputFolder) -> DataFrame:
     """Write the counts by cluster and segment as a wide table, and return them long, with percentages."""
     counts = comparison.segment_counts(members.select("cluster", SEGMENT))
     segments = comparison.occurring_segments(counts)
-    output.write_csv("segment_crosstab.csv", comparison.wide_crosstab(counts, segments))
+    output.write_csv("segment_crosstab.csv", comparison.crosstab(counts, segments))
     return comparison.cluster_composition(counts, segments)
 
 

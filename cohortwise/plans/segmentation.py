@@ -10,9 +10,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.columns import CUSTOMER_ID, PRODUCT_COUNT, SEGMENT
-from cohortwise.operators.comparison import occurring_segments, segment_counts, wide_crosstab
+from cohortwise.operators.comparison import crosstab, largest_share, occurring_segments, segment_counts
 from cohortwise.operators.profiles import cluster_profiles
-from cohortwise.operators.quality import sampled_silhouette
+from cohortwise.operators.quality import Targets, sampled_silhouette
 from cohortwise.operators.recipes import ContinuousRecipe, fit_continuous
 from cohortwise.operators.rows import (
     apply_filters,
@@ -53,7 +53,7 @@ class Segmentation:
 
 def run_segmentation(spark: SparkSession, input_path: str, output_path: str, settings: Settings) -> Segmentation:
     """Cluster a Parquet or CSV export and write all results, replacing those of an earlier run in the folder."""
-    segmentation = segment(read_export(spark, input_path), settings)
+    segmentation = segment(read_export(spark, input_path, settings.csv_multiline), settings)
     write_run(segmentation, OutputFolder(spark, output_path))
     return segmentation
 
@@ -114,7 +114,7 @@ def segment(customers: DataFrame, settings: Settings, row_keys: Sequence[str] =
     if size := settings.silhouette_sample_size:
         sampled = sampled_silhouette(recipe.apply(members), recipe.dims, keys, size, settings.random_state).first()
         clustering = replace(clustering, quality=replace(clustering.quality, silhouette=sampled.silhouette))
-    return Segmentation(members, keys, Model(recipe, clustering.centres), clustering, settings)
+    return Segmentation(members, keys, Model(recipe, clustering.centres, clustering.rule), clustering, settings)
 
 
 def write_run(segmentation: Segmentation, output: OutputFolder, *further: Callable[[], object]) -> None:
@@ -125,29 +125,31 @@ def write_run(segmentation: Segmentation, output: OutputFolder, *further: Callab
         profiles = cluster_profiles(members, settings.features, settings.explanatory, settings.categories)
         output.write_csv("profiles.csv", in_one_file(profiles, "-share", "cluster"))
 
-    def write_crosstab() -> None:
+    def write_counts() -> float | None:
+        """Write the clusters against the older segments, and return the share of the largest cluster."""
         older_segment = SEGMENT if SEGMENT in members.columns else f"NULL AS {SEGMENT}"
         counts = segment_counts(members.selectExpr("cluster", older_segment))
-        output.write_csv("segment_crosstab.csv", wide_crosstab(counts, occurring_segments(counts)))
+        output.write_csv("segment_crosstab.csv", crosstab(counts, occurring_segments(counts)))
+        return largest_share(counts)
 
     runs.mark_started(output)
-    concurrently(
+    share, *_ = concurrently(
         output.spark,
-        lambda: output.write_json("explanation.json", _explanation(segmentation)),
+        write_counts,
+        lambda: output.write_json("explanation.json", _explanation(segmentation, output)),
         lambda: output.write_csv(runs.ASSIGNMENTS, segmentation.assignments),
+        lambda: save_model(output, segmentation.model),
         write_profiles,
-        write_crosstab,
         *further,
     )
     search = [{"k": c.trial.k, **asdict(c.quality), "composite": c.quality.composite} for c in clustering.search]
     output.write_json("metrics.json", asdict(clustering.quality))
     output.write_json("k_search.json", search)
-    save_model(output, segmentation.model)
-    output.write_text("report.md", _report(segmentation))
+    output.write_text("report.md", _report(segmentation, share))
     runs.mark_finished(output, segmentation.assignments.schema, settings.id_col, asdict(settings))
 
 
-def _explanation(segmentation: Segmentation) -> dict:
+def _explanation(segmentation: Segmentation, output: OutputFolder) -> dict:
     """Explain the clusters by the plain, unwhitened features. The clusters are worth having even if this fails."""
     settings, recipe = segmentation.settings, segmentation.model.recipe
     if settings.disable_explanation:
@@ -158,14 +160,15 @@ def _explanation(segmentation: Segmentation) -> dict:
         else:
             recipe = fit_continuous(segmentation.members, settings.features, settings.log1p, settings.scaler)
         surrogate = train_surrogate(segmentation.members, segmentation.keys, recipe, settings)
-        return surrogate.document(attributions=not settings.disable_shap)
+        return surrogate.document(output, attributions=not settings.disable_shap)
     except Exception as error:
         _log.exception("The explanation failed; the run goes on without it")
         return {"error": f"{type(error).__name__}: {error}"}
 
 
-def _report(segmentation: Segmentation) -> str:
+def _report(segmentation: Segmentation, share: float | None) -> str:
     settings, quality = segmentation.settings, segmentation.clustering.quality
+    checks = Targets().checks(quality.n_clusters, quality.silhouette, share)
     sections = {
         "Customers": {
             "Filters": settings.filters or "none",
@@ -179,6 +182,10 @@ def _report(segmentation: Segmentation) -> str:
             "Calinski-Harabasz (higher is better)": quality.calinski_harabasz,
             "Davies-Bouldin (lower is better)": quality.davies_bouldin,
         },
+        "Checks": {
+            name: f"{check['figure']} (target {check['target']}): {'met' if check['met'] else 'missed'}"
+            for name, check in checks.items()
+        },
         "Settings": asdict(settings),
     }
     lines = ["# Segmentation run"]

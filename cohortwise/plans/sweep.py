@@ -38,7 +38,7 @@ def run_sweep(
     """
     check_choices("recipe", *recipes)
     check_choices("algorithm", *algorithms)
-    rows, settings = select_rows(read_export(spark, input_path), settings)
+    rows, settings = select_rows(read_export(spark, input_path, settings.csv_multiline), settings)
 
     def run_recipe(recipe: str) -> list[dict]:
         fitter = ClusterFitter(rows, [settings.id_col], fit_recipe(rows, replace(settings, recipe=recipe)), settings)

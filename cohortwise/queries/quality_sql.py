@@ -48,3 +48,26 @@ SELECT label::VARCHAR AS label, p AS precision_score, r AS recall_score, f AS f1
 UNION ALL SELECT 'macro avg', avg(p), avg(r), avg(f), sum(support)::BIGINT FROM scores
 UNION ALL SELECT 'weighted avg', wavg(p, support), wavg(r, support), wavg(f, support), sum(support)::BIGINT FROM scores
 UNION ALL SELECT 'accuracy', sum(hits) / sum(support) AS share, share, share, sum(support)::BIGINT FROM scores"""
+
+CLUSTER_NAME_TRANSFER = """
+WITH common AS (
+    SELECT other.run_name, other.cluster, main.cluster AS main_cluster, count(*) AS n_shared
+    FROM saved_assignments other JOIN saved_assignments main USING (customer_id)
+    WHERE other.run_name != 'main' AND main.run_name = 'main' GROUP BY ALL
+), overlap AS (
+    SELECT *, n_shared / (
+        sum(n_shared) OVER (PARTITION BY run_name, cluster)
+        + sum(n_shared) OVER (PARTITION BY run_name, main_cluster) - n_shared
+    ) AS jaccard
+    FROM common QUALIFY cluster != -1 AND main_cluster != -1
+), best AS (
+    SELECT *, row_number() OVER (PARTITION BY run_name, main_cluster ORDER BY jaccard DESC, cluster) = 1 AS is_match
+    FROM overlap QUALIFY row_number() OVER (PARTITION BY run_name, cluster ORDER BY jaccard DESC, main_cluster) = 1
+)
+SELECT run_name, cluster, main_cluster, coalesce(n_shared, 0) AS n_shared, coalesce(jaccard, 0) AS jaccard,
+    coalesce(is_match, false) AS is_match,
+    (SELECT cluster_label FROM cluster_names named
+     WHERE named.run_name = 'main' AND named.cluster = best.main_cluster AND best.is_match) AS cluster_label
+FROM (SELECT DISTINCT run_name, cluster FROM saved_assignments WHERE run_name != 'main' AND cluster != -1)
+LEFT JOIN best USING (run_name, cluster)
+"""

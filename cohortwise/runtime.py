@@ -1,5 +1,6 @@
 """Session helpers: shared scratch space, lineage cuts and size-checked small tables."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -77,6 +78,11 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def partitions_for(spark: SparkSession, rows: int, per_task: int) -> int:
+    """Return enough partitions to keep the cores busy and each task within ``per_task`` rows."""
+    return max(cores(spark), math.ceil(rows / per_task))
+
+
 def partition_count(frame: DataFrame) -> int:
     """Count the partitions of a scanned, staged or checkpointed table."""
     return frame.rdd.getNumPartitions()
@@ -88,11 +94,17 @@ def spread(frame: DataFrame) -> DataFrame:
     return frame.repartition(wanted) if 2 * partition_count(frame) <= wanted else frame
 
 
-def collect_bounded(frame: DataFrame, what: str, limit: int = MODEL_ROWS) -> pa.Table:
-    """Collect a table that must be small, failing rather than truncating if it is not."""
+def collect_if_small(frame: DataFrame, limit: int | None = None) -> pa.Table | None:
+    """Collect a table of at most ``limit`` rows, by default ``MODEL_ROWS``; None if it has more."""
+    limit = MODEL_ROWS if limit is None else limit
     table = frame.limit(limit + 1).toArrow()
-    if table.num_rows > limit:
-        raise TooLargeError(f"More than {limit:,} {what}")
+    return table if table.num_rows <= limit else None
+
+
+def collect_bounded(frame: DataFrame, what: str, limit: int | None = None) -> pa.Table:
+    """Collect a table that must be small, failing rather than truncating if it is not."""
+    if (table := collect_if_small(frame, limit)) is None:
+        raise TooLargeError(f"More than {MODEL_ROWS if limit is None else limit:,} {what}")
     return table
 
 

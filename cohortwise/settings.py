@@ -23,6 +23,9 @@ class Settings:
     By default every step uses every customer. The three sample sizes are for those who want less.
     """
 
+    # Input. Quoted CSV fields may span lines only if this is set, since such a file cannot be split among tasks.
+    csv_multiline: bool = False
+
     # Rows. The limit takes the smallest ids and comes before the filters.
     id_col: str = CUSTOMER_ID
     rows_limit: int | None = None
@@ -57,14 +60,17 @@ class Settings:
     hdbscan_min_cluster_size: int = 100
     hdbscan_min_samples: int | None = None
 
-    # Explanation by a surrogate forest.
+    # Ward's method starts from this many micro-clusters. It is exact if there are no more distinct vectors.
+    ward_resolution: int = 4096
+
+    # Explanation by a surrogate forest. Unless it is given, the depth grows with the number of clusters.
     disable_explanation: bool = False
     disable_shap: bool = False
     forest_trees: int = 300
-    forest_depth: int = 7
+    forest_depth: int | None = None
     test_size: float = 0.25
 
-    # Optional samples.
+    # Optional samples. The last one limits only the customers that the forest is trained on.
     kselect_sample_size: int | None = None
     silhouette_sample_size: int | None = None
     explain_sample_size: int | None = None

@@ -5,12 +5,13 @@ for numbers. Here such lines are set aside and such numbers are missing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortwise.columns import CUSTOMER_ID, EXPORT_COLUMNS, FEATURES, FIGURES
 from cohortwise.functions.sql import DECIMAL_PATTERN, INTEGER_PATTERN, is_in, literal, unfused
-from cohortwise.operators.ranking import with_row_number
 from cohortwise.operators.rows import missing_as_null
-from cohortwise.sources.tables import NULL_MARKERS
+from cohortwise.runtime import broadcast_if_small
+from cohortwise.sources.tables import ENCLOSED, FIELD, NULL_MARKERS, UNCLOSED_QUOTE
 
 ACCEPTED = "ok"
 BAD_SHAPE = "bad_shape"
@@ -22,26 +23,25 @@ RECORD_TYPES = {
     for name in EXPORT_COLUMNS
 }
 
-# Quotes enclose a field only if they open and close it; elsewhere they are text. The possessive
-# quantifiers keep matching linear, and the stack flat, on very long fields.
-_QUOTED_TEXT = r'"(?:[^"]++|"")*+'
-_ENCLOSED = _QUOTED_TEXT + r'"(?=,|\z)'
-_FIELD = rf"(?>{_ENCLOSED}|[^,]*+)"
-_UNCLOSED_QUOTE = rf"^(?:(?!{_QUOTED_TEXT}\z){_FIELD},)*+{_QUOTED_TEXT}\z"
 _INTEGER = rf"^{INTEGER_PATTERN}\z"
 _NUMBER = rf"^ *{DECIMAL_PATTERN} *\z"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files as rows of ``file_name``, ``line_no`` (from 1 in each file) and ``line_text``."""
+    """Read CSV files as rows of ``file_name``, ``line_no`` (from 1 in each file) and ``line_text``.
+
+    A first scan counts the lines of each split of each file, so no text is shuffled or stored to number it.
+    """
     lines = spark.read.text(path).selectExpr(
         "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS block_start",
-        "monotonically_increasing_id() AS read_order",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS serial",
         "value AS line_text",
     )
-    numbered = with_row_number(lines, "line_no", order=["block_start", "read_order"], by=["file_name"])
-    return numbered.select("file_name", "line_no", "line_text")
+    splits = lines.groupBy("file_name", "split").agg(F.expr("count(*) AS size"), F.expr("min(serial) AS first"))
+    offset = "sum(size) OVER (PARTITION BY file_name ORDER BY split) - size - first AS offset"
+    numbered = lines.join(broadcast_if_small(splits.selectExpr("file_name", "split", offset)), ["file_name", "split"])
+    return numbered.selectExpr("file_name", "serial + offset + 1 AS line_no", "line_text")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -51,13 +51,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     if its first field is no 64-bit integer. Only such lines keep their ``line_text``, and they have
     null in every record column. An unusable number is null and does not reject its line.
     """
-    matched = f"regexp_extract_all(concat(',', line_text), {literal(f',({_FIELD})')})"
+    matched = f"regexp_extract_all(concat(',', line_text), {literal(f',({FIELD})')})"
     unquoted = (
-        f"""if(startswith(f, '"') AND f RLIKE {literal("^" + _ENCLOSED)}, """
+        f"""if(startswith(f, '"') AND f RLIKE {literal("^" + ENCLOSED)}, """
         """replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
     )
     fields = f"""CASE WHEN NOT contains(line_text, '"') THEN split(line_text, ',')
-                      WHEN line_text RLIKE {literal(_UNCLOSED_QUOTE)} THEN array()
+                      WHEN line_text RLIKE {literal(UNCLOSED_QUOTE)} THEN array()
                       ELSE transform({matched}, f -> {unquoted}) END"""
     status = f"""CASE WHEN size(fields) != {len(RECORD_TYPES)} THEN '{BAD_SHAPE}'
                       WHEN {_typed("get(fields, 0)", "bigint")} IS NULL THEN '{BAD_ID}' ELSE '{ACCEPTED}' END"""

@@ -1,6 +1,7 @@
 """Saving and loading fitted recipes and models.
 
 They are stored as JSON: small, readable, exact to the last digit, and free of pickled code.
+The points of a density model grow with the table and lie beside it in Parquet.
 """
 
 from collections.abc import Sequence
@@ -11,14 +12,16 @@ from pyspark.sql import DataFrame
 
 from cohortwise.columns import FEATURES, dimensions
 from cohortwise.functions.arrays import matrix
+from cohortwise.operators.density.model import DensityModel
 from cohortwise.operators.linear import Projection
 from cohortwise.operators.recipes import BinnedFeature, BinnedRecipe, ContinuousRecipe, Recipe, ScaledFeature
-from cohortwise.operators.scoring import Centres, Model
+from cohortwise.operators.scoring import Centres, Landmarks, Model
 from cohortwise.runtime import collect_bounded
 from cohortwise.sources.output import OutputFolder
 
 RECIPE_FILE = "recipe.json"
 MODEL_FILE = "model.json"
+POINTS_TABLE = "model_points.parquet"
 
 
 class IncompleteModelError(ValueError):
@@ -36,15 +39,28 @@ def load_recipe(folder: OutputFolder) -> Recipe:
 
 
 def save_model(folder: OutputFolder, model: Model) -> None:
-    """Save a model: its recipe, with the feature names, and its centres."""
-    centres = {"clusters": model.centres.clusters, "centres": model.centres.positions.tolist()}
-    folder.write_json(MODEL_FILE, _recipe_document(model.recipe) | centres)
+    """Save a model: its recipe, with the feature names, its centres and the rule by which it labels."""
+    document = _recipe_document(model.recipe)
+    if model.centres:
+        document |= {"clusters": model.centres.clusters, "centres": model.centres.positions.tolist()}
+    if isinstance(model.rule, Landmarks):
+        document |= {"landmarks": model.rule.positions.tolist(), "landmark_clusters": model.rule.clusters.tolist()}
+    elif model.rule:
+        folder.write_parquet(POINTS_TABLE, model.rule.points)
+        document["points"] = model.rule.points.schema.toNullable().toDDL()
+    folder.write_json(MODEL_FILE, document)
 
 
 def load_model(folder: OutputFolder) -> Model:
     """Load a model saved by :func:`save_model`."""
-    document = folder.read_json(MODEL_FILE)
-    return Model(_recipe_from(document), Centres(document["clusters"], np.array(document["centres"])))
+    document, rule = folder.read_json(MODEL_FILE), None
+    recipe = _recipe_from(document)
+    if "landmarks" in document:
+        rule = Landmarks(np.array(document["landmarks"]), np.array(document["landmark_clusters"]))
+    elif "points" in document:
+        rule = DensityModel(folder.read_parquet(POINTS_TABLE, document["points"]), recipe.dims)
+    centres = Centres(document["clusters"], np.array(document["centres"])) if "centres" in document else None
+    return Model(recipe, centres, rule)
 
 
 def recipe_from_table(table: DataFrame, features: Sequence[str] = FEATURES) -> ContinuousRecipe:

@@ -13,27 +13,42 @@ NULL_MARKERS = ("", "NULL", "NA", "N/A", "NaN")
 
 # CSV with a header and RFC 4180 quoting: a quote inside a field is doubled, and no other character escapes.
 CSV_QUOTING = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_MULTILINE = {"multiLine": True, "unescapedQuoteHandling": "RAISE_ERROR"}
 
 # A CSV column gets the first of these types whose pattern all its values match.
 _TYPE_PATTERNS = {"bigint": INTEGER_PATTERN, "double": rf"{DECIMAL_PATTERN}|[+-]?(?i:inf|infinity)", "string": "(?s).*"}
 
+# Quotes enclose a field only if they open and close it; elsewhere they are text. The possessive
+# quantifiers keep matching linear, and the stack flat, on very long fields.
+_QUOTED_TEXT = r'"(?:[^"]++|"")*+'
+ENCLOSED = _QUOTED_TEXT + r'"(?=,|\z)'
+FIELD = rf"(?>{ENCLOSED}|[^,]*+)"
+UNCLOSED_QUOTE = rf"^(?:(?!{_QUOTED_TEXT}\z){FIELD},)*+{_QUOTED_TEXT}\z"
+
+
+class UnclosedQuoteError(ValueError):
+    """A CSV file opens a quote that it does not close, which would swallow the records after it."""
+
 
 def is_parquet(path: str) -> bool:
     """Tell the format of a file or folder by its suffix."""
     return path.rstrip("/").lower().endswith(".parquet")
 
 
-def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: str | None = None, multiline: bool = False) -> DataFrame:
     """Read a file or folder: Parquet if its name ends in ``.parquet``, otherwise CSV with a header.
 
     Column names are put in lower case. Without a ``schema``, CSV types are inferred in an extra pass.
+    Quoted fields may span lines only with ``multiline``, which makes each file one task. An unclosed quote
+    is an error either way.
     """
     reader = spark.read.schema(schema) if schema else spark.read
     try:
         if is_parquet(path):
             table = reader.parquet(path)
         else:
-            table = reader.csv(path, **CSV_QUOTING, multiLine=_may_have_line_breaks(spark, path))
+            table = reader.csv(path, **CSV_QUOTING, **(_MULTILINE if multiline else {}))
+            _refuse_unclosed_quotes(spark, path, multiline)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(path) from error
@@ -43,22 +58,30 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     return table if is_parquet(path) or schema else _with_inferred_types(table)
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read an export that will be scanned several times.
 
     CSV is parsed once and staged. A known numeric column stays numeric even if some cells hold stray text.
     """
-    export = read_table(spark, path)
+    export = read_table(spark, path, multiline=multiline)
     if is_parquet(path):
         return export
     textual = [name for name, kind in export.dtypes if kind == "string" and name in FEATURES + FIGURES]
     return stage(export.withColumns({name: F.expr(finite(name)) for name in textual}))
 
 
-def _may_have_line_breaks(spark: SparkSession, path: str) -> bool:
-    """A field can only span lines if some line has an odd number of quotes. Other files can be split among tasks."""
-    quotes = """length(value) - length(replace(value, '"', ''))"""
-    return not spark.read.text(path).where(f"({quotes}) & 1 = 1").isEmpty()
+def _refuse_unclosed_quotes(spark: SparkSession, path: str, multiline: bool) -> None:
+    """Every quote must close on its line or, if fields may span lines, have a partner in its file."""
+    lines = spark.read.text(path).selectExpr("_metadata.file_path AS file", "value").where("contains(value, '\"')")
+    if multiline:
+        quotes = lines.groupBy("file").agg(F.expr("""sum(length(value) - length(replace(value, '"', ''))) AS n"""))
+        if broken := quotes.where("n & 1 = 1").first():
+            raise UnclosedQuoteError(f"{broken.file} has a quote without a partner")
+    elif broken := lines.where(F.col("value").rlike(UNCLOSED_QUOTE)).first():
+        raise UnclosedQuoteError(
+            f"{broken.file} has an unclosed quote in the line {broken.value[:80]!r}. If fields span lines, "
+            "set csv_multiline; to set broken lines aside, run the 'ingest' job first."
+        )
 
 
 def _with_inferred_types(texts: DataFrame) -> DataFrame:

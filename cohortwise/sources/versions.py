@@ -1,6 +1,6 @@
-"""A Parquet table that changes in numbered, all-or-nothing steps."""
+"""Parquet tables that change in numbered, all-or-nothing steps."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -30,7 +30,6 @@ class VersionedTable:
     folder: OutputFolder
     schema: StructType | str
     merge: Callable[[DataFrame], DataFrame] | None = None
-    partition_by: str | None = None
 
     def latest_version(self) -> int | None:
         """Return the newest committed version; None if there is none."""
@@ -43,10 +42,6 @@ class VersionedTable:
         rows = self._rows(parts)
         return (self.merge(rows) if len(parts) > 1 else rows).drop("_version")
 
-    def unmerged(self, before: int | None = None) -> DataFrame:
-        """Return the stored rows with their ``_version``, for callers who narrow them before merging."""
-        return self._rows(self._parts(before))
-
     def replace(self, version: int, rows: DataFrame) -> DataFrame:
         """Commit the whole table as a version, and return what was stored."""
         return self._commit(f"{_SNAPSHOT}{version}", rows)
@@ -64,7 +59,7 @@ class VersionedTable:
 
     def _commit(self, name: str, rows: DataFrame) -> DataFrame:
         if not self._is_committed(name):
-            self.folder.write_parquet(name, rows, self.partition_by)
+            self.folder.write_parquet(name, rows)
             self.folder.write_text(f"{name}/{_MARKER}", "")
         return self.folder.read_parquet(name, self.schema)
 
@@ -88,3 +83,61 @@ class VersionedTable:
         tables = [(version, self.folder.read_parquet(name, self.schema)) for version, name in parts]
         tables = tables or [(0, self.folder.spark.createDataFrame([], self.schema).limit(0))]
         return reduce(DataFrame.union, (table.selectExpr("*", f"{version}L AS _version") for version, table in tables))
+
+
+@dataclass(frozen=True)
+class MonthlyLog:
+    """A table that grows without end, in which a version reads and writes only the months it touches.
+
+    Version N, counted from 1, adds the folders ``batch=N/month_start=M`` and then a small index of the batches that
+    hold each month, which commits it. Rows carry their ``_version``. With ``merge``, a touched month that has
+    gathered ``COMPACT_AFTER`` batches is rewritten as one.
+    """
+
+    folder: OutputFolder
+    schema: str
+    merge: Callable[[DataFrame], DataFrame] | None = None
+
+    def latest_version(self) -> int:
+        """Return the newest committed version; 0 if there is none."""
+        versions = files.numbered_children(self.folder.spark, self.folder.path_of("_index"), "version-")
+        return next((version for version in reversed(versions) if self._index(version) is not None), 0)
+
+    def batches(self, version: int) -> dict[str, list[int]]:
+        """Return the batches that hold each month as of a version."""
+        return self._index(version) or {}
+
+    def rows(self, version: int, months: Iterable[str] | None = None) -> DataFrame:
+        """Return the stored rows of some or all months as of a version, without merging them."""
+        spark, batches, schema = self.folder.spark, self.batches(version), f"{self.schema}, _version bigint"
+        wanted = batches if months is None else months
+        paths = [self.folder.path_of(_part(batch, month)) for month in wanted for batch in batches.get(month, [])]
+        if not paths:
+            return spark.createDataFrame([], schema).limit(0)
+        stored = spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
+        return stored.select(*StructType.fromDDL(schema).names)
+
+    def read(self) -> DataFrame:
+        """Return the current rows."""
+        version = self.latest_version()
+        is_merged = self.merge is None or all(len(held) == 1 for held in self.batches(version).values())
+        return (self.rows(version) if is_merged else self.merge(self.rows(version))).drop("_version")
+
+    def append(self, version: int, rows: DataFrame, months: Sequence[str]) -> DataFrame:
+        """Commit rows of the given months as a version, unless it exists, and return that version's rows."""
+        if self._index(version) is None:
+            batches, rows = self.batches(version - 1), rows.selectExpr("*", f"{version}L AS _version")
+            if full := [month for month in months if self.merge and len(batches.get(month, [])) >= COMPACT_AFTER]:
+                rows = self.merge(rows.unionByName(self.rows(version - 1, full)))
+            self.folder.write_parquet(f"batch={version}", rows, partition_by="month_start")
+            for month in (month for month in months if self.folder.has(_part(version, month))):
+                batches[month] = [version] if month in full else [*batches.get(month, []), version]
+            self.folder.write_json(f"_index/version-{version}", dict(sorted(batches.items())))
+        return self.rows(version, months).where(f"_version = {version}").drop("_version")
+
+    def _index(self, version: int) -> dict[str, list[int]] | None:
+        return self.folder.try_read_json(f"_index/version-{version}")
+
+
+def _part(batch: int, month: str) -> str:
+    return f"batch={batch}/month_start={month}"

@@ -13,22 +13,25 @@ from cohortwise.streaming.source import apply_batches
 _SCHEMA = "customer_id bigint, saved_cluster int, cluster int, update_id bigint, as_of timestamp_ntz"
 
 
-def upsert_assignments(feed: DataFrame, model: Model, saved: DataFrame, output: OutputFolder) -> DataFrame:
+def upsert_assignments(
+    feed: DataFrame, model: Model, saved: DataFrame, output: OutputFolder, snapshot: bool = False
+) -> DataFrame:
     """Start from the ``saved`` assignments, let each customer's latest update set its cluster, and return the table.
 
     The winner is a maximum, so a micro-batch just stores its own winners without reading the table,
-    and late or replayed updates cannot undo newer ones.
+    and late or replayed updates cannot undo newer ones. ``snapshot`` also rewrites the whole table as one
+    Parquet folder at the end, for systems that cannot merge changes.
     """
     table = VersionedTable(output / "assignments", _SCHEMA, _merge)
     table.replace(0, saved.selectExpr(CUSTOMER_ID, "cluster AS saved_cluster", "cluster", *NEVER_UPDATED))
 
     def upsert(batch: DataFrame, version: int) -> None:
-        winners = model.score(latest_updates(batch, model.feature_names))
+        winners = model.label(latest_updates(batch, model.feature_names))
         rows = winners.selectExpr(CUSTOMER_ID, "int(NULL) AS saved_cluster", "cluster", "update_id", "as_of")
         table.upsert(version, rows)
 
     apply_batches(feed, output, upsert)
-    return table.compact()
+    return table.compact() if snapshot else table.read()
 
 
 def _merge(rows: DataFrame) -> DataFrame:

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.columns import CUSTOMER_ID
+from cohortwise.columns import CUSTOMER_ID, NOISE
 from cohortwise.functions.sql import literal, lookup
-from cohortwise.operators.feed import UPDATE_ORDER, in_months_of, scored_periods
+from cohortwise.operators.density.model import DensityModel
+from cohortwise.operators.feed import UPDATE_ORDER, months_of, scored_periods
 from cohortwise.operators.profiles import cluster_sizes
 from cohortwise.operators.ranking import latest_per_key
 from cohortwise.operators.scoring import Model
 from cohortwise.runtime import checkpoint
 from cohortwise.sources.output import OutputFolder
-from cohortwise.sources.versions import VersionedTable
+from cohortwise.sources.versions import MonthlyLog, VersionedTable
 from cohortwise.streaming.source import apply_batches
 
 _KEYS = [CUSTOMER_ID, "month_start"]
@@ -26,13 +27,15 @@ def track_drift(feed: DataFrame, model: Model, saved: DataFrame, output: OutputF
     updates. When a micro-batch replaces one, its month loses a customer in one cluster and gains it in another.
     """
     sizes = cluster_sizes(saved)
-    baseline = {cluster: sizes.get(cluster, 0) / max(sum(sizes.values()), 1) for cluster in model.centres.clusters}
-    standing = VersionedTable(output / "standing_updates", _STANDING, _latest, partition_by="month_start")
+    clusters = sorted({NOISE, *sizes}) if isinstance(model.rule, DensityModel) else model.centres.clusters
+    baseline = {cluster: sizes.get(cluster, 0) / max(sum(sizes.values()), 1) for cluster in clusters}
+    standing = MonthlyLog(output / "standing_updates", _STANDING, _latest)
     drift = VersionedTable(output / "drift", _DRIFT)
 
     def revise(batch: DataFrame, version: int) -> None:
         arrived = checkpoint(scored_periods(batch, model, "month").select(*_KEYS, *UPDATE_ORDER, "cluster"))
-        changes = standing.upsert(version, _newer(arrived, standing.unmerged(before=version)))
+        months = months_of(arrived)
+        changes = standing.append(version, _newer(arrived, standing.rows(version - 1, months)), months)
         moved = changes.selectExpr("month_start", "stack(2, cluster, 1L, replaced, -1L) AS (cluster, n_customers)")
         counts = drift.read(before=version).select(*moved.columns).union(moved.where("cluster IS NOT NULL"))
         drift.replace(version, _drift_table(counts, baseline))
@@ -46,8 +49,8 @@ def _latest(rows: DataFrame) -> DataFrame:
 
 
 def _newer(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """Keep the arrivals that beat the standing update, with the cluster ``replaced``. Only their months are read."""
-    touched = in_months_of(stored, arrived).join(arrived, _KEYS, "left_semi")
+    """Keep the arrivals that beat the standing update, with the cluster ``replaced``."""
+    touched = stored.join(arrived, _KEYS, "left_semi")
     rivals = _latest(touched).selectExpr(*_KEYS, "struct(as_of, update_id) AS rival", "cluster AS replaced")
     return arrived.join(rivals, _KEYS, "left").where("rival IS NULL OR struct(as_of, update_id) > rival").drop("rival")
 

@@ -4,38 +4,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.columns import CUSTOMER_ID
-from cohortwise.operators.feed import UPDATE_ORDER
+from cohortwise.operators.feed import UPDATE_ORDER, months_of, period_start
 from cohortwise.operators.joins import join_skewed
 from cohortwise.operators.ranking import latest_per_key, with_changes
 from cohortwise.operators.scoring import Model
 from cohortwise.runtime import checkpoint
 from cohortwise.sources.output import OutputFolder
-from cohortwise.sources.versions import VersionedTable
+from cohortwise.sources.versions import MonthlyLog
 from cohortwise.streaming.source import apply_batches
 
-_STEP = ["update_id", CUSTOMER_ID, "as_of", "cluster"]
-_JOURNEYS = "update_id bigint, customer_id bigint, as_of timestamp_ntz, cluster int, previous int, changes bigint"
+_STRETCH = [CUSTOMER_ID, "month_start"]
+_STEP = ["update_id", "as_of", "cluster", *_STRETCH]
+_JOURNEYS = """
+    update_id bigint, customer_id bigint, as_of timestamp_ntz, cluster int, previous int, changes bigint, month_start date
+"""
 
 
 def track_moves(feed: DataFrame, model: Model, output: OutputFolder) -> DataFrame:
     """Keep a log of every change of cluster, numbered per customer, and return it.
 
-    The stored table has a row for every dated update, since a late one can turn any of them into a
-    move. A micro-batch rewrites a customer's rows only from its earliest arrival on.
+    The log has a row for every dated update, since a late one can turn any of them into a move. Moves are
+    stored and counted within the month of ``as_of``, so a micro-batch reads and writes only its own months, and
+    there a customer's rows only from its earliest arrival on. Months are chained when the log is read.
     """
-    journeys = VersionedTable(output / "journeys", _JOURNEYS, _latest_revision)
+    journeys = MonthlyLog(output / "journeys", _JOURNEYS, _latest_revision)
 
     def revise(batch: DataFrame, version: int) -> None:
-        arrived = model.score(batch.where("as_of IS NOT NULL")).select(*_STEP).distinct()
+        dated = batch.where("as_of IS NOT NULL").selectExpr("*", period_start("as_of", "month"))
+        arrived, months = model.label(dated).select(*_STEP).distinct(), months_of(dated)
         steps = arrived.selectExpr("*", "bigint(NULL) AS earlier")
-        if version > 1:
-            steps = _with_stored_steps(checkpoint(arrived), journeys.unmerged(before=version))
-        revised = with_changes(steps, "cluster", UPDATE_ORDER, [CUSTOMER_ID], earlier="coalesce(earlier, 0)")
-        journeys.upsert(version, revised.where("earlier IS NULL").drop("earlier"))
+        if journeys.batches(version - 1).keys() & months:
+            steps = _with_stored_steps(checkpoint(arrived), journeys.rows(version - 1, months))
+        revised = with_changes(steps, "cluster", UPDATE_ORDER, _STRETCH, earlier="coalesce(earlier, 0)")
+        journeys.append(version, revised.where("earlier IS NULL").drop("earlier"), months)
 
     apply_batches(feed, output, revise)
-    move = ["changes AS move_no", "previous AS from_cluster", "cluster AS to_cluster"]
-    return journeys.read().where("previous != cluster").selectExpr("update_id", CUSTOMER_ID, "as_of", *move)
+    return _chained(journeys.read())
 
 
 def _latest_revision(rows: DataFrame) -> DataFrame:
@@ -43,11 +47,29 @@ def _latest_revision(rows: DataFrame) -> DataFrame:
 
 
 def _with_stored_steps(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add the stored steps from a customer's earliest arrival on, and the one before with its ``earlier`` moves."""
-    starts = arrived.groupBy(CUSTOMER_ID).agg(F.expr("min(struct(as_of, update_id)) AS start"))
-    touched = join_skewed(stored, starts, [CUSTOMER_ID])
+    """Add a customer's stored steps from its earliest arrival in a month on, and the one before with its ``earlier`` moves."""
+    starts = arrived.groupBy(*_STRETCH).agg(F.expr("min(struct(as_of, update_id)) AS start"))
+    touched = checkpoint(join_skewed(stored, starts, _STRETCH))
     following = touched.where("struct(as_of, update_id) >= start").select(*_STEP)
     preceding = touched.where("struct(as_of, update_id) < start")
-    before = latest_per_key(preceding, [CUSTOMER_ID], [*UPDATE_ORDER, "_version"])
+    before = latest_per_key(preceding, _STRETCH, [*UPDATE_ORDER, "_version"])
     steps = arrived.union(following).distinct().selectExpr("*", "bigint(NULL) AS earlier")
     return steps.union(before.select(*_STEP, "changes"))
+
+
+def _chained(journeys: DataFrame) -> DataFrame:
+    """Add the moves between a customer's months to those within them, and number them all."""
+    earlier = f"OVER (PARTITION BY {CUSTOMER_ID} ORDER BY month_start)"
+    months = checkpoint(
+        journeys.groupBy(*_STRETCH)
+        .agg(
+            F.expr("max(cluster) FILTER (WHERE previous IS NULL) AS first"),
+            F.expr("max(struct(changes, cluster)) AS last"),
+        )
+        .selectExpr("*", f"lag(last.cluster) {earlier} AS brought", "last.changes + 1 AS weight")
+        .selectExpr("*", f"sum(last.changes + if(brought != first, 1, 0)) {earlier} - last.changes AS before")
+    )
+    steps = journeys.where("previous IS DISTINCT FROM cluster")
+    chained = join_skewed(steps, months.select(*_STRETCH, "brought", "before"), _STRETCH, sizes=months)
+    move = ["before + changes AS move_no", "coalesce(previous, brought) AS from_cluster", "cluster AS to_cluster"]
+    return chained.selectExpr("update_id", CUSTOMER_ID, "as_of", *move).where("from_cluster != to_cluster")

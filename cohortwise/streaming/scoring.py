@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 
 from cohortwise.columns import CUSTOMER_ID
-from cohortwise.operators.feed import in_months_of, period_start
+from cohortwise.operators.feed import months_of, period_start, unseen_updates
 from cohortwise.operators.scoring import Model, near_boundary
 from cohortwise.sources.output import OutputFolder
+from cohortwise.sources.versions import MonthlyLog
 from cohortwise.streaming.source import apply_batches
 
-_TABLE = "scored.parquet"
 _SCHEMA = """
     update_id bigint, customer_id bigint, as_of timestamp_ntz, cluster int, dist_assigned double,
-    dist_nearest_other double, near_boundary boolean, batch bigint, month_start date
+    dist_nearest_other double, near_boundary boolean, month_start date
 """
 
 
@@ -20,23 +20,19 @@ def score_stream(feed: DataFrame, model: Model, output: OutputFolder) -> DataFra
 
     A repeat may come at any time, so streaming state would have to keep every id for ever. The table
     itself is that memory instead. Copies share their export time, so only the ids of a micro-batch's
-    export months are read. Each micro-batch has its own folder, which a replay replaces.
+    export months are read. The table is a plain Parquet folder, which any reader can use.
     """
-    table = output / _TABLE
-    table.create()
+    table = MonthlyLog(output / "scored.parquet", _SCHEMA)
 
-    def append(batch: DataFrame, number: int) -> None:
-        scored = model.score(batch).selectExpr(
+    def append(batch: DataFrame, version: int) -> None:
+        dated = batch.selectExpr("*", period_start("exported_at", "month"))
+        scored = model.score(dated).selectExpr(
             *("update_id", CUSTOMER_ID, "as_of", "cluster", "dist_assigned", "dist_nearest_other"),
             f"{near_boundary()} AS near_boundary",
-            period_start("exported_at", "month"),
+            "month_start",
         )
-        earlier = in_months_of(output.read_parquet(_TABLE, _SCHEMA).where(f"batch < {number}"), scored)
-        known = earlier.selectExpr("update_id", "true AS is_known")
-
-        # Catalyst would move an anti-join below the aggregate, where a mass of copies meets in one task.
-        new = scored.dropDuplicates(["update_id"]).join(known, "update_id", "left").where("is_known IS NULL")
-        table.write_parquet(f"batch={number}", new.drop("is_known"), partition_by="month_start")
+        months = months_of(dated)
+        table.append(version, unseen_updates(scored, table.rows(version - 1, months)), months)
 
     apply_batches(feed, output, append)
-    return output.read_parquet(_TABLE, _SCHEMA).drop("batch", "month_start")
+    return table.read().drop("month_start")

@@ -7,8 +7,12 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from cohortwise.columns import MONEY_FEATURES
+from cohortwise.functions.trees import Trees, best_splits
+from cohortwise.operators import forest as forests
 from cohortwise.operators import shapley
 from cohortwise.operators.forest import Forest
 from cohortwise.operators.recipes import fit_continuous
@@ -38,28 +42,49 @@ def recipe(customers):
     return fit_continuous(customers, FEATURES, ["signal"])
 
 
-@pytest.fixture(scope="module")
-def surrogate(customers, recipe) -> Surrogate:
-    return train_surrogate(customers, ["customer_id"], recipe, SMALL_FOREST)
+@pytest.fixture(scope="module", params=[forests.GROUP_VALUES, 100], ids=["one group", "several groups"])
+def surrogate(customers, recipe, request) -> Surrogate:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(forests, "GROUP_VALUES", request.param)
+        trained = train_surrogate(customers, ["customer_id"], recipe, SMALL_FOREST)
+    assert trained.forest.n_trees == 12 and (len(trained.forest.groups) > 1) == (request.param == 100)
+    return trained
 
 
 def _coalition_value(forest: Forest, bins: np.ndarray, present: set[int]) -> np.ndarray:
     """Predict with some features, following the others down both branches by training weight."""
 
-    def walk(tree: int, level: int, node: int) -> np.ndarray:
-        if level == len(forest.splits.cuts):
-            return forest.leaf_probabilities(tree)[node]
-        feature = forest.splits.features[level][tree, node]
+    def walk(trees: Trees, node: int) -> np.ndarray:
+        left, feature = trees.left[node], trees.feature[node]
+        if left == node:
+            held = slice(trees.first[node], trees.first[node + 1])
+            return np.bincount(trees.classes[held], trees.shares[held], len(forest.clusters))
         if feature in present:
-            return walk(tree, level + 1, 2 * node + int(bins[feature] > forest.splits.cuts[level][tree, node]))
-        weights = forest.leaves[tree].reshape(2**level, 2, -1)[node].sum(axis=1)
-        return sum(w / weights.sum() * walk(tree, level + 1, 2 * node + side) for side, w in enumerate(weights) if w)
+            return walk(trees, left + int(bins[feature] > trees.cut[node]))
+        return sum(trees.weight[child] * walk(trees, child) for child in (left, left + 1)) / trees.weight[node]
+
+    groups = [Trees(*group.value) for group in forest.groups]
+    return np.mean([walk(trees, root) for trees in groups for root in trees.roots], axis=0)
+
+
+@given(st.integers(0, 1000))
+@settings(deadline=None, database=None)
+def test_sparse_histograms_give_the_split_of_greatest_gini_decrease(seed):
+    random = np.random.default_rng(seed)
+    histogram = random.random((3, 2, 4, 6)) * (random.random((3, 2, 4, 6)) < random.random())
+
+    def purity(weights: np.ndarray) -> np.ndarray:
+        return np.square(weights).sum(axis=2) / np.maximum(weights.sum(axis=2), 1e-300)
 
-    return np.mean([walk(tree, 0, 0) for tree in range(len(forest.leaves))], axis=0)
+    left = histogram.cumsum(axis=3)
+    gains = purity(left) + purity(left[..., -1:] - left) - purity(left[..., -1:])
+    option, cut, gain = best_splits(np.flatnonzero(histogram), histogram[histogram > 0], histogram.shape)
+    np.testing.assert_allclose(gain, gains.max(axis=(1, 2)), atol=1e-8)
+    np.testing.assert_allclose(gain, gains[np.arange(3), option, np.minimum(cut, 5)], atol=1e-8)
 
 
-def test_the_deciding_feature_ranks_first_under_its_own_name(surrogate):
-    document = surrogate.document()
+def test_the_deciding_feature_ranks_first_under_its_own_name(surrogate, output):
+    document = surrogate.document(output)
     importances = {row["feature"]: row["importance"] for row in document["feature_importances"]}
     attributions = {row["feature"]: row["mean_abs_attribution"] for row in document["attribution_summary"]}
     assert next(iter(importances)) == next(iter(attributions)) == "signal"
@@ -89,11 +114,11 @@ def test_shapley_values_match_the_enumeration(surrogate):
     np.testing.assert_allclose(means, result[PHI].abs().mean(), atol=1e-12)
 
 
-def test_a_single_cluster_needs_no_feature(customers, recipe):
-    settings = replace(SMALL_FOREST, forest_depth=2, explain_sample_size=40)
-    lone = train_surrogate(customers.where("cluster = 5"), ["customer_id"], recipe, settings)
+def test_a_single_cluster_needs_no_feature_and_a_sample_leaves_the_held_out_whole(customers, recipe):
+    members, sampled = customers.where("cluster = 5"), replace(SMALL_FOREST, explain_sample_size=40)
+    lone, held_out = train_surrogate(members, ["customer_id"], recipe, sampled), math.ceil(members.count() / 4)
     assert [row["importance"] for row in lone.importances()] == [0] * 4
-    assert [(row["n_test"], row["mean_abs_attribution"]) for row in lone.attribution_summary()] == [(10, 0)] * 4
+    assert [(row["n_test"], row["mean_abs_attribution"]) for row in lone.attribution_summary()] == [(held_out, 0)] * 4
 
 
 @pytest.fixture(scope="module")

@@ -7,6 +7,7 @@ from pyspark import TaskContext
 from pyspark.sql.classic.dataframe import DataFrame
 
 from cohortwise import runtime
+from cohortwise.functions.trees import Trees
 from cohortwise.plans.explanation import train_surrogate
 from cohortwise.plans.segmentation import segment
 from cohortwise.settings import Settings
@@ -27,7 +28,8 @@ def test_tasks_that_fail_after_their_work_do_not_count_twice(book, monkeypatch):
     def run() -> tuple:
         result = segment(book.export, settings)
         forest = train_surrogate(result.members, result.keys, result.model.recipe, settings).forest
-        return sorted(result.assignments.collect()), result.clustering.quality.silhouette, forest.leaves.tolist()
+        leaves = Trees(*forest.groups[0].value).shares.tolist()
+        return sorted(result.assignments.collect()), result.clustering.quality.silhouette, leaves
 
     assignments, silhouette, leaves = run()
     monkeypatch.setattr(DataFrame, "mapInArrow", failing_once)

@@ -15,6 +15,7 @@ from cohortwise.plans.refresh import refresh_export
 from cohortwise.queries import monitoring, monitoring_sql
 from cohortwise.queries.monitoring_sql import SCORED_UPDATES, latest
 from cohortwise.sources import versions
+from cohortwise.streaming import moves
 from cohortwise.streaming.assignments import upsert_assignments
 from cohortwise.streaming.centres import follow_feed
 from cohortwise.streaming.drift import track_drift
@@ -126,6 +127,43 @@ def test_centres_follow_the_feed_and_resume_after_a_stop(book, model, output, sq
         np.testing.assert_allclose(found[DIMS], centres, atol=1e-9)
 
 
+def test_late_updates_of_finished_months_count_on_resume(book, model, output):
+    sizes, updates = cluster_sizes(book.assignments()), book.updates.where("exported_at < '2025-06-01'")
+    follow_feed(updates.where("update_id % 10 != 0 OR exported_at < '2025-03-01'"), model, sizes, output / "resumed")
+    resumed = follow_feed(updates, model, sizes, output / "resumed")
+    assert_same_rows(resumed, to_pandas(follow_feed(updates, model, sizes, output / "fresh")))
+    assert [output.read_json(f"resumed/batch-{month}.json")["version"] for month in range(1, 6)] == [1, 1, 2, 2, 2]
+
+
+def test_many_batches_of_moves_touch_only_their_own_months(spark, book, model, output, sql, tmp_path, monkeypatch):
+    """January's files hold made-up garbage while the last batches run, so reading them would fail."""
+    monkeypatch.setattr(versions, "COMPACT_AFTER", 3)
+    feed, folder = pq.read_table(book.path("customer_updates")), tmp_path / "feed"
+    lateness = np.random.default_rng(0).choice([0, 40], len(feed), p=[0.9, 0.1]).astype("timedelta64[D]")
+    pieces = np.array_split(np.argsort(feed["as_of"].to_numpy() + lateness), 20)
+    folder.mkdir()
+
+    def run(numbers: range):
+        for number in numbers:
+            pq.write_table(feed.take(pieces[number]), folder / f"part-{number:02}.parquet")
+        return track_moves(read_feed(spark, str(folder), files_per_batch=1), model, output)
+
+    def january() -> dict[Path, bytes]:
+        return {path: path.read_bytes() for path in Path(output.path).glob("journeys/*/month_start=2025-01-01/*.parquet")}
+
+    with monkeypatch.context() as patch:
+        patch.setattr(moves, "_chained", lambda journeys: journeys)
+        run(range(12))
+        stored = january()
+        for path in stored:
+            path.write_bytes(b"garbage")
+        run(range(12, 20))
+    assert stored and january() == dict.fromkeys(stored, b"garbage")
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert_same_rows(run(range(0)), sql(monitoring_sql.STREAM_CLUSTER_MOVES))
+
+
 def test_fit_quality_is_measured_within_each_quarter(spark, book_dir, sql):
     standing = latest("customer_id, quarter_start")
     members = sql(f"WITH {SCORED_UPDATES} SELECT *, scored_cluster AS cluster FROM {standing}")

@@ -3,6 +3,7 @@
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cohortwise.columns import MONEY_FEATURES
@@ -12,6 +13,7 @@ from cohortwise.operators.points import distinct_points, unit_points
 from cohortwise.operators.quality import best_candidate, search_k
 from cohortwise.queries import clustering
 from cohortwise.queries.shared_sql import model_vectors
+from cohortwise.settings import Settings
 from tests import brute_force
 from tests.tables import DIMS, blobs, robust_vectors, to_pandas, vector_table
 
@@ -81,11 +83,20 @@ def test_fewer_distinct_vectors_than_centres_leave_empty_clusters_last(spark):
 
 def test_a_centre_that_nobody_is_near_moves_to_the_farthest_point(spark, monkeypatch):
     planted, _ = blobs([50, 30])
-    monkeypatch.setattr(kmeans, "_best_starts", lambda *_: [np.array([planted[0], [1e6] * 6])])
+    monkeypatch.setattr(kmeans, "_settled_starts", lambda *_: (np.array([0]), [np.array([planted[0], [1e6] * 6])]))
     [fit] = kmeans.fit_kmeans(unit_points(vector_table(spark, planted), DIMS), DIMS, [Trial(2)])
     assert fit.sizes.tolist() == [50, 30]
 
 
+def test_centres_of_very_wide_clusters_lie_on_their_means(spark):
+    random = np.random.default_rng(2)
+    wide = random.normal(size=(40_000, 6))
+    wide[::5, 5] = random.uniform(1, 5000, 8000)
+    [fit] = kmeans.fit_kmeans(unit_points(vector_table(spark, wide), DIMS), DIMS, [Trial(9)])
+    means = brute_force.cluster_means(wide, brute_force.nearest_centre(wide, fit.centres))
+    assert np.linalg.norm(fit.centres - means, axis=1).max() <= 0.02
+
+
 def test_groups_far_from_the_origin_keep_their_own_structure(spark):
     planted, truth = blobs([200, 100, 30, 20])
     planted[truth >= 2, 0] = 1e15
@@ -103,8 +114,10 @@ def test_ward_is_exact_while_every_vector_has_its_own_micro_cluster(spark, book_
         assert brute_force.adjusted_rand(labels, result[f"cluster_k{k}"]) == 1
 
 
-def test_ward_on_micro_clusters_merges_the_cheapest_pair(spark, monkeypatch, vectors):
-    monkeypatch.setattr(ward, "MICRO_CLUSTERS", 100)
+def test_ward_beyond_its_resolution_stays_tight_and_merges_the_cheapest_pair(spark, data_dir):
+    exports = [pd.read_parquet(data_dir / scale / "customer_export.parquet") for scale in ("sf0.01", "sf0.1")]
+    vectors = robust_vectors(pd.concat(exports)[:8000], MONEY_FEATURES)
+    assert len(np.unique(vectors, axis=0)) > 1.5 * Settings.ward_resolution
     table, k_values = vector_table(spark, vectors), range(3, 13)
     cuts = to_pandas(ward.fit_ward(unit_points(table, DIMS), DIMS).with_cuts(table, {f"k{k}": k for k in k_values}))
     for k, exact in brute_force.ward_cuts(vectors, k_values).items():

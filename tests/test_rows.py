@@ -6,6 +6,7 @@ from cohortwise.operators import rows, sampling
 from cohortwise.operators.validation import UnusableFeatureWarning
 from cohortwise.plans import exchange, reports
 from cohortwise.queries import exports
+from cohortwise.runtime import local_table
 from tests.tables import to_pandas
 
 
@@ -78,17 +79,21 @@ def test_a_slim_copy_skips_absent_columns_and_replaces_the_earlier_one(book, out
     assert copy.count() == book.export.count()
 
 
-def test_quotas_go_by_largest_remainder_then_lower_cluster():
-    assert sampling.held_out_quotas({0: 5, 1: 5, 2: 1}, 0.25) == {0: 2, 1: 1, 2: 0}
-    assert sampling.held_out_quotas({7: 1}, 0.25) == {7: 1}
-    assert sampling.held_out_quotas({0: 10**13, 1: 30}, 0.1) == {0: 10**12, 1: 3}
+def _quotas(spark, sizes: dict[int, int], share: float) -> dict[int, int]:
+    return dict(sampling.held_out_quotas(local_table(spark, sizes.items(), "cluster int, size bigint"), share).collect())
+
+
+def test_quotas_go_by_largest_remainder_then_lower_cluster(spark):
+    assert _quotas(spark, {0: 5, 1: 5, 2: 1}, 0.25) == {0: 2, 1: 1, 2: 0}
+    assert _quotas(spark, {7: 1}, 0.25) == {7: 1}
+    assert _quotas(spark, {0: 10**13, 1: 30}, 0.1) == {0: 10**12, 1: 3}
 
 
 def test_the_split_meets_every_quota(spark, book, book_dir):
     split = to_pandas(exports.stratified_split(spark, book_dir))
     assert len(split) == book.members().where("cluster != -1").count()
     held_out = (split["split"] == "test").groupby(split["cluster"]).sum().to_dict()
-    assert held_out == sampling.held_out_quotas(split["cluster"].value_counts().to_dict(), 0.25)
+    assert held_out == _quotas(spark, split["cluster"].value_counts().to_dict(), 0.25)
 
 
 def test_the_split_is_uniform_and_ignores_the_layout(spark):

@@ -49,7 +49,7 @@ def finished(spark, book, tmp_path_factory) -> OutputFolder:
 @pytest.fixture
 def unexplained(monkeypatch) -> None:
     """Spare a test the forest, which other tests cover."""
-    monkeypatch.setattr(segmentation, "_explanation", lambda _: {})
+    monkeypatch.setattr(segmentation, "_explanation", lambda *_: {})
 
 
 def test_all_outputs_describe_the_written_assignments(finished, sql):
@@ -69,7 +69,9 @@ def test_all_outputs_describe_the_written_assignments(finished, sql):
     crosstab = written_csv(finished, "segment_crosstab.csv").set_index("cluster")
     assert np.array_equal(crosstab, pd.crosstab(members["cluster"], members["customer_segment"]))
     assert {row["feature"] for row in finished.read_json("explanation.json")["attribution_summary"]} == set(FEATURES)
-    assert f"- Clusters: {metrics['n_clusters']}" in Path(finished.path_of("report.md")).read_text()
+    report = Path(finished.path_of("report.md")).read_text()
+    assert f"- Clusters: {metrics['n_clusters']}" in report
+    assert f"- largest_share: {np.bincount(labels).max() / len(labels)} (target below 0.9): met" in report
 
 
 def test_the_same_settings_give_the_same_clusters(spark, book_dir, finished, unexplained):
@@ -101,7 +103,7 @@ def test_reports_read_a_run_from_its_folder(finished, book, output, command, res
 def test_a_saved_run_is_deployed_on_the_export_and_the_feed(finished, book, output):
     paths = ["--run", finished.path, "--output", output.path]
     cli.main(["score", "--input", book.path("customer_export"), *paths])
-    cli.main(["follow-assignments", "--feed", book.path("customer_updates"), *paths])
+    cli.main(["follow-assignments", "--snapshot", "--feed", book.path("customer_updates"), *paths])
     saved = written_csv(finished, "assignments.csv").set_index("customer_id")["cluster"].to_dict()
     scored = pd.read_parquet(output.path_of("assignments.parquet")).set_index("customer_id")
     current = pd.read_parquet(output.path_of("assignments/snapshot-1")).set_index("customer_id")
@@ -128,8 +130,10 @@ def test_the_other_setups_fit_their_own_vectors(spark, book, query_output, unexp
     _assert_good_kmeans(to_pandas(recipe.apply(book.export))[list(recipe.dims)].to_numpy(), labels, k_values)
 
 
-def test_the_ward_setup_cuts_the_exact_hierarchy(spark, book_dir, sql, unexplained):
-    labels = to_pandas(queries.segmentation_run_ward(spark, book_dir))["cluster"]
+def test_the_ward_setup_cuts_the_exact_hierarchy_and_saves_that_cut(spark, book, query_output, sql, unexplained):
+    labels = to_pandas(queries.segmentation_run_ward(spark, book.folder))["cluster"]
+    scored = runs.SavedRun.load(query_output).model.score(book.export)
+    assert to_pandas(scored.select("customer_id", "cluster"))["cluster"].equals(labels)
     cuts = brute_force.ward_cuts(robust_vectors(sql("FROM customer_export"), MONEY_FEATURES), range(6, 11))
     assert brute_force.adjusted_rand(labels, cuts[labels.nunique()]) == 1
 
@@ -152,12 +156,17 @@ def test_ward_and_optional_samples(spark):
     assert result.clustering.quality.n_customers == 380 and result.clustering.quality.silhouette > 0.9
 
 
-def test_raw_csv_records_are_clustered_line_by_line(spark, book_dir, sql):
+def test_raw_csv_records_are_clustered_line_by_line(spark, book_dir, sql, query_output):
     result = to_pandas(queries.segmentation_run_csv_binned(spark, book_dir))
     lines = result.merge(sql("FROM export_lines"), validate="one_to_one")
     assert len(lines) == len(result) > 190
     assert all(text.startswith(f"{key},") for key, text in zip(lines["customer_id"], lines["line_text"]))
     assert lines.groupby("line_text")["cluster"].nunique().max() == 1
+    recipe = runs.SavedRun.load(query_output).model.recipe
+    records = spark.read.parquet(query_output.path_of("input/lines/table=customers.parquet"))
+    vectors = result.merge(to_pandas(recipe.apply(records)))[list(recipe.dims)].to_numpy()
+    assert np.isin(vectors, [0, 1]).all() and (vectors.sum(axis=1) == 6).all()
+    _assert_good_kmeans(vectors, result["cluster"].to_numpy(), range(3, 13))
 
 
 def test_noise_counts_in_profiles_but_not_in_scores_or_explanation(book, output, sql):

@@ -11,9 +11,10 @@ import pytest
 from cohortwise.columns import EXPORT_COLUMNS
 from cohortwise.plans import exchange
 from cohortwise.queries import exports
+from cohortwise.runtime import partition_count
 from cohortwise.sources.csv_export import RECORD_TYPES, parse_lines, read_lines
 from cohortwise.sources.models import IncompleteModelError, centres_from_table, recipe_from_table
-from cohortwise.sources.tables import read_export, read_table
+from cohortwise.sources.tables import UnclosedQuoteError, read_export, read_table
 from cohortwise.sources.versions import VersionedTable
 from tests.tables import assert_same_rows, to_pandas
 
@@ -94,12 +95,44 @@ def test_the_suffix_picks_the_format(spark, tmp_path):
         read_table(spark, str(tmp_path / "absent.csv"))
 
 
-def test_line_breaks_inside_fields_are_noticed(spark, tmp_path):
+def test_fields_span_lines_only_on_request(spark, tmp_path):
     text = '\ufeffCUSTOMER_ID,CLIENT_NAME,ACTUAL_CLTV\n1,"two\nlines",£5\n2,plain,7\n'
     (tmp_path / "export.csv").write_text(text, "utf-8")
-    export = read_export(spark, str(tmp_path / "export.csv"))
+    export = read_export(spark, str(tmp_path / "export.csv"), multiline=True)
     assert export.columns == list(EXPORT_COLUMNS[:3])
     assert sorted(export.collect()) == [(1, "two\nlines", None), (2, "plain", 7.0)]
+    with pytest.raises(UnclosedQuoteError, match="csv_multiline"):
+        read_export(spark, str(tmp_path / "export.csv"))
+
+
+@pytest.fixture
+def export_with(spark, tmp_path):
+    """Write 1,000 records, the eleventh with a given name, as a file that is read in many splits."""
+
+    def write(name: str) -> str:
+        lines = [",".join(EXPORT_COLUMNS), *(_line(str(key), name if key == 10 else "Acme") for key in range(1000))]
+        (tmp_path / "export.csv").write_text("\n".join(lines), "utf-8")
+        return str(tmp_path / "export.csv")
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 7000)
+    yield write
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_quote_inside_a_field_is_text_and_leaves_the_file_splittable(spark, export_with):
+    table = read_table(spark, export_with('5" Pipes'))
+    assert partition_count(table) > 5
+    assert to_pandas(table)["client_name"].tolist() == ["Acme"] * 10 + ['5" Pipes'] + ["Acme"] * 989
+
+
+def test_an_unclosed_quote_fails_or_is_quarantined_and_never_swallows_rows(spark, export_with, output):
+    path = export_with('"Old Mill')
+    for multiline in (False, True):
+        with pytest.raises(UnclosedQuoteError, match="export.csv"):
+            read_table(spark, path, multiline=multiline)
+    accepted, rejected = exchange.ingest_csv(read_lines(spark, path), output)
+    assert rejected.select("line_no", "status").collect() == [(12, "bad_shape")]
+    assert sorted(accepted.select("line_no", "customer_id").collect()) == [(k + 2, k) for k in range(1000) if k != 10]
 
 
 def test_any_text_survives_a_csv_file(spark, output):
