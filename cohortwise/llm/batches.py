@@ -14,12 +14,6 @@ def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Concatenate the integer ranges with the given starts and lengths."""
-    offsets = offsets_of(lengths)
-    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
-
-
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """Cut flat values into lists at the given offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

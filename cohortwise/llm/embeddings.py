@@ -42,7 +42,7 @@ class StableHashes:
 
     @classmethod
     def sized_for(cls, n_vectors: int, threshold: float, recall: float, seed: int) -> "StableHashes":
-        """Take enough projections to thin unrelated vectors to one part per bucket, and enough tables for the recall."""
+        """Take projections enough to thin unrelated vectors to one part per bucket, and tables for the recall."""
         radius = max(math.sqrt(2 - 2 * threshold), 1e-3)
         width = _WIDTH_IN_RADII * radius
         thinning = math.log(PART_VECTORS / max(n_vectors, 1), collision_chance(math.sqrt(2), width))
@@ -64,7 +64,8 @@ class StableHashes:
         if dimensions not in self._drawn:
             random, count = np.random.default_rng([self.seed, dimensions]), self.n_tables * self.n_projections
             directions = np.rint(random.standard_normal((dimensions, count)) * 2**12) / 2**12
-            self._drawn[dimensions] = directions, random.uniform(0, self.width, count), random.integers(2**63, size=count)
+            shifts, weights = random.uniform(0, self.width, count), random.integers(2**63, size=count)
+            self._drawn[dimensions] = directions, shifts, weights
         return self._drawn[dimensions]
 
 
@@ -119,7 +120,7 @@ def collision_chance(distance: float, width: float) -> float:
 
 
 def _compared(nodes: DataFrame, hashes: StableHashes, threshold: float) -> DataFrame:
-    """Return per tile and linked ``node`` the ``others``, copies included, that it links with there, and their ``root``."""
+    """Return per tile and linked ``node`` how many ``others``, copies included, it meets there, and their ``root``."""
 
     def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

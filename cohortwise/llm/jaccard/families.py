@@ -16,7 +16,8 @@ def family_members(nodes: DataFrame, sets: ShingleSets) -> DataFrame:
     if it shares half the union with the leader and its prefix reaches into the leader's set. Any other is left
     to the index, which tells it from the family at no cost. A node without a row here is a family of its own.
     """
-    kins = nodes.groupBy("kin").agg(F.count("*").alias("weight"), F.expr("max(struct(centrality, node)).node AS family"))
+    leader = F.expr("max(struct(centrality, node)).node AS family")
+    kins = nodes.groupBy("kin").agg(F.count("*").alias("weight"), leader)
     related = join_lookup(nodes, kins.where("weight > 1").withColumn("relatives", F.col("weight")), "kin", "node")
     relatives = stage(sets.of(related.select("key", "node", "family", "relatives")))
     leaders = relatives.where("node = family").selectExpr("family", "relatives AS weight", "shingles AS lead")

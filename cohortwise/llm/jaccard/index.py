@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.functions.arrays import column
-from cohortwise.llm.batches import bounded_runs, ranges, whole_groups
+from cohortwise.functions.arrays import column, ranges
+from cohortwise.llm.batches import bounded_runs, whole_groups
 from cohortwise.llm.jaccard.shingles import SHARED_IN_PREFIX
 from cohortwise.llm.skew import join_side, tiled
 

@@ -108,7 +108,8 @@ def _frequencies(texts: DataFrame, n_words: int) -> np.ndarray:
         counts = np.zeros(cells, np.uint32)
         for batch in text_slices(batches, _SLICE_BYTES):
             np.add.at(counts, np.concatenate(shingle_sets(batch["text"], n_words)) & cells - 1, np.uint32(1))
-        yield _slice_batch({place: part for place, part in enumerate(np.split(counts, _FREQUENCY_SLICES)) if part.any()})
+        parts = enumerate(np.split(counts, _FREQUENCY_SLICES))
+        yield _slice_batch({place: part for place, part in parts if part.any()})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}

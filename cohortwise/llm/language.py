@@ -11,8 +11,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortwise.functions.arrays import ranges
 from cohortwise.functions.sql import random_fraction
-from cohortwise.llm.batches import bounded_runs, ranges, text_bytes
+from cohortwise.llm.batches import bounded_runs, text_bytes
 from cohortwise.llm.documents import fanned_out, whole_text
 from cohortwise.llm.network import ByteNetwork
 from cohortwise.runtime import collect_bounded

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 
@@ -23,7 +24,7 @@ class ByteNetwork:
     intercept: np.ndarray
 
     @classmethod
-    def random(cls, widths: Sequence[int], n_filters: int, n_classes: int, random: np.random.Generator) -> "ByteNetwork":
+    def random(cls, widths: Sequence[int], n_filters: int, n_classes: int, random: np.random.Generator) -> Self:
         """Draw the weights from which training starts."""
         features = len(widths) * n_filters
         filters = tuple(0.1 * random.standard_normal((width, 256, n_filters), np.float32) for width in widths)

@@ -1,6 +1,7 @@
 """What the corpus queries return, stated in DuckDB SQL that compares all pairs and suits only small tables."""
 
 _WORD = r"'[^\x20\x09-\x0D]+'"
+_THREE_WORDS = "[concat_ws(' ', w[1], w[2], w[3]) FOR w IN list_zip(words, words[2:], words[3:], true)]"
 
 # The columns of the quality query that do not depend on calibration.
 BASE_QUALITY_COUNTS = f"""
@@ -9,9 +10,7 @@ WITH texts AS (
         [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, {_WORD})] AS lines
     FROM documents
 ), windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 1)) AS start,
-        unnest([concat_ws(' ', w[1], w[2], w[3]) FOR w IN list_zip(words, words[2:], words[3:], true)]) AS content
-    FROM texts
+    SELECT doc_id, unnest(range(1, len(words) - 1)) AS start, unnest({_THREE_WORDS}) AS content FROM texts
 ), repeated AS (
     SELECT doc_id, unnest([start, start + 1, start + 2]) AS place
     FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1)
@@ -48,8 +47,7 @@ WITH RECURSIVE texts AS (
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), {_WORD}
     ) AS words FROM documents
 ), shingles AS MATERIALIZED (
-    SELECT doc_id, unnest([concat_ws(' ', w[1], w[2], w[3]) FOR w IN list_zip(words, words[2:], words[3:], true)]) shingle
-    FROM texts
+    SELECT doc_id, unnest({_THREE_WORDS}) AS shingle FROM texts
     UNION SELECT doc_id, array_to_string(words, ' ') FROM texts WHERE len(words) IN (1, 2)
 ), sized AS MATERIALIZED (
     SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles

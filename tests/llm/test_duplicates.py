@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -80,11 +80,12 @@ def test_the_join_finds_exactly_the_similar_pairs(spark, monkeypatch, n_words, t
     join = JaccardJoin(table(spark, rows), n_words, threshold)
     if tiny_limits:
         survivors = join.survivors().collect()
-        assert bag([row.doc_id] for row in survivors) == bag([least_id(rows, own)] for own in set(map(frozenset, classes)))
+        heads = [least_id(rows, own) for own in set(map(frozenset, classes))]
+        assert Counter(row.doc_id for row in survivors) == Counter(heads)
         assert {(row.doc_id, row.text) for row in survivors} <= set(rows) and survivors[0].key == "extra"
         assert bag(join.link_counts().collect()) == bag((doc_id, degrees[i]) for i, (doc_id, _) in enumerate(rows))
     else:
-        expected = [(row[0], len(own), least_id(rows, group), len(group)) for row, own, group in zip(rows, sets, classes)]
+        expected = [(row[0], len(own), least_id(rows, kin), len(kin)) for row, own, kin in zip(rows, sets, classes)]
         assert bag(join.classes().drop("key", "kept").collect()) == bag(expected)
         overlaps = [(len(a & b), len(a | b)) for a, b in combinations(set(sets), 2) if similar(a, b)]
         assert (9, 10) in overlaps and bag(join.pairs().select("n_shared", "n_union").collect()) == bag(overlaps)
@@ -98,8 +99,8 @@ def test_skipping_loses_no_entry_within_reach(lists):
     entries = [(n, *entry) for n, own in enumerate(lists) for entry in sorted(own, key=lambda e: (e[0], -e[1]))]
     owners, sizes, reaches = np.array(entries).T
     found = [pair for ends in probe(offsets_of(list(map(len, lists))), sizes, reaches) for pair in zip(*ends)]
-    pairs = combinations(range(len(entries)), 2)
-    assert found == [(i, j) for i, j in pairs if owners[i] == owners[j] and sizes[i] <= reaches[j] and sizes[j] <= reaches[i]]
+    pairs = [(i, j) for i, j in combinations(range(len(entries)), 2) if owners[i] == owners[j]]
+    assert found == [(i, j) for i, j in pairs if sizes[i] <= reaches[j] and sizes[j] <= reaches[i]]
 
 
 SHINGLES = st.sets(st.integers(-6, 6))
@@ -118,7 +119,7 @@ def test_answers_derived_from_leaders_equal_direct_ones(first_leader, second_lea
 
 def test_groups_that_span_batches_are_put_together():
     batches = [pa.record_batch({"k": pa.array(keys, pa.int64())}) for keys in ([1, 1, 2], [], [2], [2, 3, 4], [4])]
-    found = [own.tolist() for batch, cuts in whole_groups(batches, ["k"]) for own in np.split(batch["k"].to_numpy(), cuts[1:-1])]
+    found = [batch["k"][i:j].to_pylist() for batch, cuts in whole_groups(batches, ["k"]) for i, j in pairwise(cuts)]
     assert found == [[1, 1], [2, 2, 2], [3], [4, 4]]
 
 
@@ -171,6 +172,7 @@ def test_embedding_links_match_all_pairs(spark, monkeypatch):
         return a @ b / np.linalg.norm(a) / np.linalg.norm(b) if comparable and a.any() and b.any() else 0
 
     links = [(i, j) for i, j in combinations(range(len(rows)), 2) if cosine(rows[i], rows[j]) >= 0.93]
-    degrees, heads = Counter(end for link in links for end in link), [least_id(rows, c) for c in classes_of(len(rows), links)]
+    degrees = Counter(end for link in links for end in link)
+    heads = [least_id(rows, own) for own in classes_of(len(rows), links)]
     found = embedding_duplicates(table(spark, rows, "vec_id bigint, embedding array<float>, label int")).collect()
     assert bag(found) == bag((row[0], degrees[i], heads[i], row[0] == heads[i]) for i, row in enumerate(rows))

@@ -47,7 +47,8 @@ def test_unseen_texts_get_their_language(spark, model):
 
 
 def test_the_whole_text_decides(model):
-    shares = model.probabilities(pa.array([prose(1, 3000, "en") + " " + prose(2, 9000, "fi"), prose(3, 30, "de").upper()]))
+    mixed = prose(1, 3000, "en") + " " + prose(2, 9000, "fi")
+    shares = model.probabilities(pa.array([mixed, prose(3, 30, "de").upper()]))
     assert shares.argmax(axis=1).tolist() == [2, 0] and 0.1 < shares[0, 1] < 0.3
     assert shares.sum(axis=1) == pytest.approx(1)
 

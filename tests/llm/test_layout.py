@@ -76,7 +76,7 @@ def test_the_histogram_is_scheduled_like_its_groups(histogram, n_shards):
 
 def test_equal_texts_share_a_shard_and_loads_match_the_heap(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 10)
-    rows = with_odd_rows([*(prose(seed, seed % 40) for seed in range(150)), *["a hot text"] * 100, *map(str, range(99))])
+    rows = with_odd_rows([*(prose(seed, seed % 40) for seed in range(150)), *["hot"] * 100, *map(str, range(99))])
     placed = assign_shards(table(spark, rows), n_shards=4).collect()
 
     data = [(doc_id, (text or "").encode()) for doc_id, text in rows]

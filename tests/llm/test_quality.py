@@ -40,7 +40,8 @@ def exact_cdf(successes: int, trials: int, rate: Fraction) -> float:
 
 def test_counts_match_plain_python(spark):
     half = f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}"
-    texts = [half, half + " x y z x y z", prose(3, 49), prose(3, 50), prose(4, 40_000), "a a a a", "a\n \na\n \na \na\r"]
+    texts = [half, half + " x y z x y z", prose(3, 49), prose(3, 50), prose(4, 40_000)]
+    texts += ["a a a a", "a\n \na\n \na \na\r"]
     rows = [(*row, None) for row in with_odd_rows(texts)]
     measured = measure_quality(table(spark, rows, DOCUMENTS)).select("doc_id", *COUNTS, "base_failed")
     assert bag(measured.collect()) == bag((doc_id, *counts_of(text)) for doc_id, text, _ in rows)
@@ -56,7 +57,7 @@ def test_binomial_tails_are_exact(spark):
 
 
 def test_cutoffs_apply_only_where_the_holdout_certifies_them(spark, monkeypatch):
-    """Shouted texts, made up as junk, are bad in most strata but are a third of the good texts of the stratum "loud"."""
+    """Shouted texts, made up as junk, are bad in most strata but a third of the good texts of the one called loud."""
     monkeypatch.setattr(runtime, "BROADCAST_ROWS", 2)
     plan = [("en", 200, 0, 400), (None, 200, 0, 200), ("rare", 10, 0, 10), ("loud", 100, 50, 10)]
     rows, labels = [], [(0, None), (0, 0), (None, 1), (-7, 1)]
@@ -73,7 +74,8 @@ def test_cutoffs_apply_only_where_the_holdout_certifies_them(spark, monkeypatch)
     certified = {row.stratum.name: row for row in calibrate(measure_quality(documents), labels).collect()}
     assert certified.keys() == {"en", None, "loud"}
     for row in certified.values():
-        assert row.p_value == pytest.approx(exact_cdf(row.n_false, row.n_good, Fraction(1, 20))) and row.p_value < 0.05 / 4
+        assert row.p_value == pytest.approx(exact_cdf(row.n_false, row.n_good, Fraction(1, 20)))
+        assert row.p_value < 0.05 / 4
 
     expected = [row for row in rows if not counts_of(row[1])[-1] and (row[1].islower() or row[2] in ("rare", "loud"))]
     kept = keep_quality(documents, labels)

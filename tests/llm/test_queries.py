@@ -1,6 +1,7 @@
 """The ready-made queries and the pipeline, on stored tables."""
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -22,6 +23,7 @@ QUERIES = [
     queries.token_files,
     queries.balanced_shards,
     queries.jaccard_classes,
+    corpus_pipeline.run,
 ]
 
 
@@ -44,14 +46,15 @@ def test_queries_match_their_sql(spark, data_dir, query, definition):
 
 def test_held_out_documents_get_their_language(spark, data_dir):
     folder = data_dir / "sf0.001"
-    found = queries.language_id(spark, str(folder)).toPandas().merge(pq.read_table(folder / "documents.parquet").to_pandas())
+    found = queries.language_id(spark, str(folder)).toPandas().merge(pd.read_parquet(folder / "documents.parquet"))
     assert 0.15 < found.held_out.mean() < 0.35 and (found.lang == found.lang_pred)[found.held_out].mean() >= 0.95
 
 
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_empty_results(spark, data_dir, tmp_path, query):
     for name in TABLES:
-        pq.write_table(pq.read_schema(data_dir / "sf0.001" / f"{name}.parquet").empty_table(), tmp_path / f"{name}.parquet")
+        schema = pq.read_schema(data_dir / "sf0.001" / f"{name}.parquet")
+        pq.write_table(schema.empty_table(), tmp_path / f"{name}.parquet")
     assert query(spark, str(tmp_path)).collect() == []
 
 
@@ -61,7 +64,8 @@ def test_each_pipeline_stage_takes_effect_and_clean_documents_stay(spark, tmp_pa
     shouted = {doc_id: prose(doc_id, 80).upper() for doc_id in range(200, 230)}
     copies = {300: clean[1]} | {doc_id: edited(clean[0], doc_id, 1) for doc_id in range(301, 310)}
     footed = {doc_id: clean[doc_id] + f"\nPage {doc_id} of the archive" for doc_id in range(10, 30)}
-    texts = [*(clean | shouted | copies | footed | {400: "12 34 " * 50, 401: None, 402: "short"}).items(), (2, clean[2])]
+    odd = {400: "12 34 " * 50, 401: None, 402: "short"}
+    texts = [*(clean | shouted | copies | footed | odd).items(), (2, clean[2])]
     rows = [(doc_id, text, "en", text and len(text)) for doc_id, text in texts]
     docs = table(spark, rows, "doc_id bigint, text string, lang string, n_chars bigint")
     labels = {"doc_id": [*clean, *shouted], "quality": [1] * len(clean) + [0] * len(shouted)}
@@ -72,5 +76,5 @@ def test_each_pipeline_stage_takes_effect_and_clean_documents_stay(spark, tmp_pa
         docs = stage(apply(spark, docs, str(tmp_path)))
         counts.append(docs.count())
     assert docs.dtypes == columns and counts == [192, 161, 161, 150]
-    assert bag(docs.select("doc_id", "text", "n_chars").collect()) == bag((i, text, len(text)) for i, text in clean.items())
+    assert sorted(docs.select("doc_id", "text", "n_chars").collect()) == [(*row, len(row[1])) for row in clean.items()]
     assert {row.doc_id for row in corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()} == clean.keys()

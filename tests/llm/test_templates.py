@@ -52,7 +52,8 @@ def test_boilerplate_goes_and_everything_else_stays(spark):
         ("Posted by <*> on <*> in the open forum", 8),
     ]
     cleaned = {page(seed): (prose(seed, 40) + "\n", 5, 2) for seed in range(8)} | {"All rights reserved.": ("", 1, 1)}
-    expected = [(i, text, *cleaned.get(text, (text, 0 if text is None else text.count("\n") + 1, 0))) for i, text in rows]
+    cleaned[None] = (None, 0, 0)
+    expected = [(doc_id, text, *(cleaned.get(text) or (text, text.count("\n") + 1, 0))) for doc_id, text in rows]
     found = drop_recurring_lines(documents).select("document.doc_id", "document.text", "text", "n_lines", "n_dropped")
     assert bag(found.collect()) == bag(expected)
 
@@ -69,11 +70,13 @@ def test_random_logs_match_a_plain_tree(spark, monkeypatch, by_shuffles):
     tree = TemplateTree(depth=1, min_documents=4)
     expected = plain_tree(rows, tree)
     assert 200 < sum(len((text or "").splitlines()) for _, text in expected) < 700
-    assert bag(drop_recurring_lines(table(spark, rows), tree).select("document.doc_id", "text").collect()) == bag(expected)
+    found = drop_recurring_lines(table(spark, rows), tree).select("document.doc_id", "text")
+    assert bag(found.collect()) == bag(expected)
 
 
 def test_near_copies_can_be_spared(spark):
     copies = [edited(prose(77, 200), seed, 2) for seed in range(12)]
     documents = table(spark, list(enumerate([*copies, *map(page, range(8))])))
-    dropped = dict(drop_recurring_lines(documents, TemplateTree(spare_copies=True)).select("document.doc_id", "n_dropped").collect())
+    cleaned = drop_recurring_lines(documents, TemplateTree(spare_copies=True))
+    dropped = dict(cleaned.select("document.doc_id", "n_dropped").collect())
     assert [dropped[doc_id] for doc_id in range(20)] == [0] * 12 + [2] * 8

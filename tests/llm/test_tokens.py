@@ -42,7 +42,8 @@ def test_marked_words_encode_like_whole_texts(processor):
 
     check()
     chunk_table.vocabulary.splits_at_spaces = False
-    assert ChunkTable(chunk_table.vocabulary).encode(pa.array(ODD_TEXTS[1:])).to_pylist() == processor.encode(ODD_TEXTS[1:])
+    unsplit = ChunkTable(chunk_table.vocabulary)
+    assert unsplit.encode(pa.array(ODD_TEXTS[1:])).to_pylist() == processor.encode(ODD_TEXTS[1:])
 
 
 @pytest.mark.parametrize(("name", "splits"), [(WORD_MODEL, True), ("byte_bpe_50k.json", False)])
