@@ -30,7 +30,8 @@ def run_agreement(assignments: DataFrame, key: str, by: str) -> DataFrame:
         count_copies(assignments.groupBy(key).agg(labels), ["labels"])
         .selectExpr("*", "posexplode(labels) AS (place, second)")
         .selectExpr("weight", "second", "explode(slice(labels, 1, place)) AS first")
-        .groupBy(*map(F.expr, ("struct(first.run AS run_a, second.run AS run_b) pair", "first.cluster a", "second.cluster b")))
+        .withColumn("pair", F.expr("struct(first.run AS run_a, second.run AS run_b)"))
+        .groupBy("pair", F.expr("first.cluster AS a"), F.expr("second.cluster AS b"))
         .agg(F.expr("sum(weight) AS n"))
     )
     return agreement(materialise(counts)).select("pair.*", "n_common", "adjusted_rand", "adjusted_mutual_info")

@@ -142,7 +142,8 @@ def fit_forest(
     binning = _fit_binning(training, dims, len(clusters))
     keys = [*binning.columns, "cluster"]
     tasks = partitions_for(spark, min(rows, binning.size ** len(dims)), CHUNK_ROWS)
-    counted = checkpoint(count_copies(binning.apply(training), keys).repartition(tasks, *keys).sortWithinPartitions(*keys))
+    counted = count_copies(binning.apply(training), keys)
+    counted = checkpoint(counted.repartition(tasks, *keys).sortWithinPartitions(*keys))
 
     groups, decreases, base_values, n_trees = [], [], np.zeros(len(clusters)), 0
     per_tree = min(rows, 2**depth * len(clusters))
@@ -173,7 +174,7 @@ class _Growth:
     def __init__(self, binning: Binning, clusters: np.ndarray, count: int, seed: tuple[int, int]) -> None:
         self._binning, self._clusters, self._seed = binning, clusters, seed
         self._tree_of = self._open = np.arange(count)
-        self._trees = Trees(np.arange(count), 0, np.zeros(count, int), np.full(count, NO_CUT, np.int32), np.arange(count))
+        self._trees = Trees(self._open, 0, np.zeros(count, int), np.full(count, NO_CUT, np.int32), np.arange(count))
         self._weight = np.zeros(count)
         self._leaf, self._class, self._held = np.empty(0, int), np.empty(0, int), np.empty(0)
         self.class_counts: np.ndarray | None = None
@@ -245,14 +246,19 @@ class _Level:
         kinds = dict(feature="bigint", cut="bigint", gain="double", side="bigint", label="bigint", count="double")
         schema = ", ".join(["tree bigint", *(f"{name} array<{kind}>" for name, kind in kinds.items())])
         tasks = min(len(self.above.roots), max(cores(counted.sparkSession), partition_count(counted)))
-        histograms = counted.mapInArrow(lambda rows: self._histograms(rows, seed), "tree int, cells binary, counts binary")
-        chosen = histograms.repartitionById(tasks, "tree").groupBy("tree").applyInArrow(lambda t: self._split(t), schema)
+        chosen = (
+            counted.mapInArrow(lambda batches: self._histograms(batches, seed), "tree int, cells binary, counts binary")
+            .repartitionById(tasks, "tree")
+            .groupBy("tree")
+            .applyInArrow(lambda table: self._split(table), schema)
+        )
         table = chosen.toArrow().sort_by("tree")
         return [table[name].combine_chunks().flatten().to_numpy() for name in kinds]
 
     def _shape(self, tree: int) -> tuple[int, ...]:
         """The shape of one tree's histogram: node, option, class and bin."""
-        return int(self.starts[tree + 1] - self.starts[tree]), self.options.shape[1], len(self.clusters), self.binning.size
+        nodes = int(self.starts[tree + 1] - self.starts[tree])
+        return nodes, self.options.shape[1], len(self.clusters), self.binning.size
 
     def _histograms(self, batches: Iterable[pa.RecordBatch], seed: tuple[int, int]) -> Iterator[pa.RecordBatch]:
         """The same generator on the same checkpointed rows repeats the bootstrap at every level and on retries."""

@@ -176,12 +176,12 @@ def _calinski_harabasz(n: int, k: int, between: float, within: float) -> float:
     return float((between / (k - 1)) / (within / (n - k))) if within > 0 and n > k else 1.0
 
 
-def _worst_overlaps(means: np.ndarray, scatter: np.ndarray, others: np.ndarray, their_scatter: np.ndarray) -> np.ndarray:
-    """Return each cluster's largest Davies-Bouldin ratio with any of some others."""
+def _worst_overlaps(means: np.ndarray, scatter: np.ndarray, others: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """Return each cluster's largest Davies-Bouldin ratio with some others, whose scatter is ``theirs``."""
     worst = np.empty(len(means))
     for rows in row_slices(len(means), others.size):
         gaps = np.linalg.norm(means[rows, None] - others, axis=2)
-        widths = scatter[rows, None] + their_scatter
+        widths = scatter[rows, None] + theirs
         worst[rows] = (widths / np.where(gaps > _COINCIDENT * widths, gaps, np.inf)).max(axis=1)
     return worst
 

@@ -23,7 +23,7 @@ def sample_exact(frame: DataFrame, count: int, keys: Sequence[str], seed: int) -
 
 
 def held_out_quotas(sizes: DataFrame, share: float) -> DataFrame:
-    """Divide a test set of ceil(share x all rows) by largest remainder: a ``quota`` for each ``cluster`` of a ``size``."""
+    """Divide a test set of ceil(share x all rows) by largest remainder of ``size``: a ``quota`` per ``cluster``."""
     numerator, denominator = Fraction(str(share)).as_integer_ratio()
     exact = "cast({} AS decimal(19, 0))".format
     by_remainder = "row_number() OVER (PARTITION BY 0 ORDER BY claim % total DESC, cluster)"

@@ -57,14 +57,15 @@ def best_answers(blocks: Blocks, rows: DataFrame, answer: Answer, schema: str) -
     return merged.withColumn("best", F.least("home", "_away")).drop("_row", "_onward", "_away")
 
 
-def _asked(blocks: Blocks, guests: DataFrame, reply: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+def _asked(blocks: Blocks, guests: DataFrame, reply: Callable[..., pa.Table], schema: str) -> DataFrame:
     """Run a function on every block that has guests, with a bounded share of them at a time."""
     spark, counts = guests.sparkSession, count_copies(guests, ["block"]).toArrow()
     copies = -(-column(counts, "weight") // ROWS_PER_TASK)
     layout = zip(column(counts, "block"), np.cumsum(copies) - copies, copies)
     plan = F.broadcast(local_table(spark, layout, "block int, _first int, _copies int"))
-    hosts = blocks.points.join(plan, "block").withColumn("_task", F.expr("explode(sequence(_first, _first + _copies - 1))"))
+    every_copy = F.expr("explode(sequence(_first, _first + _copies - 1))")
+    hosts = blocks.points.join(plan, "block").withColumn("_task", every_copy)
     dealt = guests.join(plan, "block").select(*guests.columns, F.expr("_first + pmod(hash(_row), _copies) AS _task"))
     tasks = max(min(int(copies.sum()), 16 * cores(spark)), 1)
-    hosts, dealt = (side.toDF(*side.columns).repartitionById(tasks, "_task").groupBy("_task") for side in (hosts, dealt))
-    return hosts.cogroup(dealt).applyInArrow(reply, schema)
+    hosts, dealt = (side.toDF(*side.columns).repartitionById(tasks, "_task") for side in (hosts, dealt))
+    return hosts.groupBy("_task").cogroup(dealt.groupBy("_task")).applyInArrow(reply, schema)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortwise import runtime
 from cohortwise.functions.arrays import column, groups, matrix, pairwise_squares, row_slices
-from cohortwise.functions.sql import literal, quoted
+from cohortwise.functions.sql import quoted
 from cohortwise.operators.neighbours import Blocks, into_blocks
 from cohortwise.operators.search import best_answers
 from cohortwise.operators.summary import Cells, Labeller, reduce_cells, summarise, summary_table
@@ -167,7 +167,7 @@ def with_silhouette(
 ) -> DataFrame:
     """Add every member's estimated ``silhouette_score``; null where only one cluster is occupied."""
     if any(isinstance(estimator, StoredEstimator) for estimator in estimators.values()):
-        parts = (own.with_scores(members.where(f"{labelling_of(by)} = {literal(name)}")) for name, own in estimators.items())
+        parts = (own.with_scores(members.where(F.expr(labelling_of(by)) == name)) for name, own in estimators.items())
         return reduce(DataFrame.union, parts).drop("dist_mean")
 
     @F.arrow_udf("double")

@@ -1,146 +1,129 @@
-"""t-SNE over all points, by block-wise gradient descent.
+"""t-SNE over all customers, by block-wise gradient descent.
 
-Attraction acts between nearest neighbours, so a block needs only its halo. Repulsion acts between
-all points, but smoothly, so a density grid of the whole map is enough (Linderman et al., 2019).
-In each epoch every block moves its own points while the rest of the map stands still; then halos
-and the grid are brought up to date. A layout of a few landmarks gives the starting map, which
-stands in for t-SNE's slow early phase.
+Attraction acts between nearest neighbours, so a block needs only its halo, and its links are found once.
+Repulsion acts between all points, but smoothly, so a density grid of the whole map is enough (Linderman
+et al., 2019). In each epoch every block moves its own points while the rest of the map stands still; then
+halos and the grid, which is sized to the map, are brought up to date. A layout of a few landmarks gives the
+starting map, which stands in for t-SNE's slow early phase.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortwise.functions.arrays import matrix, named
+from cohortwise.functions.arrays import column, matrix, named
+from cohortwise.functions.layout import Grid, affinities, descend
 from cohortwise.functions.spatial import nearest_neighbours
 from cohortwise.operators.neighbours import halos, into_blocks
 from cohortwise.operators.points import sum_over
 from cohortwise.operators.sampling import sample_exact
-from cohortwise.runtime import checkpoint, concurrently
+from cohortwise.runtime import checkpoint, concurrently, stage
 
 AXES = ("tsne_x", "tsne_y")
 
-# The map reaches this far from the origin, on a grid of this many nodes per side.
-_REACH = 80.0
-_NODES = 256
-_SPACING = 2 * _REACH / (_NODES - 1)
+_EPOCH_STEPS = 40
 
-_LANDMARKS = 1000
-_MOMENTUM = 0.85
+# The starting map gives each point about the room that it will need, and reaches at least the second figure.
+_REACH_PER_ROOT_POINT = 0.5
+_LEAST_REACH = 30.0
 
 
 def embed(
-    points: DataFrame, dims: Sequence[str], perplexity: float = 30, epochs: int = 4, steps: int = 40
+    points: DataFrame,
+    dims: Sequence[str],
+    perplexity: float = 30,
+    max_steps: int = 1000,
+    tolerance: float = 0.04,
+    n_landmarks: int = 1000,
 ) -> DataFrame:
-    """Give each of the stored distinct points its ``tsne_x`` and ``tsne_y``."""
+    """Give each of the stored distinct, weighted points its ``tsne_x`` and ``tsne_y``.
+
+    The descent ends when an epoch lowers the divergence by less than ``tolerance``.
+    """
     neighbours = int(3 * perplexity)
-    blocks = into_blocks(points.selectExpr(*dims, "1L AS weight"), dims, neighbours)
-    landmarks = matrix(sample_exact(points.select(*dims), _LANDMARKS, dims, seed=0).toArrow(), dims)
+    blocks = into_blocks(points.select(*dims, "weight"), dims, neighbours)
+    landmarks = matrix(sample_exact(points.select(*dims), n_landmarks, dims, seed=0).toArrow(), dims)
     if len(landmarks) < 2:
         return points.selectExpr(*dims, *(f"0D AS {axis}" for axis in AXES))
+    reach = max(_LEAST_REACH, _REACH_PER_ROOT_POINT * math.sqrt(points.count()))
     halo, outline = concurrently(
-        points.sparkSession, lambda: checkpoint(halos(blocks, neighbours)), lambda: _outline(landmarks)
+        points.sparkSession, lambda: checkpoint(halos(blocks, neighbours)), lambda: reach * _outline(landmarks)
     )
-
-    def located(table: pa.Table, positions: np.ndarray) -> pa.Table:
-        return pa.table({name: table[name] for name in ("block", *dims)} | named(AXES, positions.astype(float)))
-
-    def start(table: pa.Table) -> pa.Table:
-        positions = np.empty((table.num_rows, 2))
-        for rows, found, _ in nearest_neighbours(matrix(table, dims), landmarks, 1):
-            positions[rows] = outline[found[:, 0]]
-        return located(table, positions + np.random.default_rng(0).normal(0, 0.1, positions.shape))
-
-    def relax(density: np.ndarray, table: pa.Table, ring: pa.Table) -> pa.Table:
-        own, positions = matrix(table, dims), np.vstack([matrix(table, AXES), matrix(ring, AXES)])
-        links, affinity = _affinities(own, np.vstack([own, matrix(ring, dims)]), perplexity)
-        others = density - _density(positions[: len(own)])
-        return located(table, _descend(positions, links, affinity, others, steps))
+    in_order = [("is_halo", "ascending"), *((dim, "ascending") for dim in dims)]
+
+    def located(table: pa.Table, positions: np.ndarray, costs: np.ndarray) -> pa.Table:
+        kept = {name: table[name] for name in ("block", "weight", *dims)}
+        return pa.table(kept | named(AXES, positions) | {"cost": costs})
+
+    def start(table: pa.Table, ring: pa.Table) -> pa.Table:
+        table, ring = table.sort_by(in_order[1:]), ring.sort_by(in_order[1:])
+        vectors, weight = matrix(table, dims), np.append(column(table, "weight"), column(ring, "weight"))
+        links, affinity = affinities(np.vstack([vectors, matrix(ring, dims)]), weight, len(table), perplexity)
+        positions = np.random.default_rng(0).normal(0, 0.1, (len(table), 2))
+        for rows, found, _ in nearest_neighbours(vectors, landmarks, 1):
+            positions[rows] += outline[found[:, 0]]
+        table = located(table, positions, np.full(len(table), np.inf))
+        for name, values in (("links", links), ("affinity", affinity)):
+            table = table.append_column(name, [[row.tobytes() for row in values]])
+        return table
+
+    def relax(grid: Grid, density: np.ndarray, similarity: float, linked: pa.Table, placed: pa.Table) -> pa.Table:
+        linked, placed = linked.sort_by(in_order[1:]), placed.sort_by(in_order)
+        links, affinity = (
+            np.frombuffer(b"".join(linked[name].to_pylist()), kind).reshape(len(linked), -1)
+            for name, kind in (("links", np.int32), ("affinity", np.float32))
+        )
+        positions, weight, own = matrix(placed, AXES), column(placed, "weight"), slice(len(linked))
+        others = density - grid.density(positions[own], weight[own])
+        moved = descend(positions, weight, links, affinity, grid, others, similarity, _EPOCH_STEPS)
+        return located(placed[own], *moved)
+
+    schema = f"block int, weight bigint, {blocks.coordinates}, tsne_x double, tsne_y double, cost double"
+    started = stage(blocks.meet(halo, start, f"{schema}, links binary, affinity binary"))
+    blocks = blocks.narrowed(started.select("block", *dims, "links", "affinity"))
+    before, placed = math.inf, started.drop("links", "affinity")
+    for _ in range(0, max_steps, _EPOCH_STEPS):
+        grid, density, similarity, cost = _take_stock(placed)
+        if before - cost < tolerance:
+            break
+        ring = halo.join(placed.drop("block", "weight"), list(dims)).selectExpr("*", "true AS is_halo")
+        guests = placed.selectExpr("*", "false AS is_halo").unionByName(ring)
+        before, placed = cost, stage(blocks.meet(guests, partial(relax, grid, density, similarity), schema))
+    return placed.select(*dims, *AXES)
+
+
+def _take_stock(placed: DataFrame) -> tuple[Grid, np.ndarray, float, float]:
+    """Return a grid around the map, its density, the mean similarity, and the divergence up to a constant."""
+    figures = "max(greatest(abs(tsne_x), abs(tsne_y)))", "sum(weight * cost) / sum(weight)"
+    extent, cost = placed.selectExpr(*figures).first()
+    grid = Grid.around(extent)
 
     def densities(tables: Iterable[pa.Table]) -> Iterator[np.ndarray]:
-        return (_density(matrix(table, AXES)) for table in tables)
+        for table in tables:
+            weighted = matrix(table, AXES), column(table, "weight")
+            yield np.append(grid.density(*weighted), grid.own_potential(*weighted))
+
+    sums = sum_over(placed, grid.nodes**2 + 1, densities)
 
-    schema = ", ".join(["block int", blocks.coordinates, *(f"{axis} double" for axis in AXES)])
-    blocks = blocks.holding(blocks.each(start, schema))
-    for _ in range(epochs):
-        step = partial(relax, sum_over(blocks.points, _NODES**2, densities))
-        ring = halo.join(blocks.points.drop("block"), list(dims))
-        blocks = blocks.holding(blocks.meet(ring, step, schema))
-    return blocks.points.drop("block")
+    # A copy does the convolution, so that its kernel does not travel to the tasks.
+    similarity = replace(grid).similarity(sums[:-1], sums[-1])
+    return grid, sums[:-1], similarity, cost + math.log(similarity)
 
 
 def _outline(landmarks: np.ndarray) -> np.ndarray:
-    """Lay out the landmarks on their own, from their principal components, to fill most of the map."""
+    """Lay out the landmarks on their own, from their principal components, within a reach of 1."""
     ranks = np.argsort(np.argsort(landmarks, axis=0), axis=0) * (np.ptp(landmarks, axis=0) > 0)
     plane = np.linalg.svd(np.pad(ranks - ranks.mean(axis=0), ((0, 0), (0, 1))), full_matrices=False)[0][:, :2]
-    links, affinity = _affinities(landmarks, landmarks, perplexity=10)
-    nobody = np.zeros(_NODES**2)
-    positions = _descend(_descend(plane * 100, links, 4 * affinity, nobody, 60), links, affinity, nobody, 140)
+    positions, weight = 100 * plane, np.ones(len(landmarks))
+    links, affinity = affinities(landmarks, weight, len(landmarks), perplexity=10)
+    for exaggeration in (4,) * 6 + (1,) * 14:
+        grid = Grid.around(np.abs(positions).max())
+        similarity = grid.similarity(grid.density(positions, weight), grid.own_potential(positions, weight))
+        positions, _ = descend(positions, weight, links, exaggeration * affinity, grid, 0.0, similarity, steps=10)
     positions = positions - (positions.min(axis=0) + positions.max(axis=0)) / 2
-    return positions * (0.6 * _REACH / max(np.abs(positions).max(), 1e-9))
-
-
-def _affinities(own: np.ndarray, everyone: np.ndarray, perplexity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Return each own point's nearest others and Gaussian weights on them that have the given perplexity."""
-    count = min(int(3 * perplexity), len(everyone) - 1)
-    links, squares = np.empty((len(own), count), dtype=np.int64), np.empty((len(own), count))
-    for rows, found, lengths in nearest_neighbours(own, everyone, count + 1):
-        links[rows], squares[rows] = found[:, 1:], np.square(lengths[:, 1:])
-    squares -= squares[:, :1]
-    squares = (squares / np.maximum(squares[:, -1:], np.finfo(float).tiny)).astype(np.float32)
-    log_precision = np.full((len(own), 1), 4, dtype=np.float32)
-    for halving in range(12):
-        weights = np.exp(-np.minimum(squares * np.exp(log_precision), 30))
-        weights /= weights.sum(axis=1, keepdims=True)
-        too_flat = -(weights * np.log(weights)).sum(axis=1, keepdims=True) > np.log(min(perplexity, max(count / 3, 1)))
-        log_precision += np.where(too_flat, 8, -8) / 2**halving
-    return links, weights
-
-
-def _descend(
-    positions: np.ndarray, links: np.ndarray, affinity: np.ndarray, others: np.ndarray, steps: int
-) -> np.ndarray:
-    """Move the points that have links; the remaining positions and the density of all ``others`` stay fixed.
-
-    A link pulls both its ends with half its weight. A link to a fixed point counts in full, for the
-    link back that only the other block knows.
-    """
-    moving = len(links)
-    place, velocity = positions.T.astype(np.float32), np.zeros((2, moving))
-    affinity, ends = np.where(links < moving, affinity / 2, affinity), links.ravel()
-    offsets = np.fft.fftfreq(2 * _NODES, 1 / (2 * _NODES * _SPACING))
-    kernel = np.fft.rfft2((1 / (1 + offsets[:, None] ** 2 + offsets**2)).astype(np.float32))
-    rate = 2 / (affinity.sum(axis=1) + np.bincount(ends, affinity.ravel(), len(positions))[:moving])
-    for _ in range(steps):
-        gaps = [axis[:moving, None] - axis.take(links) for axis in place]
-        strength = affinity / (1 + np.square(gaps[0]) + np.square(gaps[1]))
-        pulls = [gap * strength for gap in gaps]
-        attraction = [np.bincount(ends, pull.ravel(), len(positions))[:moving] - pull.sum(axis=1) for pull in pulls]
-        velocity = _MOMENTUM * velocity + rate * (attraction + _repulsion(place[:, :moving].T, others, kernel))
-        place[:, :moving] = np.clip(place[:, :moving] + np.clip(velocity, -2, 2), -_REACH, _REACH)
-    return place[:, :moving].T
-
-
-def _repulsion(positions: np.ndarray, others: np.ndarray, kernel: np.ndarray) -> np.ndarray:
-    """Convolve the map's density with the Student kernel, and read the slope at each position."""
-    density = (others + _density(positions)).reshape(_NODES, _NODES).astype(np.float32)
-    potential = np.fft.irfft2(np.fft.rfft2(density, (2 * _NODES, 2 * _NODES)) * kernel)[:_NODES, :_NODES]
-    similarity = max((density * potential).sum() / density.sum() - 1, 1.0)
-    nodes, shares = _nearby_nodes(positions)
-    slopes = np.array([(slope.take(nodes) * shares).sum(axis=0) for slope in np.gradient(potential, _SPACING)])
-    return slopes / (-2 * similarity)
-
-
-def _density(positions: np.ndarray) -> np.ndarray:
-    nodes, shares = _nearby_nodes(positions)
-    return np.bincount(nodes.ravel(), shares.ravel(), _NODES**2)
-
-
-def _nearby_nodes(positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the four grid nodes around each position and their bilinear shares."""
-    (u, v), (row, column) = np.modf(np.clip((positions.T + _REACH) / _SPACING, 0, _NODES - 1.001))
-    nodes = (row * _NODES + column).astype(np.int64) + np.array([0, 1, _NODES, _NODES + 1])[:, None]
-    return nodes, np.array([(1 - u) * (1 - v), (1 - u) * v, u * (1 - v), u * v])
+    return positions / max(np.abs(positions).max(), 1e-9)

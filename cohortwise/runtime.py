@@ -19,6 +19,9 @@ BROADCAST_ROWS = 100_000
 # Fitted state (centres, per-cluster figures) is collected only up to this many rows.
 MODEL_ROWS = 1_000_000
 
+# Reading this much twice costs less than storing a small result first.
+CHEAP_INPUT_BYTES = 1 << 30
+
 
 class TooLargeError(ValueError):
     """A table whose size should depend on the model, not on the customers, exceeded its bound."""
@@ -88,6 +91,12 @@ def partition_count(frame: DataFrame) -> int:
     return frame.rdd.getNumPartitions()
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """Add up Spark's estimates for the sizes of the tables that a plan reads."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+
+
 def spread(frame: DataFrame) -> DataFrame:
     """Spread a stored table over all cores if it would leave half of them idle; larger ones are not shuffled."""
     wanted = cores(frame.sparkSession)
@@ -109,12 +118,16 @@ def collect_bounded(frame: DataFrame, what: str, limit: int | None = None) -> pa
 
 
 def materialise(frame: DataFrame) -> DataFrame:
-    """Compute a table once: in memory if it is small enough to broadcast, else as a checkpoint."""
+    """Compute a table for repeated use: in memory if it is small enough to broadcast, else as a checkpoint.
+
+    A table that comes from large input is stored before its size is tried, so that the input is read only once.
+    """
     if frame.isLocal():
         return frame
-    head = frame.limit(BROADCAST_ROWS + 1).toArrow()
+    stored = checkpoint(frame) if input_bytes(frame) > CHEAP_INPUT_BYTES else None
+    head = (frame if stored is None else stored).limit(BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > BROADCAST_ROWS:
-        return checkpoint(frame)
+        return checkpoint(frame) if stored is None else stored
     return frame.sparkSession.createDataFrame(head, frame.schema.toNullable())
 
 

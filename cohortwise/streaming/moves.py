@@ -13,10 +13,12 @@ from cohortwise.sources.output import OutputFolder
 from cohortwise.sources.versions import MonthlyLog
 from cohortwise.streaming.source import apply_batches
 
+# Moves are counted within a stretch: one customer's updates of one month.
 _STRETCH = [CUSTOMER_ID, "month_start"]
 _STEP = ["update_id", "as_of", "cluster", *_STRETCH]
 _JOURNEYS = """
-    update_id bigint, customer_id bigint, as_of timestamp_ntz, cluster int, previous int, changes bigint, month_start date
+    update_id bigint, customer_id bigint, as_of timestamp_ntz,
+    cluster int, previous int, changes bigint, month_start date
 """
 
 
@@ -47,7 +49,7 @@ def _latest_revision(rows: DataFrame) -> DataFrame:
 
 
 def _with_stored_steps(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add a customer's stored steps from its earliest arrival in a month on, and the one before with its ``earlier`` moves."""
+    """Add the stored steps from a stretch's earliest arrival on, and the one before with its ``earlier`` moves."""
     starts = arrived.groupBy(*_STRETCH).agg(F.expr("min(struct(as_of, update_id)) AS start"))
     touched = checkpoint(join_skewed(stored, starts, _STRETCH))
     following = touched.where("struct(as_of, update_id) >= start").select(*_STEP)

@@ -17,10 +17,15 @@ from tests.tables import sql_runner
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A local session in which a failed task is tried once more, as on a cluster."""
+    """A local session in which a failed task is tried once more, as on a cluster.
+
+    The jobs are too short to repay the JVM's optimising compiler, so it is left off.
+    """
     session = (
         session_builder()
         .master("local[4,2]")
+        .config("spark.driver.memory", "2g")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")

@@ -1,18 +1,19 @@
 """Neighbours, density clustering and the t-SNE map, with blocks so small that most links cross a border."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortwise.columns import LIFETIME_VALUES, dimensions
+from cohortwise.columns import LIFETIME_VALUES, MONEY_FEATURES, dimensions
 from cohortwise.functions.spatial import nearest_neighbours
 from cohortwise.operators import neighbours, ranking, tsne
 from cohortwise.operators.density import collected, edges, fit_density
 from cohortwise.operators.points import distinct_points
 from cohortwise.queries import clustering, diagnostics
 from tests import brute_force
-from tests.tables import blobs, member_vectors, robust_vectors, to_pandas, vector_table
+from tests.tables import DIMS, blobs, member_vectors, robust_vectors, to_pandas, vector_table
 
 
 @pytest.fixture
@@ -73,6 +74,12 @@ def test_too_many_fragments_get_the_same_clusters_by_shuffles_alone(spark, small
     _assert_exact_clusters(spark, vectors, 6, 4)
 
 
+def test_too_many_edges_hand_over_to_the_shuffles(spark, small_blocks, monkeypatch):
+    monkeypatch.setattr(collected, "COLLECTED_EDGES", 0)
+    monkeypatch.delattr(collected, "_Dendrogram")
+    _assert_exact_clusters(spark, _islands(), 200, 3)
+
+
 def _assert_exact_clusters(spark, vectors: np.ndarray, min_size: int, min_samples: int) -> None:
     table, dims = vector_table(spark, vectors), list(dimensions(vectors.shape[1]))
     fit = fit_density(distinct_points(table, dims), dims, min_size, min_samples)
@@ -123,6 +130,17 @@ def test_the_map_keeps_neighbours_better_than_principal_components(spark, small_
     assert np.mean(brute_force.nearest_centre(layout, brute_force.cluster_means(layout, labels)) == labels) > 0.95
 
 
+def test_the_map_keeps_as_many_neighbours_when_the_table_grows_sixfold(spark, data_dir):
+    vectors = robust_vectors(pd.read_parquet(data_dir / "sf0.1/customer_export.parquet"), MONEY_FEATURES)
+    kept = []
+    for size in (2000, 12_000):
+        table = vector_table(spark, np.random.default_rng(0).permutation(vectors)[:size])
+        placed = to_pandas(tsne.embed(distinct_points(table, DIMS), DIMS))
+        spaces = (np.asfortranarray(placed[list(names)]) for names in (DIMS, tsne.AXES))
+        kept.append(brute_force.neighbour_recall(*spaces, 10, every=size // 2000))
+    assert kept[1] > kept[0] - 0.04 > 0.65
+
+
 def test_every_member_is_on_the_map_beside_its_cluster_mean(spark, book_dir, sql):
     vectors, clusters = member_vectors(sql)
     result = to_pandas(diagnostics.tsne_map(spark, book_dir))

@@ -149,7 +149,8 @@ def test_many_batches_of_moves_touch_only_their_own_months(spark, book, model, o
         return track_moves(read_feed(spark, str(folder), files_per_batch=1), model, output)
 
     def january() -> dict[Path, bytes]:
-        return {path: path.read_bytes() for path in Path(output.path).glob("journeys/*/month_start=2025-01-01/*.parquet")}
+        paths = Path(output.path).glob("journeys/*/month_start=2025-01-01/*.parquet")
+        return {path: path.read_bytes() for path in paths}
 
     with monkeypatch.context() as patch:
         patch.setattr(moves, "_chained", lambda journeys: journeys)

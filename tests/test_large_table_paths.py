@@ -123,6 +123,20 @@ def test_partial_sums_can_be_merged_by_a_shuffle(spark, monkeypatch):
     assert points.sum_over(spark.range(0, 100, numPartitions=5), 2, partial).tolist() == [100, 4950]
 
 
+def test_a_large_result_of_large_input_is_computed_once(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_ROWS", 10)
+    monkeypatch.setattr(runtime, "CHEAP_INPUT_BYTES", 100)
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    table = runtime.materialise(spark.range(50, numPartitions=2).mapInArrow(counting, "id bigint"))
+    assert table.count() == seen.value == 50
+
+
 def test_a_bound_fails_instead_of_truncating(spark):
     with pytest.raises(runtime.TooLargeError, match="More than 9 things"):
         runtime.collect_bounded(spark.range(10), "things", limit=9)

@@ -19,7 +19,8 @@ def test_a_run_with_two_thousand_clusters_is_scored_explained_and_saved(spark, o
     monkeypatch.setattr(runtime, "MODEL_ROWS", 1500)
     random, truth = np.random.default_rng(0), np.repeat(np.arange(2000), 6)
     vectors = random.normal(0, 100, (2000, 6))[truth] + random.normal(size=(len(truth), 6))
-    settings = Settings(explanatory=(), scaler="none", hdbscan_min_cluster_size=5, hdbscan_min_samples=3, forest_trees=12)
+    tiny_clusters = {"hdbscan_min_cluster_size": 5, "hdbscan_min_samples": 3}
+    settings = Settings(explanatory=(), scaler="none", forest_trees=12, **tiny_clusters)
     customers = vector_table(spark, vectors).toDF("customer_id", *FEATURES)
     write_run(segment(customers, settings), output)
 

@@ -80,7 +80,8 @@ def test_a_slim_copy_skips_absent_columns_and_replaces_the_earlier_one(book, out
 
 
 def _quotas(spark, sizes: dict[int, int], share: float) -> dict[int, int]:
-    return dict(sampling.held_out_quotas(local_table(spark, sizes.items(), "cluster int, size bigint"), share).collect())
+    table = local_table(spark, sizes.items(), "cluster int, size bigint")
+    return dict(sampling.held_out_quotas(table, share).collect())
 
 
 def test_quotas_go_by_largest_remainder_then_lower_cluster(spark):
