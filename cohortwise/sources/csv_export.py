@@ -39,9 +39,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         "value AS line_text",
     )
     splits = lines.groupBy("file_name", "split").agg(F.expr("count(*) AS size"), F.expr("min(serial) AS first"))
-    offset = "sum(size) OVER (PARTITION BY file_name ORDER BY split) - size - first AS offset"
-    numbered = lines.join(broadcast_if_small(splits.selectExpr("file_name", "split", offset)), ["file_name", "split"])
-    return numbered.selectExpr("file_name", "serial + offset + 1 AS line_no", "line_text")
+    splits = splits.selectExpr("*", "sum(size) OVER (PARTITION BY file_name ORDER BY split) - size AS before")
+    line_no = """if(serial - first BETWEEN 0 AND size - 1, before + serial - first + 1,
+        raise_error(concat(file_name, ' changed or was split differently between two scans'))) AS line_no"""
+    numbered = lines.join(broadcast_if_small(splits), ["file_name", "split"], "left")
+    return numbered.selectExpr("file_name", line_no, "line_text")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

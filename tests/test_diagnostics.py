@@ -46,6 +46,14 @@ def test_the_job_writes_the_dashboard(book, output, expected):
     assert output.read_json("summary.json")["marginal_count"] == len(marginal)
 
 
+def test_the_dashboard_can_carry_the_neighbourhood_map(book, output, expected):
+    run_diagnostics(book.export, book.run(), output, with_tsne=True)
+    customers, centres = written_csv(output, "customer_diagnostics.csv"), written_csv(output, "cluster_centers.csv")
+    means = customers.groupby("cluster")[["tsne_x", "tsne_y"]].mean().reindex(centres["cluster"])
+    assert customers["tsne_x"].count() == len(expected)
+    np.testing.assert_allclose(centres[["center_tsne_x", "center_tsne_y"]], means)
+
+
 def test_the_job_needs_a_model_and_its_columns(book, output):
     with pytest.raises(IncompleteModelError):
         run_diagnostics(book.export, SavedRun(book.assignments()), output)
