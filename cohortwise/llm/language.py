@@ -19,6 +19,7 @@ from cohortwise.llm.network import ByteNetwork
 from cohortwise.runtime import collect_bounded
 
 UNDETERMINED = "und"
+_LETTER = r"\p{L}"
 
 WINDOW_BYTES = 128
 FILTER_WIDTHS = (1, 2, 3, 5)
@@ -66,7 +67,7 @@ class LanguageModel:
             means = np.zeros((len(texts), len(self.languages)))
             for run in bounded_runs(pc.binary_length(texts).to_numpy(), _SLICE_BYTES):
                 means[run] = self.probabilities(texts[run])
-            has_letter = pc.match_substring_regex(texts, r"\p{L}")
+            has_letter = pc.match_substring_regex(texts, _LETTER)
             names = pc.if_else(has_letter, pa.array(self.languages).take(means.argmax(axis=1)), UNDETERMINED)
             scores = pc.if_else(has_letter, np.minimum(means.max(axis=1), 1.0), 0.0)
             return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
@@ -108,7 +109,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_languages(
     documents: DataFrame, model: LanguageModel, languages: Sequence[str] | None = None, min_score: float = 0.5
 ) -> DataFrame:
-    """Keep, unchanged, the rows found to be in one of ``languages``, by default any learned one, with ``min_score``."""
+    """Keep, unchanged, the rows found to be in one of ``languages``, by default any learned one, with ``min_score``.
+
+    If nothing was learned and no language is asked for, only the texts without a letter go.
+    """
+    if languages is None and not model.languages:
+        return documents.where(F.col("text").rlike(_LETTER))
     found = model.prediction()
     wanted = [name for name in (model.languages if languages is None else languages) if name != UNDETERMINED]
     return fanned_out(documents).where(found["lang_pred"].isin(wanted) & (found["score"] >= min_score))
@@ -123,7 +129,7 @@ def _sample(labelled: DataFrame, sample_size: int, excerpt_chars: int, seed: int
     drawn = (
         known.join(F.broadcast(labelled.sparkSession.createDataFrame(counts)), "lang")
         .withColumn("turn", F.expr(f"count * {random_fraction(seed, 'text')}"))
-        .where((F.col("turn") < 2 * quota) & F.col("text").rlike(r"\p{L}"))
+        .where((F.col("turn") < 2 * quota) & F.col("text").rlike(_LETTER))
         .selectExpr("turn", "lang", f"substring(text, {start}, {excerpt_chars}) AS excerpt")
     )
     return drawn.distinct().orderBy("turn", "lang", "excerpt").limit(sample_size).drop("turn")

@@ -72,3 +72,5 @@ def test_the_model_ignores_the_layout_and_learns_nothing_without_labels(spark, m
 
     blank = train_language_model(table(spark, [("some text", None)], LABELLED))
     assert identify_languages(table(spark, [(1, "some text")]), blank).collect() == [(1, "und", 0.0)]
+    unjudged = keep_languages(table(spark, [(1, "some text"), (2, "12"), (3, None)]), blank)
+    assert [row.doc_id for row in unjudged.collect()] == [1]
