@@ -26,7 +26,7 @@ from cohortwise.functions.arrays import CHUNK_ROWS, chunks, column, matrix, name
 from cohortwise.functions.trees import NO_CUT, Trees, best_splits
 from cohortwise.operators.joins import join_skewed
 from cohortwise.operators.points import count_copies, distinct_points
-from cohortwise.runtime import checkpoint, cores, partition_count, partitions_for
+from cohortwise.runtime import checkpoint, concurrently, cores, partition_count, partitions_for
 
 FEWEST_BINS = 32
 LEAST_DEPTH = 7
@@ -132,14 +132,19 @@ def fit_forest(
 ) -> Forest:
     """Fit a forest that predicts ``cluster`` from the vectors of all rows.
 
-    By default trees may be half as deep again as a balanced tree with a leaf per cluster.
+    By default trees may be half as deep again as a balanced tree with a leaf per cluster. There are
+    bins enough for two features to tell all clusters apart.
     """
-    spark, sizes = training.sparkSession, count_copies(training, ["cluster"]).toArrow()
+    spark = training.sparkSession
+    sizes, binning = concurrently(
+        spark, count_copies(training, ["cluster"]).toArrow, lambda: _fit_binning(training, dims, FEWEST_BINS)
+    )
     if not sizes:
         raise ValueError("There are no clustered customers to train on")
     clusters, rows = np.sort(column(sizes, "cluster")).astype(np.int32), int(column(sizes, "weight").sum())
     depth = depth or max(LEAST_DEPTH, math.ceil(1.5 * math.log2(len(clusters))))
-    binning = _fit_binning(training, dims, len(clusters))
+    if (bins := math.ceil(4 * len(clusters) ** (1 / min(len(dims), 2)))) > FEWEST_BINS:
+        binning = _fit_binning(training, dims, bins)
     keys = [*binning.columns, "cluster"]
     tasks = partitions_for(spark, min(rows, binning.size ** len(dims)), CHUNK_ROWS)
     counted = count_copies(binning.apply(training), keys)
@@ -161,9 +166,8 @@ def fit_forest(
     return Forest(binning, clusters, groups, max(n_trees, 1), base_values / max(n_trees, 1), np.mean(shares, axis=0))
 
 
-def _fit_binning(training: DataFrame, dims: Sequence[str], clusters: int) -> Binning:
-    """Take bins enough for two features to tell all clusters apart, narrower in the tails where small ones lie."""
-    bins = max(FEWEST_BINS, math.ceil(4 * clusters ** (1 / min(len(dims), 2))))
+def _fit_binning(training: DataFrame, dims: Sequence[str], bins: int) -> Binning:
+    """Bins are narrower in the tails, where small clusters tend to lie."""
     shares = ((1 - np.cos(np.linspace(0, np.pi, bins + 1)[1:-1])) / 2).tolist()
     return Binning(dims, [sorted(set(values)) for values in training.approxQuantile(dims, shares, 0.016 / bins)])
 
