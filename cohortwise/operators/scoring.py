@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from cohortwise.columns import dimensions
 from cohortwise.functions.arrays import nearest
 from cohortwise.functions.distances import position_of_smallest, squared_distances
+from cohortwise.functions.spatial import distances, nearest_neighbours
 from cohortwise.functions.sql import literal
 from cohortwise.operators.density.model import DensityModel
 from cohortwise.operators.recipes import Recipe
 
+# Rows are measured against up to this many centres by SQL that lists them all, and against more by a search.
+SQL_CENTRES = 500
+
 
 @dataclass(frozen=True)
 class Centres:
@@ -34,8 +38,8 @@ class Centres:
         return dimensions(self.positions.shape[1])
 
     def cluster_at(self, position: str) -> str:
-        """Give the cluster number at a position from 1, as SQL."""
-        return f"element_at({literal(self.clusters)}, {position})"
+        """Give the cluster number at a position from 1, as SQL; null for a null position."""
+        return f"try_element_at({literal(self.clusters)}, {position})"
 
     def position_of(self, cluster: str) -> str:
         """Give the position from 1 of a cluster number, as SQL; null if it has no centre."""
@@ -102,6 +106,8 @@ def with_center_distances(members: DataFrame, centres: Centres) -> DataFrame:
 
     Adds ``dist_assigned``, ``nearest_other_cluster``, ``dist_nearest_other`` and ``gap_euclid``.
     """
+    if len(centres.clusters) > SQL_CENTRES:
+        return _with_searched_distances(members, centres)
     return _with_two_distances(_with_squares(members, centres), centres)
 
 
@@ -130,13 +136,32 @@ def _with_squares(vectors: DataFrame, centres: Centres) -> DataFrame:
     return vectors.selectExpr("*", f"{squared_distances(centres.dims, centres.positions)} AS _squares")
 
 
+def _with_searched_distances(members: DataFrame, centres: Centres) -> DataFrame:
+    """Find each row's two nearest centres by a spatial search, of which at least one is not its own."""
+    shared = members.sparkSession.sparkContext.broadcast((np.array(centres.clusters, np.int32), centres.positions))
+    names = ["dist_assigned", "nearest_other_cluster", "dist_nearest_other", "gap_euclid"]
+
+    @F.arrow_udf("dist_assigned double, nearest_other_cluster int, dist_nearest_other double, gap_euclid double")
+    def measure(cluster: pa.Array, *coordinates: pa.Array) -> pa.Array:
+        (clusters, positions), points = shared.value, np.column_stack(coordinates)
+        own = np.minimum(np.searchsorted(clusters, cluster), len(clusters) - 1)
+        other, far = np.empty(len(own), dtype=np.int64), np.empty(len(own))
+        for rows, found, lengths in nearest_neighbours(points, positions, 2):
+            chosen = np.arange(len(rows)), (found[:, 0] == own[rows]).astype(int)
+            other[rows], far[rows] = found[chosen], lengths[chosen]
+        near, has_no_centre = distances(points.T, positions[own].T), pa.array(clusters[own] != np.asarray(cluster))
+        return pa.StructArray.from_arrays([near, clusters[other], far, far - near], names, mask=has_no_centre)
+
+    return members.withColumn("_found", measure("cluster", *centres.dims)).select("*", "_found.*").drop("_found")
+
+
 def _with_two_distances(measured: DataFrame, centres: Centres) -> DataFrame:
     own = centres.position_of("cluster")
     before, after = f"slice(_squares, 1, {own} - 1)", f"slice(_squares, {own} + 1, {len(centres.clusters)})"
     return (
         measured.selectExpr(
             "*",
-            f"sqrt(element_at(_squares, {own})) AS dist_assigned",
+            f"sqrt(try_element_at(_squares, {own})) AS dist_assigned",
             f"concat({before}, array(double(NULL)), {after}) AS _others",
         )
         .selectExpr(

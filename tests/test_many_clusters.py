@@ -7,12 +7,12 @@ import pytest
 
 from cohortwise import runtime
 from cohortwise.columns import FEATURES
-from cohortwise.operators import quality, search, silhouette
+from cohortwise.operators import quality, scoring, search, silhouette
 from cohortwise.plans.segmentation import segment, write_run
 from cohortwise.settings import Settings
 from cohortwise.sources.models import load_model
 from tests import brute_force
-from tests.tables import DIMS, blobs, to_pandas, vector_table, written_csv
+from tests.tables import DIMS, assert_same_rows, blobs, to_pandas, vector_table, written_csv
 
 
 def test_a_run_with_two_thousand_clusters_is_scored_explained_and_saved(spark, output, monkeypatch):
@@ -55,3 +55,13 @@ def test_summaries_kept_in_a_table_score_like_collected_ones(spark, monkeypatch)
     for stored, expected in zip(scores(), collected):
         np.testing.assert_allclose(stored, expected, atol=1e-6)
     assert collected[1][-1] == pytest.approx(brute_force.davies_bouldin(vectors, labels))
+
+
+def test_searching_many_centres_equals_listing_them(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    centres = scoring.Centres(list(range(0, 1200, 2)), random.normal(size=(600, 6)))
+    members = vector_table(spark, random.normal(size=(400, 6)), cluster=random.integers(-1, 1300, 400, np.int32))
+    searched = to_pandas(scoring.with_center_distances(members, centres))
+    monkeypatch.setattr(scoring, "SQL_CENTRES", 600)
+    assert 0 < searched["dist_assigned"].count() < 400
+    assert_same_rows(scoring.with_center_distances(members, centres), searched)
