@@ -35,7 +35,7 @@ _BREAKS_A_RULE = "array_contains(zip_with(signals, cutoffs, (signal, cutoff) ->
 
 @dataclass(frozen=True)
 class RiskLimit:
-    """With probability ``confidence``, the cutoffs of no stratum reject more than ``false_rejection`` of its good texts.
+    """With probability ``confidence``, no stratum's cutoffs reject more than ``false_rejection`` of its good texts.
 
     ``proposal_share`` of the labelled texts, drawn with ``seed``, propose cutoffs and the others test them.
     """
@@ -80,29 +80,29 @@ def measure_quality(documents: DataFrame, stratum: str = "lang") -> DataFrame:
     ``word_chars`` are the code points in words, ``n_dup_lines`` the lines with a word that equal an earlier line,
     and ``n_repeat_words`` the words inside three-word windows that occur twice or more. ``base_failed`` marks texts
     of under 50 words or with more than half of them repeated. ``signals`` holds the percentage of each of the
-    ``RULES``, rounded up. Repeats are found by sorting a text's windows, so nothing is shuffled.
+    ``RULES``, rounded up. Each text is measured within its row, so nothing is shuffled.
     """
     rows = fanned_out(documents).select(
         document_key(), F.struct(F.col(stratum).alias("name")).alias("stratum"), whole_text()
     )
-    window = "named_struct('words', concat_ws(' ', word, words[i + 1], words[i + 2]), 'start', i)"
-    has_twin = "own.words = get(windows, i - 1).words OR own.words = get(windows, i + 1).words"
-    covered = f"transform(filter(windows, (own, i) -> {has_twin}).start, i -> array(i, i + 1, i + 2))"
     counts = {
         "n_words": "size(words)",
-        "word_chars": "length(array_join(words, ''))",
-        "n_symbols": "regexp_count(text, '[#*$%&|<>]')",
+        "word_chars": "length(concat_ws('', words))",
+        "n_symbols": "regexp_count(unusual, '[#*$%&|<>]')",
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
-        "n_repeat_words": f"size(array_distinct(flatten({covered})))",
+        "n_repeat_words": "size(array_distinct(flatten(transform(repeats, i -> array(i, i + 1, i + 2)))))",
         "n_lines": "size(lines)",
-        "n_capitals": r"regexp_count(text, r'\p{Lu}')",
-        "n_non_letters": r"regexp_count(text, r'[^\p{L}\p{M}\s]')",
+        "n_capitals": r"regexp_count(unusual, r'\p{Lu}')",
+        "n_non_letters": r"regexp_count(unusual, r'[^\p{L}\p{M}]')",
+    }
+    parts = {
+        "words": words("text"),
+        "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
+        "unusual": F.regexp_replace("text", r"[a-z\s]+", ""),
     }
-    windows = f"sort_array(transform(slice(words, 1, greatest(size(words) - 2, 0)), (word, i) -> {window}))"
     signals = ", ".join(f"int(ceil(100 * {part} / greatest({whole}, 1)))" for part, whole in RULES.values())
     return stage(
-        rows.withColumns({"words": words("text"), "lines": F.filter(F.split("text", "\n"), lambda x: x.rlike(WORD))})
-        .withColumn("windows", F.expr(windows))
+        _with_repeats(rows.withColumns(parts))
         .selectExpr("key", "stratum", *(f"bigint({count}) AS {name}" for name, count in counts.items()))
         .selectExpr(
             "key.doc_id",
@@ -150,7 +150,7 @@ def calibrate(measured: DataFrame, labels: DataFrame, risk: RiskLimit = RiskLimi
 
 
 def binomial_cdf(successes: str, trials: str, rate: float) -> str:
-    """Give the exact probability of at most so many successes. Terms are kept as logarithms, so none underflows early."""
+    """Give the exact probability of at most so many successes. Terms are carried as logarithms, against underflow."""
     log_none = f"{trials} * log1p({literal(-rate)})"
     log_next = f"so_far.log_term + ln(({trials} - so_far.k) / (so_far.k + 1) * {literal(rate / (1 - rate))})"
     start = f"named_struct('k', 0D, 'log_term', {log_none}, 'total', exp({log_none}))"
@@ -158,6 +158,25 @@ def binomial_cdf(successes: str, trials: str, rate: float) -> str:
     return f"least(aggregate(array_repeat(0, int({successes})), {start}, (so_far, unused) -> {step}).total, 1D)"
 
 
+def _with_repeats(rows: DataFrame) -> DataFrame:
+    """Add ``repeats``, the places in ``words`` where a three-word window starts that occurs twice or more.
+
+    Sorting brings equal windows together. Numbers sort much faster than strings, so each window is first
+    sorted as a hash above its place, and only those that meet their hash again are sorted by their words.
+    """
+    three_words, bits = "words[{0}], words[{0} + 1], words[{0} + 2]".format, 31
+    marks = f"transform(slice(words, 3, size(words)), (word, i) -> shiftleft(xxhash64({three_words('i')}), {bits}) | i)"
+    same_hash = " OR ".join(f"shiftright(mark ^ get(marks, i {step}), {bits}) = 0" for step in ("- 1", "+ 1"))
+    suspects = f"transform(filter(marks, (mark, i) -> {same_hash}), mark -> int(mark & {2**bits - 1}))"
+    windows = f"transform({suspects}, i -> struct(concat_ws(' ', {three_words('i')}) AS words, i AS place))"
+    same_words = " OR ".join(f"own.words = get(windows, i {step}).words" for step in ("- 1", "+ 1"))
+    return (
+        rows.withColumn("marks", F.sort_array(F.expr(marks)))
+        .withColumn("windows", F.sort_array(F.expr(windows)))
+        .withColumn("repeats", F.expr(f"filter(windows, (own, i) -> {same_words}).place"))
+    )
+
+
 def _ladder(proposers: DataFrame) -> list[list[int]]:
     """Return a cutoff per rung and rule: the middle one of those that trade good for bad texts best."""
     histogram = proposers.selectExpr("good", "posexplode(signals) AS (rule, signal)").groupBy("rule", "signal", "good")
