@@ -65,7 +65,7 @@ def occurring_segments(counts: DataFrame) -> list[str] | None:
 
 def largest_share(counts: DataFrame) -> float | None:
     """Return the largest cluster's share of all members, noise included; None if all are noise."""
-    sizes = counts.groupBy("cluster").agg(F.expr("sum(n) AS size"))
+    sizes = (counts.coalesce(1) if counts.isLocal() else counts).groupBy("cluster").agg(F.expr("sum(n) AS size"))
     return sizes.selectExpr(f"max(size) FILTER (WHERE cluster != {NOISE}) / sum(size)").first()[0]
 
 

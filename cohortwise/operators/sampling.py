@@ -8,13 +8,16 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.functions.sql import literal, quoted, random_fraction, random_key, unfused
+from cohortwise.functions.sql import literal, lookup, quoted, random_fraction, random_key, unfused
 from cohortwise.operators.rows import first_rows
-from cohortwise.runtime import broadcast_if_small
+from cohortwise.runtime import broadcast_if_small, materialise
 
 # A cluster's random keys are counted in 2^14 buckets.
 _BUCKET_BITS = 14
 
+# The thresholds of up to this many clusters are written into the plan; more are joined.
+_LISTED_CLUSTERS = 200
+
 
 def sample_exact(frame: DataFrame, count: int, keys: Sequence[str], seed: int) -> DataFrame:
     """Draw exactly ``count`` rows uniformly without replacement, or all if there are fewer."""
@@ -42,11 +45,7 @@ def stratified_split(labelled: DataFrame, keys: Sequence[str], test_share: float
     of them, so only one bucket per cluster is ever sorted, and the result is a filter on stored thresholds.
     """
     draw = random_key(seed, *keys)
-    drawn = labelled.selectExpr(
-        "*",
-        f"struct({draw} AS _key, {', '.join(map(quoted, keys))}) AS _draw",
-        f"shiftright({draw}, {64 - _BUCKET_BITS}) AS _bucket",
-    )
+    drawn = labelled.selectExpr("*", f"{draw} AS _draw", f"shiftright({draw}, {64 - _BUCKET_BITS}) AS _bucket")
     buckets = drawn.groupBy("cluster", "_bucket").agg(F.expr("count(*) AS size")).repartition("cluster")
     quotas = held_out_quotas(buckets.groupBy("cluster").agg(F.expr("sum(size) AS size")), test_share)
     last_buckets = (
@@ -54,16 +53,18 @@ def stratified_split(labelled: DataFrame, keys: Sequence[str], test_share: float
         .selectExpr("*", "quota - (sum(size) OVER (PARTITION BY cluster ORDER BY _bucket) - size) AS _places")
         .where("_places BETWEEN 1 AND size")
     )
-    last_draws = (
+    last_draws = materialise(
         drawn.select("cluster", "_bucket", "_draw")
         .join(broadcast_if_small(last_buckets), ["cluster", "_bucket"])
         .selectExpr("*", "row_number() OVER (PARTITION BY cluster ORDER BY _draw) AS _place")
         .where("_place = _places")
         .selectExpr("cluster", "_draw AS _last_draw")
     )
-    return drawn.join(broadcast_if_small(last_draws), "cluster", "left").selectExpr(
-        *map(quoted, labelled.columns), "if(_draw <= _last_draw, 'test', 'train') AS split"
-    )
+    if last_draws.isLocal() and len(listed := last_draws.collect()) <= _LISTED_CLUSTERS:
+        drawn = drawn.selectExpr("*", f"{lookup('cluster', dict(listed))} AS _last_draw")
+    else:
+        drawn = drawn.join(F.broadcast(last_draws) if last_draws.isLocal() else last_draws, "cluster", "left")
+    return drawn.selectExpr(*map(quoted, labelled.columns), "if(_draw <= _last_draw, 'test', 'train') AS split")
 
 
 def with_bootstrap_weights(frame: DataFrame, names: Sequence[str], keys: Sequence[str], seed: int) -> DataFrame:
