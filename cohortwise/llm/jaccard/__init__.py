@@ -38,8 +38,7 @@ class JaccardJoin:
         nodes = equal.agg(first, F.count("*").alias("copies"))
         self._nodes = stage(nodes.selectExpr("*", "first.row AS node", "first.key"))
         self._members = family_members(self._nodes, self._sets)
-        prefixes = self._rows.selectExpr("row AS node", "size", "prefix").join(self._nodes, "node", "left_semi")
-        self._candidates = stage(candidate_families(prefixes, self._members, self._sets.threshold))
+        self._candidates = stage(candidate_families(self._prefixes(), self._sets.threshold))
 
     def classes(self) -> DataFrame:
         """Return per document ``doc_id``, ``key``, ``n_shingles``, ``component_id``, ``class_size`` and ``kept``.
@@ -98,3 +97,12 @@ class JaccardJoin:
         verdicts = self.classes().groupBy("key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("repeats"))
         rows = keyed(self._documents).join(join_side(verdicts.where("repeats > 1 OR NOT kept")), "key", "left")
         return rows.where("kept IS NULL").union(rows.where("kept").dropDuplicates(["key"])).select("document.*")
+
+    def _prefixes(self) -> DataFrame:
+        """Return each node's prefix and family, if it has one. Only sets with copies or relatives are looked up."""
+        nodes = self._nodes.join(self._members.select("node", "family"), "node", "left")
+        special = nodes.where("copies > 1 OR family IS NOT NULL")
+        special = special.selectExpr("fingerprint", "copies AS weight", "node", "family")
+        rows = self._rows.select("fingerprint", "row", "size", "prefix")
+        marked = join_lookup(rows, special, "fingerprint", spread_by="row", how="left")
+        return marked.where("node IS NULL OR node = row").selectExpr("row AS node", "family", "size", "prefix")

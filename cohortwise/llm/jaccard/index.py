@@ -25,9 +25,9 @@ LIST_ENTRIES = 2000
 _PAIRS_AT_ONCE = 1 << 19
 
 
-def candidate_families(prefixes: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+def candidate_families(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     """Return as ``a`` and ``b``, the smaller first, all pairs of families that may have similar members."""
-    entries = _entries(prefixes, members, threshold)
+    entries = _entries(prefixes, threshold)
     parts = entries.groupBy("shingle").agg(F.ceil(F.count("*") / LIST_ENTRIES).alias("parts")).where("parts > 1")
     lists = tiled(entries.join(join_side(parts), "shingle", "left").fillna({"parts": 1}), spread_by="family")
 
@@ -66,16 +66,13 @@ def probe(offsets: np.ndarray, sizes: np.ndarray, reaches: np.ndarray) -> Iterat
         yield np.repeat(probes, found), ranges(starts, found)
 
 
-def _entries(prefixes: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+def _entries(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
     """List each ``shingle`` and ``family`` once, with the least ``size`` and most ``reach`` among the members."""
     shared, union = threshold.as_integer_ratio()
     most_shared = f"least(size, size - place + {SHARED_IN_PREFIX - 1})"
     reach = f"int(least({union + shared}L * {most_shared} DIV {shared} - size, {2**31 - 1})) AS reach"
-    entries = (
-        prefixes.join(members.select("node", "family"), "node", "left")
-        .selectExpr("node", "family", "size", "posexplode(prefix) AS (place, shingle)")
-        .selectExpr("shingle", "node", "family", "size", reach)
-    )
+    placed = prefixes.selectExpr("node", "family", "size", "posexplode(prefix) AS (place, shingle)")
+    entries = placed.selectExpr("shingle", "node", "family", "size", reach)
     alone = entries.where("family IS NULL").selectExpr("shingle", "node AS family", "size", "reach")
     related = entries.where("family IS NOT NULL").groupBy("shingle", "family")
     return alone.unionByName(related.agg(F.min("size").alias("size"), F.max("reach").alias("reach")))
