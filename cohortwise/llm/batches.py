@@ -5,9 +5,21 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from cohortwise.functions.arrays import column
 
+# Spark sends Python tasks batches of about this many bytes. Its own limit suits short rows, not texts: every batch
+# is held several times over, in the JVM's buffers and in Python.
+BATCH_BYTES = 6 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Apply ``BATCH_BYTES`` to a session, unless its user has chosen a size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
 
 def offsets_of(lengths: np.ndarray | Sequence[int]) -> np.ndarray:
     """Return where each of several consecutive runs starts, and where the last one ends."""

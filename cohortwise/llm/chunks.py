@@ -7,12 +7,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from cohortwise.llm.batches import bounded_runs, list_array
+from cohortwise.llm.batches import bounded_runs, limit_batches, list_array
 from cohortwise.llm.vocabularies import PieceVocabulary, Vocabulary, WordVocabulary
 
-# A Python worker's table stops growing at this size, and meets this much text at a time.
+# A Python worker's table stops growing at this size, and meets at most this much text at a time.
 TABLE_BYTES = 48 << 20
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 8 << 20
 
 # The tokenizer libraries get this much text in one call.
 _CALL_BYTES = 8 << 10
@@ -79,6 +79,7 @@ class Encoder:
     """
 
     def __init__(self, spark: SparkSession, path: str, known: pa.Table | None = None):
+        limit_batches(spark)
         self._is_json = path.endswith(".json")
         self._shared = spark.sparkContext.broadcast({"model": Path(path).read_bytes(), "known": known})
 

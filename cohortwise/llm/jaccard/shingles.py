@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from cohortwise.llm.batches import list_array, offsets_of, text_slices
+from cohortwise.llm.batches import limit_batches, list_array, offsets_of, text_slices
 from cohortwise.llm.documents import document_key, fanned_out, whole_text
 from cohortwise.llm.skew import join_side
 
@@ -37,6 +37,7 @@ class ShingleSets:
     def __init__(self, documents: DataFrame, n_words: int, threshold: float):
         if n_words < 1 or not 0 < threshold <= 1:
             raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1")
+        limit_batches(documents.sparkSession)
         self.n_words, self.threshold = n_words, Fraction(threshold).limit_denominator(10**6)
         self._texts = fanned_out(documents).select(document_key(), whole_text())
         self._frequencies = documents.sparkSession.sparkContext.broadcast(_frequencies(self._texts, n_words))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.arrays import ranges
 from cohortwise.functions.sql import random_fraction
-from cohortwise.llm.batches import bounded_runs, text_bytes
+from cohortwise.llm.batches import bounded_runs, limit_batches, text_bytes
 from cohortwise.llm.documents import fanned_out, whole_text
 from cohortwise.llm.network import ByteNetwork
 from cohortwise.runtime import collect_bounded
@@ -103,6 +103,7 @@ def train_language_model(
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Return ``doc_id``, ``lang_pred`` and ``score`` per document; see :meth:`LanguageModel.prediction`."""
+    limit_batches(documents.sparkSession)
     return fanned_out(documents).select("doc_id", model.prediction().alias("found")).select("doc_id", "found.*")
 
 
@@ -115,6 +116,7 @@ def keep_languages(
     """
     if languages is None and not model.languages:
         return documents.where(F.col("text").rlike(_LETTER))
+    limit_batches(documents.sparkSession)
     found = model.prediction()
     wanted = [name for name in (model.languages if languages is None else languages) if name != UNDETERMINED]
     return fanned_out(documents).where(found["lang_pred"].isin(wanted) & (found["score"] >= min_score))

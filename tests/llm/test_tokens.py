@@ -9,6 +9,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cohortwise.llm import chunks, pieces, token_counts
+from cohortwise.llm.batches import BATCH_BYTES, limit_batches
 from cohortwise.llm.chunks import ChunkTable
 from cohortwise.llm.grammar import compress
 from cohortwise.llm.pieces import decode_pieces, encode_pieces, shared_words
@@ -18,7 +19,7 @@ from cohortwise.llm.vocabularies import PIECE_MODEL, WORD_MODEL, PieceVocabulary
 from tests.llm.corpus import ODD_TEXTS, bag, prose, table, with_odd_rows
 
 ROWS = with_odd_rows([*(prose(seed, 7 * seed, "de") for seed in range(1, 30)), prose(0, 30_000)])
-AWKWARD_TEXT = st.text(st.sampled_from(" " * 6 + "\n\t\r▁aAb's1.<>\xa0́Σ漢🙂") | st.characters(codec="utf-8"))
+AWKWARD_TEXT = st.text(st.sampled_from(" " * 6 + "\n\t\r▁aAb's1.^<>\xa0́Σ漢🙂") | st.characters(codec="utf-8"))
 
 
 def read(name: str) -> bytes:
@@ -149,3 +150,10 @@ def test_token_files_read_back_whole_by_document_and_by_position(spark, tmp_path
     assert bag(read_token_files(spark, folder, [1, 17, 999]).collect()) == bag(r for r in found if r.doc_id in (1, 17))
     stretch = b"".join(row.ids for row in sorted(read_token_range(spark, folder, 777, 20_001).collect()))
     assert stretch == b"".join(row.ids for row in found)[4 * 777 : 4 * 20_001]
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    limit_batches(spark)
+    texts = spark.range(300, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [batch.nbytes]}) for batch in batches), "n bigint")
+    assert max(sizes.collect()).n < 1.1 * BATCH_BYTES
