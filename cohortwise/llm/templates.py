@@ -9,21 +9,29 @@ a leaf may be larger than a task. A token's support is how often its leaf has th
 keeps as constants its best-supported tokens, as many as ``similarity`` demands, and all that are as well supported.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortwise.functions.arrays import ranges
+from cohortwise.llm.batches import text_slices
 from cohortwise.llm.documents import WORD, document_key, fanned_out, keyed, words
 from cohortwise.llm.skew import join_lookup, join_salted
 from cohortwise.runtime import stage
 
 VARIABLE = "<*>"
 
-# A leaf with up to this many tokens is generalised within one task, and a larger one by shuffles.
+# A leaf with more tokens is cut into parts of about this many, which exchange only their counts.
 LEAF_TOKENS = 20_000
 
+_SLICE_BYTES = 2 << 20
+
 
 @dataclass(frozen=True)
 class TemplateTree:
@@ -99,8 +107,8 @@ def _lines_in_busy_leaves(documents: DataFrame, tree: TemplateTree) -> DataFrame
         .withColumns({"tokens": words("line"), "company": F.expr(company)})
         .select("key", "line_no", "line", "company", F.size("tokens").alias("n_tokens"), leaf.alias("leaf"))
     )
-    is_large = (F.sum("n_tokens") > LEAF_TOKENS).alias("is_large")
-    leaves = lines.groupBy("leaf").agg(F.count("*").alias("weight"), is_large)
+    parts = F.ceil(F.sum("n_tokens") / LEAF_TOKENS).alias("parts")
+    leaves = lines.groupBy("leaf").agg(F.count("*").alias("weight"), parts)
     busy = join_lookup(lines.drop("n_tokens"), leaves.where(f"weight >= {tree.min_documents}"), "leaf", "key")
     return stage(busy.withColumn("line_id", F.struct("leaf", F.xxhash64("line").alias("line"))))
 
@@ -110,35 +118,53 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
     A line in which every token has a digit has nothing to generalise from and is its own template.
     """
-    distinct = stage(lines.groupBy("leaf", "is_large", "line_id", "line").agg(F.count("*").alias("uses")))
-    tokens = distinct.select("leaf", "is_large", "line_id", "uses", F.posexplode(words("line")).alias("place", "token"))
-    fields = tokens.withColumn("field", F.struct("leaf", "place", "token"))
-    in_small_leaves = (
-        fields.where("NOT is_large")
-        .repartition("leaf")
-        .withColumn("support", F.sum("uses").over(Window.partitionBy("leaf", "place", "token")))
-    )
-    large = fields.where("is_large")
-    supports = large.groupBy("field").agg(F.sum("uses").alias("support"), F.count("*").alias("weight"))
-    in_large_leaves = join_salted(large, supports, "field", spread_by="line_id")
-
+    distinct = lines.groupBy("leaf", "parts", "line_id", "line").agg(F.count("*").alias("uses"))
+    distinct = stage(distinct.withColumns({"part": F.pmod(F.xxhash64("line_id"), "parts"), "place": F.lit(0)}))
     cell = F.expr("struct(place, token, if(token RLIKE '[0-9]', NULL, support) AS support)")
-    small_lines, large_lines = (
-        supported.groupBy("leaf", "line_id", "uses").agg(F.sort_array(F.collect_list(cell)).alias("cells"))
-        for supported in (in_small_leaves, in_large_leaves)
+    supported = (
+        distinct.unionByName(_uses_elsewhere(distinct.where("parts > 1")), allowMissingColumns=True)
+        .repartition("leaf", "part")
+        .select("*", F.posexplode(words("line")).alias("step", "token"))
+        .withColumn("place", F.col("place") + F.col("step"))
+        .withColumn("support", F.sum("uses").over(Window.partitionBy("leaf", "part", "place", "token")))
+        .where("line_id IS NOT NULL")
+        .groupBy("leaf", "part", "line_id", "uses")
+        .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
     )
     share = Fraction(str(tree.similarity))
     least_support = f"get(supports, int(({share.numerator}L * size(supports) - 1) DIV {share.denominator}))"
     generalised = f"if(least_support IS NULL OR cell.support >= least_support, cell.token, '{VARIABLE}')"
     return (
-        small_lines.unionByName(large_lines)
-        .withColumn("supports", F.sort_array(F.array_compact("cells.support"), asc=False))
+        supported.withColumn("supports", F.sort_array(F.array_compact("cells.support"), asc=False))
         .selectExpr("leaf", "line_id", "uses", "cells", f"explode(array({least_support})) AS least_support")
         .withColumn("template", F.expr(f"array_join(transform(cells, cell -> {generalised}), ' ')"))
         .selectExpr("line_id", "uses AS weight", "template", "struct(leaf, xxhash64(template) AS text) AS template_id")
     )
 
 
+def _uses_elsewhere(lines: DataFrame) -> DataFrame:
+    """Tell each part of a leaf how often the other parts use its tokens, as one-token lines that start at ``place``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, _SLICE_BYTES):
+            split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(batch["text"]))
+            tokens = pa.table(batch.drop_columns("text").take(split.value_parent_indices()))
+            places = ranges(0, split.value_lengths().to_numpy()).astype(np.int32)
+            tokens = tokens.append_column("place", [places]).append_column("line", [split.values])
+            counts = tokens.group_by(["leaf", "part", "place", "line"], use_threads=False).aggregate([("uses", "sum")])
+            yield from counts.to_batches()
+
+    by_part = lines.selectExpr("leaf", "part", "uses", "line AS text").repartition("leaf", "part")
+    own = stage(
+        by_part.sortWithinPartitions("leaf", "part")
+        .mapInArrow(count, "leaf bigint, part bigint, place int, line string, uses_sum bigint")
+        .groupBy("part", F.struct("leaf", "place", "line").alias("field"))
+        .agg(F.sum("uses_sum").alias("own"))
+    )
+    totals = own.groupBy("field").agg(F.sum("own").alias("total"), F.count("*").alias("weight")).where("weight > 1")
+    return join_salted(own, totals, "field", spread_by="part").selectExpr("field.*", "part", "total - own AS uses")
+
+
 def _recurring(lines: DataFrame, templates: DataFrame, tree: TemplateTree) -> DataFrame:
     places = lines.select("key", "line_no", "company", "line_id")
     parsed = join_lookup(places, templates.drop("template"), "line_id", spread_by="key")
