@@ -61,9 +61,11 @@ def drop_recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree
     null text stays null and has no lines. A text that loses every line becomes empty.
     """
     drops = stage(recurring_lines(documents, tree).groupBy("key").agg(F.collect_set("line_no").alias("dropped")))
-    rows = keyed(documents).join(drops, "key", "left").withColumn("lines", F.split("document.text", "\n"))
+
+    # A hash join spares sorting the texts. The lists compress too well for their stored size to justify a broadcast.
+    rows = keyed(documents).join(drops.hint("shuffle_hash"), "key", "left")
     staying = "transform(array_except(sequence(0, size(lines) - 1), dropped), line_no -> lines[line_no])"
-    return rows.selectExpr(
+    return rows.withColumn("lines", F.split("document.text", "\n")).selectExpr(
         "document",
         f"if(dropped IS NULL, document.text, array_join({staying}, '\\n')) AS text",
         "bigint(coalesce(array_size(lines), 0)) AS n_lines",
