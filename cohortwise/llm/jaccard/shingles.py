@@ -122,9 +122,10 @@ def _frequencies(texts: DataFrame, n_words: int) -> np.ndarray:
     schema = "slice int, counts binary"
     slices = texts.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(add_up, schema).toArrow()
     frequencies = np.zeros((_FREQUENCY_SLICES, cells // _FREQUENCY_SLICES), np.uint32)
-    for place, counts in zip(slices["slice"].to_pylist(), slices["counts"].to_pylist()):
-        frequencies[place] = np.frombuffer(counts, np.uint32)
-    return frequencies.ravel() - frequencies.min()
+    for place, counts in zip(slices["slice"].to_pylist(), slices["counts"]):
+        frequencies[place] = np.frombuffer(counts.as_buffer(), np.uint32)
+    frequencies -= frequencies.min()
+    return frequencies.ravel()
 
 
 def _slice_batch(slices: dict[int, np.ndarray]) -> pa.RecordBatch:
