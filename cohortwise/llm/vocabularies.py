@@ -17,6 +17,8 @@ WORD_MODEL = "word_bpe_49k.json"
 # SentencePiece writes a space as this character.
 _MARKER = "▁"
 
+_BETWEEN = " ^ "
+
 # Shows how a tokenizer treats white space, and characters that normalisation would change.
 _PROBE = " One  two,\tthree\nfour \r\n\x0b\x0cﬁve é 6 "
 
@@ -68,16 +70,16 @@ class WordVocabulary:
     """A model of the tokenizers library. A chunk is a word if the model drops white space, else a whole text."""
 
     def __init__(self, model: bytes):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = tokenizers.Tokenizer.from_buffer(model)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.id_type = np.min_scalar_type(self.tokenizer.get_vocab_size())
         whole, *parts = self._encode([_PROBE, *(word.decode() for word in _PROBE.encode().split())])
-        spaced = any(token.encode().split() != [token.encode()] for token in self.tokenizer.get_vocab())
-        self.splits_at_spaces = whole == list(chain.from_iterable(parts)) and not spaced
-        if self.splits_at_spaces:
-            # No chunk holds a line end, so one call can segment many chunks with this token between them.
-            self.tokenizer.add_tokens([tokenizers.AddedToken("\n", normalized=False)])
+        added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.splits_at_spaces = whole == list(chain(*parts)) and all(token.split() == [token] for token in added)
+        [self._between] = self._encode([_BETWEEN])
 
     def split(self, texts: pa.StringArray) -> pa.ListArray:
         """Return the chunks of each text."""
@@ -86,12 +88,17 @@ class WordVocabulary:
         return pc.ascii_split_whitespace(texts)
 
     def segment(self, chunks: list[str]) -> pa.ListArray:
-        """Return the ids of each chunk."""
-        if not self.splits_at_spaces:
-            return _id_lists(self._encode(chunks), self.id_type)
-        ids = np.array(self._encode(["\n".join(chunks) + "\n"])[0], self.id_type)
-        between = ids == self.tokenizer.token_to_id("\n")
-        return list_array(ids[~between], np.append(0, np.flatnonzero(between) - np.arange(len(chunks))))
+        """Return the ids of each chunk.
+
+        One long text encodes much faster than many words, so the words are joined by a rare one and cut at its id.
+        Should that id turn up inside a word as well, they are encoded one by one.
+        """
+        if self.splits_at_spaces and len(self._between) == 1:
+            ids = np.array(self._encode([_BETWEEN.join(chunks) + _BETWEEN])[0], self.id_type)
+            ends = np.flatnonzero(ids == self._between[0])
+            if len(ends) == len(chunks):
+                return list_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(chunks))))
+        return _id_lists(self._encode(chunks), self.id_type)
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
