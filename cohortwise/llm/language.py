@@ -123,9 +123,13 @@ def keep_languages(
 
 
 def _sample(labelled: DataFrame, sample_size: int, excerpt_chars: int, seed: int) -> DataFrame:
-    """Draw ``lang`` and ``excerpt``. A text's turn is its expected rank in a random order of its language."""
+    """Draw ``lang`` and ``excerpt``. A text's turn is its expected rank in a random order of its language.
+
+    Copies count once, or a mass of them would crowd the other texts of their language out of the sample.
+    """
     known = labelled.where("lang IS NOT NULL").select("lang", whole_text())
-    counts = collect_bounded(known.groupBy("lang").count(), "languages", sample_size)
+    n_texts = F.approx_count_distinct("text").alias("count")
+    counts = collect_bounded(known.groupBy("lang").agg(n_texts), "languages", sample_size)
     quota = sample_size / max(len(counts), 1)
     start = f"1 + int(pmod(xxhash64(text), greatest(length(text) - {excerpt_chars} + 1, 1)))"
     drawn = (

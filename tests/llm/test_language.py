@@ -74,3 +74,10 @@ def test_the_model_ignores_the_layout_and_learns_nothing_without_labels(spark, m
     assert identify_languages(table(spark, [(1, "some text")]), blank).collect() == [(1, "und", 0.0)]
     unjudged = keep_languages(table(spark, [(1, "some text"), (2, "12"), (3, None)]), blank)
     assert [row.doc_id for row in unjudged.collect()] == [1]
+
+
+def test_a_mass_of_copies_does_not_crowd_its_language_out_of_the_sample(spark, model):
+    copies = [(prose(0, 60, "fi"), "fi")] * 20_000
+    again = train_language_model(table(spark, [*TRAINING, *copies], LABELLED), sample_size=90, steps=150)
+    assert again.languages == model.languages
+    assert all(map(np.array_equal, again.network.parameters, model.network.parameters))
