@@ -94,14 +94,20 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: Sequence[int] | No
 
 
 def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
-    """Return the ids from position ``start`` up to ``stop``, as one row of ``start`` and ``ids`` per shard touched."""
+    """Return the ids from position ``start`` up to ``stop``, as one row of ``start`` and ``ids`` per shard touched.
+
+    The parts that hold the range are looked up first, so the scan skips the files of all others.
+    """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, grammar in _opened(batches):
             first, last = max(start - shard["start"], 0), min(stop - shard["start"], shard["n_tokens"])
             yield pa.record_batch({"start": [shard["start"] + first], "ids": [grammar.expand(first, last).tobytes()]})
 
-    touched = _stored_shards(spark, path).where(f"greatest(start, {start}) < least(start + n_tokens, {stop})")
+    holders = (f"coalesce(max(part) FILTER (WHERE part_start <= {position}), 0)" for position in (start, stop - 1))
+    near = F.col("part").between(*_stored_parts(spark, path).selectExpr(*holders).first())
+    overlaps = F.expr(f"greatest(start, {start}) < least(start + n_tokens, {stop})")
+    touched = _stored_shards(spark, path).where(near & overlaps)
     return touched.mapInArrow(unpack, "start bigint, ids binary")
 
 
@@ -135,9 +141,13 @@ def _shard_row(shard: pa.RecordBatch, part: int, offset: int) -> pa.RecordBatch:
     })
 
 
+def _stored_parts(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("part int, part_start bigint").parquet(f"{path}/parts")
+
+
 def _stored_shards(spark: SparkSession, path: str) -> DataFrame:
     """Read the shards, each with its ``start`` among all ids. There is one row of ``parts`` per writing task."""
-    parts = spark.read.schema("part int, part_start bigint").parquet(f"{path}/parts")
+    parts = _stored_parts(spark, path)
     shards = spark.read.schema(SHARD_SCHEMA).parquet(f"{path}/shards").join(F.broadcast(parts), "part")
     return shards.withColumn("start", F.col("part_start") + F.col("offset"))
 

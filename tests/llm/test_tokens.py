@@ -152,6 +152,25 @@ def test_token_files_read_back_whole_by_document_and_by_position(spark, tmp_path
     assert stretch == b"".join(row.ids for row in found)[4 * 777 : 4 * 20_001]
 
 
+def test_a_range_of_ids_is_read_from_its_own_parts_alone(spark, tmp_path):
+    folder, rows = str(tmp_path / "tokens"), [(doc_id, prose(doc_id, 30)) for doc_id in range(80)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        write_token_files(table(spark, rows), folder, tokenizer_file(WORD_MODEL), end_id=1, shard_tokens=300)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stream = b"".join(row.ids for row in read_token_files(spark, folder).orderBy("start").collect())
+    starts, total = dict(spark.read.parquet(f"{folder}/parts").collect()), len(stream) // 4
+    for start, stop in [(-5, 3), (starts[2] - 1, starts[4] + 1), (total - 1, total + 9), (total, total + 9), (7, 7)]:
+        found = sorted(read_token_range(spark, folder, start, stop).collect())
+        assert b"".join(row.ids for row in found) == stream[4 * max(start, 0) : 4 * stop]
+
+    one_part = read_token_range(spark, folder, starts[3], starts[4])
+    assert b"".join(row.ids for row in sorted(one_part.collect())) == stream[4 * starts[3] : 4 * starts[4]]
+    scan = one_part._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert "GreaterThanOrEqual(part,3), LessThanOrEqual(part,3)" in scan.metadata().apply("PushedFilters")
+
+
 def test_long_texts_reach_python_in_small_batches(spark):
     limit_batches(spark)
     texts = spark.range(300, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
