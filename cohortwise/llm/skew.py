@@ -18,9 +18,12 @@ def is_small(staged: DataFrame) -> bool:
 
 
 def join_side(frame: DataFrame) -> DataFrame:
-    """Store a table with rows of fixed width, and hint a broadcast if it is small."""
+    """Store a table with rows of fixed width, to be joined to one of many times its bytes, such as the texts.
+
+    It is broadcast if it is small, and else hashed partition by partition, so the heavy side is never sorted.
+    """
     staged = runtime.stage(frame)
-    return F.broadcast(staged) if is_small(staged) else staged
+    return F.broadcast(staged) if is_small(staged) else staged.hint("shuffle_hash")
 
 
 def join_salted(rows: DataFrame, lookup: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:
