@@ -24,20 +24,23 @@ from cohortwise.runtime import cores
 MAX_STEPS = 300
 SUMMARY_CELLS = 2048
 
-# A fit has settled when its next step would move at most this share of the customers to another
-# cluster, and no centre by more than this fraction of its cluster's radius or by more than this distance.
-_SETTLED_SHARE = 0.002
+# A fit has not settled while its next step would move a centre by more than this fraction of its cluster's
+# radius or by more than this distance.
 _SETTLED_SHIFT = 0.01
 _SETTLED_DISTANCE = 0.02
 
 
 @dataclass(frozen=True)
 class Trial:
-    """One model to fit: the number of centres, the seed of its starts and the column that weights the points."""
+    """One model to fit: the number of centres, the seed of its starts and the column that weights the points.
+
+    Lloyd steps go on while they move more than the share ``tolerance`` of the customers to another cluster.
+    """
 
     k: int
     seed: int = 42
     weight: str = "weight"
+    tolerance: float = 0.002
 
 
 @dataclass(frozen=True)
@@ -97,7 +100,7 @@ def fit_kmeans(points: DataFrame, dims: Sequence[str], trials: Sequence[Trial],
             break
         steps = [(_next_centres(points, dims, fits[i], trials[i]), fits[i].centres, trials[i].weight) for i in moving]
         for i, (fit, moved) in zip(list(moving), lloyd_step(points, dims, steps)):
-            if fits[i].sizes.all() and fits[i].is_centred and moved <= _SETTLED_SHARE * fit.sizes.sum():
+            if fits[i].sizes.all() and fits[i].is_centred and moved <= trials[i].tolerance * fit.sizes.sum():
                 moving.remove(i)
             else:
                 fits[i] = fit

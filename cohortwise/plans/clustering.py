@@ -69,7 +69,7 @@ class ClusterFitter:
         return self.recipe.points(self.rows)
 
     def _search(self, points: DataFrame, k_values: Sequence[int]) -> list[Candidate]:
-        trials = [Trial(k, self.settings.random_state) for k in k_values]
+        trials = [Trial(k, self.settings.random_state, tolerance=self.settings.kmeans_tolerance) for k in k_values]
         return search_k(points, self.recipe.dims, trials, self.settings.kmeans_n_init)
 
     @cached_property

@@ -60,6 +60,9 @@ class Settings:
     hdbscan_min_cluster_size: int = 100
     hdbscan_min_samples: int | None = None
 
+    # K-means may stop once a step moves at most this share of the customers. With 0 it runs until none moves.
+    kmeans_tolerance: float = 0.002
+
     # Ward's method starts from this many micro-clusters. It is exact if there are no more distinct vectors.
     ward_resolution: int = 4096
 
@@ -87,6 +90,8 @@ class Settings:
             check_choices(name, getattr(self, name))
         if not 1 <= self.k_min <= self.k_max:
             raise ValueError(f"k must range from at least 1 upwards, not from {self.k_min} to {self.k_max}")
+        if not 0 <= self.kmeans_tolerance < 1:
+            raise ValueError("The k-means tolerance is a share of the customers, from 0 to below 1")
         if self.hdbscan_min_cluster_size < 2:
             raise ValueError("A density cluster needs at least two customers")
 

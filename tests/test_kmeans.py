@@ -97,6 +97,17 @@ def test_centres_of_very_wide_clusters_lie_on_their_means(spark):
     assert np.linalg.norm(fit.centres - means, axis=1).max() <= 0.02
 
 
+def test_without_tolerance_the_fit_goes_on_until_nobody_moves(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "SUMMARY_CELLS", 64)
+    even = np.random.default_rng(3).uniform(size=(10_000, 6)) * [3, 1, 1, 1, 1, 1]
+    trials = [Trial(3), Trial(3, tolerance=0)]
+    moved = []
+    for fit in kmeans.fit_kmeans(unit_points(vector_table(spark, even), DIMS), DIMS, trials, starts=1):
+        labels = brute_force.nearest_centre(even, fit.centres)
+        moved.append(np.mean(brute_force.nearest_centre(even, brute_force.cluster_means(even, labels)) != labels))
+    assert 0 == moved[1] < moved[0] <= Settings.kmeans_tolerance
+
+
 def test_groups_far_from_the_origin_keep_their_own_structure(spark):
     planted, truth = blobs([200, 100, 30, 20])
     planted[truth >= 2, 0] = 1e15
