@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from cohortwise.functions.sql import random_fraction
 from cohortwise.llm.batches import bounded_runs, limit_batches, text_bytes
 from cohortwise.llm.documents import fanned_out, whole_text
 from cohortwise.llm.network import ByteNetwork
-from cohortwise.runtime import collect_bounded
+from cohortwise.runtime import collect_bounded, local_table
 
 UNDETERMINED = "und"
 _LETTER = r"\p{L}"
@@ -89,11 +88,8 @@ def train_language_model(
     the text, of each of at most ``sample_size`` distinct texts, shared evenly among the languages. The sample is
     drawn by hashing the text, so the model does not depend on ids or on the layout of the table.
     """
-    rows = sorted(_sample(labelled, sample_size, excerpt_chars, seed).collect())
-    excerpts = {
-        language: [(" " + row.excerpt.lower()).encode() for row in own]
-        for language, own in groupby(rows, lambda row: row.lang)
-    }
+    sample = _sample(labelled, sample_size, excerpt_chars, seed)
+    excerpts = {language: [(" " + text.lower()).encode() for text in sample[language]] for language in sorted(sample)}
     random = np.random.default_rng(seed)
     network = ByteNetwork.random(FILTER_WIDTHS, n_filters, len(excerpts), random)
     if excerpts:
@@ -122,23 +118,31 @@ def keep_languages(
     return fanned_out(documents).where(found["lang_pred"].isin(wanted) & (found["score"] >= min_score))
 
 
-def _sample(labelled: DataFrame, sample_size: int, excerpt_chars: int, seed: int) -> DataFrame:
-    """Draw ``lang`` and ``excerpt``. A text's turn is its expected rank in a random order of its language.
+def _sample(labelled: DataFrame, sample_size: int, excerpt_chars: int, seed: int) -> dict[str, list[str]]:
+    """Return per language the excerpts of the first distinct texts in a random order, up to an equal quota.
 
-    Copies count once, or a mass of them would crowd the other texts of their language out of the sample.
+    A scan takes the share of each language that should hold twice the quota. Where copies or texts without letters
+    leave a language short, only that language is drawn again, with a share widened by what it lacked.
     """
     known = labelled.where("lang IS NOT NULL").select("lang", whole_text())
-    n_texts = F.approx_count_distinct("text").alias("count")
-    counts = collect_bounded(known.groupBy("lang").agg(n_texts), "languages", sample_size)
-    quota = sample_size / max(len(counts), 1)
+    counts = collect_bounded(known.groupBy("lang").count(), "languages", sample_size).to_pylist()
+    quota = sample_size // max(len(counts), 1)
     start = f"1 + int(pmod(xxhash64(text), greatest(length(text) - {excerpt_chars} + 1, 1)))"
-    drawn = (
-        known.join(F.broadcast(labelled.sparkSession.createDataFrame(counts)), "lang")
-        .withColumn("turn", F.expr(f"count * {random_fraction(seed, 'text')}"))
-        .where((F.col("turn") < 2 * quota) & F.col("text").rlike(_LETTER))
-        .selectExpr("turn", "lang", f"substring(text, {start}, {excerpt_chars}) AS excerpt")
-    )
-    return drawn.distinct().orderBy("turn", "lang", "excerpt").limit(sample_size).drop("turn")
+    entry = f"struct(draw, substring(text, {start}, {excerpt_chars}) AS excerpt)"
+    excerpts, shares = {}, {row["lang"]: 2 * quota / row["count"] for row in counts}
+    while shares:
+        wanted = local_table(labelled.sparkSession, shares.items(), "lang string, share double")
+        excerpts.update(
+            known.join(F.broadcast(wanted), "lang")
+            .withColumn("draw", F.expr(random_fraction(seed, "text")))
+            .where((F.col("draw") < F.col("share")) & F.col("text").rlike(_LETTER))
+            .groupBy("lang")
+            .agg(F.expr(f"slice(sort_array(collect_set({entry})), 1, {quota}).excerpt"))
+            .collect()
+        )
+        found = {language: len(excerpts.get(language, ())) for language, share in shares.items() if share < 1}
+        shares = {language: shares[language] * 2 * quota / max(n, 1) for language, n in found.items() if n < quota}
+    return excerpts
 
 
 def _training_batches(excerpts: list[list[bytes]], random: np.random.Generator) -> Iterator[tuple[np.ndarray, ...]]:
