@@ -40,8 +40,8 @@ class TemplateTree:
     ``depth`` leading tokens choose the leaf. A template keeps at least the share ``similarity`` of a line's
     tokens that have no digit. It recurs when ``min_documents`` different texts have it; exact copies count once.
 
-    With ``spare_copies``, a template stays if in over a third of its texts the longest other line opens with the
-    same words. Such texts are near copies of one document, which a search for near duplicates should get whole.
+    With ``spare_copies``, near copies count once too, so the lines that only they share stay for a search for near
+    duplicates. A template that recurs all the same goes from every text.
     """
 
     depth: int = 2
@@ -170,11 +170,7 @@ def _uses_elsewhere(lines: DataFrame) -> DataFrame:
 def _recurring(lines: DataFrame, templates: DataFrame, tree: TemplateTree) -> DataFrame:
     places = lines.select("key", "line_no", "company", "line_id")
     parsed = join_lookup(places, templates.drop("template"), "line_id", spread_by="key")
-    companies = parsed.groupBy("template_id", "company").agg(
-        F.count("*").alias("uses"), F.count_distinct("key.text_hash").alias("texts")
-    )
-    counts = companies.groupBy("template_id").agg(
-        F.sum("uses").alias("weight"), F.sum("texts").alias("n_texts"), F.max("texts").alias("alike")
-    )
-    recurring = counts.where(f"n_texts >= {tree.min_documents} AND (alike = 1 OR 3 * alike <= n_texts)").drop("alike")
+    n_texts = F.count_distinct(F.coalesce("company", "key.text_hash")).alias("n_texts")
+    counts = parsed.groupBy("template_id").agg(F.count("*").alias("weight"), n_texts)
+    recurring = counts.where(f"n_texts >= {tree.min_documents}")
     return join_lookup(parsed, recurring, "template_id", "key").select("key", "line_no", "template_id", "n_texts")

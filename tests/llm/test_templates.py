@@ -80,3 +80,14 @@ def test_near_copies_can_be_spared(spark):
     cleaned = drop_recurring_lines(documents, TemplateTree(spare_copies=True))
     dropped = dict(cleaned.select("document.doc_id", "n_dropped").collect())
     assert [dropped[doc_id] for doc_id in range(20)] == [0] * 12 + [2] * 8
+
+
+def spared(spark, rows: list[tuple]) -> list[tuple]:
+    cleaned = drop_recurring_lines(table(spark, rows), TemplateTree(spare_copies=True))
+    return bag(cleaned.select("document.doc_id", "text").collect())
+
+
+def test_a_large_group_of_near_copies_does_not_shield_a_footer(spark):
+    copies = [f"{prose(77, 200)}\n{prose(seed, 2, 'fi')}" for seed in range(20)]
+    bodies = list(enumerate([*copies, *(prose(seed, 60) for seed in range(30))]))
+    assert spared(spark, [(doc_id, f"{body}\nAll rights reserved.") for doc_id, body in bodies]) == bag(bodies)
