@@ -46,20 +46,7 @@ class JaccardJoin:
         ``component_id`` is the smallest ``doc_id`` reachable by links, its own included; null ids come last.
         Exactly one row of each class, one with that id, is ``kept``.
         """
-        anchors = self._members.where("linked").selectExpr("node", "family AS anchor")
-        roots = component_roots(spanning_links(self._candidates, self._nodes, self._members, self._sets))
-        rooted = stage(
-            self._nodes.join(anchors, "node", "left")
-            .selectExpr("fingerprint", "first", "copies", "coalesce(anchor, node) AS node")
-            .join(roots, "node", "left")
-            .selectExpr("fingerprint", "first", "copies", "coalesce(root, node) AS root")
-        )
-        classes = rooted.groupBy("root").agg(
-            F.min("first").alias("head"), F.sum("copies").alias("class_size"), F.count("*").alias("weight")
-        )
-        shared = join_lookup(rooted, classes.where("class_size > 1"), "root", spread_by="fingerprint")
-        heads = shared.selectExpr("fingerprint", "copies AS weight", "head", "class_size")
-        return join_lookup(self._rows, heads, "fingerprint", spread_by="row", how="left").selectExpr(
+        return self._with_heads().selectExpr(
             "key.doc_id",
             "key",
             "bigint(size) AS n_shingles",
@@ -68,6 +55,11 @@ class JaccardJoin:
             "coalesce(head.row = row, true) AS kept",
         )
 
+    def originals(self) -> DataFrame:
+        """Return each ``key`` in a class of several, its rows as ``weight``, and the kept row's key as ``original``."""
+        shared = self._with_heads().where("head IS NOT NULL")
+        return shared.groupBy("key", F.col("head.key").alias("original")).agg(F.count("*").alias("weight"))
+
     def pairs(self) -> DataFrame:
         """Return every link between different sets once: ``set_a``, ``set_b``, ``n_shared`` and ``n_union``.
 
@@ -98,6 +90,23 @@ class JaccardJoin:
         rows = keyed(self._documents).join(join_side(verdicts.where("repeats > 1 OR NOT kept")), "key", "left")
         return rows.where("kept IS NULL").union(rows.where("kept").dropDuplicates(["key"])).select("document.*")
 
+    def _with_heads(self) -> DataFrame:
+        """Give each row the first row of its class as ``head``, and ``class_size``; both are null if it is alone."""
+        anchors = self._members.where("linked").selectExpr("node", "family AS anchor")
+        roots = component_roots(spanning_links(self._candidates, self._nodes, self._members, self._sets))
+        rooted = stage(
+            self._nodes.join(anchors, "node", "left")
+            .selectExpr("fingerprint", "first", "copies", "coalesce(anchor, node) AS node")
+            .join(roots, "node", "left")
+            .selectExpr("fingerprint", "first", "copies", "coalesce(root, node) AS root")
+        )
+        classes = rooted.groupBy("root").agg(
+            F.min("first").alias("head"), F.sum("copies").alias("class_size"), F.count("*").alias("weight")
+        )
+        shared = join_lookup(rooted, classes.where("class_size > 1"), "root", spread_by="fingerprint")
+        heads = shared.selectExpr("fingerprint", "copies AS weight", "head", "class_size")
+        return join_lookup(self._rows, heads, "fingerprint", spread_by="row", how="left")
+
     def _prefixes(self) -> DataFrame:
         """Return each node's prefix and family, if it has one. Only sets with copies or relatives are looked up."""
         nodes = self._nodes.join(self._members.select("node", "family"), "node", "left")

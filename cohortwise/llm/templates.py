@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cohortwise.functions.arrays import ranges
 from cohortwise.llm.batches import text_slices
 from cohortwise.llm.documents import WORD, document_key, fanned_out, keyed, words
+from cohortwise.llm.jaccard import JaccardJoin
 from cohortwise.llm.skew import join_lookup, join_salted
 from cohortwise.runtime import stage
 
@@ -41,7 +42,8 @@ class TemplateTree:
     tokens that have no digit. It recurs when ``min_documents`` different texts have it; exact copies count once.
 
     With ``spare_copies``, near copies count once too, so the lines that only they share stay for a search for near
-    duplicates. A template that recurs all the same goes from every text.
+    duplicates. A template that recurs all the same goes from every text. Near copies are the classes that a default
+    :class:`~cohortwise.llm.jaccard.JaccardJoin` finds among the whole texts as they come.
     """
 
     depth: int = 2
@@ -94,25 +96,26 @@ def _masked(tokens: Column) -> Column:
 def _lines_in_busy_leaves(documents: DataFrame, tree: TemplateTree) -> DataFrame:
     """Route every line to its leaf, and store those whose leaf has enough lines for any template to recur.
 
-    Texts with the same ``company`` for a line are taken for copies of each other.
+    Texts that count as one have the same ``origin``.
     """
     leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, tree.depth)))
-    outline = "struct(octet_length(x) AS size, xxhash64(x) AS line, xxhash64(substring_index(x, ' ', 4)) AS opening)"
-    longest = f"slice(sort_array(transform(array_distinct(lines), x -> {outline}), false), 1, 2)"
-    company = "get(longest, int(longest[0].line = xxhash64(line))).opening" if tree.spare_copies else "key.text_hash"
     lines = (
         fanned_out(documents)
         .select(document_key(), F.split("text", "\n").alias("lines"))
-        .withColumn("longest", F.expr(longest))
-        .select("key", "longest", F.posexplode_outer("lines").alias("line_no", "line"))
+        .select("key", F.posexplode_outer("lines").alias("line_no", "line"))
         .where(F.col("line").rlike(WORD))
-        .withColumns({"tokens": words("line"), "company": F.expr(company)})
-        .select("key", "line_no", "line", "company", F.size("tokens").alias("n_tokens"), leaf.alias("leaf"))
+        .withColumn("tokens", words("line"))
+        .select("key", "line_no", "line", F.size("tokens").alias("n_tokens"), leaf.alias("leaf"))
     )
     parts = F.ceil(F.sum("n_tokens") / LEAF_TOKENS).alias("parts")
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("weight"), parts)
     busy = join_lookup(lines.drop("n_tokens"), leaves.where(f"weight >= {tree.min_documents}"), "leaf", "key")
-    return stage(busy.withColumn("line_id", F.struct("leaf", F.xxhash64("line").alias("line"))))
+    origin = F.col("key.text_hash")
+    if tree.spare_copies:
+        busy = join_lookup(busy, JaccardJoin(documents).originals(), "key", spread_by="line_no", how="left")
+        origin = F.coalesce("original.text_hash", origin)
+    line_id = F.struct("leaf", F.xxhash64("line").alias("line"))
+    return stage(busy.withColumns({"line_id": line_id, "origin": origin}).drop("original"))
 
 
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -168,9 +171,9 @@ def _uses_elsewhere(lines: DataFrame) -> DataFrame:
 
 
 def _recurring(lines: DataFrame, templates: DataFrame, tree: TemplateTree) -> DataFrame:
-    places = lines.select("key", "line_no", "company", "line_id")
+    places = lines.select("key", "line_no", "origin", "line_id")
     parsed = join_lookup(places, templates.drop("template"), "line_id", spread_by="key")
-    n_texts = F.count_distinct(F.coalesce("company", "key.text_hash")).alias("n_texts")
+    n_texts = F.count_distinct("origin").alias("n_texts")
     counts = parsed.groupBy("template_id").agg(F.count("*").alias("weight"), n_texts)
     recurring = counts.where(f"n_texts >= {tree.min_documents}")
     return join_lookup(parsed, recurring, "template_id", "key").select("key", "line_no", "template_id", "n_texts")

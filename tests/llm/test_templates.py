@@ -91,3 +91,25 @@ def test_a_large_group_of_near_copies_does_not_shield_a_footer(spark):
     copies = [f"{prose(77, 200)}\n{prose(seed, 2, 'fi')}" for seed in range(20)]
     bodies = list(enumerate([*copies, *(prose(seed, 60) for seed in range(30))]))
     assert spared(spark, [(doc_id, f"{body}\nAll rights reserved.") for doc_id, body in bodies]) == bag(bodies)
+
+
+def test_texts_that_only_look_alike_are_not_spared(spark):
+    openers = [f"Once upon a time {prose(seed, 30, line_words=30)}" for seed in range(5)]
+    cleaned = {f"{body}\nAll rights reserved.": body for body in openers}
+    for body in (prose(seed, 60, line_words=10) for seed in range(10, 15)):
+        cleaned[f"{prose(88, 60, line_words=30)}\n{body}"] = body
+    cleaned |= {f"Page {number} of the archive": "" for number in range(5)}
+    assert spared(spark, list(enumerate(cleaned))) == bag(enumerate(cleaned.values()))
+
+
+@pytest.mark.parametrize("by_shuffles", [False, True])
+def test_each_class_counts_once_whatever_its_ids(spark, monkeypatch, by_shuffles):
+    if by_shuffles:
+        monkeypatch.setattr(runtime, "BROADCAST_ROWS", 0)
+    bodies = [
+        (doc_id, f"{prose(seed, 100)}\n{prose(10 * seed + copy, 2, 'fi')}" + "\nOnly four say this" * (seed < 4))
+        for seed, doc_id in enumerate([None, None, 1, 1, 2])
+        for copy in range(3)
+    ]
+    bodies.append(bodies[-1])
+    assert spared(spark, [(doc_id, f"{body}\nAll rights reserved.") for doc_id, body in bodies]) == bag(bodies)
