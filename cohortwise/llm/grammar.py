@@ -10,12 +10,6 @@ from cohortwise.llm.batches import offsets_of
 # A rule and its length cost as much as four symbols, so a pair is replaced only if it is used more often.
 LEAST_USES = 5
 
-# Replacing ends when a pass shortens the sequence by less than this share.
-_LEAST_GAIN = 0.01
-
-# Symbols take 16 bits if the shard has at most this many distinct ids, which leaves room for rules, else 32.
-_SHORT_ALPHABET = 3 << 14
-
 # Pairs are found through a table of 2^20 slots, addressed by multiplicative hashing.
 _SLOT_BITS = 20
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
@@ -55,62 +49,85 @@ class Grammar:
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """Build a grammar by replacing frequent pairs of neighbours with new symbols, again and again.
+    """Build a grammar by replacing pairs of neighbours with new symbols, until none has ``LEAST_USES`` uses.
 
     One pass replaces all frequent pairs at once. Where two overlap, the more frequent one goes first, as it
-    would if they were replaced one by one.
+    would if they were replaced one by one. Symbols take 16 bits for as long as those suffice, and then 32.
+
+    No pair across the middle of a rare pair can ever become frequent. So a symbol between two rare pairs is
+    final, and later passes leave it out.
     """
     used = np.bincount(ids) > 0
     terminals = np.flatnonzero(used).astype("<u4")
-    symbol_type = np.dtype("<u2" if len(terminals) <= _SHORT_ALPHABET else "<u4")
-    sequence = (np.cumsum(used) - 1).astype(symbol_type).take(ids)
-    rules, lengths = np.empty((0, 2), symbol_type), np.ones(len(terminals), "<u4")
-    while len(sequence) > LEAST_USES and (room := np.iinfo(symbol_type).max - len(lengths)):
-        before = len(sequence)
-        sequence, pairs = _replace_pairs(sequence, len(lengths), room)
+    live = (np.cumsum(used) - 1).astype(_symbol_type(len(terminals))).take(ids)
+    rules, lengths = np.empty((0, 2), live.dtype), np.ones(len(terminals), "<u4")
+
+    # Each live symbol knows where it starts among the ids, and whether it may still join the next one.
+    starts, joinable = np.arange(len(ids), dtype=np.uint32), np.ones(len(ids), bool)
+    joinable[-1:] = False
+    sequence, stays = live.astype("<u4"), np.ones(len(ids), bool)
+    while joinable.any():
+        ranks, pairs, joinable = _frequency_ranks(live, joinable)
+        places, symbols, pairs = _replacements(ranks, pairs, len(lengths))
         rules, lengths = np.concatenate((rules, pairs)), np.append(lengths, lengths[pairs].sum(axis=1, dtype="<u4"))
-        if before - len(sequence) < _LEAST_GAIN * before:
-            break
-    return Grammar(terminals, rules, lengths, sequence)
-
-
-def _replace_pairs(sequence: np.ndarray, first_symbol: int, room: int) -> tuple[np.ndarray, np.ndarray]:
-    """Run one pass; return the shorter sequence and the at most ``room`` pairs that became rules."""
-    ranks, pairs = _frequency_ranks(sequence)
-    claims = np.zeros(len(ranks) + 2, np.int32)
-    np.multiply(ranks, 2, out=claims[1:-1])
-    # In a run of one symbol all pairs have the same rank; there, every other one wins.
-    claims[1:-1:2] += ranks[::2] > 0
-    places = np.flatnonzero(claims[1:-1] > np.maximum(claims[:-2], claims[2:]))
+        sequence[starts.take(places)], stays[starts.take(places + 1)] = symbols, False
+        live = live.astype(_symbol_type(len(lengths)), copy=False)
+        live[places], joinable[places] = symbols, joinable.take(places + 1)
+        needed = joinable | np.roll(joinable, 1)
+        needed[places + 1] = False
+        kept = np.flatnonzero(needed)
+        live, starts, joinable = live.take(kept), starts.take(kept), joinable.take(kept)
+    return Grammar(terminals, rules.astype(live.dtype), lengths, sequence.compress(stays).astype(live.dtype))
+
+
+def _symbol_type(n_symbols: int) -> np.dtype:
+    return np.dtype("<u2" if n_symbols <= 1 << 16 else "<u4")
+
+
+def _replacements(ranks: np.ndarray, pairs: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the places that one pass replaces, the new symbol of each, and the pairs that become rules."""
+    claims = np.pad(ranks, 1)
+    places = np.flatnonzero(ranks > np.maximum(claims[:-2], claims[2:]))
     winners = ranks.take(places)
-    chosen = np.flatnonzero(np.bincount(winners) >= LEAST_USES)[-room:]
-    symbols = np.zeros(len(pairs), sequence.dtype)
+    chosen = np.flatnonzero(np.bincount(winners) >= LEAST_USES)
+    symbols = np.zeros(len(pairs), "<u4")
     symbols[chosen] = first_symbol + np.arange(len(chosen))
     replacements = symbols.take(winners)
     replaced = np.flatnonzero(replacements != 0)
-    places = places.take(replaced)
-    shorter, stays = sequence.copy(), np.ones(len(sequence), bool)
-    shorter[places], stays[places + 1] = replacements.take(replaced), False
-    return shorter.compress(stays), pairs[chosen]
+    return places.take(replaced), replacements.take(replaced), pairs[chosen]
 
 
-def _frequency_ranks(sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rank the pair at each place, higher when more frequent and 0 when rare; also return the pair of each rank.
+def _frequency_ranks(live: np.ndarray, joinable: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rank the pair at each place, higher when more frequent and 0 when rare.
 
-    Of two pairs that hash to one slot, one waits for the next pass.
+    Also return the pair of each rank, and the places that stay joinable. In a run of one symbol the pairs overlap,
+    so only every other one is counted and ranked.
     """
-    key_bits = 16 * sequence.itemsize
+    key_bits = 16 * live.itemsize
     key_type = np.dtype(f"<u{key_bits // 8}")
-    keys = sequence[1:].astype(key_type) << key_bits // 2 | sequence[:-1]
-    distinct, counts = np.unique(keys, return_counts=True)
+    following = np.roll(live, -1)
+    keys = following.astype(key_type) << key_bits // 2 | live
+    in_runs = np.flatnonzero(joinable & (live == following))
+    run_starts = np.maximum.accumulate(in_runs * (np.diff(in_runs, prepend=-2) > 1))
+    counted = joinable.copy()
+    counted[in_runs] = (in_runs - run_starts) % 2 == 0
+    distinct, counts = np.unique(keys[counted], return_counts=True)
     frequent = np.flatnonzero(counts >= LEAST_USES)
-    by_rank = np.append(key_type.type(0), distinct[frequent[np.argsort(counts[frequent], kind="stable")]])
+    distinct, counts = distinct.take(frequent), counts.take(frequent)
 
     def slots(values: np.ndarray) -> np.ndarray:
         return values * key_type.type(_GOLDEN_RATIO >> 64 - key_bits) >> key_bits - _SLOT_BITS
 
+    # Ties are shuffled: in the order of their symbols, a passage of rising ids would lose only one pair in a pass.
+    order = np.argsort(counts * len(counts) + np.random.default_rng(0).permutation(len(counts)))
+    by_rank, by_key = np.append(key_type.type(0), distinct.take(order)), np.empty(len(order), np.int32)
+    by_key[order] = np.arange(1, len(by_rank))
     table = np.zeros(1 << _SLOT_BITS, np.int32)
-    np.maximum.at(table, slots(by_rank), np.arange(len(by_rank), dtype=np.int32))
-    ranks = table.take(slots(keys))
-    ranks *= by_rank.take(ranks) == keys
-    return ranks, by_rank.view(sequence.dtype).reshape(-1, 2)
+    np.maximum.at(table, slots(distinct), by_key)
+    ranks = table.take(slots(keys)) * joinable
+
+    # A pair whose slot holds another is looked up by bisection.
+    clashes = np.flatnonzero((ranks > 0) & (by_rank.take(ranks) != keys))
+    nearest = by_key.take(np.searchsorted(distinct, keys.take(clashes)), mode="clip")
+    ranks[clashes] = nearest * (by_rank.take(nearest) == keys.take(clashes))
+    return ranks * counted, by_rank.view(live.dtype).reshape(-1, 2), ranks > 0

@@ -1,5 +1,8 @@
 """Encoding, counting and storing tokens give exactly what the tokenizer libraries give."""
 
+from collections import Counter
+from itertools import groupby, pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -11,7 +14,7 @@ from tokenizers import Tokenizer
 from cohortwise.llm import chunks, pieces, token_counts
 from cohortwise.llm.batches import BATCH_BYTES, limit_batches
 from cohortwise.llm.chunks import ChunkTable
-from cohortwise.llm.grammar import compress
+from cohortwise.llm.grammar import LEAST_USES, compress
 from cohortwise.llm.pieces import decode_pieces, encode_pieces, shared_words
 from cohortwise.llm.token_counts import length_histogram, length_quantiles, token_lengths, truncated_totals
 from cohortwise.llm.token_files import read_token_files, read_token_range, write_token_files
@@ -132,6 +135,37 @@ def test_rules_nest_until_a_long_run_is_a_few_symbols():
     assert len(grammar.sequence) + len(grammar.rules) < 50 and grammar.lengths.max() >= 8192
 
 
+def most_uses(sequence: np.ndarray) -> int:
+    """Count the uses of the commonest pair that do not overlap."""
+    runs = [(symbol, len(list(run))) for symbol, run in groupby(sequence.tolist())]
+    uses = Counter(pairwise(symbol for symbol, _ in runs))
+    for symbol, length in runs:
+        uses[symbol, symbol] += length // 2
+    return max(uses.values())
+
+
+@pytest.mark.parametrize("n_ids", [2, 3, 10, 150])
+def test_no_frequent_pair_is_left(n_ids):
+    for size in [*range(1, 200, 7), 100_000]:
+        ids = np.random.default_rng(size).integers(n_ids, size=size)
+        grammar = compress(ids)
+        assert most_uses(grammar.sequence) < LEAST_USES and np.array_equal(grammar.expand(0, size), ids)
+
+
+def test_a_passage_that_is_a_small_share_of_a_shard_becomes_one_rule():
+    others = np.random.default_rng(0).integers(200, 20_000, (5, 40_000))
+    ids = np.hstack([others, np.tile(np.arange(200), (5, 1))]).ravel()
+    grammar = compress(ids)
+    assert grammar.lengths.max() == 200 and np.array_equal(grammar.expand(0, len(ids)), ids)
+
+
+def test_symbols_widen_when_sixteen_bits_run_out():
+    ids = np.tile(np.arange(40_000), 6)
+    grammar = compress(ids)
+    assert len(grammar.sequence) < 20 and grammar.sequence.dtype == grammar.rules.dtype == "<u4"
+    assert np.array_equal(grammar.expand(0, len(ids)), ids)
+
+
 def test_token_files_read_back_whole_by_document_and_by_position(spark, tmp_path):
     folder, library = str(tmp_path / "tokens"), Tokenizer.from_buffer(read(WORD_MODEL))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
