@@ -41,7 +41,10 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def line_templates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Return every text without the lines whose template occurs in five or more different texts."""
+    """Return every text without the lines whose template occurs in five or more different texts.
+
+    A line of over 50 words also goes if two different texts have it word for word.
+    """
     cleaned = drop_recurring_lines(_table(spark, sf_dir, "documents"))
     return cleaned.select("document.doc_id", "text", "n_lines", "n_dropped")
 

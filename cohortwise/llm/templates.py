@@ -40,6 +40,7 @@ class TemplateTree:
 
     ``depth`` leading tokens choose the leaf. A template keeps at least the share ``similarity`` of a line's
     tokens that have no digit. It recurs when ``min_documents`` different texts have it; exact copies count once.
+    A passage, a line of over ``passage_words`` tokens, also recurs when two different texts have it word for word.
 
     With ``spare_copies``, near copies count once too, so the lines that only they share stay for a search for near
     duplicates. A template that recurs all the same goes from every text. Near copies are the classes that a default
@@ -50,6 +51,7 @@ class TemplateTree:
     similarity: float = 0.7
     min_documents: int = 5
     spare_copies: bool = False
+    passage_words: int = 50
 
     def __post_init__(self):
         if self.depth < 0 or not 0 < self.similarity <= 1 or self.min_documents < 2:
@@ -62,7 +64,9 @@ def drop_recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree
     Lines end at line feeds. Those that stay are unchanged and in order, and lines without a word always stay. A
     null text stays null and has no lines. A text that loses every line becomes empty.
     """
-    drops = stage(recurring_lines(documents, tree).groupBy("key").agg(F.collect_set("line_no").alias("dropped")))
+    lines, passages = _candidates(documents, tree)
+    recurring = _recurring(lines, passages, _templates(lines, tree), tree)
+    drops = stage(recurring.groupBy("key").agg(F.collect_set("line_no").alias("dropped")))
 
     # A hash join spares sorting the texts. The lists compress too well for their stored size to justify a broadcast.
     rows = keyed(documents).join(drops.hint("shuffle_hash"), "key", "left")
@@ -77,45 +81,62 @@ def drop_recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree
 
 def recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Return each line whose template recurs: document ``key``, ``line_no`` from 0, ``template_id``, ``n_texts``."""
-    lines = _lines_in_busy_leaves(documents, tree)
-    return _recurring(lines, _templates(lines, tree), tree)
+    lines, passages = _candidates(documents, tree)
+    widest = F.expr("max(struct(n_texts, template_id)) AS widest")
+    found = _recurring(lines, passages, _templates(lines, tree), tree).groupBy("key", "line_no").agg(widest)
+    return found.select("key", "line_no", "widest.template_id", "widest.n_texts")
 
 
 def recurring_templates(documents: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Return each recurring ``template`` with ``n_texts``, the number of different texts that have it."""
-    lines = _lines_in_busy_leaves(documents, tree)
+    lines, passages = _candidates(documents, tree)
     templates = stage(_templates(lines, tree))
-    counts = _recurring(lines, templates, tree).select("template_id", "n_texts").distinct()
-    return templates.select("template_id", "template").distinct().join(counts, "template_id").drop("template_id")
+    counts = _recurring(lines, passages, templates, tree).groupBy("template_id").agg(F.max("n_texts").alias("n_texts"))
+    wordings = _routed(documents, tree).where("wording IS NOT NULL").select("passage_id", "wording")
+    named = templates.select("template_id", "template").union(wordings)
+    return named.distinct().join(counts, "template_id").drop("template_id")
 
 
 def _masked(tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.when(token.rlike("[0-9]"), VARIABLE).otherwise(token))
 
 
-def _lines_in_busy_leaves(documents: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Route every line to its leaf, and store those whose leaf has enough lines for any template to recur.
-
-    Texts that count as one have the same ``origin``.
-    """
+def _routed(documents: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Route every line to its leaf. A passage also gets its ``wording``, and that template's id as ``passage_id``."""
     leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, tree.depth)))
-    lines = (
+    wording = F.when(F.size("tokens") > tree.passage_words, F.array_join("tokens", " ")).alias("wording")
+    return (
         fanned_out(documents)
         .select(document_key(), F.split("text", "\n").alias("lines"))
         .select("key", F.posexplode_outer("lines").alias("line_no", "line"))
         .where(F.col("line").rlike(WORD))
         .withColumn("tokens", words("line"))
-        .select("key", "line_no", "line", F.size("tokens").alias("n_tokens"), leaf.alias("leaf"))
+        .select("key", "line_no", "line", F.size("tokens").alias("n_tokens"), leaf.alias("leaf"), wording)
+        .withColumn("passage_id", F.expr("if(wording IS NULL, NULL, struct(leaf, xxhash64(wording) AS text))"))
     )
+
+
+def _candidates(documents: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
+    """Return the lines whose leaf has enough lines for any template to recur, and the places of all passages.
+
+    Texts that count as one have the same ``origin``.
+    """
+    originals = stage(JaccardJoin(documents).originals()) if tree.spare_copies else None
+
+    def with_origin(rows: DataFrame) -> DataFrame:
+        if originals is None:
+            return rows.withColumn("origin", F.col("key.text_hash"))
+        traced = join_lookup(rows, originals, "key", spread_by="line_no", how="left")
+        return traced.withColumn("origin", F.coalesce("original.text_hash", "key.text_hash")).drop("original")
+
+    lines = _routed(documents, tree).drop("wording")
+    outlines = stage(lines.drop("line"))
     parts = F.ceil(F.sum("n_tokens") / LEAF_TOKENS).alias("parts")
-    leaves = lines.groupBy("leaf").agg(F.count("*").alias("weight"), parts)
-    busy = join_lookup(lines.drop("n_tokens"), leaves.where(f"weight >= {tree.min_documents}"), "leaf", "key")
-    origin = F.col("key.text_hash")
-    if tree.spare_copies:
-        busy = join_lookup(busy, JaccardJoin(documents).originals(), "key", spread_by="line_no", how="left")
-        origin = F.coalesce("original.text_hash", origin)
-    line_id = F.struct("leaf", F.xxhash64("line").alias("line"))
-    return stage(busy.withColumns({"line_id": line_id, "origin": origin}).drop("original"))
+    leaves = outlines.groupBy("leaf").agg(F.count("*").alias("weight"), parts).where(f"weight >= {tree.min_documents}")
+    busy = join_lookup(lines.drop("n_tokens", "passage_id"), leaves, "leaf", "key")
+    busy = busy.withColumn("line_id", F.struct("leaf", F.xxhash64("line").alias("line")))
+    passages = outlines.where("passage_id IS NOT NULL").selectExpr("key", "line_no", "passage_id AS template_id")
+    return stage(with_origin(busy)), with_origin(passages)
 
 
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -170,10 +191,15 @@ def _uses_elsewhere(lines: DataFrame) -> DataFrame:
     return join_salted(own, totals, "field", spread_by="part").selectExpr("field.*", "part", "total - own AS uses")
 
 
-def _recurring(lines: DataFrame, templates: DataFrame, tree: TemplateTree) -> DataFrame:
+def _recurring(lines: DataFrame, passages: DataFrame, templates: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Return the lines that recur. A passage may come twice: under its leaf's template and under its own words."""
     places = lines.select("key", "line_no", "origin", "line_id")
     parsed = join_lookup(places, templates.drop("template"), "line_id", spread_by="key")
+    return _shared(parsed, tree.min_documents).union(_shared(passages, 2))
+
+
+def _shared(parsed: DataFrame, least_texts: int) -> DataFrame:
     n_texts = F.count_distinct("origin").alias("n_texts")
     counts = parsed.groupBy("template_id").agg(F.count("*").alias("weight"), n_texts)
-    recurring = counts.where(f"n_texts >= {tree.min_documents}")
+    recurring = counts.where(f"n_texts >= {least_texts}")
     return join_lookup(parsed, recurring, "template_id", "key").select("key", "line_no", "template_id", "n_texts")

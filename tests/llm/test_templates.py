@@ -10,7 +10,7 @@ import pytest
 
 from cohortwise import runtime
 from cohortwise.llm import skew, templates
-from cohortwise.llm.templates import TemplateTree, drop_recurring_lines, recurring_templates
+from cohortwise.llm.templates import TemplateTree, drop_recurring_lines, recurring_lines, recurring_templates
 from tests.llm.corpus import bag, edited, prose, table, with_odd_rows
 
 
@@ -113,3 +113,17 @@ def test_each_class_counts_once_whatever_its_ids(spark, monkeypatch, by_shuffles
     ]
     bodies.append(bodies[-1])
     assert spared(spark, [(doc_id, f"{body}\nAll rights reserved.") for doc_id, body in bodies]) == bag(bodies)
+
+
+def test_a_long_line_goes_from_two_different_texts_on(spark):
+    twice, often, copied, varied = (prose(seed, 51, line_words=51) for seed in range(100, 104))
+    shorter = prose(104, 50, line_words=50)
+    going = [f"{twice} 7", f" {twice}\t7", *[often] * 5]
+    staying = [shorter, shorter, f"{varied} 1", f"{varied} 2"]
+    pairs = [(f"{prose(seed, 9)}\n{line}", prose(seed, 9)) for seed, line in enumerate(going)]
+    pairs += [(f"{prose(seed, 9)}\n{line}",) * 2 for seed, line in enumerate(staying, 10)]
+    texts, cleaned = zip(*pairs, *[(f"{copied}\n{copied}",) * 2] * 2)
+    documents = table(spark, list(enumerate(texts)))
+    assert bag(drop_recurring_lines(documents).select("document.doc_id", "text").collect()) == bag(enumerate(cleaned))
+    assert bag(recurring_templates(documents).collect()) == bag([(f"{twice} 7", 2), (often, 5)])
+    assert sorted(row.n_texts for row in recurring_lines(documents).collect()) == [2] * 2 + [5] * 5
