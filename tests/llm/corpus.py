@@ -36,7 +36,8 @@ ODD_TEXTS = [
 # Names that operators use for their own working and result columns.
 CLASHING = (
     "key document row node size weight kept score lang_pred found shard slot group words lines line dropped "
-    "stratum signals n_tokens ids tie turn count fingerprint vector usable _salt"
+    "stratum signals n_tokens ids tie turn count fingerprint vector usable _salt rank copies target place mass "
+    "source_id cluster distance cached"
 ).split()
 
 
