@@ -1,15 +1,19 @@
 """Ready-made queries, each ``query(spark, sf_dir)``, over a folder with a corpus in Parquet tables.
 
-``documents`` has ``doc_id``, ``text`` and ``lang``; ``labels`` has ``doc_id`` and ``quality``; ``embeddings`` has
-``vec_id``, ``embedding`` and ``label``. Tokenizer files come from the folder in ``TOKENIZER_DIR``.
+``documents`` has ``doc_id``, ``text``, ``lang`` and ``source``; ``labels`` has ``doc_id`` and ``quality``;
+``benchmark`` has ``text``; ``embeddings`` has ``vec_id``, ``embedding`` and ``label``. Tokenizer files come from the
+folder in ``TOKENIZER_DIR``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwise.llm.centroids import cluster_embeddings
 from cohortwise.llm.embeddings import embedding_duplicates
+from cohortwise.llm.importance import draw_by_weight, importance_weights
 from cohortwise.llm.jaccard import JaccardJoin
 from cohortwise.llm.language import identify_languages, train_language_model
+from cohortwise.llm.mixing import cyclic_weights, plan_mix
 from cohortwise.llm.packing import pack_documents
 from cohortwise.llm.pieces import encode_pieces
 from cohortwise.llm.quality import COUNTS, judge_quality
@@ -90,5 +94,31 @@ def jaccard_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return join.classes().select("doc_id", "n_shingles", "component_id", "class_size", "kept")
 
 
+def importance_draw(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weigh every document by how much its words resemble the benchmark's, and draw a tenth of those with 20 words."""
+    weights = importance_weights(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+    return draw_by_weight(weights, share=0.1).select("key.doc_id", "n_features", "weight", "score", "rank")
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mix the sources, weighted 3, 1 and 2 in turn, into 1.5 times the corpus, taking no document more than twice."""
+    documents = _table(spark, sf_dir, "documents")
+    plan = plan_mix(documents, cyclic_weights(documents, (3, 1, 2)), budget=1.5, max_copies=2)
+    return plan.selectExpr("key.doc_id", "size", "source_size", "target", "copies * size AS taken", "copies")
+
+
+def centroid_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Put the embeddings into eight clusters by ten rounds of k-means in fixed point, with digests of the centroids."""
+    clusters = cluster_embeddings(_table(spark, sf_dir, "embeddings"), n_clusters=8, n_rounds=10)
+    figures = clusters.summary().selectExpr(
+        "cluster",
+        "inertia AS cluster_inertia",
+        "sum(inertia) OVER (PARTITION BY 0) AS inertia",
+        "sha2(array_join(cast(centroid AS array<string>), ','), 256) AS centroid_sha256",
+    )
+    described = clusters.assignments.join(F.broadcast(figures), "cluster")
+    return described.select(*clusters.assignments.columns, *figures.columns[1:])
+
+
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")

@@ -1,4 +1,4 @@
-"""What the corpus queries return, stated in DuckDB SQL that compares all pairs and suits only small tables."""
+"""What the corpus queries return, stated in plain DuckDB SQL that suits only small tables."""
 
 _WORD = r"'[^\x20\x09-\x0D]+'"
 _THREE_WORDS = "[concat_ws(' ', w[1], w[2], w[3]) FOR w IN list_zip(words, words[2:], words[3:], true)]"
@@ -64,3 +64,78 @@ SELECT doc_id, (SELECT count(*) FROM shingles WHERE shingles.doc_id = classes.do
     count(*) OVER (PARTITION BY component_id) AS class_size, doc_id = component_id AS kept
 FROM classes
 """
+
+# One step of CRC-32 per bit, from the lowest bit of the first byte on.
+_BYTES = "[('0x' || hex(word)[2 * n + 1:2 * n + 2])::BIGINT FOR n IN range(strlen(word))]"
+_CRC32 = f"""xor(4294967295, list_reduce(
+    flatten([[(byte >> n) & 1 FOR n IN range(8)] FOR byte IN {_BYTES}]),
+    lambda register, next: xor(register >> 1, 3988292384 * (xor(register, next) & 1)), 4294967295))"""
+
+IMPORTANCE_DRAW = rf"""
+WITH texts AS (
+    SELECT doc_id, text, false AS is_target FROM documents UNION ALL SELECT NULL, text, true FROM benchmark
+), words AS MATERIALIZED (
+    SELECT doc_id, is_target, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    )) AS word FROM texts
+), features AS MATERIALIZED (
+    FROM words JOIN (SELECT word, {_CRC32} % 10000 AS bucket FROM (SELECT DISTINCT word FROM words)) USING (word)
+), gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM (SELECT bucket, count_if(is_target)::DOUBLE AS t, count(*) - t AS s FROM features GROUP BY bucket)
+), weights AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(floor(sum(gain) / count(gain)), 0)::BIGINT AS weight,
+        (('0x' || sha256('2024:' || doc_id)[:8])::BIGINT + 0.5::DOUBLE) / 4294967296 AS uniform
+    FROM documents LEFT JOIN (features JOIN gains USING (bucket)) USING (doc_id) GROUP BY doc_id
+), scores AS (
+    SELECT doc_id, n_features, weight, weight + floor(-1000 * ln(-ln(uniform)))::BIGINT AS score FROM weights
+), drawn AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank FROM scores WHERE n_features >= 20
+    QUALIFY rank <= count(*) OVER () // 10
+)
+FROM scores LEFT JOIN drawn USING (doc_id)
+"""
+
+# The columns of the mix that no draw decides. Sources fill up in the order of their size per unit of weight.
+MIX_TARGETS = f"""
+WITH sized AS (
+    SELECT doc_id, source, len(regexp_extract_all(coalesce(text, ''), {_WORD})) AS size FROM documents
+), sources AS (
+    SELECT source, sum(size)::BIGINT AS source_size,
+        [3, 1, 2][(row_number() OVER (ORDER BY source NULLS LAST) - 1) % 3 + 1] AS weight
+    FROM sized GROUP BY source
+), levels AS (
+    SELECT (2 * sum(source_size) OVER unfilled - 0.5::DOUBLE * sum(source_size) OVER ()) / sum(weight) OVER unfilled
+        AS level
+    FROM sources WINDOW unfilled AS (ORDER BY source_size / weight DESC)
+)
+SELECT doc_id, size, source_size, least(2 * source_size, weight * (SELECT max(level) FROM levels)) AS target
+FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
+"""
+
+_KMEANS_ROUND = """
+assigned_{0} AS MATERIALIZED (
+    SELECT vec_id, vector, cluster,
+        list_sum([(pair[1] - pair[2]) * (pair[1] - pair[2]) FOR pair IN list_zip(vector, centroid)])::BIGINT AS distance
+    FROM vectors, centroids_{0} QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+), centroids_{1} AS MATERIALIZED (
+    SELECT cluster, coalesce(moved, centroid) AS centroid FROM centroids_{0} LEFT JOIN (
+        SELECT cluster, list(mean ORDER BY axis) AS moved FROM (
+            SELECT cluster, axis, floor(sum(x) / count(*))::BIGINT AS mean
+            FROM (SELECT cluster, unnest(range(64)) AS axis, unnest(vector) AS x FROM assigned_{0}) GROUP BY ALL
+        ) GROUP BY cluster
+    ) USING (cluster)
+)"""
+
+CENTROID_CLUSTERS = f"""
+WITH vectors AS MATERIALIZED (
+    SELECT vec_id, [floor(1024 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), centroids_0 AS MATERIALIZED (
+    SELECT (row_number() OVER (ORDER BY sha256('3:' || vec_id)) - 1)::INTEGER AS cluster, vector AS centroid
+    FROM vectors QUALIFY cluster < 8
+), {",".join(_KMEANS_ROUND.format(number, number + 1) for number in range(11))}
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia, sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned_10 JOIN centroids_10 USING (cluster)
+"""

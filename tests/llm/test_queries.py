@@ -11,7 +11,7 @@ from cohortwise.llm import queries, queries_sql
 from cohortwise.runtime import stage
 from tests.llm.corpus import bag, edited, prose, table
 
-TABLES = ("documents", "labels", "embeddings")
+TABLES = ("documents", "labels", "embeddings", "benchmark")
 QUERIES = [
     queries.length_buckets,
     queries.language_id,
@@ -23,6 +23,9 @@ QUERIES = [
     queries.token_files,
     queries.balanced_shards,
     queries.jaccard_classes,
+    queries.importance_draw,
+    queries.source_mix,
+    queries.centroid_clusters,
     corpus_pipeline.run,
 ]
 
@@ -33,8 +36,11 @@ QUERIES = [
         (queries.quality_rules, queries_sql.BASE_QUALITY_COUNTS),
         (queries.embedding_classes, queries_sql.EMBEDDING_CLASSES),
         (queries.jaccard_classes, queries_sql.JACCARD_CLASSES),
+        (queries.importance_draw, queries_sql.IMPORTANCE_DRAW),
+        (queries.source_mix, queries_sql.MIX_TARGETS),
+        (queries.centroid_clusters, queries_sql.CENTROID_CLUSTERS),
     ],
-    ids=["quality", "embeddings", "jaccard"],
+    ids=["quality", "embeddings", "jaccard", "importance", "mix", "centroids"],
 )
 def test_queries_match_their_sql(spark, data_dir, query, definition):
     folder, database = data_dir / "sf0.001", duckdb.connect()
