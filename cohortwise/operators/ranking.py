@@ -44,23 +44,19 @@ def with_running_sums(frame: DataFrame, sums: Mapping[str, str], order: Sequence
     return _summed_across_stretches(stretched, sums, by).select(*frame.columns, *sums)
 
 
-def with_changes(
-    frame: DataFrame, value: str, order: Sequence[str], by: Sequence[str], earlier: str = "0"
-) -> DataFrame:
-    """Add ``previous``, the ``value`` of the group's row before, and ``changes``, how often it has changed so far.
+def with_previous(frame: DataFrame, value: str, order: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Add ``previous``, the SQL expression ``value`` on the group's row before; null on its first.
 
-    ``earlier`` is a SQL expression for changes that a row brings along from before the table. The
-    last row of each stretch is lent to the next as its predecessor.
+    The last row of each stretch is lent to the next as its predecessor.
     """
     window = f"PARTITION BY _stretch, {', '.join(map(quoted, by))} ORDER BY _row"
-    stretched = (
+    return (
         with_row_number(frame, "_row", [*by, *order])
         .selectExpr("*", f"explode(sequence({_stretch_of('_row')}, {_stretch_of('_row + 1')})) AS _stretch")
         .selectExpr("*", f"lag({value}) OVER ({window}) AS previous")
         .where(f"_stretch = {_stretch_of('_row')}")
+        .drop("_row", "_stretch")
     )
-    changes = {"changes": f"{earlier} + if(previous != {value}, 1, 0)"}
-    return _summed_across_stretches(stretched, changes, by).select(*frame.columns, "previous", "changes")
 
 
 def _stretch_of(row: str) -> str:

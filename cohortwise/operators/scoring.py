@@ -5,16 +5,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.columns import dimensions
-from cohortwise.functions.arrays import nearest
+from cohortwise.columns import NOISE, dimensions
+from cohortwise.functions.arrays import named, nearest
 from cohortwise.functions.distances import position_of_smallest, squared_distances
 from cohortwise.functions.spatial import distances, nearest_neighbours
 from cohortwise.functions.sql import literal
 from cohortwise.operators.density.model import DensityModel
 from cohortwise.operators.recipes import Recipe
+from cohortwise.runtime import local_table
 
 # Rows are measured against up to this many centres by SQL that lists them all, and against more by a search.
 SQL_CENTRES = 500
@@ -37,6 +38,11 @@ class Centres:
         """The names of the coordinates."""
         return dimensions(self.positions.shape[1])
 
+    def table(self, spark: SparkSession) -> DataFrame:
+        """Return a row of ``cluster`` and the coordinates for each centre."""
+        clusters = pa.array(self.clusters, pa.int32())
+        return spark.createDataFrame(pa.table({"cluster": clusters} | named(self.dims, self.positions.astype(float))))
+
     def cluster_at(self, position: str) -> str:
         """Give the cluster number at a position from 1, as SQL; null for a null position."""
         return f"try_element_at({literal(self.clusters)}, {position})"
@@ -80,8 +86,18 @@ class Model:
         """The raw columns that the model reads."""
         return [feature.name for feature in self.recipe.features]
 
+    @property
+    def takes_streams(self) -> bool:
+        """Whether scoring is a projection, which a stream can run too, or needs joins to a table of the model."""
+        return isinstance(self.centres, Centres) and not isinstance(self.rule, DensityModel)
+
+    def clusters(self, spark: SparkSession) -> DataFrame:
+        """List every ``cluster`` that a row can get."""
+        noise = local_table(spark, [(NOISE,)] if isinstance(self.rule, DensityModel) else [], "cluster int")
+        return self.centres.table(spark).select("cluster").union(noise)
+
     def label(self, customers: DataFrame) -> DataFrame:
-        """Add the model vector and ``cluster``. Only a density model needs a table; others take streams too."""
+        """Add the model vector and ``cluster``."""
         vectors = self.recipe.apply(customers)
         return self.rule.label(vectors) if self.rule else with_nearest_centre(vectors, self.centres)
 

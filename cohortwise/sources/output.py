@@ -69,6 +69,11 @@ class OutputFolder:
         self._writer(table, partition_by).parquet(self.path_of(name))
         return self.read_parquet(name, table.schema).selectExpr(*map(quoted, table.columns))
 
+    def write_partitions(self, name: str, table: DataFrame, *partition_by: str) -> None:
+        """Replace the partitions of a Parquet table that ``table`` has rows for, and leave all others as they are."""
+        writer = table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partition_by).parquet(self.path_of(name))
+
     def read_parquet(self, name: str, schema: StructType | str) -> DataFrame:
         """Read back a table written as Parquet."""
         return self.spark.read.schema(schema).parquet(self.path_of(name))

@@ -1,74 +1,110 @@
-"""Watching how the cluster shares of arriving customers drift from those of the saved run."""
+"""Watching how the cluster shares of arriving customers drift from those of the saved run.
 
+A customer counts once per month, by its latest update in it. These standing updates are the stream's keyed state.
+When an arrival replaces one, its month loses a customer in one cluster and gains it in another, and only those
+changes leave the state. So the cost of a micro-batch does not depend on how many customers its months already have.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+from datetime import date
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cohortwise.columns import CUSTOMER_ID, NOISE
-from cohortwise.functions.sql import literal, lookup
-from cohortwise.operators.density.model import DensityModel
-from cohortwise.operators.feed import UPDATE_ORDER, months_of, scored_periods
-from cohortwise.operators.profiles import cluster_sizes
-from cohortwise.operators.ranking import latest_per_key
+from cohortwise.columns import CUSTOMER_ID
+from cohortwise.functions.arrays import chunks, column
+from cohortwise.operators.feed import UPDATE_ORDER, months_of, period_start
+from cohortwise.operators.points import count_copies
 from cohortwise.operators.scoring import Model
-from cohortwise.runtime import checkpoint
+from cohortwise.runtime import materialise, stage
 from cohortwise.sources.output import OutputFolder
-from cohortwise.sources.versions import MonthlyLog, VersionedTable
-from cohortwise.streaming.source import apply_batches
+from cohortwise.streaming.source import apply_batches, scored_feed
+
+# One key of the state holds a month's customers within a range of so many ids. That bounds its size at any size of
+# feed, and spares a call into Python per customer. A running job's checkpoint depends on this number.
+IDS_PER_KEY = 4096
 
-_KEYS = [CUSTOMER_ID, "month_start"]
-_STANDING = "customer_id bigint, as_of timestamp_ntz, update_id bigint, cluster int, replaced int, month_start date"
-_DRIFT = "month_start date, cluster int, n_customers bigint, share double, baseline_share double, drift double"
+_UPDATE = np.dtype(
+    [("month_start", "<M8[D]"), (CUSTOMER_ID, "<i8"), ("as_of", "<M8[us]"), ("update_id", "<i8"), ("cluster", "<i4")]
+)
+_CHANGE = "cluster int, change bigint, month_start date"
+_DRIFT = "cluster int, n_customers bigint, share double, baseline_share double, drift double, month_start date"
 
 
 def track_drift(feed: DataFrame, model: Model, saved: DataFrame, output: OutputFolder) -> DataFrame:
     """Keep, and return, a table of each month's cluster shares beside those of the ``saved`` assignments.
 
-    A customer counts once per month, by its latest update in it. A second table keeps these standing
-    updates. When a micro-batch replaces one, its month loses a customer in one cluster and gains it in another.
+    A micro-batch writes its changes to partitions of its own, and then rewrites the months that changed. Doing
+    either again after a stop gives the same files.
     """
-    sizes = cluster_sizes(saved)
-    clusters = sorted({NOISE, *sizes}) if isinstance(model.rule, DensityModel) else model.centres.clusters
-    baseline = {cluster: sizes.get(cluster, 0) / max(sum(sizes.values()), 1) for cluster in clusters}
-    standing = MonthlyLog(output / "standing_updates", _STANDING, _latest)
-    drift = VersionedTable(output / "drift", _DRIFT)
+    sizes = model.clusters(output.spark).join(count_copies(saved, ["cluster"]), "cluster", "left")
+    baseline = materialise(sizes.selectExpr("cluster", f"coalesce(weight, 0) / {saved.count() or 1} AS baseline_share"))
+
+    def revise(batch: DataFrame, number: int) -> None:
+        sums = batch.groupBy("month_start", "cluster").agg(F.sum("change").alias("change"))
+        changes = stage(sums.withColumn("batch", F.lit(number)))
+        if months := months_of(changes):
+            output.write_partitions("changes.parquet", changes, "month_start", "batch")
+            stored = output.read_parquet("changes.parquet", _CHANGE).where(F.col("month_start").isin(months))
+            output.write_partitions("drift.parquet", _drift_table(stored, baseline, months), "month_start")
+
+    (output / "drift.parquet").create()
+    apply_batches(_count_changes(scored_feed(feed, model, output)), output, revise)
+    return output.read_parquet("drift.parquet", _DRIFT).selectExpr("month_start", "* EXCEPT (month_start)")
+
+
+def _count_changes(scored: DataFrame) -> DataFrame:
+    """Turn a stream of scored updates into one of each month's and cluster's ``change`` in customers."""
+    month = period_start("as_of", "month")
+    dated = scored.where("as_of IS NOT NULL").selectExpr(month, CUSTOMER_ID, *UPDATE_ORDER, "cluster")
+    return (
+        dated.mapInArrow(_packed_by_key, "month_start date, ids bigint, updates binary")
+        .groupBy("month_start", "ids")
+        .applyInPandasWithState(_replace_standing, _CHANGE, "updates binary", "append", GroupStateTimeout.NoTimeout)
+    )
+
+
+def _packed_by_key(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send on only a task's latest updates, so that a customer with much of the feed shrinks before the shuffle."""
+    for table in chunks(batches):
+        updates = _latest(np.rec.fromarrays([column(table, name) for name in _UPDATE.names], _UPDATE))
+        months, ids = updates["month_start"], updates[CUSTOMER_ID] // IDS_PER_KEY
+        ends = _run_ends(months, ids)
+        packed = [part.tobytes() for part in np.split(updates, ends[:-1] + 1)]
+        yield pa.record_batch({"month_start": months[ends], "ids": ids[ends], "updates": packed})
 
-    def revise(batch: DataFrame, version: int) -> None:
-        arrived = checkpoint(scored_periods(batch, model, "month").select(*_KEYS, *UPDATE_ORDER, "cluster"))
-        months = months_of(arrived)
-        changes = standing.append(version, _newer(arrived, standing.rows(version - 1, months)), months)
-        moved = changes.selectExpr("month_start", "stack(2, cluster, 1L, replaced, -1L) AS (cluster, n_customers)")
-        counts = drift.read(before=version).select(*moved.columns).union(moved.where("cluster IS NOT NULL"))
-        drift.replace(version, _drift_table(counts, baseline))
 
-    apply_batches(feed, output, revise)
-    return drift.read()
+def _replace_standing(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    before = after = np.frombuffer(state.get[0] if state.exists else b"", _UPDATE)
+    for frame in arrivals:
+        after = _latest(np.concatenate([after, np.frombuffer(b"".join(frame["updates"]), _UPDATE)]))
+    if not np.array_equal(before, after):
+        state.update((after.tobytes(),))
+        clusters, place = np.unique(np.append(before["cluster"], after["cluster"]), return_inverse=True)
+        change = np.bincount(place, np.repeat([-1, 1], [len(before), len(after)])).astype(np.int64)
+        yield pd.DataFrame({"cluster": clusters, "change": change, "month_start": key[0]})
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, _KEYS, UPDATE_ORDER)
+def _latest(updates: np.ndarray) -> np.ndarray:
+    """Keep the last update of each month and customer, in that order."""
+    ordered = updates[np.lexsort([updates[name] for name in reversed(_UPDATE.names)])]
+    return ordered[_run_ends(ordered["month_start"], ordered[CUSTOMER_ID])]
 
 
-def _newer(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """Keep the arrivals that beat the standing update, with the cluster ``replaced``."""
-    touched = stored.join(arrived, _KEYS, "left_semi")
-    rivals = _latest(touched).selectExpr(*_KEYS, "struct(as_of, update_id) AS rival", "cluster AS replaced")
-    return arrived.join(rivals, _KEYS, "left").where("rival IS NULL OR struct(as_of, update_id) > rival").drop("rival")
+def _run_ends(*keys: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(np.any([key[1:] != key[:-1] for key in keys], axis=0), True))
 
 
-def _drift_table(counts: DataFrame, baseline: dict[int, float]) -> DataFrame:
-    sizes = F.expr("map_from_entries(collect_list(struct(cluster, size))) AS sizes")
+def _drift_table(changes: DataFrame, baseline: DataFrame, months: Sequence[date]) -> DataFrame:
+    sizes = changes.groupBy("month_start", "cluster").agg(F.sum("change").alias("n_customers"))
     return (
-        counts.groupBy("month_start", "cluster")
-        .agg(F.expr("sum(n_customers) AS size"))
-        .groupBy("month_start")
-        .agg(sizes, F.expr("sum(size) AS total"))
-        .selectExpr("*", f"explode({literal(baseline.keys())}) AS cluster")
-        .selectExpr(
-            "month_start",
-            "cluster",
-            "coalesce(sizes[cluster], 0) AS n_customers",
-            "n_customers / total AS share",
-            f"{lookup('cluster', baseline)} AS baseline_share",
-            "share - baseline_share AS drift",
-        )
+        baseline.withColumn("month_start", F.explode(F.lit(list(months))))
+        .join(sizes, ["month_start", "cluster"], "left")
+        .fillna({"n_customers": 0})
+        .selectExpr("*", "n_customers / sum(n_customers) OVER (PARTITION BY month_start) AS share")
+        .selectExpr("* EXCEPT (baseline_share)", "baseline_share", "share - baseline_share AS drift")
     )

@@ -1,4 +1,10 @@
-"""Each customer's journey through the clusters, corrected when late updates arrive."""
+"""Each customer's journey through the clusters, corrected when late updates arrive.
+
+The log has a step for every dated update, since a late one can turn any of them into a move. A step records the
+cluster of the customer's step before it in the same month. An arrival can change that only for the one step that
+follows it, so a micro-batch writes its arrivals and at most as many revisions, to partitions of its own. Months are
+chained, and moves numbered, when the log is read.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,72 +12,71 @@ from pyspark.sql import functions as F
 from cohortwise.columns import CUSTOMER_ID
 from cohortwise.operators.feed import UPDATE_ORDER, months_of, period_start
 from cohortwise.operators.joins import join_skewed
-from cohortwise.operators.ranking import latest_per_key, with_changes
+from cohortwise.operators.ranking import latest_per_key, with_previous, with_row_number
 from cohortwise.operators.scoring import Model
-from cohortwise.runtime import checkpoint
+from cohortwise.runtime import stage
 from cohortwise.sources.output import OutputFolder
-from cohortwise.sources.versions import MonthlyLog
-from cohortwise.streaming.source import apply_batches
+from cohortwise.streaming.source import apply_batches, scored_feed
 
-# Moves are counted within a stretch: one customer's updates of one month.
-_STRETCH = [CUSTOMER_ID, "month_start"]
-_STEP = ["update_id", "as_of", "cluster", *_STRETCH]
-_JOURNEYS = """
-    update_id bigint, customer_id bigint, as_of timestamp_ntz,
-    cluster int, previous int, changes bigint, month_start date
+JOURNEYS = "journeys.parquet"
+
+_SCHEMA = """
+    customer_id bigint, as_of timestamp_ntz, update_id bigint, cluster int, previous int, is_revision boolean,
+    month_start date, batch bigint
 """
 
+# A stretch is one customer's steps of one month.
+_STRETCH = [CUSTOMER_ID, "month_start"]
+_STEP = "struct(as_of, update_id, cluster)"
+
 
 def track_moves(feed: DataFrame, model: Model, output: OutputFolder) -> DataFrame:
-    """Keep a log of every change of cluster, numbered per customer, and return it.
+    """Bring the log up to date and return :func:`read_moves`.
 
-    The log has a row for every dated update, since a late one can turn any of them into a move. Moves are
-    stored and counted within the month of ``as_of``, so a micro-batch reads and writes only its own months, and
-    there a customer's rows only from its earliest arrival on. Months are chained when the log is read.
+    The stream's state lets each update pass once, and a micro-batch reads only the months of its own arrivals.
     """
-    journeys = MonthlyLog(output / "journeys", _JOURNEYS, _latest_revision)
-
-    def revise(batch: DataFrame, version: int) -> None:
-        dated = batch.where("as_of IS NOT NULL").selectExpr("*", period_start("as_of", "month"))
-        arrived, months = model.label(dated).select(*_STEP).distinct(), months_of(dated)
-        steps = arrived.selectExpr("*", "bigint(NULL) AS earlier")
-        if journeys.batches(version - 1).keys() & months:
-            steps = _with_stored_steps(checkpoint(arrived), journeys.rows(version - 1, months))
-        revised = with_changes(steps, "cluster", UPDATE_ORDER, _STRETCH, earlier="coalesce(earlier, 0)")
-        journeys.append(version, revised.where("earlier IS NULL").drop("earlier"), months)
 
-    apply_batches(feed, output, revise)
-    return _chained(journeys.read())
+    def revise(batch: DataFrame, number: int) -> None:
+        arrived = stage(batch)
+        earlier = output.read_parquet(JOURNEYS, _SCHEMA).where(f"batch < {number} AND NOT is_revision")
+        stored = earlier.where(F.col("month_start").isin(months_of(arrived)))
+        steps = arrived if stored.isEmpty() else arrived.unionByName(_steps_around(arrived, stored))
+        linked = with_previous(steps, "struct(cluster, is_revision)", UPDATE_ORDER, _STRETCH)
+        changed = linked.where("NOT is_revision OR NOT previous.is_revision")
+        rows = changed.withColumns({"previous": F.col("previous.cluster"), "batch": F.lit(number)})
+        output.write_partitions(JOURNEYS, rows, "month_start", "batch")
 
+    month = period_start("as_of", "month")
+    dated = scored_feed(feed, model, output).where("as_of IS NOT NULL")
+    arriving = dated.selectExpr(CUSTOMER_ID, month, *UPDATE_ORDER, "cluster", "false AS is_revision")
+    (output / JOURNEYS).create()
+    apply_batches(arriving.dropDuplicates(["update_id"]), output, revise)
+    return read_moves(output)
 
-def _latest_revision(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, ["update_id"], ["_version"])
 
-
-def _with_stored_steps(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add the stored steps from a stretch's earliest arrival on, and the one before with its ``earlier`` moves."""
-    starts = arrived.groupBy(*_STRETCH).agg(F.expr("min(struct(as_of, update_id)) AS start"))
-    touched = checkpoint(join_skewed(stored, starts, _STRETCH))
-    following = touched.where("struct(as_of, update_id) >= start").select(*_STEP)
-    preceding = touched.where("struct(as_of, update_id) < start")
-    before = latest_per_key(preceding, _STRETCH, [*UPDATE_ORDER, "_version"])
-    steps = arrived.union(following).distinct().selectExpr("*", "bigint(NULL) AS earlier")
-    return steps.union(before.select(*_STEP, "changes"))
-
-
-def _chained(journeys: DataFrame) -> DataFrame:
-    """Add the moves between a customer's months to those within them, and number them all."""
-    earlier = f"OVER (PARTITION BY {CUSTOMER_ID} ORDER BY month_start)"
-    months = checkpoint(
+def read_moves(output: OutputFolder) -> DataFrame:
+    """Return every logged change of cluster with its ``from_cluster``, ``to_cluster`` and ``move_no`` per customer."""
+    journeys = output.read_parquet(JOURNEYS, _SCHEMA)
+    revisions = journeys.where("is_revision")
+    unrevised = journeys.where("NOT is_revision").join(revisions.select("update_id"), "update_id", "left_anti")
+    within_months = unrevised.unionByName(latest_per_key(revisions, ["update_id"], ["batch"]))
+    brought = f"lag(last.cluster) OVER (PARTITION BY {CUSTOMER_ID} ORDER BY month_start) AS previous"
+    between_months = (
         journeys.groupBy(*_STRETCH)
-        .agg(
-            F.expr("max(cluster) FILTER (WHERE previous IS NULL) AS first"),
-            F.expr("max(struct(changes, cluster)) AS last"),
-        )
-        .selectExpr("*", f"lag(last.cluster) {earlier} AS brought", "last.changes + 1 AS weight")
-        .selectExpr("*", f"sum(last.changes + if(brought != first, 1, 0)) {earlier} - last.changes AS before")
+        .agg(F.expr(f"min({_STEP}) AS first"), F.expr(f"max({_STEP}) AS last"))
+        .selectExpr(CUSTOMER_ID, "first.*", brought)
     )
-    steps = journeys.where("previous IS DISTINCT FROM cluster")
-    chained = join_skewed(steps, months.select(*_STRETCH, "brought", "before"), _STRETCH, sizes=months)
-    move = ["before + changes AS move_no", "coalesce(previous, brought) AS from_cluster", "cluster AS to_cluster"]
-    return chained.selectExpr("update_id", CUSTOMER_ID, "as_of", *move).where("from_cluster != to_cluster")
+    moves = stage(between_months.union(within_months.select(between_months.columns)).where("previous != cluster"))
+    return with_row_number(moves, "move_no", UPDATE_ORDER, by=[CUSTOMER_ID]).selectExpr(
+        "update_id", CUSTOMER_ID, "as_of", "move_no", "previous AS from_cluster", "cluster AS to_cluster"
+    )
+
+
+def _steps_around(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Return the stored steps between a stretch's first and last arrival, and the nearest one on either side."""
+    spans = arrived.groupBy(*_STRETCH).agg(F.expr(f"min({_STEP}) AS first"), F.expr(f"max({_STEP}) AS last"))
+    touched = stage(join_skewed(stored.selectExpr(*_STRETCH, f"{_STEP} AS step"), spans, _STRETCH))
+    nearest = F.expr("array(max(step) FILTER (WHERE step < first), min(step) FILTER (WHERE step > last)) AS steps")
+    beside = touched.groupBy(*_STRETCH).agg(nearest).selectExpr(*_STRETCH, "explode(array_compact(steps)) AS step")
+    between = touched.where("step > first AND step < last").select(*_STRETCH, "step")
+    return between.union(beside).selectExpr(*_STRETCH, "step.*", "true AS is_revision")

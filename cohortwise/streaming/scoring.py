@@ -2,37 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from cohortwise.columns import CUSTOMER_ID
-from cohortwise.operators.feed import months_of, period_start, unseen_updates
 from cohortwise.operators.scoring import Model, near_boundary
 from cohortwise.sources.output import OutputFolder
-from cohortwise.sources.versions import MonthlyLog
-from cohortwise.streaming.source import apply_batches
-
-_SCHEMA = """
-    update_id bigint, customer_id bigint, as_of timestamp_ntz, cluster int, dist_assigned double,
-    dist_nearest_other double, near_boundary boolean, month_start date
-"""
+from cohortwise.streaming.source import append_distinct, scored_feed
 
 
 def score_stream(feed: DataFrame, model: Model, output: OutputFolder) -> DataFrame:
     """Append each distinct update once, with its cluster, distances and boundary flag, and return the table.
 
-    A repeat may come at any time, so streaming state would have to keep every id for ever. The table
-    itself is that memory instead. Copies share their export time, so only the ids of a micro-batch's
-    export months are read. The table is a plain Parquet folder, which any reader can use.
+    A repeat is known by its id, however late it comes, so a micro-batch never reads the table.
     """
-    table = MonthlyLog(output / "scored.parquet", _SCHEMA)
-
-    def append(batch: DataFrame, version: int) -> None:
-        dated = batch.selectExpr("*", period_start("exported_at", "month"))
-        scored = model.score(dated).selectExpr(
-            *("update_id", CUSTOMER_ID, "as_of", "cluster", "dist_assigned", "dist_nearest_other"),
-            f"{near_boundary()} AS near_boundary",
-            "month_start",
-        )
-        months = months_of(dated)
-        table.append(version, unseen_updates(scored, table.rows(version - 1, months)), months)
-
-    apply_batches(feed, output, append)
-    return table.read().drop("month_start")
+    scored = scored_feed(feed, model, output).selectExpr("*", f"{near_boundary()} AS near_boundary")
+    return append_distinct(scored, output, "scored.parquet")

@@ -1,20 +1,38 @@
-"""The feed as a stream, and the way in which the streaming jobs consume it.
+"""The feed as a stream, and the ways in which the streaming jobs consume it.
 
 Each job takes in everything that has arrived and then stops, so it can run on any schedule. Its
 checkpoint lies beside its results, and the next run goes on from there. No job uses a watermark on
-event time: an update counts however late it is.
+event time: an update counts however late it is. So keyed state is never dropped, and it is kept in
+RocksDB, on the executors' disks and not on their heaps.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from cohortwise.operators.scoring import Model
 from cohortwise.sources.book import UPDATE_SCHEMA
 from cohortwise.sources.output import OutputFolder
 
 # A backlog is worked off in micro-batches of at most this size, so that a failure loses little.
 _BATCH_BYTES = 256 * 2**30
 
+# These apply unless the session sets them. With a changelog, a micro-batch uploads only the state that it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_SCORED = """
+    update_id bigint, customer_id bigint, as_of timestamp_ntz,
+    cluster int, dist_assigned double, dist_nearest_other double
+"""
+
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a Parquet file, or a folder into which Parquet files arrive, as a stream of updates."""
@@ -25,12 +43,50 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
     return spark.readStream.schema(UPDATE_SCHEMA).option(*limit).parquet(f"{parent}{separator}{{{name}}}")
 
 
+def scored_feed(feed: DataFrame, model: Model, output: OutputFolder) -> DataFrame:
+    """Return a stream of each update's ids, ``as_of``, ``cluster`` and two distances, with any repeats.
+
+    A model that is itself a table scores by joins and aggregates, which a stream cannot run. It appends each scored
+    micro-batch to a folder, and that is the stream. A batch that comes again after a stop only adds more repeats.
+    """
+    schema = StructType.fromDDL(_SCORED)
+    if model.takes_streams:
+        return model.score(feed).select(*schema.names)
+
+    def append(batch: DataFrame, _: int) -> None:
+        model.score(batch).select(*schema.names).write.parquet(relay.path, mode="append")
+
+    relay = output / "relay/scored.parquet"
+    relay.create()
+    apply_batches(feed, output / "relay", append)
+    return output.spark.readStream.schema(schema).option("maxBytesPerTrigger", _BATCH_BYTES).parquet(relay.path)
+
+
+def append_distinct(updates: DataFrame, output: OutputFolder, name: str, partition_by: str | None = None) -> DataFrame:
+    """Append each ``update_id`` of a stream to a Parquet table exactly once, and return the table.
+
+    The state remembers every id, and the sink commits each micro-batch's files at once. Spark reads only committed
+    files; another reader may also see those of a batch that was stopped.
+    """
+    writer = updates.dropDuplicates(["update_id"]).writeStream.format("parquet").option("path", output.path_of(name))
+    _catch_up(writer.partitionBy(partition_by) if partition_by else writer, output)
+    return output.read_parquet(name, updates.schema)
+
+
 def apply_batches(stream: DataFrame, output: OutputFolder, apply: Callable[[DataFrame, int], object]) -> None:
     """Call ``apply`` with each new micro-batch and its number, from 1; after a stop, the last may come again."""
-    query = (
-        stream.writeStream.foreachBatch(lambda batch, number: apply(batch, number + 1))
-        .option("checkpointLocation", output.path_of("checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
+    _catch_up(stream.writeStream.foreachBatch(lambda batch, number: apply(batch, number + 1)), output)
+
+
+def _catch_up(writer: DataStreamWriter, output: OutputFolder) -> None:
+    """A query copies the session's settings as it starts, so ours are taken back at once."""
+    conf = output.spark.conf
+    unset = [name for name in _STATE_SETTINGS if conf.get(name, None) is None]
+    for name in unset:
+        conf.set(name, _STATE_SETTINGS[name])
+    try:
+        query = writer.option("checkpointLocation", output.path_of("checkpoint")).trigger(availableNow=True).start()
+    finally:
+        for name in unset:
+            conf.unset(name)
     query.awaitTermination()

@@ -1,21 +1,24 @@
 """The jobs that follow the feed give the same results whatever the batches, their order and the stops."""
 
+from datetime import date
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.streaming import DataStreamWriter
 
 from cohortwise.columns import MONEY_FEATURES
 from cohortwise.operators import joins, ranking
+from cohortwise.operators.kmeans import lloyd_step
 from cohortwise.operators.profiles import cluster_sizes
 from cohortwise.plans.refresh import refresh_export
 from cohortwise.queries import monitoring, monitoring_sql
 from cohortwise.queries.monitoring_sql import SCORED_UPDATES, latest
 from cohortwise.sources import versions
-from cohortwise.streaming import moves
+from cohortwise.sources.output import OutputFolder
+from cohortwise.streaming import centres, moves
 from cohortwise.streaming.assignments import upsert_assignments
 from cohortwise.streaming.centres import follow_feed
 from cohortwise.streaming.drift import track_drift
@@ -52,48 +55,92 @@ def model(book):
     return book.model()
 
 
-@pytest.mark.parametrize(
-    ("job", "definition"),
-    [
-        (lambda feed, model, _, output: score_stream(feed, model, output), monitoring_sql.STREAM_SCORING),
-        (upsert_assignments, monitoring_sql.CRM_ASSIGNMENT_UPSERT),
-        (track_drift, monitoring_sql.STREAM_CLUSTER_DRIFT),
-        (lambda feed, model, _, output: track_moves(feed, model, output), monitoring_sql.STREAM_CLUSTER_MOVES),
-    ],
-    ids=["scores", "assignments", "drift", "moves"],
-)
-def test_a_batch_that_comes_again_after_a_stop_counts_once(
-    arrivals, book, model, output, sql, monkeypatch, job, definition
-):
-    monkeypatch.setattr(versions, "COMPACT_AFTER", 2)
-    monkeypatch.setattr(ranking, "STRETCH_ROWS", 50)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 30)
-    for_each_batch = DataStreamWriter.foreachBatch
+def _scores(feed, model, _, output):
+    return score_stream(feed, model, output)
+
+
+def _moves(feed, model, _, output):
+    return track_moves(feed, model, output)
 
-    def stopping_after_the_second(writer, apply):
-        def apply_then_stop(batch, number):
-            apply(batch, number)
-            if number == 1:
-                raise RuntimeError("stopped after the write")
 
-        return for_each_batch(writer, apply_then_stop)
+def _centres(feed, model, saved, output):
+    return follow_feed(feed, model, cluster_sizes(saved), output)
+
+
+@pytest.fixture(scope="module")
+def expected(book, model, sql) -> dict:
+    """What each job must end with, by SQL or, for the centres, by a plain loop over the months."""
+    updates = sql(f"WITH {SCORED_UPDATES} SELECT *, date_trunc('month', exported_at)::DATE AS batch FROM updates")
+    sizes, clusters, rows = cluster_sizes(book.assignments()), model.centres.clusters, []
+    means, weights = model.centres.positions.copy(), np.array([sizes.get(c, 0) for c in clusters])
+    for month, batch in updates.groupby("batch"):
+        points = batch[DIMS].to_numpy()
+        labels = brute_force.nearest_centre(points, means)
+        counts = np.bincount(labels, minlength=len(means))
+        for c in np.unique(labels):
+            means[c] = (weights[c] * means[c] + points[labels == c].sum(axis=0)) / (weights[c] + counts[c])
+        weights = weights + counts
+        rows += [(month, *row) for row in zip(clusters, counts, weights, *means.T)]
+    return {
+        _scores: sql(monitoring_sql.STREAM_SCORING),
+        upsert_assignments: sql(monitoring_sql.CRM_ASSIGNMENT_UPSERT),
+        track_drift: sql(monitoring_sql.STREAM_CLUSTER_DRIFT),
+        _moves: sql(monitoring_sql.STREAM_CLUSTER_MOVES),
+        _centres: pd.DataFrame(rows, columns=["month_start", "cluster", "n_updates", "weight", *DIMS]),
+    }
+
+
+@pytest.mark.parametrize("job", [_scores, upsert_assignments, track_drift, _moves, _centres])
+def test_a_batch_that_comes_again_after_a_stop_counts_once(arrivals, book, model, output, expected, monkeypatch, job):
+    """Without its entry in the commit log, the second batch looks stopped just after it wrote its rows."""
+    monkeypatch.setattr(versions, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(ranking, "STRETCH_ROWS", 50)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
+    job(arrivals.stream(2), model, book.assignments(), output)
+    for name in ("1", ".1.crc"):
+        Path(output.path, "checkpoint/commits", name).unlink()
+    assert_same_rows(job(arrivals.stream(1), model, book.assignments(), output), expected[job])
+
+
+@pytest.mark.parametrize("job", [_scores, _centres])
+def test_files_of_a_stopped_batch_never_reach_the_table(arrivals, book, model, output, expected, job):
+    """The stray copy of a file is made up for the test, as what a task leaves when its batch is stopped."""
+    job(arrivals.stream(1), model, book.assignments(), output)
+    written = max(Path(output.path).glob("*.parquet/**/part-*"), key=lambda path: path.stat().st_size)
+    written.with_name("part-stray.parquet").write_bytes(written.read_bytes())
+    failing = arrivals.stream(2).where("assert_true(update_id % 50 != 0, 'stopped in mid-batch') IS NULL")
+    with pytest.raises(StreamingQueryException, match="stopped in mid-batch"):
+        job(failing, model, book.assignments(), output)
+    assert_same_rows(job(arrivals.stream(0), model, book.assignments(), output), expected[job])
+    assert "RocksDBStateStoreProvider" in Path(output.path, "checkpoint/offsets/2").read_text()
+    assert book.spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after the write"):
-        patch.setattr(DataStreamWriter, "foreachBatch", stopping_after_the_second)
-        job(arrivals.stream(2), model, book.assignments(), output)
-    assert_same_rows(job(arrivals.stream(1), model, book.assignments(), output), sql(definition))
 
+@pytest.mark.parametrize(
+    ("job", "table"), [(track_drift, "changes.parquet"), (track_drift, "drift.parquet"), (_moves, moves.JOURNEYS)]
+)
+def test_a_stop_after_half_the_partitions_is_made_good(
+    arrivals, book, model, output, expected, monkeypatch, job, table
+):
+    write = OutputFolder.write_partitions
 
-def test_drift_recovers_from_a_stop_between_its_two_tables(arrivals, book, model, output, sql, monkeypatch):
-    def stop(*_):
+    def write_half_of_the_second(folder, name, rows, *partition_by):
+        if name != table or not output.has("checkpoint/commits/0"):
+            return write(folder, name, rows, *partition_by)
+        write(folder, name, rows.where("month(month_start) % 2 = 0"), *partition_by)
         raise RuntimeError("stopped halfway")
 
-    track_drift(arrivals.stream(2), model, book.assignments(), output)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped halfway"):
-        patch.setattr(versions.VersionedTable, "replace", stop)
-        track_drift(arrivals.stream(1), model, book.assignments(), output)
-    resumed = track_drift(arrivals.stream(0), model, book.assignments(), output)
-    assert_same_rows(resumed, sql(monitoring_sql.STREAM_CLUSTER_DRIFT))
+        patch.setattr(OutputFolder, "write_partitions", write_half_of_the_second)
+        job(arrivals.stream(3), model, book.assignments(), output)
+    assert_same_rows(job(arrivals.stream(0), model, book.assignments(), output), expected[job])
+
+
+@pytest.mark.parametrize("job", [_scores, track_drift, _moves, _centres])
+def test_a_feed_without_rows_gives_an_empty_result(spark, book, model, output, expected, tmp_path, job):
+    pq.write_table(pq.read_schema(book.path("customer_updates")).empty_table(), tmp_path / "empty.parquet")
+    result = job(read_feed(spark, str(tmp_path / "empty.parquet")), model, book.assignments(), output)
+    assert result.columns == list(expected[job]) and result.collect() == []
 
 
 def test_merging_in_overlapping_pieces_equals_merging_once(book, output, sql):
@@ -102,67 +149,51 @@ def test_merging_in_overlapping_pieces_equals_merging_once(book, output, sql):
     assert_same_rows(merged, sql(monitoring_sql.EXPORT_REFRESH_MERGE))
 
 
-def test_centres_follow_the_feed_and_resume_after_a_stop(book, model, output, sql):
+def test_centres_go_on_from_the_first_month_that_changed(spark, book, model, output, expected, tmp_path, monkeypatch):
     """The cut-off state file is made up for the test."""
-    sizes = cluster_sizes(book.assignments())
-    follow_feed(book.updates.where("exported_at < '2025-04-01'"), model, sizes, output)
-    output.write_text("batch-3.json", '{"month": "2025-0')
-    follow_feed(book.updates.where("exported_at < '2025-05-15'"), model, sizes, output)
-    after_closed_months = book.updates.where("exported_at >= '2025-05-01'")
-    result = to_pandas(follow_feed(after_closed_months, model, sizes, output), "month_start", "cluster")
-    assert_same_rows(monitoring.minibatch_center_updates(book.spark, book.folder), result)
-
-    updates = sql(f"WITH {SCORED_UPDATES} SELECT *, date_trunc('month', exported_at)::DATE AS batch FROM updates")
-    centres, weights = model.centres.positions.copy(), np.array([sizes.get(c, 0) for c in model.centres.clusters])
-    assert set(result["month_start"]) == set(updates["batch"])
-    for month, batch in updates.groupby("batch"):
-        points = batch[DIMS].to_numpy()
-        labels = brute_force.nearest_centre(points, centres)
-        counts = np.bincount(labels, minlength=len(centres))
-        for c in np.unique(labels):
-            centres[c] = (weights[c] * centres[c] + points[labels == c].sum(axis=0)) / (weights[c] + counts[c])
-        weights = weights + counts
-        found = result[result["month_start"] == month]
-        assert np.array_equal(found[["n_updates", "weight"]].T, [counts, weights])
-        np.testing.assert_allclose(found[DIMS], centres, atol=1e-9)
+    feed, steps = pq.read_table(book.path("customer_updates")), []
+    is_late = (feed["update_id"].to_numpy() % 10 == 0) & (feed["exported_at"].to_numpy() >= np.datetime64("2025-09"))
+    (tmp_path / "feed").mkdir()
 
+    def run(name: str, rows):
+        pq.write_table(rows, tmp_path / "feed" / name)
+        return _centres(read_feed(spark, str(tmp_path / "feed")), model, book.assignments(), output)
 
-def test_late_updates_of_finished_months_count_on_resume(book, model, output):
-    sizes, updates = cluster_sizes(book.assignments()), book.updates.where("exported_at < '2025-06-01'")
-    follow_feed(updates.where("update_id % 10 != 0 OR exported_at < '2025-03-01'"), model, sizes, output / "resumed")
-    resumed = follow_feed(updates, model, sizes, output / "resumed")
-    assert_same_rows(resumed, to_pandas(follow_feed(updates, model, sizes, output / "fresh")))
-    assert [output.read_json(f"resumed/batch-{month}.json")["version"] for month in range(1, 6)] == [1, 1, 2, 2, 2]
+    run("early.parquet", feed.filter(~is_late))
+    output.write_text("centres-2025-03.json", '{"n_seen": 4')
+    monkeypatch.setattr(centres, "lloyd_step", lambda *given: steps.append(given) or lloyd_step(*given))
+    assert_same_rows(run("all.parquet", feed), expected[_centres])
+    assert len(steps) == 1 + sum(month >= date(2025, 9, 1) for month in set(expected[_centres]["month_start"]))
+    assert_same_rows(monitoring.minibatch_center_updates(spark, book.folder), expected[_centres])
 
 
-def test_many_batches_of_moves_touch_only_their_own_months(spark, book, model, output, sql, tmp_path, monkeypatch):
-    """January's files hold made-up garbage while the last batches run, so reading them would fail."""
-    monkeypatch.setattr(versions, "COMPACT_AFTER", 3)
+@pytest.mark.parametrize("job", [track_drift, _moves, _centres])
+def test_twenty_batches_touch_only_their_own_months(spark, book, model, output, expected, tmp_path, monkeypatch, job):
+    """The last batch repeats the first. Meanwhile January's files hold made-up garbage, so reading them would fail."""
     feed, folder = pq.read_table(book.path("customer_updates")), tmp_path / "feed"
     lateness = np.random.default_rng(0).choice([0, 40], len(feed), p=[0.9, 0.1]).astype("timedelta64[D]")
-    pieces = np.array_split(np.argsort(feed["as_of"].to_numpy() + lateness), 20)
+    pieces = np.array_split(np.argsort(feed["as_of"].to_numpy() + lateness), 19)
     folder.mkdir()
 
     def run(numbers: range):
         for number in numbers:
-            pq.write_table(feed.take(pieces[number]), folder / f"part-{number:02}.parquet")
-        return track_moves(read_feed(spark, str(folder), files_per_batch=1), model, output)
+            pq.write_table(feed.take(pieces[number % 19]), folder / f"part-{number:02}.parquet")
+        return job(read_feed(spark, str(folder), files_per_batch=1), model, book.assignments(), output)
 
     def january() -> dict[Path, bytes]:
-        paths = Path(output.path).glob("journeys/*/month_start=2025-01-01/*.parquet")
-        return {path: path.read_bytes() for path in paths}
+        return {path: path.read_bytes() for path in Path(output.path).glob("*/month_start=2025-01-01/batch=*/part-*")}
 
     with monkeypatch.context() as patch:
-        patch.setattr(moves, "_chained", lambda journeys: journeys)
+        patch.setattr(moves, "read_moves", lambda _: None)
         run(range(12))
         stored = january()
         for path in stored:
             path.write_bytes(b"garbage")
         run(range(12, 20))
-    assert stored and january() == dict.fromkeys(stored, b"garbage")
+    assert (stored or job is _centres) and january() == dict.fromkeys(stored, b"garbage")
     for path, content in stored.items():
         path.write_bytes(content)
-    assert_same_rows(run(range(0)), sql(monitoring_sql.STREAM_CLUSTER_MOVES))
+    assert_same_rows(run(range(0)), expected[job])
 
 
 def test_fit_quality_is_measured_within_each_quarter(spark, book_dir, sql):

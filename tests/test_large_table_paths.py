@@ -63,13 +63,12 @@ def test_row_numbers_run_across_partitions(spark, monkeypatch, many_partitions,
     assert_same_rows(numbered, ordered.assign(n=ordered.groupby("key", dropna=False).cumcount() + 1))
 
 
-def test_changes_are_counted_across_stretches(spark, monkeypatch, many_partitions, skewed):
+def test_predecessors_are_found_across_stretches(spark, monkeypatch, many_partitions, skewed):
     monkeypatch.setattr(ranking, "STRETCH_ROWS", 37)
     ordered = skewed.dropna().sort_values("id")
     previous = ordered.groupby("key")["state"].shift()
-    changes = (previous.notna() & (previous != ordered["state"])).groupby(ordered["key"]).cumsum()
-    result = ranking.with_changes(spark.createDataFrame(skewed.dropna()), "state", ["id"], ["key"])
-    assert_same_rows(result, ordered.assign(previous=previous, changes=changes))
+    result = ranking.with_previous(spark.createDataFrame(skewed.dropna()), "state", ["id"], ["key"])
+    assert_same_rows(result, ordered.assign(previous=previous))
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
