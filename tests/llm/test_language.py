@@ -81,3 +81,31 @@ def test_a_mass_of_copies_does_not_crowd_its_language_out_of_the_sample(spark, m
     again = train_language_model(table(spark, [*TRAINING, *copies], LABELLED), sample_size=90, steps=150)
     assert again.languages == model.languages
     assert all(map(np.array_equal, again.network.parameters, model.network.parameters))
+
+
+def test_windows_and_filters_equal_plain_loops():
+    network = ByteNetwork.random((1, 2, 3, 5), 2, 3, np.random.default_rng(0))
+
+    def classified(window: bytes) -> np.ndarray:
+        pooled = [
+            max(sum(row[byte, unit] for row, byte in zip(bank, window[start:])) for start in range(129 - len(bank)))
+            for bank in network.filters
+            for unit in range(2)
+        ]
+        odds = np.exp(np.maximum(pooled + network.bias, 0) @ network.weights + network.intercept)
+        return odds / odds.sum()
+
+    def averaged(text: bytes) -> np.ndarray:
+        windows = [text[start : start + 128] for start in range(0, len(text), 124)]
+        return sum(len(window[:124]) * classified(window.ljust(128)) for window in windows) / len(text)
+
+    texts = ["", "A", "x" * 123, "y" * 124, prose(0, 90, "fi").title()]
+    found = LanguageModel(("a", "b", "c"), network).probabilities(pa.array(texts))
+    np.testing.assert_allclose(found, [averaged(f" {text.lower()}".encode()) for text in texts], rtol=1e-6)
+
+
+def test_equal_scores_go_to_the_first_language(spark):
+    network = ByteNetwork.random((1,), 2, 2, np.random.default_rng(0))
+    network.weights[:] = 0
+    found = identify_languages(table(spark, [(1, "any text")]), LanguageModel(("de", "en"), network))
+    assert found.collect() == [(1, "de", 0.5)]

@@ -7,6 +7,7 @@ from fractions import Fraction
 import pytest
 
 from cohortwise import runtime
+from cohortwise.llm import quality
 from cohortwise.llm.quality import (
     COUNTS,
     RiskLimit,
@@ -82,6 +83,29 @@ def test_cutoffs_apply_only_where_the_holdout_certifies_them(spark, monkeypatch)
     assert kept.columns == documents.columns and bag(kept.select("doc_id", "text", "lang").collect()) == bag(expected)
 
 
+def certified_cutoffs(spark, monkeypatch, ladder: list[int], texts: list[tuple[str, int, int]]) -> dict[str, int]:
+    """Test a given ladder for one rule on held-out texts, each given as its stratum, signal and label."""
+    monkeypatch.setattr(quality, "_ladder", lambda _: [[cutoff] for cutoff in ladder])
+    rows = [(doc_id, *text) for doc_id, text in enumerate(texts)]
+    labels = local_table(spark, rows, "doc_id bigint, name string, signal int, quality int")
+    keys = ("doc_id", "struct(doc_id AS text_hash) AS key", "struct(name) AS stratum")
+    measured = labels.selectExpr(*keys, "false AS base_failed", "array(signal) AS signals")
+    found = calibrate(measured, labels, RiskLimit(proposal_share=1e-12))
+    return dict(found.selectExpr("stratum.name", "cutoffs[0]").collect())
+
+
+def test_evidence_that_suffices_for_one_stratum_does_not_for_two(spark, monkeypatch):
+    """No rejection among 60 good texts has a p-value of 0.046, and none among 72 has 0.0249."""
+    assert certified_cutoffs(spark, monkeypatch, [50], [("a", 0, 1)] * 60) == {"a": 50}
+    assert certified_cutoffs(spark, monkeypatch, [50], [("a", 0, 1)] * 60 + [("b", 0, 1)] * 72) == {"b": 50}
+
+
+def test_the_climb_ends_at_the_first_failure_and_ties_stay_on_the_lower_rung(spark, monkeypatch):
+    """The last rung would be perfect, but the one before it rejects every good text."""
+    texts = [("a", 20, 1)] * 100 + [("a", 60, 0)] * 10
+    assert certified_cutoffs(spark, monkeypatch, [90, 80, 10, 40], texts) == {"a": 90}
+
+
 def test_without_labels_only_the_base_rules_apply_and_no_python_runs(spark):
     documents = table(spark, [(1, prose(1, 60).upper(), "en"), (2, "short", "en")], DOCUMENTS)
     judged = judge_quality(documents, table(spark, [], LABELS))
