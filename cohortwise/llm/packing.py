@@ -1,58 +1,74 @@
 """Training batches from length buckets whose boundaries waste the least padding."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortwise.functions.arrays import ranges
 from cohortwise.functions.sql import random_key
-from cohortwise.llm.batches import offsets_of
-from cohortwise.llm.token_counts import token_lengths
+from cohortwise.llm.batches import list_array, offsets_of, text_bytes, text_slices
+from cohortwise.llm.chunks import SLICE_BYTES, Encoder, with_end_id
+from cohortwise.llm.documents import fanned_out, whole_text
 from cohortwise.operators.ranking import with_row_number
 from cohortwise.runtime import local_table, stage
 
 
-def pack_documents(documents: DataFrame, tokenizer_path: str, **settings: int) -> DataFrame:
-    """Measure every whole text, with one end token, and apply :func:`pack_by_length`. Null counts as empty."""
-    lengths = token_lengths(documents, tokenizer_path)
-    return pack_by_length(lengths.withColumn("n_tokens", F.col("n_tokens") + 1), **settings)
+@dataclass(frozen=True)
+class Batching:
+    """The settings of packing, which its functions take by name."""
 
+    max_length: int = 4096
+    n_buckets: int = 16
+    token_budget: int = 65_536
+    seed: int = 0
 
-def pack_by_length(
-    lengths: DataFrame, max_length: int = 4096, n_buckets: int = 16, token_budget: int = 65_536, seed: int = 0
-) -> DataFrame:
+    def __post_init__(self):
+        if not 0 < self.max_length <= self.token_budget or self.n_buckets < 1:
+            raise ValueError("Packing needs a bucket and a token budget that holds the longest sequence")
+
+
+def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 2, **settings: int) -> DataFrame:
+    """Encode every whole text, with ``end_id`` after it, and place it as :func:`pack_by_length` does. Null is empty.
+
+    Each sequence also has its ``ids``, without padding. In the order of ``token_start``, those of a document join up
+    to its encoding. Texts are encoded once; only lengths are sorted, and the ids are joined to their places.
+    """
+    batching = Batching(**settings)
+    sequences = stage(_encoded_sequences(documents, tokenizer_path, end_id, batching.max_length))
+    places = _placed(sequences.drop("packed"), batching)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            data, offsets = text_bytes(batch["packed"])[0], offsets_of(batch["n_tokens"].to_numpy())
+            ids = data.view(f"<u{len(data) // offsets[-1]}").astype(np.int32)
+            yield batch.drop_columns("packed").append_column("ids", list_array(ids, offsets))
+
+    joined = places.hint("shuffle_hash").join(sequences.select("sequence", "packed"), "sequence").drop("sequence")
+    return joined.mapInArrow(unpack, f"{joined.drop('packed').schema.toDDL()}, ids array<int>")
+
+
+def pack_by_length(lengths: DataFrame, **settings: int) -> DataFrame:
     """Place documents, given as ``doc_id`` and ``n_tokens``, in batches of equally padded sequences.
 
     A document longer than ``max_length`` becomes several sequences, so no token is lost. One whose length is
     null or 0 becomes one empty sequence. The result has a row per sequence: ``doc_id``, its ``token_start`` in the
     document, ``n_tokens``, ``bucket``, the bucket's ``padded_length``, ``batch_id`` and ``slot`` in the batch.
 
-    A batch holds as many sequences of one bucket as fit in ``token_budget``, padding included; only the last
-    batch of a bucket holds fewer. Sequences are dealt in an order drawn from ``seed`` that does not depend on
-    the layout of the table. Only the histogram, of at most ``max_length`` + 1 rows, is collected.
+    There are at most ``n_buckets`` buckets. A batch holds as many sequences of one as fit in ``token_budget``, padding
+    included; only the last batch of a bucket holds fewer. Sequences are dealt in an order drawn from ``seed`` that
+    does not depend on the layout of the table. Only the histogram, of at most ``max_length`` + 1 rows, is collected.
     """
-    if not 0 < max_length <= token_budget or n_buckets < 1:
-        raise ValueError("Packing needs a bucket and a token budget that holds the longest sequence")
+    batching = Batching(**settings)
     sequences = stage(
         lengths.selectExpr("doc_id", "bigint(greatest(n_tokens, 0)) AS total")
-        .selectExpr("*", f"explode(sequence(0L, greatest(total - 1, 0), {max_length}L)) AS token_start")
-        .selectExpr("doc_id", "token_start", f"least(total - token_start, {max_length}) AS n_tokens")
-    )
-    histogram = sorted(sequences.groupBy("n_tokens").count().collect())
-    schema = "n_tokens bigint, bucket int, padded_length bigint, capacity bigint, first_row bigint, first_batch bigint"
-    buckets = local_table(lengths.sparkSession, _bucket_rows(histogram, n_buckets, token_budget), schema)
-    draw = F.expr(random_key(seed, "doc_id", "token_start"))
-    order = ["bucket", draw, "doc_id", "token_start", "n_tokens"]
-    return with_row_number(sequences.join(F.broadcast(buckets), "n_tokens"), "row", order).selectExpr(
-        "doc_id",
-        "token_start",
-        "n_tokens",
-        "bucket",
-        "padded_length",
-        "first_batch + (row - first_row) DIV capacity AS batch_id",
-        "int((row - first_row) % capacity) AS slot",
+        .selectExpr("*", f"explode(sequence(0L, greatest(total - 1, 0), {batching.max_length}L)) AS token_start")
+        .selectExpr("doc_id", "token_start", f"least(total - token_start, {batching.max_length}) AS n_tokens")
     )
+    return _placed(sequences, batching)
 
 
 def optimal_buckets(lengths: np.ndarray, counts: np.ndarray, n_buckets: int) -> list[slice]:
@@ -74,13 +90,49 @@ def optimal_buckets(lengths: np.ndarray, counts: np.ndarray, n_buckets: int) ->
     return runs[::-1]
 
 
-def _bucket_rows(histogram: Sequence[tuple[int, int]], n_buckets: int, token_budget: int) -> list[tuple]:
+def _encoded_sequences(documents: DataFrame, tokenizer_path: str, end_id: int, max_length: int) -> DataFrame:
+    """Number the sequences. Their ids are ``packed`` as bytes, which store and shuffle much faster than lists."""
+    encoder = Encoder(documents.sparkSession, tokenizer_path)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = encoder.table()
+        id_type = np.promote_types(table.vocabulary.id_type, np.min_scalar_type(end_id)).newbyteorder("<")
+        for batch in text_slices(batches, SLICE_BYTES):
+            ids = with_end_id(table.encode(batch["text"]), end_id)
+            counts = -(-ids.value_lengths().to_numpy() // max_length)
+            owners, starts = np.repeat(np.arange(len(batch)), counts), max_length * ranges(0, counts)
+            cuts = np.append(ids.offsets.to_numpy()[owners] + starts, len(ids.values))
+            buffers = (cuts * id_type.itemsize).astype(np.int32), ids.values.to_numpy().astype(id_type)
+            packed = pa.Array.from_buffers(pa.binary(), len(owners), [None, *map(pa.py_buffer, buffers)])
+            place = {"doc_id": batch["doc_id"].take(owners), "token_start": starts, "n_tokens": np.diff(cuts)}
+            yield pa.record_batch(place | {"packed": packed})
+
+    texts = fanned_out(documents).select("doc_id", whole_text())
+    sequences = texts.mapInArrow(encode, "doc_id bigint, token_start bigint, n_tokens bigint, packed binary")
+    return sequences.withColumn("sequence", F.monotonically_increasing_id())
+
+
+def _placed(sequences: DataFrame, batching: Batching) -> DataFrame:
+    histogram = sorted(sequences.groupBy("n_tokens").count().collect())
+    schema = "n_tokens bigint, bucket int, padded_length bigint, capacity bigint, first_row bigint, first_batch bigint"
+    buckets = local_table(sequences.sparkSession, _bucket_rows(histogram, batching), schema)
+    order = ["bucket", F.expr(random_key(batching.seed, "doc_id", "token_start")), *sequences.columns]
+    return with_row_number(sequences.join(F.broadcast(buckets), "n_tokens"), "row", order).selectExpr(
+        *sequences.columns,
+        "bucket",
+        "padded_length",
+        "first_batch + (row - first_row) DIV capacity AS batch_id",
+        "int((row - first_row) % capacity) AS slot",
+    )
+
+
+def _bucket_rows(histogram: Sequence[tuple[int, int]], batching: Batching) -> list[tuple]:
     """Give each length its bucket, with the bucket's batch size and its first row and batch numbers."""
     lengths, counts = np.array(histogram, dtype=np.int64).reshape(-1, 2).T
     rows, first_row, first_batch = [], 1, 0
-    for bucket, run in enumerate(optimal_buckets(lengths, counts, n_buckets)):
+    for bucket, run in enumerate(optimal_buckets(lengths, counts, batching.n_buckets)):
         padded_length, size = int(lengths[run][-1]), int(counts[run].sum())
-        capacity = token_budget // max(padded_length, 1)
+        capacity = batching.token_budget // max(padded_length, 1)
         rows += [(length, bucket, padded_length, capacity, first_row, first_batch) for length in lengths[run].tolist()]
         first_row += size
         first_batch += -(-size // capacity)

@@ -8,7 +8,7 @@ probability is split over the strata by Bonferroni's rule, so the guarantee hold
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.functions.sql import literal, random_fraction
@@ -30,6 +30,8 @@ RULES = {
 # The rungs of the ladder: how many bad documents a cutoff must catch to be worth the loss of one good one.
 _EXCHANGE_RATES = (1e12, 64.0, 16.0, 4.0, 1.0)
 
+_REPEAT_WORDS = "size(array_distinct(flatten(transform(repeats, i -> array(i, i + 1, i + 2)))))"
+_BASE_FAILED = "n_words < 50 OR 100L * n_repeat_words > 50L * n_words"
 _BREAKS_A_RULE = "array_contains(zip_with(signals, cutoffs, (signal, cutoff) -> signal > cutoff), true)"
 
 
@@ -74,6 +76,16 @@ def keep_quality(
     return rows.join(join_side(rejected), ["key", "stratum"], "left_anti").select("document.*")
 
 
+def recheck_base_rules(rows: DataFrame, is_changed: Column) -> DataFrame:
+    """Drop the rows whose ``text`` is changed and now fails the base rules. The other texts are not read again."""
+    texts = rows.select(F.struct("*").alias("row"), words(F.when(is_changed, whole_text())).alias("words"))
+    counts = f"inline(array(struct(array_size(words) AS n_words, {_REPEAT_WORDS} AS n_repeat_words)))"
+
+    # Filters do not pass a generator, so the words are split and sorted only once.
+    counted = _with_repeats(texts).selectExpr("row", counts)
+    return counted.where(f"n_words IS NULL OR NOT ({_BASE_FAILED})").select("row.*")
+
+
 def measure_quality(documents: DataFrame, stratum: str = "lang") -> DataFrame:
     """Count, for every whole text, what the rules look at, and store the result. A null text counts as empty.
 
@@ -90,7 +102,7 @@ def measure_quality(documents: DataFrame, stratum: str = "lang") -> DataFrame:
         "word_chars": "length(concat_ws('', words))",
         "n_symbols": "regexp_count(unusual, '[#*$%&|<>]')",
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
-        "n_repeat_words": "size(array_distinct(flatten(transform(repeats, i -> array(i, i + 1, i + 2)))))",
+        "n_repeat_words": _REPEAT_WORDS,
         "n_lines": "size(lines)",
         "n_capitals": r"regexp_count(unusual, r'\p{Lu}')",
         "n_non_letters": r"regexp_count(unusual, r'[^\p{L}\p{M}]')",
@@ -109,7 +121,7 @@ def measure_quality(documents: DataFrame, stratum: str = "lang") -> DataFrame:
             "key",
             "stratum",
             *COUNTS,
-            "n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed",
+            f"{_BASE_FAILED} AS base_failed",
             f"array({signals}) AS signals",
         )
     )
@@ -120,7 +132,8 @@ def calibrate(measured: DataFrame, labels: DataFrame, risk: RiskLimit = RiskLimi
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good. Null labels are ignored, and a text that is labelled both
     ways counts as good. Copies of a text count once, since they are no independent evidence, and texts that
-    fail the base rules not at all. Of the certified rungs, the one with the fewest held-out errors is taken.
+    fail the base rules not at all. Of the certified rungs, the one with the fewest held-out errors is taken, and
+    the lowest of those.
     """
     truth = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.expr("bool_or(quality = 1) AS good"))
     texts = stage(

@@ -26,7 +26,7 @@ from cohortwise.runtime import new_folder
 
 
 def length_buckets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Batch all documents in 16 optimal length buckets, with sequences of up to 4,096 and batches of 65,536 tokens."""
+    """Batch all documents' ids in 16 optimal length buckets, as sequences of up to 4,096 in batches of 65,536."""
     return pack_documents(_table(spark, sf_dir, "documents"), tokenizer_file(PIECE_MODEL))
 
 

@@ -1,7 +1,8 @@
 """From raw documents to training batches: filter by language and quality, deduplicate lines and texts, and pack.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder, and works on all that the stage
-before it kept. All but the last return the columns of ``docs``.
+before it kept. All but the last return the columns of ``docs``, whatever they are called. Every stage reads whole
+texts of any length, treats a row with a null id like any other, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,39 +11,55 @@ from pyspark.sql import functions as F
 from cohortwise.llm.jaccard import JaccardJoin
 from cohortwise.llm.language import keep_languages, train_language_model
 from cohortwise.llm.packing import pack_documents
-from cohortwise.llm.quality import keep_quality
+from cohortwise.llm.quality import keep_quality, recheck_base_rules
 from cohortwise.llm.templates import TemplateTree, drop_recurring_lines
 from cohortwise.llm.vocabularies import PIECE_MODEL, tokenizer_file
-from cohortwise.runtime import stage
+from cohortwise.sources.output import OutputFolder
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely than not in one language of those that the corpus is labelled with."""
+    """Keep the documents that are more likely than not in one language of those that the corpus is labelled with.
+
+    A text that is null or has no letter goes. A row without ``lang`` is judged too. Repeated rows fare alike.
+    """
     return keep_languages(docs, train_language_model(docs), min_score=0.5)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the base rules and the cutoffs certified on the table ``labels``."""
+    """Keep the documents that pass the base rules and the cutoffs certified on the table ``labels``.
+
+    A null or empty text goes, and one right at a cutoff stays. A null ``lang`` is a stratum. Repeated rows fare alike.
+    """
     return keep_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the lines of recurring templates and update ``n_chars``. Near copies stay whole for the next stage."""
-    document = F.col("document").withField("text", F.col("text"))
+    """Drop the lines of recurring templates and update ``n_chars``. Near copies stay whole for the next stage.
+
+    A document that loses lines must pass the base quality rules again, so one that is emptied or left with under 50
+    words goes. Any other stays, also if it is null or empty. Repeated rows count as one text and fare alike.
+    """
+    is_changed, document = F.col("n_dropped") > 0, F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
+        n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("document.n_chars"))
         document = document.withField("n_chars", n_chars)
-    cleaned = drop_recurring_lines(docs, TemplateTree(spare_copies=True))
+    cleaned = recheck_base_rules(drop_recurring_lines(docs, TemplateTree(spare_copies=True)), is_changed)
     return cleaned.select(document.alias("document")).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by a Jaccard similarity of 0.8 between five-word shingles."""
+    """Keep one document of each group linked by a Jaccard similarity of 0.8 or more between five-word shingles.
+
+    The smallest id stays, null ids last, and of repeated rows one. A text without a word links with nothing and stays.
+    """
     return JaccardJoin(docs, n_words=5, threshold=0.8).survivors()
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every document in a batch of one length bucket."""
+    """Return every document's token ``ids`` as sequences, each with its place in a batch of one length bucket.
+
+    A long text becomes several sequences, and a null or empty one its end id alone. Every repeated row is packed.
+    """
     return pack_documents(docs, tokenizer_file(PIECE_MODEL))
 
 
@@ -55,9 +72,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, writing each result as Parquet and reading it for the next."""
+def run(spark: SparkSession, sf_dir: str, output_path: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``, and return the batches.
+
+    Each result is written as ``<stage>.parquet`` and read for the next stage: in ``output_path``, where it replaces
+    that of an earlier run, or else in a new scratch folder.
+    """
+    output = OutputFolder(spark, output_path) if output_path else OutputFolder.scratch(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        docs = output.write_parquet(f"{name}.parquet", apply(spark, docs, sf_dir))
     return docs

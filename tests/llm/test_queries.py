@@ -1,15 +1,23 @@
 """The ready-made queries and the pipeline, on stored tables."""
 
+from collections import Counter, defaultdict
+from hashlib import sha256
+from zlib import crc32
+
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import sentencepiece
+import tokenizers
 
 import corpus_pipeline
 from cohortwise.llm import queries, queries_sql
+from cohortwise.llm.vocabularies import PIECE_MODEL, WORD_MODEL, tokenizer_file
 from cohortwise.runtime import stage
-from tests.llm.corpus import bag, edited, prose, table
+from tests.llm.corpus import ODD_TEXTS, bag, edited, prose, table
 
 TABLES = ("documents", "labels", "embeddings", "benchmark")
 QUERIES = [
@@ -30,6 +38,23 @@ QUERIES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def pieces() -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
+
+
+def digest(text: str) -> str:
+    return sha256(text.encode()).hexdigest()
+
+
+def joined_ids(batches) -> dict[int, list[int]]:
+    documents = defaultdict(list)
+    for sequence in sorted(batches.collect()):
+        assert (sequence.token_start, sequence.n_tokens) == (len(documents[sequence.doc_id]), len(sequence.ids))
+        documents[sequence.doc_id] += sequence.ids
+    return documents
+
+
 @pytest.mark.parametrize(
     ("query", "definition"),
     [
@@ -50,11 +75,16 @@ def test_queries_match_their_sql(spark, data_dir, query, definition):
     assert bag(query(spark, str(folder)).select(expected.columns).collect()) == bag(expected.fetchall())
 
 
-def test_held_out_documents_get_their_language(spark, data_dir):
+def test_held_out_documents_get_their_language_whatever_their_label(spark, data_dir, tmp_path):
     folder = data_dir / "sf0.001"
     found = queries.language_id(spark, str(folder)).toPandas().merge(pd.read_parquet(folder / "documents.parquet"))
     assert 0.15 < found.held_out.mean() < 0.35 and (found.lang == found.lang_pred)[found.held_out].mean() >= 0.95
 
+    relabelled = found[["doc_id", "text"]].assign(lang=found.lang.mask(found.held_out, "xx"))
+    relabelled.to_parquet(tmp_path / "documents.parquet")
+    again = found[["doc_id"]].merge(queries.language_id(spark, str(tmp_path)).toPandas())
+    pd.testing.assert_frame_equal(again, found[again.columns])
+
 
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_empty_results(spark, data_dir, tmp_path, query):
@@ -64,14 +94,16 @@ def test_empty_tables_give_empty_results(spark, data_dir, tmp_path, query):
     assert query(spark, str(tmp_path)).collect() == []
 
 
-def test_each_pipeline_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
+def test_each_pipeline_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, pieces):
     """The junk, copies and boilerplate are made up, each kind for one stage."""
-    clean = {doc_id: prose(doc_id, 150) for doc_id in range(150)}
+    clean = {doc_id: prose(doc_id, 150) for doc_id in range(149)} | {149: prose(149, 30_000)}
     shouted = {doc_id: prose(doc_id, 80).upper() for doc_id in range(200, 230)}
     copies = {300: clean[1]} | {doc_id: edited(clean[0], doc_id, 1) for doc_id in range(301, 310)}
     footed = {doc_id: clean[doc_id] + f"\nPage {doc_id} of the archive" for doc_id in range(10, 30)}
     odd = {400: "12 34 " * 50, 401: None, 402: "short"}
-    texts = [*(clean | shouted | copies | footed | odd).items(), (2, clean[2])]
+    passage = prose(500, 60, line_words=60)
+    hollow = {40: f"{clean[40]}\n{passage}", 500: passage, 501: f"{passage}\n{prose(501, 40)}"}
+    texts = [*(clean | shouted | copies | footed | odd | hollow).items(), (2, clean[2])]
     rows = [(doc_id, text, "en", text and len(text)) for doc_id, text in texts]
     docs = table(spark, rows, "doc_id bigint, text string, lang string, n_chars bigint")
     labels = {"doc_id": [*clean, *shouted], "quality": [1] * len(clean) + [0] * len(shouted)}
@@ -81,6 +113,37 @@ def test_each_pipeline_stage_takes_effect_and_clean_documents_stay(spark, tmp_pa
     for _, apply in corpus_pipeline.STAGES[:-1]:
         docs = stage(apply(spark, docs, str(tmp_path)))
         counts.append(docs.count())
-    assert docs.dtypes == columns and counts == [192, 161, 161, 150]
+    assert docs.dtypes == columns and counts == [194, 163, 161, 150]
     assert sorted(docs.select("doc_id", "text", "n_chars").collect()) == [(*row, len(row[1])) for row in clean.items()]
-    assert {row.doc_id for row in corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()} == clean.keys()
+    batches = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
+    assert joined_ids(batches) == {doc_id: [*pieces.encode(text), pieces.eos_id()] for doc_id, text in clean.items()}
+
+
+def test_the_pipeline_keeps_every_stage_in_a_named_folder(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", lambda _, docs, __: docs.where("doc_id % 2 = 0"))])
+    result = corpus_pipeline.run(spark, str(data_dir / "sf0.001"), str(tmp_path))
+    assert result.count() == len(pd.read_parquet(tmp_path / "even.parquet")) > 0
+
+
+def test_token_queries_equal_the_tokenizer_libraries(spark, tmp_path, pieces):
+    texts = [prose(0, 3000), *ODD_TEXTS, prose(1, 40, "de"), prose(1, 40, "de")]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    folder, texts = str(tmp_path), [text or "" for text in texts]
+
+    encoded = {doc_id: [*pieces.encode(text), pieces.eos_id()] for doc_id, text in enumerate(texts)}
+    assert joined_ids(queries.length_buckets(spark, folder)) == encoded
+    lengths = Counter(len(ids) - 1 for ids in encoded.values())
+    assert dict(queries.token_counts(spark, folder).select("n_tokens", "n_docs").collect()) == lengths
+    assert sorted(queries.piece_round_trip(spark, folder).collect()) == [
+        (doc_id, len(ids), digest(" ".join(map(str, ids))), digest(pieces.decode(ids)))
+        for doc_id, ids in encoded.items()
+    ]
+
+    words = tokenizers.Tokenizer.from_file(tokenizer_file(WORD_MODEL))
+    stored = [np.array([*words.encode(text, add_special_tokens=False).ids, 1], "<u4") for text in texts]
+    assert sorted(queries.token_files(spark, folder).collect()) == [
+        (doc_id, sum(map(len, stored[:doc_id])), len(ids), crc32(ids)) for doc_id, ids in enumerate(stored)
+    ]
+    assert sorted(queries.balanced_shards(spark, folder).select("doc_id", "size", "text_crc32").collect()) == [
+        (doc_id, len(text.encode()) + 1, crc32(text.encode())) for doc_id, text in enumerate(texts)
+    ]
