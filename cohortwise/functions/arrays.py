@@ -73,6 +73,18 @@ def sums_by(labels: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     return np.array([np.bincount(labels, part, count) for part in values.T]).T
 
 
+def added_up(cells: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the distinct cells of a histogram in order, with their sums; a dense array serves if it is small."""
+    if len(cells) == 0:
+        return cells, counts
+    if size < 16 * len(cells):
+        sums = np.bincount(cells, counts)
+        filled = np.flatnonzero(sums > 0)
+        return filled, sums.take(filled)
+    filled, place = np.unique(cells, return_inverse=True)
+    return filled, np.bincount(place, counts)
+
+
 def pairwise_squares(left: np.ndarray, right: np.ndarray, origin: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """Yield squared distances from slices of ``left`` to all of ``right``, by one matrix product each.
 

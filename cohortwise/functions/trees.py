@@ -1,10 +1,10 @@
-"""Decision trees over binned features that store only the nodes reached and the classes present."""
+"""Decision trees that store only the nodes reached and the classes present."""
 
 from typing import NamedTuple
 
 import numpy as np
 
-from cohortwise.functions.arrays import ranges, row_slices
+from cohortwise.functions.arrays import ranges
 
 # The cut of a leaf, which no bin exceeds.
 NO_CUT = np.iinfo(np.int32).max
@@ -14,9 +14,8 @@ _LEAST_GAIN = 1e-9
 
 
 class Leaves(NamedTuple):
-    """The leaves of one tree. By feature: the bins that lead to each, and the share of training weight that does."""
+    """By leaf and feature: values above ``low`` and up to ``high`` lead to it, with this ``share`` of the weight."""
 
-    node: np.ndarray
     low: np.ndarray
     high: np.ndarray
     share: np.ndarray
@@ -25,8 +24,9 @@ class Leaves(NamedTuple):
 class Trees(NamedTuple):
     """Some trees in shared arrays with an entry per node.
 
-    A row goes to ``left`` + 1 if its bin of the node's ``feature`` is above the ``cut``, else to ``left``, which for
-    a leaf is the leaf itself. A leaf's classes and their shares lie in ``classes`` and ``shares`` from its ``first``.
+    A row goes to ``left`` + 1 if its value of the node's ``feature`` is above the ``cut``, else to ``left``, which for
+    a leaf is the leaf itself. Cuts are whole bin numbers, or real thresholds. A leaf's classes and their shares lie in
+    ``classes`` and ``shares`` from its ``first``.
     """
 
     roots: np.ndarray
@@ -39,10 +39,10 @@ class Trees(NamedTuple):
     classes: np.ndarray | None = None
     shares: np.ndarray | None = None
 
-    def reached(self, bins: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    def reached(self, rows: np.ndarray, roots: np.ndarray) -> np.ndarray:
         """Return the leaf that each row (columns) reaches from each given root (rows)."""
-        node = np.repeat(roots[:, None], len(bins), axis=1)
-        flat, row_starts = np.ascontiguousarray(bins, dtype=np.int32).ravel(), np.arange(len(bins)) * bins.shape[1]
+        node = np.repeat(roots[:, None], len(rows), axis=1)
+        flat, row_starts = np.ascontiguousarray(rows, self.cut.dtype).ravel(), np.arange(len(rows)) * rows.shape[1]
         for _ in range(self.depth):
             node = self.left.take(node) + (flat.take(row_starts + self.feature.take(node)) > self.cut.take(node))
         return node
@@ -53,25 +53,23 @@ class Trees(NamedTuple):
         entries = ranges(self.first.take(leaves), counts)
         return np.repeat(np.arange(len(leaves)), counts), self.classes.take(entries), self.shares.take(entries)
 
-    def votes(self, bins: np.ndarray, n_classes: int) -> np.ndarray:
-        """Sum, by row and class, the shares of the leaves that binned rows reach."""
-        total = np.zeros(len(bins) * n_classes)
-        for part in row_slices(len(self.roots), len(bins)):
-            places, classes, shares = self.contents(self.reached(bins, self.roots[part]).ravel())
-            np.add.at(total, places % len(bins) * n_classes + classes, shares)
-        return total.reshape(len(bins), n_classes)
-
-    def leaves(self, root: int, width: int) -> Leaves:
-        """Walk one tree from the top and describe its leaves."""
-        found = Leaves(np.array([root]), np.zeros((1, width), int), np.full((1, width), NO_CUT), np.ones((1, width)))
-        while len(inner := np.flatnonzero(self.left[found.node] != found.node)):
-            parent, added = found.node[inner], len(found.node) + np.arange(len(inner))
-            found, feature = Leaves(*(np.concatenate([part, part[inner]]) for part in found)), self.feature[parent]
-            found.high[inner, feature], found.low[added, feature] = self.cut[parent], self.cut[parent] + 1
-            for rows, child in ((inner, self.left[parent]), (added, self.left[parent] + 1)):
-                found.node[rows] = child
-                found.share[rows, feature] *= self.weight[child] / self.weight[parent]
-        return found
+    def parents(self) -> np.ndarray:
+        """Return each node's parent; -1 for a root."""
+        parents, inner = np.full(len(self.left), -1), np.flatnonzero(self.left != np.arange(len(self.left)))
+        parents[self.left[inner]] = parents[self.left[inner] + 1] = inner
+        return parents
+
+    def paths(self, leaves: np.ndarray, parents: np.ndarray, width: int) -> Leaves:
+        """Climb from some leaves to their roots, and describe the way."""
+        low, high, share = (np.full((len(leaves), width), value) for value in (-np.inf, np.inf, 1.0))
+        rows, node = np.arange(len(leaves)), leaves
+        while (climbs := parents[node] >= 0).any():
+            rows, child, node = rows[climbs], node[climbs], parents[node[climbs]]
+            at, is_right = (rows, self.feature[node]), child > self.left[node]
+            low[at] = np.maximum(low[at], np.where(is_right, self.cut[node], -np.inf))
+            high[at] = np.minimum(high[at], np.where(is_right, np.inf, self.cut[node]))
+            share[at] *= self.weight[child] / self.weight[node]
+        return Leaves(low, high, share)
 
 
 def best_splits(cells: np.ndarray, weights: np.ndarray, shape: tuple[int, ...]) -> tuple[np.ndarray, ...]:

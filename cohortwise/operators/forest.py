@@ -8,25 +8,26 @@ and picks the splits.
 
 More clusters get deeper trees and finer bins. Trees are grown and applied in groups of bounded size,
 so no process holds more than one group, however many clusters there are.
+
+A full-depth forest grows this way only while a node is large. The bootstrap rows of each small node
+then go to one task, which finishes its subtree with exact splits.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
-from pyspark.ml.feature import Bucketizer
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.functions.arrays import CHUNK_ROWS, chunks, column, matrix, named, row_slices
-from cohortwise.functions.trees import NO_CUT, Trees, best_splits
-from cohortwise.operators.joins import join_skewed
-from cohortwise.operators.points import count_copies, distinct_points
-from cohortwise.runtime import checkpoint, concurrently, cores, partition_count, partitions_for
+from cohortwise.functions.arrays import CHUNK_ROWS, added_up, column, row_slices, smallest_per_group
+from cohortwise.functions.trees import Trees
+from cohortwise.operators.growth import Binning, Growth
+from cohortwise.operators.points import count_copies
+from cohortwise.runtime import TooLargeError, checkpoint, collect_bounded, concurrently, partitions_for
 
 FEWEST_BINS = 32
 LEAST_DEPTH = 7
@@ -34,30 +35,19 @@ LEAST_DEPTH = 7
 # A group has as many trees as hold about this many class shares in their leaves.
 GROUP_VALUES = 2_000_000
 
-_VOTES_AT_ONCE = 1 << 22
+# A tree is never divided, so it may hold at most this many.
+TREE_VALUES = 20_000_000
 
 
 @dataclass(frozen=True)
-class Binning:
-    """Upper bounds that cut each feature into bins."""
-
-    dims: Sequence[str]
-    thresholds: list[list[float]]
+class Unbinned:
+    """Stands in for a :class:`Binning` where trees cut the ``columns`` themselves."""
 
-    @property
-    def columns(self) -> list[str]:
-        """The names of the bin columns."""
-        return [f"_bin_{dim}" for dim in self.dims]
-
-    @property
-    def size(self) -> int:
-        """The most bins that any feature has."""
-        return 1 + max(map(len, self.thresholds))
+    columns: list[str]
 
     def apply(self, vectors: DataFrame) -> DataFrame:
-        """Add the bin columns."""
-        splits = [[-math.inf, *np.nextafter(bounds, np.inf).tolist(), math.inf] for bounds in self.thresholds]
-        return Bucketizer(splitsArray=splits, inputCols=list(self.dims), outputCols=self.columns).transform(vectors)
+        """Leave the vectors as they are."""
+        return vectors
 
 
 @dataclass(frozen=True)
@@ -68,256 +58,86 @@ class Forest:
     Gini decrease, averaged over the trees that split.
     """
 
-    binning: Binning
+    binning: Binning | Unbinned
     clusters: np.ndarray
     groups: list[Broadcast]
     n_trees: int
     base_values: np.ndarray
     importances: np.ndarray
 
+    def each_group(self) -> Iterator[Trees]:
+        """Yield the groups. A broadcast keeps its value once read, so several are loaded from their files in turn."""
+        for group in self.groups:
+            is_on_disk = len(self.groups) > 1 and group._path is not None
+            yield Trees(*(group.load_from_path(group._path) if is_on_disk else group.value))
+
+    def votes(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return all probabilities above 0, as the position of the row, that of the cluster, and the probability."""
+        cells, sums, width = np.empty(0, np.int64), np.empty(0), len(self.clusters)
+        for trees in self.each_group():
+            for part in row_slices(len(trees.roots), len(rows)):
+                places, classes, shares = trees.contents(trees.reached(rows, trees.roots[part]).ravel())
+                cells, sums = np.append(cells, places % len(rows) * width + classes), np.append(sums, shares)
+                cells, sums = added_up(cells, sums, len(rows) * width)
+        return *np.divmod(cells, width), sums / self.n_trees
+
     def with_prediction(self, vectors: DataFrame) -> DataFrame:
-        """Add ``predicted_cluster``, the most probable cluster. The votes of several groups meet in a shuffle."""
-        binned, names, clusters = self.binning.apply(vectors), self.binning.columns, self.clusters
-        if len(self.groups) > 1:
-            distinct = distinct_points(binned, names)
-            votes = self.averaged(distinct, ["vote"], lambda trees, bins: trees.votes(bins, len(clusters))[..., None])
-            winner = F.expr("min_by(target_cluster, struct(-vote, target_cluster)) AS predicted_cluster")
-            return join_skewed(binned, votes.groupBy(*names).agg(winner), names, sizes=distinct).drop(*names)
-        [group] = self.groups
+        """Add ``predicted_cluster``, the most probable cluster, ties to the lowest."""
 
         @F.arrow_udf("int")
-        def predict(*bins: pa.Array) -> pa.Array:
-            distinct, copy_of = np.unique(np.column_stack(bins).astype(np.int32), axis=0, return_inverse=True)
-            parts = row_slices(len(distinct), len(clusters), _VOTES_AT_ONCE)
-            winners = [Trees(*group.value).votes(distinct[part], len(clusters)).argmax(axis=1) for part in parts]
-            return pa.array(clusters[np.concatenate(winners)][copy_of], pa.int32())
-
-        return binned.withColumn("predicted_cluster", predict(*names)).drop(*names)
-
-    def averaged(
-        self,
-        binned: DataFrame,
-        figures: Sequence[str],
-        measure: Callable[[Trees, np.ndarray], np.ndarray],
-        with_zeros: bool = False,
-    ) -> DataFrame:
-        """Give stored, distinct rows a row per ``target_cluster`` with some figures, averaged over all trees.
-
-        ``measure`` sums the figures over the trees of one group, by row of bins, cluster and figure.
-        """
-        names, clusters, n_trees = self.binning.columns, self.clusters, self.n_trees
-        schema = ", ".join([binned.schema.toDDL(), "target_cluster int", *(f"{name} double" for name in figures)])
+        def predict(*inputs: pa.Array) -> pa.Array:
+            distinct, copy_of = np.unique(np.column_stack(inputs), axis=0, return_inverse=True)
+            voter, voted, votes = self.votes(distinct)
+            return pa.array(self.clusters[voted[smallest_per_group(voter, -votes)]][copy_of], pa.int32())
 
-        def under(group: Broadcast) -> DataFrame:
-            def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for table in chunks(batches):
-                    for part in row_slices(table.num_rows, len(clusters) * len(figures), _VOTES_AT_ONCE):
-                        bins, copy_of = np.unique(matrix(table[part], names).astype(int), axis=0, return_inverse=True)
-                        values = measure(Trees(*group.value), bins)[copy_of] / n_trees
-                        rows, classes = np.nonzero(values.any(axis=2) | with_zeros)
-                        added = {"target_cluster": clusters[classes]} | named(figures, values[rows, classes])
-                        own = table[part].take(rows)
-                        yield from pa.table([*own.columns, *added.values()], [*own.column_names, *added]).to_batches()
-
-            return binned.mapInArrow(run, schema)
-
-        parts = reduce(DataFrame.union, map(under, self.groups))
-        if len(self.groups) == 1:
-            return parts
-        return parts.groupBy(*binned.columns, "target_cluster").agg(*(F.sum(name).alias(name) for name in figures))
+        predicted = self.binning.apply(vectors).withColumn("predicted_cluster", predict(*self.binning.columns))
+        return predicted.drop(*(name for name in self.binning.columns if name not in vectors.columns))
 
 
 def fit_forest(
-    training: DataFrame, dims: Sequence[str], trees: int = 300, depth: int | None = None, seed: int = 42
+    training: DataFrame, dims: Sequence[str], trees: int = 300, depth: float | None = None, seed: int = 42
 ) -> Forest:
     """Fit a forest that predicts ``cluster`` from the vectors of all rows.
 
     By default trees may be half as deep again as a balanced tree with a leaf per cluster. There are
-    bins enough for two features to tell all clusters apart.
+    bins enough for two features to tell all clusters apart. With an infinite ``depth`` trees grow
+    until no split makes a leaf purer, so they grow with the table.
     """
-    spark = training.sparkSession
+    spark, per_cluster = training.sparkSession, count_copies(training, ["cluster"])
     sizes, binning = concurrently(
-        spark, count_copies(training, ["cluster"]).toArrow, lambda: _fit_binning(training, dims, FEWEST_BINS)
+        spark,
+        lambda: collect_bounded(per_cluster, "clusters", TREE_VALUES),
+        lambda: _fit_binning(training, dims, FEWEST_BINS),
     )
     if not sizes:
         raise ValueError("There are no clustered customers to train on")
     clusters, rows = np.sort(column(sizes, "cluster")).astype(np.int32), int(column(sizes, "weight").sum())
     depth = depth or max(LEAST_DEPTH, math.ceil(1.5 * math.log2(len(clusters))))
+    if (per_tree := min(rows, 2**depth * len(clusters))) > TREE_VALUES and depth == math.inf:
+        raise TooLargeError(f"A full-depth tree takes at most {TREE_VALUES:,} customers; train it on a sample")
     if (bins := math.ceil(4 * len(clusters) ** (1 / min(len(dims), 2)))) > FEWEST_BINS:
         binning = _fit_binning(training, dims, bins)
-    keys = [*binning.columns, "cluster"]
-    tasks = partitions_for(spark, min(rows, binning.size ** len(dims)), CHUNK_ROWS)
+    inputs = Unbinned(list(dims)) if depth == math.inf else binning
+    keys = list(dict.fromkeys([*binning.columns, *inputs.columns, "cluster"]))
+    tasks = partitions_for(spark, min(rows, binning.size ** len(dims)) if inputs is binning else rows, CHUNK_ROWS)
     counted = count_copies(binning.apply(training), keys)
     counted = checkpoint(counted.repartition(tasks, *keys).sortWithinPartitions(*keys))
 
     groups, decreases, base_values, n_trees = [], [], np.zeros(len(clusters)), 0
-    per_tree = min(rows, 2**depth * len(clusters))
     while lacking := trees - len(decreases):
         count = min(lacking, max(GROUP_VALUES // per_tree, 1))
-        growth = _Growth(binning, clusters, count, (seed, len(groups)))
-        growth.run(counted, depth)
-        grown = growth.finished()
+        growth = Growth(binning, clusters, count, (seed, len(groups)))
+        grown = growth.to_depth(counted, depth) if inputs is binning else growth.to_the_end(counted)
         groups.append(spark.sparkContext.broadcast(tuple(grown)))
         decreases.extend(growth.decrease)
         present = growth.class_counts[grown.roots] > 0
         base_values += (present / present.sum(axis=1, keepdims=True)).sum(axis=0)
         n_trees, per_tree = n_trees + len(grown.roots), max(len(grown.shares) // count, len(clusters))
     shares = [decrease / decrease.sum() for decrease in decreases if decrease.any()] or [np.zeros(len(dims))]
-    return Forest(binning, clusters, groups, max(n_trees, 1), base_values / max(n_trees, 1), np.mean(shares, axis=0))
+    return Forest(inputs, clusters, groups, max(n_trees, 1), base_values / max(n_trees, 1), np.mean(shares, axis=0))
 
 
 def _fit_binning(training: DataFrame, dims: Sequence[str], bins: int) -> Binning:
     """Bins are narrower in the tails, where small clusters tend to lie."""
     shares = ((1 - np.cos(np.linspace(0, np.pi, bins + 1)[1:-1])) / 2).tolist()
     return Binning(dims, [sorted(set(values)) for values in training.approxQuantile(dims, shares, 0.016 / bins)])
-
-
-class _Growth:
-    """One group of trees while it grows. A node is open while it is a leaf with several classes."""
-
-    def __init__(self, binning: Binning, clusters: np.ndarray, count: int, seed: tuple[int, int]) -> None:
-        self._binning, self._clusters, self._seed = binning, clusters, seed
-        self._tree_of = self._open = np.arange(count)
-        self._trees = Trees(self._open, 0, np.zeros(count, int), np.full(count, NO_CUT, np.int32), np.arange(count))
-        self._weight = np.zeros(count)
-        self._leaf, self._class, self._held = np.empty(0, int), np.empty(0, int), np.empty(0)
-        self.class_counts: np.ndarray | None = None
-        self.decrease = np.zeros((count, len(binning.dims)))
-
-    def run(self, counted: DataFrame, depth: int) -> None:
-        random, width = np.random.default_rng(self._seed), len(self._binning.dims)
-        while len(self._open) and self._trees.depth < depth:
-            options = random.random((len(self._open), width)).argsort(axis=1)[:, : math.ceil(math.sqrt(width))]
-            starts = np.searchsorted(self._tree_of[self._open], np.arange(len(self.decrease) + 1))
-            level = _Level(self._binning, self._clusters, self._trees, self._open, starts, options, self.class_counts)
-            self._extend(*level.choose(counted, self._seed))
-
-    def finished(self) -> Trees:
-        """A bootstrap of very few rows can come out empty; such a tree has no opinion and is left out."""
-        order = np.argsort(self._leaf, kind="stable")
-        return self._trees._replace(
-            roots=np.flatnonzero(self.class_counts.any(axis=1)),
-            weight=self._weight,
-            first=np.searchsorted(self._leaf[order], np.arange(len(self._weight) + 1)),
-            classes=self._class[order],
-            shares=(self._held / self._weight[self._leaf])[order],
-        )
-
-    def _extend(self, feature, cut, gain, side, label, count) -> None:
-        """Split the open nodes. ``side`` is twice a node's position among them, plus 1 on the right of its cut."""
-        trees, splits = self._trees, cut != NO_CUT
-        parents, children = self._open[splits], len(trees.left) + np.arange(2 * splits.sum())
-        trees.feature[parents], trees.cut[parents], trees.left[parents] = feature[splits], cut[splits], children[::2]
-        self._trees = trees._replace(
-            depth=trees.depth + 1,
-            feature=np.pad(trees.feature, (0, len(children))),
-            cut=np.pad(trees.cut, (0, len(children)), constant_values=NO_CUT),
-            left=np.append(trees.left, children),
-        )
-        np.add.at(self.decrease, (self._tree_of[self._open], feature), gain)
-        self._tree_of = np.append(self._tree_of, np.repeat(self._tree_of[parents], 2))
-
-        leaf = self._trees.left[self._open[side // 2]] + side % 2
-        if self.class_counts is None:
-            self.class_counts = np.zeros((len(self.decrease), len(self._clusters)))
-            np.add.at(self.class_counts, (self._tree_of[leaf], label), count)
-        held = count / self.class_counts[self._tree_of[leaf], label]
-        self._weight = np.pad(self._weight, (0, len(children)))
-        for nodes in (self._open[side // 2], leaf):
-            self._weight[nodes] = np.bincount(nodes, held)[nodes]
-        closed = ~np.isin(self._leaf, self._open)
-        self._leaf, self._class, self._held = (
-            np.append(old[closed], new) for old, new in ((self._leaf, leaf), (self._class, label), (self._held, held))
-        )
-        mixed = np.flatnonzero(np.bincount(leaf) > 1)
-        self._open = mixed[np.argsort(self._tree_of[mixed], kind="stable")]
-
-
-@dataclass(frozen=True)
-class _Level:
-    """The open ``nodes`` of a group, each tree's from its place in ``starts``, with the features they may split on."""
-
-    binning: Binning
-    clusters: np.ndarray
-    above: Trees
-    nodes: np.ndarray
-    starts: np.ndarray
-    options: np.ndarray
-    class_counts: np.ndarray | None
-
-    def choose(self, counted: DataFrame, seed: tuple[int, int]) -> list[np.ndarray]:
-        """Return each node's feature, cut and gain, and the bootstrap counts by side and class."""
-        kinds = dict(feature="bigint", cut="bigint", gain="double", side="bigint", label="bigint", count="double")
-        schema = ", ".join(["tree bigint", *(f"{name} array<{kind}>" for name, kind in kinds.items())])
-        tasks = min(len(self.above.roots), max(cores(counted.sparkSession), partition_count(counted)))
-        chosen = (
-            counted.mapInArrow(lambda batches: self._histograms(batches, seed), "tree int, cells binary, counts binary")
-            .repartitionById(tasks, "tree")
-            .groupBy("tree")
-            .applyInArrow(lambda table: self._split(table), schema)
-        )
-        table = chosen.toArrow().sort_by("tree")
-        return [table[name].combine_chunks().flatten().to_numpy() for name in kinds]
-
-    def _shape(self, tree: int) -> tuple[int, ...]:
-        """The shape of one tree's histogram: node, option, class and bin."""
-        nodes = int(self.starts[tree + 1] - self.starts[tree])
-        return nodes, self.options.shape[1], len(self.clusters), self.binning.size
-
-    def _histograms(self, batches: Iterable[pa.RecordBatch], seed: tuple[int, int]) -> Iterator[pa.RecordBatch]:
-        """The same generator on the same checkpointed rows repeats the bootstrap at every level and on retries."""
-        random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
-        _, tried, classes, size = self._shape(0)
-        position = np.full(len(self.above.left), -1)
-        position[self.nodes] = np.arange(len(self.nodes))
-        options = np.ascontiguousarray(self.options.T)
-        for table in chunks(batches):
-            bins = matrix(table, self.binning.columns).astype(int)
-            class_and_bin = (np.searchsorted(self.clusters, column(table, "cluster"))[:, None] * size + bins).ravel()
-            for part in row_slices(len(self.above.roots), len(bins)):
-                trees = self.above.roots[part]
-                drawn = random.poisson(column(table, "weight"), (len(trees), len(bins))).ravel()
-                node = position.take(self.above.reached(bins, trees)).ravel()
-                used = np.flatnonzero((node >= 0) & (drawn > 0))
-                ends = np.searchsorted(used, len(bins) * np.arange(len(trees) + 1))
-                owner = np.repeat(np.arange(len(trees)), np.diff(ends))
-                node, row_starts = node.take(used), (used - owner * len(bins)) * bins.shape[1]
-                cells = class_and_bin.take(row_starts + options.take(node, axis=1))
-                cells += ((node - self.starts[trees][owner]) * tried + np.arange(tried)[:, None]) * (classes * size)
-                counts = np.broadcast_to(drawn.take(used).astype(float), cells.shape)
-                packed = [
-                    _added_up(cells[:, start:stop].ravel(), counts[:, start:stop].ravel(), math.prod(self._shape(tree)))
-                    for tree, start, stop in zip(trees, ends, ends[1:])
-                ]
-                columns = ([values.tobytes() for values in side] for side in zip(*packed))
-                yield pa.record_batch([trees.astype(np.int32), *columns], ["tree", "cells", "counts"])
-
-    def _split(self, table: pa.Table) -> pa.Table:
-        """Choose one tree's splits, with rows weighted so that every class of its bootstrap weighs 1 in all."""
-        tree = table["tree"][0].as_py()
-        cells = np.frombuffer(b"".join(table["cells"].to_pylist()), np.int64)
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), float)
-        _, tried, classes, size = shape = self._shape(tree)
-        cells, counts = _added_up(cells, counts, math.prod(shape))
-        (node, option), label = np.divmod(cells // (classes * size), tried), cells // size % classes
-        totals = np.bincount(label, counts) / tried if self.class_counts is None else self.class_counts[tree]
-        best, cut, gain = best_splits(cells, counts / totals[label], shape)
-
-        taken = option == best[node]
-        sides = (2 * node + (cells % size > cut[node])) * classes + label
-        sides, counts = _added_up(sides[taken], counts[taken], 2 * len(cut) * classes)
-        found = {"feature": self.options[self.starts[tree] + np.arange(len(best)), best], "cut": cut, "gain": gain}
-        found |= {"side": sides // classes + 2 * self.starts[tree], "label": sides % classes, "count": counts}
-        return pa.table({"tree": [tree]} | {name: [values] for name, values in found.items()})
-
-
-def _added_up(cells: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return the distinct cells of a histogram in order, with their sums; a dense array serves if it is small."""
-    if len(cells) == 0:
-        return cells, counts
-    if size < 16 * len(cells):
-        sums = np.bincount(cells, counts)
-        filled = np.flatnonzero(sums > 0)
-        return filled, sums.take(filled)
-    filled, place = np.unique(cells, return_inverse=True)
-    return filled, np.bincount(place, counts)

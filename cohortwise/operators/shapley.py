@@ -4,81 +4,122 @@ A tree follows an absent feature down both branches in proportion to their train
 share of the prediction is then a product with one factor per feature, and depends on a row only
 through which features of the leaf's path the row satisfies. So each leaf gets a small table over
 those patterns, and explaining rows is a lookup and a matrix product.
+
+A leaf adds only to the clusters that it holds. A task therefore takes a few clusters at a time and
+visits just their leaves in all trees, which finishes their values without any shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortwise.functions.arrays import row_slices
-from cohortwise.functions.trees import NO_CUT, Leaves, Trees
+from cohortwise.functions.arrays import chunks, column, matrix, named, row_slices
+from cohortwise.functions.trees import Leaves, Trees
 from cohortwise.operators.forest import Forest
-from cohortwise.operators.points import distinct_points
+from cohortwise.operators.points import distinct_points, sum_over
+from cohortwise.runtime import spread, stage
+
+# A task explains so many rows together, for as many clusters as give so many values.
+ROWS_AT_ONCE = 8192
+VALUES_AT_ONCE = 1 << 22
 
 
 def shapley_values(forest: Forest, vectors: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each key and ``target_cluster`` its ``probability``, the ``base_value`` and ``phi1`` to ``phid``."""
-    classes, size, base_values = len(forest.clusters), forest.binning.size, forest.base_values
-    figures = ["probability", "base_value", *_phi_columns(forest)]
-
-    def explain(trees: Trees, bins: np.ndarray) -> np.ndarray:
-        bases = np.broadcast_to(base_values * len(trees.roots), (len(bins), classes))
-        return np.dstack([trees.votes(bins, classes), bases, _attributions(trees, bins, classes, size)])
-
-    binned = distinct_points(forest.binning.apply(vectors), [*keys, *forest.binning.columns])
-    return forest.averaged(binned, figures, explain, with_zeros=True).select(*keys, "target_cluster", *figures)
+    inputs = forest.binning.columns
+    figures = ["probability", "base_value", *(f"phi{number}" for number in range(1, len(inputs) + 1))]
+
+    def explain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _portions(chunks(batches)):
+            rows = matrix(table, inputs)
+            voter, voted, votes = forest.votes(rows)
+            for block, phi in _attributions(forest, rows):
+                probability, here = np.zeros(phi.shape[:2]), (block.start <= voted) & (voted < block.stop)
+                probability[voted[here] - block.start, voter[here]] = votes[here]
+                bases = np.broadcast_to(forest.base_values[block, None], probability.shape)
+                values = np.dstack([probability, bases, phi]).reshape(-1, len(figures))
+                own = table.select(keys).take(np.tile(np.arange(len(table)), len(block)))
+                added = {"target_cluster": forest.clusters[block].repeat(len(table))} | named(figures, values)
+                yield from pa.table([*own.columns, *added.values()], [*keys, *added]).to_batches()
+
+    stored = spread(stage(forest.binning.apply(vectors).select(*keys, *inputs)))
+    schema = [stored.select(*keys).schema.toDDL(), "target_cluster int", *(f"{name} double" for name in figures)]
+    return stored.mapInArrow(explain, ", ".join(schema))
 
 
 def mean_absolute_attributions(forest: Forest, vectors: DataFrame) -> tuple[int, np.ndarray]:
     """Return the number of rows and each feature's absolute Shapley value, averaged over rows and clusters.
 
-    Rows in the same bins have the same values, so each combination of bins is explained once.
+    Rows in the same bins have the same values, so each combination of bins is explained once. A task returns
+    nothing but its count of rows and a sum per feature.
     """
-    classes, size, names = len(forest.clusters), forest.binning.size, _phi_columns(forest)
-    distinct = distinct_points(forest.binning.apply(vectors), forest.binning.columns)
-    phi = forest.averaged(distinct, names, lambda *given: _attributions(*given, classes, size), with_zeros=True)
-    total, *sums = phi.selectExpr("sum(weight)", *(f"sum(weight * abs({name}))" for name in names)).first()
-    return (total // classes, np.array(sums) / total) if total else (0, np.zeros(len(names)))
+    inputs = forest.binning.columns
 
+    def sums(tables: Iterable[pa.Table]) -> Iterator[np.ndarray]:
+        for table in _portions(tables):
+            weight, blocks = column(table, "weight"), _attributions(forest, matrix(table, inputs))
+            yield np.append(weight.sum(), sum(weight @ np.abs(phi).sum(axis=0) for _, phi in blocks))
 
-def _phi_columns(forest: Forest) -> list[str]:
-    return [f"phi{number}" for number in range(1, len(forest.binning.dims) + 1)]
+    totals = sum_over(distinct_points(forest.binning.apply(vectors), inputs), 1 + len(inputs), sums)
+    return int(totals[0]), totals[1:] / max(totals[0] * len(forest.clusters), 1)
 
 
-def _attributions(trees: Trees, bins: np.ndarray, classes: int, size: int) -> np.ndarray:
-    """Sum the trees' Shapley values by row, class and feature, given ``size`` bins per feature.
+def _portions(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
+    return (table.slice(start, ROWS_AT_ONCE) for table in tables for start in range(0, len(table), ROWS_AT_ONCE))
 
-    With many classes, few leaves are taken at a time, so that their matrix of shares has few columns.
-    """
-    phi = np.zeros((classes, *bins.shape))
-    for root in trees.roots:
-        leaves = trees.leaves(root, bins.shape[1])
-        for part in row_slices(len(leaves.node), min(classes, 128), cells=4096):
-            _add_leaves(phi, trees, Leaves(*(figure[part] for figure in leaves)), bins, size)
-    return phi.transpose(1, 0, 2)
+
+def _attributions(forest: Forest, rows: np.ndarray) -> Iterator[tuple[range, np.ndarray]]:
+    """Yield blocks of classes with their finished values by class, row and feature."""
+    levels = [np.unique(values, return_inverse=True) for values in rows.T]
+    for part in row_slices(len(forest.clusters), rows.size, VALUES_AT_ONCE):
+        block = range(len(forest.clusters))[part]
+        phi = np.zeros((len(block), *rows.shape))
+        for trees in forest.each_group():
+            for leaves, classes, shares in _leaves_of(trees, block, *rows.shape):
+                phi[classes - block.start] += _credit(leaves, shares, rows, levels)
+        yield block, phi / forest.n_trees
 
 
-def _add_leaves(phi: np.ndarray, trees: Trees, leaves: Leaves, bins: np.ndarray, size: int) -> None:
-    leaf, classes, shares = trees.contents(leaves.node)
-    present, place = np.unique(classes, return_inverse=True)
-    values = np.zeros((len(present), len(leaves.node)))
-    values[place, leaf] = shares
+def _leaves_of(trees: Trees, block: range, n_rows: int, width: int) -> Iterator[tuple[Leaves, np.ndarray, np.ndarray]]:
+    """Yield the leaves that hold some classes, a few at a time, with those classes and a matrix of their shares.
+
+    Leaves come by their first class, so that the matrix has few rows.
+    """
+    held = np.flatnonzero((block.start <= trees.classes) & (trees.classes < block.stop))
+    nodes, first = np.unique(np.searchsorted(trees.first, held, "right") - 1, return_index=True)
+    nodes, parents = nodes[np.argsort(trees.classes[held[first]], kind="stable")], trees.parents()
+    for part in row_slices(len(nodes), min(2 ** min(width, trees.depth), n_rows) * width):
+        leaf, classes, shares = trees.contents(nodes[part])
+        wanted = (block.start <= classes) & (classes < block.stop)
+        present, place = np.unique(classes[wanted], return_inverse=True)
+        values = np.zeros((len(present), len(nodes[part])))
+        values[place, leaf[wanted]] = shares[wanted]
+        yield trees.paths(nodes[part], parents, width), present, values
+
+
+def _credit(leaves: Leaves, shares: np.ndarray, rows: np.ndarray, levels: list[tuple]) -> np.ndarray:
+    """Sum some leaves' values by class, row and feature. ``levels`` has each feature's values and their uses."""
+    tested = np.isfinite(leaves.low) | np.isfinite(leaves.high)
+    if 2 ** int(tested.sum(axis=1).max()) > len(rows):
+        satisfied = (leaves.low[:, None] < rows) & (rows <= leaves.high[:, None])
+        return np.tensordot(shares, _product_game(satisfied, leaves.share), axes=1)
 
     # Each tested feature of a leaf has one bit in the leaf's pattern, set if the row satisfies it.
-    tested = (leaves.low > 0) | (leaves.high < NO_CUT)
     bit = np.where(tested, 1 << np.maximum(np.cumsum(tested, axis=1) - 1, 0), 0)
     patterns = np.arange(max(2 * bit.max(), 1))
-    table = _product_game((patterns[:, None] & bit[:, None]) == bit[:, None], leaves.share).reshape(-1, bins.shape[1])
-    every_bin = np.arange(size)[:, None]
-    accepts = (leaves.low.T[:, None] <= every_bin) & (every_bin <= leaves.high.T[:, None])
-    codes = np.ascontiguousarray(accepts * bit.T[:, None].astype(np.min_scalar_type(len(patterns))))
-    starts, sums = np.arange(len(bit)) * len(patterns), np.empty((len(present), *bins.shape))
-    for rows in row_slices(len(bins), leaves.share.size):
-        pattern = sum(code.take(row_bins, axis=0) for code, row_bins in zip(codes, bins[rows].T))
+    table = _product_game((patterns[:, None] & bit[:, None]) == bit[:, None], leaves.share).reshape(-1, rows.shape[1])
+    codes = [
+        ((low < values[:, None]) & (values[:, None] <= high)) * own.astype(np.min_scalar_type(len(patterns)))
+        for (values, _), low, high, own in zip(levels, leaves.low.T, leaves.high.T, bit.T)
+    ]
+    starts, sums = np.arange(len(bit)) * len(patterns), np.empty((len(shares), *rows.shape))
+    for part in row_slices(len(rows), leaves.share.size):
+        pattern = sum(code.take(use[part], axis=0) for code, (_, use) in zip(codes, levels))
         credit = table.take((pattern + starts).T, axis=0)
-        sums[:, rows] = (values @ credit.reshape(len(bit), -1)).reshape(len(present), *credit.shape[1:])
-    phi[present] += sums
+        sums[:, part] = (shares @ credit.reshape(len(bit), -1)).reshape(len(shares), *credit.shape[1:])
+    return sums
 
 
 def _product_game(satisfied: np.ndarray, share: np.ndarray) -> np.ndarray:
