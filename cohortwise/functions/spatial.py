@@ -1,6 +1,6 @@
 """Geometry inside one task: bounding boxes, tiles of nearby points and nearest neighbours."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +19,7 @@ class Boxes(NamedTuple):
 
     def take(self, rows: np.ndarray) -> "Boxes":
         """Keep some boxes."""
-        return Boxes(self.low[rows], self.high[rows])
+        return self._make(corner[rows] for corner in self)
 
     def gaps_to_hull(self, points: np.ndarray) -> np.ndarray:
         """Return the distance from each box to the box around all the points."""
@@ -33,6 +33,36 @@ class Boxes(NamedTuple):
             squares += np.square(values - np.minimum(np.maximum(values, low), high))
         return np.sqrt(squares)
 
+    def groups_of(self, points: np.ndarray) -> list[np.ndarray]:
+        """Divide points into groups that lie near the same boxes."""
+        return Tiles(points).members
+
+
+class ScaledBoxes(NamedTuple):
+    """Like :class:`Boxes`, but each box multiplies the squared distance along each axis by its own ``scale``."""
+
+    low: np.ndarray
+    high: np.ndarray
+    scale: np.ndarray
+
+    def take(self, rows: np.ndarray) -> "ScaledBoxes":
+        """Keep some boxes."""
+        return self._make(part[rows] for part in self)
+
+    def gaps_to_hull(self, points: np.ndarray) -> np.ndarray:
+        """Return the distance from each box to the box around all the points."""
+        gaps = np.maximum(np.maximum(self.low - points.max(axis=0), points.min(axis=0) - self.high), 0.0)
+        return np.sqrt((np.square(gaps) * self.scale).sum(axis=1))
+
+    def gaps_to_each(self, points: np.ndarray) -> np.ndarray:
+        """Return the distance from each point (rows) to each box (columns)."""
+        axes = zip(points.T[:, :, None], self.low.T, self.high.T, self.scale.T)
+        return np.sqrt(sum(np.square(values - values.clip(low, high)) * scale for values, low, high, scale in axes))
+
+    def groups_of(self, points: np.ndarray) -> list[np.ndarray]:
+        """Divide points into groups that lie near the same boxes."""
+        return Tiles(points).members
+
 
 class Tiles:
     """Points divided into small groups of neighbours, so that a search can skip whole groups."""
@@ -87,12 +117,68 @@ def boxes_within(points: np.ndarray, reach: np.ndarray, boxes: Boxes) -> Iterato
         return
     possible = np.flatnonzero(boxes.gaps_to_hull(points) < reach.max())
     boxes = boxes.take(possible)
-    for rows in Tiles(points).members:
+    for rows in boxes.groups_of(points):
         near = np.flatnonzero(boxes.gaps_to_hull(points[rows]) < reach[rows].max())
         point, box = np.nonzero(boxes.take(near).gaps_to_each(points[rows]) < reach[rows, None])
         yield np.array([rows[point], possible[near[box]]])
 
 
+def widened(reach: np.ndarray) -> np.ndarray:
+    """Stretch a reach so that it takes in whatever lies exactly that far away, however a bound on that is rounded."""
+    return np.nextafter(reach * (1 + 1e-12), np.inf)
+
+
+def candidates_within(
+    queries: np.ndarray, reach: np.ndarray, tiles: Tiles, boxes: Boxes | ScaledBoxes
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield some queries and, in rising order, the points of some tiles whose ``boxes`` are within their reach.
+
+    No pair comes twice. Nearer tiles come first, and the caller may lower ``reach`` in place as it goes.
+    """
+    for rows in boxes.groups_of(queries):
+        asking = queries[rows]
+        floor = boxes.gaps_to_hull(asking)
+        waiting, wave = np.argsort(floor + boxes.gaps_to_hull(np.median(asking, axis=0)[None])), 2
+        while len(waiting := waiting[floor[waiting] < widened(reach[rows].max())]):
+            near, waiting, wave = waiting[:wave], waiting[wave:], min(2 * wave, 32)
+            hopeful = boxes.take(near).gaps_to_each(asking) < widened(reach[rows, None])
+            if hopeful.any():
+                yield rows[hopeful.any(axis=1)], np.sort(tiles.gather(near[hopeful.any(axis=0)]))
+
+
+def least_lengths(
+    queries: np.ndarray,
+    reach: np.ndarray,
+    tiles: Tiles,
+    boxes: Boxes | ScaledBoxes,
+    lengths: Callable[[np.ndarray, np.ndarray], np.ndarray],
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return each query's nearest point within its reach, the first on ties, and its length; else -1 and infinity.
+
+    ``lengths`` measures some queries against some points by any rule that the gaps to ``boxes`` bound from below.
+    """
+    found, least = np.full(len(queries), -1), reach.astype(float)
+    for rows, points in candidates_within(queries, least, tiles, boxes):
+        offered = lengths(rows, points)
+        best, length = points[offered.argmin(axis=1)], offered.min(axis=1)
+        is_first = (length < np.inf) & ((found[rows] < 0) | (best < found[rows]))
+        wins = (length < least[rows]) | (length == least[rows]) & is_first
+        found[rows[wins]], least[rows[wins]] = best[wins], length[wins]
+    return found, np.where(found < 0, np.inf, least)
+
+
+def nearest_others(
+    queries: np.ndarray, own: np.ndarray, reach: np.ndarray, points: np.ndarray, labels: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`least_lengths` by Euclidean distance, among the points whose label is not the query's ``own``."""
+
+    def lengths(rows: np.ndarray, near: np.ndarray) -> np.ndarray:
+        return np.where(own[rows, None] == labels[near], np.inf, distances(queries[rows].T[:, :, None], points[near].T))
+
+    tiles = Tiles(points)
+    return least_lengths(queries, reach, tiles, tiles.boxes, lengths)
+
+
 def nearest_neighbours(
     queries: np.ndarray, points: np.ndarray, count: int, reach: np.ndarray | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -1,11 +1,12 @@
-"""A many-to-one join that stays balanced when a few keys hold much of the table."""
+"""Many-to-one joins that stay balanced when a few keys hold much of the table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.runtime import checkpoint, materialise
+from cohortwise.functions.sql import quoted
+from cohortwise.runtime import checkpoint, materialise, stage
 
 # A key with more rows than this counts as hot.
 HOT_KEY_ROWS = 10_000
@@ -32,3 +33,17 @@ def join_skewed(
     hot, lookup = F.broadcast(hot), checkpoint(lookup)
     in_place = rows.join(hot, on, "left_semi").join(F.broadcast(lookup.join(hot, on, "left_semi")), on, how)
     return in_place.unionByName(rows.join(hot, on, "left_anti").join(lookup, on, how))
+
+
+def with_figures(rows: DataFrame, per_cluster: DataFrame, key: str = "cluster", **figures: str) -> DataFrame:
+    """Add named SQL expressions over the row of ``per_cluster`` whose ``cluster`` is a row's ``key``; else null.
+
+    The table is broadcast if it is small. Otherwise the rows are stored, and only its hot clusters are broadcast.
+    """
+    per_cluster = materialise(per_cluster)
+    lookup = per_cluster.selectExpr(f"cluster AS {key}", *(f"{sql} AS {name}" for name, sql in figures.items()))
+    if per_cluster.isLocal():
+        joined = rows.join(F.broadcast(lookup), key, "left")
+    else:
+        joined = join_skewed(stage(rows), lookup, [key], how="left")
+    return joined.selectExpr(*map(quoted, rows.columns), *figures)

@@ -52,6 +52,11 @@ class Blocks:
         """Return the same blocks with a view of their points that is not stored."""
         return replace(self, points=points)
 
+    def figures(self, *aggregates: str) -> np.ndarray:
+        """Compute some SQL aggregates (columns) over the points of every block (rows)."""
+        table = self.points.groupBy("block").agg(*map(F.expr, aggregates)).toArrow().sort_by("block")
+        return matrix(table, table.column_names[1:])
+
     def each(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Run a function on every block."""
         return self._grouped(self.points).applyInArrow(function, schema)

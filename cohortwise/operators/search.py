@@ -8,11 +8,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.arrays import column, matrix
-from cohortwise.functions.spatial import boxes_within
+from cohortwise.functions.spatial import Boxes, ScaledBoxes, boxes_within
 from cohortwise.operators.neighbours import Blocks
 from cohortwise.operators.points import count_copies
 from cohortwise.runtime import cores, local_table, stage
@@ -20,7 +20,8 @@ from cohortwise.runtime import cores, local_table, stage
 # One task answers about this many rows.
 ROWS_PER_TASK = 100_000
 
-# Given a block and some rows, returns columns with an entry per row. The first is the ``distance`` to beat.
+# Given a block and some rows, returns columns with an entry per row. The first is the ``distance`` to beat. Away
+# from home, a row's column ``_reach`` has that of its home; at home it is infinite.
 Answer = Callable[[pa.Table, pa.Table], dict[str, np.ndarray]]
 
 
@@ -29,7 +30,27 @@ def best_answers(blocks: Blocks, rows: DataFrame, answer: Answer, schema: str) -
 
     ``rows`` has the blocks' coordinates. An answer's ``distance`` must never be less than that to the block's box.
     """
-    dims, boxes, fields = blocks.dims, blocks.boxes, f"struct<{schema}>"
+    found = _searched(blocks, rows, answer, schema, blocks.boxes, F.min("_away"))
+    return found.withColumn("best", F.least("home", "_away")).drop("_away")
+
+
+def all_answers(
+    blocks: Blocks, rows: DataFrame, answer: Answer, schema: str, boxes: Boxes | ScaledBoxes | None = None
+) -> DataFrame:
+    """Add ``answers``: that of a row's own ``block``, and those of all blocks nearer than its ``distance``.
+
+    Nearness is judged by ``boxes``, by default the blocks' own.
+    """
+    found = _searched(blocks, rows, answer, schema, boxes or blocks.boxes, F.collect_list("_away"))
+    answers = F.expr("array_append(sort_array(coalesce(_away, array())), home)")
+    return found.withColumn("answers", answers).drop("home", "_away")
+
+
+def _searched(
+    blocks: Blocks, rows: DataFrame, answer: Answer, schema: str, boxes: Boxes | ScaledBoxes, gather: Column
+) -> DataFrame:
+    """Add ``home``, and ``_away``: an aggregate over the answers of the other blocks within reach, if there are any."""
+    dims, fields = blocks.dims, f"struct<{schema}>"
 
     def answered(hosts: pa.Table, guests: pa.Table) -> pa.StructArray:
         found = answer(hosts, guests)
@@ -43,18 +64,19 @@ def best_answers(blocks: Blocks, rows: DataFrame, answer: Answer, schema: str) -
         abroad = abroad[np.argsort(guest[abroad])]
         offsets = np.searchsorted(guest[abroad], np.arange(len(guests) + 1)).astype(np.int32)
         onward = pa.ListArray.from_arrays(offsets, target[abroad].astype(np.int32))
-        return guests.drop_columns(["_task", "block"]).append_column("home", [home]).append_column("_onward", [onward])
+        own = guests.drop_columns(["_task", "_reach", "block"])
+        return own.append_column("home", [home]).append_column("_onward", [onward])
 
     def away(hosts: pa.Table, guests: pa.Table) -> pa.Table:
         return pa.table({"_row": guests["_row"], "_away": answered(hosts, guests)})
 
     numbered = stage(rows.withColumn("_row", F.monotonically_increasing_id()))
     carried = numbered.drop("block").schema
-    first = stage(_asked(blocks, numbered, at_home, f"{carried.toDDL()}, home {fields}, _onward array<int>"))
-    travellers = first.select(*carried.names, F.explode("_onward").alias("block"))
+    starting = numbered.withColumn("_reach", F.lit(np.inf))
+    first = stage(_asked(blocks, starting, at_home, f"{carried.toDDL()}, home {fields}, _onward array<int>"))
+    travellers = first.select(*carried.names, F.expr("home.distance AS _reach"), F.explode("_onward").alias("block"))
     others = _asked(blocks, travellers, away, f"_row bigint, _away {fields}")
-    merged = first.join(others.groupBy("_row").agg(F.min("_away").alias("_away")), "_row", "left")
-    return merged.withColumn("best", F.least("home", "_away")).drop("_row", "_onward", "_away")
+    return first.join(others.groupBy("_row").agg(gather.alias("_away")), "_row", "left").drop("_row", "_onward")
 
 
 def _asked(blocks: Blocks, guests: DataFrame, reply: Callable[..., pa.Table], schema: str) -> DataFrame:
