@@ -119,7 +119,7 @@ def test_groups_far_from_the_origin_keep_their_own_structure(spark):
 
 
 def test_ward_is_exact_while_every_vector_has_its_own_micro_cluster(spark, book_dir, vectors):
-    result = to_pandas(clustering.ward_clustering(spark, book_dir))
+    result = to_pandas(clustering.ward_clustering_approx(spark, book_dir))
     for k, labels in brute_force.ward_cuts(vectors, range(3, 13)).items():
         assert set(result[f"cluster_k{k}"]) == set(range(k))
         assert brute_force.adjusted_rand(labels, result[f"cluster_k{k}"]) == 1
@@ -128,7 +128,7 @@ def test_ward_is_exact_while_every_vector_has_its_own_micro_cluster(spark, book_
 def test_ward_beyond_its_resolution_stays_tight_and_merges_the_cheapest_pair(spark, data_dir):
     exports = [pd.read_parquet(data_dir / scale / "customer_export.parquet") for scale in ("sf0.01", "sf0.1")]
     vectors = robust_vectors(pd.concat(exports)[:8000], MONEY_FEATURES)
-    assert len(np.unique(vectors, axis=0)) > 1.5 * Settings.ward_resolution
+    assert len(np.unique(vectors, axis=0)) > 1.5 * 4096
     table, k_values = vector_table(spark, vectors), range(3, 13)
     cuts = to_pandas(ward.fit_ward(unit_points(table, DIMS), DIMS).with_cuts(table, {f"k{k}": k for k in k_values}))
     for k, exact in brute_force.ward_cuts(vectors, k_values).items():
