@@ -1,5 +1,8 @@
 """Reading a customer export from Parquet or CSV."""
 
+import csv
+from collections import Counter
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,13 +10,13 @@ from pyspark.sql import functions as F
 from cohortwise.columns import FEATURES, FIGURES
 from cohortwise.functions.sql import DECIMAL_PATTERN, INTEGER_PATTERN, finite, is_in, literal, quoted
 from cohortwise.runtime import stage
+from cohortwise.sources.csv_records import read_records
 
 # The ways in which exports spell a missing value.
 NULL_MARKERS = ("", "NULL", "NA", "N/A", "NaN")
 
 # CSV with a header and RFC 4180 quoting: a quote inside a field is doubled, and no other character escapes.
 CSV_QUOTING = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
-_MULTILINE = {"multiLine": True, "unescapedQuoteHandling": "RAISE_ERROR"}
 
 # A CSV column gets the first of these types whose pattern all its values match.
 _TYPE_PATTERNS = {"bigint": INTEGER_PATTERN, "double": rf"{DECIMAL_PATTERN}|[+-]?(?i:inf|infinity)", "string": "(?s).*"}
@@ -26,29 +29,20 @@ FIELD = rf"(?>{ENCLOSED}|[^,]*+)"
 UNCLOSED_QUOTE = rf"^(?:(?!{_QUOTED_TEXT}\z){FIELD},)*+{_QUOTED_TEXT}\z"
 
 
-class UnclosedQuoteError(ValueError):
-    """A CSV file opens a quote that it does not close, which would swallow the records after it."""
-
-
 def is_parquet(path: str) -> bool:
     """Tell the format of a file or folder by its suffix."""
     return path.rstrip("/").lower().endswith(".parquet")
 
 
-def read_table(spark: SparkSession, path: str, schema: str | None = None, multiline: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a file or folder: Parquet if its name ends in ``.parquet``, otherwise CSV with a header.
 
     Column names are put in lower case. Without a ``schema``, CSV types are inferred in an extra pass.
-    Quoted fields may span lines only with ``multiline``, which makes each file one task. An unclosed quote
-    is an error either way.
+    Quoted fields may span lines, and the files are divided among tasks either way. An unclosed quote is an error.
     """
     reader = spark.read.schema(schema) if schema else spark.read
     try:
-        if is_parquet(path):
-            table = reader.parquet(path)
-        else:
-            table = reader.csv(path, **CSV_QUOTING, **(_MULTILINE if multiline else {}))
-            _refuse_unclosed_quotes(spark, path, multiline)
+        table = reader.parquet(path) if is_parquet(path) else _read_csv(spark, path, schema)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(path) from error
@@ -58,30 +52,37 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None, multil
     return table if is_parquet(path) or schema else _with_inferred_types(table)
 
 
-def read_export(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_export(spark: SparkSession, path: str) -> DataFrame:
     """Read an export that will be scanned several times.
 
     CSV is parsed once and staged. A known numeric column stays numeric even if some cells hold stray text.
     """
-    export = read_table(spark, path, multiline=multiline)
+    export = read_table(spark, path)
     if is_parquet(path):
         return export
     textual = [name for name, kind in export.dtypes if kind == "string" and name in FEATURES + FIGURES]
     return stage(export.withColumns({name: F.expr(finite(name)) for name in textual}))
 
 
-def _refuse_unclosed_quotes(spark: SparkSession, path: str, multiline: bool) -> None:
-    """Every quote must close on its line or, if fields may span lines, have a partner in its file."""
-    lines = spark.read.text(path).selectExpr("_metadata.file_path AS file", "value").where("contains(value, '\"')")
-    if multiline:
-        quotes = lines.groupBy("file").agg(F.expr("""sum(length(value) - length(replace(value, '"', ''))) AS n"""))
-        if broken := quotes.where("n & 1 = 1").first():
-            raise UnclosedQuoteError(f"{broken.file} has a quote without a partner")
-    elif broken := lines.where(F.col("value").rlike(UNCLOSED_QUOTE)).first():
-        raise UnclosedQuoteError(
-            f"{broken.file} has an unclosed quote in the line {broken.value[:80]!r}. If fields span lines, "
-            "set csv_multiline; to set broken lines aside, run the 'ingest' job first."
-        )
+def _read_csv(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
+    """Spark's parser gets lines if each is a record, and else whole records. Its own multi-line mode cannot split."""
+    quoting = spark.read.text(path).where("contains(value, '\"')")
+    if quoting.where(F.col("value").rlike(UNCLOSED_QUOTE)).isEmpty():
+        return spark.read.csv(path, schema, **CSV_QUOTING)
+    records = read_records(spark, path)
+    schema = schema or _text_columns(records.where("record_no = 0").orderBy("file_name").first().record)
+    fields = F.from_csv("record", schema, {name: str(value) for name, value in CSV_QUOTING.items()})
+
+    # Projections do not pass a generator, so a record is parsed once however many of its fields are used.
+    return records.where("record_no > 0 AND trim(record) != ''").select(F.inline(F.array(fields)))
+
+
+def _text_columns(header: str) -> str:
+    """Name the columns as Spark does: by their position if the name is empty, and with it if the name repeats."""
+    [names] = csv.reader([header])
+    uses = Counter(map(str.lower, names))
+    names = [name if name and uses[name.lower()] == 1 else f"{name or '_c'}{place}" for place, name in enumerate(names)]
+    return ", ".join(f"{quoted(name)} string" for name in names)
 
 
 def _with_inferred_types(texts: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ from cohortwise.plans import exchange
 from cohortwise.queries import exports
 from cohortwise.runtime import partition_count
 from cohortwise.sources.csv_export import RECORD_TYPES, parse_lines, read_lines
+from cohortwise.sources.csv_records import UnclosedQuoteError
 from cohortwise.sources.models import IncompleteModelError, centres_from_table, recipe_from_table
-from cohortwise.sources.tables import UnclosedQuoteError, read_export, read_table
+from cohortwise.sources.tables import read_export, read_table
 from cohortwise.sources.versions import VersionedTable
 from tests.tables import assert_same_rows, to_pandas
 
@@ -95,14 +96,12 @@ def test_the_suffix_picks_the_format(spark, tmp_path):
         read_table(spark, str(tmp_path / "absent.csv"))
 
 
-def test_fields_span_lines_only_on_request(spark, tmp_path):
+def test_fields_may_span_lines_without_a_setting(spark, tmp_path):
     text = '\ufeffCUSTOMER_ID,CLIENT_NAME,ACTUAL_CLTV\n1,"two\nlines",£5\n2,plain,7\n'
     (tmp_path / "export.csv").write_text(text, "utf-8")
-    export = read_export(spark, str(tmp_path / "export.csv"), multiline=True)
+    export = read_export(spark, str(tmp_path / "export.csv"))
     assert export.columns == list(EXPORT_COLUMNS[:3])
     assert sorted(export.collect()) == [(1, "two\nlines", None), (2, "plain", 7.0)]
-    with pytest.raises(UnclosedQuoteError, match="csv_multiline"):
-        read_export(spark, str(tmp_path / "export.csv"))
 
 
 @pytest.fixture
@@ -127,9 +126,8 @@ def test_a_quote_inside_a_field_is_text_and_leaves_the_file_splittable(spark, ex
 
 def test_an_unclosed_quote_fails_or_is_quarantined_and_never_swallows_rows(spark, export_with, output):
     path = export_with('"Old Mill')
-    for multiline in (False, True):
-        with pytest.raises(UnclosedQuoteError, match="export.csv"):
-            read_table(spark, path, multiline=multiline)
+    with pytest.raises(UnclosedQuoteError, match="export.csv"):
+        read_table(spark, path)
     accepted, rejected = exchange.ingest_csv(read_lines(spark, path), output)
     assert rejected.select("line_no", "status").collect() == [(12, "bad_shape")]
     assert sorted(accepted.select("line_no", "customer_id").collect()) == [(k + 2, k) for k in range(1000) if k != 10]
