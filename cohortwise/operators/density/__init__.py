@@ -21,10 +21,16 @@ from cohortwise.operators.density.fragments import fold_within_blocks
 from cohortwise.operators.neighbours import Blocks, into_blocks
 from cohortwise.runtime import TooLargeError
 
+_LEVELS = ("core", "join_distance", "cluster_end")
+
 
 @dataclass(frozen=True)
 class DensityFit:
-    """The distinct points with their ``core`` distance and ``cluster``, numbered from 0 by size or -1 for noise."""
+    """The distinct points with their ``core`` distance and ``cluster``, numbered from 0 by size or -1 for noise.
+
+    A point's ``join_distance`` is the least level at which it is in a group of the minimum size. ``cluster_end`` is the
+    least level at which its cluster is still one such group.
+    """
 
     points: DataFrame
     n_clusters: int
@@ -40,11 +46,12 @@ def fit_density(
     """
     min_samples = min_samples or min_cluster_size
     if (points.agg(F.sum("weight")).first()[0] or 0) < max(min_samples + 1, 2 * min_cluster_size):
-        return DensityFit(points.selectExpr("*", "double('inf') AS core", f"{NOISE} AS cluster"), 0)
+        never = (f"double('inf') AS {name}" for name in _LEVELS)
+        return DensityFit(points.selectExpr("*", f"{NOISE} AS cluster", *never), 0)
     blocks = fold_within_blocks(into_blocks(points, dims, min_samples), min_cluster_size, min_samples)
     outlines = outline_fragments(blocks)
     labelled, n_clusters = _label_points(blocks, outlines, min_cluster_size)
-    return DensityFit(labelled.select(*dims, "weight", "core", "cluster"), n_clusters)
+    return DensityFit(labelled.select(*dims, "weight", "cluster", *_LEVELS), n_clusters)
 
 
 def _label_points(blocks: Blocks, outlines: DataFrame, min_size: int) -> tuple[DataFrame, int]:

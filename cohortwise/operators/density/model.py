@@ -1,52 +1,40 @@
-"""Giving new rows a cluster, or calling them noise, under a finished density clustering."""
+"""Giving new rows a cluster and a strength of membership, or calling them noise, under a density clustering."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortwise.columns import NOISE
-from cohortwise.functions.arrays import column, matrix
-from cohortwise.functions.spatial import nearest_neighbours
 from cohortwise.operators.joins import join_skewed
-from cohortwise.operators.neighbours import Blocks, into_blocks
+from cohortwise.operators.labelled_points import LabelledPoints
 from cohortwise.operators.points import distinct_points
-from cohortwise.operators.search import best_answers
+from cohortwise.runtime import stage
 
 
 @dataclass(frozen=True)
-class DensityModel:
-    """The distinct vectors that were clustered, noise included, each with its ``cluster`` and ``core`` distance.
+class DensityModel(LabelledPoints):
+    """The points of a :class:`~cohortwise.operators.density.DensityFit`, noise included, and its ``min_samples``."""
 
-    The model is as large as the table, so it stays a table.
-    """
+    min_samples: int
 
-    points: DataFrame
-    dims: Sequence[str]
+    def neighbours(self, distinct: DataFrame) -> DataFrame:
+        """A vector takes its neighbour's cluster only within the neighbour's core distance, and is noise beyond."""
+        cluster = F.expr(f"if(neighbour_distance <= core, cluster, {NOISE})")
+        return super().neighbours(distinct).withColumn("cluster", cluster)
 
-    def label(self, vectors: DataFrame) -> DataFrame:
-        """Add to a table the ``neighbour_distance`` to the nearest clustered vector, and set ``cluster``.
+    def with_strength(self, vectors: DataFrame) -> DataFrame:
+        """Like :meth:`label`, with each row's ``join_distance`` and the ``strength`` of its membership, from 0 to 1.
 
-        A row takes its neighbour's label if it lies within the neighbour's core distance, and is noise otherwise.
+        A new row joins at its neighbour's level, or at its own core distance if that is larger. Its strength is 1 if it
+        joins by its cluster's end, falls in inverse proportion beyond that, and is 0 for noise.
         """
-        dims = self.dims
-
-        def answer(block: pa.Table, guests: pa.Table) -> dict[str, np.ndarray]:
-            neighbour, distance = np.empty(len(guests), dtype=np.int64), np.empty(len(guests))
-            for rows, found, lengths in nearest_neighbours(matrix(guests, dims), matrix(block, dims), 1):
-                neighbour[rows], distance[rows] = found[:, 0], lengths[:, 0]
-            is_near = distance <= column(block, "core")[neighbour]
-            return {"distance": distance, "cluster": np.where(is_near, column(block, "cluster")[neighbour], NOISE)}
-
-        distinct = distinct_points(vectors, dims)
-        asking = distinct.select(*dims, self._blocks.location.alias("block"))
-        found = best_answers(self._blocks, asking, answer, "distance double, cluster int")
-        labels = found.selectExpr(*dims, "best.cluster", "best.distance AS neighbour_distance")
-        return join_skewed(vectors.drop("cluster", "neighbour_distance"), labels, dims, sizes=distinct)
-
-    @cached_property
-    def _blocks(self) -> Blocks:
-        return into_blocks(self.points, self.dims, neighbours=1)
+        distinct = distinct_points(vectors, self.dims)
+        near = stage(self.neighbours(distinct))
+        new = self.with_distance_to_rank(near.where("neighbour_distance > 0"), "own_core", self.min_samples)
+        joined = new.withColumn("join_distance", F.greatest("join_distance", "own_core")).drop("own_core")
+        strength = f"""CASE WHEN cluster = {NOISE} THEN 0D WHEN join_distance <= cluster_end THEN 1D
+            ELSE cluster_end / join_distance END AS strength"""
+        added = ["cluster", "neighbour_distance", "join_distance"]
+        found = joined.unionByName(near.where("neighbour_distance = 0")).selectExpr(*self.dims, *added, strength)
+        return join_skewed(vectors.drop(*added, "strength"), found, self.dims, sizes=distinct)

@@ -203,3 +203,16 @@ def neighbour_recall(points: np.ndarray, layout: np.ndarray, count: int, every:
         return set(np.argpartition(distances_from(space[row], space), count)[: count + 1]) - {row}
 
     return np.mean([len(nearest(points, row) & nearest(layout, row)) / count for row in range(0, len(points), every)])
+
+
+def density_levels(points: np.ndarray, labels: np.ndarray, min_size: int, min_samples: int) -> tuple[np.ndarray, dict]:
+    """Return the level at which each point first is in a large group, and the last at which each cluster is one."""
+    group, joins, ends = np.arange(len(points)), np.full(len(points), np.inf), {}
+    for level, equal in groupby(spanning_tree(points, core_distances(points, min_samples)), key=lambda edge: edge[0]):
+        for _, a, b in equal:
+            group[group == group[a]] = group[b]
+        large = np.bincount(group)[group] >= min_size
+        joins[large] = np.minimum(joins[large], level)
+        parts = Counter(label for label, _ in set(zip(labels[large].tolist(), group[large].tolist())))
+        ends = {label: ends.get(label, level) for label, count in parts.items() if count == 1 and label >= 0}
+    return joins, ends

@@ -83,11 +83,14 @@ def test_too_many_edges_hand_over_to_the_shuffles(spark, small_blocks, monkeypat
 def _assert_exact_clusters(spark, vectors: np.ndarray, min_size: int, min_samples: int) -> None:
     table, dims = vector_table(spark, vectors), list(dimensions(vectors.shape[1]))
     fit = fit_density(distinct_points(table, dims), dims, min_size, min_samples)
-    labels = to_pandas(table.join(fit.points, dims), "customer_id")["cluster"].to_numpy()
-    expected = brute_force.hdbscan(vectors, min_size, min_samples)
+    found = to_pandas(table.join(fit.points, dims), "customer_id")
+    labels, expected = found["cluster"].to_numpy(), brute_force.hdbscan(vectors, min_size, min_samples)
     assert fit.n_clusters == expected.max() + 1 > 1
     assert set(labels) - {-1} == set(range(fit.n_clusters))
     assert np.array_equal(labels == -1, expected == -1) and brute_force.adjusted_rand(labels, expected) == 1
+    joins, ends = brute_force.density_levels(vectors, labels, min_size, min_samples)
+    np.testing.assert_allclose(found["join_distance"], joins)
+    np.testing.assert_allclose(found["cluster_end"], [ends.get(label, np.inf) for label in labels])
 
 
 def test_core_distances_are_exact_across_blocks(spark, small_blocks):

@@ -45,6 +45,27 @@ def test_a_reloaded_density_model_repeats_its_run_and_labels_later_rows(spark, d
     assert to_pandas(streamed)["cluster"].tolist() == later["cluster"].tolist()
 
 
+def test_strengths_follow_from_the_levels_at_which_rows_join(spark, data_dir, query_output, monkeypatch):
+    monkeypatch.setattr(neighbours, "MIN_BLOCK_POINTS", 400)
+    book = Book(spark, str(data_dir / "sf0.01"))
+    result = to_pandas(runs.density_membership_strength(spark, book.folder), "source", "row_id")
+    own, later = result[result["source"] == "export"], result[result["source"] == "update"]
+    vectors = np.asfortranarray(robust_vectors(pd.read_parquet(book.path("customer_export")), LIFETIME_VALUES))
+    joins, ends = brute_force.density_levels(vectors, own["cluster"].to_numpy(), 100, 100)
+    np.testing.assert_allclose(own["join_distance"], joins, atol=1e-9)
+
+    updates = to_pandas(load_model(query_output).recipe.apply(book.updates).select("update_id", *DIMS).distinct())
+    for vector, level in zip(updates[DIMS].to_numpy(), later["join_distance"], strict=True):
+        lengths = brute_force.distances_from(vector, vectors)
+        allowed = np.maximum(joins[lengths <= lengths.min() + 1e-9], np.partition(lengths, 99)[99])
+        assert np.abs(allowed - level).min() <= 1e-9
+
+    end, level = result["cluster"].map(ends), result["join_distance"]
+    np.testing.assert_allclose(result["strength"], (end / level).mask(level <= end, 1).fillna(0), atol=1e-9)
+    assert own.groupby("cluster")["strength"].max().to_dict() == {-1: 0} | dict.fromkeys(ends, 1)
+    assert later["strength"].between(0.01, 0.99).any()
+
+
 def test_diagnostics_of_clusters_larger_than_their_summary_stay_within_the_error(spark, data_dir):
     folder = str(data_dir / "sf0.01")
     vectors, clusters = member_vectors(sql_runner(folder))
