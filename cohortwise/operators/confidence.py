@@ -1,21 +1,23 @@
 """How firmly each customer sits in its cluster.
 
 Distances alone favour tight clusters, so they are calibrated by figures per cluster: a radius, a
-variance per coordinate and a confidence threshold. Each figure is an aggregate over the members,
-and using it is a projection over constants. The members are never shuffled.
+variance per coordinate and a confidence threshold. Each figure is an aggregate over the members and
+stays a table with a row per centre, which is broadcast while it is small.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortwise.functions.arrays import matrix
 from cohortwise.functions.distances import position_of_smallest, squared_distances
-from cohortwise.functions.sql import literal
+from cohortwise.functions.sql import literal, quoted
+from cohortwise.operators.joins import with_figures
 from cohortwise.operators.quantiles import quantiles
-from cohortwise.operators.scoring import Centres
-from cohortwise.runtime import collect_bounded
+from cohortwise.operators.scoring import AnyCentres, Centres, can_be_listed
+from cohortwise.operators.stored_centres import with_searched_odds
+from cohortwise.runtime import materialise
 
 # Added to radii and variances, so that a cluster of equal customers divides by something.
 EPSILON = 1e-6
@@ -28,55 +30,51 @@ _THRESHOLD_WITHOUT_MEMBERS = 0.5
 _UNROLLED_CENTRES = 32
 
 
-@dataclass(frozen=True)
-class Dispersion:
-    """Each centre's number of members and their variance per coordinate."""
+def variance_columns(centres: AnyCentres) -> list[str]:
+    """Name the variances of the coordinates: var1, var2 and so on."""
+    return [f"var{number}" for number in range(1, len(centres.dims) + 1)]
 
-    sizes: np.ndarray
-    variances: np.ndarray
 
+def cluster_dispersion(members: DataFrame, centres: AnyCentres) -> DataFrame:
+    """Give each centre its position, ``n_members`` and their sample variances plus ``EPSILON``.
 
-def cluster_dispersion(members: DataFrame, centres: Centres) -> Dispersion:
-    """Compute sample variances plus ``EPSILON``. A centre with under two members takes those of all members."""
-    variances = ", ".join(f"coalesce(var_samp({dim}), 0D)" for dim in centres.dims)
-    figures = members.rollup("cluster").agg(F.expr("count(*) AS size"), F.expr(f"array({variances}) AS variances"))
-    found = {row["cluster"]: row for row in collect_bounded(figures, "clusters").to_pylist()}
-    nobody = {"size": 0, "variances": [0.0] * len(centres.dims)}
-    rows, everyone = [found.get(cluster, nobody) for cluster in centres.clusters], found.get(None, nobody)
-    return Dispersion(
-        np.array([row["size"] for row in rows]),
-        np.array([(row if row["size"] > 1 else everyone)["variances"] for row in rows]) + EPSILON,
-    )
+    A centre with under two members takes the variances of all members.
+    """
+    names = variance_columns(centres)
+    variances = (F.expr(f"var_samp({dim}) + {literal(EPSILON)} AS {name}") for dim, name in zip(centres.dims, names))
+    figures = materialise(members.rollup("cluster").agg(F.expr("count(*) AS n_members"), *variances))
+    return _per_centre(centres.table(members.sparkSession), figures, _overall(figures, EPSILON) | {"n_members": 0})
 
 
-def cluster_radii(measured: DataFrame, centres: Centres) -> np.ndarray:
-    """Compute each centre's median ``dist_assigned``; one without members takes the median of all."""
+def cluster_radii(measured: DataFrame, centres: AnyCentres) -> DataFrame:
+    """Give each centre its ``radius``, the median ``dist_assigned``; one without members takes the median of all."""
     also_overall = measured.selectExpr("explode(array(cluster, NULL)) AS cluster", "dist_assigned")
-    radii = _quantile_per_cluster(also_overall, "dist_assigned", 0.5)
-    return np.array([radii.get(cluster, radii.get(None, 0.0)) for cluster in centres.clusters])
+    radii = materialise(quantiles(also_overall, {"radius": ("dist_assigned", 0.5)}, by=["cluster"]))
+    return _per_centre(centres.table(measured.sparkSession).select("cluster"), radii, _overall(radii, 0.0))
 
 
 def confidence_thresholds(
-    assigned: DataFrame, centres: Centres, percentile: float = CONFIDENCE_PERCENTILE
-) -> np.ndarray:
-    """Compute the confidence below which a member is in doubt, as a percentile within each cluster."""
-    thresholds = _quantile_per_cluster(assigned, "confidence_prob", percentile)
-    return np.array([thresholds.get(cluster, _THRESHOLD_WITHOUT_MEMBERS) for cluster in centres.clusters])
+    assigned: DataFrame, centres: AnyCentres, percentile: float = CONFIDENCE_PERCENTILE
+) -> DataFrame:
+    """Give each centre the ``threshold`` below which a member is in doubt, as a percentile of their confidence."""
+    thresholds = quantiles(assigned, {"threshold": ("confidence_prob", percentile)}, by=["cluster"])
+    clusters = centres.table(assigned.sparkSession).select("cluster")
+    return _per_centre(clusters, thresholds, {"threshold": _THRESHOLD_WITHOUT_MEMBERS})
 
 
-def with_radius_margins(measured: DataFrame, centres: Centres, radii: np.ndarray) -> DataFrame:
+def with_radius_margins(measured: DataFrame, radii: DataFrame) -> DataFrame:
     """Add both distances in units of their cluster's radius, and ``margin_r``, the other's minus the own."""
-    own, other = (_figure(centres, radii + EPSILON, cluster) for cluster in ("cluster", "nearest_other_cluster"))
-    return measured.selectExpr(
-        "*",
-        f"dist_assigned / {own} AS rnd_assigned",
-        f"dist_nearest_other / {other} AS rnd_nearest_other",
+    own = with_figures(measured, radii, _own="radius")
+    return with_figures(own, radii, "nearest_other_cluster", _other="radius").selectExpr(
+        *map(quoted, measured.columns),
+        f"dist_assigned / (_own + {literal(EPSILON)}) AS rnd_assigned",
+        f"dist_nearest_other / (_other + {literal(EPSILON)}) AS rnd_nearest_other",
         "rnd_nearest_other - rnd_assigned AS margin_r",
     )
 
 
 def with_soft_assignment(
-    measured: DataFrame, centres: Centres, variances: np.ndarray, temperature: float = 1.0
+    measured: DataFrame, centres: AnyCentres, dispersion: DataFrame, temperature: float = 1.0
 ) -> DataFrame:
     """Add variance-weighted distances m, and the largest of the probabilities exp(-m^2 / 2T) over all centres.
 
@@ -84,49 +82,58 @@ def with_soft_assignment(
     ``gap_mahal``, ``confidence_prob`` and its cluster, ``alt_label_from_prob``. Confidence has six
     decimals, so that near-certain members tie rather than fall below a threshold by rounding noise.
     """
-    count = len(centres.clusters)
+    if can_be_listed(centres):
+        weighed = _with_listed_odds(measured, centres, dispersion, temperature)
+    else:
+        weighed = with_searched_odds(measured, dispersion, centres.dims, variance_columns(centres), temperature)
+    return weighed.selectExpr(
+        *map(quoted, measured.columns),
+        "sqrt(_to_own) AS mahalanobis_first",
+        "sqrt(_to_other) AS mahalanobis_second",
+        "mahalanobis_second - mahalanobis_first AS gap_mahal",
+        "floor(1e6 / _odds + 0.5D) / 1e6 AS confidence_prob",
+        "_likeliest AS alt_label_from_prob",
+    )
+
+
+def with_marginal_flag(
+    diagnosed: DataFrame, thresholds: DataFrame, silhouette_floor: float = SILHOUETTE_FLOOR
+) -> DataFrame:
+    """Add ``is_marginal``: low confidence for its cluster, a low silhouette or a negative margin."""
+    doubts = f"confidence_prob < _threshold OR silhouette_score < {literal(silhouette_floor)} OR margin_r < 0"
+    judged = with_figures(diagnosed, thresholds, _threshold="threshold")
+    return judged.selectExpr(*map(quoted, diagnosed.columns), f"coalesce({doubts}, false) AS is_marginal")
+
+
+def _with_listed_odds(measured: DataFrame, centres: Centres, dispersion: DataFrame, temperature: float) -> DataFrame:
+    """Add the columns of :func:`with_searched_odds` by a projection that spells out all of a few centres."""
+    variances = matrix(dispersion.toArrow().sort_by("cluster"), variance_columns(centres))
 
     def relative_odds(square: str) -> str:
         return f"exp((_least - {square}) * {literal(0.5 / temperature)})"
 
-    if count <= _UNROLLED_CENTRES:
-        total = " + ".join(relative_odds(f"_weighted[{position}]") for position in range(count))
+    if centres.count <= _UNROLLED_CENTRES:
+        total = " + ".join(relative_odds(f"_weighted[{position}]") for position in range(centres.count))
     else:
         total = f"aggregate(_weighted, 0D, (total, square) -> total + {relative_odds('square')})"
     return (
         measured.selectExpr("*", f"{squared_distances(centres.dims, centres.positions, variances)} AS _weighted")
+        .selectExpr("*", "array_min(_weighted) AS _least")
         .selectExpr(
             "*",
-            "array_min(_weighted) AS _least",
-            f"sqrt(element_at(_weighted, {centres.position_of('cluster')})) AS mahalanobis_first",
-            f"sqrt(element_at(_weighted, {centres.position_of('nearest_other_cluster')})) AS mahalanobis_second",
+            f"element_at(_weighted, {centres.position_of('cluster')}) AS _to_own",
+            f"element_at(_weighted, {centres.position_of('nearest_other_cluster')}) AS _to_other",
+            f"{centres.cluster_at(position_of_smallest('_weighted'))} AS _likeliest",
+            f"{total} AS _odds",
         )
-        .selectExpr(
-            "*",
-            "mahalanobis_second - mahalanobis_first AS gap_mahal",
-            f"floor(1e6 / ({total}) + 0.5D) / 1e6 AS confidence_prob",
-            f"{centres.cluster_at(position_of_smallest('_weighted'))} AS alt_label_from_prob",
-        )
-        .drop("_weighted", "_least")
-    )
-
-
-def with_marginal_flag(
-    diagnosed: DataFrame, centres: Centres, thresholds: np.ndarray, silhouette_floor: float = SILHOUETTE_FLOOR
-) -> DataFrame:
-    """Add ``is_marginal``: low confidence for its cluster, a low silhouette or a negative margin."""
-    doubts = (
-        f"confidence_prob < {_figure(centres, thresholds, 'cluster')}",
-        f"silhouette_score < {literal(silhouette_floor)}",
-        "margin_r < 0",
     )
-    return diagnosed.selectExpr("*", f"coalesce({' OR '.join(doubts)}, false) AS is_marginal")
 
 
-def _figure(centres: Centres, values: np.ndarray, cluster: str) -> str:
-    return f"element_at({literal(values)}, {centres.position_of(cluster)})"
+def _overall(figures: DataFrame, default: float) -> dict[str, float]:
+    """Return the figures of all members, which stand in the row without a cluster."""
+    row = figures.where("cluster IS NULL").first()
+    return {name: default if not row or row[name] is None else row[name] for name in figures.columns[1:]}
 
 
-def _quantile_per_cluster(members: DataFrame, column: str, probability: float) -> dict[int, float]:
-    table = collect_bounded(quantiles(members, {"quantile": (column, probability)}, by=["cluster"]), "clusters")
-    return dict(zip(table["cluster"].to_pylist(), table["quantile"].to_pylist()))
+def _per_centre(centres: DataFrame, figures: DataFrame, fallbacks: Mapping[str, float]) -> DataFrame:
+    return materialise(centres.join(figures, "cluster", "left").fillna(dict(fallbacks)))

@@ -1,6 +1,6 @@
 """A fitted model, and the stateless projections that measure rows against its centres."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.columns import NOISE, dimensions
-from cohortwise.functions.arrays import named, nearest
+from cohortwise.functions.arrays import matrix, named, nearest
 from cohortwise.functions.distances import position_of_smallest, squared_distances
-from cohortwise.functions.spatial import distances, nearest_neighbours
+from cohortwise.functions.spatial import distances, nearest_others
 from cohortwise.functions.sql import literal
 from cohortwise.operators.density.model import DensityModel
+from cohortwise.operators.labelled_points import LabelledPoints
 from cohortwise.operators.recipes import Recipe
-from cohortwise.runtime import local_table
+from cohortwise.operators.stored_centres import StoredCentres
+from cohortwise.runtime import collect_if_small, local_table
 
 # Rows are measured against up to this many centres by SQL that lists them all, and against more by a search.
 SQL_CENTRES = 500
@@ -33,11 +35,22 @@ class Centres:
         """Number centres from 0 in the order given."""
         return cls(list(range(len(positions))), positions)
 
+    @classmethod
+    def of(cls, table: pa.Table, dims: Sequence[str]) -> "Centres":
+        """Read collected rows of ``cluster`` and the coordinates."""
+        table = table.sort_by("cluster")
+        return cls(table["cluster"].to_pylist(), matrix(table, dims))
+
     @property
     def dims(self) -> tuple[str, ...]:
         """The names of the coordinates."""
         return dimensions(self.positions.shape[1])
 
+    @property
+    def count(self) -> int:
+        """The number of centres."""
+        return len(self.clusters)
+
     def table(self, spark: SparkSession) -> DataFrame:
         """Return a row of ``cluster`` and the coordinates for each centre."""
         clusters = pa.array(self.clusters, pa.int32())
@@ -52,6 +65,20 @@ class Centres:
         return f"nullif(int(array_position({literal(self.clusters)}, {cluster})), 0)"
 
 
+AnyCentres = Centres | StoredCentres
+
+
+def centres_of(table: DataFrame, dims: Sequence[str]) -> AnyCentres:
+    """Take centres from a stored table of ``cluster`` and the coordinates; they stay there if too many to collect."""
+    few = collect_if_small(table)
+    return StoredCentres(table, dims, table.count()) if few is None else Centres.of(few, dims)
+
+
+def can_be_listed(centres: AnyCentres) -> bool:
+    """Tell whether centres are few enough to spell out in SQL."""
+    return isinstance(centres, Centres) and centres.count <= SQL_CENTRES
+
+
 @dataclass(frozen=True)
 class Landmarks:
     """Many positions, each with a cluster. A row belongs to the cluster of the nearest."""
@@ -74,12 +101,12 @@ class Model:
     """Everything needed to give any customer the cluster that the run would have given it.
 
     K-means needs only its centres. Ward and density clusters follow a ``rule`` of their own, and their centres are
-    the clusters' means, kept for measuring distances unless there are too many to collect.
+    the clusters' means, kept for measuring distances.
     """
 
     recipe: Recipe
-    centres: Centres | None
-    rule: Landmarks | DensityModel | None = None
+    centres: AnyCentres
+    rule: Landmarks | LabelledPoints | None = None
 
     @property
     def feature_names(self) -> list[str]:
@@ -89,7 +116,7 @@ class Model:
     @property
     def takes_streams(self) -> bool:
         """Whether scoring is a projection, which a stream can run too, or needs joins to a table of the model."""
-        return isinstance(self.centres, Centres) and not isinstance(self.rule, DensityModel)
+        return isinstance(self.centres, Centres) and not isinstance(self.rule, LabelledPoints)
 
     def clusters(self, spark: SparkSession) -> DataFrame:
         """List every ``cluster`` that a row can get."""
@@ -104,9 +131,6 @@ class Model:
     def score(self, customers: DataFrame) -> DataFrame:
         """Like :meth:`label`, with the columns of :func:`with_center_distances`; null where there is no centre."""
         labelled = self.label(customers)
-        if self.centres is None:
-            distances = (f"double(NULL) AS {name}" for name in ("dist_assigned", "dist_nearest_other", "gap_euclid"))
-            return labelled.selectExpr("*", "int(NULL) AS nearest_other_cluster", *distances)
         return with_center_distances(labelled, self.centres) if self.rule else labelled
 
 
@@ -117,14 +141,17 @@ def with_nearest_centre(vectors: DataFrame, centres: Centres) -> DataFrame:
     return _with_two_distances(measured.selectExpr("*", f"coalesce({nearest}, 0) AS cluster"), centres)
 
 
-def with_center_distances(members: DataFrame, centres: Centres) -> DataFrame:
+def with_center_distances(members: DataFrame, centres: AnyCentres) -> DataFrame:
     """Measure rows against the centre of the ``cluster`` they already have, even if another is nearer.
 
-    Adds ``dist_assigned``, ``nearest_other_cluster``, ``dist_nearest_other`` and ``gap_euclid``.
+    Adds ``dist_assigned``, ``nearest_other_cluster``, ``dist_nearest_other`` and ``gap_euclid``, with ties to the
+    lowest cluster. All are null where the cluster has no centre.
     """
-    if len(centres.clusters) > SQL_CENTRES:
+    if can_be_listed(centres):
+        return _with_two_distances(_with_squares(members, centres), centres)
+    if isinstance(centres, Centres):
         return _with_searched_distances(members, centres)
-    return _with_two_distances(_with_squares(members, centres), centres)
+    return centres.with_distances(members)
 
 
 def with_labellings(vectors: DataFrame, models: Mapping[str, np.ndarray]) -> DataFrame:
@@ -153,7 +180,7 @@ def _with_squares(vectors: DataFrame, centres: Centres) -> DataFrame:
 
 
 def _with_searched_distances(members: DataFrame, centres: Centres) -> DataFrame:
-    """Find each row's two nearest centres by a spatial search, of which at least one is not its own."""
+    """Broadcast the centres, and find each row's nearest other one by a spatial search."""
     shared = members.sparkSession.sparkContext.broadcast((np.array(centres.clusters, np.int32), centres.positions))
     names = ["dist_assigned", "nearest_other_cluster", "dist_nearest_other", "gap_euclid"]
 
@@ -161,10 +188,7 @@ def _with_searched_distances(members: DataFrame, centres: Centres) -> DataFrame:
     def measure(cluster: pa.Array, *coordinates: pa.Array) -> pa.Array:
         (clusters, positions), points = shared.value, np.column_stack(coordinates)
         own = np.minimum(np.searchsorted(clusters, cluster), len(clusters) - 1)
-        other, far = np.empty(len(own), dtype=np.int64), np.empty(len(own))
-        for rows, found, lengths in nearest_neighbours(points, positions, 2):
-            chosen = np.arange(len(rows)), (found[:, 0] == own[rows]).astype(int)
-            other[rows], far[rows] = found[chosen], lengths[chosen]
+        other, far = nearest_others(points, np.asarray(cluster), np.full(len(own), np.inf), positions, clusters)
         near, has_no_centre = distances(points.T, positions[own].T), pa.array(clusters[own] != np.asarray(cluster))
         return pa.StructArray.from_arrays([near, clusters[other], far, far - near], names, mask=has_no_centre)
 

@@ -7,18 +7,20 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.functions.arrays import matrix
+from cohortwise.operators.dendrogram import ward_cuts
 from cohortwise.operators.density import fit_density
 from cohortwise.operators.density.model import DensityModel
 from cohortwise.operators.joins import join_skewed
 from cohortwise.operators.kmeans import KMeansFit, Trial, fit_minibatch
+from cohortwise.operators.labelled_points import LabelledPoints
+from cohortwise.operators.points import checkpoint_spread
 from cohortwise.operators.quality import Candidate, Quality, best_candidate, score_centres, score_clusters, search_k
 from cohortwise.operators.recipes import Recipe, fit_binned, fit_continuous
 from cohortwise.operators.rows import drop_noise
 from cohortwise.operators.sampling import sample_exact
-from cohortwise.operators.scoring import Centres, Landmarks, with_nearest_centre
+from cohortwise.operators.scoring import AnyCentres, Centres, Landmarks, centres_of, with_nearest_centre
 from cohortwise.operators.ward import fit_ward
-from cohortwise.runtime import checkpoint, collect_if_small, concurrently
+from cohortwise.runtime import checkpoint, concurrently, materialise
 from cohortwise.settings import Settings
 
 DENSITY_ALGORITHMS = ("auto", "hdbscan")
@@ -32,11 +34,11 @@ class Clustering:
     """
 
     algorithm: str
-    centres: Centres | None
+    centres: AnyCentres
     quality: Quality
     label: Callable[[DataFrame], DataFrame]
     search: Sequence[Candidate] = ()
-    rule: Landmarks | DensityModel | None = None
+    rule: Landmarks | LabelledPoints | None = None
 
 
 def fit_recipe(rows: DataFrame, settings: Settings) -> Recipe:
@@ -104,7 +106,12 @@ class ClusterFitter:
         return self._around_centres("mbkmeans", fit, *score_centres(self._points, dims, [fit.centres]))
 
     def _ward(self) -> Clustering:
-        tree = fit_ward(self._points, self.recipe.dims, self.settings.ward_resolution)
+        dims = self.recipe.dims
+        if not self.settings.ward_resolution:
+            points = ward_cuts(self.recipe.points(self.rows, distinct=True), dims, {"cluster": self._k})
+            rule = LabelledPoints(checkpoint_spread(points), dims)
+            return replace(self._around_points("agglomerative", rule, self._k), search=self._candidates)
+        tree = fit_ward(self._points, dims, self.settings.ward_resolution)
         rule = Landmarks(tree.landmarks, tree.cut(self._k))
         clustering = self._around_means("agglomerative", checkpoint(rule.label(self._points)), self._k, rule.label)
         return replace(clustering, search=self._candidates, rule=rule)
@@ -112,13 +119,16 @@ class ClusterFitter:
     @cached_property
     def _density(self) -> Clustering | None:
         settings, dims = self.settings, self.recipe.dims
+        min_samples = settings.hdbscan_min_samples or settings.hdbscan_min_cluster_size
         points = self.recipe.points(self.rows, distinct=True)
-        fit = fit_density(points, dims, settings.hdbscan_min_cluster_size, settings.hdbscan_min_samples)
+        fit = fit_density(points, dims, settings.hdbscan_min_cluster_size, min_samples)
         if fit.n_clusters < 2:
             return None
-        label = partial(join_skewed, lookup=fit.points.drop("weight", "core"), on=dims, sizes=points)
-        clustering = self._around_means("hdbscan", fit.points, fit.n_clusters, label)
-        return replace(clustering, rule=DensityModel(fit.points.drop("weight"), dims))
+        return self._around_points("hdbscan", DensityModel(fit.points, dims, min_samples), fit.n_clusters)
+
+    def _around_points(self, algorithm: str, rule: LabelledPoints, clusters: int) -> Clustering:
+        label = partial(join_skewed, lookup=rule.points.select(*rule.dims, "cluster"), on=rule.dims, sizes=rule.points)
+        return replace(self._around_means(algorithm, rule.points, clusters, label), rule=rule)
 
     def _around_centres(self, algorithm: str, fit: KMeansFit, quality: Quality) -> Clustering:
         centres = Centres.numbered(fit.occupied().centres)
@@ -127,12 +137,9 @@ class ClusterFitter:
     def _around_means(self, algorithm: str, labelled: DataFrame, clusters: int, label: Callable) -> Clustering:
         dims = self.recipe.dims
         means = (F.expr(f"sum({dim} * weight) / sum(weight) AS {dim}") for dim in dims)
-        table, quality = concurrently(
+        centres, quality = concurrently(
             labelled.sparkSession,
-            lambda: collect_if_small(drop_noise(labelled).groupBy("cluster").agg(*means)),
+            lambda: centres_of(materialise(drop_noise(labelled).groupBy("cluster").agg(*means)), dims),
             lambda: score_clusters(labelled, dims, clusters),
         )
-        if table is None:
-            return Clustering(algorithm, None, quality, label)
-        table = table.sort_by("cluster")
-        return Clustering(algorithm, Centres(table["cluster"].to_pylist(), matrix(table, dims)), quality, label)
+        return Clustering(algorithm, centres, quality, label)

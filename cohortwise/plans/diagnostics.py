@@ -3,23 +3,22 @@
 from collections.abc import Sequence
 from functools import cached_property, partial
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.columns import CATEGORIES, CUSTOMER_ID, FEATURES, VALUE
-from cohortwise.functions.sql import is_in, literal, lookup, percent
+from cohortwise.functions.sql import is_in, literal, percent
 from cohortwise.operators import confidence, tsne
-from cohortwise.operators.joins import join_skewed
+from cohortwise.operators.joins import join_skewed, with_figures
 from cohortwise.operators.linear import Projection, principal_components
 from cohortwise.operators.points import distinct_points
 from cohortwise.operators.profiles import name_clusters
 from cohortwise.operators.quantiles import quantiles
 from cohortwise.operators.review import marginal_ranking
 from cohortwise.operators.rows import missing_as_null, present_columns
-from cohortwise.operators.scoring import with_center_distances
+from cohortwise.operators.scoring import can_be_listed, with_center_distances
 from cohortwise.operators.silhouette import Estimators, fit_estimators, with_silhouette
-from cohortwise.runtime import broadcast_if_small, checkpoint, concurrently, local_table, spread, stage
+from cohortwise.runtime import broadcast_if_small, checkpoint, concurrently, spread, stage
 from cohortwise.sources.models import IncompleteModelError
 from cohortwise.sources.output import OutputFolder, in_one_file
 from cohortwise.sources.runs import SavedRun
@@ -57,11 +56,11 @@ class Diagnostics:
     """
 
     def __init__(self, export: DataFrame, run: SavedRun, columns: Sequence[str] = ()) -> None:
-        if not (run.model and run.model.centres) or len(run.model.centres.clusters) < 2:
+        if not run.model or run.model.centres.count < 2:
             raise IncompleteModelError("Diagnostics need a saved model with at least two centres")
         present_columns(export, [run.id_col, *run.model.feature_names, *columns], strict=True)
         self.centres, self.dims, self._names = run.model.centres, run.model.recipe.dims, run.names
-        vectors = run.model.recipe.apply(run.members(export).where(is_in("cluster", self.centres.clusters)))
+        vectors = run.model.recipe.apply(self._with_a_centre(run.members(export)))
         self.members = missing_as_null(vectors.select(CUSTOMER_ID, "cluster", *columns, *self.dims), columns)
 
     @cached_property
@@ -70,24 +69,25 @@ class Diagnostics:
         return stage(with_center_distances(self.members, self.centres))
 
     @cached_property
-    def dispersion(self) -> confidence.Dispersion:
-        """Each centre's member count and variances."""
+    def dispersion(self) -> DataFrame:
+        """Each centre's position, member count and variances."""
         return confidence.cluster_dispersion(self.measured, self.centres)
 
     @cached_property
-    def radii(self) -> np.ndarray:
+    def radii(self) -> DataFrame:
         """Each centre's median member distance."""
         return confidence.cluster_radii(self.measured, self.centres)
 
     @cached_property
-    def thresholds(self) -> np.ndarray:
+    def thresholds(self) -> DataFrame:
         """Each centre's confidence threshold."""
         return confidence.confidence_thresholds(self.assigned, self.centres)
 
     @cached_property
     def assigned(self) -> DataFrame:
-        """The measured members with their soft assignment."""
-        return confidence.with_soft_assignment(self.measured, self.centres, self.dispersion.variances)
+        """The measured members with their soft assignment, stored if that took a search."""
+        assigned = confidence.with_soft_assignment(self.measured, self.centres, self.dispersion)
+        return assigned if can_be_listed(self.centres) else stage(assigned)
 
     @cached_property
     def plane(self) -> Projection:
@@ -97,7 +97,7 @@ class Diagnostics:
     @cached_property
     def estimators(self) -> Estimators:
         """The summary of the clusters from which silhouettes are estimated."""
-        return fit_estimators(self.measured, self.dims, clusters=len(self.centres.clusters))
+        return fit_estimators(self.measured, self.dims, clusters=self.centres.count)
 
     def prepare(self, *figures: str) -> "Diagnostics":
         """Compute several of the figures above side by side."""
@@ -106,7 +106,7 @@ class Diagnostics:
 
     def with_margins(self, measured: DataFrame) -> DataFrame:
         """Add the distances in cluster radii, and ``margin_r``."""
-        return confidence.with_radius_margins(measured, self.centres, self.radii)
+        return confidence.with_radius_margins(measured, self.radii)
 
     def with_silhouette(self, measured: DataFrame) -> DataFrame:
         """Add the estimated ``silhouette_score``."""
@@ -124,7 +124,7 @@ class Diagnostics:
     def flagged(self) -> DataFrame:
         """Return the members with all of these, their silhouette and ``is_marginal``."""
         self.prepare("radii", "thresholds", "estimators")
-        return confidence.with_marginal_flag(self.with_silhouette(self.confident()), self.centres, self.thresholds)
+        return confidence.with_marginal_flag(self.with_silhouette(self.confident()), self.thresholds)
 
     def neighbourhood_map(self) -> DataFrame:
         """Give each member's position on a t-SNE map and its cluster's mean position. Equal vectors coincide."""
@@ -135,6 +135,13 @@ class Diagnostics:
         means = placed.groupBy("cluster").agg(*(F.expr(f"avg({axis}) AS center_{axis}") for axis in tsne.AXES))
         return placed.join(broadcast_if_small(means), "cluster").select(*placed.columns, *means.columns[1:])
 
+    def calibration(self) -> DataFrame:
+        """Give each centre's member count, radius, variances and confidence threshold."""
+        figures = with_figures(self.prepare("radii", "thresholds").dispersion, self.radii, radius="radius")
+        return with_figures(figures, self.thresholds, p20_confidence="threshold").select(
+            "cluster", "n_members", "radius", *confidence.variance_columns(self.centres), "p20_confidence"
+        )
+
     def centres_table(self) -> DataFrame:
         """Give each centre's members' mean position on the map, their count and their mean raw features."""
         figures = (
@@ -147,12 +154,11 @@ class Diagnostics:
                 *(F.expr(f"avg({feature}) AS {name}") for feature, name in zip(FEATURES, _FEATURE_MEANS, strict=True)),
             )
         )
-        centres = local_table(figures.sparkSession, zip(self.centres.clusters), "cluster int")
+        centres = self.centres.table(figures.sparkSession).select("cluster")
         return centres.join(broadcast_if_small(figures), "cluster", "left")
 
     def metadata(self, flagged: DataFrame) -> DataFrame:
         """Give each occupied cluster's value, fit and share of marginal members, under its business name."""
-        clusters, median_rnds = self.centres.clusters, self.radii / (self.radii + confidence.EPSILON)
         medians = quantiles(self.measured, {"median_cltv": (VALUE, 0.5)}, by=["cluster"])
         figures = flagged.groupBy("cluster").agg(
             F.expr("count(*) AS customer_count"),
@@ -161,6 +167,8 @@ class Diagnostics:
             F.expr("avg(silhouette_score) AS mean_silhouette"),
             F.expr("count_if(is_marginal) AS marginal_count"),
         )
+        figures = with_figures(figures, self.thresholds, p20_confidence="threshold")
+        figures = with_figures(figures, self.radii, median_rnd=f"radius / (radius + {literal(confidence.EPSILON)})")
         table = figures.join(broadcast_if_small(medians), "cluster").selectExpr(
             "cluster",
             "customer_count",
@@ -168,8 +176,8 @@ class Diagnostics:
             "median_cltv",
             "std_cltv",
             "mean_silhouette",
-            f"{lookup('cluster', dict(zip(clusters, self.thresholds)))} AS p20_confidence",
-            f"{lookup('cluster', dict(zip(clusters, median_rnds)))} AS median_rnd",
+            "p20_confidence",
+            "median_rnd",
             "marginal_count",
             f"{percent('marginal_count', 'customer_count')} AS marginal_pct",
         )
@@ -183,7 +191,7 @@ class Diagnostics:
         )
         return flagged.selectExpr(
             "count(*) AS total_customers",
-            f"{len(self.centres.clusters)} AS num_clusters",
+            f"{self.centres.count} AS num_clusters",
             "avg(dist_assigned) AS mean_distance_to_center",
             f"double({literal(medians.distance)}) AS median_distance_to_center",
             "avg(dist_nearest_other) AS mean_distance_to_nearest_other",
@@ -200,6 +208,11 @@ class Diagnostics:
             f"double({literal(100 * sum(shares) or None)}) AS pca_variance_explained",
         )
 
+    def _with_a_centre(self, members: DataFrame) -> DataFrame:
+        if can_be_listed(self.centres):
+            return members.where(is_in("cluster", self.centres.clusters))
+        return with_figures(members, self.centres.table(members.sparkSession), _has_centre="true").where("_has_centre")
+
 
 def run_diagnostics(export: DataFrame, run: SavedRun, output: OutputFolder, with_tsne: bool = False) -> DataFrame:
     """Write the dashboard's four data sets and a summary, and return the row per member.

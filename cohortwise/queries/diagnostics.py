@@ -8,7 +8,7 @@ from cohortwise.operators import review
 from cohortwise.operators.distributions import histograms
 from cohortwise.operators.scoring import with_center_distances
 from cohortwise.plans.diagnostics import Diagnostics, run_diagnostics
-from cohortwise.runtime import checkpoint, local_table
+from cohortwise.runtime import checkpoint
 from cohortwise.sources.book import Book
 from cohortwise.sources.output import OutputFolder
 
@@ -37,11 +37,7 @@ def soft_assignments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cluster_calibration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each centre's radius, variances and confidence threshold."""
-    figures = _diagnostics(spark, sf_dir).prepare("radii", "thresholds")
-    dispersion = figures.dispersion
-    rows = zip(figures.centres.clusters, dispersion.sizes, figures.radii, *dispersion.variances.T, figures.thresholds)
-    variances = ", ".join(f"var{number} double" for number in range(1, len(figures.dims) + 1))
-    return local_table(spark, rows, f"cluster int, n_members bigint, radius double, {variances}, p20_confidence double")
+    return _diagnostics(spark, sf_dir).calibration()
 
 
 def pca_map(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Saving and loading fitted recipes and models.
 
-They are stored as JSON: small, readable, exact to the last digit, and free of pickled code.
-The points of a density model grow with the table and lie beside it in Parquet.
+A recipe is stored as JSON: small, readable, exact to the last digit, and free of pickled code.
+The centres, and the points of a density or Ward model, may grow with the table and lie beside it in Parquet.
 """
 
 from collections.abc import Sequence
@@ -11,16 +11,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from cohortwise.columns import FEATURES, dimensions
-from cohortwise.functions.arrays import matrix
 from cohortwise.operators.density.model import DensityModel
+from cohortwise.operators.labelled_points import LabelledPoints
 from cohortwise.operators.linear import Projection
 from cohortwise.operators.recipes import BinnedFeature, BinnedRecipe, ContinuousRecipe, Recipe, ScaledFeature
-from cohortwise.operators.scoring import Centres, Landmarks, Model
+from cohortwise.operators.scoring import Centres, Landmarks, Model, centres_of
 from cohortwise.runtime import collect_bounded
 from cohortwise.sources.output import OutputFolder
 
 RECIPE_FILE = "recipe.json"
 MODEL_FILE = "model.json"
+CENTRES_TABLE = "model_centres.parquet"
 POINTS_TABLE = "model_points.parquet"
 
 
@@ -41,13 +42,15 @@ def load_recipe(folder: OutputFolder) -> Recipe:
 def save_model(folder: OutputFolder, model: Model) -> None:
     """Save a model: its recipe, with the feature names, its centres and the rule by which it labels."""
     document = _recipe_document(model.recipe)
-    if model.centres:
-        document |= {"clusters": model.centres.clusters, "centres": model.centres.positions.tolist()}
+    centres = model.centres.table(folder.spark)
+    folder.write_parquet(CENTRES_TABLE, centres.coalesce(1) if centres.isLocal() else centres)
     if isinstance(model.rule, Landmarks):
         document |= {"landmarks": model.rule.positions.tolist(), "landmark_clusters": model.rule.clusters.tolist()}
     elif model.rule:
         folder.write_parquet(POINTS_TABLE, model.rule.points)
         document["points"] = model.rule.points.schema.toNullable().toDDL()
+    if isinstance(model.rule, DensityModel):
+        document["min_samples"] = model.rule.min_samples
     folder.write_json(MODEL_FILE, document)
 
 
@@ -58,9 +61,12 @@ def load_model(folder: OutputFolder) -> Model:
     if "landmarks" in document:
         rule = Landmarks(np.array(document["landmarks"]), np.array(document["landmark_clusters"]))
     elif "points" in document:
-        rule = DensityModel(folder.read_parquet(POINTS_TABLE, document["points"]), recipe.dims)
-    centres = Centres(document["clusters"], np.array(document["centres"])) if "centres" in document else None
-    return Model(recipe, centres, rule)
+        points = folder.read_parquet(POINTS_TABLE, document["points"]), recipe.dims
+        rule = DensityModel(*points, document["min_samples"]) if "min_samples" in document else LabelledPoints(*points)
+    centres = folder.read_parquet(CENTRES_TABLE, ", ".join(["cluster int", *(f"{dim} double" for dim in recipe.dims)]))
+
+    # K-means held its centres in memory to fit them, and needs them there to label.
+    return Model(recipe, centres_of(centres, recipe.dims) if rule else Centres.of(centres.toArrow(), recipe.dims), rule)
 
 
 def recipe_from_table(table: DataFrame, features: Sequence[str] = FEATURES) -> ContinuousRecipe:
@@ -74,10 +80,10 @@ def recipe_from_table(table: DataFrame, features: Sequence[str] = FEATURES) -> C
 
 def centres_from_table(table: DataFrame, width: int = len(FEATURES)) -> Centres:
     """Read centres from rows of cluster and x1, x2 and so on."""
-    stored = collect_bounded(table, "model centres").sort_by("cluster")
+    stored = collect_bounded(table, "model centres")
     if stored.num_rows < 2:
         raise IncompleteModelError(f"The model has {stored.num_rows} centres; it needs at least two")
-    return Centres(stored["cluster"].to_pylist(), matrix(stored, dimensions(width)))
+    return Centres.of(stored, dimensions(width))
 
 
 def _recipe_document(recipe: Recipe) -> dict:

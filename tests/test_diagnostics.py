@@ -156,7 +156,9 @@ def test_a_large_model_is_measured_in_a_loop_with_the_same_results(spark):
     points, positions = random.normal(size=(50, 6)) * np.geomspace(1, 1e6, 50)[:, None], random.normal(size=(120, 6))
     variances, centres = random.uniform(0.5, 2, (120, 6)), Centres(list(range(100, 220)), positions)
     scored = with_nearest_centre(vector_table(spark, points), centres)
-    result = to_pandas(confidence.with_soft_assignment(scored, centres, variances))
+    spread = dict(zip(confidence.variance_columns(centres), variances.T))
+    dispersion = vector_table(spark, positions, cluster=centres.clusters, **spread)
+    result = to_pandas(confidence.with_soft_assignment(scored, centres, dispersion))
     assert (result["cluster"] - 100).tolist() == brute_force.nearest_centre(points, positions).tolist()
     squares = (np.square(points[:, None] - positions) / variances).sum(axis=2)
     odds = np.exp((squares.min(axis=1, keepdims=True) - squares) / 2)

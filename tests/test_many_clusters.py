@@ -1,18 +1,22 @@
 """Jobs on thousands of clusters, and with nothing per cluster allowed to be collected."""
 
 from dataclasses import astuple
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from cohortwise import runtime
 from cohortwise.columns import FEATURES
-from cohortwise.operators import quality, scoring, search, silhouette
+from cohortwise.operators import confidence, joins, neighbours, quality, scoring, search, silhouette
+from cohortwise.operators.stored_centres import StoredCentres
+from cohortwise.plans.diagnostics import run_diagnostics
 from cohortwise.plans.segmentation import segment, write_run
 from cohortwise.settings import Settings
 from cohortwise.sources.models import load_model
+from cohortwise.sources.runs import SavedRun
 from tests import brute_force
-from tests.tables import DIMS, assert_same_rows, blobs, to_pandas, vector_table, written_csv
+from tests.tables import DIMS, assert_same_rows, blobs, to_pandas, vector_table, written_csv, written_report
 
 
 def test_a_run_with_two_thousand_clusters_is_scored_explained_and_saved(spark, output, monkeypatch):
@@ -32,7 +36,7 @@ def test_a_run_with_two_thousand_clusters_is_scored_explained_and_saved(spark, o
     explanation = output.read_json("explanation.json")
     overall = {row["label"]: row for row in explanation["classification_report"]}
     assert overall["accuracy"]["support"] == 3000 and overall["accuracy"]["recall_score"] >= 0.95
-    assert len(written_csv(output, "classification_report.csv")) == 2003
+    assert len(written_report(output)) == 2003
     assert all(row["mean_abs_attribution"] > 0 for row in explanation["attribution_summary"])
     assert np.array_equal(to_pandas(load_model(output).score(customers), "customer_id")["cluster"], labels)
 
@@ -58,10 +62,55 @@ def test_summaries_kept_in_a_table_score_like_collected_ones(spark, monkeypatch)
 
 
 def test_searching_many_centres_equals_listing_them(spark, monkeypatch):
+    """Whole-number positions make many distances tie. Some members are far outliers, and some clusters are flat."""
+    monkeypatch.setattr(neighbours, "MIN_BLOCK_POINTS", 1)
     random = np.random.default_rng(0)
-    centres = scoring.Centres(list(range(0, 1200, 2)), random.normal(size=(600, 6)))
-    members = vector_table(spark, random.normal(size=(400, 6)), cluster=random.integers(-1, 1300, 400, np.int32))
+    positions = random.permutation(np.unique(random.integers(-3, 4, (700, 6)), axis=0))[:600].astype(float)
+    points, labels = random.integers(-3, 4, (600, 6)) * 1.0, random.integers(-1, 1300, 600, np.int32)
+    points[::20] *= 1e5
+    variances = random.choice([1e-6, 0.05, 0.2], (600, 6))
+    centres, members = scoring.Centres(list(range(0, 1200, 2)), positions), vector_table(spark, points, cluster=labels)
+
     searched = to_pandas(scoring.with_center_distances(members, centres))
+    stored = runtime.stage(scoring.with_center_distances(members, StoredCentres(centres.table(spark), DIMS, 600)))
+    assert 0 < searched["dist_assigned"].count() < 600
+    assert_same_rows(stored, searched)
+
+    spread = dict(zip(confidence.variance_columns(centres), variances.T))
+    dispersion = vector_table(spark, positions, cluster=np.int32(centres.clusters), **spread)
+    with monkeypatch.context() as patch:
+        patch.setattr(runtime, "BROADCAST_ROWS", 100)
+        patch.setattr(joins, "HOT_KEY_ROWS", 2)
+        soft = to_pandas(confidence.with_soft_assignment(stored.dropna(), centres, dispersion, temperature=2))
+    squares = (np.square(points[soft["customer_id"], None] - positions) / variances).sum(axis=2)
+    odds = np.exp((squares.min(axis=1, keepdims=True) - squares) / 4)
+    np.testing.assert_allclose(soft["confidence_prob"], 1 / odds.sum(axis=1), atol=5.1e-7)
+    at = np.take_along_axis(squares, soft[["cluster", "nearest_other_cluster", "alt_label_from_prob"]].values // 2, 1)
+    np.testing.assert_allclose(at.T, [soft["mahalanobis_first"] ** 2, soft["mahalanobis_second"] ** 2, squares.min(1)])
+    assert soft["confidence_prob"].between(0.01, 0.99).mean() > 0.1
+
     monkeypatch.setattr(scoring, "SQL_CENTRES", 600)
-    assert 0 < searched["dist_assigned"].count() < 400
     assert_same_rows(scoring.with_center_distances(members, centres), searched)
+
+
+def test_a_run_whose_centres_cannot_be_collected_is_saved_and_diagnosed_alike(book, output, monkeypatch):
+    settings = Settings.preset("density", hdbscan_min_cluster_size=6, forest_trees=2, forest_depth=1, disable_shap=True)
+
+    def run(folder) -> SavedRun:
+        write_run(segment(book.export, settings), folder)
+        return SavedRun.load(folder)
+
+    def diagnosed(saved: SavedRun, folder) -> list:
+        rows = to_pandas(run_diagnostics(book.export, saved, folder))
+        return [rows, *(written_csv(folder, f"cluster_{name}.csv") for name in ("centers", "metadata"))]
+
+    expected = diagnosed(run(output / "few"), output / "few")
+    monkeypatch.setattr(runtime, "MODEL_ROWS", 3)
+    saved = run(output / "many")
+    assert isinstance(saved.model.centres, StoredCentres)
+    for found, wanted in zip(diagnosed(saved, output / "many"), expected):
+        assert_same_rows(found, wanted, tolerance=1e-6)
+    assert output.read_json("many/summary.json") == pytest.approx(output.read_json("few/summary.json"))
+    assert output.read_json("many/model.json") == output.read_json("few/model.json")
+    names = [{path.name for path in Path(output.path, size).iterdir()} for size in ("few", "many")]
+    assert names[0] == names[1]
