@@ -81,6 +81,11 @@ def lookup(key: str, table: Mapping) -> str:
     return f"try_element_at(map_from_arrays({literal(table.keys())}, {literal(table.values())}), {key})"
 
 
+def csv_field(text: str) -> str:
+    """Write text as a field of CSV: in quotes, with its own doubled, if it holds a comma, a quote or a line break."""
+    return f"""if({text} RLIKE '[,"\\r\\n]', concat('"', replace({text}, '"', '""'), '"'), {text})"""
+
+
 def unfused(expression: str) -> str:
     """Keep the projection that holds a long expression out of whole-stage code generation.
 

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.columns import LOW_SEGMENTS, NOISE, PREMIUM_SEGMENTS, SEGMENT, SEGMENTS, VALUE
-from cohortwise.functions.sql import finite, is_in, literal, percent, unless_constant
+from cohortwise.functions.sql import csv_field, finite, is_in, literal, percent, unless_constant
 from cohortwise.operators.quantiles import stack_values
-from cohortwise.runtime import collect_bounded, collect_if_small, local_table, materialise
+from cohortwise.operators.ranking import with_row_number
+from cohortwise.runtime import collect_if_small, local_table, materialise, stage
 
-# A cross-tab gets a column for each of at most this many segments.
+# A list of segments, in SQL or in one row of a table, has at most this many.
 MAX_SEGMENTS = 10_000
 
 # A mean this small beside the values themselves is what rounding leaves of a sum of 0.
@@ -51,52 +52,42 @@ def segment_counts(members: DataFrame) -> DataFrame:
 def value_tiers(counts: DataFrame, size: int = 3) -> Tiers:
     """Order the clusters by mean value, ties to the lower number, and take ``size`` from each end."""
     means = counts.groupBy("cluster").agg(F.expr("try_divide(sum(value_sum), sum(value_count)) AS mean"))
-    table = collect_bounded(means.where("mean IS NOT NULL"), "clusters").to_pydict()
+    means = means.where("mean IS NOT NULL")
+    best, worst = means.orderBy(F.desc("mean"), "cluster"), means.orderBy("mean", F.desc("cluster"))
+    table = best.limit(size).union(worst.limit(size)).toArrow().to_pydict()
     mean_values = dict(zip(table["cluster"], table["mean"]))
     ordered = sorted(mean_values, key=lambda cluster: (-mean_values[cluster], cluster))
     return Tiers(ordered[:size], ordered[-size:], mean_values)
 
 
-def occurring_segments(counts: DataFrame) -> list[str] | None:
-    """List the segments that members have, in text order; None if there are more than ``MAX_SEGMENTS``."""
-    segments = collect_if_small(counts.select(SEGMENT).where(f"{SEGMENT} IS NOT NULL").distinct(), MAX_SEGMENTS)
-    return None if segments is None else sorted(segments[SEGMENT].to_pylist())
-
-
 def largest_share(counts: DataFrame) -> float | None:
     """Return the largest cluster's share of all members, noise included; None if all are noise."""
     sizes = (counts.coalesce(1) if counts.isLocal() else counts).groupBy("cluster").agg(F.expr("sum(n) AS size"))
     return sizes.selectExpr(f"max(size) FILTER (WHERE cluster != {NOISE}) / sum(size)").first()[0]
 
 
-def crosstab(counts: DataFrame, segments: Sequence[str] | None) -> DataFrame:
-    """Give a row per cluster and a column of counts per segment; members without a segment are left out.
+def crosstab_lines(composition: DataFrame) -> DataFrame:
+    """Write the counts of :func:`cluster_composition` as a ``line`` of CSV per ``cluster``, segments in text order.
 
-    Without a list of segments, there is a row for each cluster and segment that occur together instead.
+    The header is the line of the null cluster. No column per segment is needed, so there may be any number of them.
     """
-    if segments is None:
-        listed = counts.where(f"{SEGMENT} IS NOT NULL").selectExpr("cluster", SEGMENT, "n AS n_customers")
-        return listed.orderBy("cluster", SEGMENT)
-    by_segment = F.expr(f"map_from_entries(collect_list(struct({SEGMENT}, n))) AS sizes")
-    rows = counts.where(is_in(SEGMENT, segments)).groupBy("cluster").agg(by_segment)
-    rows = rows.coalesce(1).sortWithinPartitions("cluster")
-    wide = rows.selectExpr("cluster", *(f"coalesce(sizes[{literal(segment)}], 0)" for segment in segments))
-    return wide.toDF(*_distinct_headers(["cluster", *segments]))
-
-
-def _distinct_headers(names: Sequence[str]) -> list[str]:
-    """Spark's column names ignore case, so a name that differs only in case from an earlier one gets a suffix."""
-    headers: dict[str, str] = {}
-    for name in names:
-        while name.lower() in headers:
-            name += "_"
-        headers[name.lower()] = name
-    return list(headers.values())
-
-
-def cluster_composition(counts: DataFrame, segments: Sequence[str] | None) -> DataFrame:
-    """Give every cluster's members by segment, in percent of those that have one; listed segments get zeros too."""
-    return _zero_filled(counts.where(f"{SEGMENT} IS NOT NULL"), segments or []).selectExpr(
+    corner = local_table(composition.sparkSession, [(None, None, None)], f"cluster int, {SEGMENT} string, cell string")
+    headings = composition.selectExpr("int(NULL)", SEGMENT, csv_field(SEGMENT)).distinct()
+    return (
+        corner.union(headings)
+        .union(composition.selectExpr("cluster", SEGMENT, "string(n_customers)"))
+        .groupBy("cluster")
+        .agg(F.expr(f"sort_array(collect_list(struct({SEGMENT}, cell))) AS cells"))
+        .selectExpr("cluster", "concat_ws(',', coalesce(string(cluster), 'cluster'), cells.cell) AS line")
+    )
+
+
+def cluster_composition(counts: DataFrame) -> DataFrame:
+    """Give every cluster's members by every segment that occurs, zeros included, in percent of those that have one."""
+    counts = (counts.coalesce(1) if counts.isLocal() else counts).where(f"{SEGMENT} IS NOT NULL")
+    segments = counts.select(SEGMENT).distinct()
+    few = collect_if_small(segments, MAX_SEGMENTS)
+    return _zero_filled(counts, segments if few is None else few[SEGMENT].to_pylist()).selectExpr(
         "cluster",
         SEGMENT,
         "n AS n_customers",
@@ -244,10 +235,17 @@ def group_homogeneity(members: DataFrame, features: Sequence[str], segments: Seq
     )
 
 
-def _zero_filled(counts: DataFrame, segments: Sequence[str]) -> DataFrame:
-    """Add a count of 0 for every cluster that occurs and every given segment that it lacks."""
+def _zero_filled(counts: DataFrame, segments: Sequence[str] | DataFrame) -> DataFrame:
+    """Add a count of 0 for every cluster that occurs and every segment, of a list or a table, that it lacks."""
     clusters = counts.select("cluster").distinct()
-    zeros = clusters.selectExpr("cluster", f"explode({literal(segments)}) AS {SEGMENT}", "0L AS n")
+    if isinstance(segments, DataFrame):
+        paged = with_row_number(segments, "place", [SEGMENT]).groupBy(F.expr(f"(place - 1) DIV {MAX_SEGMENTS} AS page"))
+        pages = stage(paged.agg(F.collect_list(SEGMENT).alias("listed")))
+        every_page = f"explode(sequence(0L, {pages.count() - 1})) AS page"
+        clusters = clusters.selectExpr("cluster", every_page).join(pages, "page")
+    else:
+        clusters = clusters.selectExpr("cluster", f"{literal(segments)} AS listed")
+    zeros = clusters.selectExpr("cluster", f"explode(listed) AS {SEGMENT}", "0L AS n")
     return counts.select("cluster", SEGMENT, "n").union(zeros).groupBy("cluster", SEGMENT).agg(F.expr("sum(n) AS n"))
 
 

@@ -4,8 +4,10 @@ Its accuracy on held-out customers shows how separable the clusters are, and its
 Shapley values show which features separate them.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +17,7 @@ from cohortwise.operators.recipes import ContinuousRecipe
 from cohortwise.operators.rows import drop_noise
 from cohortwise.operators.sampling import sample_exact, stratified_split
 from cohortwise.operators.shapley import mean_absolute_attributions
-from cohortwise.runtime import collect_if_small, concurrently, spread, stage
+from cohortwise.runtime import concurrently, spread, stage
 from cohortwise.settings import Settings
 from cohortwise.sources.output import OutputFolder
 
@@ -43,20 +45,19 @@ class Surrogate:
         return [row | {"n_test": count} for row in self._ranked(means, "mean_abs_attribution", "attribution_rank")]
 
     def document(self, output: OutputFolder, attributions: bool = True) -> dict:
-        """Gather the explanation as a JSON document; a report too long for one goes to ``output`` as a table."""
+        """Gather the explanation as a JSON document; the scores per cluster go to ``output`` as a table."""
         parts = {"classification_report": lambda: self._report(output), "feature_importances": self.importances}
         if attributions:
             parts["attribution_summary"] = self.attribution_summary
         return dict(zip(parts, concurrently(self.members.sparkSession, *parts.values())))
 
     def _report(self, output: OutputFolder) -> list[dict]:
-        """Score the predictions for the held-out members, per cluster and overall."""
+        """Write the scores of the predictions for the held-out members, and return the three overall rows."""
         predicted = self.forest.with_prediction(spread(self.held_out))
         report = classification_report(predicted, "cluster", "predicted_cluster")
-        if (rows := collect_if_small(report)) is None:
-            output.write_csv("classification_report.csv", report)
-            rows = report.where("try_cast(label AS int) IS NULL").toArrow()
-        return sorted(rows.to_pylist(), key=lambda row: (len(row["label"]), row["label"]))
+        overall = report.where("try_cast(label AS int) IS NULL")
+        write = partial(output.write_json_lines, "classification_report.json", report)
+        return concurrently(output.spark, overall.toArrow, write)[0].sort_by("label").to_pylist()
 
     def _ranked(self, values: Sequence[float], figure: str, rank: str) -> list[dict]:
         ordered = sorted(zip(self.features, map(float, values)), key=lambda pair: (-pair[1], pair[0]))
@@ -70,5 +71,6 @@ def train_surrogate(members: DataFrame, keys: Sequence[str], recipe: ContinuousR
     training = split.where("split = 'train'")
     if settings.explain_sample_size:
         training = stage(sample_exact(training, settings.explain_sample_size, keys, settings.random_state + 1))
-    forest = fit_forest(training, recipe.dims, settings.forest_trees, settings.forest_depth, settings.random_state)
+    depth = math.inf if settings.forest_full_depth else settings.forest_depth
+    forest = fit_forest(training, recipe.dims, settings.forest_trees, depth, settings.random_state)
     return Surrogate(forest, [feature.name for feature in recipe.features], split)

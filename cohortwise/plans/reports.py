@@ -95,10 +95,15 @@ def chart_profiles(means: DataFrame, radar_clusters: Sequence[int] = RADAR_CLUST
 
 def crosstab(members: DataFrame, output: OutputFolder) -> DataFrame:
     """Write the counts by cluster and segment as a wide table, and return them long, with percentages."""
-    counts = comparison.segment_counts(members.select("cluster", SEGMENT))
-    segments = comparison.occurring_segments(counts)
-    output.write_csv("segment_crosstab.csv", comparison.crosstab(counts, segments))
-    return comparison.cluster_composition(counts, segments)
+    return write_crosstab(comparison.segment_counts(members.select("cluster", SEGMENT)), output)
+
+
+def write_crosstab(counts: DataFrame, output: OutputFolder) -> DataFrame:
+    """Like :func:`crosstab`, for members that are already counted."""
+    composition = materialise(comparison.cluster_composition(counts))
+    lines = in_one_file(comparison.crosstab_lines(composition), "cluster")
+    output.write_csv_lines("segment_crosstab.csv", lines.select("line"))
+    return composition
 
 
 def scatter_sample(members: DataFrame, size: int = 10_000, seed: int = 42) -> DataFrame:

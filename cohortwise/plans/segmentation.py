@@ -10,7 +10,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.columns import CUSTOMER_ID, PRODUCT_COUNT, SEGMENT
-from cohortwise.operators.comparison import crosstab, largest_share, occurring_segments, segment_counts
+from cohortwise.operators.comparison import largest_share, segment_counts
+from cohortwise.operators.dendrogram import ward_dendrogram
 from cohortwise.operators.profiles import cluster_profiles
 from cohortwise.operators.quality import Targets, sampled_silhouette
 from cohortwise.operators.recipes import ContinuousRecipe, fit_continuous
@@ -25,6 +26,7 @@ from cohortwise.operators.rows import (
 from cohortwise.operators.scoring import Model
 from cohortwise.plans.clustering import ClusterFitter, Clustering, fit_recipe
 from cohortwise.plans.explanation import train_surrogate
+from cohortwise.plans.reports import write_crosstab
 from cohortwise.runtime import concurrently, stage
 from cohortwise.settings import Settings
 from cohortwise.sources import runs
@@ -53,7 +55,7 @@ class Segmentation:
 
 def run_segmentation(spark: SparkSession, input_path: str, output_path: str, settings: Settings) -> Segmentation:
     """Cluster a Parquet or CSV export and write all results, replacing those of an earlier run in the folder."""
-    segmentation = segment(read_export(spark, input_path, settings.csv_multiline), settings)
+    segmentation = segment(read_export(spark, input_path), settings)
     write_run(segmentation, OutputFolder(spark, output_path))
     return segmentation
 
@@ -117,6 +119,13 @@ def segment(customers: DataFrame, settings: Settings, row_keys: Sequence[str] =
     return Segmentation(members, keys, Model(recipe, clustering.centres, clustering.rule), clustering, settings)
 
 
+def write_dendrogram(customers: DataFrame, output: OutputFolder, settings: Settings) -> DataFrame:
+    """Store and return Ward's whole merge tree of the chosen customers under the settings' recipe."""
+    rows, settings = select_rows(customers, settings)
+    recipe = fit_recipe(rows, settings)
+    return output.write_parquet("merges.parquet", ward_dendrogram(recipe.apply(rows), recipe.dims, settings.id_col))
+
+
 def write_run(segmentation: Segmentation, output: OutputFolder, *further: Callable[[], object]) -> None:
     """Write a run's results, and any ``further`` ones, side by side. The run counts as finished only after all."""
     members, settings, clustering = segmentation.members, segmentation.settings, segmentation.clustering
@@ -129,7 +138,7 @@ def write_run(segmentation: Segmentation, output: OutputFolder, *further: Callab
         """Write the clusters against the older segments, and return the share of the largest cluster."""
         older_segment = SEGMENT if SEGMENT in members.columns else f"NULL AS {SEGMENT}"
         counts = segment_counts(members.selectExpr("cluster", older_segment))
-        output.write_csv("segment_crosstab.csv", crosstab(counts, occurring_segments(counts)))
+        output.write_csv("segment_composition.csv", in_one_file(write_crosstab(counts, output), "cluster", SEGMENT))
         return largest_share(counts)
 
     runs.mark_started(output)

@@ -23,9 +23,6 @@ class Settings:
     By default every step uses every customer. The three sample sizes are for those who want less.
     """
 
-    # Input. Quoted CSV fields may span lines only if this is set, since such a file cannot be split among tasks.
-    csv_multiline: bool = False
-
     # Rows. The limit takes the smallest ids and comes before the filters.
     id_col: str = CUSTOMER_ID
     rows_limit: int | None = None
@@ -63,14 +60,16 @@ class Settings:
     # K-means may stop once a step moves at most this share of the customers. With 0 it runs until none moves.
     kmeans_tolerance: float = 0.002
 
-    # Ward's method starts from this many micro-clusters. It is exact if there are no more distinct vectors.
-    ward_resolution: int = 4096
+    # Ward's method is exact. If this is set, it starts from so many micro-clusters instead and takes only two passes.
+    ward_resolution: int | None = None
 
     # Explanation by a surrogate forest. Unless it is given, the depth grows with the number of clusters.
+    # Trees of full depth ignore it, and grow with the table.
     disable_explanation: bool = False
     disable_shap: bool = False
     forest_trees: int = 300
     forest_depth: int | None = None
+    forest_full_depth: bool = False
     test_size: float = 0.25
 
     # Optional samples. The last one limits only the customers that the forest is trained on.

@@ -33,6 +33,14 @@ def numbered_children(spark: SparkSession, folder: str, prefix: str) -> list[int
     return sorted(int(suffix) for suffix in suffixes if suffix.isdigit())
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files of a folder that end in one suffix another."""
+    system, location = _locate(spark, folder)
+    for path in (status.getPath() for status in system.listStatus(location)):
+        if (name := path.getName()).endswith(old):
+            system.rename(path, _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")[1])
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 document."""
     system, location = _locate(spark, path)

@@ -59,6 +59,11 @@ class OutputFolder:
         """Write a table as CSV with a header; a sorted table keeps its order across the part files."""
         self._writer(table, partition_by).options(**_CSV_DIALECT).csv(self.path_of(name))
 
+    def write_csv_lines(self, name: str, lines: DataFrame) -> None:
+        """Write finished lines of CSV, the header among them, for a table too wide to have a column per field."""
+        self._writer(lines, None).text(self.path_of(name))
+        files.change_suffixes(self.spark, self.path_of(name), ".txt", ".csv")
+
     def read_csv(self, name: str, schema: StructType | str, line_breaks: bool = False) -> DataFrame:
         """Read back a table written as CSV. Allowing ``line_breaks`` in text makes each file one task."""
         reader = self.spark.read.schema(schema).options(**_CSV_DIALECT, multiLine=line_breaks)
@@ -82,6 +87,10 @@ class OutputFolder:
         """Write a JSON document."""
         files.write_json(self.spark, self.path_of(name), document)
 
+    def write_json_lines(self, name: str, table: DataFrame) -> None:
+        """Write a table as one JSON object per line, with its nulls."""
+        self._writer(table, None).json(self.path_of(name), ignoreNullFields=False)
+
     def read_json(self, name: str) -> dict | list:
         """Read a JSON document."""
         return files.read_json(self.spark, self.path_of(name))

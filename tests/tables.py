@@ -1,5 +1,6 @@
 """Moving tables between Spark, DuckDB, NumPy and files, and comparing them."""
 
+import json
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -83,3 +84,9 @@ def written_csv(output: OutputFolder, name: str) -> pd.DataFrame:
     """Read a written CSV table without Spark, in the order of its part files."""
     parts = sorted(Path(output.path_of(name)).glob("*.csv"))
     return pd.concat([pd.read_csv(part, keep_default_na=False, na_values=[""]) for part in parts], ignore_index=True)
+
+
+def written_report(output: OutputFolder) -> dict[str, dict]:
+    """Read the rows of a written classification report without Spark, by label."""
+    parts = Path(output.path_of("classification_report.json")).glob("*.json")
+    return {row["label"]: row for part in parts for row in map(json.loads, part.read_text().splitlines())}

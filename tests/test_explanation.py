@@ -13,14 +13,14 @@ from hypothesis import strategies as st
 from cohortwise.columns import MONEY_FEATURES
 from cohortwise.functions.trees import Trees, best_splits
 from cohortwise.operators import forest as forests
-from cohortwise.operators import shapley
+from cohortwise.operators import growth, shapley
 from cohortwise.operators.forest import Forest
 from cohortwise.operators.recipes import fit_continuous
 from cohortwise.plans.explanation import Surrogate, train_surrogate
 from cohortwise.queries import explanation
 from cohortwise.settings import Settings
 from tests import brute_force
-from tests.tables import robust_vectors, to_pandas, vector_table
+from tests.tables import robust_vectors, to_pandas, vector_table, written_report
 
 FEATURES = ["unrelated", "constant", "signal", "other"]
 PHI = ["phi1", "phi2", "phi3", "phi4"]
@@ -90,14 +90,40 @@ def test_the_deciding_feature_ranks_first_under_its_own_name(surrogate, output):
     assert next(iter(importances)) == next(iter(attributions)) == "signal"
     assert sum(importances.values()) == pytest.approx(1)
     assert importances["constant"] == attributions["constant"] == 0
-    report = {row["label"]: row for row in document["classification_report"]}
+    report = written_report(output)
+    assert document["classification_report"] == [report[label] for label in ("accuracy", "macro avg", "weighted avg")]
     assert set(report) == {"2", "5", "9", "accuracy", "macro avg", "weighted avg"}
     assert report["accuracy"]["support"] == 180 and report["macro avg"]["recall_score"] > 0.9
 
 
 def test_shapley_values_match_the_enumeration(surrogate):
+    _assert_enumerated(surrogate)
+
+
+def test_deep_trees_fit_every_training_row_and_their_values_add_up(spark, monkeypatch):
+    """Eleven tangled clusters are explained four at a time, on so few rows that some leaves need no table."""
+    monkeypatch.setattr(growth, "SUBTREE_ROWS", 150)
+    monkeypatch.setattr(forests, "GROUP_VALUES", 1000)
+    monkeypatch.setattr(shapley, "ROWS_AT_ONCE", 16)
+    monkeypatch.setattr(shapley, "VALUES_AT_ONCE", 1)
+    values = np.random.default_rng(1).normal(size=(600, 4))
+    clusters = (3 * (values[:, 0] + values[:, 1] * values[:, 2])).astype(np.int32) % 11
+    table = vector_table(spark, values, cluster=clusters).toDF("customer_id", *FEATURES, "cluster")
+    deep = Settings(forest_trees=4, forest_full_depth=True)
+    surrogate = train_surrogate(table, ["customer_id"], fit_continuous(table, FEATURES), deep)
+    groups = list(surrogate.forest.each_group())
+    assert len(groups) > 1 and all((trees.shares == 1).all() for trees in groups)
+    _assert_enumerated(surrogate)
+
+    found = to_pandas(surrogate.forest.with_prediction(surrogate.members))
+    is_right = (found["predicted_cluster"] == found["cluster"]).groupby(found["split"]).mean()
+    assert is_right["train"] > 0.8 > is_right["test"] > 0.15
+
+
+def _assert_enumerated(surrogate: Surrogate) -> None:
     forest = surrogate.forest
     values = shapley.shapley_values(forest, surrogate.held_out, ["customer_id"])
+    assert "Aggregate" not in values._jdf.queryExecution().executedPlan().toString()
     result = to_pandas(values, "customer_id", "target_cluster")
     binned = to_pandas(forest.binning.apply(surrogate.held_out)).set_index("customer_id")[forest.binning.columns]
     for key, bins in zip(binned.index[:12], binned.to_numpy()):

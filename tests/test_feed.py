@@ -26,7 +26,7 @@ from cohortwise.streaming.moves import track_moves
 from cohortwise.streaming.scoring import score_stream
 from cohortwise.streaming.source import read_feed
 from tests import brute_force
-from tests.tables import DIMS, assert_same_rows, to_pandas
+from tests.tables import DIMS, assert_same_rows
 
 
 class Arrivals:
@@ -45,6 +45,15 @@ class Arrivals:
         return read_feed(self._spark, str(self._folder), files_per_batch=1)
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    """Every shuffle partition of a stream has a store of its own to open and commit."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 @pytest.fixture
 def arrivals(spark, book, tmp_path) -> Arrivals:
     return Arrivals(spark, book, tmp_path / "feed")

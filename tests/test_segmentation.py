@@ -19,7 +19,7 @@ from cohortwise.settings import Settings, preset_file
 from cohortwise.sources import runs
 from cohortwise.sources.output import OutputFolder
 from tests import brute_force
-from tests.tables import assert_same_rows, blobs, robust_vectors, to_pandas, vector_table, written_csv
+from tests.tables import assert_same_rows, blobs, robust_vectors, to_pandas, vector_table, written_csv, written_report
 
 QUICK = {"forest_trees": 10, "forest_depth": 3}
 
@@ -104,6 +104,9 @@ def test_a_saved_run_is_deployed_on_the_export_and_the_feed(finished, book, outp
     paths = ["--run", finished.path, "--output", output.path]
     cli.main(["score", "--input", book.path("customer_export"), *paths])
     cli.main(["follow-assignments", "--snapshot", "--feed", book.path("customer_updates"), *paths])
+    cli.main(["strengths", "--input", book.path("customer_export"), "--feed", book.path("customer_updates"), *paths])
+    strengths = pd.read_parquet(output.path_of("strengths.parquet"))
+    assert strengths["cluster"].min() == 0 and strengths[["join_distance", "strength"]].isna().all(axis=None)
     saved = written_csv(finished, "assignments.csv").set_index("customer_id")["cluster"].to_dict()
     scored = pd.read_parquet(output.path_of("assignments.parquet")).set_index("customer_id")
     current = pd.read_parquet(output.path_of("assignments/snapshot-1")).set_index("customer_id")
@@ -177,7 +180,7 @@ def test_noise_counts_in_profiles_but_not_in_scores_or_explanation(book, output,
     assert brute_force.adjusted_rand(labels, brute_force.hdbscan(vectors, 20, 20)) == 1
     assert output.read_json("metrics.json")["n_customers"] == np.sum(labels != -1) < len(labels)
     assert all(-1 in written_csv(output, name)["cluster"].tolist() for name in ("profiles.csv", "segment_crosstab.csv"))
-    assert "-1" not in [row["label"] for row in output.read_json("explanation.json")["classification_report"]]
+    assert "-1" not in written_report(output)
     assert "- Algorithm used: hdbscan" in Path(output.path_of("report.md")).read_text()
 
 

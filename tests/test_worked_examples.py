@@ -61,12 +61,24 @@ def test_only_flows_above_five_hundred_are_stacked(spark):
     np.testing.assert_allclose(np.array(offsets, dtype=float), np.array(expected) / 2000)
 
 
-def test_too_many_segments_for_columns_are_written_as_rows(spark, output, monkeypatch):
-    monkeypatch.setattr(comparison, "MAX_SEGMENTS", 2)
-    rows = [(0, "x"), (0, "x"), (0, "y"), (0, "z"), (1, "z"), (1, None)]
+@pytest.mark.parametrize("listed", [2, comparison.MAX_SEGMENTS])
+def test_a_crosstab_has_all_zeros_and_one_layout_however_many_segments(spark, output, monkeypatch, listed):
+    monkeypatch.setattr(comparison, "MAX_SEGMENTS", listed)
+    odd = 'z, "y"\n'
+    rows = [(10, "x"), (10, "x"), (10, "X"), (10, odd), (2, odd), (2, None), (3, None)]
     composition = reports.crosstab(local_table(spark, rows, "cluster int, customer_segment string"), output)
-    assert sorted(composition.collect()) == [(0, "x", 2, 50), (0, "y", 1, 25), (0, "z", 1, 25), (1, "z", 1, 100)]
-    assert written_csv(output, "segment_crosstab.csv")["n_customers"].tolist() == [2, 1, 1, 1]
+    assert sorted(composition.collect()) == [
+        *((2, "X", 0, 0), (2, "x", 0, 0), (2, odd, 1, 100)),
+        *((10, "X", 1, 25), (10, "x", 2, 50), (10, odd, 1, 25)),
+    ]
+    wide = written_csv(output, "segment_crosstab.csv")
+    assert [list(wide), *wide.to_numpy().tolist()] == [["cluster", "X", "x", odd], [2, 0, 0, 1], [10, 1, 2, 1]]
+
+
+def test_ten_thousand_segments_and_more_keep_their_zeros(spark, output):
+    members = spark.range(10_500).selectExpr("int(id % 9) AS cluster", "string(id) AS customer_segment")
+    assert reports.crosstab(members, output).count() == 94_500
+    assert written_csv(output, "segment_crosstab.csv").shape == (9, 10_501)
 
 
 def test_hundreds_of_runs_are_compared_where_they_share_customers(spark):
