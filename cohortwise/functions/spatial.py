@@ -9,6 +9,7 @@ from cohortwise.functions.arrays import is_blurred, pairwise_squares
 
 _TILE_POINTS = 96
 WIDEST_WAVE = 256
+N_PIVOTS = 32
 
 
 class Boxes(NamedTuple):
@@ -21,6 +22,10 @@ class Boxes(NamedTuple):
         """Keep some boxes."""
         return self._make(corner[rows] for corner in self)
 
+    def leading(self, stop: int) -> "Boxes":
+        """Keep the first columns, as plain boxes."""
+        return Boxes(self.low[:, :stop], self.high[:, :stop])
+
     def gaps_to_hull(self, points: np.ndarray) -> np.ndarray:
         """Return the distance from each box to the box around all the points."""
         gaps = np.maximum(np.maximum(self.low - points.max(axis=0), points.min(axis=0) - self.high), 0.0)
@@ -38,30 +43,38 @@ class Boxes(NamedTuple):
         return Tiles(points).members
 
 
-class ScaledBoxes(NamedTuple):
-    """Like :class:`Boxes`, but each box multiplies the squared distance along each axis by its own ``scale``."""
-
-    low: np.ndarray
-    high: np.ndarray
-    scale: np.ndarray
-
-    def take(self, rows: np.ndarray) -> "ScaledBoxes":
-        """Keep some boxes."""
-        return self._make(part[rows] for part in self)
+class ScaledBoxes(Boxes):
+    """Boxes around positions and, in as many further columns, the scales of their squared distances along each axis."""
 
     def gaps_to_hull(self, points: np.ndarray) -> np.ndarray:
-        """Return the distance from each box to the box around all the points."""
-        gaps = np.maximum(np.maximum(self.low - points.max(axis=0), points.min(axis=0) - self.high), 0.0)
-        return np.sqrt((np.square(gaps) * self.scale).sum(axis=1))
+        """Bound the scaled distance from each box to any of the points."""
+        (low, scale), (high, _) = np.hsplit(self.low, 2), np.hsplit(self.high, 2)
+        gaps = np.maximum(np.maximum(low - points.max(axis=0), points.min(axis=0) - high), 0.0)
+        return np.sqrt((np.square(gaps) * scale).sum(axis=1))
 
     def gaps_to_each(self, points: np.ndarray) -> np.ndarray:
-        """Return the distance from each point (rows) to each box (columns)."""
-        axes = zip(points.T[:, :, None], self.low.T, self.high.T, self.scale.T)
+        """Bound the scaled distance from each point (rows) to each box (columns)."""
+        axes = zip(points.T[:, :, None], self.low.T, self.high.T, self.low.T[points.shape[1] :])
         return np.sqrt(sum(np.square(values - values.clip(low, high)) * scale for values, low, high, scale in axes))
 
-    def groups_of(self, points: np.ndarray) -> list[np.ndarray]:
-        """Divide points into groups that lie near the same boxes."""
-        return Tiles(points).members
+
+class RingedBoxes(Boxes):
+    """Boxes around points whose last ``N_PIVOTS`` columns are their distances to fixed pivots.
+
+    Two points are at least as far apart as their distances to any pivot differ. These rings cut off the empty corners
+    that boxes have in many dimensions.
+    """
+
+    def gaps_to_hull(self, points: np.ndarray) -> np.ndarray:
+        """Bound the distance from each box to any of the points."""
+        return self.leading(-N_PIVOTS).gaps_to_hull(points[:, :-N_PIVOTS])
+
+    def gaps_to_each(self, points: np.ndarray) -> np.ndarray:
+        """Bound the distance from each point (rows) to each box (columns)."""
+        gaps = self.leading(-N_PIVOTS).gaps_to_each(points[:, :-N_PIVOTS])
+        for own, inner, outer in zip(*(part.T[-N_PIVOTS:] for part in (points, *self))):
+            np.maximum(gaps, np.maximum(inner - widened(own)[:, None], own[:, None] - widened(outer)), out=gaps)
+        return gaps
 
 
 class Tiles:
@@ -80,12 +93,16 @@ class Tiles:
                 pending += [rows[upper], rows[~upper]]
         self.sizes = np.array([len(rows) for rows in self.members], dtype=np.int64)
         self._order = self.gather(range(len(self.members)))
-        self.boxes = Boxes(self.reduce(np.minimum, points), self.reduce(np.maximum, points))
+        self.boxes = self.outlines(points)
 
     def gather(self, tiles: np.ndarray | range) -> np.ndarray:
         """Return the positions of the points in some tiles."""
         return np.concatenate([np.empty(0, dtype=np.int64), *(self.members[tile] for tile in tiles)])
 
+    def outlines(self, values: np.ndarray, kind: type[Boxes] = Boxes) -> Boxes:
+        """Return a box per tile around some values per point."""
+        return kind(self.reduce(np.minimum, values), self.reduce(np.maximum, values))
+
     def reduce(self, function: np.ufunc, values: np.ndarray) -> np.ndarray:
         """Reduce a value per point to a value per tile."""
         return function.reduceat(values[self._order], np.cumsum(self.sizes) - self.sizes)
@@ -111,6 +128,15 @@ def distances(left: Iterable[np.ndarray], right: Iterable[np.ndarray]) -> np.nda
     return np.sqrt(sum(np.square(a - b) for a, b in zip(left, right, strict=True)))
 
 
+def far_apart(points: np.ndarray, count: int) -> np.ndarray:
+    """Choose points one by one, each the farthest from the middle and from all chosen before it."""
+    chosen, clearance = [], distances(points.T, np.median(points, axis=0))
+    for _ in range(count):
+        chosen.append(points[clearance.argmax()])
+        clearance = np.minimum(clearance, distances(points.T, chosen[-1]))
+    return np.array(chosen)
+
+
 def boxes_within(points: np.ndarray, reach: np.ndarray, boxes: Boxes) -> Iterator[np.ndarray]:
     """Yield arrays of two lines: points, and the boxes that lie nearer to them than their ``reach``."""
     if len(points) == 0:
@@ -129,7 +155,7 @@ def widened(reach: np.ndarray) -> np.ndarray:
 
 
 def candidates_within(
-    queries: np.ndarray, reach: np.ndarray, tiles: Tiles, boxes: Boxes | ScaledBoxes
+    queries: np.ndarray, reach: np.ndarray, tiles: Tiles, boxes: Boxes
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield some queries and, in rising order, the points of some tiles whose ``boxes`` are within their reach.
 
@@ -150,7 +176,7 @@ def least_lengths(
     queries: np.ndarray,
     reach: np.ndarray,
     tiles: Tiles,
-    boxes: Boxes | ScaledBoxes,
+    boxes: Boxes,
     lengths: Callable[[np.ndarray, np.ndarray], np.ndarray],
 ) -> tuple[np.ndarray, np.ndarray]:
     """Return each query's nearest point within its reach, the first on ties, and its length; else -1 and infinity.

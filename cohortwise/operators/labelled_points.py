@@ -41,7 +41,7 @@ class LabelledPoints:
             own = block.take(neighbour)
             return {"distance": distance} | {name: own[name].combine_chunks() for name in figures.names}
 
-        asking = distinct.select(*dims, self._blocks.location.alias("block"))
+        asking = self._blocks.layout.place(distinct.select(*dims))
         found = best_answers(self._blocks, asking, answer, f"distance double, {figures.toDDL()}")
         return found.select(*dims, "best.*").withColumnRenamed("distance", "neighbour_distance")
 
@@ -62,7 +62,7 @@ class LabelledPoints:
             offsets = np.append(0, np.cumsum(counts.sum(axis=1))).astype(np.int32)
             return {"distance": nearest[:, -1], "nearest": pa.ListArray.from_arrays(offsets, nearest[counts])}
 
-        asking = distinct.withColumn("block", self._blocks.location)
+        asking = self._blocks.layout.place(distinct)
         found = all_answers(self._blocks, asking, answer, "distance double, nearest array<double>")
         return found.withColumn(name, F.get(F.sort_array(F.flatten("answers.nearest")), rank - 1)).drop("answers")
 

@@ -12,32 +12,33 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.arrays import column, matrix, named
-from cohortwise.functions.spatial import Boxes, boxes_within, choose_cut, nearest_neighbours
-from cohortwise.functions.sql import literal, random_fraction
-from cohortwise.runtime import checkpoint, collect_bounded, cores, stage
+from cohortwise.functions.spatial import N_PIVOTS, RingedBoxes, distances, far_apart, nearest_neighbours
+from cohortwise.functions.sql import random_key
+from cohortwise.operators.directory import Directory, Layout
+from cohortwise.runtime import checkpoint, cores, stage
 
-# Blocks hold between these numbers of points, until there are so many blocks that they must grow.
+# Blocks hold between these numbers of points.
 MIN_BLOCK_POINTS = 1_000
 BLOCK_POINTS = 40_000
-MAX_BLOCKS = 1 << 15
 
-# The cuts between blocks are placed using this many points per block, as a range partitioner would.
-_PROBES_PER_BLOCK = 96
+# In more dimensions than this, rings around pivots spare enough visits to repay the scan that finds them.
+BOXED_DIMENSIONS = 8
+_PIVOT_CANDIDATES = 4096
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Stored points with a ``block`` column, the bounding box of every block, and the block of any ``location``."""
+    """Stored points with a ``block`` column, the ``layout`` that gives any row its block, and the blocks' boxes."""
 
     points: DataFrame
     dims: Sequence[str]
-    boxes: Boxes
+    layout: Layout
+    directory: Directory
     tasks: int
-    location: Column
 
     @property
     def coordinates(self) -> str:
@@ -52,11 +53,6 @@ class Blocks:
         """Return the same blocks with a view of their points that is not stored."""
         return replace(self, points=points)
 
-    def figures(self, *aggregates: str) -> np.ndarray:
-        """Compute some SQL aggregates (columns) over the points of every block (rows)."""
-        table = self.points.groupBy("block").agg(*map(F.expr, aggregates)).toArrow().sort_by("block")
-        return matrix(table, table.column_names[1:])
-
     def each(self, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Run a function on every block."""
         return self._grouped(self.points).applyInArrow(function, schema)
@@ -72,59 +68,48 @@ class Blocks:
 def into_blocks(points: DataFrame, dims: Sequence[str], neighbours: int, size: int | None = None) -> Blocks:
     """Divide stored distinct points into blocks, of a given ``size`` or large compared with a neighbourhood."""
     total, workers = points.count(), cores(points.sparkSession)
-    size = max(size or max(min(total / workers, BLOCK_POINTS), MIN_BLOCK_POINTS), 8 * neighbours, total / MAX_BLOCKS)
-    share = min(1.0, _PROBES_PER_BLOCK / size)
-    probes = points.where(f"{random_fraction(0, *dims)} < {literal(share)}").select(*dims)
-    cuts = _Cuts(matrix(collect_bounded(probes, "probes", 2 * _PROBES_PER_BLOCK * MAX_BLOCKS), dims), share * size)
-
-    @F.arrow_udf("int")
-    def block(*coordinates: pa.Array) -> pa.Array:
-        return pa.array(cuts.block_of(np.column_stack(coordinates)))
-
-    placed = checkpoint(points.withColumn("block", block(*dims)))
-    extents = placed.groupBy("block").agg(*(F.expr(f"{end}({x}) AS {end}_{x}") for end in ("min", "max") for x in dims))
-    extents = collect_bounded(extents, "blocks", 8 * MAX_BLOCKS).sort_by("block")
-    boxes = Boxes(*(matrix(extents, [f"{end}_{x}" for x in dims]) for end in ("min", "max")))
-    tasks = max(min(workers, extents.num_rows), math.ceil(2 * total / BLOCK_POINTS), 1)
-    return Blocks(placed, dims, boxes, tasks, block(*dims))
-
-
-class _Cuts:
-    """A tree of cuts whose leaves, the blocks, each hold at least one and about ``capacity`` probes at most."""
-
-    def __init__(self, probes: np.ndarray, capacity: float) -> None:
-        nodes, cuts = [probes], []
-        for held in nodes:
-            cut = choose_cut(held, math.ceil(capacity / 4)) if len(held) > capacity else None
-            cuts.append((*cut, len(nodes)) if cut else (0, np.inf, len(cuts)))
-            if cut:
-                upper = held[:, cut[0]] > cut[1]
-                nodes += [held[~upper], held[upper]]
-        self._axis, self._value, self._lower_child = map(np.array, zip(*cuts))
-
-        # The fullest blocks get the lowest numbers, so their tasks start first.
-        fullness = np.where(np.isinf(self._value), list(map(len, nodes)), -1)
-        self._block = np.argsort(np.argsort(-fullness, kind="stable")).astype(np.int32)
-
-    def block_of(self, points: np.ndarray) -> np.ndarray:
-        node, rows = np.zeros(len(points), dtype=np.int64), np.arange(len(points))
-        while np.isfinite(self._value[node]).any():
-            node = self._lower_child[node] + (points[rows, self._axis[node]] > self._value[node])
-        return self._block[node]
+    size = max(size or max(min(total / workers, BLOCK_POINTS), MIN_BLOCK_POINTS), 8 * neighbours)
+    layout = Layout.of(points, dims, total, size)
+    placed = checkpoint(layout.place(points))
+    tasks = max(min(workers, layout.starts[-1]), math.ceil(2 * total / BLOCK_POINTS))
+    return Blocks(placed, dims, layout, layout.directory(placed.select("block", *dims)), tasks)
 
 
-def halos(blocks: Blocks, neighbours: int) -> DataFrame:
-    """Address to each block all outside points that are among its own points' nearest ``neighbours``."""
-    dims, boxes = blocks.dims, blocks.boxes
+def visits(blocks: Blocks, neighbours: int) -> DataFrame:
+    """Address each point, with its ``home`` and the ``reach`` of its neighbours there, to the blocks within that."""
+    dims, (pivots, directory) = blocks.dims, _with_rings(blocks)
 
     def visit(table: pa.Table) -> pa.Table:
         points, weight, home = matrix(table, dims), column(table, "weight"), table["block"][0]
         [reach] = distances_to_rank(points, points, weight, [neighbours])
-        visitor, target = np.hstack([np.empty((2, 0), dtype=np.int64), *boxes_within(points, reach, boxes)])
-        visitor, target = visitor[target != home.as_py()], target[target != home.as_py()]
+        trips = directory.within(np.column_stack([points, *(distances(points.T, pivot) for pivot in pivots)]), reach)
+        visitor, target = trips[:, trips[1] != home.as_py()]
         address = {"block": target.astype(np.int32), "home": pa.repeat(home, len(target)), "reach": reach[visitor]}
         return pa.table(address | named(dims, points[visitor]))
 
+    return blocks.each(visit, f"block int, home int, reach double, {blocks.coordinates}")
+
+
+def _with_rings(blocks: Blocks) -> tuple[Sequence[np.ndarray], Directory]:
+    """Choose pivots, if the blocks need any, and return them with a directory that knows their distances."""
+    dims, rings = blocks.dims, [f"ring{number}" for number in range(N_PIVOTS)]
+    if len(dims) <= BOXED_DIMENSIONS or blocks.layout.starts[-1] == 1:
+        return [], blocks.directory
+    drawn = blocks.points.select(*dims).orderBy(F.expr(random_key(0, *dims))).limit(_PIVOT_CANDIDATES)
+    pivots = far_apart(matrix(drawn.toArrow(), dims), N_PIVOTS)
+
+    @F.arrow_udf(", ".join(f"{ring} double" for ring in rings))
+    def measure(*coordinates: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([distances(map(np.asarray, coordinates), pivot) for pivot in pivots], rings)
+
+    measured = blocks.points.withColumn("_rings", measure(*dims)).select("block", *dims, "_rings.*")
+    return pivots, blocks.layout.directory(measured, RingedBoxes)
+
+
+def halos(blocks: Blocks, neighbours: int) -> DataFrame:
+    """Address to each block all outside points that are among its own points' nearest ``neighbours``."""
+    dims = blocks.dims
+
     def reply(table: pa.Table, visitors: pa.Table) -> pa.Table:
         points, reach, home = matrix(table, dims), column(visitors, "reach"), column(visitors, "home").astype(np.int64)
         wanted = [np.empty(0, dtype=np.int64)]
@@ -133,8 +118,7 @@ def halos(blocks: Blocks, neighbours: int) -> DataFrame:
         target, point = np.divmod(np.unique(np.concatenate(wanted)), len(points))
         return table.select(["weight", *dims]).take(point).add_column(0, "block", [target.astype(np.int32)])
 
-    visitors = blocks.each(visit, f"block int, home int, reach double, {blocks.coordinates}")
-    return blocks.meet(visitors, reply, f"block int, weight bigint, {blocks.coordinates}")
+    return blocks.meet(visits(blocks, neighbours), reply, f"block int, weight bigint, {blocks.coordinates}")
 
 
 def distances_to_rank(queries: np.ndarray, points: np.ndarray, weight: np.ndarray, ranks: Sequence[int]) -> np.ndarray:

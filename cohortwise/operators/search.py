@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.arrays import column, matrix
-from cohortwise.functions.spatial import Boxes, ScaledBoxes, boxes_within
+from cohortwise.operators.directory import Directory
 from cohortwise.operators.neighbours import Blocks
 from cohortwise.operators.points import count_copies
-from cohortwise.runtime import cores, local_table, stage
+from cohortwise.runtime import broadcast_if_small, cores, local_table, stage
 
 # One task answers about this many rows.
 ROWS_PER_TASK = 100_000
@@ -30,24 +30,24 @@ def best_answers(blocks: Blocks, rows: DataFrame, answer: Answer, schema: str) -
 
     ``rows`` has the blocks' coordinates. An answer's ``distance`` must never be less than that to the block's box.
     """
-    found = _searched(blocks, rows, answer, schema, blocks.boxes, F.min("_away"))
+    found = _searched(blocks, rows, answer, schema, blocks.directory, F.min("_away"))
     return found.withColumn("best", F.least("home", "_away")).drop("_away")
 
 
 def all_answers(
-    blocks: Blocks, rows: DataFrame, answer: Answer, schema: str, boxes: Boxes | ScaledBoxes | None = None
+    blocks: Blocks, rows: DataFrame, answer: Answer, schema: str, directory: Directory | None = None
 ) -> DataFrame:
     """Add ``answers``: that of a row's own ``block``, and those of all blocks nearer than its ``distance``.
 
-    Nearness is judged by ``boxes``, by default the blocks' own.
+    Nearness is judged by the ``directory``, by default the blocks' own.
     """
-    found = _searched(blocks, rows, answer, schema, boxes or blocks.boxes, F.collect_list("_away"))
+    found = _searched(blocks, rows, answer, schema, directory or blocks.directory, F.collect_list("_away"))
     answers = F.expr("array_append(sort_array(coalesce(_away, array())), home)")
     return found.withColumn("answers", answers).drop("home", "_away")
 
 
 def _searched(
-    blocks: Blocks, rows: DataFrame, answer: Answer, schema: str, boxes: Boxes | ScaledBoxes, gather: Column
+    blocks: Blocks, rows: DataFrame, answer: Answer, schema: str, directory: Directory, gather: Column
 ) -> DataFrame:
     """Add ``home``, and ``_away``: an aggregate over the answers of the other blocks within reach, if there are any."""
     dims, fields = blocks.dims, f"struct<{schema}>"
@@ -58,8 +58,7 @@ def _searched(
 
     def at_home(hosts: pa.Table, guests: pa.Table) -> pa.Table:
         home = answered(hosts, guests)
-        trips = boxes_within(matrix(guests, dims), home.field("distance").to_numpy(), boxes)
-        guest, target = np.hstack([np.empty((2, 0), dtype=np.int64), *trips])
+        guest, target = directory.within(matrix(guests, dims), home.field("distance").to_numpy())
         abroad = np.flatnonzero(target != hosts["block"][0].as_py())
         abroad = abroad[np.argsort(guest[abroad])]
         offsets = np.searchsorted(guest[abroad], np.arange(len(guests) + 1)).astype(np.int32)
@@ -84,7 +83,7 @@ def _asked(blocks: Blocks, guests: DataFrame, reply: Callable[..., pa.Table], sc
     spark, counts = guests.sparkSession, count_copies(guests, ["block"]).toArrow()
     copies = -(-column(counts, "weight") // ROWS_PER_TASK)
     layout = zip(column(counts, "block"), np.cumsum(copies) - copies, copies)
-    plan = F.broadcast(local_table(spark, layout, "block int, _first int, _copies int"))
+    plan = broadcast_if_small(local_table(spark, layout, "block int, _first int, _copies int"))
     every_copy = F.expr("explode(sequence(_first, _first + _copies - 1))")
     hosts = blocks.points.join(plan, "block").withColumn("_task", every_copy)
     dealt = guests.join(plan, "block").select(*guests.columns, F.expr("_first + pmod(hash(_row), _copies) AS _task"))

@@ -86,7 +86,7 @@ def with_searched_odds(
             return sum(np.square(values - centre) * inverse for values, centre, inverse in terms)
 
         tiles, odds = Tiles(positions), np.zeros(len(points))
-        boxes, reach = ScaledBoxes(*tiles.boxes, tiles.reduce(np.minimum, scale)), column(guests, "_reach")
+        boxes, reach = tiles.outlines(np.hstack([positions, scale]), ScaledBoxes), column(guests, "_reach")
         found, _ = least_lengths(points, reach, tiles, boxes, lambda rows, near: np.sqrt(squares(rows, near)))
         least = sum((np.square(points - positions[found]) * scale[found]).T)
         reach = np.where(found < 0, -1, np.minimum(reach, widened(np.sqrt(least + slack))))
@@ -102,7 +102,7 @@ def with_searched_odds(
     placed = with_figures(placed, blocks.points, "nearest_other_cluster", _other=centre).selectExpr(
         "* EXCEPT (_own, _other)", f"{square_to('_own')} AS _to_own", f"{square_to('_other')} AS _to_other"
     )
-    directory = ScaledBoxes(*blocks.boxes, blocks.figures(*(f"min({scale})" for scale in scales)))
+    directory = blocks.layout.directory(blocks.points.select("block", *dims, *scales), ScaledBoxes)
     relative = f"part.odds * exp((_best.least - part.least) * {literal(0.5 / temperature)})"
     return (
         all_answers(blocks, placed, answer, "distance double, least double, cluster int, odds double", directory)

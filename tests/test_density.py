@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from cohortwise.columns import LIFETIME_VALUES, MONEY_FEATURES, dimensions
 from cohortwise.functions.spatial import nearest_neighbours
-from cohortwise.operators import neighbours, ranking, tsne
+from cohortwise.operators import directory, neighbours, ranking, tsne
 from cohortwise.operators.density import collected, edges, fit_density
 from cohortwise.operators.points import distinct_points
 from cohortwise.queries import clustering, diagnostics
@@ -102,6 +102,31 @@ def test_core_distances_are_exact_across_blocks(spark, small_blocks):
         np.testing.assert_allclose(found[f"core_{rank}"], brute_force.core_distances(vectors, rank))
 
 
+def test_blocks_keep_their_size_and_clusters_stay_exact_in_many_regions(spark, small_blocks, monkeypatch):
+    monkeypatch.setattr(directory, "MAX_BLOCKS", 3)
+    monkeypatch.setattr(neighbours, "BLOCK_POINTS", 60)
+    points = distinct_points(vector_table(spark, _rings_with_noise()), ["x1", "x2"])
+    blocks = neighbours.into_blocks(points, ["x1", "x2"], 5)
+    sizes = np.bincount(to_pandas(blocks.points)["block"])
+    assert len(blocks.directory.pages) > 3 and len(sizes) > 15 and 0 < sizes.min() <= sizes.max() <= 60
+    _assert_exact_clusters(spark, _rings_with_noise(), 40, 5)
+
+
+def test_pivots_spare_visits_in_many_dimensions_and_lose_no_neighbour(spark, small_blocks, monkeypatch):
+    monkeypatch.setattr(directory, "MAX_BLOCKS", 32)
+    monkeypatch.setattr(neighbours, "BLOCK_POINTS", 90)
+    random, dims = np.random.default_rng(0), list(dimensions(18))
+    vectors = random.normal(size=(4000, 4)) @ random.normal(size=(4, 18)) + random.normal(0, 0.1, (4000, 18))
+    points = distinct_points(table := vector_table(spark, vectors), dims)
+    found = to_pandas(table.join(neighbours.core_distances(points, dims, [10]), dims), "customer_id")
+    np.testing.assert_allclose(found["core_10"], brute_force.core_distances(np.asfortranarray(vectors), 10))
+
+    blocks = neighbours.into_blocks(points, dims, 10)
+    with_pivots = neighbours.visits(blocks, 10).count()
+    monkeypatch.setattr(neighbours, "BOXED_DIMENSIONS", 18)
+    assert with_pivots < 0.95 * neighbours.visits(blocks, 10).count()
+
+
 def test_too_few_customers_have_no_core_distance_and_no_cluster(spark):
     points = distinct_points(vector_table(spark, np.array([[0.0], [0.0], [5.0]])), ["x1"])
     assert sorted(neighbours.core_distances(points, ["x1"], [1, 3]).collect()) == [(0, 0, None), (5, 5, None)]
