@@ -2,7 +2,8 @@
 
 A line descends the tree by its number of tokens and then by its leading tokens; tokens with a digit count as
 variable from the start. Within a leaf, the places where lines disagree become variable too, which leaves a
-template such as ``Posted by <*> on <*> in the open forum``. Lines whose template recurs across documents go.
+template such as ``Posted by <*> on <*> in the open forum``. Lines whose template recurs across documents go. Since
+a short line may begin with a field, such as a name, it also descends a wildcard child, and there by its last tokens.
 
 A leaf is generalised from counts, not line by line, so the result does not depend on the order of the rows and
 a leaf may be larger than a task. A token's support is how often its leaf has that token in that place. A line
@@ -38,7 +39,8 @@ _SLICE_BYTES = 2 << 20
 class TemplateTree:
     """How lines are parsed, and when a template counts as recurring.
 
-    ``depth`` leading tokens choose the leaf. A template keeps at least the share ``similarity`` of a line's
+    ``depth`` leading tokens choose the leaf; a longer line of up to ``wildcard_words`` tokens has a second leaf by as
+    many trailing ones. A template keeps at least the share ``similarity``, to the nearest token, of a line's
     tokens that have no digit. It recurs when ``min_documents`` different texts have it; exact copies count once.
     A passage, a line of over ``passage_words`` tokens, also recurs when two different texts have it word for word.
 
@@ -52,6 +54,7 @@ class TemplateTree:
     min_documents: int = 5
     spare_copies: bool = False
     passage_words: int = 50
+    wildcard_words: int = 16
 
     def __post_init__(self):
         if self.depth < 0 or not 0 < self.similarity <= 1 or self.min_documents < 2:
@@ -94,7 +97,7 @@ def recurring_templates(documents: DataFrame, tree: TemplateTree = TemplateTree(
     counts = _recurring(lines, passages, templates, tree).groupBy("template_id").agg(F.max("n_texts").alias("n_texts"))
     wordings = _routed(documents, tree).where("wording IS NOT NULL").select("passage_id", "wording")
     named = templates.select("template_id", "template").union(wordings)
-    return named.distinct().join(counts, "template_id").drop("template_id")
+    return named.distinct().join(counts, "template_id").groupBy("template").agg(F.max("n_texts").alias("n_texts"))
 
 
 def _masked(tokens: Column) -> Column:
@@ -102,17 +105,23 @@ def _masked(tokens: Column) -> Column:
 
 
 def _routed(documents: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Route every line to its leaf. A passage also gets its ``wording``, and that template's id as ``passage_id``."""
-    leaf = F.xxhash64(F.size("tokens"), _masked(F.slice("tokens", 1, tree.depth)))
-    wording = F.when(F.size("tokens") > tree.passage_words, F.array_join("tokens", " ")).alias("wording")
+    """Route every line to its leaves. A passage also gets its ``wording`` and that template's id as ``passage_id``."""
+    size = F.size("tokens")
+    leading = F.xxhash64(size, _masked(F.slice("tokens", 1, tree.depth)))
+    trailing = F.xxhash64(-size, _masked(F.slice("tokens", size - tree.depth + 1, tree.depth)))
+    is_short = size.between(tree.depth + 1, tree.wildcard_words)
+    leaves = F.when(is_short, F.array(leading, trailing)).otherwise(F.array(leading)).alias("leaves")
+    wording = F.when(size > tree.passage_words, F.array_join("tokens", " ")).alias("wording")
     return (
         fanned_out(documents)
         .select(document_key(), F.split("text", "\n").alias("lines"))
         .select("key", F.posexplode_outer("lines").alias("line_no", "line"))
         .where(F.col("line").rlike(WORD))
         .withColumn("tokens", words("line"))
-        .select("key", "line_no", "line", F.size("tokens").alias("n_tokens"), leaf.alias("leaf"), wording)
-        .withColumn("passage_id", F.expr("if(wording IS NULL, NULL, struct(leaf, xxhash64(wording) AS text))"))
+        .select("key", "line_no", "line", size.alias("n_tokens"), leaves, wording)
+        .withColumn("passage_id", F.expr("nvl2(wording, struct(leaves[0] AS leaf, xxhash64(wording) AS text), NULL)"))
+        .withColumn("leaf", F.explode_outer("leaves"))
+        .drop("leaves")
     )
 
 
@@ -158,7 +167,8 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
         .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
     )
     share = Fraction(str(tree.similarity))
-    least_support = f"get(supports, int(({share.numerator}L * size(supports) - 1) DIV {share.denominator}))"
+    n_constants = f"({2 * share.numerator}L * size(supports) + {share.denominator}) DIV {2 * share.denominator}"
+    least_support = f"get(supports, int(greatest({n_constants}, 1)) - 1)"
     generalised = f"if(least_support IS NULL OR cell.support >= least_support, cell.token, '{VARIABLE}')"
     return (
         supported.withColumn("supports", F.sort_array(F.array_compact("cells.support"), asc=False))
@@ -192,7 +202,7 @@ def _uses_elsewhere(lines: DataFrame) -> DataFrame:
 
 
 def _recurring(lines: DataFrame, passages: DataFrame, templates: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Return the lines that recur. A passage may come twice: under its leaf's template and under its own words."""
+    """Return the lines that recur. One may come twice: from two leaves, or as a passage under its own words."""
     places = lines.select("key", "line_no", "origin", "line_id")
     parsed = join_lookup(places, templates.drop("template"), "line_id", spread_by="key")
     return _shared(parsed, tree.min_documents).union(_shared(passages, 2))

@@ -21,26 +21,43 @@ def page(seed: int) -> str:
 
 
 def plain_tree(rows: list[tuple], tree: TemplateTree) -> list[tuple]:
-    def fields(line):
+    def routes(line):
         tokens = line.encode().split()
-        leaf = (len(tokens), *(b"<*>" if re.search(rb"\d", token) else token for token in tokens[: tree.depth]))
-        return [(leaf, place, token) for place, token in enumerate(tokens)]
+        masked = [b"<*>" if re.search(rb"\d", token) else token for token in tokens]
+        leaves = [(len(tokens), *masked[: tree.depth])] * bool(tokens)
+        leaves += [(len(tokens), "any", *masked[-tree.depth :])] * (tree.depth < len(tokens) <= tree.wildcard_words)
+        return [[(leaf, place, token) for place, token in enumerate(tokens)] for leaf in leaves]
 
-    def template(line):
-        own = {field: support[field] for field in fields(line) if not re.search(rb"\d", field[2])}
+    def template(fields):
+        own = {field: support[field] for field in fields if not re.search(rb"\d", field[2])}
         if not own:
-            return tuple(fields(line))
-        least = sorted(own.values(), reverse=True)[math.ceil(Fraction(str(tree.similarity)) * len(own)) - 1]
-        return tuple(field for field in own if own[field] >= least)
+            return tuple(fields)
+        n_constants = max(math.floor(Fraction(str(tree.similarity)) * len(own) + Fraction(1, 2)), 1)
+        return tuple(field for field in own if own[field] >= sorted(own.values())[-n_constants])
 
-    lines = [(text, line) for _, text in rows for line in (text or "").split("\n") if fields(line)]
-    support, users = Counter(field for _, line in lines for field in fields(line)), defaultdict(set)
+    def claims(line):
+        passage = [(tuple(line.encode().split()), 2)] * (len(line.encode().split()) > tree.passage_words)
+        return [(template(fields), tree.min_documents) for fields in routes(line)] + passage
+
+    def stays(line):
+        return all(len(users[claim]) < least for claim, least in claims(line))
+
+    lines = [(text, line) for _, text in rows for line in (text or "").split("\n")]
+    support, users = Counter(field for _, line in lines for own in routes(line) for field in own), defaultdict(set)
     for text, line in lines:
-        users[template(line)].add(text)
-    return [
-        (doc_id, text and "\n".join(x for x in text.split("\n") if len(users[template(x)]) < tree.min_documents))
-        for doc_id, text in rows
-    ]
+        for claim, _ in claims(line):
+            users[claim].add(text)
+    return [(doc_id, text and "\n".join(filter(stays, text.split("\n")))) for doc_id, text in rows]
+
+
+def test_short_lines_and_leading_fields_are_generalised_and_short_prose_stays(spark):
+    """The bylines are made up."""
+    bylines = ["Posted by {}", "Written by {} {} for News", "{} wrote this message in the open forum today"]
+    bodies = [(seed, prose(seed, 60, line_words=3 + seed % 14)) for seed in range(100)]
+    names = [prose(seed, 6, "fi").replace(" ", "", 4).split() for seed in range(100)]
+    documents = table(spark, [(n, "\n".join([body, *(x.format(*names[n]) for x in bylines)])) for n, body in bodies])
+    assert bag(drop_recurring_lines(documents).select("document.doc_id", "text").collect()) == bag(bodies)
+    assert dict(recurring_templates(documents).collect()) == {line.replace("{}", "<*>"): 100 for line in bylines}
 
 
 def test_boilerplate_goes_and_everything_else_stays(spark):
@@ -67,7 +84,7 @@ def test_random_logs_match_a_plain_tree(spark, monkeypatch, by_shuffles):
     draw, tokens = random.Random(1), ["get", "put", "ok", "é", "x7", "42", "disk"]
     lines = [" ".join(draw.choices(tokens, [9, 4, 3, 1, 2, 2, 1], k=draw.randint(0, 7))) for _ in range(900)]
     rows = with_odd_rows("\n".join(lines[start : start + 6]) for start in range(0, 900, 6))
-    tree = TemplateTree(depth=1, min_documents=4)
+    tree = TemplateTree(depth=1, min_documents=4, passage_words=4)
     expected = plain_tree(rows, tree)
     assert 200 < sum(len((text or "").splitlines()) for _, text in expected) < 700
     found = drop_recurring_lines(table(spark, rows), tree).select("document.doc_id", "text")
