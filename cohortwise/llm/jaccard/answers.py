@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from cohortwise.llm.components import local_roots
 from cohortwise.llm.jaccard.families import difference
 from cohortwise.llm.jaccard.shingles import ShingleSets
-from cohortwise.llm.skew import join_salted
-from cohortwise.runtime import stage
+from cohortwise.llm.skew import join_lookup, join_salted
+from cohortwise.runtime import cores, stage
 
 # A family is cut into blocks of about this many members, or fewer if their deltas exceed this many shingles.
 BLOCK_MEMBERS = 256
@@ -92,7 +92,8 @@ def _tiles(
     alone = leads.join(members.where("node = family"), "family", "left_anti").selectExpr(
         "family", "family AS node", "size(shingles) AS size", "array() AS delta", "true AS linked"
     )
-    families, blocks = _blocks(members.unionByName(alone))
+    loners = _loners(members, sets.threshold).withColumn("is_loner", F.lit(True))
+    families, blocks = _blocks(members.unionByName(alone).join(loners, "node", "left").fillna({"is_loner": False}))
 
     described = families.join(leads, "family").selectExpr("family", "shingles", "struct(*) AS facts")
     described = described.withColumn("facts", F.col("facts").dropFields("shingles"))
@@ -105,48 +106,75 @@ def _tiles(
             f"{union + shared}L * (size(gap) - first.radius - second.radius)"
             f" <= {union - shared}L * (first.largest + second.largest)"
         )
-        .selectExpr("first", "second", "gap", f"{union + shared}L * size(gap) <= {union - shared}L * sizes AS linked")
+        .selectExpr(
+            *(f"{side}.{name}" for side in ("first", "second") for name in ("family", "linked_blocks", "blocks")),
+            "gap",
+            f"{union + shared}L * size(gap) <= {union - shared}L * sizes",
+        )
+    )
+    within = families.where("weight > 1").selectExpr(
+        "family", "linked_blocks", "sociable_blocks", "family", "linked_blocks", "blocks", "array()", "true"
     )
-    within = families.where("weight > 1").selectExpr("struct(*) AS first", "struct(*) AS second")
-    pairs = between.unionByName(within.selectExpr("*", "array() AS gap", "true AS linked"))
+    names = ("family", "own_linked", "own_blocks", "other", "other_linked", "other_blocks", "gap", "linked")
+    pairs = between.toDF(*names).union(within.toDF(*names))
 
-    lowest = "if(first.family = second.family, block, 0)"
+    lowest = "if(family = other, block, 0)"
     if skip_connected:
         # Block 0 holds the leader, so the tile of two such blocks is enough to connect linked families.
-        connected = "if(linked AND block < first.linked_blocks, second.linked_blocks, 0)"
-        bridge = f"if(block = 0 AND first.family != second.family AND {connected} > 0, array(0L), array())"
+        connected = "if(linked AND block < own_linked, other_linked, 0)"
+        bridge = f"if(block = 0 AND family != other AND {connected} > 0, array(0L), array())"
         lowest = f"greatest({lowest}, {connected})"
     else:
         bridge = "array()"
-    partners = f"concat({bridge}, if({lowest} < second.blocks, sequence({lowest}, second.blocks - 1), array()))"
+    partners = f"concat({bridge}, if({lowest} < other_blocks, sequence({lowest}, other_blocks - 1), array()))"
     return (
-        pairs.selectExpr("*", "first.family", "explode(sequence(0L, first.blocks - 1)) AS block")
+        pairs.selectExpr("*", "explode(sequence(0L, own_blocks - 1)) AS block")
+        .selectExpr("gap", "family", "block", "other", f"explode({partners}) AS partner")
+        .repartition(cores(members.sparkSession))
         .join(blocks, ["family", "block"])
-        .selectExpr("gap", "members AS left", "second.family", f"explode({partners}) AS block")
+        .selectExpr("gap", "members AS left", "other AS family", "partner AS block")
         .join(blocks, ["family", "block"])
         .selectExpr("left", "members AS right", "gap")
     )
 
 
+def _loners(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Return each ``node`` of a large family that does not link with its leader and cannot with another such node.
+
+    Two members differ in every shingle that just one delta of the family has. A loner has so many of these, as
+    a page with a text of its own in a shared template does, that twice as many rule out a link.
+    """
+    unlinked = members.where("NOT linked")
+    crowded = unlinked.groupBy("family").agg(F.count("*").alias("weight")).where(F.col("weight") > BLOCK_MEMBERS)
+    entries = join_lookup(unlinked, crowded, "family", spread_by="node").withColumn("shingle", F.explode("delta"))
+    owners = entries.groupBy("family", "shingle").agg(F.min("node"), F.min("size"), F.count("*"))
+    private = owners.toDF("family", "shingle", "node", "size", "uses").where("uses = 1").groupBy("node", "size").count()
+    shared, union = threshold.as_integer_ratio()
+    return stage(private.where(f"{union + shared}L * count > {union - shared}L * size").select("node"))
+
+
 def _blocks(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Describe each family, and gather its members in blocks; those linked with the leader fill the first ones."""
+    """Describe each family, and gather its members in blocks: those linked with the leader first, loners last."""
 
     def blocks_for(condition: str) -> str:
         load = f"greatest(1D / {BLOCK_MEMBERS}, least(1D, size(delta) / {BLOCK_SHINGLES}))"
         return f"ceil(sum(if({condition}, {load}, 0D)))"
 
+    sociable = f"{blocks_for('linked')} + {blocks_for('NOT linked AND NOT is_loner')}"
     families = stage(
         members.groupBy("family").agg(
             F.count("*").alias("weight"),
             F.max("size").alias("largest"),
             F.expr("max(size(delta)) AS radius"),
             F.expr(f"{blocks_for('linked')} AS linked_blocks"),
-            F.expr(f"{blocks_for('linked')} + {blocks_for('NOT linked')} AS blocks"),
+            F.expr(f"{sociable} AS sociable_blocks"),
+            F.expr(f"{sociable} + {blocks_for('is_loner')} AS blocks"),
         )
     )
     block = F.expr(
         "CASE WHEN node = family THEN 0 WHEN linked THEN pmod(xxhash64(node), linked_blocks)"
-        " ELSE linked_blocks + pmod(xxhash64(node), blocks - linked_blocks) END AS block"
+        " WHEN is_loner THEN sociable_blocks + pmod(xxhash64(node), blocks - sociable_blocks)"
+        " ELSE linked_blocks + pmod(xxhash64(node), sociable_blocks - linked_blocks) END AS block"
     )
     member = "struct(node, if(linked, family, node) AS anchor, size, delta)"
     dealt = join_salted(members, families, "family", spread_by="node").groupBy("family", block)

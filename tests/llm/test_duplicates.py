@@ -93,6 +93,24 @@ def test_the_join_finds_exactly_the_similar_pairs(spark, monkeypatch, n_words, t
         assert sorted(members.values()) == sorted(Counter(sets).values())
 
 
+def test_pages_in_one_template_cost_linear_work_in_several_tasks(spark, monkeypatch):
+    """Each made-up page has 16 words of its own beside 184 shared ones. Only one in 100 has a near copy."""
+    monkeypatch.setattr(answers, "BLOCK_MEMBERS", 20)
+    rows = [(seed, f"{prose(9999, 184)} {prose(seed, 16, 'fi')}") for seed in range(2000)]
+    rows += [(seed + 2000, f"{text} more") for seed, text in rows[::100]]
+    tiles, make_tiles = [], answers._tiles
+
+    def recorded(*given, **named):
+        tiles.append(make_tiles(*given, **named))
+        return tiles[-1]
+
+    monkeypatch.setattr(answers, "_tiles", recorded)
+    classes = JaccardJoin(table(spark, rows), 3, 0.9).classes()
+    assert dict(classes.select("doc_id", "component_id").collect()) == {doc_id: doc_id % 2000 for doc_id, _ in rows}
+    tasks, cells = zip(*tiles[0].selectExpr("spark_partition_id()", "size(left) * size(right)").collect())
+    assert sum(cells) < 60 * len(rows) and len(set(tasks)) > 1
+
+
 @given(st.lists(st.lists(st.tuples(st.integers(1, 6), st.integers(0, 8)), min_size=1), min_size=1))
 @settings(deadline=None)
 def test_skipping_loses_no_entry_within_reach(lists):
