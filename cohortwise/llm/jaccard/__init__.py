@@ -4,7 +4,8 @@
 2. ``families`` stores a set that is highly similar to another, its leader, as its difference from that one.
 3. ``index`` probes the inverted lists of the sets' prefixes, skipping blocks by size and position. A family
    has one entry in a list however many members it has, so masses of near copies do not lengthen the lists.
-4. ``answers`` compares the leaders of candidate families and derives all their members' answers from that.
+4. ``bitmaps`` rejects the candidates that share a passage and little else, without fetching their sets.
+5. ``answers`` compares the leaders of the remaining families and derives all their members' answers from that.
 
 Shingles are compared by 64-bit hashes. Apart from that nothing is estimated, capped or sampled.
 """
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 from cohortwise.llm.components import component_roots
 from cohortwise.llm.documents import keyed
 from cohortwise.llm.jaccard.answers import all_links, spanning_links
+from cohortwise.llm.jaccard.bitmaps import plausible_families
 from cohortwise.llm.jaccard.families import family_members
 from cohortwise.llm.jaccard.index import candidate_families
 from cohortwise.llm.jaccard.shingles import ShingleSets
-from cohortwise.llm.skew import join_lookup, join_side
+from cohortwise.llm.skew import degrees, join_ends, join_lookup, join_side
 from cohortwise.runtime import stage
 
 
@@ -38,7 +40,9 @@ class JaccardJoin:
         nodes = equal.agg(first, F.count("*").alias("copies"))
         self._nodes = stage(nodes.selectExpr("*", "first.row AS node", "first.key"))
         self._members = family_members(self._nodes, self._sets)
-        self._candidates = stage(candidate_families(self._prefixes(), self._sets.threshold))
+        candidates = stage(candidate_families(self._prefixes(), self._sets.threshold))
+        bitmaps = self._rows.selectExpr("row AS family", "size", "bitmap")
+        self._candidates = stage(plausible_families(candidates, bitmaps, self._members, self._sets.threshold))
 
     def classes(self) -> DataFrame:
         """Return per document ``doc_id``, ``key``, ``n_shingles``, ``component_id``, ``class_size`` and ``kept``.
@@ -75,9 +79,10 @@ class JaccardJoin:
 
     def link_counts(self) -> DataFrame:
         """Return per document ``doc_id`` and ``n_links``, the number of other documents it links with directly."""
-        ends = self.pairs().selectExpr("stack(2, set_a, set_b, set_b, set_a) AS (own, node)")
-        copies = self._nodes.select("node", "copies")
-        others = ends.join(copies, "node").groupBy(F.col("own").alias("node")).agg(F.sum("copies").alias("others"))
+        links = stage(self.pairs().selectExpr("set_a AS a", "set_b AS b"))
+        copies = stage(self._nodes.selectExpr("node", "copies AS value").join(degrees(links, "node"), "node"))
+        ends = join_ends(links, copies, "node").selectExpr("stack(2, a, second, b, first) AS (node, copies)")
+        others = ends.groupBy("node").agg(F.sum("copies").alias("others"))
         counts = self._nodes.join(others, "node", "left").selectExpr(
             "fingerprint", "copies AS weight", "copies - 1 + coalesce(others, 0) AS n_links"
         )

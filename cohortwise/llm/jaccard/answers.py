@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.llm.components import local_roots
+from cohortwise.llm.jaccard.bitmaps import may_link
 from cohortwise.llm.jaccard.families import difference
 from cohortwise.llm.jaccard.shingles import ShingleSets
-from cohortwise.llm.skew import join_lookup, join_salted
+from cohortwise.llm.skew import degrees, join_ends, join_lookup, join_salted
 from cohortwise.runtime import cores, stage
 
 # A family is cut into blocks of about this many members, or fewer if their deltas exceed this many shingles.
@@ -87,25 +88,22 @@ def _tiles(
     candidates: DataFrame, nodes: DataFrame, members: DataFrame, sets: ShingleSets, skip_connected: bool
 ) -> DataFrame:
     """Return the pairs of blocks to compare, ``left`` and ``right``, with the ``gap`` between their leaders."""
-    leaders = nodes.join(candidates.selectExpr("explode(array(a, b)) AS node").distinct(), "node", "left_semi")
-    leads = stage(sets.of(leaders.selectExpr("key", "node AS family")))
+    leaders = nodes.join(degrees(candidates, "node"), "node")
+    leads = stage(sets.of(leaders.selectExpr("key", "node AS family", "weight")))
     alone = leads.join(members.where("node = family"), "family", "left_anti").selectExpr(
         "family", "family AS node", "size(shingles) AS size", "array() AS delta", "true AS linked"
     )
     loners = _loners(members, sets.threshold).withColumn("is_loner", F.lit(True))
     families, blocks = _blocks(members.unionByName(alone).join(loners, "node", "left").fillna({"is_loner": False}))
 
-    described = families.join(leads, "family").selectExpr("family", "shingles", "struct(*) AS facts")
-    described = described.withColumn("facts", F.col("facts").dropFields("shingles"))
+    facts = "struct(family, shingles, largest, radius, linked_blocks, blocks) AS value"
+    described = leads.join(families.drop("weight"), "family").selectExpr("family", "weight", facts)
+    gap = f"{difference('first.shingles', 'second.shingles')} AS gap"
     shared, union = sets.threshold.as_integer_ratio()
     between = (
-        candidates.join(described.toDF("a", "set_a", "first"), "a")
-        .join(described.toDF("b", "set_b", "second"), "b")
-        .selectExpr("first", "second", "size(set_a) + size(set_b) AS sizes", f"{difference('set_a', 'set_b')} AS gap")
-        .where(
-            f"{union + shared}L * (size(gap) - first.radius - second.radius)"
-            f" <= {union - shared}L * (first.largest + second.largest)"
-        )
+        join_ends(candidates, described, "family")
+        .selectExpr("first", "second", "size(first.shingles) + size(second.shingles) AS sizes", gap)
+        .where(may_link("size(gap)", sets.threshold))
         .selectExpr(
             *(f"{side}.{name}" for side in ("first", "second") for name in ("family", "linked_blocks", "blocks")),
             "gap",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from cohortwise.llm.batches import limit_batches, list_array, offsets_of, text_slices
 from cohortwise.llm.documents import document_key, fanned_out, whole_text
+from cohortwise.llm.jaccard.bitmaps import bitmap
 from cohortwise.llm.skew import join_side
 
 # Prefixes are so long that two similar sets share this many of their shingles; sharing fewer is mere chance.
@@ -43,7 +44,7 @@ class ShingleSets:
         self._frequencies = documents.sparkSession.sparkContext.broadcast(_frequencies(self._texts, n_words))
 
     def profiles(self) -> DataFrame:
-        """Describe each document's set by its ``fingerprint``, ``size`` and ``prefix`` of rarest shingles.
+        """Describe each document's set by its ``fingerprint``, ``size``, ``bitmap`` and ``prefix`` of rarest shingles.
 
         Near copies mostly have the same ``kin``, a min-hash that ignores the rare shingles made by edits, and
         the one with the fewest edits has the highest ``centrality``. Empty sets get fingerprints of their own.
@@ -62,9 +63,10 @@ class ShingleSets:
                     "kin": np.array(kins, np.uint64).view(np.int64),
                     "centrality": pa.array(centralities, pa.float64()),
                     "prefix": _set_array(prefixes),
+                    "bitmap": _set_array(list(map(bitmap, sets))),
                 })
 
-        schema = "fingerprint binary, size int, kin bigint, centrality double, prefix array<bigint>"
+        schema = "fingerprint binary, size int, kin bigint, centrality double, prefix array<bigint>, bitmap array<bigint>"
         return self._texts.mapInArrow(profile, f"key {self._texts.schema['key'].dataType.simpleString()}, {schema}")
 
     def of(self, wanted: DataFrame) -> DataFrame:

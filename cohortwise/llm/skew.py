@@ -49,6 +49,21 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str, spread_by: str, how
     return join_salted(rows, staged, on, spread_by, how)
 
 
+def degrees(pairs: DataFrame, name: str) -> DataFrame:
+    """Return each value of the columns ``a`` and ``b`` under ``name``, with its number of pairs as ``weight``."""
+    return pairs.select(F.explode(F.array("a", "b")).alias(name)).groupBy(name).agg(F.count("*").alias("weight"))
+
+
+def join_ends(pairs: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
+    """Give each pair the ``value`` of its end ``a`` as ``first`` and that of ``b`` as ``second``.
+
+    ``lookup`` has a row per end, with its :func:`degrees`. The pairs of a hub are dealt over many tasks.
+    """
+    for end, other, value in (("a", "b", "first"), ("b", "a", "second")):
+        pairs = join_salted(pairs, lookup.selectExpr(f"{on} AS {end}", "weight", f"value AS {value}"), end, other)
+    return pairs
+
+
 def tiled(rows: DataFrame, spread_by: str) -> DataFrame:
     """Copy the rows of large groups into tiles, such that any two rows of a group meet in exactly one.
 
