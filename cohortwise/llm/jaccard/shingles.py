@@ -106,6 +106,10 @@ def shingle_sets(texts: pa.StringArray, n_words: int) -> list[np.ndarray]:
 def _frequencies(texts: DataFrame, n_words: int) -> np.ndarray:
     """Count per cell the shingles of all documents, less the floor that rare ones lay under every cell."""
     cells = FREQUENCY_CELLS
+    slice_cells = cells // _FREQUENCY_SLICES
+
+    def unpacked(counts: pa.BinaryScalar) -> np.ndarray:
+        return np.frombuffer(counts.as_buffer(), f"u{counts.as_buffer().size // slice_cells}")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(cells, np.uint32)
@@ -118,20 +122,21 @@ def _frequencies(texts: DataFrame, n_words: int) -> np.ndarray:
         totals = {}
         for batch in batches:
             for place, counts in zip(batch["slice"].to_pylist(), batch["counts"]):
-                totals[place] = totals.get(place, np.int64(0)) + np.frombuffer(counts.as_buffer(), np.uint32)
-        yield _slice_batch({place: total.clip(max=2**32 - 1).astype(np.uint32) for place, total in totals.items()})
+                totals[place] = totals.get(place, np.int64(0)) + unpacked(counts)
+        yield _slice_batch({place: total.clip(max=2**32 - 1) for place, total in totals.items()})
 
     schema = "slice int, counts binary"
     slices = texts.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(add_up, schema).toArrow()
-    frequencies = np.zeros((_FREQUENCY_SLICES, cells // _FREQUENCY_SLICES), np.uint32)
+    frequencies = np.zeros((_FREQUENCY_SLICES, slice_cells), np.uint32)
     for place, counts in zip(slices["slice"].to_pylist(), slices["counts"]):
-        frequencies[place] = np.frombuffer(counts.as_buffer(), np.uint32)
+        frequencies[place] = unpacked(counts)
     frequencies -= frequencies.min()
     return frequencies.ravel()
 
 
 def _slice_batch(slices: dict[int, np.ndarray]) -> pa.RecordBatch:
-    counts = pa.array([part.tobytes() for part in slices.values()], pa.binary())
+    """Pack each slice in the narrowest integers that hold its counts; a task's mostly fit in one byte."""
+    counts = pa.array([part.astype(np.min_scalar_type(part.max())).tobytes() for part in slices.values()], pa.binary())
     return pa.record_batch({"slice": pa.array(list(slices), pa.int32()), "counts": counts})
 
 

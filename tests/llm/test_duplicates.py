@@ -17,7 +17,7 @@ from cohortwise.llm import embeddings, skew
 from cohortwise.llm.batches import offsets_of, whole_groups
 from cohortwise.llm.components import component_roots, local_roots
 from cohortwise.llm.embeddings import StableHashes, embedding_duplicates
-from cohortwise.llm.jaccard import JaccardJoin, answers, index
+from cohortwise.llm.jaccard import JaccardJoin, answers, index, shingles
 from cohortwise.llm.jaccard.answers import derived_distances
 from cohortwise.llm.jaccard.index import probe
 from cohortwise.runtime import local_table
@@ -93,6 +93,14 @@ def test_the_join_finds_exactly_the_similar_pairs(spark, monkeypatch, n_words, t
         assert sorted(members.values()) == sorted(Counter(sets).values())
 
 
+def test_frequencies_of_every_integer_width_add_up_over_tasks(spark):
+    texts = [*(prose(seed, 50) for seed in range(20)), *["often " * 200] * 5, *["always " * 40_000] * 3]
+    texts = [word for text in texts for word in text.split()]
+    cells = np.concatenate(shingles.shingle_sets(pa.array(texts), 1)) % shingles.FREQUENCY_CELLS
+    counted = shingles._frequencies(local_table(spark, zip(texts), "text string").repartition(5), 1)
+    assert counted.max() >= 2**16 and np.array_equal(counted, np.bincount(cells, minlength=len(counted)))
+
+
 def test_pages_in_one_template_cost_linear_work_in_several_tasks(spark, monkeypatch):
     """Each made-up page has 16 words of its own beside 184 shared ones. Only one in 100 has a near copy."""
     monkeypatch.setattr(answers, "BLOCK_MEMBERS", 20)
