@@ -1,14 +1,18 @@
 """Near-duplicate embeddings by Euclidean p-stable hashing (Datar, Immorlica, Indyk and Mirrokni, 2004).
 
 Unit vectors with a cosine of c lie sqrt(2 - 2c) apart, so close ones tend to fall into the same interval of a
-Gaussian projection. Several projections make a bucket, and several tables give a pair several chances to share
-one. Within a bucket all cosines are computed exactly, in tiles. A pair counts only in the first table where it
-meets, so tiles can report counts and a spanning forest, and no pair is ever written out.
+Gaussian projection. Several projections make a bucket, and several tables give a pair several chances to share one.
+
+The number of tables grows with the data, so they hold 32-byte ``sketches`` in place of the vectors. Close sketches in
+one bucket join their vectors into neighbourhoods. Only those vectors are fetched, and their cosines are computed
+exactly, in tiles. A very large neighbourhood is cut by the buckets again, and there a pair counts only in the first
+table where it meets. So tiles can report counts and a spanning forest, and no pair is ever written out.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +22,8 @@ from pyspark.sql import functions as F
 from cohortwise.functions.arrays import column, groups
 from cohortwise.llm.batches import bounded_runs, list_array, whole_groups
 from cohortwise.llm.components import component_roots, local_roots
-from cohortwise.llm.skew import join_lookup, tiled
+from cohortwise.llm.sketches import SKETCH_BITS, SignSketches
+from cohortwise.llm.skew import join_lookup, join_side, tiled
 from cohortwise.runtime import stage
 
 # A larger bucket is cut into parts of about this many vectors, and every two parts make a tile.
@@ -29,6 +34,9 @@ _WIDTH_IN_RADII = 4
 _FEWEST_PROJECTIONS = 4
 _VALUES_AT_ONCE = 1 << 20
 
+# Of the misses that the recall allows, the sketches may cause this share and the tables the rest.
+_SKETCH_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class StableHashes:
@@ -76,7 +84,7 @@ def embedding_duplicates(
 
     Only vectors of one length, and with equal non-null values in the column ``within`` if it is given, are compared.
     A vector that is null, zero, or has a null or non-finite component links with nothing. A pair right at the
-    threshold is found with probability ``recall``, closer pairs more surely, and equal vectors always.
+    threshold is found with at least probability ``recall``, closer pairs more surely, and equal vectors always.
 
     Each input row gives one of ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the smallest
     id reachable by links, null ids last) and ``kept`` (the row has that id).
@@ -93,7 +101,11 @@ def embedding_duplicates(
     nodes = stage(counted.withColumn("node", F.monotonically_increasing_id()))
 
     largest = nodes.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
-    found = stage(_compared(nodes, StableHashes.sized_for(largest, threshold, recall, seed), threshold))
+    sketch_miss = _SKETCH_SHARE * (1 - recall)
+    hashes = StableHashes.sized_for(largest, threshold, recall + sketch_miss, seed)
+    sketches = SignSketches.sized_for(threshold, sketch_miss, seed)
+    neighbours = nodes.join(join_side(_neighbourhoods(nodes, hashes, sketches)), "node")
+    found = stage(_compared(neighbours, hashes, sketches, threshold))
     rooted = stage(
         nodes.join(found.groupBy("node").agg(F.sum("others").alias("others")), "node", "left")
         .where("copies > 1 OR others > 0")
@@ -119,43 +131,87 @@ def collision_chance(distance: float, width: float) -> float:
     return math.erf(ratio / math.sqrt(2)) + math.sqrt(2 / math.pi) * math.expm1(-(ratio**2) / 2) / ratio
 
 
-def _compared(nodes: DataFrame, hashes: StableHashes, threshold: float) -> DataFrame:
-    """Return per tile and linked ``node`` how many ``others``, copies included, it meets there, and their ``root``."""
+def _neighbourhoods(nodes: DataFrame, hashes: StableHashes, sketches: SignSketches) -> DataFrame:
+    """Return each ``node`` that may have a link, with the ``root`` and the ``size`` of its neighbourhood.
 
-    def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for dimensions, places in groups(batch["vector"].value_lengths().to_numpy()):
-                widths = np.full(len(places), dimensions + hashes.n_tables * hashes.n_projections)
-                for run in bounded_runs(widths, _VALUES_AT_ONCE):
-                    part = batch.take(places[run])
-                    buckets = hashes.buckets(_units(part["vector"])).ravel()
-                    yield part.append_column("buckets", list_array(buckets, hashes.n_tables * np.arange(len(part) + 1)))
+    A neighbourhood is a connected component of the pairs that share a bucket and have close sketches.
+    """
+
+    def connect_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, offsets in whole_groups(batches, ["bucket", "tile"]):
+            roots = np.concatenate([i + _tile_roots(batch[i:j], sketches) for i, j in pairwise(offsets)])
+            links = pa.record_batch({"a": batch["node"], "b": batch["node"].take(roots)})
+            yield links.filter(roots != np.arange(len(batch)))
+
+    entries = _in_shared_buckets(nodes.select("node", "scope", "vector"), hashes, sketches, within="scope")
+    tiles = tiled(entries.select("bucket", "parts", "node", "sketch"), spread_by="node").repartition("bucket", "tile")
+    links = tiles.sortWithinPartitions("bucket", "tile", "side", "node").mapInArrow(connect_tiles, "a bigint, b bigint")
+    roots = component_roots(links)
+    sizes = roots.groupBy("root").agg(F.expr("count(*) + 1 AS size")).withColumn("weight", F.col("size"))
+    return join_lookup(roots.unionByName(sizes.selectExpr("root AS node", "root")), sizes, "root", spread_by="node")
+
+
+def _compared(neighbours: DataFrame, hashes: StableHashes, sketches: SignSketches, threshold: float) -> DataFrame:
+    """Return per tile and linked ``node`` how many ``others``, copies included, it meets there, and their ``root``.
+
+    A neighbourhood is one bucket, unless its tiles would then copy a vector more often than all tables do.
+    """
 
     def compare_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, offsets in whole_groups(batches, ["bucket", "scope", "table", "tile"]):
-            tiles = (batch[start:stop] for start, stop in zip(offsets, offsets[1:]))
+            tiles = (batch[start:stop] for start, stop in pairwise(offsets))
             if found := [links for tile in tiles if (links := _tile_links(tile, hashes, threshold))]:
                 yield pa.concat_batches(found)
 
-    vectors = nodes.select("node", "copies", "scope", "vector")
+    own, is_whole = ["node", "copies", "scope", "vector"], F.col("size") <= PART_VECTORS * hashes.n_tables
+    parts = f"ceil(size / {PART_VECTORS}) AS parts"
+    whole = neighbours.where(is_whole).selectExpr(*own, "0 AS table", "root AS bucket", parts)
+    cut = _in_shared_buckets(neighbours.where(~is_whole).select(*own, "root"), hashes, sketches, within="root")
+    tiles = tiled(whole.union(cut.select(whole.columns)), spread_by="node").repartition("bucket", "tile")
+    ordered = tiles.sortWithinPartitions("bucket", "scope", "table", "tile", "side", "node")
+    return ordered.mapInArrow(compare_tiles, "node bigint, others bigint, root bigint")
+
+
+def _in_shared_buckets(vectors: DataFrame, hashes: StableHashes, sketches: SignSketches, within: str) -> DataFrame:
+    """Repeat a row, with its ``sketch``, for each ``table`` whose ``bucket``, of so many ``parts``, holds another."""
+
+    def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for dimensions, places in groups(batch["vector"].value_lengths().to_numpy()):
+                widths = np.full(len(places), dimensions + hashes.n_tables * hashes.n_projections + SKETCH_BITS)
+                for run in bounded_runs(widths, _VALUES_AT_ONCE):
+                    part = batch.take(places[run])
+                    units = _units(part["vector"])
+                    buckets = list_array(hashes.buckets(units).ravel(), hashes.n_tables * np.arange(len(part) + 1))
+                    yield part.append_column("sketch", sketches.of(units)).append_column("buckets", buckets)
+
     entries = (
-        vectors.mapInArrow(hash_vectors, f"{vectors.schema.toDDL()}, buckets array<bigint>")
-        .selectExpr(*vectors.columns, "posexplode(buckets) AS (table, bucket)")
-        .withColumn("bucket", F.xxhash64("scope", "table", "bucket"))
+        vectors.mapInArrow(hash_vectors, f"{vectors.schema.toDDL()}, sketch binary, buckets array<bigint>")
+        .selectExpr(*vectors.columns, "sketch", "posexplode(buckets) AS (table, bucket)")
+        .withColumn("bucket", F.xxhash64(within, "table", "bucket"))
     )
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("weight")).where("weight > 1")
-    shared = join_lookup(entries, sizes.withColumn("parts", F.ceil(F.col("weight") / PART_VECTORS)), "bucket", "node")
-    tiles = tiled(shared, spread_by="node").repartition("bucket", "tile")
-    ordered = tiles.sortWithinPartitions("bucket", "scope", "table", "tile", "side", "node")
-    return ordered.mapInArrow(compare_tiles, "node bigint, others bigint, root bigint")
+    return join_lookup(entries, sizes.withColumn("parts", F.ceil(F.col("weight") / PART_VECTORS)), "bucket", "node")
 
 
-def _tile_links(tile: pa.RecordBatch, hashes: StableHashes, threshold: float) -> pa.RecordBatch | None:
-    """Check all pairs of a tile sorted by side, and sum up the links that no earlier table has."""
-    units, sides = _units(tile["vector"]), column(tile, "side")
+def _tile_pairs(tile: pa.RecordBatch, match: Callable[[slice, slice], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Return the places of the pairs that meet in a tile sorted by side and that ``match`` marks."""
+    sides = column(tile, "side")
     stop, start = np.searchsorted(sides, 0, "right"), np.searchsorted(sides, 0, "left")
-    first, second = np.nonzero(np.triu(units[:stop] @ units[start:].T >= threshold, 1 - start))
-    second = second + start
+    first, second = np.nonzero(np.triu(match(slice(stop), slice(start, None)), 1 - start))
+    return first, second + start
+
+
+def _tile_roots(tile: pa.RecordBatch, sketches: SignSketches) -> np.ndarray:
+    """Return for each row of a tile the place of the first one that it reaches by close sketches."""
+    close = _tile_pairs(tile, lambda left, right: sketches.are_close(tile["sketch"][left], tile["sketch"][right]))
+    return local_roots(*close, len(tile))
+
+
+def _tile_links(tile: pa.RecordBatch, hashes: StableHashes, threshold: float) -> pa.RecordBatch | None:
+    """Check all pairs of a tile exactly, and sum up the links that no earlier table has."""
+    units = _units(tile["vector"])
+    first, second = _tile_pairs(tile, lambda left, right: units[left] @ units[right].T >= threshold)
     if len(first) and (table := tile["table"][0].as_py()):
         for buckets in np.ascontiguousarray(hashes.buckets(units).T[:table]):
             is_new = buckets[first] != buckets[second]
