@@ -1,5 +1,6 @@
 """Session helpers: shared scratch space, lineage cuts and size-checked small tables."""
 
+import gc
 import math
 import tempfile
 import uuid
@@ -76,6 +77,16 @@ def stage(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def release_finished_work(spark: SparkSession) -> None:
+    """Let Spark free the shuffle files and broadcasts of plans that nothing refers to any more.
+
+    Spark does so only after the driver has collected their handles as garbage, which it forces once in 30 minutes.
+    A job of hundreds of steps should call this between its phases. The driver's heap then shrinks as well.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def cores(spark: SparkSession) -> int:
     """Return the number of tasks that can run at once."""
     return spark.sparkContext.defaultParallelism
