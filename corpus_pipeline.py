@@ -5,6 +5,9 @@ before it kept. All but the last return the columns of ``docs``, whatever they a
 texts of any length, treats a row with a null id like any other, and turns an empty table into an empty one.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +17,26 @@ from cohortwise.llm.packing import pack_documents
 from cohortwise.llm.quality import keep_quality, recheck_base_rules
 from cohortwise.llm.templates import TemplateTree, drop_recurring_lines
 from cohortwise.llm.vocabularies import PIECE_MODEL, tokenizer_file
+from cohortwise.runtime import release_finished_work
 from cohortwise.sources.output import OutputFolder
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _releasing(apply: Stage) -> Stage:
+    """Free what earlier stages left behind before a stage starts, and its own finished steps before it is written."""
+
+    @wraps(apply)
+    def released(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_finished_work(spark)
+        result = apply(spark, docs, sf_dir)
+        release_finished_work(spark)
+        return result
+
+    return released
+
 
+@_releasing
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely than not in one language of those that the corpus is labelled with.
 
@@ -25,6 +45,7 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return keep_languages(docs, train_language_model(docs), min_score=0.5)
 
 
+@_releasing
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the base rules and the cutoffs certified on the table ``labels``.
 
@@ -33,6 +54,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return keep_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
+@_releasing
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the lines of recurring templates and update ``n_chars``. Near copies stay whole for the next stage.
 
@@ -47,6 +69,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return cleaned.select(document.alias("document")).select("document.*")
 
 
+@_releasing
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group linked by a Jaccard similarity of 0.8 or more between five-word shingles.
 
@@ -55,6 +78,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return JaccardJoin(docs, n_words=5, threshold=0.8).survivors()
 
 
+@_releasing
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return every document's token ``ids`` as sequences, each with its place in a batch of one length bucket.
 
