@@ -5,11 +5,14 @@ import random
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import combinations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from cohortwise import runtime
-from cohortwise.llm import skew, templates
+from cohortwise.llm import queries, skew, templates
 from cohortwise.llm.templates import TemplateTree, drop_recurring_lines, recurring_lines, recurring_templates
 from tests.llm.corpus import bag, edited, prose, table, with_odd_rows
 
@@ -20,6 +23,18 @@ def page(seed: int) -> str:
     return "\n".join([byline, prose(seed, 40), "", "All  rights\treserved."])
 
 
+def near_copy_classes(texts: set[str]) -> dict[str, frozenset[str]]:
+    """Compare all pairs of texts by their five-word shingles, and merge those with a similarity of 0.8 or more."""
+    words = {text: tuple(own) for text in texts if (own := text.encode().lower().split())}
+    sets = {text: {own[start : start + 5] for start in range(max(len(own) - 4, 1))} for text, own in words.items()}
+    classes = {text: frozenset([text]) for text in sets}
+    for left, right in combinations(sets, 2):
+        if 5 * len(sets[left] & sets[right]) >= 4 * len(sets[left] | sets[right]):
+            merged = classes[left] | classes[right]
+            classes |= dict.fromkeys(merged, merged)
+    return classes
+
+
 def plain_tree(rows: list[tuple], tree: TemplateTree) -> list[tuple]:
     def routes(line):
         tokens = line.encode().split()
@@ -44,9 +59,10 @@ def plain_tree(rows: list[tuple], tree: TemplateTree) -> list[tuple]:
 
     lines = [(text, line) for _, text in rows for line in (text or "").split("\n")]
     support, users = Counter(field for _, line in lines for own in routes(line) for field in own), defaultdict(set)
+    classes = near_copy_classes({text for _, text in rows if text}) if tree.spare_copies else {}
     for text, line in lines:
         for claim, _ in claims(line):
-            users[claim].add(text)
+            users[claim].add(classes.get(text, text))
     return [(doc_id, text and "\n".join(filter(stays, text.split("\n")))) for doc_id, text in rows]
 
 
@@ -104,6 +120,28 @@ def spared(spark, rows: list[tuple]) -> list[tuple]:
     return bag(cleaned.select("document.doc_id", "text").collect())
 
 
+def test_the_query_matches_a_plain_tree_on_stored_documents(spark, data_dir, tmp_path):
+    stored = pq.read_table(data_dir / "sf0.001" / "documents.parquet")["text"].to_pylist()
+    rows = with_odd_rows([*stored, *map(page, range(8))])
+    pq.write_table(pa.table(list(zip(*rows)), names=["doc_id", "text"]), tmp_path / "documents.parquet")
+    found = queries.line_templates(spark, str(tmp_path)).select("doc_id", "text")
+    assert bag(found.collect()) == bag(plain_tree(rows, TemplateTree())) != bag(rows)
+
+
+def test_groups_of_near_copies_match_a_plain_tree(spark):
+    """Made-up groups of 2 to 11 copies, edited to both sides of the threshold, under a common or a rare footer."""
+    footers = ["All rights reserved.", "All rights reserved.", "Few groups end in this way"]
+    bodies = [prose(group, 120, line_words=15 * (1 + group % 4)) for group in range(10)]
+    rows = with_odd_rows(
+        f"{edited(body, 20 * group + copy, copy % 5)}\n{footers[group % 3]}"
+        for group, body in enumerate(bodies)
+        for copy in range(2 + group)
+    )
+    expected = bag(plain_tree(rows, TemplateTree(spare_copies=True)))
+    assert expected not in (bag(rows), bag(plain_tree(rows, TemplateTree())))
+    assert spared(spark, rows) == expected
+
+
 def test_a_large_group_of_near_copies_does_not_shield_a_footer(spark):
     copies = [f"{prose(77, 200)}\n{prose(seed, 2, 'fi')}" for seed in range(20)]
     bodies = list(enumerate([*copies, *(prose(seed, 60) for seed in range(30))]))
