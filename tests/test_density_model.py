@@ -5,6 +5,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from cohortwise.functions.spatial import nearest_point
 from cohortwise.operators import neighbours, search
 from cohortwise.operators.density.model import DensityModel
 from cohortwise.runtime import shared_folder, stage
@@ -46,3 +47,11 @@ def test_scratch_space_does_not_hold_the_neighbours_of_every_row(spark):
     before = stored_bytes()
     assert len(to_pandas(model.with_strength(vector_table(spark, random.normal(size=(8000, 3)))))) == 8000
     assert 0 < stored_bytes() - before < 8000 * 200
+
+
+@pytest.mark.parametrize("width", [1, 6, 12])
+def test_the_nearest_point_is_exact_in_few_and_in_many_dimensions(width):
+    points, queries = np.split(np.random.default_rng(2).standard_cauchy((900, width)).round(1), [500])
+    lengths = np.array([brute_force.distances_from(query, points) for query in queries])
+    found, least = nearest_point(queries, points)
+    np.testing.assert_allclose([least, lengths[np.arange(400), found]], [lengths.min(axis=1)] * 2)
