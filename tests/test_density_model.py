@@ -37,10 +37,14 @@ def test_new_rows_join_at_their_exact_rank_distance(spark, monkeypatch, min_samp
     np.testing.assert_allclose(found["strength"], np.minimum(0.5 / found["join_distance"], 1))
 
 
-def test_scratch_space_does_not_hold_the_neighbours_of_every_row(spark):
+def test_scratch_space_does_not_hold_the_neighbours_of_every_row(spark, tmp_path, monkeypatch):
+    """Other sessions may write to the shared folder, so tables are staged in the test's own."""
+    shared_folder(spark)
+    folders = tmp_path, Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    monkeypatch.setattr("cohortwise.runtime.shared_folder", lambda _: str(tmp_path))
+
     def stored_bytes() -> int:
-        folder = Path(shared_folder(spark).removeprefix("file:"))
-        return sum(file.stat().st_size for file in folder.rglob("part-*"))
+        return sum(file.stat().st_size for folder in folders for file in folder.rglob("part-*"))
 
     random = np.random.default_rng(1)
     model = _model(spark, random.normal(size=(2000, 3)), np.ones(2000, dtype=np.int64), 100)
